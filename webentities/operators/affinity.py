@@ -1,0 +1,185 @@
+"""The site-entity model: a vector for each, whose dot product estimates their count.
+
+Ratings are rows of ``host``, ``token``, ``label`` and ``n``. They are read several times, so
+they should come from a stored table.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import product
+
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from webentities.functions.vectors import dot
+from webentities.operators.counts import ENTITY, SITE, SITE_ENTITY
+from webentities.operators.index import RatingIndex
+from webentities.operators.joins import look_up
+from webentities.session import side_by_side
+from webentities.sources.workspace import materialise, shared_folder
+
+RANK = 10
+
+# ALS holds a block of ratings in memory, and gains nothing from splitting a small one.
+_MAX_BLOCK_RATINGS = 5_000_000
+_MIN_BLOCK_RATINGS = 50_000
+
+
+@dataclass(frozen=True)
+class AlsSettings:
+    """Settings of alternating least squares for explicit ratings.
+
+    Each vector's penalty is ``regularisation`` times its number of ratings.
+    """
+
+    rank: int = RANK
+    iterations: int = 20
+    regularisation: float = 1.0
+    seed: int = 42
+
+
+@dataclass(frozen=True)
+class AffinityModel:
+    """``features`` of length ``rank`` per ``host``, and per ``token`` and ``label``."""
+
+    sites: DataFrame
+    entities: DataFrame
+    rank: int = RANK
+
+    def score(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Add ``prediction`` to rows that name a site and an entity.
+
+        Rows that lack a vector go or, with ``how="left"``, get a null prediction.
+        """
+        return self._with_vectors(rows, how).select(*rows.columns, self._prediction())
+
+    def coverage(self, ratings: DataFrame) -> DataFrame:
+        """Per label, and under a null label for all: the ratings it can score, and their error."""
+        scored = self._with_vectors(ratings, "left").select("*", self._prediction())
+        counts = {
+            "n_ratings": F.count("*"),
+            "n_scored": F.count("prediction"),
+            "n_unknown_site": F.count_if(F.col("site_features").isNull()),
+            "n_unknown_entity": F.count_if(F.col("entity_features").isNull()),
+        }
+        labels = scored.groupBy("label").agg(
+            *(count.alias(name) for name, count in counts.items()),
+            F.sum(squared_error()).alias("errors"),
+        )
+        labels = materialise(labels, "coverage")
+        total = labels.agg(*(F.sum(name).alias(name) for name in (*counts, "errors"))).fillna(0)
+        both = labels.unionByName(total, allowMissingColumns=True)
+        return both.select("label", *counts, F.try_divide("errors", "n_scored").alias("mse"))
+
+    def _with_vectors(self, rows: DataFrame, how: str) -> DataFrame:
+        sites = self.sites.select(*SITE, F.col("features").alias("site_features"))
+        entities = self.entities.select(*ENTITY, F.col("features").alias("entity_features"))
+        # Entities first: there are more of them, and their shuffle then carries no site vectors.
+        return look_up(look_up(rows, entities, ENTITY, how), sites, SITE, how)
+
+    def _prediction(self) -> Column:
+        return dot(F.col("site_features"), F.col("entity_features"), self.rank).alias("prediction")
+
+
+@dataclass(frozen=True)
+class RatingMatrix:
+    """Ratings under exact integer keys, ready for any number of fits."""
+
+    index: RatingIndex
+    cells: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, ratings: DataFrame) -> "RatingMatrix":
+        """Number the sites and entities of ``ratings`` and encode them."""
+        index = RatingIndex.of(ratings)
+        return cls(index, index.encode(ratings), ratings.count())
+
+    def fit(self, settings: AlsSettings = AlsSettings()) -> AffinityModel:
+        """Factorise the matrix with Spark ML and give the vectors their names back."""
+        spark = self.cells.sparkSession
+        if self.size:
+            shared_folder(spark)
+            blocks = self._blocks()
+            fitted = ALS(
+                userCol="host_id",
+                itemCol="entity_id",
+                ratingCol="n",
+                rank=settings.rank,
+                maxIter=settings.iterations,
+                regParam=settings.regularisation,
+                seed=settings.seed,
+                numUserBlocks=blocks,
+                numItemBlocks=blocks,
+            ).fit(self.cells)
+            sites, entities = fitted.userFactors, fitted.itemFactors
+        else:
+            sites = entities = spark.createDataFrame([], "id int, features array<float>")
+
+        def named(factors: DataFrame, index: DataFrame, id_name: str) -> DataFrame:
+            vectors = factors.select(F.col("id").alias(id_name), F.col("features").cast("array<double>"))
+            return index.join(vectors, id_name).drop(id_name)
+
+        return AffinityModel(
+            named(sites, self.index.sites, "host_id"),
+            named(entities, self.index.entities, "entity_id"),
+            settings.rank,
+        )
+
+    def _blocks(self) -> int:
+        cores = self.cells.sparkSession.sparkContext.defaultParallelism
+        worthwhile = min(cores, math.ceil(self.size / _MIN_BLOCK_RATINGS))
+        return max(worthwhile, math.ceil(self.size / _MAX_BLOCK_RATINGS))
+
+
+def fit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> AffinityModel:
+    """Train a model on ``ratings``. No ratings give a model without vectors."""
+    return RatingMatrix.of(ratings).fit(settings)
+
+
+def squared_error() -> Column:
+    """The square of a scored rating's residual."""
+    return (F.col("n") - F.col("prediction")) ** 2
+
+
+def is_held_out() -> Column:
+    """True for three sixteenths of all site-entity pairs, the same ones in every run."""
+    return F.substring(F.md5(F.concat_ws("\t", *SITE_ENTITY)), 1, 1).isin("0", "1", "2")
+
+
+def holdout_scores(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> DataFrame:
+    """The held-out ratings, scored by a model of the others; ``is_cold`` where it can't."""
+    scored = fit(ratings.where(~is_held_out()), settings).score(ratings.where(is_held_out()), "left")
+    return scored.select(*ratings.columns, F.col("prediction").isNull().alias("is_cold"), "prediction")
+
+
+def search_settings(
+    ratings: DataFrame, ranks: Sequence[int], regularisations: Sequence[float]
+) -> DataFrame:
+    """Fit every combination of settings and report its training and held-out error.
+
+    ``is_best`` marks the lowest held-out error; the simpler model wins a tie.
+    """
+    split = materialise(ratings.withColumn("held_out", is_held_out()), "split")
+    held_out = F.col("held_out")
+    matrix = RatingMatrix.of(split.where(~held_out))
+
+    def trial(rank: int, regularisation: float) -> DataFrame:
+        model = matrix.fit(AlsSettings(rank=rank, regularisation=regularisation))
+        return model.score(split).agg(
+            F.lit(rank).alias("model_rank"),
+            F.lit(float(regularisation)).alias("regularisation"),
+            F.count_if(~held_out).alias("n_train"),
+            F.count_if(held_out).alias("n_test"),
+            F.avg(F.when(~held_out, squared_error())).alias("train_mse"),
+            F.avg(F.when(held_out, squared_error())).alias("test_mse"),
+        )
+
+    grid = [partial(trial, *settings) for settings in product(ranks, regularisations)]
+    trials = materialise(reduce(DataFrame.unionByName, side_by_side(split.sparkSession, *grid)), "trials")
+    test_mse = F.coalesce("test_mse", F.lit(math.inf))
+    merit = F.array(test_mse, F.col("model_rank"), -F.col("regularisation"))
+    return trials.withColumn("is_best", merit == trials.select(F.min(merit)).scalar())

@@ -1,0 +1,121 @@
+"""A stricter extraction for news pages: the one article, from its headline to its comments.
+
+Block verdicts alone keep any longer text on a page, including teasers and readers' comments.
+Four more rules narrow that down, all within the page's own row:
+
+1. The article ends at the first end marker, such as "12 comments", that follows enough content.
+2. Content blocks with at most one other block between them fuse into a run.
+3. The run with the most words is the article.
+4. If a block before it repeats the page's title, the article starts at that headline.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from webentities.functions.evaluation import bind, once
+from webentities.functions.html import page_title
+from webentities.operators.content import with_blocks, word_total
+
+# Openings of the short blocks that announce a comment section or a footer.
+END_MARKERS = (
+    r"(?:[0-9]+ |reader |user )?comments\b",
+    r"(?:post|add|leave) (?:a |your )?(?:comment|reply)\b",
+    "have your say",
+    "what you think",
+    "please rate this",
+    "thanks for your comments",
+    "©",
+)
+_MARKER_MAX_WORDS = 14
+_TITLE_SEPARATOR = " [|»«·–—-] |: "
+
+
+def article_text(pages: DataFrame, min_words: int = 60, max_gap: int = 1) -> DataFrame:
+    """Replace ``html`` by the page's ``title``, its ``headline`` block, if any, and its ``text``.
+
+    ``min_words`` is the content that must precede an end marker. ``max_gap`` is the number of
+    other blocks, such as captions or adverts, that may interrupt a run; they are left out.
+    """
+    blocks, content, run = F.col("blocks"), F.col("content_nos"), F.col("run")
+    located = (
+        with_blocks(pages)
+        .withColumn("title", page_title(F.col("html")))
+        .withColumn("content_nos", once(_content_before_end(blocks, min_words)))
+        .withColumn("run", once(_largest_run(blocks, content, max_gap)))
+        .withColumn("headline_no", once(_headline_no(blocks, F.col("title"), run["first_no"])))
+    )
+    headline_no = F.col("headline_no")
+    first_no = F.coalesce(headline_no, run["first_no"])
+
+    def in_article(block: Column, no: Column) -> Column:
+        return (no == headline_no) | (block["is_content"] & no.between(first_no, run["last_no"]))
+
+    return located.select(
+        *(name for name in pages.columns if name != "html"),
+        "title",
+        F.get(blocks, headline_no)["text"].alias("headline"),
+        F.array_join(F.filter(blocks, in_article)["text"], "\n").alias("text"),
+    )
+
+
+def _content_before_end(blocks: Column, min_words: int) -> Column:
+    """The numbers of the content blocks that lie before the article's end marker."""
+    marker = f"(?i)\\A(?:{'|'.join(END_MARKERS)})"
+
+    def state(n_blocks: Column, n_words: Column, ended: Column) -> Column:
+        return F.struct(n_blocks.alias("n_blocks"), n_words.alias("n_words"), ended.alias("ended"))
+
+    def step(seen: Column, block: Column) -> Column:
+        is_marker = (block["n_words"] <= _MARKER_MAX_WORDS) & block["text"].rlike(marker)
+        ends = seen["ended"] | ((seen["n_words"] >= min_words) & is_marker)
+        n_words = seen["n_words"] + F.when(block["is_content"], block["n_words"]).otherwise(0)
+        going_on = state(seen["n_blocks"] + 1, n_words, F.lit(False))
+        return F.when(ends, seen.withField("ended", F.lit(True))).otherwise(going_on)
+
+    def content_nos(seen: Column) -> Column:
+        article = F.slice(blocks, 1, seen["n_blocks"])
+        return F.array_compact(F.transform(article, lambda block, no: F.when(block["is_content"], no)))
+
+    return F.aggregate(blocks, state(F.lit(0), F.lit(0), F.lit(False)), step, content_nos)
+
+
+def _largest_run(blocks: Column, content_nos: Column, max_gap: int) -> Column:
+    """``first_no`` and ``last_no`` of the wordiest run, the earliest of equals; null if none."""
+
+    def edges(side: int) -> Column:
+        def is_edge(no: Column, at: Column) -> Column:
+            return F.coalesce(F.abs(F.get(content_nos, at + side) - no) > max_gap + 1, F.lit(True))
+
+        return F.filter(content_nos, is_edge)
+
+    def run(first_no: Column, last_no: Column) -> Column:
+        members = F.slice(blocks, first_no + 1, last_no - first_no + 1)
+        n_words = word_total(F.filter(members, lambda block: block["is_content"]))
+        return F.struct((-n_words).alias("rank"), first_no.alias("first_no"), last_no.alias("last_no"))
+
+    return F.array_min(F.zip_with(edges(-1), edges(+1), run))
+
+
+def _headline_no(blocks: Column, title: Column, latest_no: Column) -> Column:
+    """The last block up to ``latest_no`` that equals the title or its longest part.
+
+    Titles tend to add the site's name behind a separator, which the headline leaves out.
+    """
+    parts = F.transform(F.split(title, _TITLE_SEPARATOR), lambda part: _by_length(F.trim(part)))
+    titles = F.array(_comparable(title), _comparable(F.array_max(parts)["part"]))
+
+    def last_match(known: Column) -> Column:
+        def matching_no(text: Column, no: Column) -> Column:
+            return F.when(F.array_contains(known, _comparable(text)), no)
+
+        return F.array_max(F.transform(F.slice(blocks["text"], 1, latest_no + 1), matching_no))
+
+    return bind(F.array_remove(titles, ""), last_match)
+
+
+def _by_length(part: Column) -> Column:
+    return F.struct(F.length(part).alias("length"), part.alias("part"))
+
+
+def _comparable(text: Column) -> Column:
+    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", "")

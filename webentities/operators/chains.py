@@ -1,0 +1,82 @@
+"""Dynamic programming over the label chains of one batch of sentences, inside a task.
+
+The tokens of a batch are regrouped by their position in the sentence, longest sentences first.
+Every step of a recursion is then one NumPy operation across all sentences that reach that far.
+
+``scores`` have one row per token and one column per label. ``transitions[a, b]`` is what label
+``b`` earns for following label ``a``.
+"""
+
+from itertools import pairwise
+
+import numpy as np
+
+
+class Chains:
+    """The layout of a batch of sentences with the given numbers of tokens."""
+
+    def __init__(self, lengths: np.ndarray):
+        sentence = np.repeat(np.arange(len(lengths)), lengths)
+        position = np.arange(len(sentence)) - (np.cumsum(lengths) - lengths)[sentence]
+        self.is_first = position == 0
+        self.is_last = position == lengths[sentence] - 1
+
+        widths = np.bincount(position, minlength=1)
+        starts = np.cumsum(widths) - widths
+        place_by_length = np.argsort(np.argsort(-lengths, kind="stable"))
+        self._slots = starts[position] + place_by_length[sentence]
+        self._firsts = slice(0, widths[0])
+        self._steps = [
+            (slice(before, before + width), slice(after, after + width))
+            for (before, after), width in zip(pairwise(starts.tolist()), widths[1:].tolist())
+        ]
+
+    def best_labels(self, scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+        """The label numbers of each sentence's highest-scoring sequence (Viterbi).
+
+        Totals are carried from the end and labels chosen from the start, so that among equal
+        sequences the one with the lowest label at the first difference wins.
+        """
+        totals = self._by_position(scores)
+        for before, after in reversed(self._steps):
+            totals[:, before] += (transitions[:, :, None] + totals[None, :, after]).max(axis=1)
+        labels = np.empty(len(scores), np.int32)
+        labels[self._firsts] = totals[:, self._firsts].argmax(axis=0)
+        for before, after in self._steps:
+            labels[after] = (transitions[labels[before]] + totals[:, after].T).argmax(axis=1)
+        return labels[self._slots]
+
+    def marginals(self, scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+        """Each token's probability of each label, where a sequence weighs ``exp(total)``."""
+        own = self._by_position(scores)
+        forward, backward = own.copy(), np.zeros_like(own)
+        for before, after in self._steps:
+            forward[:, after] += _passed_on(forward[:, before], transitions)
+        for before, after in reversed(self._steps):
+            backward[:, before] = _passed_on(own[:, after] + backward[:, after], transitions.T)
+        joint = forward + backward
+        return np.exp(joint - _log_sum_exp(joint)).T[self._slots]
+
+    def locally_normalised(self, scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+        """Scores whose totals are the log-probabilities of a per-token classifier.
+
+        A token's normaliser depends on the label before it, so it is charged to that label.
+        """
+        normalisers = _log_sum_exp(scores.T[:, :, None] + transitions.T[:, None, :])
+        normalisers[self.is_first] = 0
+        return scores - np.roll(normalisers, -1, axis=0)
+
+    def _by_position(self, scores: np.ndarray) -> np.ndarray:
+        regrouped = np.empty_like(scores)
+        regrouped[self._slots] = scores
+        return np.ascontiguousarray(regrouped.T)
+
+
+def _passed_on(totals: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """One step of the forward recursion, rescaled so that long sentences lose no precision."""
+    return _log_sum_exp((totals - totals.max(axis=0))[:, None, :] + transitions[:, :, None])
+
+
+def _log_sum_exp(values: np.ndarray) -> np.ndarray:
+    highest = values.max(axis=0)
+    return highest + np.log(np.exp(values - highest).sum(axis=0))

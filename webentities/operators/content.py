@@ -1,0 +1,93 @@
+"""Telling a page's article from its menus, adverts and footers.
+
+The rule is the word-count decision tree of Kohlschütter, Fankhauser and Nejdl, "Boilerplate
+Detection using Shallow Text Features" (WSDM 2010). A page's blocks stay in one array, where
+their neighbours are at hand, so no HTML and no block is ever shuffled.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from webentities.functions.evaluation import bind, once
+from webentities.functions.html import text_blocks
+from webentities.functions.urls import url_host
+
+
+def with_blocks(pages: DataFrame) -> DataFrame:
+    """The pages that have ``html``, with their ``blocks`` in order.
+
+    A block has the fields ``text``, ``n_words``, ``n_linked`` and ``is_content``.
+    """
+    blocks = bind(text_blocks(F.col("html")), _with_verdicts)
+    return pages.where(F.col("html").isNotNull()).withColumn("blocks", once(blocks))
+
+
+def block_rows(pages: DataFrame) -> DataFrame:
+    """One row per block: its ``block_no``, its fields and its ``link_density``."""
+    rows = with_blocks(pages).select("*", F.posexplode("blocks").alias("block_no", "block"))
+    density = _link_density(F.col("block")).alias("link_density")
+    return rows.select("*", "block.*", density).drop("html", "blocks", "block")
+
+
+def main_text(pages: DataFrame) -> DataFrame:
+    """Replace ``html`` by ``text``: the content blocks, one per line. Pages without HTML go."""
+    return with_blocks(pages).withColumn("text", _content_text(F.col("blocks"))).drop("html", "blocks")
+
+
+def main_text_of(html: Column) -> Column:
+    """:func:`main_text` as a column expression; null for null."""
+    return _content_text(bind(text_blocks(html), _with_verdicts))
+
+
+def boilerplate_share(pages: DataFrame) -> DataFrame:
+    """Per site, its pages and words and how many of them boilerplate removal leaves."""
+    words = with_blocks(pages).select(
+        url_host("url").alias("host"),
+        word_total(F.col("blocks")).alias("n_words"),
+        word_total(_content(F.col("blocks"))).alias("n_content_words"),
+    )
+    sites = words.groupBy("host").agg(
+        F.count("*").alias("n_pages"),
+        F.count_if(F.col("n_content_words") == 0).alias("n_empty"),
+        F.sum("n_words").alias("n_words"),
+        F.sum("n_content_words").alias("n_content_words"),
+    )
+    removed = F.col("n_words") - F.col("n_content_words")
+    return sites.withColumn("boilerplate_share", F.try_divide(removed, "n_words"))
+
+
+def word_total(blocks: Column) -> Column:
+    """The number of words in an array of blocks."""
+    return F.aggregate(blocks["n_words"], F.lit(0), lambda total, n_words: total + n_words)
+
+
+def _content(blocks: Column) -> Column:
+    return F.filter(blocks, lambda block: block["is_content"])
+
+
+def _content_text(blocks: Column) -> Column:
+    return F.array_join(_content(blocks)["text"], "\n")
+
+
+def _with_verdicts(blocks: Column) -> Column:
+    def judged(block: Column, at: Column) -> Column:
+        verdict = _is_content(F.get(blocks, at - 1), block, F.get(blocks, at + 1))
+        return block.withField("is_content", verdict)
+
+    return F.transform(blocks, judged)
+
+
+def _is_content(previous: Column, block: Column, following: Column) -> Column:
+    """The paper's tree with its thresholds. A missing neighbour has no words and no links."""
+    after_text = (_words(block) > 16) | (_words(following) > 15) | (_words(previous) > 4)
+    after_links = (_words(block) > 40) | (_words(following) > 17)
+    long_enough = F.when(_link_density(previous) > 0.555556, after_links).otherwise(after_text)
+    return (_link_density(block) <= 0.333333) & long_enough
+
+
+def _words(block: Column) -> Column:
+    return F.coalesce(block["n_words"], F.lit(0))
+
+
+def _link_density(block: Column) -> Column:
+    return block["n_linked"] / block["n_words"]

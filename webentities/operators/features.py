@@ -1,0 +1,150 @@
+"""The features by which a sequence tagger knows a token.
+
+A feature is a string such as ``word=Paris`` or ``next=said``. Each comes from a template: one
+view of the token or of a direct neighbour. Two more stand apart: ``bias``, which every token
+has, and ``from=``, the label of the token before.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from webentities.functions.tokens import lexicon_form, prefixes, suffixes, word_shape
+from webentities.operators.joins import look_up
+from webentities.operators.ranking import number_rows
+from webentities.sources.workspace import materialise
+
+BIAS = "bias"
+TRANSITION = "from="
+SENTENCE = ("doc_id", "sent_no")
+
+LONGEST_AFFIX = 6
+CONTEXT_WORDS = 5
+UNKNOWN_CLUSTER = 0
+
+
+class Template(NamedTuple):
+    """A family of features: ``name=`` plus a view of the word ``offset`` places away.
+
+    The views are ``word``, ``shape``, ``cluster``, and ``prefix`` and ``suffix`` of ``size``.
+    """
+
+    name: str
+    offset: int
+    view: str
+    size: int = 0
+
+
+BASIC_TEMPLATES = (
+    Template("word", 0, "word"),
+    Template("end", 0, "suffix", 3),
+    Template("shape", 0, "shape"),
+    Template("prev", -1, "word"),
+    Template("next", +1, "word"),
+)
+RICH_TEMPLATES = (
+    Template("word", 0, "word"),
+    Template("prev", -1, "word"),
+    Template("next", +1, "word"),
+    Template("shape", 0, "shape"),
+    Template("prev_shape", -1, "shape"),
+    Template("next_shape", +1, "shape"),
+    Template("cluster", 0, "cluster"),
+    Template("prev_cluster", -1, "cluster"),
+    Template("next_cluster", +1, "cluster"),
+    *(Template(f"prefix{size}", 0, "prefix", size) for size in range(1, LONGEST_AFFIX + 1)),
+    *(Template(f"suffix{size}", 0, "suffix", size) for size in range(1, LONGEST_AFFIX + 1)),
+)
+
+
+def view_of_word(template: Template) -> Column:
+    """The template's view of the columns ``word``, ``shape`` and ``cluster_no``."""
+    return {
+        "word": F.col("word"),
+        "shape": F.col("shape"),
+        "cluster": F.col("cluster_no").cast("string"),
+        "prefix": F.substring("word", 1, template.size),
+        "suffix": F.substring("word", -template.size, template.size),
+    }[template.view]
+
+
+def lowest_clusters(clusters: DataFrame) -> DataFrame:
+    """A cluster lexicon with one ``cluster_no`` per ``word``."""
+    return clusters.groupBy("word").agg(F.min("cluster_no").alias("cluster_no"))
+
+
+def with_word_classes(words: DataFrame, clusters: DataFrame | None) -> DataFrame:
+    """Add each ``word``'s ``shape`` and, given a lexicon, its ``cluster_no``."""
+    if clusters is not None:
+        lexicon = lowest_clusters(clusters).withColumnRenamed("word", "entry")
+        keyed = words.withColumn("entry", lexicon_form(F.col("word")))
+        found = look_up(keyed, lexicon, ["entry"], "left")
+        words = found.fillna({"cluster_no": UNKNOWN_CLUSTER}).drop("entry")
+    return words.withColumn("shape", word_shape(F.col("word")))
+
+
+def context_features(words: DataFrame) -> DataFrame:
+    """Describe each token of a labelled text by its neighbours, its ends and its shape."""
+    sentence, word = _in_sentence(), F.col("word")
+    return words.select(
+        *SENTENCE,
+        "tok_no",
+        F.lag(word).over(sentence).alias("prev_word"),
+        F.lead(word).over(sentence).alias("next_word"),
+        _nearby(word, range(-CONTEXT_WORDS, 0)).alias("left_words"),
+        _nearby(word, range(1, CONTEXT_WORDS + 1)).alias("right_words"),
+        prefixes(word, LONGEST_AFFIX).alias("prefixes"),
+        suffixes(word, LONGEST_AFFIX).alias("suffixes"),
+        word_shape(word).alias("shape"),
+    )
+
+
+def cluster_features(words: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The similarity class of each token of a labelled text, and those of its neighbours."""
+    cluster = F.col("cluster_no")
+    return with_word_classes(words, clusters).select(
+        *SENTENCE,
+        "tok_no",
+        cluster,
+        _shifted(cluster, -1).alias("prev_cluster_no"),
+        _shifted(cluster, +1).alias("next_cluster_no"),
+    )
+
+
+def training_examples(
+    words: DataFrame, templates: Sequence[Template], clusters: DataFrame | None = None
+) -> DataFrame:
+    """The ``features`` and ``answer`` of each token that has an answer.
+
+    Tokens without one still serve as neighbours, but give no ``from=`` feature.
+    """
+    features = F.array(
+        F.lit(BIAS),
+        F.concat(F.lit(TRANSITION), _shifted(F.col("answer"), -1)),
+        *(F.concat(F.lit(f"{t.name}="), _shifted(view_of_word(t), t.offset)) for t in templates),
+    )
+    described = with_word_classes(words, clusters)
+    examples = described.select(F.array_compact(features).alias("features"), "answer")
+    return examples.where(F.col("answer").isNotNull())
+
+
+def feature_index(examples: DataFrame) -> DataFrame:
+    """How often each ``feature`` occurs with each ``label``, and its ``feature_no`` in name order."""
+    pairs = examples.select(F.explode_outer("features").alias("feature"), F.col("answer").alias("label"))
+    counts = materialise(pairs.groupBy("feature", "label").agg(F.count("*").alias("n")), "features")
+    numbers = number_rows(counts.select("feature").distinct(), ["feature"], "feature_no")
+    return look_up(counts, numbers.rows, ["feature"])
+
+
+def _in_sentence() -> WindowSpec:
+    return Window.partitionBy(*SENTENCE).orderBy("tok_no")
+
+
+def _shifted(value: Column, offset: int) -> Column:
+    return F.lead(value, offset).over(_in_sentence()) if offset else value
+
+
+def _nearby(value: Column, offsets: range) -> Column:
+    return F.array_compact(F.array(*(_shifted(value, offset) for offset in offsets)))

@@ -1,0 +1,21 @@
+"""The join that all operators use where one key may hold a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, however skewed, with a ``table`` that has one or a few rows per key.
+
+    There is no broadcast hint. Spark broadcasts the table only while it measures below
+    ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it beyond that.
+
+    In a shuffle, adaptive execution splits a hot key over as many tasks as its size calls for,
+    but only if both sides come straight out of an exchange. A table that was just grouped by
+    ``keys`` would hand its partitioning to the join and so switch the splitting off. Passing
+    its rows through a one-element generator hides that partitioning.
+    """
+    unpartitioned = table.select(F.inline(F.array(F.struct(*table.columns))))
+    return rows.join(unpartitioned, list(keys), how)

@@ -1,0 +1,65 @@
+"""Single steps of alternating least squares, for updating a model that already exists.
+
+Spark ML's ALS always starts from random vectors. These steps start from given ones. They sum
+each vector's normal equations with an ordinary aggregate, so the ratings of a large site are
+never gathered in one place. Only the small linear systems are solved in Python.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from webentities.functions.vectors import to_matrix, to_vectors
+from webentities.operators.affinity import AffinityModel, AlsSettings
+from webentities.operators.counts import ENTITY, SITE
+from webentities.operators.joins import look_up
+from webentities.sources.workspace import materialise
+
+
+def solve_vectors(rated: DataFrame, keys: Sequence[str], settings: AlsSettings) -> DataFrame:
+    """For each key, ``n_ratings`` and the ``features`` that best explain its ratings.
+
+    Each row of ``rated`` has a rating ``n`` and the fixed ``features`` of the other side.
+    """
+    rank, regularisation = settings.rank, settings.regularisation
+    rows, columns = np.triu_indices(rank)
+    terms = [f"features[{row}] * features[{column}]" for row, column in zip(rows, columns)]
+    terms += [f"features[{row}] * n" for row in range(rank)]
+    sums = F.expr(f"array({', '.join(f'sum({term})' for term in terms)})")
+
+    def solve(summed: pa.Array, n_ratings: pa.Array) -> pa.Array:
+        products, targets = np.hsplit(to_matrix(summed, len(terms)), [len(rows)])
+        gram = np.empty((len(products), rank, rank))
+        gram[:, rows, columns] = gram[:, columns, rows] = products
+        gram += regularisation * n_ratings.to_numpy()[:, None, None] * np.eye(rank)
+        return to_vectors(np.linalg.solve(gram, targets[:, :, None])[:, :, 0])
+
+    equations = rated.groupBy(*keys).agg(sums.alias("sums"), F.count("*").alias("n_ratings"))
+    features = F.arrow_udf(solve, "array<double>")("sums", "n_ratings")
+    return equations.select(*keys, features.alias("features"), "n_ratings")
+
+
+def fold_in_sites(
+    ratings: DataFrame, model: AffinityModel, regularisation: float = AlsSettings.regularisation
+) -> DataFrame:
+    """Vectors for the sites that a model lacks, from their ratings of the entities it has."""
+    unseen = look_up(ratings, model.sites.select(*SITE), SITE, "left_anti")
+    settings = AlsSettings(rank=model.rank, regularisation=regularisation)
+    return solve_vectors(look_up(unseen, model.entities, ENTITY), SITE, settings)
+
+
+def refresh(ratings: DataFrame, entity_vectors: DataFrame, settings: AlsSettings) -> AffinityModel:
+    """Run ALS from the given entity vectors, sites first. Unknown entities start at zero."""
+    if settings.iterations < 1:
+        raise ValueError("A refresh needs at least one iteration to give the sites vectors.")
+    start = F.coalesce("features", F.array_repeat(F.lit(0.0), settings.rank))
+    entities = entity_vectors
+    for _ in range(settings.iterations):
+        by_entity = look_up(ratings, entities, ENTITY, "left").withColumn("features", start)
+        sites = materialise(solve_vectors(by_entity, SITE, settings).drop("n_ratings"), "sites")
+        by_site = look_up(ratings, sites, SITE)
+        entities = materialise(solve_vectors(by_site, ENTITY, settings).drop("n_ratings"), "entities")
+    return AffinityModel(sites, entities, settings.rank)

@@ -1,0 +1,192 @@
+"""Exact top-k search by dot product, without a row for every pair.
+
+Both sides are tables of ``key``, a struct of names, and ``features``. Tasks multiply a block of
+queries with a block of items and keep only each query's best, so at most ``k`` rows per query
+and block are ever shuffled. Results have the columns ``query``, ``item``, ``score`` and, once
+merged, ``place``. Equal scores go to the item whose key sorts first.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+from webentities.functions.evaluation import once
+from webentities.functions.vectors import norm, to_matrix
+from webentities.operators.joins import look_up
+from webentities.operators.ranking import number_rows, top_per_group
+from webentities.sources.workspace import materialise
+
+# The number of scores that a task holds at a time: few enough to stay in the processor's cache.
+_SCORES_AT_ONCE = 1 << 17
+
+# Widens a bound by more than floating-point error can have narrowed it.
+_BOUND_SLACK = 1 + 1e-9
+
+
+def keyed(vectors: DataFrame, names: Sequence[str]) -> DataFrame:
+    """A table of vectors in the form that this module takes."""
+    return vectors.select(F.struct(*names).alias("key"), "features")
+
+
+@dataclass(frozen=True)
+class Search:
+    """A search for the ``k`` best items per query among vectors of length ``rank``.
+
+    With ``decimals``, scores count as equal if they agree to that many places. A task holds
+    about ``block_size`` vectors of each side at most.
+    """
+
+    k: int
+    rank: int
+    decimals: int | None = None
+    block_size: int = 1 << 15
+
+    def best_unseen(self, queries: DataFrame, items: DataFrame, seen: DataFrame) -> DataFrame:
+        """Each query's best items, leaving out the ``query`` and ``item`` pairs in ``seen``.
+
+        Items are cut into blocks by falling length. The first block is broadcast and gives each
+        query a score to beat. No dot product exceeds the product of the lengths, so a query then
+        visits only the later blocks that could still beat it, usually none (Teflioudi, Gemulla
+        and Mykytiuk, "LEMP", SIGMOD 2015).
+        """
+        by_length = items.withColumn("length", norm(F.col("features"), self.rank))
+        numbered = number_rows(by_length, [F.desc("length"), "key"], "item_no")
+        blocks = numbered.rows.withColumn("cell", F.floor(F.col("item_no") / self.block_size))
+        # Grouped by block as well, a query's list is bounded however many items it has seen.
+        skips = (
+            look_up(seen, blocks.select(F.col("key").alias("item"), "item_no", "cell"), ["item"])
+            .groupBy(F.col("query").alias("key"), "cell")
+            .agg(F.collect_set("item_no").alias("skip"))
+        )
+        first_visits = queries.join(skips.where(F.col("cell") == 0), "key", "left")
+        found = self._against_broadcast(first_visits, blocks.where(F.col("cell") == 0))
+        if numbered.size > self.block_size:
+            found = materialise(found, "first-matches")
+            visits = self._later_visits(queries, found, blocks).join(skips, ["key", "cell"], "left")
+            found = found.unionByName(self.within_cells(materialise(visits, "visits"), blocks))
+        return self.merged(found)
+
+    def within_cells(self, queries: DataFrame, items: DataFrame) -> DataFrame:
+        """Candidates that include each query's best among the items of the same ``cell``.
+
+        A crowded cell is cut into a grid of tiles, so that it is shared by many tasks.
+        """
+
+        def n_parts(rows: DataFrame, name: str) -> DataFrame:
+            return rows.groupBy("cell").agg(F.ceil(F.count("*") / self.block_size).alias(name))
+
+        grids = materialise(n_parts(queries, "n_rows").join(n_parts(items, "n_columns"), "cell"), "grids")
+
+        def tiled(rows: DataFrame, own: str, other: str):
+            placed = look_up(rows, grids, ["cell"]).withColumn(own, F.pmod(F.xxhash64("key"), f"n_{own}s"))
+            copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)))
+            # Fresh names, as both sides may stem from one table.
+            renamed = copied.toDF(*copied.columns)
+            return _spread(renamed, "cell", "row", "column").groupBy("cell", "row", "column")
+
+        tiles = tiled(queries, "row", "column").cogroup(tiled(items, "column", "row"))
+        return tiles.applyInArrow(
+            lambda left, right: self._best_in_tile(left, right), _result_schema(queries, items)
+        )
+
+    def merged(self, candidates: DataFrame) -> DataFrame:
+        """Each query's best ``k`` candidates with their ``place``."""
+        score = F.col("score") if self.decimals is None else F.round("score", self.decimals)
+        return top_per_group(candidates, ["query"], [score.desc(), "item"], self.k)
+
+    def _against_broadcast(self, queries: DataFrame, one_block: DataFrame) -> DataFrame:
+        context = queries.sparkSession.sparkContext
+        block = context.broadcast(one_block.select("key", "features", "item_no").toArrow())
+
+        def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from self._best_in_tile(pa.table(batch), block.value).to_batches()
+
+        return _spread(queries, "key").mapInArrow(search, _result_schema(queries, one_block))
+
+    def _later_visits(self, queries: DataFrame, found: DataFrame, blocks: DataFrame) -> DataFrame:
+        """A row for each query and each block after the first that may hold a better item."""
+        longest = blocks.where(F.col("cell") > 0).groupBy("cell").agg(F.max("length").alias("length"))
+        block_lengths = longest.select(F.collect_list(F.struct("cell", "length"))).scalar()
+        to_beat = found.groupBy(F.col("query").alias("key")).agg(
+            F.when(F.count("*") == self.k, F.min("score")).alias("to_beat")
+        )
+
+        def may_beat(block: Column) -> Column:
+            return F.coalesce(block["length"] * F.col("reach") >= F.col("to_beat"), F.lit(True))
+
+        bounded = queries.join(to_beat, "key", "left").withColumn(
+            "reach", once(norm(F.col("features"), self.rank) * _BOUND_SLACK)
+        )
+        promising = bounded.withColumn("blocks", block_lengths).withColumn(
+            "cell", F.explode(F.filter("blocks", may_beat)["cell"])
+        )
+        return promising.select("key", "features", "cell")
+
+    def _best_in_tile(self, queries: pa.Table, items: pa.Table) -> pa.Table:
+        items = items.sort_by([(pc.field("key", name), "ascending") for name in items["key"].type.names])
+        left, right = (to_matrix(side["features"], self.rank) for side in (queries, items))
+        query_nos, item_nos = self._best_positions(left, right, *_skipped(queries, items))
+        # Summed again in a fixed order, so that a score doesn't depend on the shape of its tile.
+        scores = (left[query_nos] * right[item_nos]).cumsum(axis=1)[:, -1]
+        return pa.table(
+            {
+                "query": queries["key"].take(query_nos),
+                "item": items["key"].take(item_nos),
+                "score": scores + 0.0,
+            }
+        )
+
+    def _best_positions(
+        self, left: np.ndarray, right: np.ndarray, skip_rows: np.ndarray, skip_columns: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The row and column numbers of the ``k`` highest products in each row."""
+        best = np.full((len(left), min(self.k, len(right))), -1)
+        _, firsts, kinds = np.unique(right, axis=0, return_index=True, return_inverse=True)
+        copies = np.flatnonzero(firsts[kinds] != np.arange(len(right)))
+        step = max(8, _SCORES_AT_ONCE // max(1, len(right)))
+        for start in range(0, len(left), step):
+            scores = left[start : start + step] @ right.T
+            # Equal vectors must tie exactly, wherever the matrix product has placed them.
+            scores[:, copies] = scores[:, firsts[kinds[copies]]]
+            if self.decimals is not None:
+                scores = scores.round(self.decimals)
+            skipped = slice(*np.searchsorted(skip_rows, [start, start + step]))
+            scores[skip_rows[skipped] - start, skip_columns[skipped]] = -np.inf
+            rows = np.arange(len(scores))
+            for place in range(best.shape[1]):
+                columns = scores.argmax(axis=1)
+                best[start + rows, place] = np.where(scores[rows, columns] > -np.inf, columns, -1)
+                scores[rows, columns] = -np.inf
+        return np.nonzero(best >= 0)[0], best[best >= 0]
+
+
+def _skipped(queries: pa.Table, items: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The row and column numbers of the pairs that a tile leaves out, in row order."""
+    if "skip" not in queries.column_names:
+        return np.empty(0, int), np.empty(0, int)
+    lists = queries["skip"].combine_chunks()
+    columns = pc.index_in(pc.list_flatten(lists), items["item_no"])
+    rows = pc.list_parent_indices(lists).filter(columns.is_valid())
+    return rows.to_numpy(), columns.drop_null().to_numpy()
+
+
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Vectors are few bytes for much work, so a fixed count keeps Spark from merging their tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _result_schema(queries: DataFrame, items: DataFrame) -> StructType:
+    return StructType(
+        [
+            StructField("query", queries.schema["key"].dataType),
+            StructField("item", items.schema["key"].dataType),
+            StructField("score", DoubleType()),
+        ]
+    )

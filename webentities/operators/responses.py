@@ -1,0 +1,128 @@
+"""From archive records to HTTP messages and HTML pages. Nothing here shuffles a body.
+
+Records need the columns ``record_type``, ``target_uri`` and ``body``; others are carried along.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from webentities.functions import charsets, http
+from webentities.functions.evaluation import once
+from webentities.functions.urls import url_host
+
+RESPONSE = "response"
+REQUEST = "request"
+HTML_TYPE = "text/html"
+METHODS_WITH_PAYLOAD = ("POST", "PUT")
+
+
+def parse_responses(records: DataFrame) -> DataFrame:
+    """The well-formed responses.
+
+    Adds ``head``, ``http_version``, ``status``, ``reason``, ``http_headers`` and ``content_type``.
+    """
+    responses = _with_response_head(records.where(F.col("record_type") == RESPONSE))
+    return responses.where(F.col("head").isNotNull())
+
+
+def parse_requests(records: DataFrame) -> DataFrame:
+    """The well-formed requests.
+
+    Adds ``head``, ``method``, ``target``, ``http_version``, ``http_headers`` and ``payload``,
+    which is null if it is broken or the method takes none.
+    """
+    requests = _with_head(records.where(F.col("record_type") == REQUEST), http.REQUEST_LINE)
+    fields = _first_line(http.REQUEST_LINE, "method", "target", "http_version")
+    parsed = requests.where(F.col("head").isNotNull()).withColumns(fields)
+    return with_payload(parsed, only=F.col("method").isin(*METHODS_WITH_PAYLOAD))
+
+
+def with_payload(messages: DataFrame, only: Column | None = None) -> DataFrame:
+    """Add ``framing`` and ``payload`` to parsed messages; the payload is null if it is broken.
+
+    Rows that don't satisfy ``only`` get a null payload without the work of recovering it.
+    """
+    headers = F.col("http_headers")
+    payload = http.payload(http.after_head(F.col("body"), F.col("head")), headers)
+    wanted = payload if only is None else F.when(only, payload)
+    return messages.withColumn("payload", once(wanted)).withColumn("framing", http.framing(headers))
+
+
+def triage(records: DataFrame) -> DataFrame:
+    """Every record that should be a page, parsed, with a ``reject_reason`` if it isn't one."""
+    record_type = F.col("record_type")
+    parsed = _with_response_head(records.where(record_type.isNull() | (record_type == RESPONSE)))
+    is_html = F.coalesce(F.col("content_type").startswith(HTML_TYPE), F.lit(False))
+    reason = (
+        F.when(record_type.isNull(), "no_type")
+        .when(F.col("target_uri").isNull(), "no_uri")
+        .when(F.col("head").isNull(), "bad_head")
+        .when(~is_html, "not_html")
+        .when(F.col("payload").isNull(), "bad_payload")
+    )
+    return with_payload(parsed, only=is_html).withColumn("reject_reason", reason)
+
+
+def rejects(records: DataFrame) -> DataFrame:
+    """The records that are dropped on the way to a page, unchanged, with the ``reason``."""
+    rejected = triage(records).where(F.col("reject_reason").isNotNull())
+    return rejected.select(*records.columns, F.col("reject_reason").alias("reason"))
+
+
+def page_html() -> Column:
+    """The payload of a triaged record as text: ISO-8859-1 if the header says so, else UTF-8."""
+    return charsets.decode_as(F.col("payload"), charsets.header_charset(F.col("content_type")))
+
+
+def html_pages(records: DataFrame) -> DataFrame:
+    """The responses that are HTML pages, of any status, with their ``url`` and ``html``."""
+    return _kept(records).withColumns({"url": F.col("target_uri"), "html": page_html()})
+
+
+def html_pages_as_declared(records: DataFrame) -> DataFrame:
+    """Like :func:`html_pages`, but inflated and decoded as each page declares.
+
+    Also adds ``charset``. It and ``html`` are null for a page that doesn't inflate.
+    """
+    encoding = http.first_header(F.col("http_headers"), "Content-Encoding")
+    pages = _kept(records).withColumn("payload", charsets.uncompressed(F.col("payload"), encoding))
+    data = F.col("payload")
+    charset = F.when(data.isNotNull(), charsets.declared_charset(data, F.col("content_type")))
+    html = charsets.decode_as(charsets.without_byte_order_mark(data), F.col("charset"))
+    return pages.withColumn("charset", charset).withColumns({"url": F.col("target_uri"), "html": html})
+
+
+def fetch_profile(records: DataFrame) -> DataFrame:
+    """Per site, how many responses there were and how they ended."""
+    responses = triage(records.where(F.col("record_type") == RESPONSE))
+    is_page = F.col("reject_reason").isNull()
+    is_error = F.col("status") >= 400
+    return responses.groupBy(url_host("target_uri").alias("host")).agg(
+        F.count("*").alias("n_responses"),
+        F.count_if(F.col("head").isNull()).alias("n_malformed"),
+        F.count_if(F.col("status").between(300, 399)).alias("n_redirects"),
+        F.count_if(is_error).alias("n_errors"),
+        F.count_if(is_page).alias("n_pages"),
+        F.count_if(is_page & is_error).alias("n_error_pages"),
+    )
+
+
+def _kept(records: DataFrame) -> DataFrame:
+    responses = records.where((F.col("record_type") == RESPONSE) & F.col("target_uri").isNotNull())
+    return triage(responses).where(F.col("reject_reason").isNull())
+
+
+def _with_head(records: DataFrame, first_line: str) -> DataFrame:
+    heads = records.withColumn("head", once(http.message_head(F.col("body"), first_line)))
+    return heads.withColumn("http_headers", once(http.parse_headers(F.col("head"))))
+
+
+def _with_response_head(records: DataFrame) -> DataFrame:
+    fields = _first_line(http.STATUS_LINE, "http_version", "status", "reason")
+    fields["status"] = fields["status"].cast("int")
+    fields["content_type"] = http.first_header(F.col("http_headers"), "Content-Type")
+    return _with_head(records, http.STATUS_LINE).withColumns(fields)
+
+
+def _first_line(pattern: str, *names: str) -> dict[str, Column]:
+    return {name: F.regexp_extract("head", pattern, no) for no, name in enumerate(names, start=1)}

@@ -1,0 +1,106 @@
+"""Taggers that need no trained model: fixed patterns, a word list, or a user's own function."""
+
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from webentities.operators.joins import look_up
+from webentities.operators.tokens import OUTSIDE, Tagger, token_rows
+
+CURRENCY_SIGNS = ("$", "€", "£")
+PERCENT_SIGNS = ("%", "percent")
+MONTHS = (
+    "January February March April May June July August September October November December"
+).split()
+WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+
+_AMOUNT = "[0-9]++(?:[.,][0-9]++)*+"
+_ISO_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_CLOCK_TIME = "[0-9]{1,2}(?::[0-9]{2}){1,2}"
+
+SentenceLabeller = Callable[[list[str]], Sequence[str]]
+
+
+def pattern_tagger(sentences: DataFrame) -> DataFrame:
+    """Tag amounts of money, percentages, dates and times by their form and their neighbours."""
+    tokens, edge = F.col("tokens"), F.array(F.lit(None).cast("string"))
+    rows = token_rows(
+        sentences,
+        before=F.slice(F.concat(edge, tokens), 1, F.size(tokens)),
+        after=F.slice(tokens, 2, F.size(tokens)),
+    )
+    before, token, after = F.col("before"), F.col("token"), F.col("after")
+
+    def is_money(first: Column, second: Column) -> Column:
+        return first.isin(*CURRENCY_SIGNS) & _is_number(second, _AMOUNT)
+
+    def is_percentage(first: Column, second: Column) -> Column:
+        return second.isin(*PERCENT_SIGNS) & _is_number(first, _AMOUNT)
+
+    label = (
+        F.when(is_money(token, after) | is_money(before, token), "MONEY")
+        .when(is_percentage(token, after) | is_percentage(before, token), "PERCENT")
+        .when(_is_number(token, _ISO_DATE) | token.isin(*MONTHS, *WEEKDAYS), "DATE")
+        .when(_is_number(token, _CLOCK_TIME), "TIME")
+        .otherwise(OUTSIDE)
+    )
+    return rows.withColumn("label", label).drop("before", "after")
+
+
+def gazetteer_tagger(gazetteer: DataFrame, first: Tagger | None = None) -> Tagger:
+    """Tag tokens from a list of ``token``, ``label`` and ``priority``.
+
+    A token takes the entry written exactly like it or, failing that, like its lower case. Among
+    rival entries the lowest priority wins, then the first label; an entry labelled ``OUTSIDE``
+    blocks the word. With ``first``, the list only labels what that tagger leaves outside.
+    """
+    precedence = F.struct(F.col("priority").isNull().alias("unranked"), "priority", "label")
+    winners = (
+        gazetteer.dropna(subset=["token", "label"])
+        .groupBy(F.col("token").alias("entry"))
+        .agg(F.min(precedence)["label"].alias("listed"))
+    )
+
+    def fill_in(rows: DataFrame, entry: Column) -> DataFrame:
+        keyed = rows.withColumn("entry", entry)
+        found = look_up(keyed, winners, ["entry"], "left")
+        return found.withColumn("label", F.coalesce("label", "listed")).select(*rows.columns)
+
+    def tag(sentences: DataFrame) -> DataFrame:
+        rows = first(sentences) if first else token_rows(sentences).withColumn("label", F.lit(OUTSIDE))
+        undecided = rows.withColumn("label", F.nullif("label", F.lit(OUTSIDE)))
+        listed = fill_in(fill_in(undecided, F.col("token")), F.lower("token"))
+        return listed.fillna({"label": OUTSIDE})
+
+    return tag
+
+
+def function_tagger(load: Callable[[], SentenceLabeller]) -> Tagger:
+    """Tag with any Python model.
+
+    ``load`` runs once per task. What it returns gets one sentence's tokens at a time and must
+    give one label for each.
+    """
+
+    def label_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        labeller = load()
+        for batch in batches:
+            words = batch.values.to_pandas().tolist()
+            sentences = [words[start:end] for start, end in pairwise(batch.offsets.to_pylist())]
+            labels = pa.array([labeller(sentence) for sentence in sentences], pa.list_(pa.string()))
+            if not labels.value_lengths().equals(batch.value_lengths()):
+                raise ValueError("A tagger must return exactly one label for each token.")
+            yield labels
+
+    def tag(sentences: DataFrame) -> DataFrame:
+        return token_rows(sentences, label=F.arrow_udf(label_batches, "array<string>")("tokens"))
+
+    return tag
+
+
+def _is_number(token: Column, form: str) -> Column:
+    """Whether a whole token has the given form. Comparing first spares words the pattern match."""
+    return token.between("0", ":") & token.rlike(rf"\A{form}\z")

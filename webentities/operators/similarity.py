@@ -1,0 +1,91 @@
+"""Which entities and which sites a model finds alike."""
+
+import math
+from dataclasses import replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from webentities.functions.evaluation import bind
+from webentities.functions.vectors import norm, squared_distance, to_matrix, to_vectors
+from webentities.operators.affinity import RANK
+from webentities.operators.counts import ENTITY, SITE
+from webentities.operators.joins import look_up
+from webentities.operators.matching import Search, keyed
+from webentities.operators.ranking import top_per_group
+from webentities.sources.workspace import materialise
+
+# Pivots are broadcast. Beyond this many, cells grow instead of multiplying.
+_MAX_PIVOTS = 1 << 15
+_ROWS_AT_ONCE = 256
+
+
+def nearest_entities(entities: DataFrame, k: int, rank: int = RANK) -> DataFrame:
+    """For each entity, exactly the ``k`` others of its label with the highest cosine."""
+    cells = keyed(_directions(entities, rank), ENTITY).withColumn("cell", F.col("key.label"))
+    nearest = _nearest_others(cells, cells, Search(k, rank, decimals=9))
+    return nearest.select(
+        "query.*", "place", F.col("item.token").alias("other_token"), "similarity"
+    )
+
+
+def nearest_sites(sites: DataFrame, k: int, probes: int = 12, rank: int = RANK) -> DataFrame:
+    """For each site, ``k`` others that very likely have the highest cosine with it.
+
+    This is an inverted-file index. About the square root of the sites serve as pivots. Each
+    site is filed under its nearest pivot and searches under its ``probes`` nearest. Twelve find
+    95% of the true neighbours even among ten-dimensional vectors that form no groups at all.
+    """
+    directions = keyed(_directions(sites, rank), SITE)
+    # Among equal vectors any k + 1 answer every search as well as all of them would.
+    distinct = materialise(top_per_group(directions, ["features"], ["key"], k + 1), "directions")
+    n_pivots = min(_MAX_PIVOTS, math.isqrt(distinct.count()))
+    chosen = distinct.where(F.col("place") == 1).orderBy(F.xxhash64("key")).limit(n_pivots)
+    context = sites.sparkSession.sparkContext
+    pivots = context.broadcast(to_matrix(chosen.select("features").toArrow()["features"], rank))
+
+    def cells(count: int) -> Column:
+        def nearest_pivots(batch: pa.Array) -> pa.Array:
+            vectors, wanted = to_matrix(batch, rank), min(count, len(pivots.value))
+            slices = np.array_split(vectors, math.ceil(len(vectors) / _ROWS_AT_ONCE))
+            nearest = [(-part @ pivots.value.T).argpartition(wanted - 1)[:, :wanted].copy() for part in slices]
+            return to_vectors(np.concatenate(nearest))
+
+        return F.explode_outer(F.arrow_udf(nearest_pivots, "array<bigint>")("features"))
+
+    queries = materialise(directions.withColumn("cell", cells(probes)), "probes")
+    items = materialise(distinct.drop("place").withColumn("cell", cells(1)), "cells")
+    nearest = _nearest_others(queries, items, Search(k, rank))
+    return nearest.select("query.*", "place", F.col("item.host").alias("other_host"), "similarity")
+
+
+def cluster_sites(sites: DataFrame, k: int, seed: int = 42, rank: int = RANK) -> DataFrame:
+    """Each site's k-means ``cluster_no``, and its ``squared_distance`` from the cluster's mean."""
+    points = sites.withColumn("point", array_to_vector(F.col("features")))
+    if sites.isEmpty():
+        assigned = sites.withColumn("cluster_no", F.lit(0))
+    else:
+        kmeans = KMeans(featuresCol="point", predictionCol="cluster_no", k=k, seed=seed)
+        assigned = kmeans.fit(points).transform(points)
+    mean = F.array(*(F.avg(F.col("features")[at]) for at in range(rank)))
+    means = assigned.groupBy("cluster_no").agg(mean.alias("mean"))
+    distance = squared_distance(F.col("features"), F.col("mean"), rank).alias("squared_distance")
+    # There are k means, however many sites.
+    return assigned.join(F.broadcast(means), "cluster_no").select("host", "cluster_no", distance)
+
+
+def _directions(vectors: DataFrame, rank: int) -> DataFrame:
+    """The vectors scaled to length 1, without those that are all zeros."""
+    features = F.col("features")
+    unit = bind(norm(features, rank), lambda length: F.transform(features, lambda x: x / length))
+    return vectors.where(norm(features, rank) > 0).withColumn("features", unit)
+
+
+def _nearest_others(queries: DataFrame, items: DataFrame, search: Search) -> DataFrame:
+    candidates = replace(search, k=search.k + 1).within_cells(queries, items)
+    nearest = search.merged(candidates.where(F.col("query") != F.col("item")))
+    return nearest.withColumn("similarity", F.greatest(F.lit(-1.0), F.least("score", F.lit(1.0))))

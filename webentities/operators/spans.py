@@ -1,0 +1,26 @@
+"""Whole names, dates and amounts from mentions of single tokens."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def merge_spans(mentions: DataFrame) -> DataFrame:
+    """One row per longest run of adjacent tokens with one label; repeated mentions count once.
+
+    Within a run, ``tok_no`` and the token's rank in its sentence rise together, so their
+    difference names the run. The window covers one sentence, and the grouping reuses its shuffle.
+    """
+    sentence = ["capture_id", "sent_no", "host", "label"]
+    distinct = mentions.select(*sentence, "tok_no", "token").distinct()
+    rank = F.row_number().over(Window.partitionBy(*sentence).orderBy("tok_no"))
+    in_order = F.sort_array(F.collect_list(F.struct("tok_no", "token")))
+    return (
+        distinct.withColumn("run", F.col("tok_no") - rank)
+        .groupBy(*sentence, "run")
+        .agg(
+            F.min("tok_no").alias("first_tok_no"),
+            F.count("*").cast("int").alias("n_tokens"),
+            F.array_join(in_order["token"], " ").alias("span_text"),
+        )
+        .select("capture_id", "sent_no", "first_tok_no", "host", "label", "n_tokens", "span_text")
+    )

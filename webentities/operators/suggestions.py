@@ -1,0 +1,34 @@
+"""What a model suggests: entities for a site to name, and sites to take up an entity."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from webentities.operators.affinity import AffinityModel
+from webentities.operators.counts import ENTITY, SITE, SITE_ENTITY, with_site
+from webentities.operators.matching import Search, keyed
+
+
+def entities_for_sites(model: AffinityModel, mentions: DataFrame, k: int) -> DataFrame:
+    """For each site of the model, its ``k`` best entities among those it doesn't mention."""
+    return _suggest(model.sites, SITE, model.entities, ENTITY, mentions, Search(k, model.rank))
+
+
+def sites_for_entities(model: AffinityModel, mentions: DataFrame, k: int) -> DataFrame:
+    """For each entity of the model, its ``k`` best sites among those that don't mention it."""
+    return _suggest(model.entities, ENTITY, model.sites, SITE, mentions, Search(k, model.rank))
+
+
+def _suggest(
+    receivers: DataFrame,
+    receiver: Sequence[str],
+    candidates: DataFrame,
+    candidate: Sequence[str],
+    mentions: DataFrame,
+    search: Search,
+) -> DataFrame:
+    pairs = with_site(mentions).select(*SITE_ENTITY).distinct()
+    seen = pairs.select(F.struct(*receiver).alias("query"), F.struct(*candidate).alias("item"))
+    best = search.best_unseen(keyed(receivers, receiver), keyed(candidates, candidate), seen)
+    return best.select("query.*", "place", "item.*", F.col("score").alias("prediction"))

@@ -1,0 +1,100 @@
+"""Training a sequence tagger on hand-labelled tokens, and measuring one against them.
+
+Labelled text has one row per token: ``doc_id``, ``sent_no``, ``tok_no``, ``word`` and ``answer``.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from webentities.operators.features import RICH_TEMPLATES, SENTENCE, Template, training_examples
+from webentities.operators.sequence_tagger import WEIGHT_SCALE, SequenceTagger
+from webentities.operators.tokens import OUTSIDE, gather_sentences
+from webentities.sources.workspace import materialise
+
+# Decoding costs the square of the number of labels; more than these point to a wrong column.
+MAX_LABELS = 100
+
+
+def train_tagger(
+    words: DataFrame,
+    clusters: DataFrame | None,
+    templates: Sequence[Template] = RICH_TEMPLATES,
+    prior_variance: float = 1.0,
+    iterations: int = 40,
+    model_features: int = 1 << 18,
+) -> SequenceTagger:
+    """Fit a maximum-entropy Markov model (McCallum, Freitag and Pereira, ICML 2000).
+
+    That is a logistic regression of each token's answer on its features and the answer before,
+    so the tokens are independent examples and Spark ML spreads them over the cluster.
+
+    Every token is used. The optimiser holds the coefficients in memory, so the model has a
+    fixed size: it weighs the ``model_features`` commonest features. ``prior_variance`` is that
+    of the Gaussian prior on each weight.
+    """
+    examples = materialise(training_examples(words, templates, clusters), "examples")
+    label_counts = dict(examples.groupBy("answer").count().take(MAX_LABELS + 1))
+    if not 0 < len(label_counts) <= MAX_LABELS:
+        raise ValueError(f"Training needs tokens with 1 to {MAX_LABELS} different answers.")
+    labels = sorted(label_counts)
+
+    vectorizer = CountVectorizer(
+        inputCol="features", outputCol="vector", vocabSize=model_features, binary=True
+    ).fit(examples)
+    label_no = F.array_position(F.lit(labels), F.col("answer")) - 1
+    regression = LogisticRegression(
+        featuresCol="vector",
+        family="multinomial",
+        fitIntercept=False,
+        standardization=False,
+        regParam=1 / (prior_variance * sum(label_counts.values())),
+        maxIter=iterations,
+    ).fit(vectorizer.transform(examples).select("vector", label_no.alias("label")))
+
+    matrix = np.rint(regression.coefficientMatrix.toArray() * WEIGHT_SCALE).astype(np.int32)
+    label_nos, feature_nos = matrix.nonzero()
+    weights = {
+        "feature": pa.array(vectorizer.vocabulary).take(feature_nos),
+        "label": pa.array(labels).take(label_nos),
+        "weight": matrix[label_nos, feature_nos],
+    }
+    table = words.sparkSession.createDataFrame(pa.table(weights))
+    return SequenceTagger(table, labels, templates, clusters, per_token=True)
+
+
+def label_words(words: DataFrame, tagger: SequenceTagger) -> DataFrame:
+    """Labelled text with the tagger's ``label`` beside each ``answer``, which it never sees."""
+    sentences = gather_sentences(words, SENTENCE, tokens="word", tok_no="tok_no", answer="answer")
+    labelled = tagger.with_labels(sentences).withColumnsRenamed({"tokens": "word", "labels": "label"})
+    return labelled.select(*SENTENCE, F.inline(F.arrays_zip("tok_no", "word", "answer", "label")))
+
+
+def label_scores(labelled: DataFrame) -> DataFrame:
+    """Precision, recall and F1 per entity label, over the tokens that have an answer."""
+    confusion = labelled.where(F.col("answer").isNotNull()).groupBy("answer", "label").count()
+    answer, predicted = F.col("answer"), F.col("predicted")
+    cells = confusion.withColumnRenamed("label", "predicted").withColumn(
+        "label", F.explode(F.array_distinct(F.array(answer, predicted)))
+    )
+
+    def tokens_where(condition):
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    totals = cells.where(F.col("label") != OUTSIDE).groupBy("label").agg(
+        tokens_where(answer == F.col("label")).alias("n_answers"),
+        tokens_where(predicted == F.col("label")).alias("n_predicted"),
+        tokens_where(answer == predicted).alias("n_correct"),
+    )
+    return totals.withColumns(
+        {
+            "precision_score": F.try_divide("n_correct", "n_predicted"),
+            "recall_score": F.try_divide("n_correct", "n_answers"),
+            "f1": F.try_divide(2 * F.col("n_correct"), F.col("n_answers") + F.col("n_predicted")),
+        }
+    )

@@ -1,0 +1,54 @@
+"""Texts as sentence rows and token rows, and what a tagger is."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from webentities.functions import tokens as token_functions
+
+OUTSIDE = "O"
+ENTITY_LABELS = ("PERSON", "ORGANIZATION", "LOCATION", "DATE", "TIME", "MONEY", "PERCENT")
+
+Tagger = Callable[[DataFrame], DataFrame]
+"""Turns sentence rows with ``tokens`` into token rows with ``tok_no``, ``token`` and ``label``.
+
+The other columns are carried along. A token that is no entity gets the label ``OUTSIDE``.
+"""
+
+
+def split_sentences(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by one row per sentence, with its ``sent_no`` and its ``tokens``."""
+    sentences = F.posexplode(token_functions.sentences(F.col("text"))).alias("sent_no", "sentence")
+    rows = texts.select("*", sentences).withColumn("tokens", token_functions.tokens(F.col("sentence")))
+    return rows.drop("text", "sentence")
+
+
+def token_rows(sentences: DataFrame, **alongside: Column) -> DataFrame:
+    """Replace ``tokens`` by one row per token, with its ``tok_no`` and the ``token``.
+
+    Each array in ``alongside`` holds one value per token and becomes a column of its name.
+    """
+    others = [name for name in sentences.columns if name != "tokens"]
+    if not alongside:
+        rows = sentences.select(*others, F.posexplode_outer("tokens").alias("tok_no", "token"))
+    else:
+        arrays = {"token": F.col("tokens"), **alongside}
+        zipped = F.arrays_zip(*(array.alias(name) for name, array in arrays.items()))
+        exploded = sentences.select(*others, F.posexplode_outer(zipped).alias("tok_no", "values"))
+        rows = exploded.select(*others, "tok_no", "values.*")
+    # A plain explode makes Spark test the array for emptiness first, which tokenises twice.
+    return rows.where(F.col("tok_no").isNotNull())
+
+
+def gather_sentences(words: DataFrame, sentence: Sequence[str], **arrays: str) -> DataFrame:
+    """The reverse of :func:`token_rows`: each named column becomes an array in ``tok_no`` order."""
+    in_order = F.sort_array(F.collect_list(F.struct(*dict.fromkeys(["tok_no", *arrays.values()]))))
+    gathered = words.groupBy(*sentence).agg(in_order.alias("words"))
+    columns = (F.col("words")[source].alias(name) for name, source in arrays.items())
+    return gathered.select(*sentence, *columns)
+
+
+def find_mentions(texts: DataFrame, tagger: Tagger) -> DataFrame:
+    """One row per token of ``text`` that the tagger takes for part of an entity."""
+    return tagger(split_sentences(texts)).where(F.col("label") != OUTSIDE)

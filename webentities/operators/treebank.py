@@ -1,0 +1,114 @@
+"""Tokens in the conventions of the Penn Treebank, on which newswire taggers are trained.
+
+Compared with the plain tokeniser, abbreviations keep their full stop and end no sentence,
+contractions split in two, web and mail addresses stay whole, and quotes, brackets, dashes and
+British spellings are rewritten.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from webentities.functions.tokens import NUMBER, SPACE
+
+# Titles, company forms, months and Latin short forms that are written with a full stop.
+ABBREVIATIONS = (
+    "Mr Mrs Ms Dr Prof Sr Jr St Mt Gen Col Lt Sgt Capt Gov Sen Rep Rev Hon "
+    "Inc Corp Co Ltd Bros Dept Univ Ave Blvd Rd "
+    "Jan Feb Mar Apr Jun Jul Aug Sep Sept Oct Nov Dec "
+    "vs etc cf approx"
+).split()
+
+# How the Treebank writes brackets, quotes, dashes and ellipses.
+PUNCTUATION = {
+    "(": "-LRB-",
+    ")": "-RRB-",
+    "[": "-LSB-",
+    "]": "-RSB-",
+    "{": "-LCB-",
+    "}": "-RCB-",
+    "“": "``",
+    "«": "``",
+    "”": "''",
+    "»": "''",
+    '"': "''",
+    "‘": "`",
+    "–": "--",
+    "—": "--",
+    "…": "...",
+}
+
+# British spellings and their American replacements, as patterns over whole words.
+AMERICAN_SPELLINGS = {
+    "([Aa]rm|[Bb]ehavi|[Cc]ol|[Ee]ndeav|[Ff]av|[Ff]lav|[Hh]arb|[Hh]on|[Hh]um|[Ll]ab|[Nn]eighb"
+    "|[Rr]um|[Tt]um|[Vv]ap)our([a-z]*)": "$1or$2",
+    "([Cc]ent|[Ff]ib|[Kk]ilomet|[Ll]it|[Mm]et|[Tt]heat)re(s?)": "$1er$2",
+    "([Dd]efen|[Ll]icen|[Oo]ffen|[Pp]reten)ce(s?)": "$1se$2",
+    "([Aa]polog|[Aa]uthor|[Cc]ritic|[Oo]rgan|[Pp]rivat|[Rr]eal|[Rr]ecogn|[Ss]pecial)is"
+    "(e[sdr]?|ing|ations?)": "$1iz$2",
+    "([Aa]nal|[Pp]aral)ys(ed?|ing)": "$1yz$2",
+    "([Cc]ancel|[Ll]abel|[Mm]odel|[Tt]ravel)l(ed|ing|ers?)": "$1$2",
+    "([Pp]rogram)me(s?)": "$1$2",
+    "([Gg]r)ey(s?)": "$1ay$2",
+}
+
+_LETTER = r"[\p{L}\p{M}0-9]"
+_CLITIC = rf"(?i:n['’]t|['’](?:s|m|d|re|ve|ll))(?!{_LETTER})"
+_WORD_PART = rf"(?:(?!{_CLITIC}){_LETTER})++"
+_KEEPS_STOP = rf"(?:(?:{'|'.join(ABBREVIATIONS)})\.|(?:\p{{L}}\.){{2,}}+|\p{{Lu}}\.)"
+_ADDRESS_PART = rf"""[^{SPACE}<>"”()\[\]{{}}.,;:!?]"""
+_WEB_ADDRESS = rf"(?:https?://|www\.)(?:[.,;:!?]*+{_ADDRESS_PART}++)++"
+_MAIL_ADDRESS = r"\w[\w.+-]{0,63}+@[\w-]++(?:\.[\w-]++)++"
+_TOKEN = "|".join(
+    [
+        _WEB_ADDRESS,
+        _MAIL_ADDRESS,
+        _KEEPS_STOP,
+        rf"(?<={_LETTER}){_CLITIC}",
+        rf"(?i:can(?=not(?!{_LETTER}))|(?:gon|wan)(?=na(?!{_LETTER})))",
+        r"\p{Lu}++&\p{Lu}++",
+        rf"(?:{NUMBER}|\p{{L}})(?:{_WORD_PART}|(?!{_CLITIC})['’-]{_WORD_PART})*+",
+        r"\.{3,}+|-{2,}+|[!?]++",
+        f"[^{SPACE}]",
+    ]
+)
+
+_CLOSERS = r"""["'”’»)\]}]*+"""
+_STOP = rf"[.!?]++{_CLOSERS}"
+_GOES_ON = rf"(?=[^{SPACE}]|[ \t\xa0]++\p{{Ll}})"
+_SENTENCE = (
+    rf"(?=[^{SPACE}])(?:{_KEEPS_STOP}|{_LETTER}++|[^\n.!?]|{_STOP}{_GOES_ON})*+(?:{_STOP})?"
+)
+_AT_OPENING = rf"(?<![^{SPACE}(\[{{“])"
+
+
+def split_treebank_sentences(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by one row per sentence.
+
+    Adds ``sent_no``, the rewritten ``tokens``, and ``originals``: the same tokens as written.
+    """
+    found = F.regexp_extract_all("text", F.lit(_SENTENCE), 0)
+    rows = texts.select("*", F.posexplode(found).alias("sent_no", "sentence"))
+    # Only the space before it tells that a straight quote opens, so that is settled before splitting.
+    directed = F.regexp_replace("sentence", f'{_AT_OPENING}"', "“")
+    directed = F.regexp_replace(directed, f"{_AT_OPENING}'", "‘")
+    columns = {
+        "tokens": F.transform(_split(directed), _rewritten),
+        "originals": _split(F.col("sentence")),
+    }
+    return rows.withColumns(columns).drop("text", "sentence")
+
+
+def _split(sentence: Column) -> Column:
+    return F.regexp_extract_all(sentence, F.lit(_TOKEN), 0)
+
+
+def _rewritten(token: Column) -> Column:
+    punctuation = F.create_map(*(F.lit(part) for pair in PUNCTUATION.items() for part in pair))
+    american = token
+    for british, replacement in AMERICAN_SPELLINGS.items():
+        american = F.regexp_replace(american, rf"\A{british}\z", replacement)
+    return F.coalesce(
+        punctuation[token],
+        F.when(token.rlike(rf"\A(?:{'|'.join(AMERICAN_SPELLINGS)})\z"), american),
+        F.replace(token, F.lit("’"), F.lit("'")),
+    )

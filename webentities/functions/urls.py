@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 
 def url_host(url: Column | str) -> Column:
-    """The server that a URL names (RFC 2396), in its own case and without user or port.
+    """The server that a URL names by RFC 2396 and 2732, in its own case, without user or port.
 
     Null where the URL is missing or malformed, or names no valid host.
     """
-    return F.try_parse_url(url, F.lit("HOST"))
+    # Spark's parser departs from the RFCs twice: it refuses ports beyond 32 bits, and allows IPv6 zones.
+    short_port = F.regexp_replace(url, "(:[0-9]{9})[0-9]+", "$1")
+    return F.regexp_substr(F.try_parse_url(short_port, F.lit("HOST")), F.lit(r"\A[^%]+\z"))

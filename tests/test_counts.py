@@ -10,7 +10,7 @@ from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, saved_lines, table_rows
 from webentities.operators import sketches
 from webentities.operators.cooccurrence import cooccurring_entities
-from webentities.operators.saved_counts import latest_changes, parse_count_lines
+from webentities.operators.saved_counts import invalid_count_lines, latest_changes, parse_count_lines
 from webentities.plans import counts, counts_sql, history, history_sql
 from webentities.sources.tables import load
 
@@ -35,8 +35,13 @@ def test_runs_in_one_second_keep_their_own_folders_and_read_back(spark, odd_dir,
     saved = [counts.mentions_to_site_counts(spark, odd_dir, str(tmp_path)).drop("line_text") for _ in range(2)]
     (tmp_path / "count-per-site5").mkdir()
     (tmp_path / "count-per-site5" / "part-0").write_text("((unfinished.test,(x,DATE)),1)\n")
-    expected = [(1700000000 + no, *row) for no, run in enumerate(saved) for row in rows_of(run) if row[0] != ""]
-    assert_same_rows(parse_count_lines(history.read_count_lines(spark, str(tmp_path))), expected)
+    written = [(1700000000 + no, *row) for no, run in enumerate(saved) for row in rows_of(run)]
+    # A line can't carry an empty host, or a label other than capital letters.
+    unreadable = [row for row in written if row[1] == "" or not row[3].isalpha()]
+    lines = history.read_count_lines(spark, str(tmp_path))
+    assert_same_rows(parse_count_lines(lines), [row for row in written if row not in unreadable])
+    set_aside = [(f"count-per-site{run}", f"(({host},({token},{label})),{n})") for run, host, token, label, n in unreadable]
+    assert_same_rows(invalid_count_lines(lines), set_aside)
 
 
 def test_json_export_spells_out_every_field(spark, odd_dir, tmp_path):

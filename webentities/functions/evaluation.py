@@ -1,14 +1,18 @@
-"""Keeping costly expressions from being evaluated more than once.
+"""Keeping costly expressions from being built or evaluated more than once.
 
 A Column is a recipe, not a value. Spark repeats it wherever it is mentioned: for every element
 inside a lambda, and again in every filter that it pushes below the projection.
 """
 
 from collections.abc import Callable
+from functools import lru_cache, wraps
+from typing import TypeVar
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often the body mentions it."""
@@ -18,3 +22,21 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 def once(value: Column) -> Column:
     """``value`` as an output column that later filters and lambdas read instead of recomputing."""
     return F.explode_outer(F.array(value))
+
+
+def reused(build: Callable[..., T]) -> Callable[..., T]:
+    """Decorate a function from plain values to columns, so that it runs once per Spark context.
+
+    Each operation on a Column is a call into the JVM, and a parser takes thousands of them.
+    Streams and incremental jobs would otherwise spend seconds on that in every batch.
+    """
+
+    @lru_cache(maxsize=16)
+    def built(_context: object, *arguments: object) -> T:
+        return build(*arguments)
+
+    @wraps(build)
+    def get(*arguments: object) -> T:
+        return built(SparkSession.active().sparkContext, *arguments)
+
+    return get

@@ -1,4 +1,4 @@
-"""The site-entity model: a vector for each, whose dot product estimates their count.
+"""Training the site-entity model, and judging its settings on held-out ratings.
 
 Ratings are rows of ``host``, ``token``, ``label`` and ``n``. They are read several times, so
 they should come from a stored table.
@@ -14,76 +14,19 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webentities.functions.vectors import dot
-from webentities.operators.counts import ENTITY, SITE, SITE_ENTITY
+from webentities.operators import least_squares
+from webentities.operators.counts import SITE_ENTITY
 from webentities.operators.index import RatingIndex
-from webentities.operators.joins import look_up
+from webentities.operators.model import AffinityModel, AlsSettings, squared_error
 from webentities.session import side_by_side
 from webentities.sources.workspace import materialise, shared_folder
 
-RANK = 10
+_IDS = ("host_id", "entity_id")
 
-# ALS holds a block of ratings in memory, and gains nothing from splitting a small one.
-_MAX_BLOCK_RATINGS = 5_000_000
+# ALS gains nothing from splitting a block smaller than this.
 _MIN_BLOCK_RATINGS = 50_000
 
 
-@dataclass(frozen=True)
-class AlsSettings:
-    """Settings of alternating least squares for explicit ratings.
-
-    Each vector's penalty is ``regularisation`` times its number of ratings.
-    """
-
-    rank: int = RANK
-    iterations: int = 20
-    regularisation: float = 1.0
-    seed: int = 42
-
-
-@dataclass(frozen=True)
-class AffinityModel:
-    """``features`` of length ``rank`` per ``host``, and per ``token`` and ``label``."""
-
-    sites: DataFrame
-    entities: DataFrame
-    rank: int = RANK
-
-    def score(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Add ``prediction`` to rows that name a site and an entity.
-
-        Rows that lack a vector go or, with ``how="left"``, get a null prediction.
-        """
-        return self._with_vectors(rows, how).select(*rows.columns, self._prediction())
-
-    def coverage(self, ratings: DataFrame) -> DataFrame:
-        """Per label, and under a null label for all: the ratings it can score, and their error."""
-        scored = self._with_vectors(ratings, "left").select("*", self._prediction())
-        counts = {
-            "n_ratings": F.count("*"),
-            "n_scored": F.count("prediction"),
-            "n_unknown_site": F.count_if(F.col("site_features").isNull()),
-            "n_unknown_entity": F.count_if(F.col("entity_features").isNull()),
-        }
-        labels = scored.groupBy("label").agg(
-            *(count.alias(name) for name, count in counts.items()),
-            F.sum(squared_error()).alias("errors"),
-        )
-        labels = materialise(labels, "coverage")
-        total = labels.agg(*(F.sum(name).alias(name) for name in (*counts, "errors"))).fillna(0)
-        both = labels.unionByName(total, allowMissingColumns=True)
-        return both.select("label", *counts, F.try_divide("errors", "n_scored").alias("mse"))
-
-    def _with_vectors(self, rows: DataFrame, how: str) -> DataFrame:
-        sites = self.sites.select(*SITE, F.col("features").alias("site_features"))
-        entities = self.entities.select(*ENTITY, F.col("features").alias("entity_features"))
-        # Entities first: there are more of them, and their shuffle then carries no site vectors.
-        return look_up(look_up(rows, entities, ENTITY, how), sites, SITE, how)
-
-    def _prediction(self) -> Column:
-        return dot(F.col("site_features"), F.col("entity_features"), self.rank).alias("prediction")
-
-
 @dataclass(frozen=True)
 class RatingMatrix:
     """Ratings under exact integer keys, ready for any number of fits."""
@@ -95,44 +38,60 @@ class RatingMatrix:
     @classmethod
     def of(cls, ratings: DataFrame) -> "RatingMatrix":
         """Number the sites and entities of ``ratings`` and encode them."""
-        index = RatingIndex.of(ratings)
-        return cls(index, index.encode(ratings), ratings.count())
+        index, size = side_by_side(ratings.sparkSession, lambda: RatingIndex.of(ratings), ratings.count)
+        return cls(index, index.encode(ratings), size)
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> AffinityModel:
-        """Factorise the matrix with Spark ML and give the vectors their names back."""
-        spark = self.cells.sparkSession
-        if self.size:
-            shared_folder(spark)
-            blocks = self._blocks()
-            fitted = ALS(
-                userCol="host_id",
-                itemCol="entity_id",
-                ratingCol="n",
-                rank=settings.rank,
-                maxIter=settings.iterations,
-                regParam=settings.regularisation,
-                seed=settings.seed,
-                numUserBlocks=blocks,
-                numItemBlocks=blocks,
-            ).fit(self.cells)
-            sites, entities = fitted.userFactors, fitted.itemFactors
+        """Factorise the matrix and give the vectors their names back.
+
+        Spark ML does that fastest, but it holds all ratings of a site or entity in one task. If
+        one has more than a task may hold, the same equations are summed by aggregates instead.
+        """
+        if not self.size:
+            sites = entities = self.cells.sparkSession.createDataFrame([], "id int, features array<double>")
+        elif self._has_more_than(settings.block_ratings):
+            sites, entities = self._fit_by_aggregates(settings)
         else:
-            sites = entities = spark.createDataFrame([], "id int, features array<float>")
+            sites, entities = self._fit_in_blocks(settings)
 
         def named(factors: DataFrame, index: DataFrame, id_name: str) -> DataFrame:
-            vectors = factors.select(F.col("id").alias(id_name), F.col("features").cast("array<double>"))
+            vectors = factors.toDF(id_name, "features").withColumn("features", F.col("features").cast("array<double>"))
             return index.join(vectors, id_name).drop(id_name)
 
         return AffinityModel(
-            named(sites, self.index.sites, "host_id"),
-            named(entities, self.index.entities, "entity_id"),
-            settings.rank,
+            named(sites, self.index.sites, "host_id"), named(entities, self.index.entities, "entity_id"), settings.rank
         )
 
-    def _blocks(self) -> int:
-        cores = self.cells.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(self.size / _MIN_BLOCK_RATINGS))
-        return max(worthwhile, math.ceil(self.size / _MAX_BLOCK_RATINGS))
+    def _has_more_than(self, n_ratings: int) -> bool:
+        """Whether any one site or entity has more ratings than this."""
+        if self.size <= n_ratings:
+            return False
+        ends = self.cells.select(F.posexplode(F.array(*_IDS)).alias("side", "id"))
+        return not ends.groupBy("side", "id").count().where(F.col("count") > n_ratings).isEmpty()
+
+    def _fit_in_blocks(self, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
+        spark = self.cells.sparkSession
+        shared_folder(spark)
+        worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(self.size / _MIN_BLOCK_RATINGS))
+        blocks = max(worthwhile, math.ceil(self.size / settings.block_ratings))
+        fitted = ALS(
+            userCol="host_id",
+            itemCol="entity_id",
+            ratingCol="n",
+            rank=settings.rank,
+            maxIter=settings.iterations,
+            regParam=settings.regularisation,
+            seed=settings.seed,
+            numUserBlocks=blocks,
+            numItemBlocks=blocks,
+        ).fit(self.cells)
+        return fitted.userFactors, fitted.itemFactors
+
+    def _fit_by_aggregates(self, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
+        draws = (F.xxhash64("entity_id", F.lit(settings.seed), F.lit(at)) / 2.0**63 for at in range(settings.rank))
+        start = self.index.entities.select("entity_id", F.array(*draws).alias("features"))
+        cells = materialise(self.cells, "cells")
+        return least_squares.alternate(cells, ["host_id"], ["entity_id"], start, settings)
 
 
 def fit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> AffinityModel:
@@ -140,11 +99,6 @@ def fit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> AffinityMo
     return RatingMatrix.of(ratings).fit(settings)
 
 
-def squared_error() -> Column:
-    """The square of a scored rating's residual."""
-    return (F.col("n") - F.col("prediction")) ** 2
-
-
 def is_held_out() -> Column:
     """True for three sixteenths of all site-entity pairs, the same ones in every run."""
     return F.substring(F.md5(F.concat_ws("\t", *SITE_ENTITY)), 1, 1).isin("0", "1", "2")

@@ -8,7 +8,7 @@ their neighbours are at hand, so no HTML and no block is ever shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webentities.functions.evaluation import bind, once
+from webentities.functions.evaluation import bind, once, reused
 from webentities.functions.html import text_blocks
 from webentities.functions.urls import url_host
 
@@ -18,8 +18,7 @@ def with_blocks(pages: DataFrame) -> DataFrame:
 
     A block has the fields ``text``, ``n_words``, ``n_linked`` and ``is_content``.
     """
-    blocks = bind(text_blocks(F.col("html")), _with_verdicts)
-    return pages.where(F.col("html").isNotNull()).withColumn("blocks", once(blocks))
+    return pages.where(F.col("html").isNotNull()).withColumn("blocks", once(_judged_blocks()))
 
 
 def block_rows(pages: DataFrame) -> DataFrame:
@@ -31,12 +30,13 @@ def block_rows(pages: DataFrame) -> DataFrame:
 
 def main_text(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by ``text``: the content blocks, one per line. Pages without HTML go."""
-    return with_blocks(pages).withColumn("text", _content_text(F.col("blocks"))).drop("html", "blocks")
+    return pages.where(F.col("html").isNotNull()).withColumn("text", main_text_column()).drop("html")
 
 
-def main_text_of(html: Column) -> Column:
-    """:func:`main_text` as a column expression; null for null."""
-    return _content_text(bind(text_blocks(html), _with_verdicts))
+@reused
+def main_text_column() -> Column:
+    """:func:`main_text` as an expression on the column ``html``; null for null."""
+    return F.array_join(_content(_judged_blocks())["text"], "\n").alias("text")
 
 
 def boilerplate_share(pages: DataFrame) -> DataFrame:
@@ -65,8 +65,9 @@ def _content(blocks: Column) -> Column:
     return F.filter(blocks, lambda block: block["is_content"])
 
 
-def _content_text(blocks: Column) -> Column:
-    return F.array_join(_content(blocks)["text"], "\n")
+@reused
+def _judged_blocks() -> Column:
+    return bind(text_blocks(F.col("html")), _with_verdicts)
 
 
 def _with_verdicts(blocks: Column) -> Column:

@@ -5,7 +5,7 @@ count combines within each task before it shuffles, so a site or entity that hol
 the mentions costs no more than any other.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,9 +18,6 @@ SITE = ("host",)
 ENTITY = ("token", "label")
 SITE_ENTITY = (*SITE, *ENTITY)
 
-# The groupings of a cube over host and label, by their grouping id.
-_GRAINS = ("site_label", "site", "label", "total")
-
 
 def site_counts(mentions: DataFrame) -> DataFrame:
     """``n`` mentions per site and entity. The null host is a site of its own."""
@@ -82,28 +79,27 @@ def distinctive_entities(ratings: DataFrame, k: int) -> DataFrame:
 
 
 def label_totals(mentions: DataFrame) -> DataFrame:
-    """Mentions, entities and captures by site and label, with subtotals named in ``grain``.
+    """Mentions, entities and captures by site and label, with subtotals named in ``grain``."""
+    is_subtotal = F.col("label").isNull()
+    sites = _totals(mentions, SITE).withColumn("grain", F.when(is_subtotal, "site").otherwise("site_label"))
+    overall = _totals(mentions, ()).withColumn("grain", F.when(is_subtotal, "total").otherwise("label"))
+    both = sites.unionByName(overall, allowMissingColumns=True)
+    return both.select("grain", "host", "label", "n_mentions", "n_entities", "n_captures")
+
+
+def _totals(mentions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The three counts per ``keys`` and label, and under a null label for all labels together.
 
-    One cube with two distinct counts would copy every mention twelve times. Two cubes over
-    tables that are already reduced copy far fewer rows, four times each.
+    A rollup with two distinct counts would copy every mention six times. Here each entity and
+    each capture is first reduced to one row, which then simply adds 1 to its labels.
     """
-    grain = F.get(F.lit(list(_GRAINS)), F.grouping_id().cast("int")).alias("grain")
-    entities = (
-        site_counts(mentions)
-        .withColumn("entity_label", F.col("label"))
-        .cube("host", "label")
-        .agg(
-            grain,
-            F.sum("n").alias("n_mentions"),
-            F.count_distinct("token", "entity_label").alias("n_entities"),
-        )
+    entities = mentions.groupBy(*keys, *ENTITY).agg(
+        F.array("label").alias("labels"), F.count("*").alias("n_mentions"), F.lit(1).alias("n_entities")
     )
-    captures = (
-        mentions.select("host", "label", "capture_id")
-        .distinct()
-        .cube("host", "label")
-        .agg(grain, F.count_distinct("capture_id").alias("n_captures"))
+    captures = mentions.groupBy(*keys, "capture_id").agg(
+        F.collect_set("label").alias("labels"), F.lit(1).alias("n_captures")
     )
-    measures = (F.max(name).alias(name) for name in ("n_mentions", "n_entities", "n_captures"))
-    both = entities.unionByName(captures, allowMissingColumns=True)
-    return both.groupBy("grain", "host", "label").agg(*measures)
+    rows = entities.unionByName(captures, allowMissingColumns=True)
+    labelled = rows.withColumn("label", F.explode(F.array_append("labels", None)))
+    sums = (F.sum(name).alias(name) for name in ("n_mentions", "n_entities", "n_captures"))
+    return labelled.groupBy(*keys, "label").agg(*sums)

@@ -8,7 +8,7 @@ has, and ``from=``, the label of the token before.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webentities.functions.tokens import lexicon_form, prefixes, suffixes, word_shape
@@ -60,14 +60,17 @@ RICH_TEMPLATES = (
 
 
 def view_of_word(template: Template) -> Column:
-    """The template's view of the columns ``word``, ``shape`` and ``cluster_no``."""
-    return {
-        "word": F.col("word"),
-        "shape": F.col("shape"),
-        "cluster": F.col("cluster_no").cast("string"),
-        "prefix": F.substring("word", 1, template.size),
-        "suffix": F.substring("word", -template.size, template.size),
-    }[template.view]
+    """The template's view of the columns ``word`` and ``cluster_no``."""
+    word = F.col("word")
+    if template.view == "shape":
+        return word_shape(word)
+    if template.view == "cluster":
+        return F.col("cluster_no").cast("string")
+    if template.view == "prefix":
+        return F.substring(word, 1, template.size)
+    if template.view == "suffix":
+        return F.substring(word, -template.size, template.size)
+    return word
 
 
 def lowest_clusters(clusters: DataFrame) -> DataFrame:
@@ -75,26 +78,29 @@ def lowest_clusters(clusters: DataFrame) -> DataFrame:
     return clusters.groupBy("word").agg(F.min("cluster_no").alias("cluster_no"))
 
 
-def with_word_classes(words: DataFrame, clusters: DataFrame | None) -> DataFrame:
-    """Add each ``word``'s ``shape`` and, given a lexicon, its ``cluster_no``."""
-    if clusters is not None:
-        lexicon = lowest_clusters(clusters).withColumnRenamed("word", "entry")
-        keyed = words.withColumn("entry", lexicon_form(F.col("word")))
-        found = look_up(keyed, lexicon, ["entry"], "left")
-        words = found.fillna({"cluster_no": UNKNOWN_CLUSTER}).drop("entry")
-    return words.withColumn("shape", word_shape(F.col("word")))
+def with_clusters(words: DataFrame, clusters: DataFrame | None) -> DataFrame:
+    """Add each ``word``'s ``cluster_no``, if there is a lexicon."""
+    if clusters is None:
+        return words
+    lexicon = lowest_clusters(clusters).withColumnRenamed("word", "entry")
+    found = look_up(words.withColumn("entry", lexicon_form(F.col("word"))), lexicon, ["entry"], "left")
+    return found.fillna({"cluster_no": UNKNOWN_CLUSTER}).drop("entry")
 
 
 def context_features(words: DataFrame) -> DataFrame:
     """Describe each token of a labelled text by its neighbours, its ends and its shape."""
-    sentence, word = _in_sentence(), F.col("word")
-    return words.select(
+    word, distances = F.col("word"), range(1, CONTEXT_WORDS + 1)
+    left = {f"left{distance}": _shifted(word, -distance) for distance in reversed(distances)}
+    right = {f"right{distance}": _shifted(word, distance) for distance in distances}
+    n_left, n_right = (sum(F.col(name).isNotNull().cast("int") for name in side) for side in (left, right))
+    # The features are far larger than the word, so they are made after the window's shuffle.
+    return words.withColumns(left | right).select(
         *SENTENCE,
         "tok_no",
-        F.lag(word).over(sentence).alias("prev_word"),
-        F.lead(word).over(sentence).alias("next_word"),
-        _nearby(word, range(-CONTEXT_WORDS, 0)).alias("left_words"),
-        _nearby(word, range(1, CONTEXT_WORDS + 1)).alias("right_words"),
+        F.col("left1").alias("prev_word"),
+        F.col("right1").alias("next_word"),
+        F.slice(F.array(*left), CONTEXT_WORDS + 1 - n_left, n_left).alias("left_words"),
+        F.slice(F.array(*right), 1, n_right).alias("right_words"),
         prefixes(word, LONGEST_AFFIX).alias("prefixes"),
         suffixes(word, LONGEST_AFFIX).alias("suffixes"),
         word_shape(word).alias("shape"),
@@ -104,7 +110,7 @@ def context_features(words: DataFrame) -> DataFrame:
 def cluster_features(words: DataFrame, clusters: DataFrame) -> DataFrame:
     """The similarity class of each token of a labelled text, and those of its neighbours."""
     cluster = F.col("cluster_no")
-    return with_word_classes(words, clusters).select(
+    return with_clusters(words, clusters).select(
         *SENTENCE,
         "tok_no",
         cluster,
@@ -125,8 +131,9 @@ def training_examples(
         F.concat(F.lit(TRANSITION), _shifted(F.col("answer"), -1)),
         *(F.concat(F.lit(f"{t.name}="), _shifted(view_of_word(t), t.offset)) for t in templates),
     )
-    described = with_word_classes(words, clusters)
-    examples = described.select(F.array_compact(features).alias("features"), "answer")
+    # Shuffled here rather than by the window, so that words travel instead of their many features.
+    sentences = with_clusters(words, clusters).repartition(*SENTENCE)
+    examples = sentences.select(F.array_compact(features).alias("features"), "answer")
     return examples.where(F.col("answer").isNotNull())
 
 
@@ -138,13 +145,6 @@ def feature_index(examples: DataFrame) -> DataFrame:
     return look_up(counts, numbers.rows, ["feature"])
 
 
-def _in_sentence() -> WindowSpec:
-    return Window.partitionBy(*SENTENCE).orderBy("tok_no")
-
-
 def _shifted(value: Column, offset: int) -> Column:
-    return F.lead(value, offset).over(_in_sentence()) if offset else value
-
-
-def _nearby(value: Column, offsets: range) -> Column:
-    return F.array_compact(F.array(*(_shifted(value, offset) for offset in offsets)))
+    """``value`` of the token ``offset`` places on in the same sentence."""
+    return F.lead(value, offset).over(Window.partitionBy(*SENTENCE).orderBy("tok_no")) if offset else value

@@ -1,8 +1,9 @@
-"""Single steps of alternating least squares, for updating a model that already exists.
+"""Alternating least squares as joins and aggregates.
 
-Spark ML's ALS always starts from random vectors. These steps start from given ones. They sum
-each vector's normal equations with an ordinary aggregate, so the ratings of a large site are
-never gathered in one place. Only the small linear systems are solved in Python.
+Spark ML's ALS always starts from random vectors, and gathers each site's ratings in one task.
+These steps start from given vectors. They sum each vector's normal equations with an ordinary
+aggregate, so a site of any size is shared among tasks. Only the small linear systems are solved
+in Python.
 """
 
 from collections.abc import Sequence
@@ -13,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webentities.functions.vectors import to_matrix, to_vectors
-from webentities.operators.affinity import AffinityModel, AlsSettings
 from webentities.operators.counts import ENTITY, SITE
 from webentities.operators.joins import look_up
+from webentities.operators.model import AffinityModel, AlsSettings
 from webentities.sources.workspace import materialise
 
 
@@ -26,8 +27,8 @@ def solve_vectors(rated: DataFrame, keys: Sequence[str], settings: AlsSettings)
     """
     rank, regularisation = settings.rank, settings.regularisation
     rows, columns = np.triu_indices(rank)
-    terms = [f"features[{row}] * features[{column}]" for row, column in zip(rows, columns)]
-    terms += [f"features[{row}] * n" for row in range(rank)]
+    unpacked = rated.selectExpr(*keys, "double(n) AS n", *(f"get(features, {at}) AS x{at}" for at in range(rank)))
+    terms = [f"x{row} * x{column}" for row, column in zip(rows, columns)] + [f"x{row} * n" for row in range(rank)]
     sums = F.expr(f"array({', '.join(f'sum({term})' for term in terms)})")
 
     def solve(summed: pa.Array, n_ratings: pa.Array) -> pa.Array:
@@ -37,7 +38,7 @@ def solve_vectors(rated: DataFrame, keys: Sequence[str], settings: AlsSettings)
         gram += regularisation * n_ratings.to_numpy()[:, None, None] * np.eye(rank)
         return to_vectors(np.linalg.solve(gram, targets[:, :, None])[:, :, 0])
 
-    equations = rated.groupBy(*keys).agg(sums.alias("sums"), F.count("*").alias("n_ratings"))
+    equations = unpacked.groupBy(*keys).agg(sums.alias("sums"), F.count("*").alias("n_ratings"))
     features = F.arrow_udf(solve, "array<double>")("sums", "n_ratings")
     return equations.select(*keys, features.alias("features"), "n_ratings")
 
@@ -52,14 +53,27 @@ def fold_in_sites(
 
 
 def refresh(ratings: DataFrame, entity_vectors: DataFrame, settings: AlsSettings) -> AffinityModel:
-    """Run ALS from the given entity vectors, sites first. Unknown entities start at zero."""
+    """Adapt a model to new ratings, starting from its entity vectors."""
+    return AffinityModel(*alternate(ratings, SITE, ENTITY, entity_vectors, settings), settings.rank)
+
+
+def alternate(
+    ratings: DataFrame, site: Sequence[str], entity: Sequence[str], start: DataFrame, settings: AlsSettings
+) -> tuple[DataFrame, DataFrame]:
+    """Solve the sites, then the entities, again and again, and return the vectors of both.
+
+    ``site`` and ``entity`` name the key columns. Entities that ``start`` lacks start at zero.
+    Each side is stored as it is solved, so a lost executor costs one step at most.
+    """
     if settings.iterations < 1:
-        raise ValueError("A refresh needs at least one iteration to give the sites vectors.")
-    start = F.coalesce("features", F.array_repeat(F.lit(0.0), settings.rank))
-    entities = entity_vectors
+        raise ValueError("It takes at least one iteration to give the sites vectors.")
+
+    def solved(rated: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return materialise(solve_vectors(rated, keys, settings).drop("n_ratings"), "vectors")
+
+    or_zeros = F.coalesce("features", F.array_repeat(F.lit(0.0), settings.rank))
+    entities = start
     for _ in range(settings.iterations):
-        by_entity = look_up(ratings, entities, ENTITY, "left").withColumn("features", start)
-        sites = materialise(solve_vectors(by_entity, SITE, settings).drop("n_ratings"), "sites")
-        by_site = look_up(ratings, sites, SITE)
-        entities = materialise(solve_vectors(by_site, ENTITY, settings).drop("n_ratings"), "entities")
-    return AffinityModel(sites, entities, settings.rank)
+        sites = solved(look_up(ratings, entities, entity, "left").withColumn("features", or_zeros), site)
+        entities = solved(look_up(ratings, sites, site), entity)
+    return sites, entities

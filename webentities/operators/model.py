@@ -1,0 +1,82 @@
+"""The site-entity model: a vector for each, whose dot product estimates their count.
+
+Ratings are rows of ``host``, ``token``, ``label`` and ``n``.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from webentities.functions.evaluation import reused
+from webentities.functions.vectors import dot
+from webentities.operators.counts import ENTITY, SITE
+from webentities.operators.joins import look_up
+
+RANK = 10
+
+
+@dataclass(frozen=True)
+class AlsSettings:
+    """Settings of alternating least squares for explicit ratings.
+
+    Each vector's penalty is ``regularisation`` times its number of ratings. ``block_ratings``
+    doesn't change what is fitted: it is how many ratings one task may hold in memory.
+    """
+
+    rank: int = RANK
+    iterations: int = 20
+    regularisation: float = 1.0
+    seed: int = 42
+    block_ratings: int = 5_000_000
+
+
+@dataclass(frozen=True)
+class AffinityModel:
+    """``features`` of length ``rank`` per ``host``, and per ``token`` and ``label``."""
+
+    sites: DataFrame
+    entities: DataFrame
+    rank: int = RANK
+
+    def score(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Add ``prediction`` to rows that name a site and an entity.
+
+        Rows that lack a vector go or, with ``how="left"``, get a null prediction.
+        """
+        return self._with_vectors(rows, how).select(*rows.columns, _prediction(self.rank))
+
+    def coverage(self, ratings: DataFrame) -> DataFrame:
+        """Per label, and under a null label for all: the ratings it can score, and their error."""
+        scored = self._with_vectors(ratings, "left").select("*", _prediction(self.rank))
+        counts = {
+            "n_ratings": F.count("*"),
+            "n_scored": F.count("prediction"),
+            "n_unknown_site": F.count_if(F.col("site_features").isNull()),
+            "n_unknown_entity": F.count_if(F.col("entity_features").isNull()),
+        }
+        labels = scored.groupBy("label").agg(
+            *(count.alias(name) for name, count in counts.items()), F.sum(squared_error()).alias("errors")
+        )
+        # The row of zeros keeps the overall row when there are no ratings at all.
+        nothing = ratings.sparkSession.range(1).select(*(F.lit(0).alias(name) for name in counts))
+        twice = labels.withColumn("label", F.explode(F.array("label", F.lit(None))))
+        totals = twice.unionByName(nothing, allowMissingColumns=True).groupBy("label")
+        mse = F.try_divide(F.sum("errors"), F.sum("n_scored")).alias("mse")
+        return totals.agg(*(F.sum(name).alias(name) for name in counts), mse)
+
+    def _with_vectors(self, rows: DataFrame, how: str) -> DataFrame:
+        sites = self.sites.select(*SITE, F.col("features").alias("site_features"))
+        entities = self.entities.select(*ENTITY, F.col("features").alias("entity_features"))
+        # Entities first: there are more of them, and their shuffle then carries no site vectors.
+        return look_up(look_up(rows, entities, ENTITY, how), sites, SITE, how)
+
+
+def squared_error() -> Column:
+    """The square of a scored rating's residual."""
+    return (F.col("n") - F.col("prediction")) ** 2
+
+
+@reused
+def _prediction(rank: int) -> Column:
+    return dot(F.col("site_features"), F.col("entity_features"), rank).alias("prediction")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webentities.functions import charsets, http
-from webentities.functions.evaluation import once
+from webentities.functions.evaluation import once, reused
 from webentities.functions.urls import url_host
 
 RESPONSE = "response"
@@ -34,33 +34,23 @@ def parse_requests(records: DataFrame) -> DataFrame:
     requests = _with_head(records.where(F.col("record_type") == REQUEST), http.REQUEST_LINE)
     fields = _first_line(http.REQUEST_LINE, "method", "target", "http_version")
     parsed = requests.where(F.col("head").isNotNull()).withColumns(fields)
-    return with_payload(parsed, only=F.col("method").isin(*METHODS_WITH_PAYLOAD))
+    return parsed.withColumn("payload", once(F.when(F.col("method").isin(*METHODS_WITH_PAYLOAD), _payload())))
 
 
-def with_payload(messages: DataFrame, only: Column | None = None) -> DataFrame:
-    """Add ``framing`` and ``payload`` to parsed messages; the payload is null if it is broken.
-
-    Rows that don't satisfy ``only`` get a null payload without the work of recovering it.
-    """
-    headers = F.col("http_headers")
-    payload = http.payload(http.after_head(F.col("body"), F.col("head")), headers)
-    wanted = payload if only is None else F.when(only, payload)
-    return messages.withColumn("payload", once(wanted)).withColumn("framing", http.framing(headers))
+def with_payload(messages: DataFrame) -> DataFrame:
+    """Add ``framing`` and ``payload`` to parsed messages; the payload is null if it is broken."""
+    return messages.withColumns({"framing": http.framing(F.col("http_headers")), "payload": once(_payload())})
 
 
 def triage(records: DataFrame) -> DataFrame:
-    """Every record that should be a page, parsed, with a ``reject_reason`` if it isn't one."""
+    """Every record that should be a page, parsed, with a ``reject_reason`` if it isn't one.
+
+    Only the payloads of HTML responses are recovered.
+    """
     record_type = F.col("record_type")
     parsed = _with_response_head(records.where(record_type.isNull() | (record_type == RESPONSE)))
-    is_html = F.coalesce(F.col("content_type").startswith(HTML_TYPE), F.lit(False))
-    reason = (
-        F.when(record_type.isNull(), "no_type")
-        .when(F.col("target_uri").isNull(), "no_uri")
-        .when(F.col("head").isNull(), "bad_head")
-        .when(~is_html, "not_html")
-        .when(F.col("payload").isNull(), "bad_payload")
-    )
-    return with_payload(parsed, only=is_html).withColumn("reject_reason", reason)
+    with_html = parsed.withColumn("payload", once(F.when(_is_html(), _payload())))
+    return with_html.withColumn("reject_reason", _reject_reason())
 
 
 def rejects(records: DataFrame) -> DataFrame:
@@ -69,9 +59,11 @@ def rejects(records: DataFrame) -> DataFrame:
     return rejected.select(*records.columns, F.col("reject_reason").alias("reason"))
 
 
+@reused
 def page_html() -> Column:
-    """The payload of a triaged record as text: ISO-8859-1 if the header says so, else UTF-8."""
-    return charsets.decode_as(F.col("payload"), charsets.header_charset(F.col("content_type")))
+    """The text of a triaged record: ISO-8859-1 if the header says so, else UTF-8. Null if rejected."""
+    text = charsets.decode_as(F.col("payload"), charsets.header_charset(F.col("content_type")))
+    return F.when(F.col("reject_reason").isNull(), text)
 
 
 def html_pages(records: DataFrame) -> DataFrame:
@@ -113,15 +105,49 @@ def _kept(records: DataFrame) -> DataFrame:
 
 
 def _with_head(records: DataFrame, first_line: str) -> DataFrame:
-    heads = records.withColumn("head", once(http.message_head(F.col("body"), first_line)))
-    return heads.withColumn("http_headers", once(http.parse_headers(F.col("head"))))
+    return records.withColumn("head", _head(first_line)).withColumn("http_headers", _headers())
 
 
 def _with_response_head(records: DataFrame) -> DataFrame:
+    return _with_head(records, http.STATUS_LINE).withColumns(_response_fields())
+
+
+@reused
+def _head(first_line: str) -> Column:
+    return once(http.message_head(F.col("body"), first_line))
+
+
+@reused
+def _headers() -> Column:
+    return once(http.parse_headers(F.col("head")))
+
+
+@reused
+def _response_fields() -> dict[str, Column]:
     fields = _first_line(http.STATUS_LINE, "http_version", "status", "reason")
-    fields["status"] = fields["status"].cast("int")
-    fields["content_type"] = http.first_header(F.col("http_headers"), "Content-Type")
-    return _with_head(records, http.STATUS_LINE).withColumns(fields)
+    content_type = http.first_header(F.col("http_headers"), "Content-Type")
+    return fields | {"status": fields["status"].cast("int"), "content_type": content_type}
+
+
+@reused
+def _payload() -> Column:
+    return http.payload(http.after_head(F.col("body"), F.col("head")), F.col("http_headers"))
+
+
+@reused
+def _is_html() -> Column:
+    return F.coalesce(F.col("content_type").startswith(HTML_TYPE), F.lit(False))
+
+
+@reused
+def _reject_reason() -> Column:
+    return (
+        F.when(F.col("record_type").isNull(), "no_type")
+        .when(F.col("target_uri").isNull(), "no_uri")
+        .when(F.col("head").isNull(), "bad_head")
+        .when(~_is_html(), "not_html")
+        .when(F.col("payload").isNull(), "bad_payload")
+    )
 
 
 def _first_line(pattern: str, *names: str) -> dict[str, Column]:

@@ -10,11 +10,14 @@ Spark joins it to the vocabulary and the vocabulary to the tokens. Both give the
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webentities.functions.tokens import SHAPE_CLASSES
@@ -65,51 +68,54 @@ class SequenceTagger:
 
     def with_labels(self, sentences: DataFrame, confidences: bool = False) -> DataFrame:
         """Add the array ``labels``, and on request ``confidences``, beside ``tokens``."""
-        labels, per_token = sorted(self.labels), self.per_token
-        weights = self.weights.where(F.col("label").isin(labels)).select("feature", "label", "weight")
-        lexicon = self.clusters and features.lowest_clusters(self.clusters)
-        local = [table and _if_small(table, self.max_broadcast_rows) for table in (weights, lexicon)]
-        if local[0] is not None and (lexicon is None or local[1] is not None):
-            table = _WeightTable.of(local[0], labels)
+        if self._broadcast is None:
+            rows, source = self._with_word_scores(sentences), "word_scores"
+        else:
             rows, source = sentences, "tokens"
-            score = _broadcast_scorer(sentences, table, local[1], self.templates)
+        decoded = rows.withColumn("decoded", self._decoder.column(source, confidences))
+        return decoded.select(*sentences.columns, "decoded.*")
+
+    @property
+    def _label_order(self) -> list[str]:
+        return sorted(self.labels)
+
+    @property
+    def _usable_weights(self) -> DataFrame:
+        return self.weights.where(F.col("label").isin(*self.labels)).select("feature", "label", "weight")
+
+    @cached_property
+    def _broadcast(self) -> Broadcast | None:
+        """The weights and the lexicon for every executor, unless one of them is too large."""
+        tables = [self._usable_weights]
+        if self.clusters is not None:
+            tables.append(features.lowest_clusters(self.clusters))
+        weights, *lexicon = local = [table.limit(self.max_broadcast_rows + 1).toArrow() for table in tables]
+        if max(map(len, local)) > self.max_broadcast_rows:
+            return None
+        model = (*_WeightTable.of(weights, self._label_order), lexicon[0] if lexicon else None)
+        return self.weights.sparkSession.sparkContext.broadcast(model)
+
+    @cached_property
+    def _decoder(self) -> "_Decoder":
+        labels = self._label_order
+        transitions = [TRANSITION + label for label in labels]
+        if self._broadcast is None:
+            shared = self._usable_weights.where(F.col("feature").isin(BIAS, *transitions))
+            table, score = _WeightTable.of(shared.toArrow(), labels), _joined_scorer(len(labels))
         else:
-            shared = F.col("feature").isin(BIAS, *(TRANSITION + label for label in labels))
-            table = _WeightTable.of(weights.where(shared).toArrow(), labels)
-            rows, source = self._with_word_scores(sentences, weights, labels), "word_scores"
-            score = _joined_scorer(len(labels))
+            names, matrix, _ = self._broadcast.value
+            table, score = _WeightTable(names, matrix), _broadcast_scorer(self._broadcast, self.templates)
         bias = table.rows_for(pa.array([BIAS]))
-        transitions = table.rows_for(pa.array([TRANSITION + label for label in labels]))
-
-        def decode(batch: pa.Array) -> pa.Array:
-            lengths = batch.value_lengths().fill_null(0).to_numpy()
-            chains = Chains(lengths)
-            scores = _token_scores(chains, *score(batch.flatten())) + bias
-            if per_token:
-                natural = chains.locally_normalised(scores / WEIGHT_SCALE, transitions / WEIGHT_SCALE)
-                scores = natural * WEIGHT_SCALE
-            best = chains.best_labels(scores, transitions)
-            fields = {"labels": pa.array(labels).take(best)}
-            if confidences:
-                marginals = chains.marginals(scores / WEIGHT_SCALE, transitions / WEIGHT_SCALE)
-                fields["confidences"] = pa.array(marginals[np.arange(len(best)), best])
-            offsets = pa.array(np.append(0, np.cumsum(lengths)), pa.int32())
-            lists = [pa.ListArray.from_arrays(offsets, values) for values in fields.values()]
-            return pa.StructArray.from_arrays(lists, list(fields))
-
-        schema = "labels array<string>" + (", confidences array<double>" if confidences else "")
-        decoded = rows.withColumn("decoded", F.arrow_udf(decode, schema)(source))
-        return decoded.select(*sentences.columns, "decoded.*")
+        return _Decoder(labels, score, bias, table.rows_for(pa.array(transitions)), self.per_token)
 
-    def _with_word_scores(
-        self, sentences: DataFrame, weights: DataFrame, labels: Sequence[str]
-    ) -> DataFrame:
+    def _with_word_scores(self, sentences: DataFrame) -> DataFrame:
         """Add ``word_scores`` by joins: for each token, its word's scores by offset and label."""
+        weights, labels = self._usable_weights, self._label_order
         numbered = sentences.withColumn("sentence_id", F.monotonically_increasing_id())
         stored = materialise(numbered, "sentences")
         words = token_rows(stored.select("sentence_id", "tokens")).withColumnRenamed("token", "word")
 
-        vocabulary = features.with_word_classes(words.select("word").distinct(), self.clusters)
+        vocabulary = features.with_clusters(words.select("word").distinct(), self.clusters)
         roles = [
             F.struct(
                 F.lit(template.offset).alias("offset"),
@@ -131,7 +137,39 @@ class SequenceTagger:
 
 
 @dataclass(frozen=True)
-class _WeightTable:
+class _Decoder:
+    """What a task needs to label an Arrow batch of sentences."""
+
+    labels: Sequence[str]
+    score: _Scorer
+    bias: np.ndarray
+    transitions: np.ndarray
+    per_token: bool
+
+    def column(self, source: str, confidences: bool) -> Column:
+        def decode(batch: pa.Array) -> pa.Array:
+            return self._decode(batch, confidences)
+
+        schema = "labels array<string>" + (", confidences array<double>" if confidences else "")
+        return F.arrow_udf(decode, schema)(source)
+
+    def _decode(self, batch: pa.Array, confidences: bool) -> pa.Array:
+        lengths = batch.value_lengths().fill_null(0).to_numpy()
+        chains, natural_transitions = Chains(lengths), self.transitions / WEIGHT_SCALE
+        scores = _token_scores(chains, *self.score(batch.flatten())) + self.bias
+        if self.per_token:
+            scores = chains.locally_normalised(scores / WEIGHT_SCALE, natural_transitions) * WEIGHT_SCALE
+        best = chains.best_labels(scores, self.transitions)
+        fields = {"labels": pa.array(self.labels).take(best)}
+        if confidences:
+            marginals = chains.marginals(scores / WEIGHT_SCALE, natural_transitions)
+            fields["confidences"] = pa.array(marginals[np.arange(len(best)), best])
+        offsets = pa.array(np.append(0, np.cumsum(lengths)), pa.int32())
+        lists = [pa.ListArray.from_arrays(offsets, values) for values in fields.values()]
+        return pa.StructArray.from_arrays(lists, list(fields))
+
+
+class _WeightTable(NamedTuple):
     """Weights as a matrix with a row per feature, and a last row of zeros for unknown ones."""
 
     names: pa.Array
@@ -149,16 +187,7 @@ class _WeightTable:
         return self.matrix[pc.index_in(wanted, self.names).fill_null(-1).to_numpy()]
 
 
-def _if_small(table: DataFrame, max_rows: int) -> pa.Table | None:
-    """The whole table, or nothing if it has more than ``max_rows`` rows."""
-    return table.toArrow() if table.count() <= max_rows else None
-
-
-def _broadcast_scorer(
-    sentences: DataFrame, table: _WeightTable, lexicon: pa.Table | None, templates: Sequence[Template]
-) -> _Scorer:
-    shared = sentences.sparkSession.sparkContext.broadcast((table.names, table.matrix, lexicon))
-
+def _broadcast_scorer(shared: Broadcast, templates: Sequence[Template]) -> _Scorer:
     def score(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         names, matrix, clusters = shared.value
         words = tokens.dictionary_encode()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from webentities.functions.evaluation import bind
 from webentities.functions.vectors import norm, squared_distance, to_matrix, to_vectors
-from webentities.operators.affinity import RANK
+from webentities.operators.model import RANK
 from webentities.operators.counts import ENTITY, SITE
 from webentities.operators.joins import look_up
 from webentities.operators.matching import Search, keyed

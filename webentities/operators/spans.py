@@ -1,26 +1,55 @@
 """Whole names, dates and amounts from mentions of single tokens."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_COLUMNS = ("capture_id", "sent_no", "first_tok_no", "host", "label", "n_tokens", "span_text")
 
-def merge_spans(mentions: DataFrame) -> DataFrame:
+# Sentences hold few mentions, so several are gathered together.
+_SENTENCES_PER_GROUP = 16
+
+
+def merge_spans(mentions: DataFrame, block_size: int = 4096) -> DataFrame:
     """One row per longest run of adjacent tokens with one label; repeated mentions count once.
 
-    Within a run, ``tok_no`` and the token's rank in its sentence rise together, so their
-    difference names the run. The window covers one sentence, and the grouping reuses its shuffle.
+    Mentions are gathered in groups of bounded size, which drops repeats before the one shuffle.
+    A sentence of more than ``block_size`` tokens falls into several groups. Only then does a
+    second pass join the spans that touch a border.
     """
-    sentence = ["capture_id", "sent_no", "host", "label"]
-    distinct = mentions.select(*sentence, "tok_no", "token").distinct()
-    rank = F.row_number().over(Window.partitionBy(*sentence).orderBy("tok_no"))
-    in_order = F.sort_array(F.collect_list(F.struct("tok_no", "token")))
-    return (
-        distinct.withColumn("run", F.col("tok_no") - rank)
-        .groupBy(*sentence, "run")
-        .agg(
-            F.min("tok_no").alias("first_tok_no"),
-            F.count("*").cast("int").alias("n_tokens"),
-            F.array_join(in_order["token"], " ").alias("span_text"),
+    tokens = mentions.withColumns({"first_tok_no": F.col("tok_no"), "n_tokens": F.lit(1), "span_text": F.col("token")})
+    start, end = F.col("first_tok_no"), F.col("first_tok_no") + F.col("n_tokens")
+    spans = _joined(tokens, F.floor(F.col("sent_no") / _SENTENCES_PER_GROUP), F.floor(start / block_size))
+    if tokens.where(~start.between(0, block_size - 1)).isEmpty():
+        return spans
+    at_border = (start % block_size == 0) | (end % block_size == 0)
+    return spans.where(~at_border).unionByName(_joined(spans.where(at_border), F.col("sent_no")))
+
+
+def _joined(pieces: DataFrame, *group: Column) -> DataFrame:
+    """Join the pieces of a ``group`` that have one label and follow each other directly."""
+    piece = F.struct("sent_no", "first_tok_no", "label", "n_tokens", "span_text")
+    groups = pieces.groupBy("capture_id", "host", *group).agg(F.sort_array(F.collect_set(piece)).alias("pieces"))
+    ordered = F.col("pieces")
+
+    def is_border(at: Column) -> Column:
+        before, after = F.get(ordered, at - 1), F.get(ordered, at)
+        goes_on = (
+            (before["sent_no"] == after["sent_no"])
+            & (before["first_tok_no"] + before["n_tokens"] == after["first_tok_no"])
+            & (before["label"] == after["label"])
         )
-        .select("capture_id", "sent_no", "first_tok_no", "host", "label", "n_tokens", "span_text")
-    )
+        return ~goes_on.eqNullSafe(True)
+
+    bordered = groups.withColumn("borders", F.filter(F.sequence(F.lit(0), F.size(ordered)), is_border))
+    runs = bordered.select("*", F.posexplode(F.slice("borders", 2, F.size("borders"))).alias("run_no", "end"))
+    start, end = F.col("borders")[F.col("run_no")], F.col("end")
+    first, last = ordered[start], ordered[end - 1]
+    return runs.withColumns(
+        {
+            "sent_no": first["sent_no"],
+            "first_tok_no": first["first_tok_no"],
+            "label": first["label"],
+            "n_tokens": last["first_tok_no"] + last["n_tokens"] - first["first_tok_no"],
+            "span_text": F.array_join(F.slice(ordered, start + 1, end - start)["span_text"], " "),
+        }
+    ).select(*_COLUMNS)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webentities.operators.affinity import AffinityModel
+from webentities.operators.model import AffinityModel
 from webentities.operators.counts import ENTITY, SITE, SITE_ENTITY, with_site
 from webentities.operators.matching import Search, keyed
 

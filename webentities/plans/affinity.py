@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webentities.operators import affinity, least_squares
-from webentities.operators.affinity import AlsSettings
+from webentities.operators.model import AlsSettings, squared_error
 from webentities.operators.counts import ENTITY, SITE, SITE_ENTITY, ratings_of, with_site
 from webentities.operators.saved_counts import parse_count_lines
 from webentities.operators.suggestions import entities_for_sites
@@ -41,7 +41,7 @@ def saved_counts_retrain(spark: SparkSession, data_dir: str, output: str | None
     errors = model.score(ratings).agg(
         F.count("*").alias("n_ratings"),
         F.avg(F.col("n") ** 2).alias("mean_square"),
-        F.avg(affinity.squared_error()).alias("mse"),
+        F.avg(squared_error()).alias("mse"),
     )
     return errors.select(
         "n_ratings",

@@ -8,7 +8,7 @@ from webentities.functions.urls import url_host
 from webentities.operators import counts, sketches
 from webentities.operators.content import main_text
 from webentities.operators.cooccurrence import cooccurring_entities
-from webentities.operators.counts import ENTITY, ratings_of
+from webentities.operators.counts import ratings_of
 from webentities.operators.sequence_tagger import SequenceTagger
 from webentities.operators.tokens import find_mentions
 from webentities.plans.outputs import RunOutput
@@ -30,7 +30,7 @@ def global_entity_counts(spark: SparkSession, data_dir: str, output: str | None
     """Count each entity over all sites, and save the totals as lines, most mentioned first."""
     totals = materialise(counts.global_counts(_mentions(spark, data_dir)), "global-counts")
     path = join(output or new_folder(spark, "run"), lines.GLOBAL_COUNTS_FOLDER)
-    write_sorted_lines(totals, lines.global_count_line(), [F.desc("n"), *ENTITY], path)
+    write_sorted_lines(totals, lines.global_count_line(), F.desc("n"), path)
     return totals.withColumn("line_text", lines.global_count_line())
 
 

@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 
 from webentities.functions.urls import url_host
 from webentities.operators import responses
-from webentities.operators.affinity import AlsSettings
-from webentities.operators.content import main_text_of
+from webentities.operators.model import AlsSettings
+from webentities.operators.content import main_text_column
 from webentities.operators.counts import ENTITY, SITE_ENTITY, site_counts, with_site
+from webentities.operators.joins import look_up
 from webentities.operators.tokens import OUTSIDE, Tagger, find_mentions, split_sentences
 from webentities.plans.outputs import RunOutput, logger, phase
+from webentities.session import side_by_side
 from webentities.sources.archives import FILES_SCHEMA, INPUT_PREFIX, Archives, is_input, list_files
 from webentities.sources.batches import BatchLog, UpsertTable
-from webentities.sources.filesystem import join, qualified, resolve
-from webentities.sources.sinks import write_table
+from webentities.sources.filesystem import child_names, join, resolve, write_text
 from webentities.sources.taggers import load_tagger, tagger_id
 from webentities.sources.workspace import materialise, shared_folder
 
@@ -74,13 +75,15 @@ class CrawlSettings:
         """The listing of the files that a run reads."""
         return list_files(spark, self.archive_folder).where(is_input(self.file_prefix))
 
+    def checkpoint_folder(self, spark: SparkSession) -> str:
+        """The full path of the checkpoints."""
+        return resolve(self.prefix, self.checkpoint) if self.checkpoint else shared_folder(spark)
+
 
 def archive_mentions(archives: Archives, tagger: Tagger, repartition_factor: int) -> DataFrame:
     """The entity mentions in the articles of some archive files, each with its file and record."""
     pages = responses.html_pages(archives.records(responses.RESPONSE, with_headers=False))
-    texts = pages.select(
-        "file_path", "record_no", url_host("url").alias("host"), main_text_of(F.col("html")).alias("text")
-    )
+    texts = pages.select("file_path", "record_no", url_host("url").alias("host"), main_text_column())
     mentions = find_mentions(_evened_out(texts, archives, repartition_factor), tagger)
     return mentions.select("file_path", "record_no", "sent_no", "tok_no", *SITE_ENTITY)
 
@@ -93,54 +96,93 @@ class MentionCheckpoint:
     """
 
     def __init__(self, spark: SparkSession, settings: CrawlSettings):
-        root = resolve(settings.prefix, settings.checkpoint) if settings.checkpoint else shared_folder(spark)
-        inputs = qualified(spark, settings.archive_folder) + tagger_id(spark, settings.tagger_folder)
+        tagger = tagger_id(spark, settings.tagger_folder)
         self._spark = spark
         self._settings = settings
-        self._files = settings.input_files(spark)
-        self.log = BatchLog(spark, join(root, f"mentions-{hashlib.sha256(inputs.encode()).hexdigest()[:16]}"))
+        self.archives = Archives.of(settings.archive_folder, settings.input_files(spark))
+        self._folder = join(settings.checkpoint_folder(spark), f"crawl-{_digest(self.archives.folder, tagger)}")
+        self.log = BatchLog(spark, join(self._folder, "batches"))
 
     def tag_batches(self) -> Iterator[int]:
         """Tag the unfinished files, yielding after each committed batch how many files are left."""
-        spark, settings = self._spark, self._settings
-        tagger = load_tagger(spark, settings.tagger_folder)
-        n_left = self._unfinished().count()
-        while n_left > 0:
-            with phase(spark, "tagging"), self.log.append("files") as folder:
-                next_files = self._unfinished().orderBy("file_path").limit(settings.files_per_batch)
-                archives = Archives.of(settings.archive_folder, write_table(next_files, join(folder, "files")))
-                mentions = archive_mentions(archives, tagger, settings.repartition_factor)
-                mentions.write.parquet(join(folder, "mentions"))
-            n_left -= archives.n_files
-            yield n_left
+        tagger = load_tagger(self._spark, self._settings.tagger_folder)
+        unfinished = self._unfinished()
+        while unfinished.n_files:
+            batch = unfinished.first(self._settings.files_per_batch)
+            self._tag(batch, tagger)
+            yield unfinished.n_files - batch.n_files
+            if batch is unfinished:
+                return
+            unfinished = self._unfinished()
 
     def mentions(self) -> DataFrame:
         """Finish the tagging and return, from storage, the mentions of the files now in the folder."""
+        is_resumed = bool(self.log.committed())
         for n_left in self.tag_batches():
             logger.info("%d archive files are left to tag", n_left)
-        withdrawn = self._ledger().join(self._files, "file_path", "left_anti")
         stored = self.log.read("mentions", MENTIONS_SCHEMA)
-        return stored if withdrawn.isEmpty() else stored.join(withdrawn, "file_path", "left_anti")
+        if not is_resumed:
+            return stored
+        withdrawn = self._ledger().join(self.archives.files, "file_path", "left_anti")
+        return stored if withdrawn.isEmpty() else look_up(stored, withdrawn, ["file_path"], "left_anti")
+
+    def output(self) -> RunOutput:
+        """The run that has saved the counts of these very files, or else a new one.
+
+        A new run is noted before it writes, so no stop can make the same counts appear twice.
+        """
+        spark, prefix = self._spark, self._settings.prefix
+        notes = join(self._folder, "runs", _digest(prefix, self.archives.digest))
+        noted = [RunOutput(spark, prefix, int(epoch)) for epoch in child_names(spark, notes)]
+        for run in noted:
+            if run.has_counts:
+                return run
+        run = RunOutput.start(spark, prefix)
+        if run not in noted:
+            write_text(spark, join(notes, str(run.epoch)))
+        return run
+
+    def _tag(self, batch: Archives, tagger: Tagger) -> None:
+        with phase(self._spark, "tagging"), self.log.append("files") as folder:
+            mentions = archive_mentions(batch, tagger, self._settings.repartition_factor)
+            side_by_side(
+                self._spark,
+                lambda: mentions.write.parquet(join(folder, "mentions")),
+                lambda: batch.files.write.parquet(join(folder, "files")),
+            )
 
     def _ledger(self) -> DataFrame:
-        return self.log.read("files", FILES_SCHEMA)
+        return self.log.read("files", FILES_SCHEMA).select("file_path")
 
-    def _unfinished(self) -> DataFrame:
-        return self._files.join(self._ledger(), "file_path", "left_anti")
+    def _unfinished(self) -> Archives:
+        if not self.log.committed():
+            return self.archives
+        return Archives.of(self.archives.folder, self.archives.files.join(self._ledger(), "file_path", "left_anti"))
 
 
 def count_crawl(spark: SparkSession, settings: CrawlSettings) -> DataFrame:
-    """Count the entities that each site's articles name, and save the counts as sorted lines."""
-    mentions = MentionCheckpoint(spark, settings).mentions()
-    return RunOutput.start(spark, settings.prefix).save_counts(site_counts(mentions))
+    """Count the entities that each site's articles name, and save the counts as sorted lines.
+
+    A stopped run goes on where it was. A finished one writes nothing more until the files change.
+    """
+    checkpoint = MentionCheckpoint(spark, settings)
+    counts = site_counts(checkpoint.mentions())
+    return checkpoint.output().save_counts(counts)
 
 
 def model_crawl(spark: SparkSession, settings: CrawlSettings) -> DataFrame:
-    """The whole job: save the counts, train the model on them, and save its predictions."""
-    mentions = MentionCheckpoint(spark, settings).mentions()
-    output = RunOutput.start(spark, settings.prefix)
-    counts = output.save_counts(site_counts(mentions))
-    return output.train_and_predict(with_site(counts), settings.als)
+    """The whole job: save the counts, train the model on them, and save its predictions.
+
+    All three carry one epoch. Training again on the same files, for instance with other settings,
+    saves only the model and the predictions, under a new epoch.
+    """
+    checkpoint = MentionCheckpoint(spark, settings)
+    counts = site_counts(checkpoint.mentions())
+    output = checkpoint.output()
+    ratings = with_site(output.save_counts(counts))
+    if output.has_model:
+        output = RunOutput.start(spark, settings.prefix)
+    return output.train_and_predict(ratings, settings.als)
 
 
 def merge_new_files(spark: SparkSession, settings: CrawlSettings, table: str = "site-counts") -> DataFrame:
@@ -166,7 +208,7 @@ def merge_new_files(spark: SparkSession, settings: CrawlSettings, table: str = "
         tagger = load_tagger(spark, settings.tagger_folder)
         mentions = archive_mentions(archives, tagger, settings.repartition_factor)
         per_file = mentions.groupBy("file_path", *SITE_ENTITY).agg(F.count("*").alias("n"))
-        additions = per_file.join(new_files, "file_path").select(
+        additions = look_up(per_file, new_files, ["file_path"]).select(
             *SITE_ENTITY,
             "n",
             F.lit(1).cast("bigint").alias("n_files"),
@@ -193,14 +235,9 @@ def profile_crawl(spark: SparkSession, settings: CrawlSettings) -> DataFrame:
         records = archives.records(with_headers=False).withColumn(
             "record_type", F.when(is_response, F.col("record_type"))
         )
-        html = F.when(F.col("reject_reason").isNull(), responses.page_html())
-        extracted = responses.triage(records).select(
-            "file_path",
-            "record_no",
-            "record_type",
-            url_host("target_uri").alias("host"),
-            main_text_of(html).alias("text"),
-        )
+        triaged = responses.triage(records).withColumn("html", responses.page_html())
+        host = url_host("target_uri").alias("host")
+        extracted = triaged.select("file_path", "record_no", "record_type", host, main_text_column())
         extracted = materialise(extracted, "extracted")
     with phase(spark, "tagging"):
         texts = _evened_out(extracted.dropna(subset="text"), archives, settings.repartition_factor)
@@ -230,6 +267,10 @@ def _stages(rows: DataFrame, /, **figures: Column) -> DataFrame:
     return wide.unpivot([], list(figures), "stage", "n")
 
 
+def _digest(*parts: object) -> str:
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
+
+
 def _evened_out(texts: DataFrame, archives: Archives, repartition_factor: int) -> DataFrame:
     full_archives = max(1, math.ceil(archives.total_bytes / _FULL_ARCHIVE_BYTES))
     return texts.repartition(repartition_factor * full_archives, "file_path", "record_no")

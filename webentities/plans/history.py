@@ -1,5 +1,7 @@
 """Jobs on the count lines that earlier runs saved: loading, merging and comparing them."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,18 +10,15 @@ from webentities.operators import saved_counts
 from webentities.operators.counts import SITE_ENTITY
 from webentities.session import side_by_side
 from webentities.sources.batches import UpsertTable
-from webentities.sources.filesystem import child_names, exists, join
-from webentities.sources.sinks import write_table
+from webentities.sources.filesystem import child_names, join
+from webentities.sources.sinks import is_complete, write_table
 from webentities.sources.tables import load_spread
 from webentities.sources.workspace import materialise, new_folder
 
 
 def read_count_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The ``folder`` and ``line_text`` of all counts that finished runs have saved in a folder."""
-    names = [name for name in child_names(spark, folder) if name.startswith(SITE_COUNTS_FOLDER)]
-    finished = [join(folder, name) for name in names if exists(spark, join(folder, name, "_SUCCESS"))]
-    run_folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
-    return spark.read.text(finished).select(run_folder.alias("folder"), F.col("value").alias("line_text"))
+    return _lines_of(spark, folder, _finished_runs(spark, folder))
 
 
 def history_table(spark: SparkSession, folder: str) -> UpsertTable:
@@ -56,6 +55,18 @@ def merge_run(history: UpsertTable, counts: DataFrame, run_epoch: int) -> None:
     history.upsert(f"run-{run_epoch}", rows)
 
 
+def merge_saved_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the history table in a folder up to date with the runs saved there, and return it.
+
+    Only the lines of runs that it lacks are read.
+    """
+    history = history_table(spark, join(folder, "history"))
+    for name in _finished_runs(spark, folder):
+        counts = saved_counts.parse_count_lines(_lines_of(spark, folder, [name]))
+        merge_run(history, counts, int(name.removeprefix(SITE_COUNTS_FOLDER)))
+    return history.rows()
+
+
 def saved_counts_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the valid lines as a typed table divided by run, and quarantine the others."""
     output = output or new_folder(spark, "saved-counts")
@@ -87,6 +98,17 @@ def saved_counts_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_counts.latest_changes(_stored_counts(spark, data_dir))
 
 
+def _finished_runs(spark: SparkSession, folder: str) -> list[str]:
+    names = [name for name in child_names(spark, folder) if re.fullmatch(f"{SITE_COUNTS_FOLDER}[0-9]+", name)]
+    return [name for name in names if is_complete(spark, join(folder, name))]
+
+
+def _lines_of(spark: SparkSession, folder: str, runs: list[str]) -> DataFrame:
+    lines = spark.read.text([join(folder, name) for name in runs])
+    run_folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    return lines.select(run_folder.alias("folder"), F.col("value").alias("line_text"))
+
+
 def _stored_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = saved_counts.parse_count_lines(load_spread(spark, data_dir, "count_lines"))
     return materialise(counts, "saved-counts", partition_by="run_epoch")

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from webentities.functions import lines
 from webentities.operators import affinity
-from webentities.operators.affinity import AffinityModel, AlsSettings
-from webentities.operators.counts import SITE_ENTITY
-from webentities.sources.filesystem import join
+from webentities.operators.model import AffinityModel, AlsSettings, squared_error
+from webentities.sources.filesystem import exists, join
 from webentities.sources.models import save_model
-from webentities.sources.sinks import free_epoch, write_sorted_lines
+from webentities.sources.sinks import free_epoch, is_complete, write_sorted_lines
 from webentities.sources.workspace import materialise, new_folder
 
 MODEL_FOLDER = "model"
@@ -55,13 +54,23 @@ class RunOutput:
         """This run's folder of the given name."""
         return join(self.folder, f"{name}{self.epoch}")
 
+    @property
+    def has_counts(self) -> bool:
+        """Whether the run's count lines are all written."""
+        return is_complete(self.spark, self.path(lines.SITE_COUNTS_FOLDER))
+
+    @property
+    def has_model(self) -> bool:
+        """Whether the run has begun to write a model."""
+        return exists(self.spark, self.path(MODEL_FOLDER))
+
     def save_counts(self, counts: DataFrame) -> DataFrame:
-        """Write site counts as lines, highest first, and return them without recounting."""
+        """Write site counts as lines, highest first, unless the run has them; return them stored."""
         with phase(self.spark, "counting"):
             stored = materialise(counts, "site-counts")
-        with phase(self.spark, "saving counts"):
-            path = self.path(lines.SITE_COUNTS_FOLDER)
-            write_sorted_lines(stored, lines.site_count_line(), [F.desc("n"), *SITE_ENTITY], path)
+        if not self.has_counts:
+            with phase(self.spark, "saving counts"):
+                write_sorted_lines(stored, lines.site_count_line(), F.desc("n"), self.path(lines.SITE_COUNTS_FOLDER))
         return stored
 
     def save_predictions(self, scored: DataFrame) -> DataFrame:
@@ -70,7 +79,7 @@ class RunOutput:
             stored = materialise(scored, "predictions")
         with phase(self.spark, "saving predictions"):
             path = self.path(lines.PREDICTIONS_FOLDER)
-            write_sorted_lines(stored, lines.prediction_line(), ["prediction", *SITE_ENTITY], path)
+            write_sorted_lines(stored, lines.prediction_line(), F.asc("prediction"), path)
         return stored
 
     def save_model(self, model: AffinityModel) -> AffinityModel:
@@ -85,6 +94,6 @@ class RunOutput:
         with phase(self.spark, "training"):
             model = self.save_model(affinity.fit(ratings, settings))
         scored = self.save_predictions(model.score(ratings))
-        (mse,) = scored.agg(F.avg(affinity.squared_error())).first()
+        (mse,) = scored.agg(F.avg(squared_error())).first()
         logger.info("Mean squared error: %s", mse)
         return scored.withColumn("mse", F.lit(mse).cast("double"))

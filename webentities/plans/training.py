@@ -30,10 +30,14 @@ def tagger_feature_index(spark: SparkSession, data_dir: str, output: str | None
     return write_table(features.feature_index(examples), path)
 
 
+def train_and_save_tagger(spark: SparkSession, data_dir: str, folder: str) -> str:
+    """Train a tagger on the ``train`` subset, save it to a new folder and return that."""
+    return save_tagger(train_tagger(_words(spark, data_dir, "train"), load(spark, data_dir, "word_clusters")), folder)
+
+
 def tagger_training(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save a tagger, then label the held-out text with the tagger as loaded back."""
-    trained = train_tagger(_words(spark, data_dir, "train"), load(spark, data_dir, "word_clusters"))
-    folder = save_tagger(trained, join(output or new_folder(spark, "training"), "tagger"))
+    folder = train_and_save_tagger(spark, data_dir, join(output or new_folder(spark, "training"), "tagger"))
     return label_words(_words(spark, data_dir, "devtest"), load_tagger(spark, folder))
 
 

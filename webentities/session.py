@@ -4,7 +4,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -18,6 +18,8 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One site or entity can hold a third of a crawl, so splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # ALS shuffles arrays of small vectors, which Java's own serialisation is slow to write.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Recording a Python call site for each column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -25,7 +27,10 @@ DEFAULTS = {
 
 def build_session(name: str = "webentities", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. ``settings`` and spark-submit options win over the defaults."""
-    conf = SparkConf().setAppName(name).setAll(list((settings or {}).items()))
+    chosen = list((settings or {}).items())
+    # A SparkConf sees the options of spark-submit only once the JVM is attached.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAppName(name).setAll(chosen)
     for key, value in DEFAULTS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()

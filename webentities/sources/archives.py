@@ -75,19 +75,23 @@ def is_input(prefix: str = INPUT_PREFIX, recursive: bool = False) -> Column:
 
 @dataclass(frozen=True)
 class Archives:
-    """Chosen files of one crawl folder, with the sizes needed to share them out among tasks."""
+    """Chosen files of one crawl folder, with the sizes needed to share them out among tasks.
+
+    ``digest`` depends on the names of the files, and so tells this choice from any other.
+    """
 
     folder: str
     files: DataFrame
     n_files: int
     total_bytes: int
     largest_bytes: int
+    digest: int
 
     @classmethod
     def of(cls, folder: str, files: DataFrame) -> "Archives":
         """The given rows of a folder's listing."""
-        sizes = files.agg(F.count("*"), F.sum("size_bytes"), F.max("size_bytes")).first()
-        return cls(qualified(files.sparkSession, folder), files, *(size or 0 for size in sizes))
+        figures = files.selectExpr("count(*)", "sum(size_bytes)", "max(size_bytes)", "bit_xor(xxhash64(file_path))")
+        return cls(qualified(files.sparkSession, folder), files, *(figure or 0 for figure in figures.first()))
 
     @classmethod
     def find(
@@ -97,6 +101,12 @@ class Archives:
         listing = list_files(spark, folder, recursive)
         return cls.of(folder, listing.where(is_input(prefix, recursive)))
 
+    def first(self, n_files: int) -> "Archives":
+        """The files that come first by name."""
+        if self.n_files <= n_files:
+            return self
+        return Archives.of(self.folder, self.files.orderBy("file_path").limit(n_files))
+
     def records(self, record_type: str | None = None, with_headers: bool = True) -> DataFrame:
         """One row per record, up to the first damage in each file.
 
@@ -147,7 +157,9 @@ class Archives:
         return max(self._cores, min(self.n_files, math.ceil(self.total_bytes / _TASK_BYTES)))
 
     def _shared_out(self, files: DataFrame) -> DataFrame:
-        return files.select("file_path").repartition(max(1, min(self.n_files, self._work_units)))
+        """Deal the files out by ranges of names, which unlike hashes give every task equally many."""
+        tasks = max(1, min(self.n_files, self._work_units))
+        return files.select("file_path").repartitionByRange(tasks, "file_path")
 
 
 def audit_folder(spark: SparkSession, folder: str, prefix: str = INPUT_PREFIX) -> DataFrame:

@@ -1,9 +1,9 @@
 """Writing results. No sink replaces anything: a path that is taken is an error."""
 
 import time
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from webentities.sources.filesystem import exists, join
 
@@ -21,15 +21,20 @@ def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.json(path, schema=rows.schema, mode="FAILFAST")
 
 
-def write_sorted_lines(
-    rows: DataFrame, line: Column, order: Sequence[Column | str], path: str
-) -> None:
+def write_sorted_lines(rows: DataFrame, line: Column, order: Column, path: str) -> None:
     """Write one text line per row, so that the files read in name order follow ``order``.
 
-    ``order`` should end in the table's key. Spark never splits equal sort keys between tasks,
-    and most entities are counted exactly once.
+    Most entities are counted exactly once, and a plain sort would give all equal values to one
+    task. The ranges therefore split ties by a hash of the row. Within a range ties stay as they
+    come, which leaves a single number to sort by.
     """
-    rows.orderBy(*order).select(line).write.text(path)
+    ranges = rows.repartitionByRange(order, F.xxhash64(*rows.columns))
+    ranges.sortWithinPartitions(order).select(line).write.text(path)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether Spark has finished writing a folder."""
+    return exists(spark, join(path, "_SUCCESS"))
 
 
 def free_epoch(spark: SparkSession, folder: str, *prefixes: str) -> int:

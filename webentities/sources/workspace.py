@@ -11,6 +11,11 @@ from webentities.sources.sinks import write_table
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def names_shared_folder(spark: SparkSession) -> bool:
+    """Whether the session has ``spark.checkpoint.dir`` set."""
+    return spark.conf.get(CHECKPOINT_SETTING, None) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
 
@@ -18,15 +23,12 @@ def shared_folder(spark: SparkSession) -> str:
     no machine's own disk can be read by the others. Either way the Spark context is left with
     a checkpoint folder, which iterative Spark ML algorithms need.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="webentities-")
+    context, named = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if named is None and not context.master.startswith("local"):
+            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="webentities-"))
+    return named or context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

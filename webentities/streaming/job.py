@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from webentities.sources.filesystem import join
 from webentities.sources.tables import SCHEMAS
 
+_POLL_SECONDS = 5
+
 
 def watch_table(spark: SparkSession, folder: str, name: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
     """The Parquet files that land below a folder, as a stream with the named table's schema."""
@@ -44,16 +46,21 @@ class StreamJob(ABC):
             for name, writer in self.writers().items()
         ]
 
-    def catch_up(self) -> None:
-        """Process everything that has arrived so far, then stop."""
-        queries = self.start(availableNow=True)
+    def run(self, **trigger: str | bool) -> None:
+        """Start the job and wait until it ends. If one of its queries fails, all are stopped."""
+        queries = self.start(**trigger)
         try:
-            for query in queries:
-                query.awaitTermination()
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         finally:
             for query in queries:
                 query.stop()
 
+    def catch_up(self) -> None:
+        """Process everything that has arrived so far, then stop."""
+        self.run(availableNow=True)
+
     def path(self, *names: str) -> str:
         """A path inside the job's folder."""
         return join(self.folder, *names)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from webentities.functions import http
 from webentities.functions.urls import url_host
 from webentities.operators import responses
-from webentities.operators.content import main_text_of
+from webentities.operators.content import main_text_column
 from webentities.streaming.job import StreamJob
 
 
@@ -35,12 +35,12 @@ class ArticleTexts(StreamJob):
     def _outcomes(self) -> DataFrame:
         kept = F.col("reject_reason").isNull()
         bulky = ("headers", "body")
-        outcomes = responses.triage(self.stream).select(
+        outcomes = responses.triage(self.stream).withColumn("html", responses.page_html()).select(
             *(name for name in self.stream.columns if name not in bulky),
             *(F.when(~kept, F.col(name)).alias(name) for name in bulky),
             F.col("reject_reason").alias("reason"),
             url_host("target_uri").alias("host"),
-            F.when(kept, main_text_of(responses.page_html())).alias("text"),
+            main_text_column(),
             F.when(kept, "text").otherwise("quarantine").alias("outcome"),
         )
         return outcomes.dropDuplicates(["record_id"])

@@ -8,9 +8,9 @@ SITE_COUNTS_FOLDER = "count-per-site"
 PREDICTIONS_FOLDER = "predictions"
 GLOBAL_COUNTS_FOLDER = "count-global"
 
-# A saved count: host, token, label and n. Only the token may hold commas.
-SITE_COUNT_LINE = r"(?s)\A\(\(([^,]++),\((.+),([A-Z]++)\)\),([0-9]{1,10})\)\z"
-SITE_COUNTS_RUN = rf"\A{SITE_COUNTS_FOLDER}([0-9]{{1,18}})\z"
+# A saved count, of host, token, label and n, and the folder of a run's counts.
+SITE_COUNT_LINE = r"(?s)\A\(\([^,]++,\(.+,[A-Z]++\)\),[0-9]{1,10}\)\z"
+SITE_COUNTS_RUN = rf"\A{SITE_COUNTS_FOLDER}[0-9]{{1,18}}\z"
 
 MISSING_HOST = "null"
 

@@ -1,9 +1,10 @@
 """Entities that are named together in several captures: an exact set-overlap join.
 
-Listing every pair in every capture would cost the square of the longest capture. Three things
+Listing every pair in every capture would cost the square of the longest capture. Four things
 keep the work down without losing a pair:
 
 * An entity in fewer than ``min_shared`` captures can't be in any pair, and leaves first.
+* Short captures that name the same entities, such as copies of one page, are counted as one.
 * Each entity is withheld from its ``min_shared - 1`` longest long captures. Two entities that
   share ``min_shared`` captures still meet in the shortest of them; this is the prefix filter
   of Chaudhuri, Ganti and Kaushik (ICDE 2006). The withheld captures are then only probed for
@@ -70,9 +71,10 @@ def _shared_captures(members: DataFrame, min_shared: int, tile_size: int) -> Dat
 
 
 def _whole_tiles(members: DataFrame) -> DataFrame:
-    """One tile per short capture: its entities against themselves."""
-    ids = members.groupBy("capture_id").agg(F.collect_list("id").alias("ids"))
-    return ids.select(F.col("ids").alias("rows"), F.col("ids").alias("columns"))
+    """One tile for all ``copies`` of a short capture: its entities against themselves."""
+    captures = members.groupBy("capture_id").agg(F.sort_array(F.collect_list("id")).alias("rows"))
+    alike = captures.where(F.size("rows") > 1).groupBy("rows").agg(F.count("*").alias("copies"))
+    return alike.withColumn("columns", F.col("rows"))
 
 
 def _split_tiles(members: DataFrame, tile_size: int) -> DataFrame:
@@ -91,12 +93,12 @@ def _split_tiles(members: DataFrame, tile_size: int) -> DataFrame:
     grid = side("rows", "row", "column").join(side("columns", "column", "row"), tile)
     # Tiles are few bytes for much work, so a fixed count keeps Spark from merging their tasks.
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return grid.repartition(tasks, *tile).select("rows", "columns")
+    return grid.repartition(tasks, *tile).select("rows", "columns", F.lit(1).alias("copies"))
 
 
 def _count_meetings(tiles: DataFrame) -> DataFrame:
-    cells = tiles.select(F.explode("rows").alias("a"), "columns").select("a", F.explode("columns").alias("b"))
-    return cells.where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count("*").alias("n"))
+    cells = tiles.withColumn("a", F.explode("rows")).withColumn("b", F.explode("columns"))
+    return cells.where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.sum("copies").alias("n"))
 
 
 def _withheld_meetings(

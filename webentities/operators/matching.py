@@ -108,7 +108,8 @@ class Search:
             for batch in batches:
                 yield from self._best_in_tile(pa.table(batch), block.value).to_batches()
 
-        return _spread(queries, "key").mapInArrow(search, _result_schema(queries, one_block))
+        # By a hash of the key: Spark would drop a shuffle by the key itself after a join on it.
+        return _spread(queries, F.xxhash64("key")).mapInArrow(search, _result_schema(queries, one_block))
 
     def _later_visits(self, queries: DataFrame, found: DataFrame, blocks: DataFrame) -> DataFrame:
         """A row for each query and each block after the first that may hold a better item."""
@@ -177,7 +178,7 @@ def _skipped(queries: pa.Table, items: pa.Table) -> tuple[np.ndarray, np.ndarray
     return rows.to_numpy(), columns.drop_null().to_numpy()
 
 
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+def _spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Vectors are few bytes for much work, so a fixed count keeps Spark from merging their tasks."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 

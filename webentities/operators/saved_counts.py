@@ -6,19 +6,22 @@ Lines come as rows of ``folder``, the name of the run's output folder, and ``lin
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webentities.functions.lines import MISSING_HOST, SITE_COUNT_LINE, SITE_COUNTS_RUN
+from webentities.functions.lines import MISSING_HOST, SITE_COUNT_LINE, SITE_COUNTS_FOLDER, SITE_COUNTS_RUN
 from webentities.operators.counts import SITE_ENTITY
 
 
 def parse_count_lines(lines: DataFrame) -> DataFrame:
     """The valid lines as ``run_epoch``, ``host``, ``token``, ``label`` and ``n``."""
-    host, token, label, n = (F.regexp_extract("line_text", SITE_COUNT_LINE, no) for no in (1, 2, 3, 4))
+    # Only the token may hold commas, so the first comma and the last two cut a valid line up.
+    line = F.col("line_text")
+    head, tail = F.substring_index(line, ",", 1), F.substring_index(line, ",", -2)
+    token_size = F.length(line) - F.length(head) - F.length(tail) - len(",(,")
     return lines.where(_is_valid()).select(
-        F.regexp_extract("folder", SITE_COUNTS_RUN, 1).cast("bigint").alias("run_epoch"),
-        F.nullif(host, F.lit(MISSING_HOST)).alias("host"),
-        token.alias("token"),
-        label.alias("label"),
-        n.cast("bigint").alias("n"),
+        F.substr("folder", F.lit(len(SITE_COUNTS_FOLDER) + 1)).try_cast("bigint").alias("run_epoch"),
+        F.nullif(F.substr(head, F.lit(len("((") + 1)), F.lit(MISSING_HOST)).alias("host"),
+        F.substr(line, F.length(head) + len(",(") + 1, token_size).alias("token"),
+        F.substring_index(tail, ")", 1).alias("label"),
+        F.btrim(F.substring_index(line, ",", -1), F.lit(")")).try_cast("bigint").alias("n"),
     )
 
 

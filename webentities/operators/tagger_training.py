@@ -4,6 +4,7 @@ Labelled text has one row per token: ``doc_id``, ``sent_no``, ``tok_no``, ``word
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,51 +22,78 @@ from webentities.sources.workspace import materialise
 MAX_LABELS = 100
 
 
+@dataclass(frozen=True)
+class TrainingSettings:
+    """How a tagger is trained. Every labelled token is used, whatever the settings.
+
+    Attributes:
+        templates: The features that describe a token.
+        prior_variance: That of the Gaussian prior on each weight.
+        iterations: The most steps that the quasi-Newton optimiser takes.
+        min_occurrences: How many tokens must have a feature for it to get weights.
+        model_features: The size of the model, which the optimiser holds in memory. If more
+            features qualify, the commonest get weights.
+        min_spread: A feature whose weights differ by less than this between the labels can
+            hardly change a decision, and is left out of the tagger.
+    """
+
+    templates: Sequence[Template] = RICH_TEMPLATES
+    prior_variance: float = 1.0
+    iterations: int = 25
+    min_occurrences: int = 2
+    model_features: int = 1 << 18
+    min_spread: float = 0.05
+
+
 def train_tagger(
-    words: DataFrame,
-    clusters: DataFrame | None,
-    templates: Sequence[Template] = RICH_TEMPLATES,
-    prior_variance: float = 1.0,
-    iterations: int = 40,
-    model_features: int = 1 << 18,
+    words: DataFrame, clusters: DataFrame | None, settings: TrainingSettings = TrainingSettings()
 ) -> SequenceTagger:
     """Fit a maximum-entropy Markov model (McCallum, Freitag and Pereira, ICML 2000).
 
     That is a logistic regression of each token's answer on its features and the answer before,
     so the tokens are independent examples and Spark ML spreads them over the cluster.
-
-    Every token is used. The optimiser holds the coefficients in memory, so the model has a
-    fixed size: it weighs the ``model_features`` commonest features. ``prior_variance`` is that
-    of the Gaussian prior on each weight.
     """
-    examples = materialise(training_examples(words, templates, clusters), "examples")
+    examples = materialise(training_examples(words, settings.templates, clusters), "examples")
     label_counts = dict(examples.groupBy("answer").count().take(MAX_LABELS + 1))
     if not 0 < len(label_counts) <= MAX_LABELS:
         raise ValueError(f"Training needs tokens with 1 to {MAX_LABELS} different answers.")
-    labels = sorted(label_counts)
+    labels, n_examples = sorted(label_counts), sum(label_counts.values())
 
     vectorizer = CountVectorizer(
-        inputCol="features", outputCol="vector", vocabSize=model_features, binary=True
+        inputCol="features",
+        outputCol="vector",
+        vocabSize=settings.model_features,
+        minDF=min(settings.min_occurrences, n_examples),
+        binary=True,
     ).fit(examples)
     label_no = F.array_position(F.lit(labels), F.col("answer")) - 1
+    vectors = materialise(vectorizer.transform(examples).select("vector", label_no.alias("label")), "vectors")
     regression = LogisticRegression(
         featuresCol="vector",
         family="multinomial",
         fitIntercept=False,
         standardization=False,
-        regParam=1 / (prior_variance * sum(label_counts.values())),
-        maxIter=iterations,
-    ).fit(vectorizer.transform(examples).select("vector", label_no.alias("label")))
+        regParam=1 / (settings.prior_variance * n_examples),
+        maxIter=settings.iterations,
+    ).fit(vectors)
 
-    matrix = np.rint(regression.coefficientMatrix.toArray() * WEIGHT_SCALE).astype(np.int32)
+    coefficients = regression.coefficientMatrix.toArray()
+    coefficients = coefficients * (np.ptp(coefficients, axis=0) >= settings.min_spread)
+    weights = words.sparkSession.createDataFrame(_weight_rows(coefficients, vectorizer.vocabulary, labels))
+    return SequenceTagger(weights, labels, settings.templates, clusters, per_token=True)
+
+
+def _weight_rows(coefficients: np.ndarray, features: Sequence[str], labels: Sequence[str]) -> pa.Table:
+    """A matrix with a row per label and a column per feature, as a table of its non-zero weights."""
+    matrix = np.rint(coefficients * WEIGHT_SCALE).astype(np.int32)
     label_nos, feature_nos = matrix.nonzero()
-    weights = {
-        "feature": pa.array(vectorizer.vocabulary).take(feature_nos),
-        "label": pa.array(labels).take(label_nos),
-        "weight": matrix[label_nos, feature_nos],
-    }
-    table = words.sparkSession.createDataFrame(pa.table(weights))
-    return SequenceTagger(table, labels, templates, clusters, per_token=True)
+    return pa.table(
+        {
+            "feature": pa.array(features).take(feature_nos),
+            "label": pa.array(labels).take(label_nos),
+            "weight": matrix[label_nos, feature_nos],
+        }
+    )
 
 
 def label_words(words: DataFrame, tagger: SequenceTagger) -> DataFrame:

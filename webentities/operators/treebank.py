@@ -50,27 +50,31 @@ AMERICAN_SPELLINGS = {
     "([Pp]rogram)me(s?)": "$1$2",
     "([Gg]r)ey(s?)": "$1ay$2",
 }
+_SHORTEST_BRITISH = len("grey")
 
 _LETTER = r"[\p{L}\p{M}0-9]"
 _CLITIC = rf"(?i:n['’]t|['’](?:s|m|d|re|ve|ll))(?!{_LETTER})"
 _WORD_PART = rf"(?:(?!{_CLITIC}){_LETTER})++"
-_KEEPS_STOP = rf"(?:(?:{'|'.join(ABBREVIATIONS)})\.|(?:\p{{L}}\.){{2,}}+|\p{{Lu}}\.)"
+_KEEPS_STOP = rf"(?=\p{{L}}++\.)(?:(?:{'|'.join(ABBREVIATIONS)})\.|(?:\p{{L}}\.){{2,}}+|\p{{Lu}}\.)"
 _ADDRESS_PART = rf"""[^{SPACE}<>"”()\[\]{{}}.,;:!?]"""
 _WEB_ADDRESS = rf"(?:https?://|www\.)(?:[.,;:!?]*+{_ADDRESS_PART}++)++"
 _MAIL_ADDRESS = r"\w[\w.+-]{0,63}+@[\w-]++(?:\.[\w-]++)++"
-_TOKEN = "|".join(
-    [
-        _WEB_ADDRESS,
-        _MAIL_ADDRESS,
-        _KEEPS_STOP,
-        rf"(?<={_LETTER}){_CLITIC}",
-        rf"(?i:can(?=not(?!{_LETTER}))|(?:gon|wan)(?=na(?!{_LETTER})))",
-        r"\p{Lu}++&\p{Lu}++",
-        rf"(?:{NUMBER}|\p{{L}})(?:{_WORD_PART}|(?!{_CLITIC})['’-]{_WORD_PART})*+",
-        r"\.{3,}+|-{2,}+|[!?]++",
-        f"[^{SPACE}]",
-    ]
+_FUSED_START = rf"(?i:can(?=not(?!{_LETTER}))|(?:gon|wan)(?=na(?!{_LETTER})))"
+
+# Tried in this order. A plain word before a space comes first only because most tokens are one.
+_TOKEN_FORMS = (
+    rf"(?!{_FUSED_START})\p{{L}}++(?= )",
+    _WEB_ADDRESS,
+    _MAIL_ADDRESS,
+    _KEEPS_STOP,
+    rf"(?<={_LETTER}){_CLITIC}",
+    _FUSED_START,
+    r"\p{Lu}++&\p{Lu}++",
+    rf"(?:{NUMBER}|\p{{L}})(?:{_WORD_PART}|(?!{_CLITIC})['’-]{_WORD_PART})*+",
+    r"\.{3,}+|-{2,}+|[!?]++",
+    f"[^{SPACE}]",
 )
+_TOKEN = f"(?=[^{SPACE}])(?:{'|'.join(_TOKEN_FORMS)})"
 
 _CLOSERS = r"""["'”’»)\]}]*+"""
 _STOP = rf"[.!?]++{_CLOSERS}"
@@ -88,14 +92,13 @@ def split_treebank_sentences(texts: DataFrame) -> DataFrame:
     """
     found = F.regexp_extract_all("text", F.lit(_SENTENCE), 0)
     rows = texts.select("*", F.posexplode(found).alias("sent_no", "sentence"))
+    sentences = rows.withColumn("originals", _split(F.col("sentence")))
     # Only the space before it tells that a straight quote opens, so that is settled before splitting.
     directed = F.regexp_replace("sentence", f'{_AT_OPENING}"', "“")
     directed = F.regexp_replace(directed, f"{_AT_OPENING}'", "‘")
-    columns = {
-        "tokens": F.transform(_split(directed), _rewritten),
-        "originals": _split(F.col("sentence")),
-    }
-    return rows.withColumns(columns).drop("text", "sentence")
+    has_opening = F.col("sentence").rlike(f"[\"'](?<={_AT_OPENING}.)")
+    tokens = F.transform(F.when(has_opening, _split(directed)).otherwise(F.col("originals")), _rewritten)
+    return sentences.withColumn("tokens", tokens).drop("text", "sentence")
 
 
 def _split(sentence: Column) -> Column:
@@ -107,8 +110,8 @@ def _rewritten(token: Column) -> Column:
     american = token
     for british, replacement in AMERICAN_SPELLINGS.items():
         american = F.regexp_replace(american, rf"\A{british}\z", replacement)
+    size = F.length(token)
+    is_british = (size >= _SHORTEST_BRITISH) & token.rlike(rf"\A(?:{'|'.join(AMERICAN_SPELLINGS)})\z")
     return F.coalesce(
-        punctuation[token],
-        F.when(token.rlike(rf"\A(?:{'|'.join(AMERICAN_SPELLINGS)})\z"), american),
-        F.replace(token, F.lit("’"), F.lit("'")),
+        F.when(size == 1, punctuation[token]).when(is_british, american), F.replace(token, F.lit("’"), F.lit("'"))
     )

@@ -1,6 +1,8 @@
 """What all streaming jobs share: their input, their folder and how they are started."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,6 +12,14 @@ from webentities.sources.tables import SCHEMAS
 
 _POLL_SECONDS = 5
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = {
+    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One store per task for a join's state instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
 
 def watch_table(spark: SparkSession, folder: str, name: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
     """The Parquet files that land below a folder, as a stream with the named table's schema."""
@@ -39,12 +49,13 @@ class StreamJob(ABC):
 
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Start or resume the job. ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        return [
-            writer.option("checkpointLocation", self.path("checkpoints", name))
-            .trigger(**(trigger or {"processingTime": "1 minute"}))
-            .start()
-            for name, writer in self.writers().items()
-        ]
+        with _state_on_disk(self.spark):
+            return [
+                writer.option("checkpointLocation", self.path("checkpoints", name))
+                .trigger(**(trigger or {"processingTime": "1 minute"}))
+                .start()
+                for name, writer in self.writers().items()
+            ]
 
     def run(self, **trigger: str | bool) -> None:
         """Start the job and wait until it ends. If one of its queries fails, all are stopped."""
@@ -72,3 +83,21 @@ class StreamJob(ABC):
     def appended(self, rows: DataFrame, table: str) -> DataFrame:
         """What :meth:`appender` has committed of ``rows`` so far."""
         return self.spark.read.schema(rows.schema).parquet(self.path(table))
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let the queries that start here keep their state in RocksDB, as it soon outgrows the heap.
+
+    A query copies the session's settings as it starts. A session that has chosen a state store
+    of its own is left alone.
+    """
+    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+    borrowed = unset if _STATE_PROVIDER in unset else []
+    for key in borrowed:
+        spark.conf.set(key, _STATE_ON_DISK[key])
+    try:
+        yield
+    finally:
+        for key in borrowed:
+            spark.conf.unset(key)

@@ -1,9 +1,13 @@
 """Jobs on a stream of archive records.
 
 A second delivery or a missing partner may come at any time, so these jobs set no watermark and
-keep a small state row per record. On a cluster, hold that state in RocksDB.
+keep a small state row per record.
 """
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -43,7 +47,7 @@ class ArticleTexts(StreamJob):
             main_text_column(),
             F.when(kept, "text").otherwise("quarantine").alias("outcome"),
         )
-        return outcomes.dropDuplicates(["record_id"])
+        return _first_deliveries(outcomes, "record_id")
 
     def _stored(self, outcome: str) -> DataFrame:
         return self.appended(self._outcomes(), "articles").where(F.col("outcome") == outcome)
@@ -87,7 +91,22 @@ class FetchPairs(StreamJob):
         records = self.stream.where(F.col("record_type") == record_type).select(
             F.col("record_id").alias(f"{record_type}_id"), F.get(named, 0)["value"].alias("link"), *details
         )
-        return records.dropna(subset="link").dropDuplicates([f"{record_type}_id"])
+        return _first_deliveries(records.dropna(subset="link"), f"{record_type}_id")
+
+
+def _first_deliveries(rows: DataFrame, id_name: str) -> DataFrame:
+    """One row per id, however late its copies come.
+
+    A stream's ``dropDuplicates`` shuffles every copy to the task that holds the id's state. Thinning
+    each batch of rows first keeps a flood of copies of one record away from that task.
+    """
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[id_name].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates([id_name])
 
 
 def _first_line_part(pattern: str, group: int) -> Column:

@@ -7,7 +7,9 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, saved_lines, table_rows
+from tests.support import assert_same_rows, final_plan, rows_of, saved_lines, table_rows
+from webentities.operators.affinity import fit
+from webentities.operators.model import AlsSettings
 from webentities.plans import affinity, history
 from webentities.sources.models import load_model
 
@@ -51,6 +53,19 @@ def test_fitted_vectors_are_close_to_the_optimum(spark, data_dir):
     assert brute_force.loss(ratings, *brute_force.alternate(ratings, entities, 1)) > 0.99 * loss
 
 
+def test_a_site_too_large_for_one_task_is_fitted_as_well(spark, odd_dir):
+    ratings = rated(odd_dir)
+    largest = max(Counter(host for host, _ in ratings).values())
+    rows = [(host, *entity, n) for (host, entity), n in ratings.items()]
+    table = spark.createDataFrame(rows, "host string, token string, label string, n bigint")
+    model = fit(table, AlsSettings(iterations=8, block_ratings=largest - 1))
+    assert "userFactors" not in final_plan(model.sites)
+    sites = {row.host: np.array(row.features) for row in model.sites.collect()}
+    entities = {(row.token, row.label): np.array(row.features) for row in model.entities.collect()}
+    optimum = brute_force.loss(ratings, *brute_force.fit(ratings))
+    assert brute_force.loss(ratings, sites, entities) == pytest.approx(optimum, rel=0.05)
+
+
 def test_retraining_from_saved_counts(spark, data_dir):
     ratings = Counter()
     for _, host, token, label, n in rows_of(history.saved_counts_load(spark, data_dir).dropna()):
@@ -95,6 +110,24 @@ def test_recommendations_are_the_trained_models_best(spark, data_dir, tmp_path):
         assert [scores.pop((row.token, row.label)) for row in suggested[host]] == best
 
 
+def test_suggestion_quality(spark, data_dir, tmp_path):
+    result = affinity.affinity_suggestion_quality(spark, data_dir, str(tmp_path))
+    known, hidden = split(rated(data_dir))
+    sites, entities = saved_vectors(spark, tmp_path)
+    reach = Counter(entity for _, entity in known)
+
+    def judged(name, score):
+        suggested = []
+        for host in sites:
+            unseen = sorted(entity for entity in entities if (host, entity) not in known)
+            suggested += [(host, entity) for entity in sorted(unseen, key=lambda entity: -score(host, entity))[:10]]
+        hits = sum(pair in hidden for pair in suggested)
+        return name, len(suggested), hits, len(hidden), hits / len(suggested), hits / len(hidden)
+
+    by_model = judged("affinity", lambda host, entity: sites[host] @ entities[entity])
+    assert_same_rows(result, [by_model, judged("popularity", lambda _, entity: reach[entity])])
+
+
 def test_warm_start_is_exact(spark, data_dir, tmp_path):
     ratings = rated(data_dir)
     start = {entity: np.zeros(10) for _, entity in ratings}

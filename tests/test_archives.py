@@ -1,15 +1,19 @@
 """Listing, scanning and auditing archive files."""
 
+import gzip
 import hashlib
 import io
 import random
+from collections import Counter
+from contextlib import suppress
 
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, gzip_members, rows_of, table_rows, warc_record
+from tests.support import assert_same_rows, final_plan, gzip_members, rows_of, table_rows, warc_record
 from webentities.plans import archives
-from webentities.sources.archives import Archives, unpack_files
+from webentities.sources.archives import Archives, list_files, unpack_files
+from webentities.sources.pieces import Pieces, piece_records
 from webentities.sources.warc import DamagedArchive, read_records
 
 
@@ -105,6 +109,42 @@ def test_the_records_of_an_outsize_file_are_shared_among_tasks(spark, tmp_path):
     assert max(sizes) <= 2 * 2020 / spark.sparkContext.defaultParallelism
 
 
+def test_a_large_file_is_read_by_many_tasks_without_shuffling_records(spark, tmp_path):
+    bodies = [random.Random(no).randbytes(4000) for no in range(3000)]
+    (tmp_path / "CC-large").write_bytes(gzip_members(*(warc_record("response", "//a", body) for body in bodies)))
+    found = Archives.find(spark, str(tmp_path))
+    records = found.records().selectExpr("record_no", "body", "spark_partition_id() AS task")
+    assert "record_no" not in "".join(line for line in final_plan(records).splitlines() if "Exchange" in line)
+    rows = sorted(rows_of(records))
+    assert [row[:2] for row in rows] == list(enumerate(bodies))
+    assert max(Counter(row[2] for row in rows).values()) <= 3000 / min(4, spark.sparkContext.defaultParallelism / 2)
+    assert rows_of(found.findings()) == [("CC-large", 3000, 3000, None)]
+
+
+@pytest.mark.parametrize("piece_bytes", [700, 5000])
+def test_pieces_hold_exactly_the_records_of_the_whole_file(spark, odd_dir, tmp_path, piece_bytes):
+    # Made-up archives. Some are corrupted, and some hold an archive as a body, which looks like a border.
+    plain = [warc_record("response", f"//{no}", b"x" * no) for no in range(60)]
+    nested = [warc_record("resource", "//in", inner) for inner in (gzip_members(*plain), b"".join(plain))]
+    stored = b"".join(gzip.compress(record, compresslevel=0) for record in [*plain, *nested, *plain])
+    contents = {file["file_path"]: file["content"] for file in input_files(odd_dir) if file["content"]}
+    contents["CC-nested.warc"] = b"".join([*plain, *nested, *plain])
+    contents["CC-nested.warc.gz"] = stored
+    contents["CC-corrupt-middle.warc.gz"] = stored[:3000] + b"\xff" * 9 + stored[3000:]
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+
+    pieces = Pieces.whole(tmp_path.as_uri(), list_files(spark, str(tmp_path)), 1).cut(piece_bytes).rows.collect()
+    assert len(pieces) > len(contents)
+    found = {name: [] for name in contents}
+    for piece in sorted(pieces):
+        assert piece.first_record_no == len(found[piece.file_path])
+        with suppress(DamagedArchive):
+            for headers, body in piece_records(tmp_path.as_uri(), piece.asDict()):
+                found[piece.file_path].append((dict(headers), body))
+    assert found == {name: brute_force.archive_records(content)[0] for name, content in contents.items()}
+
+
 def test_unpacking_refuses_paths_outside_the_folder(spark, tmp_path):
     packed = spark.sql("SELECT '../CC-out' AS file_path, now() AS modified_at, X'00' AS content")
     with pytest.raises(Exception, match="outside the crawl folder"):

@@ -105,6 +105,16 @@ def test_restart_skips_finished_files_and_half_written_batches(spark, odd_dir, t
     assert_saved_counts(tmp_path, crawl_counts(odd_dir))
 
 
+def test_counts_are_saved_anew_after_a_stop_in_their_write_or_a_change_of_files(spark, odd_dir, tmp_path):
+    settings = archives.restore_crawl(spark, odd_dir, str(tmp_path))
+    Path(MentionCheckpoint(spark, settings).output().path("count-per-site"), "_temporary").mkdir(parents=True)
+    crawl.count_crawl(spark, settings)
+    assert len(list(tmp_path.glob("count-per-site*/_SUCCESS"))) == 1
+    Path(settings.archive_folder, "CC-late").write_bytes(b"")
+    crawl.count_crawl(spark, settings)
+    assert len(list(tmp_path.glob("count-per-site*/_SUCCESS"))) == 2
+
+
 def test_checkpoint_forgets_files_that_are_no_longer_input(spark, odd_dir, tmp_path):
     settings = archives.restore_crawl(spark, odd_dir, str(tmp_path))
     MentionCheckpoint(spark, settings).mentions()

@@ -24,6 +24,7 @@ STATEMENTS = {
     tagging.gazetteer_mentions: tagging_sql.GAZETTEER_MENTIONS,
     tagging.custom_tagger_mentions: tagging_sql.CAPITALISED_NAME_COUNTS,
     tagging.entity_spans: tagging_sql.ENTITY_SPANS,
+    tagging.site_name_counts: tagging_sql.SITE_NAME_COUNTS,
     training.token_features: training_sql.CONTEXT_FEATURES,
     training.token_cluster_features: training_sql.CLUSTER_FEATURES,
     training.tagger_feature_index: training_sql.FEATURE_INDEX,

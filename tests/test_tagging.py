@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
-from itertools import product
+from itertools import groupby, product
 
 import numpy as np
 import pytest
@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.brute_force import LABELS, ChainModel
 from tests.odd_tables import WORDS
-from tests.support import assert_same_rows, rows_of, table_rows
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, table_rows
 from webentities.operators.chains import Chains
 from webentities.operators.rule_taggers import function_tagger, pattern_tagger
 from webentities.operators.sequence_tagger import SequenceTagger
+from webentities.operators.spans import merge_spans
 from webentities.operators.tagger_training import label_words, train_tagger
 from webentities.operators.tokens import find_mentions, split_sentences
 from webentities.operators.treebank import split_treebank_sentences
-from webentities.plans import counts, tagging, training
+from webentities.plans import counts, tagging, tagging_sql, training
 from webentities.sources.tables import load
 from webentities.sources.taggers import load_tagger
 
@@ -109,23 +110,53 @@ def test_a_missing_tagger_is_named(spark, odd_dir, tmp_path):
         tagging.model_token_labels(spark, odd_dir, tagger=str(tmp_path))
 
 
-def test_evaluation(spark, data_dir):
+def judged_tokens(data_dir):
+    """The labelled tokens that have an answer, in order, each with the stored model's ``label``."""
     model, sentences = ChainModel(table_rows(data_dir, "tagger_weights")), defaultdict(list)
     for row in sorted(table_rows(data_dir, "labeled_tokens"), key=lambda row: row["tok_no"]):
         sentences[row["doc_id"], row["sent_no"]].append(row)
-    pairs = [
-        (row["answer"], label)
+    return [
+        row | {"label": label}
         for rows in sentences.values()
         for row, label in zip(rows, model.best_labels([row["word"] for row in rows]))
         if row["answer"] is not None
     ]
-    answers, predictions = (Counter(column) for column in zip(*pairs))
+
+
+def expected_scores(answers, predictions):
+    """Score rows from two sets of tuples that start with a label."""
+    given, found, correct = (Counter(one[0] for one in side) for side in (answers, predictions, answers & predictions))
     expected = []
-    for label in (answers | predictions).keys() - {"O"}:
-        given, found, correct = answers[label], predictions[label], pairs.count((label, label))
-        ratios = [correct / divisor if divisor else None for divisor in (found, given, (found + given) / 2)]
-        expected.append((label, given, found, correct, *ratios))
-    assert_same_rows(training.tagger_evaluation(spark, data_dir), expected)
+    for label in (given | found).keys() - {"O"}:
+        divisors = (found[label], given[label], (found[label] + given[label]) / 2)
+        ratios = [correct[label] / divisor if divisor else None for divisor in divisors]
+        expected.append((label, given[label], found[label], correct[label], *ratios))
+    return expected
+
+
+def test_evaluation(spark, data_dir):
+    tokens = judged_tokens(data_dir)
+    sides = ({(row[side], at) for at, row in enumerate(tokens)} for side in ("answer", "label"))
+    assert_same_rows(training.tagger_evaluation(spark, data_dir), expected_scores(*sides))
+
+
+def test_evaluation_of_whole_names(spark, data_dir):
+    tokens = judged_tokens(data_dir)
+
+    def names(side):
+        def run_of(at):
+            return tokens[at][side], tokens[at]["doc_id"], tokens[at]["sent_no"], tokens[at]["tok_no"] - at
+
+        return {(run[0], *members) for run, members in groupby(range(len(tokens)), run_of)}
+
+    assert_same_rows(training.tagger_span_evaluation(spark, data_dir), expected_scores(names("answer"), names("label")))
+
+
+@pytest.mark.parametrize("block_size", [1, 3])
+def test_spans_are_joined_across_the_blocks_of_long_sentences(spark, data_dir, block_size):
+    spans = merge_spans(load(spark, data_dir, "entity_mentions"), block_size=block_size)
+    in_order = spans.select("capture_id", "sent_no", "first_tok_no", "host", "label", "n_tokens", "span_text")
+    assert_matches_sql(in_order, tagging_sql.ENTITY_SPANS, data_dir)
 
 
 def test_trained_tagger_beats_memorising_words_on_held_out_text(spark, larger_dir, tmp_path):

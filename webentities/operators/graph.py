@@ -15,18 +15,28 @@ from webentities.sources.workspace import materialise
 
 
 def dense_core(ratings: DataFrame, min_ratings: int) -> DataFrame:
-    """The largest set of ratings in which every site and entity has at least ``min_ratings``."""
-
-    def without_sparse(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        sparse = rows.groupBy(*keys).count().where(F.col("count") < min_ratings).select(*keys)
-        return look_up(rows, sparse, keys, "left_anti")
-
-    core = materialise(ratings, "ratings")
-    size, size_before = core.count(), None
-    while size and size != size_before:
-        core = materialise(without_sparse(without_sparse(core, ENTITY), SITE), "core")
-        size, size_before = core.count(), size
-    return core.select(*ratings.columns)
+    """The largest set of ratings in which every site and entity has at least ``min_ratings``.
+
+    The sites that remain decide which entities do, and those decide on the sites again. A pass
+    therefore stores only a list of sites, never the ratings.
+    """
+
+    def dense(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*keys).count().where(F.col("count") >= min_ratings).select(*keys)
+
+    def among(rows: DataFrame, members: DataFrame) -> DataFrame:
+        return look_up(rows, members, members.columns, "left_semi")
+
+    # The long tail of rare entities goes first and for good.
+    candidates = materialise(among(ratings, dense(ratings, ENTITY)), "ratings")
+    sites = materialise(dense(candidates, SITE), "sites")
+    n_sites = sites.count()
+    while True:
+        entities = dense(among(candidates, sites), ENTITY)
+        remaining = materialise(dense(among(candidates, entities), SITE), "sites")
+        if (n_remaining := remaining.count()) == n_sites:
+            return among(among(candidates, sites), entities).select(*ratings.columns)
+        sites, n_sites = remaining, n_remaining
 
 
 def site_components(mentions: DataFrame) -> DataFrame:

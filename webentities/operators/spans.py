@@ -1,34 +1,45 @@
 """Whole names, dates and amounts from mentions of single tokens."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_COLUMNS = ("capture_id", "sent_no", "first_tok_no", "host", "label", "n_tokens", "span_text")
-
 # Sentences hold few mentions, so several are gathered together.
 _SENTENCES_PER_GROUP = 16
 
 
-def merge_spans(mentions: DataFrame, block_size: int = 4096) -> DataFrame:
+def merge_spans(
+    mentions: DataFrame, page: Sequence[str] = ("capture_id", "host"), block_size: int = 4096
+) -> DataFrame:
     """One row per longest run of adjacent tokens with one label; repeated mentions count once.
 
+    Columns: those that name the ``page``, then ``sent_no``, ``first_tok_no``, ``label``,
+    ``n_tokens`` and ``span_text``.
+
     Mentions are gathered in groups of bounded size, which drops repeats before the one shuffle.
     A sentence of more than ``block_size`` tokens falls into several groups. Only then does a
     second pass join the spans that touch a border.
     """
     tokens = mentions.withColumns({"first_tok_no": F.col("tok_no"), "n_tokens": F.lit(1), "span_text": F.col("token")})
     start, end = F.col("first_tok_no"), F.col("first_tok_no") + F.col("n_tokens")
-    spans = _joined(tokens, F.floor(F.col("sent_no") / _SENTENCES_PER_GROUP), F.floor(start / block_size))
+    spans = _joined(tokens, page, F.floor(F.col("sent_no") / _SENTENCES_PER_GROUP), F.floor(start / block_size))
     if tokens.where(~start.between(0, block_size - 1)).isEmpty():
         return spans
     at_border = (start % block_size == 0) | (end % block_size == 0)
-    return spans.where(~at_border).unionByName(_joined(spans.where(at_border), F.col("sent_no")))
+    return spans.where(~at_border).unionByName(_joined(spans.where(at_border), page, F.col("sent_no")))
+
+
+def name_counts(mentions: DataFrame) -> DataFrame:
+    """Per site, how often each whole ``name`` occurs with each label. Repeated mentions count once."""
+    names = merge_spans(mentions).groupBy("host", F.col("span_text").alias("name"), "label", "n_tokens")
+    return names.agg(F.count("*").alias("n"))
 
 
-def _joined(pieces: DataFrame, *group: Column) -> DataFrame:
-    """Join the pieces of a ``group`` that have one label and follow each other directly."""
+def _joined(pieces: DataFrame, page: Sequence[str], *group: Column) -> DataFrame:
+    """Join the pieces in a ``group`` of a page that have one label and follow each other directly."""
     piece = F.struct("sent_no", "first_tok_no", "label", "n_tokens", "span_text")
-    groups = pieces.groupBy("capture_id", "host", *group).agg(F.sort_array(F.collect_set(piece)).alias("pieces"))
+    groups = pieces.groupBy(*page, *group).agg(F.sort_array(F.collect_set(piece)).alias("pieces"))
     ordered = F.col("pieces")
 
     def is_border(at: Column) -> Column:
@@ -44,12 +55,9 @@ def _joined(pieces: DataFrame, *group: Column) -> DataFrame:
     runs = bordered.select("*", F.posexplode(F.slice("borders", 2, F.size("borders"))).alias("run_no", "end"))
     start, end = F.col("borders")[F.col("run_no")], F.col("end")
     first, last = ordered[start], ordered[end - 1]
-    return runs.withColumns(
-        {
-            "sent_no": first["sent_no"],
-            "first_tok_no": first["first_tok_no"],
-            "label": first["label"],
-            "n_tokens": last["first_tok_no"] + last["n_tokens"] - first["first_tok_no"],
-            "span_text": F.array_join(F.slice(ordered, start + 1, end - start)["span_text"], " "),
-        }
-    ).select(*_COLUMNS)
+    return runs.select(
+        *page,
+        *(first[name].alias(name) for name in ("sent_no", "first_tok_no", "label")),
+        (last["first_tok_no"] + last["n_tokens"] - first["first_tok_no"]).alias("n_tokens"),
+        F.array_join(F.slice(ordered, start + 1, end - start)["span_text"], " ").alias("span_text"),
+    )

@@ -1,13 +1,15 @@
 """What a model suggests: entities for a site to name, and sites to take up an entity."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webentities.operators.model import AffinityModel
 from webentities.operators.counts import ENTITY, SITE, SITE_ENTITY, with_site
 from webentities.operators.matching import Search, keyed
+from webentities.operators.model import AffinityModel
+from webentities.session import side_by_side
 
 
 def entities_for_sites(model: AffinityModel, mentions: DataFrame, k: int) -> DataFrame:
@@ -20,6 +22,32 @@ def sites_for_entities(model: AffinityModel, mentions: DataFrame, k: int) -> Dat
     return _suggest(model.entities, ENTITY, model.sites, SITE, mentions, Search(k, model.rank))
 
 
+def popularity_model(ratings: DataFrame) -> AffinityModel:
+    """The model to beat: on every site it scores an entity by the number of sites that name it."""
+    sites = ratings.select(*SITE).distinct().withColumn("features", F.array(F.lit(1.0)))
+    entities = ratings.groupBy(*ENTITY).agg(F.array(F.count("*").cast("double")).alias("features"))
+    return AffinityModel(sites, entities, rank=1)
+
+
+def suggestion_quality(models: Mapping[str, AffinityModel], known: DataFrame, hidden: DataFrame, k: int) -> DataFrame:
+    """Per ``model``, how many of its suggestions are among the ``hidden`` site-entity pairs.
+
+    Each site gets ``k`` suggestions beyond the ``known`` pairs that the models were made from.
+    """
+    pairs = hidden.select(*SITE_ENTITY, F.lit(True).alias("is_hit"))
+
+    def judged(name: str, model: AffinityModel) -> DataFrame:
+        return entities_for_sites(model, known, k).join(pairs, list(SITE_ENTITY), "left").agg(
+            F.lit(name).alias("model"), F.count("*").alias("n_suggested"), F.count("is_hit").alias("n_hits")
+        )
+
+    trials = side_by_side(known.sparkSession, *(partial(judged, *named) for named in models.items()))
+    counts = reduce(DataFrame.unionByName, trials).withColumn("n_hidden", pairs.select(F.count("*")).scalar())
+    return counts.withColumns(
+        {"precision_score": F.try_divide("n_hits", "n_suggested"), "recall_score": F.try_divide("n_hits", "n_hidden")}
+    )
+
+
 def _suggest(
     receivers: DataFrame,
     receiver: Sequence[str],

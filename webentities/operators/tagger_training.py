@@ -10,11 +10,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webentities.operators.features import RICH_TEMPLATES, SENTENCE, Template, training_examples
 from webentities.operators.sequence_tagger import WEIGHT_SCALE, SequenceTagger
+from webentities.operators.spans import merge_spans
 from webentities.operators.tokens import OUTSIDE, gather_sentences
 from webentities.sources.workspace import materialise
 
@@ -83,19 +84,6 @@ def train_tagger(
     return SequenceTagger(weights, labels, settings.templates, clusters, per_token=True)
 
 
-def _weight_rows(coefficients: np.ndarray, features: Sequence[str], labels: Sequence[str]) -> pa.Table:
-    """A matrix with a row per label and a column per feature, as a table of its non-zero weights."""
-    matrix = np.rint(coefficients * WEIGHT_SCALE).astype(np.int32)
-    label_nos, feature_nos = matrix.nonzero()
-    return pa.table(
-        {
-            "feature": pa.array(features).take(feature_nos),
-            "label": pa.array(labels).take(label_nos),
-            "weight": matrix[label_nos, feature_nos],
-        }
-    )
-
-
 def label_words(words: DataFrame, tagger: SequenceTagger) -> DataFrame:
     """Labelled text with the tagger's ``label`` beside each ``answer``, which it never sees."""
     sentences = gather_sentences(words, SENTENCE, tokens="word", tok_no="tok_no", answer="answer")
@@ -111,7 +99,7 @@ def label_scores(labelled: DataFrame) -> DataFrame:
         "label", F.explode(F.array_distinct(F.array(answer, predicted)))
     )
 
-    def tokens_where(condition):
+    def tokens_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     totals = cells.where(F.col("label") != OUTSIDE).groupBy("label").agg(
@@ -119,6 +107,28 @@ def label_scores(labelled: DataFrame) -> DataFrame:
         tokens_where(predicted == F.col("label")).alias("n_predicted"),
         tokens_where(answer == predicted).alias("n_correct"),
     )
+    return _with_ratios(totals)
+
+
+def span_scores(labelled: DataFrame) -> DataFrame:
+    """Like :func:`label_scores`, but of whole names: one is correct only with both of its ends right."""
+    known = labelled.where(F.col("answer").isNotNull()).withColumnsRenamed({"word": "token", "label": "prediction"})
+    sides = known.unpivot([*SENTENCE, "tok_no", "token"], ["answer", "prediction"], "side", "label")
+    mentions = materialise(sides.where(F.col("label") != OUTSIDE), "labelled-mentions")
+    spans = merge_spans(mentions, page=("doc_id", "side"))
+    is_answer = F.col("side") == "answer"
+    names = spans.groupBy(*SENTENCE, "first_tok_no", "n_tokens", "label").agg(
+        F.bool_or(is_answer).alias("is_answer"), F.bool_or(~is_answer).alias("is_predicted")
+    )
+    totals = names.groupBy("label").agg(
+        F.count_if("is_answer").alias("n_answers"),
+        F.count_if("is_predicted").alias("n_predicted"),
+        F.count_if(F.col("is_answer") & F.col("is_predicted")).alias("n_correct"),
+    )
+    return _with_ratios(totals)
+
+
+def _with_ratios(totals: DataFrame) -> DataFrame:
     return totals.withColumns(
         {
             "precision_score": F.try_divide("n_correct", "n_predicted"),
@@ -126,3 +136,16 @@ def label_scores(labelled: DataFrame) -> DataFrame:
             "f1": F.try_divide(2 * F.col("n_correct"), F.col("n_answers") + F.col("n_predicted")),
         }
     )
+
+
+def _weight_rows(coefficients: np.ndarray, features: Sequence[str], labels: Sequence[str]) -> pa.Table:
+    """A matrix with a row per label and a column per feature, as a table of its non-zero weights."""
+    matrix = np.rint(coefficients * WEIGHT_SCALE).astype(np.int32)
+    label_nos, feature_nos = matrix.nonzero()
+    return pa.table(
+        {
+            "feature": pa.array(features).take(feature_nos),
+            "label": pa.array(labels).take(label_nos),
+            "weight": matrix[label_nos, feature_nos],
+        }
+    )

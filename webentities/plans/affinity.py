@@ -7,7 +7,7 @@ from webentities.operators import affinity, least_squares
 from webentities.operators.model import AlsSettings, squared_error
 from webentities.operators.counts import ENTITY, SITE, SITE_ENTITY, ratings_of, with_site
 from webentities.operators.saved_counts import parse_count_lines
-from webentities.operators.suggestions import entities_for_sites
+from webentities.operators.suggestions import entities_for_sites, popularity_model, suggestion_quality
 from webentities.plans.outputs import RunOutput
 from webentities.sources.models import ENTITY_TABLE
 from webentities.sources.tables import load, load_spread
@@ -77,6 +77,16 @@ def affinity_recommendations(
     return entities_for_sites(model, ratings, k)
 
 
+def affinity_suggestion_quality(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 10
+) -> DataFrame:
+    """Test the model's suggestions on held-out ratings, next to suggesting what is popular."""
+    ratings = _ratings(spark, data_dir)
+    known, hidden = ratings.where(~affinity.is_held_out()), ratings.where(affinity.is_held_out())
+    trained = RunOutput.start(spark, output).save_model(affinity.fit(known))
+    return suggestion_quality({"affinity": trained, "popularity": popularity_model(known)}, known, hidden, k)
+
+
 def affinity_warm_start(
     spark: SparkSession, data_dir: str, output: str | None = None, iterations: int = 5
 ) -> DataFrame:

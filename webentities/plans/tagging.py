@@ -16,7 +16,7 @@ from webentities.operators.rule_taggers import (
     pattern_tagger,
 )
 from webentities.operators.sequence_tagger import SequenceTagger
-from webentities.operators.spans import merge_spans
+from webentities.operators.spans import merge_spans, name_counts
 from webentities.operators.tokens import OUTSIDE, find_mentions, split_sentences, token_rows
 from webentities.operators.treebank import split_treebank_sentences
 from webentities.sources.tables import load, load_spread
@@ -102,7 +102,13 @@ def custom_tagger_mentions(
 
 def entity_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the stored mentions of neighbouring tokens into whole names, dates and amounts."""
-    return merge_spans(load(spark, data_dir, "entity_mentions"))
+    spans = merge_spans(load(spark, data_dir, "entity_mentions"))
+    return spans.select("capture_id", "sent_no", "first_tok_no", "host", "label", "n_tokens", "span_text")
+
+
+def site_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count whole names per site, so that a first name and a surname make one person."""
+    return name_counts(load(spark, data_dir, "entity_mentions"))
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

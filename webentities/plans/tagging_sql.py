@@ -87,3 +87,9 @@ SELECT capture_id, sent_no, first_tok_no, host, label,
 FROM placed
 GROUP BY ALL
 """
+
+SITE_NAME_COUNTS = f"""
+SELECT host, span_text AS name, label, n_tokens, count(*) AS n
+FROM ({ENTITY_SPANS})
+GROUP BY ALL
+"""

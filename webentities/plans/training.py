@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from webentities.operators import features
 from webentities.operators.sequence_tagger import SequenceTagger
-from webentities.operators.tagger_training import label_scores, label_words, train_tagger
+from webentities.operators.tagger_training import label_scores, label_words, span_scores, train_tagger
 from webentities.sources.filesystem import join
 from webentities.sources.sinks import write_table
 from webentities.sources.tables import load
@@ -43,8 +43,16 @@ def tagger_training(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def tagger_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the precision and recall of the ``tagger_weights`` model for each label."""
-    tagger = SequenceTagger(load(spark, data_dir, "tagger_weights"))
-    return label_scores(label_words(_words(spark, data_dir), tagger))
+    return label_scores(_labelled_by_stored_tagger(spark, data_dir))
+
+
+def tagger_span_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the ``tagger_weights`` model on whole names, where half a name counts as wrong."""
+    return span_scores(_labelled_by_stored_tagger(spark, data_dir))
+
+
+def _labelled_by_stored_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return label_words(_words(spark, data_dir), SequenceTagger(load(spark, data_dir, "tagger_weights")))
 
 
 def _words(spark: SparkSession, data_dir: str, subset: str | None = None) -> DataFrame:

@@ -10,23 +10,24 @@ import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from webentities.sources.filesystem import arrow_location, join, qualified
-from webentities.sources.warc import DamagedArchive, Headers, read_records
+from webentities.sources.pieces import Pieces, piece_records
+from webentities.sources.warc import DamagedArchive
 
 INPUT_PREFIX = "CC"
 FILES_SCHEMA = "file_path string, size_bytes bigint, modified_at timestamp"
 
+# Small files are packed into tasks of this size, and large ones cut into pieces within these bounds.
 _TASK_BYTES = 128 << 20
-_BATCH_BYTES = 16 << 20
-_BATCH_ROWS = 10_000
-_BUFFER_BYTES = 4 << 20
+_MIN_PIECE_BYTES = 1 << 20
+_MAX_PIECE_BYTES = 1 << 30
 
 _HEADERS = pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())]))
 _RECORDS = pa.schema(
@@ -114,52 +115,54 @@ class Archives:
         ``headers`` and ``body``. Records of other types than the one asked for, and headers that
         aren't wanted, never leave the reader.
 
-        A compressed file can't be split, so an outsize one would leave all later work on its
-        records to one task. Its records alone are shuffled; the rest stay where they are read.
+        Records stay in the task that reads them. The exception is an outsize file that can't be
+        cut: its records are shuffled, or all later work on them would fall to one task.
         """
         schema = _RECORDS if with_headers else _RECORDS.remove(_RECORDS.get_field_index("headers"))
-        folder = self.folder
 
-        def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = (row for path in _paths(batches) for row in _sound_rows(folder, path))
-            wanted = (row for row in rows if record_type in (None, row["record_type"]))
-            return _record_batches(wanted, schema)
+        def read(folder: str, piece: dict) -> Iterator[dict]:
+            return (row for row in _sound_rows(folder, piece) if record_type in (None, row["record_type"]))
 
-        def scan(files: DataFrame) -> DataFrame:
-            return self._shared_out(files).mapInArrow(read, from_arrow_schema(schema))
-
-        outsize_bytes = 2 * self.total_bytes / self._work_units
-        if self.largest_bytes <= outsize_bytes:
-            return scan(self.files)
-        outsize = F.col("size_bytes") > outsize_bytes
-        parts = max(self._cores, math.ceil(self.largest_bytes / _TASK_BYTES))
-        spread = scan(self.files.where(outsize)).repartition(parts, "file_path", "record_no")
-        return scan(self.files.where(~outsize)).unionByName(spread)
+        regular, *outsize = self._pieces()
+        records = regular.flat_map(read, schema)
+        for pieces in outsize:
+            spread = pieces.flat_map(read, schema)
+            if not pieces.rows.where(self._is_outsize()).isEmpty():
+                tasks = max(self._cores, math.ceil(self.largest_bytes / _TASK_BYTES))
+                spread = spread.repartition(tasks, "file_path", "record_no")
+            records = records.unionByName(spread)
+        return records
 
     def findings(self) -> DataFrame:
         """Per file: ``n_records``, ``n_responses`` and ``damage``, null if the file is sound."""
-        folder = self.folder
-
-        def examine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rows = [_examine_file(folder, path) for path in _paths([batch])]
-                yield pa.RecordBatch.from_pylist(rows, _FINDINGS)
-
-        return self._shared_out(self.files).mapInArrow(examine, from_arrow_schema(_FINDINGS))
+        examined = reduce(DataFrame.unionByName, (pieces.flat_map(_examine, _FINDINGS) for pieces in self._pieces()))
+        sums = (F.sum(name).alias(name) for name in ("n_records", "n_responses"))
+        return examined.groupBy("file_path").agg(*sums, F.max("damage").alias("damage"))
 
     @property
     def _cores(self) -> int:
         return self.files.sparkSession.sparkContext.defaultParallelism
 
     @property
-    def _work_units(self) -> int:
-        """A task for each large file, small files packed together, and no core left idle."""
-        return max(self._cores, min(self.n_files, math.ceil(self.total_bytes / _TASK_BYTES)))
-
-    def _shared_out(self, files: DataFrame) -> DataFrame:
-        """Deal the files out by ranges of names, which unlike hashes give every task equally many."""
-        tasks = max(1, min(self.n_files, self._work_units))
-        return files.select("file_path").repartitionByRange(tasks, "file_path")
+    def _fair_bytes(self) -> int:
+        """What one task should read at most, so that no core waits long for another."""
+        return min(_MAX_PIECE_BYTES, math.ceil(self.total_bytes / self._cores))
+
+    def _is_outsize(self) -> Column:
+        return F.col("size_bytes") > 2 * self._fair_bytes
+
+    def _pieces(self) -> list[Pieces]:
+        """The files of ordinary size and, if there are any, the pieces of the outsize ones."""
+        n_tasks = min(self.n_files, max(self._cores, math.ceil(self.total_bytes / _TASK_BYTES)))
+        if self.largest_bytes <= 2 * self._fair_bytes:
+            return [Pieces.whole(self.folder, self.files, n_tasks)]
+        regular, outsize = (
+            Pieces.whole(self.folder, self.files.where(chosen), n_tasks)
+            for chosen in (~self._is_outsize(), self._is_outsize())
+        )
+        if self.largest_bytes <= 2 * _MIN_PIECE_BYTES:
+            return [regular, outsize]
+        return [regular, outsize.cut(max(_MIN_PIECE_BYTES, self._fair_bytes))]
 
 
 def audit_folder(spark: SparkSession, folder: str, prefix: str = INPUT_PREFIX) -> DataFrame:
@@ -211,23 +214,12 @@ def unpack_files(packed: DataFrame, folder: str) -> str:
     return folder
 
 
-def _paths(batches: Iterable[pa.RecordBatch]) -> Iterator[str]:
-    for batch in batches:
-        yield from batch.column("file_path").to_pylist()
-
-
-def _file_records(folder: str, file_path: str) -> Iterator[tuple[Headers, bytes]]:
-    filesystem, path = arrow_location(join(folder, file_path))
-    with filesystem.open_input_stream(path, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-        yield from read_records(stream)
-
-
-def _sound_rows(folder: str, file_path: str) -> Iterator[dict]:
+def _sound_rows(folder: str, piece: dict) -> Iterator[dict]:
     try:
-        for record_no, (headers, body) in enumerate(_file_records(folder, file_path)):
+        for record_no, (headers, body) in enumerate(piece_records(folder, piece), piece["first_record_no"]):
             last = dict(headers)
             yield {
-                "file_path": file_path,
+                "file_path": piece["file_path"],
                 "record_no": record_no,
                 "record_type": last.get("WARC-Type"),
                 "target_uri": last.get("WARC-Target-URI"),
@@ -239,24 +231,12 @@ def _sound_rows(folder: str, file_path: str) -> Iterator[dict]:
         return
 
 
-def _record_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    pending, size = [], 0
-    for row in rows:
-        pending.append(row)
-        size += len(row["body"])
-        if size >= _BATCH_BYTES or len(pending) >= _BATCH_ROWS:
-            yield pa.RecordBatch.from_pylist(pending, schema)
-            pending, size = [], 0
-    if pending:
-        yield pa.RecordBatch.from_pylist(pending, schema)
-
-
-def _examine_file(folder: str, file_path: str) -> dict:
-    finding = {"file_path": file_path, "n_records": 0, "n_responses": 0, "damage": None}
+def _examine(folder: str, piece: dict) -> Iterator[dict]:
+    finding = {"file_path": piece["file_path"], "n_records": 0, "n_responses": 0, "damage": None}
     try:
-        for headers, _ in _file_records(folder, file_path):
+        for headers, _ in piece_records(folder, piece):
             finding["n_records"] += 1
             finding["n_responses"] += dict(headers).get("WARC-Type") == "response"
     except DamagedArchive as damage:
         finding["damage"] = str(damage)
-    return finding
+    yield finding

@@ -6,13 +6,21 @@ from collections.abc import Iterator
 from itertools import chain
 from typing import BinaryIO
 
+import pyarrow as pa
+
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_WBITS = 16 + zlib.MAX_WBITS
 _READ_BYTES = 1 << 15
+_SEARCH_BYTES = 1 << 20
 _RECORD_START = b"WARC/"
 _SEPARATOR = b"\r\n\r\n"
 _LENGTH = re.compile("0*([0-9]{1,10})")
 
+# How a gzip member with deflated data begins, and how a record begins in a plain file.
+_MEMBER_START = re.compile(_GZIP_MAGIC + b"\x08")
+_PLAIN_START = re.compile(_RECORD_START + rb"[0-9]\.[0-9]\r\n")
+_LONGEST_START = len(b"WARC/1.0\r\n")
+
 # The largest value that a Spark or Arrow binary column can hold.
 _MAX_VALUE_BYTES = 2**31 - 16
 
@@ -43,6 +51,29 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[Headers, bytes]]:
         yield headers, body
 
 
+def next_record_start(file: pa.NativeFile, first: int, limit: int) -> int | None:
+    """The lowest offset from ``first`` and below ``limit`` at which a record seems to begin.
+
+    It may only seem so, because a record's body can itself hold an archive.
+    """
+    is_gzip = file.read_at(len(_GZIP_MAGIC), 0) == _GZIP_MAGIC
+    pattern, limit = _MEMBER_START if is_gzip else _PLAIN_START, min(limit, file.size())
+    for offset in range(first, limit, _SEARCH_BYTES):
+        size = min(_SEARCH_BYTES, limit - offset)
+        for match in pattern.finditer(file.read_at(size + _LONGEST_START, offset)):
+            start = offset + match.start()
+            if match.start() < size and (not is_gzip or _inflates_to_record(file.read_at(_READ_BYTES, start))):
+                return start
+    return None
+
+
+def _inflates_to_record(data: bytes) -> bool:
+    try:
+        return zlib.decompressobj(_GZIP_WBITS).decompress(data, len(_RECORD_START)) == _RECORD_START
+    except zlib.error:
+        return False
+
+
 def _parse_headers(head: bytes) -> Headers:
     try:
         lines = [line.decode().split(":", 1) for line in head.split(b"\r\n")[1:]]

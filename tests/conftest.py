@@ -16,6 +16,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.maxMetadataStringLength": "1000",
         # Far from UTC, so that a job which leans on the session's time zone fails its test.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, final_plan, rows_of
 from webentities.operators import content, responses
-from webentities.operators.joins import look_up
+from webentities.operators.balance import look_up
 from webentities.operators.sequence_tagger import SequenceTagger
 from webentities.operators.tokens import find_mentions
 from webentities.plans import counts, ratings, saved_model, tagging, training

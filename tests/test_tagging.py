@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
-from itertools import groupby, product
+from itertools import groupby, pairwise, product
 
 import numpy as np
 import pytest
@@ -14,11 +14,11 @@ from tests import brute_force
 from tests.brute_force import LABELS, ChainModel
 from tests.odd_tables import WORDS
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, table_rows
-from webentities.operators.chains import Chains
 from webentities.operators.rule_taggers import function_tagger, pattern_tagger
 from webentities.operators.sequence_tagger import SequenceTagger
 from webentities.operators.spans import merge_spans
-from webentities.operators.tagger_training import label_words, train_tagger
+from webentities.operators.tagger_scores import label_words
+from webentities.operators.tagger_training import LabelledBatch, TrainingSettings, train_tagger
 from webentities.operators.tokens import find_mentions, split_sentences
 from webentities.operators.treebank import split_treebank_sentences
 from webentities.plans import counts, tagging, tagging_sql, training
@@ -91,18 +91,26 @@ def test_labels_and_confidence_match_trying_every_sequence(spark, odd_dir):
     assert_same_rows(tagger.with_confidence(spark.createDataFrame(sentences, "no int, tokens array<string>")), expected)
 
 
-def test_local_normalisation_finds_the_likeliest_sequence_of_a_per_token_classifier():
+def test_the_training_gradient_is_the_slope_of_the_likelihood_over_every_sequence():
     generator = np.random.default_rng(5)
-    scores, transitions = generator.normal(size=(80, 3)), 3 * generator.normal(size=(3, 3))
-    chains = Chains(np.full(20, 4))
+    chain_nos = np.repeat(range(4), [3, 1, 4, 2])
+    token_rows, answers = generator.integers(3, 9, size=(10, 2)), generator.integers(3, size=10)
 
-    def log_probability(own, labels):
-        logits = own + np.vstack([np.zeros(3), transitions[list(labels[:-1])]])
-        return (logits[range(4), labels] - np.logaddexp.reduce(logits, axis=1)).sum()
+    def log_likelihood(weights):
+        def total(at, labels):
+            return sum(weights[rows, label].sum() for rows, label in zip(token_rows[at], labels)) + sum(
+                weights[move] for move in pairwise(labels)
+            )
 
-    best = chains.best_labels(chains.locally_normalised(scores, transitions), transitions)
-    for own, labels in zip(scores.reshape(20, 4, 3), best.reshape(20, 4)):
-        assert tuple(labels) == max(product(range(3), repeat=4), key=lambda other: log_probability(own, other))
+        return sum(
+            total(at, answers[at]) - np.logaddexp.reduce([total(at, one) for one in product(range(3), repeat=at.sum())])
+            for at in (chain_nos == no for no in range(4))
+        )
+
+    start, batch = generator.normal(size=(9, 3)), LabelledBatch(token_rows, answers, chain_nos, 3)
+    steps = 1e-6 * np.eye(start.size).reshape(-1, *start.shape)
+    slopes = np.array([log_likelihood(start + step) - log_likelihood(start - step) for step in steps]) / 2e-6
+    assert batch.gradient(start) == pytest.approx(slopes.reshape(start.shape)[batch.rows], abs=1e-6)
 
 
 def test_a_missing_tagger_is_named(spark, odd_dir, tmp_path):
@@ -177,6 +185,26 @@ def test_trained_tagger_beats_memorising_words_on_held_out_text(spark, larger_di
     assert_same_rows(label_words(blind, by_joins).drop("answer"), [(*row[:4], row[5]) for row in rows])
 
 
+def test_shards_mix_into_a_good_tagger_however_the_rows_lie(spark, larger_dir):
+    words, settings = load(spark, larger_dir, "labeled_tokens"), TrainingSettings(shard_tokens=3000, batch_tokens=300)
+    train, held_out = words.where("subset = 'train'"), words.where("subset = 'devtest'")
+    tagger = train_tagger(train, None, settings)
+    assert f1_score(rows_of(label_words(held_out, tagger).select("answer", "label"))) > 0.8
+    assert_same_rows(train_tagger(train.repartition(5, "word"), None, settings).weights, rows_of(tagger.weights))
+
+
+def test_a_sentence_longer_than_a_shard_is_learned_to_its_end(spark):
+    words = spark.range(4000).selectExpr(
+        "0L AS doc_id",
+        "0 AS sent_no",
+        "int(id) AS tok_no",
+        "concat('w', id div 40) AS word",
+        "if(id div 40 % 3 = 0, 'DATE', 'O') AS answer",
+    )
+    tagger = train_tagger(words, None, TrainingSettings(shard_tokens=500, min_weight=0))
+    assert tagger.weights.where("feature LIKE 'word=%'").count() == 2 * 100
+
+
 def test_training_copes_with_odd_rows(spark, odd_dir):
     labels = [row.label for row in training.tagger_training(spark, odd_dir).collect()]
     assert len(labels) == sum(row["subset"] == "devtest" for row in table_rows(odd_dir, "labeled_tokens"))

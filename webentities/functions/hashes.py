@@ -32,12 +32,13 @@ def pair_hash(first: Column, second: Column) -> Column:
 
 
 def _unsigned_string_hash(text: Column) -> Column:
-    code_units = F.regexp_extract_all(F.hex(F.encode(text, "UTF-16BE")), F.lit("...."), 0)
-    return F.aggregate(
-        code_units,
-        F.lit(0).cast("long"),
-        lambda state, unit: (state * 31 + F.conv(unit, 16, 10).cast("long")).bitwiseAND(_MASK),
-    )
+    def step(state: Column, character: Column) -> Column:
+        code = F.ascii(character)
+        # A character beyond 16 bits counts as its two UTF-16 surrogates.
+        high, low = 0xD800 + F.shiftright(code - 0x10000, 10), 0xDC00 + code.bitwiseAND(0x3FF)
+        return F.when(code < 0x10000, state * 31 + code).otherwise((state * 31 + high) * 31 + low).bitwiseAND(_MASK)
+
+    return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), step)
 
 
 def _mix(state: Column, block: Column) -> Column:

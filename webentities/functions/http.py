@@ -11,6 +11,7 @@ from webentities.functions.evaluation import bind
 
 _LATIN_1 = "ISO-8859-1"
 _CRLF = "\r\n"
+_EMPTY_LINE = "\n\r\n"
 
 STATUS_LINE = r"\A(HTTP/[0-9]\.[0-9]) ([0-9]{3})(?: ([^\n]*?))?\r?\n"
 REQUEST_LINE = r"\A([A-Z]++) ([^ \n]++) (HTTP/[0-9]\.[0-9])\r?\n"
@@ -25,8 +26,10 @@ _CHUNK_SIZE = r"(?s)\A0*([0-9A-Fa-f]{1,8})(?:;.*)?\z"
 
 def message_head(message: Column, first_line: str) -> Column:
     """The text up to and including the first empty line; null unless it is a well-formed head."""
-    head = F.regexp_extract_all(F.decode(message, _LATIN_1), F.lit(first_line + _HEADER_BLOCK), 0)
-    return F.get(head, 0)
+    # No head reaches past an empty line, so the payload behind one needn't be decoded.
+    before_empty_line = F.substring_index(message.cast("string"), _EMPTY_LINE, 1)
+    opening = F.substr(message, F.lit(1), F.octet_length(before_empty_line) + len(_EMPTY_LINE))
+    return F.get(F.regexp_extract_all(F.decode(opening, _LATIN_1), F.lit(first_line + _HEADER_BLOCK), 0), 0)
 
 
 def after_head(message: Column, head: Column) -> Column:

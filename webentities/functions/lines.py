@@ -17,23 +17,24 @@ MISSING_HOST = "null"
 
 def site_count_line() -> Column:
     """``((host,(token,label)),n)``"""
-    return _tuple(_tuple(F.coalesce("host", F.lit(MISSING_HOST)), _entity()), F.col("n"))
+    return _line("(({},({},{})),{})", F.coalesce("host", F.lit(MISSING_HOST)), "token", "label", _text("n"))
 
 
 def global_count_line() -> Column:
     """``((token,label),n)``"""
-    return _tuple(_entity(), F.col("n"))
+    return _line("(({},{}),{})", "token", "label", _text("n"))
 
 
 def prediction_line() -> Column:
     """``((token,label),host,prediction)``"""
-    return _tuple(_entity(), F.col("host"), F.col("prediction"))
+    return _line("(({},{}),{},{})", "token", "label", "host", _text("prediction"))
 
 
-def _entity() -> Column:
-    return _tuple(F.col("token"), F.col("label"))
+def _line(layout: str, *fields: Column | str) -> Column:
+    """``layout`` with a field for each ``{}``. Unlike ``format_string`` it isn't parsed for every row."""
+    opening, *fillers = map(F.lit, layout.split("{}"))
+    return F.concat(opening, *(part for pair in zip(fields, fillers, strict=True) for part in pair))
 
 
-def _tuple(*parts: Column) -> Column:
-    inner = F.concat_ws(",", *(part.cast("string") for part in parts))
-    return F.concat(F.lit("("), inner, F.lit(")"))
+def _text(number: str) -> Column:
+    return F.col(number).cast("string")

@@ -90,8 +90,7 @@ class RatingMatrix:
     def _fit_by_aggregates(self, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
         draws = (F.xxhash64("entity_id", F.lit(settings.seed), F.lit(at)) / 2.0**63 for at in range(settings.rank))
         start = self.index.entities.select("entity_id", F.array(*draws).alias("features"))
-        cells = materialise(self.cells, "cells")
-        return least_squares.alternate(cells, ["host_id"], ["entity_id"], start, settings)
+        return least_squares.alternate(self.cells, ["host_id"], ["entity_id"], start, settings)
 
 
 def fit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> AffinityModel:

@@ -1,8 +1,8 @@
-"""The join that all operators use where one key may hold a large share of the rows."""
+"""Keeping tasks evenly loaded: a join for hot keys, and a shuffle for rows that cost much work."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,3 +19,17 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     """
     unpartitioned = table.select(F.inline(F.array(F.struct(*table.columns))))
     return rows.join(unpartitioned, list(keys), how)
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle by ``keys`` into all of the session's shuffle partitions.
+
+    Adaptive execution merges partitions by their bytes, which leaves cores idle where small rows
+    stand for much work. It respects a partition count that is spelled out.
+    """
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of shuffle partitions in the session of a DataFrame."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

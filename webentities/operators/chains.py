@@ -48,23 +48,24 @@ class Chains:
 
     def marginals(self, scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
         """Each token's probability of each label, where a sequence weighs ``exp(total)``."""
-        own = self._by_position(scores)
-        forward, backward = own.copy(), np.zeros_like(own)
+        forward, backward = self._forward_backward(scores, transitions)
+        return _softmax(forward + backward - scores.T).T
+
+    def expectations(self, scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The :meth:`marginals`, and how often each transition is expected in all sentences together."""
+        forward, backward = self._forward_backward(scores, transitions)
+        pairs = forward[:, None, ~self.is_last] + transitions[:, :, None] + backward[None, :, ~self.is_first]
+        moves = _softmax(np.concatenate(pairs)).sum(axis=1).reshape(transitions.shape)
+        return _softmax(forward + backward - scores.T).T, moves
+
+    def _forward_backward(self, scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By label and token, the log weight of all sequences up to the token, and of all from it on."""
+        forward, backward = self._by_position(scores), self._by_position(scores)
         for before, after in self._steps:
             forward[:, after] += _passed_on(forward[:, before], transitions)
         for before, after in reversed(self._steps):
-            backward[:, before] = _passed_on(own[:, after] + backward[:, after], transitions.T)
-        joint = forward + backward
-        return np.exp(joint - _log_sum_exp(joint)).T[self._slots]
-
-    def locally_normalised(self, scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-        """Scores whose totals are the log-probabilities of a per-token classifier.
-
-        A token's normaliser depends on the label before it, so it is charged to that label.
-        """
-        normalisers = _log_sum_exp(scores.T[:, :, None] + transitions.T[:, None, :])
-        normalisers[self.is_first] = 0
-        return scores - np.roll(normalisers, -1, axis=0)
+            backward[:, before] += _passed_on(backward[:, after], transitions.T)
+        return forward[:, self._slots], backward[:, self._slots]
 
     def _by_position(self, scores: np.ndarray) -> np.ndarray:
         regrouped = np.empty_like(scores)
@@ -77,6 +78,11 @@ def _passed_on(totals: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     return _log_sum_exp((totals - totals.max(axis=0))[:, None, :] + transitions[:, :, None])
 
 
+def _softmax(values: np.ndarray) -> np.ndarray:
+    odds = np.exp(values - values.max(axis=0))
+    return odds / odds.sum(axis=0)
+
+
 def _log_sum_exp(values: np.ndarray) -> np.ndarray:
     highest = values.max(axis=0)
     return highest + np.log(np.exp(values - highest).sum(axis=0))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webentities.operators.counts import ENTITY
-from webentities.operators.joins import look_up
+from webentities.operators.balance import look_up, spread
 from webentities.operators.ranking import top_per_group
 from webentities.sources.workspace import materialise
 
@@ -91,9 +91,7 @@ def _split_tiles(members: DataFrame, tile_size: int) -> DataFrame:
 
     tile = ["capture_id", "row", "column"]
     grid = side("rows", "row", "column").join(side("columns", "column", "row"), tile)
-    # Tiles are few bytes for much work, so a fixed count keeps Spark from merging their tasks.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return grid.repartition(tasks, *tile).select("rows", "columns", F.lit(1).alias("copies"))
+    return spread(grid, *tile).select("rows", "columns", F.lit(1).alias("copies"))
 
 
 def _count_meetings(tiles: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webentities.operators.joins import look_up
+from webentities.operators.balance import look_up
 from webentities.operators.ranking import number_rows, top_per_group
 
 SITE = ("host",)
@@ -54,6 +54,19 @@ def counts_by_source(sources: Mapping[str, DataFrame]) -> DataFrame:
     return mentions.groupBy(*SITE_ENTITY).agg(*shares, F.count("*").alias("n"))
 
 
+def first_mentions(mentions: DataFrame, known: DataFrame) -> DataFrame:
+    """The mention that was loaded first, for each entity that is not yet ``known``.
+
+    Among those loaded together, the first by ``capture_id``, ``sent_no`` and ``tok_no`` wins.
+    Spark sorts its input to compare whole rows, so plain timestamps narrow them down beforehand.
+    """
+    first_loads = mentions.groupBy(*ENTITY).agg(F.min("loaded_at").alias("loaded_at"))
+    new = first_loads.join(known.select(*ENTITY), list(ENTITY), "left_anti")
+    candidates = look_up(mentions, new, new.columns, "left_semi")
+    first = F.min(F.struct("capture_id", "sent_no", "tok_no", "host")).alias("first")
+    return candidates.groupBy(*new.columns).agg(first).select(*new.columns, "first.*")
+
+
 def top_entities(ratings: DataFrame, k: int) -> DataFrame:
     """The ``k`` entities that each site mentions most."""
     top = top_per_group(ratings, SITE, [F.desc("n"), *ENTITY], k)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webentities.functions.tokens import lexicon_form, prefixes, suffixes, word_shape
-from webentities.operators.joins import look_up
+from webentities.operators.balance import look_up, spread
 from webentities.operators.ranking import number_rows
 from webentities.sources.workspace import materialise
 
@@ -36,6 +36,10 @@ class Template(NamedTuple):
     view: str
     size: int = 0
 
+    def feature(self, value: Column) -> Column:
+        """The name of this family's feature for a value of its view."""
+        return F.concat(F.lit(f"{self.name}="), value)
+
 
 BASIC_TEMPLATES = (
     Template("word", 0, "word"),
@@ -94,7 +98,7 @@ def context_features(words: DataFrame) -> DataFrame:
     right = {f"right{distance}": _shifted(word, distance) for distance in distances}
     n_left, n_right = (sum(F.col(name).isNotNull().cast("int") for name in side) for side in (left, right))
     # The features are far larger than the word, so they are made after the window's shuffle.
-    return words.withColumns(left | right).select(
+    return spread(words, *SENTENCE).withColumns(left | right).select(
         *SENTENCE,
         "tok_no",
         F.col("left1").alias("prev_word"),
@@ -119,32 +123,35 @@ def cluster_features(words: DataFrame, clusters: DataFrame) -> DataFrame:
     )
 
 
-def training_examples(
-    words: DataFrame, templates: Sequence[Template], clusters: DataFrame | None = None
-) -> DataFrame:
-    """The ``features`` and ``answer`` of each token that has an answer.
+def training_examples(words: DataFrame, templates: Sequence[Template], sentence: Sequence[str] = SENTENCE) -> DataFrame:
+    """The tokens that have an ``answer``, with their ``previous_answer`` and their ``features``.
 
-    Tokens without one still serve as neighbours, but give no ``from=`` feature.
+    Those are the bias and one per template, null where it needs a neighbour that the token lacks.
+    Tokens without an answer still serve as neighbours.
     """
-    features = F.array(
-        F.lit(BIAS),
-        F.concat(F.lit(TRANSITION), _shifted(F.col("answer"), -1)),
-        *(F.concat(F.lit(f"{t.name}="), _shifted(view_of_word(t), t.offset)) for t in templates),
+    views = {template: f"{template.view}{template.size}" for template in templates}
+    viewed = words.withColumns({name: view_of_word(template) for template, name in views.items()})
+    features = (template.feature(_shifted(F.col(name), template.offset, sentence)) for template, name in views.items())
+    examples = viewed.select(
+        *sentence,
+        "tok_no",
+        "answer",
+        _shifted(F.col("answer"), -1, sentence).alias("previous_answer"),
+        F.array(F.lit(BIAS), *features).alias("features"),
     )
-    # Shuffled here rather than by the window, so that words travel instead of their many features.
-    sentences = with_clusters(words, clusters).repartition(*SENTENCE)
-    examples = sentences.select(F.array_compact(features).alias("features"), "answer")
     return examples.where(F.col("answer").isNotNull())
 
 
-def feature_index(examples: DataFrame) -> DataFrame:
+def feature_index(words: DataFrame, templates: Sequence[Template] = BASIC_TEMPLATES) -> DataFrame:
     """How often each ``feature`` occurs with each ``label``, and its ``feature_no`` in name order."""
-    pairs = examples.select(F.explode_outer("features").alias("feature"), F.col("answer").alias("label"))
+    examples = training_examples(spread(words, *SENTENCE), templates)
+    features = F.array_append("features", F.concat(F.lit(TRANSITION), "previous_answer"))
+    pairs = examples.select(F.explode_outer(features).alias("feature"), F.col("answer").alias("label")).dropna()
     counts = materialise(pairs.groupBy("feature", "label").agg(F.count("*").alias("n")), "features")
     numbers = number_rows(counts.select("feature").distinct(), ["feature"], "feature_no")
     return look_up(counts, numbers.rows, ["feature"])
 
 
-def _shifted(value: Column, offset: int) -> Column:
+def _shifted(value: Column, offset: int, sentence: Sequence[str] = SENTENCE) -> Column:
     """``value`` of the token ``offset`` places on in the same sentence."""
-    return F.lead(value, offset).over(Window.partitionBy(*SENTENCE).orderBy("tok_no")) if offset else value
+    return F.lead(value, offset).over(Window.partitionBy(*sentence).orderBy("tok_no")) if offset else value

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webentities.operators.counts import ENTITY, SITE, SITE_ENTITY
-from webentities.operators.joins import look_up
+from webentities.operators.balance import look_up
 from webentities.sources.workspace import materialise
 
 

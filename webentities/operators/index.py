@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from webentities.functions.evaluation import once
 from webentities.functions.hashes import pair_hash, string_hash
 from webentities.operators.counts import ENTITY, SITE, SITE_ENTITY
-from webentities.operators.joins import look_up
+from webentities.operators.balance import look_up
 from webentities.operators.ranking import number_rows
 from webentities.session import side_by_side
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from webentities.functions.vectors import to_matrix, to_vectors
 from webentities.operators.counts import ENTITY, SITE
-from webentities.operators.joins import look_up
+from webentities.operators.balance import look_up
 from webentities.operators.model import AffinityModel, AlsSettings
 from webentities.sources.workspace import materialise
 
@@ -71,6 +71,8 @@ def alternate(
     def solved(rated: DataFrame, keys: Sequence[str]) -> DataFrame:
         return materialise(solve_vectors(rated, keys, settings).drop("n_ratings"), "vectors")
 
+    # Most entities have a few ratings. Lying together, they add up to one row before the shuffle.
+    ratings = materialise(ratings.orderBy(*entity, *site), "ratings")
     or_zeros = F.coalesce("features", F.array_repeat(F.lit(0.0), settings.rank))
     entities = start
     for _ in range(settings.iterations):

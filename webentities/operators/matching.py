@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from webentities.functions.evaluation import once
 from webentities.functions.vectors import norm, to_matrix
-from webentities.operators.joins import look_up
+from webentities.operators.balance import look_up, spread
 from webentities.operators.ranking import number_rows, top_per_group
 from webentities.sources.workspace import materialise
 
@@ -88,7 +88,7 @@ class Search:
             copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)))
             # Fresh names, as both sides may stem from one table.
             renamed = copied.toDF(*copied.columns)
-            return _spread(renamed, "cell", "row", "column").groupBy("cell", "row", "column")
+            return spread(renamed, "cell", "row", "column").groupBy("cell", "row", "column")
 
         tiles = tiled(queries, "row", "column").cogroup(tiled(items, "column", "row"))
         return tiles.applyInArrow(
@@ -109,7 +109,7 @@ class Search:
                 yield from self._best_in_tile(pa.table(batch), block.value).to_batches()
 
         # By a hash of the key: Spark would drop a shuffle by the key itself after a join on it.
-        return _spread(queries, F.xxhash64("key")).mapInArrow(search, _result_schema(queries, one_block))
+        return spread(queries, F.xxhash64("key")).mapInArrow(search, _result_schema(queries, one_block))
 
     def _later_visits(self, queries: DataFrame, found: DataFrame, blocks: DataFrame) -> DataFrame:
         """A row for each query and each block after the first that may hold a better item."""
@@ -178,11 +178,6 @@ def _skipped(queries: pa.Table, items: pa.Table) -> tuple[np.ndarray, np.ndarray
     return rows.to_numpy(), columns.drop_null().to_numpy()
 
 
-def _spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Vectors are few bytes for much work, so a fixed count keeps Spark from merging their tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def _result_schema(queries: DataFrame, items: DataFrame) -> StructType:
     return StructType(
         [

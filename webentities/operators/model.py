@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from webentities.functions.evaluation import reused
 from webentities.functions.vectors import dot
 from webentities.operators.counts import ENTITY, SITE
-from webentities.operators.joins import look_up
+from webentities.operators.balance import look_up
 
 RANK = 10
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webentities.operators.joins import look_up
+from webentities.operators.balance import look_up
 from webentities.operators.tokens import OUTSIDE, Tagger, token_rows
 
 CURRENCY_SIGNS = ("$", "€", "£")

@@ -1,40 +1,25 @@
-"""A linear-chain model that gives each sentence its best sequence of labels.
-
-Every feature depends on one word alone, so weights are summed per distinct word rather than per
-token. A word gets three rows of scores: for the token after it, for itself and for the one before.
+"""A linear-chain conditional random field that gives each sentence its best sequence of labels.
 
 A model of checked size is broadcast, and tagging needs no shuffle. A larger one stays a table:
 Spark joins it to the vocabulary and the vocabulary to the tokens. Both give the same labels.
 """
 
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webentities.functions.tokens import SHAPE_CLASSES
 from webentities.operators import features
-from webentities.operators.chains import Chains
-from webentities.operators.features import BASIC_TEMPLATES, BIAS, TRANSITION, UNKNOWN_CLUSTER, Template
-from webentities.operators.joins import look_up
+from webentities.operators.balance import look_up
+from webentities.operators.decoding import OFFSETS, Decoder, WeightTable, broadcast_scorer, joined_scorer
+from webentities.operators.features import BASIC_TEMPLATES, BIAS, TRANSITION, Template
 from webentities.operators.tokens import ENTITY_LABELS, OUTSIDE, gather_sentences, token_rows
 from webentities.sources.workspace import materialise
 
-WEIGHT_SCALE = 1000
-_OFFSETS = (-1, 0, +1)
-_RUN = re.compile(r"(.)\1+", re.DOTALL)
-
-# From the flat values of a batch to scores by (offset, word, label) and each token's word number.
-_Scorer = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
-
 
 @dataclass(frozen=True)
 class SequenceTagger:
@@ -45,8 +30,6 @@ class SequenceTagger:
         labels: The labels to choose from. Ties go to the alphabetically first.
         templates: The features that the weights belong to.
         clusters: The lexicon of ``word`` and ``cluster_no``, if the templates use one.
-        per_token: Whether the weights are those of a per-token classifier, as training gives
-            them, rather than of a random field over whole sentences.
         max_broadcast_rows: The size up to which weights and lexicon are each broadcast.
     """
 
@@ -54,7 +37,6 @@ class SequenceTagger:
     labels: Sequence[str] = (OUTSIDE, *ENTITY_LABELS)
     templates: Sequence[Template] = BASIC_TEMPLATES
     clusters: DataFrame | None = None
-    per_token: bool = False
     max_broadcast_rows: int = 1_000_000
 
     def __call__(self, sentences: DataFrame) -> DataFrame:
@@ -92,21 +74,21 @@ class SequenceTagger:
         weights, *lexicon = local = [table.limit(self.max_broadcast_rows + 1).toArrow() for table in tables]
         if max(map(len, local)) > self.max_broadcast_rows:
             return None
-        model = (*_WeightTable.of(weights, self._label_order), lexicon[0] if lexicon else None)
+        model = (*WeightTable.of(weights, self._label_order), lexicon[0] if lexicon else None)
         return self.weights.sparkSession.sparkContext.broadcast(model)
 
     @cached_property
-    def _decoder(self) -> "_Decoder":
+    def _decoder(self) -> Decoder:
         labels = self._label_order
         transitions = [TRANSITION + label for label in labels]
         if self._broadcast is None:
             shared = self._usable_weights.where(F.col("feature").isin(BIAS, *transitions))
-            table, score = _WeightTable.of(shared.toArrow(), labels), _joined_scorer(len(labels))
+            table, score = WeightTable.of(shared.toArrow(), labels), joined_scorer(len(labels))
         else:
             names, matrix, _ = self._broadcast.value
-            table, score = _WeightTable(names, matrix), _broadcast_scorer(self._broadcast, self.templates)
+            table, score = WeightTable(names, matrix), broadcast_scorer(self._broadcast, self.templates)
         bias = table.rows_for(pa.array([BIAS]))
-        return _Decoder(labels, score, bias, table.rows_for(pa.array(transitions)), self.per_token)
+        return Decoder(labels, score, bias, table.rows_for(pa.array(transitions)))
 
     def _with_word_scores(self, sentences: DataFrame) -> DataFrame:
         """Add ``word_scores`` by joins: for each token, its word's scores by offset and label."""
@@ -119,14 +101,14 @@ class SequenceTagger:
         roles = [
             F.struct(
                 F.lit(template.offset).alias("offset"),
-                F.concat(F.lit(f"{template.name}="), features.view_of_word(template)).alias("feature"),
+                template.feature(features.view_of_word(template)).alias("feature"),
             )
             for template in self.templates
         ]
         weighted = look_up(vocabulary.select("word", F.inline(F.array(*roles))), weights, ["feature"], "left")
         totals = [
             F.sum(F.when((F.col("offset") == offset) & (F.col("label") == label), F.col("weight")).otherwise(0))
-            for offset in _OFFSETS
+            for offset in OFFSETS
             for label in labels
         ]
         word_scores = weighted.groupBy("word").agg(F.array(*totals).alias("scores"))
@@ -134,106 +116,3 @@ class SequenceTagger:
         scored = look_up(words, word_scores, ["word"])
         gathered = gather_sentences(scored, ["sentence_id"], word_scores="scores")
         return stored.join(gathered, "sentence_id", "left")
-
-
-@dataclass(frozen=True)
-class _Decoder:
-    """What a task needs to label an Arrow batch of sentences."""
-
-    labels: Sequence[str]
-    score: _Scorer
-    bias: np.ndarray
-    transitions: np.ndarray
-    per_token: bool
-
-    def column(self, source: str, confidences: bool) -> Column:
-        def decode(batch: pa.Array) -> pa.Array:
-            return self._decode(batch, confidences)
-
-        schema = "labels array<string>" + (", confidences array<double>" if confidences else "")
-        return F.arrow_udf(decode, schema)(source)
-
-    def _decode(self, batch: pa.Array, confidences: bool) -> pa.Array:
-        lengths = batch.value_lengths().fill_null(0).to_numpy()
-        chains, natural_transitions = Chains(lengths), self.transitions / WEIGHT_SCALE
-        scores = _token_scores(chains, *self.score(batch.flatten())) + self.bias
-        if self.per_token:
-            scores = chains.locally_normalised(scores / WEIGHT_SCALE, natural_transitions) * WEIGHT_SCALE
-        best = chains.best_labels(scores, self.transitions)
-        fields = {"labels": pa.array(self.labels).take(best)}
-        if confidences:
-            marginals = chains.marginals(scores / WEIGHT_SCALE, natural_transitions)
-            fields["confidences"] = pa.array(marginals[np.arange(len(best)), best])
-        offsets = pa.array(np.append(0, np.cumsum(lengths)), pa.int32())
-        lists = [pa.ListArray.from_arrays(offsets, values) for values in fields.values()]
-        return pa.StructArray.from_arrays(lists, list(fields))
-
-
-class _WeightTable(NamedTuple):
-    """Weights as a matrix with a row per feature, and a last row of zeros for unknown ones."""
-
-    names: pa.Array
-    matrix: np.ndarray
-
-    @classmethod
-    def of(cls, weights: pa.Table, labels: Sequence[str]) -> "_WeightTable":
-        names = weights["feature"].combine_chunks().dictionary_encode()
-        label_nos = pc.index_in(weights["label"], pa.array(labels)).to_numpy()
-        matrix = np.zeros((len(names.dictionary) + 1, len(labels)))
-        matrix[names.indices.to_numpy(), label_nos] = weights["weight"].to_numpy()
-        return cls(names.dictionary, matrix)
-
-    def rows_for(self, wanted: pa.Array) -> np.ndarray:
-        return self.matrix[pc.index_in(wanted, self.names).fill_null(-1).to_numpy()]
-
-
-def _broadcast_scorer(shared: Broadcast, templates: Sequence[Template]) -> _Scorer:
-    def score(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        names, matrix, clusters = shared.value
-        words = tokens.dictionary_encode()
-        totals = np.zeros((len(_OFFSETS), len(words.dictionary), matrix.shape[1]))
-        views = {(t.view, t.size) for t in templates}
-        values = {view: _view_of_words(words.dictionary, *view, clusters) for view in views}
-        named = [pc.binary_join_element_wise(t.name, values[t.view, t.size], "=") for t in templates]
-        weights = _WeightTable(names, matrix).rows_for(pa.concat_arrays(named))
-        for template, share in zip(templates, np.split(weights, len(templates))):
-            totals[_OFFSETS.index(template.offset)] += share
-        return totals, words.indices.to_numpy()
-
-    return score
-
-
-def _joined_scorer(n_labels: int) -> _Scorer:
-    def score(word_scores: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        by_token = word_scores.flatten().to_numpy().reshape(-1, len(_OFFSETS), n_labels)
-        return by_token.swapaxes(0, 1).astype(float), np.arange(len(by_token))
-
-    return score
-
-
-def _view_of_words(words: pa.Array, view: str, size: int, lexicon: pa.Table | None) -> pa.Array:
-    """The Arrow counterpart of :func:`~webentities.operators.features.view_of_word`."""
-    if view == "prefix":
-        return pc.utf8_slice_codeunits(words, 0, size)
-    if view == "suffix":
-        return pc.utf8_slice_codeunits(words, -size)
-    if view == "shape":
-        for characters, symbol in SHAPE_CLASSES.items():
-            words = pc.replace_substring_regex(words, characters, symbol)
-        outlines = words.dictionary_encode()
-        shapes = [_RUN.sub(r"\1", outline) for outline in outlines.dictionary.to_pylist()]
-        return pa.array(shapes, pa.string()).take(outlines.indices)
-    if view == "cluster":
-        lowered = pa.array([word.lower() for word in words.to_pylist()], pa.string())
-        entry_nos = pc.index_in(pc.replace_substring_regex(lowered, "[0-8]", "9"), lexicon["word"])
-        clusters = lexicon["cluster_no"].combine_chunks().take(entry_nos)
-        return clusters.fill_null(UNKNOWN_CLUSTER).cast(pa.string())
-    return words
-
-
-def _token_scores(chains: Chains, word_scores: np.ndarray, word_nos: np.ndarray) -> np.ndarray:
-    """Each token's own scores plus what its neighbours in the sentence give it."""
-    as_previous, own, as_next = np.pad(word_scores, ((0, 0), (0, 1), (0, 0)))
-    previous = np.where(chains.is_first, -1, np.roll(word_nos, +1))
-    following = np.where(chains.is_last, -1, np.roll(word_nos, -1))
-    return own.take(word_nos, 0) + as_previous.take(previous, 0) + as_next.take(following, 0)

@@ -14,7 +14,7 @@ from webentities.functions.evaluation import bind
 from webentities.functions.vectors import norm, squared_distance, to_matrix, to_vectors
 from webentities.operators.model import RANK
 from webentities.operators.counts import ENTITY, SITE
-from webentities.operators.joins import look_up
+from webentities.operators.balance import look_up
 from webentities.operators.matching import Search, keyed
 from webentities.operators.ranking import top_per_group
 from webentities.sources.workspace import materialise

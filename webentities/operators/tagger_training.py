@@ -1,22 +1,36 @@
-"""Training a sequence tagger on hand-labelled tokens, and measuring one against them.
+"""Training a conditional random field on hand-labelled tokens, by parameter mixing.
+
+The sentences are dealt into shards of bounded size, and each shard fits weights of its own. An
+aggregate then averages every feature's weights over the shards that saw it (Mann et al., "Efficient
+Large-Scale Distributed Training of Conditional Maximum Entropy Models", NIPS 2009). The text is
+shuffled once and the model stays a table, so neither has to fit into any one machine.
 
 Labelled text has one row per token: ``doc_id``, ``sent_no``, ``tok_no``, ``word`` and ``answer``.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webentities.operators.features import RICH_TEMPLATES, SENTENCE, Template, training_examples
-from webentities.operators.sequence_tagger import WEIGHT_SCALE, SequenceTagger
-from webentities.operators.spans import merge_spans
-from webentities.operators.tokens import OUTSIDE, gather_sentences
+from webentities.functions.vectors import to_vectors
+from webentities.operators.balance import shuffle_partitions
+from webentities.operators.chains import Chains
+from webentities.operators.decoding import WEIGHT_SCALE
+from webentities.operators.features import (
+    RICH_TEMPLATES,
+    SENTENCE,
+    TRANSITION,
+    Template,
+    training_examples,
+    with_clusters,
+)
+from webentities.operators.sequence_tagger import SequenceTagger
 from webentities.sources.workspace import materialise
 
 # Decoding costs the square of the number of labels; more than these point to a wrong column.
@@ -29,123 +43,100 @@ class TrainingSettings:
 
     Attributes:
         templates: The features that describe a token.
-        prior_variance: That of the Gaussian prior on each weight.
-        iterations: The most steps that the quasi-Newton optimiser takes.
-        min_occurrences: How many tokens must have a feature for it to get weights.
-        model_features: The size of the model, which the optimiser holds in memory. If more
-            features qualify, the commonest get weights.
-        min_spread: A feature whose weights differ by less than this between the labels can
-            hardly change a decision, and is left out of the tagger.
+        shard_tokens: About how many tokens a task fits together.
+        batch_tokens: About how many of them make one step of gradient ascent.
+        epochs: How often a shard goes through its tokens.
+        learning_rate: The most that a step can change a weight.
+        min_weight: Smaller weights can hardly change a decision, and are left out of the tagger.
     """
 
     templates: Sequence[Template] = RICH_TEMPLATES
-    prior_variance: float = 1.0
-    iterations: int = 25
-    min_occurrences: int = 2
-    model_features: int = 1 << 18
-    min_spread: float = 0.05
+    shard_tokens: int = 16_000
+    batch_tokens: int = 1000
+    epochs: int = 5
+    learning_rate: float = 0.5
+    min_weight: float = 0.05
 
 
 def train_tagger(
     words: DataFrame, clusters: DataFrame | None, settings: TrainingSettings = TrainingSettings()
 ) -> SequenceTagger:
-    """Fit a maximum-entropy Markov model (McCallum, Freitag and Pereira, ICML 2000).
-
-    That is a logistic regression of each token's answer on its features and the answer before,
-    so the tokens are independent examples and Spark ML spreads them over the cluster.
-    """
-    examples = materialise(training_examples(words, settings.templates, clusters), "examples")
-    label_counts = dict(examples.groupBy("answer").count().take(MAX_LABELS + 1))
+    """Fit a tagger to the tokens that have an answer. The result doesn't depend on the cluster's size."""
+    label_counts = dict(words.dropna(subset="answer").groupBy("answer").count().take(MAX_LABELS + 1))
     if not 0 < len(label_counts) <= MAX_LABELS:
         raise ValueError(f"Training needs tokens with 1 to {MAX_LABELS} different answers.")
-    labels, n_examples = sorted(label_counts), sum(label_counts.values())
-
-    vectorizer = CountVectorizer(
-        inputCol="features",
-        outputCol="vector",
-        vocabSize=settings.model_features,
-        minDF=min(settings.min_occurrences, n_examples),
-        binary=True,
-    ).fit(examples)
-    label_no = F.array_position(F.lit(labels), F.col("answer")) - 1
-    vectors = materialise(vectorizer.transform(examples).select("vector", label_no.alias("label")), "vectors")
-    regression = LogisticRegression(
-        featuresCol="vector",
-        family="multinomial",
-        fitIntercept=False,
-        standardization=False,
-        regParam=1 / (settings.prior_variance * n_examples),
-        maxIter=settings.iterations,
-    ).fit(vectors)
-
-    coefficients = regression.coefficientMatrix.toArray()
-    coefficients = coefficients * (np.ptp(coefficients, axis=0) >= settings.min_spread)
-    weights = words.sparkSession.createDataFrame(_weight_rows(coefficients, vectorizer.vocabulary, labels))
-    return SequenceTagger(weights, labels, settings.templates, clusters, per_token=True)
-
-
-def label_words(words: DataFrame, tagger: SequenceTagger) -> DataFrame:
-    """Labelled text with the tagger's ``label`` beside each ``answer``, which it never sees."""
-    sentences = gather_sentences(words, SENTENCE, tokens="word", tok_no="tok_no", answer="answer")
-    labelled = tagger.with_labels(sentences).withColumnsRenamed({"tokens": "word", "labels": "label"})
-    return labelled.select(*SENTENCE, F.inline(F.arrays_zip("tok_no", "word", "answer", "label")))
-
-
-def label_scores(labelled: DataFrame) -> DataFrame:
-    """Precision, recall and F1 per entity label, over the tokens that have an answer."""
-    confusion = labelled.where(F.col("answer").isNotNull()).groupBy("answer", "label").count()
-    answer, predicted = F.col("answer"), F.col("predicted")
-    cells = confusion.withColumnRenamed("label", "predicted").withColumn(
-        "label", F.explode(F.array_distinct(F.array(answer, predicted)))
+    labels, n_shards = sorted(label_counts), math.ceil(sum(label_counts.values()) / settings.shard_tokens)
+    templates = [one for one in settings.templates if clusters is not None or one.view != "cluster"]
+
+    # Only a sentence that would overfill a shard is shared among several.
+    part = F.floor(F.col("tok_no") / settings.shard_tokens)
+    shard = F.pmod(F.xxhash64(*SENTENCE, part), n_shards).cast("int")
+    tasks = min(n_shards, shuffle_partitions(words))
+    dealt = with_clusters(words, clusters).withColumn("shard", shard).repartitionById(tasks, "shard")
+    shards = training_examples(dealt, templates, sentence=("shard", *SENTENCE)).groupBy("shard")
+    fitted = shards.applyInArrow(
+        lambda examples: _fit_shard(examples, labels, settings), "feature string, n bigint, weights array<float>"
     )
+    weights = materialise(_mixed(fitted, labels, settings.min_weight), "tagger-weights")
+    return SequenceTagger(weights, labels, templates, clusters)
 
-    def tokens_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
-    totals = cells.where(F.col("label") != OUTSIDE).groupBy("label").agg(
-        tokens_where(answer == F.col("label")).alias("n_answers"),
-        tokens_where(predicted == F.col("label")).alias("n_predicted"),
-        tokens_where(answer == predicted).alias("n_correct"),
-    )
-    return _with_ratios(totals)
-
-
-def span_scores(labelled: DataFrame) -> DataFrame:
-    """Like :func:`label_scores`, but of whole names: one is correct only with both of its ends right."""
-    known = labelled.where(F.col("answer").isNotNull()).withColumnsRenamed({"word": "token", "label": "prediction"})
-    sides = known.unpivot([*SENTENCE, "tok_no", "token"], ["answer", "prediction"], "side", "label")
-    mentions = materialise(sides.where(F.col("label") != OUTSIDE), "labelled-mentions")
-    spans = merge_spans(mentions, page=("doc_id", "side"))
-    is_answer = F.col("side") == "answer"
-    names = spans.groupBy(*SENTENCE, "first_tok_no", "n_tokens", "label").agg(
-        F.bool_or(is_answer).alias("is_answer"), F.bool_or(~is_answer).alias("is_predicted")
-    )
-    totals = names.groupBy("label").agg(
-        F.count_if("is_answer").alias("n_answers"),
-        F.count_if("is_predicted").alias("n_predicted"),
-        F.count_if(F.col("is_answer") & F.col("is_predicted")).alias("n_correct"),
-    )
-    return _with_ratios(totals)
+def _mixed(fitted: DataFrame, labels: Sequence[str], min_weight: float) -> DataFrame:
+    """The mean of the shards' weights, in which each counts as often as it saw the feature."""
+    n = F.col("n")
+    means = (F.try_divide(F.sum(n * F.col("weights")[no]), F.sum(n)) for no in range(len(labels)))
+    features = fitted.groupBy("feature").agg(F.map_from_arrays(F.lit(labels), F.array(*means)).alias("means"))
+    weights = features.select("feature", F.explode_outer("means").alias("label", "mean"))
+    scaled = F.rint(F.col("mean") * WEIGHT_SCALE).cast("int")
+    return weights.where(F.abs("mean") >= min_weight).select("feature", "label", scaled.alias("weight"))
 
 
-def _with_ratios(totals: DataFrame) -> DataFrame:
-    return totals.withColumns(
-        {
-            "precision_score": F.try_divide("n_correct", "n_predicted"),
-            "recall_score": F.try_divide("n_correct", "n_answers"),
-            "f1": F.try_divide(2 * F.col("n_correct"), F.col("n_answers") + F.col("n_predicted")),
-        }
-    )
+def _fit_shard(examples: pa.Table, labels: Sequence[str], settings: TrainingSettings) -> pa.Table:
+    """Raise the likelihood of a shard's answers with AdaGrad (Duchi, Hazan and Singer, JMLR 2011).
 
+    The weights have a row for each transition, then one of zeros for absent features, then one
+    for each feature that the shard has.
+    """
+    examples = examples.sort_by([(name, "ascending") for name in (*SENTENCE, "tok_no")])
+    features = pc.list_flatten(examples["features"]).combine_chunks().dictionary_encode()
+    names = pa.concat_arrays([pa.array([*(TRANSITION + label for label in labels), None]), features.dictionary])
+    absent = len(labels)
+    rows = absent + 1 + features.indices.fill_null(-1).to_numpy().reshape(len(examples), -1)
+    answers = pc.index_in(examples["answer"], pa.array(labels)).to_numpy()
+
+    # A missing answer ends a chain of labels just as the end of a sentence does.
+    chain_nos = examples["previous_answer"].is_null().to_numpy().cumsum()
+    batch_nos = chain_nos % math.ceil(len(examples) / settings.batch_tokens)
+    members = (batch_nos == no for no in np.unique(batch_nos))
+    batches = [LabelledBatch(rows[at], answers[at], chain_nos[at], len(labels)) for at in members]
+
+    weights, squares = np.zeros((len(names), len(labels))), np.ones((len(names), len(labels)))
+    for batch in batches * settings.epochs:
+        gradient = batch.gradient(weights)
+        squares[batch.rows] += gradient**2
+        weights[batch.rows] += settings.learning_rate * gradient / np.sqrt(squares[batch.rows])
+        weights[absent] = 0
+    n = np.bincount(np.append(answers, rows), minlength=len(names))
+    return pa.table({"feature": names, "n": n, "weights": to_vectors(weights.astype(np.float32))}).drop_null()
+
+
+class LabelledBatch:
+    """Chains of tokens with known labels. ``rows`` are the rows of the weights that they depend on.
+
+    ``token_rows`` names the rows of each token's features. The first ``n_labels`` rows hold the transitions.
+    """
 
-def _weight_rows(coefficients: np.ndarray, features: Sequence[str], labels: Sequence[str]) -> pa.Table:
-    """A matrix with a row per label and a column per feature, as a table of its non-zero weights."""
-    matrix = np.rint(coefficients * WEIGHT_SCALE).astype(np.int32)
-    label_nos, feature_nos = matrix.nonzero()
-    return pa.table(
-        {
-            "feature": pa.array(features).take(feature_nos),
-            "label": pa.array(labels).take(label_nos),
-            "weight": matrix[label_nos, feature_nos],
-        }
-    )
+    def __init__(self, token_rows: np.ndarray, answers: np.ndarray, chain_nos: np.ndarray, n_labels: int):
+        self._chains = Chains(np.unique_counts(chain_nos).counts)
+        self._token_rows = token_rows
+        feature_rows, self._places = np.unique_inverse(token_rows)
+        self.rows = np.append(np.arange(n_labels), feature_rows)
+        self._labels = np.eye(n_labels)[answers]
+        self._moves = self._labels[~self._chains.is_last].T @ self._labels[~self._chains.is_first]
+
+    def gradient(self, weights: np.ndarray) -> np.ndarray:
+        """The slope of the log-likelihood in ``weights[rows]``: what is observed less what is expected."""
+        labels, moves = self._chains.expectations(weights[self._token_rows].sum(axis=1), weights[: len(self._moves)])
+        errors = np.repeat((self._labels - labels).T, self._places.shape[1], axis=1)
+        by_feature = np.stack([np.bincount(self._places.ravel(), of_label) for of_label in errors], axis=1)
+        return np.vstack([self._moves - moves, by_feature])

@@ -19,7 +19,7 @@ from webentities.operators import responses
 from webentities.operators.model import AlsSettings
 from webentities.operators.content import main_text_column
 from webentities.operators.counts import ENTITY, SITE_ENTITY, site_counts, with_site
-from webentities.operators.joins import look_up
+from webentities.operators.balance import look_up
 from webentities.operators.tokens import OUTSIDE, Tagger, find_mentions, split_sentences
 from webentities.plans.outputs import RunOutput, logger, phase
 from webentities.session import side_by_side

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from webentities.operators import features
 from webentities.operators.sequence_tagger import SequenceTagger
-from webentities.operators.tagger_training import label_scores, label_words, span_scores, train_tagger
+from webentities.operators.tagger_scores import label_scores, label_words, span_scores
+from webentities.operators.tagger_training import train_tagger
 from webentities.sources.filesystem import join
 from webentities.sources.sinks import write_table
 from webentities.sources.tables import load
@@ -25,9 +26,8 @@ def token_cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tagger_feature_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every feature of the training text, numbered and counted per label."""
-    examples = features.training_examples(_words(spark, data_dir, "train"), features.BASIC_TEMPLATES)
     path = join(output or new_folder(spark, "training"), "feature-index")
-    return write_table(features.feature_index(examples), path)
+    return write_table(features.feature_index(_words(spark, data_dir, "train")), path)
 
 
 def train_and_save_tagger(spark: SparkSession, data_dir: str, folder: str) -> str:

@@ -32,7 +32,6 @@ def save_tagger(tagger: SequenceTagger, folder: str) -> str:
         "labels": list(tagger.labels),
         "templates": [template._asdict() for template in tagger.templates],
         "has_clusters": tagger.clusters is not None,
-        "per_token": tagger.per_token,
     }
     write_text(tagger.weights.sparkSession, join(folder, _DESCRIPTION), json.dumps(description))
     return folder
@@ -50,7 +49,6 @@ def load_tagger(spark: SparkSession, folder: str) -> SequenceTagger:
         labels=description["labels"],
         templates=[Template(**template) for template in description["templates"]],
         clusters=table(_CLUSTERS) if description["has_clusters"] else None,
-        per_token=description["per_token"],
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from webentities.functions.times import utc_date
 from webentities.operators.model import AffinityModel
-from webentities.operators.counts import ENTITY, SITE_ENTITY
+from webentities.operators.counts import ENTITY, SITE_ENTITY, first_mentions
 from webentities.sources.batches import BatchLog, UpsertTable
 from webentities.sources.filesystem import join
 from webentities.streaming.job import StreamJob
@@ -115,10 +115,7 @@ class FirstSightings(StreamJob):
         log, name = self._log(), f"batch-{batch_id}"
         if name in log:
             return
-        earliest = F.min(F.struct("loaded_at", "capture_id", "sent_no", "tok_no", "host"))
-        firsts = mentions.groupBy(*ENTITY).agg(earliest.alias("first"))
-        unseen = firsts.join(self.result(), list(ENTITY), "left_anti")
-        sightings = unseen.select(*ENTITY, "first.loaded_at", "first.capture_id", "first.host")
+        sightings = first_mentions(mentions, known=self.result()).select(*ENTITY, "loaded_at", "capture_id", "host")
         with log.append(name) as folder:
             sightings.write.parquet(join(folder, "sightings"))
 

@@ -220,7 +220,7 @@ def _mentions(dice: random.Random, hosts: list, entities: list[tuple]) -> list[t
     ]
     # A chain of sites that only their neighbours link, and a site on its own.
     chain = dice.sample(range(12), 12)
-    captures += [(f"link{site}.test", [(f"L{at}", "PERSON"), (f"L{at + 1}", "PERSON")]) for at, site in enumerate(chain)]
+    captures += [(f"link{no}.test", [(f"L{at}", "PERSON"), (f"L{at + 1}", "PERSON")]) for at, no in enumerate(chain)]
     captures += [("alone.test", [("a:b", "TIME"), ("a", "b:TIME")]), (None, [("Nowhere", "PERSON")])]
     rows = []
     for capture_id, (host, named) in enumerate(captures):

@@ -4,7 +4,8 @@ import gzip
 import hashlib
 import io
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from contextlib import suppress
 
 import pytest
@@ -14,7 +15,9 @@ from tests.support import assert_same_rows, final_plan, gzip_members, rows_of, t
 from webentities.plans import archives
 from webentities.sources.archives import Archives, list_files, unpack_files
 from webentities.sources.pieces import Pieces, piece_records
+from webentities.sources.tables import load
 from webentities.sources.warc import DamagedArchive, read_records
+from webentities.sources.warc_source import WarcDataSource
 
 
 def read_all(content):
@@ -99,6 +102,32 @@ def test_prefix_recursion_and_record_type_can_be_chosen(spark, tmp_path):
     assert_same_rows(found.records("response").select("file_path", "record_no"), [("own-1", 1), ("deep/own-2", 1)])
 
 
+def test_the_data_source_gives_the_records_that_the_jobs_read(spark, odd_dir, tmp_path):
+    folder = unpack_files(load(spark, odd_dir, "archive_files"), str(tmp_path / "crawl"))
+    spark.dataSource.register(WarcDataSource)
+    assert_same_rows(spark.read.format("warc").load(folder), rows_of(Archives.find(spark, folder).records()))
+
+    reader = spark.read.format("warc").schema("record_no bigint, file_path string")
+    nested = reader.load(f"file://{folder}", pathGlobFilter="CC-in*", recursiveFileLookup=True, recordType="response")
+    expected = rows_of(Archives.find(spark, folder, "CC-in", recursive=True).records("response").select(nested.columns))
+    assert expected
+    assert_same_rows(nested, expected)
+    assert spark.read.format("warc").load(folder, pathGlobFilter="absent*").isEmpty()
+
+
+def test_content_profile(spark, data_dir):
+    kinds = defaultdict(list)
+    for file in input_files(data_dir):
+        for headers, body in brute_force.archive_records(file["content"])[0]:
+            record_type, media_type = headers.get("WARC-Type"), None
+            if record_type == "response" and (response := brute_force.parse_response(body)):
+                media_type = re.split("[; \t]", brute_force.first_header(response[1], "content-type") or "")[0] or None
+            html = brute_force.page_html(record_type, headers.get("WARC-Target-URI"), body)
+            kinds[record_type, media_type].append((1, len(body), html is not None))
+    expected = [(*kind, *map(sum, zip(*records))) for kind, records in kinds.items()]
+    assert_same_rows(archives.archive_content_profile(spark, data_dir), expected)
+
+
 def test_the_records_of_an_outsize_file_are_shared_among_tasks(spark, tmp_path):
     (tmp_path / "CC-large").write_bytes(warc_record("response", "//a", b"x") * 2000)
     for no in range(20):

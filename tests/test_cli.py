@@ -55,6 +55,19 @@ def test_a_table_job_writes_where_it_is_told(odd_dir, tmp_path, capsys):
     assert "line_text" in capsys.readouterr().out
 
 
+def test_a_table_job_takes_parameters_and_saves_other_formats(spark, odd_dir, tmp_path):
+    cli.main(["run", "top_sites_per_entity", odd_dir, "--set", "k=2", "--save", f"{tmp_path}/top", "--format", "json"])
+    assert_same_rows(spark.read.json(f"{tmp_path}/top").select("place").distinct(), [(1,), (2,)])
+
+
+def test_a_stream_job_takes_the_files_that_have_landed(spark, odd_dir, tmp_path):
+    mentions = load(spark, odd_dir, "entity_mentions")
+    mentions.write.parquet(f"{tmp_path}/inbox/first")
+    places = [f"{tmp_path}/inbox", f"{tmp_path}/job", "--model", odd_dir]
+    cli.main(["stream", "page_affinity", *places, "--once", "--save", f"{tmp_path}/scores"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/scores").groupBy().sum("n_mentions"), [(mentions.count(),)])
+
+
 def test_a_failure_ends_the_process_with_an_error(tmp_path):
     command = [sys.executable, "-m", "webentities", "count", str(tmp_path)]
     root = str(Path(cli.__file__).parent.parent)

@@ -40,7 +40,7 @@ def test_runs_in_one_second_keep_their_own_folders_and_read_back(spark, odd_dir,
     unreadable = [row for row in written if row[1] == "" or not row[3].isalpha()]
     lines = history.read_count_lines(spark, str(tmp_path))
     assert_same_rows(parse_count_lines(lines), [row for row in written if row not in unreadable])
-    set_aside = [(f"count-per-site{run}", f"(({host},({token},{label})),{n})") for run, host, token, label, n in unreadable]
+    set_aside = [(f"count-per-site{run}", "(({},({},{})),{})".format(*count)) for run, *count in unreadable]
     assert_same_rows(invalid_count_lines(lines), set_aside)
 
 
@@ -79,7 +79,7 @@ def test_cooccurrence_is_exact_when_captures_count_as_long(spark, odd_dir, tile_
 def test_giant_captures_count_without_their_pairs_being_listed(spark):
     """Two captures name all 60,000 entities, which would make 3.6 billion pairs."""
     captures = F.explode(F.array(F.lit(-1), F.lit(-2), F.floor(F.col("id") / 2))).alias("capture_id")
-    mentions = spark.range(60_000).select(captures, F.col("id").cast("string").alias("token"), F.lit("X").alias("label"))
+    mentions = spark.range(60_000).select(captures, F.expr("string(id) AS token"), F.lit("X").alias("label"))
     assert rows_of(cooccurring_entities(mentions, 3).groupBy("n_captures", "jaccard").count()) == [(3, 1.0, 30_000)]
 
 

@@ -1,5 +1,7 @@
 """The crawl job from archives to predictions, its restarts and its incremental form."""
 
+import gzip
+import json
 import logging
 import os
 from collections import defaultdict
@@ -10,8 +12,10 @@ from pathlib import Path
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, saved_lines, table_rows
-from webentities.plans import archives, crawl
+from tests.odd_tables import SUNDAY_NIGHT, write_table
+from tests.support import assert_same_rows, html_response, rows_of, saved_lines, table_rows, warc_record
+from webentities.operators.reading import NEWS
+from webentities.plans import archives, crawl, profiles
 from webentities.plans.crawl import CrawlSettings, MentionCheckpoint
 from webentities.plans.tagging import publish_tagger
 
@@ -86,6 +90,48 @@ def test_stage_metrics_name_each_phase(spark, data_dir, caplog):
     assert [message.split()[1] for message in caplog.messages] == ["listing", "extracting", "tagging", "counting"]
 
 
+def test_reading_pages_as_news_inflates_them_drops_comments_and_splits_contractions(spark, tmp_path):
+    # A made-up compressed page in a legacy charset, with a reader's comment below its article.
+    filler = "and so on " * 25
+    page = f"<meta charset=windows-1252><p>Zoé’s dog {filler}<h2>3 comments</h2><p>Ada {filler}".encode("cp1252")
+    bodies = [html_response(gzip.compress(page), extra="Content-Encoding: gzip\r\n"), html_response(page)]
+    content = b"".join(warc_record("response", "http://a.test/", body) for body in bodies)
+    write_table(tmp_path, "archive_files", [("CC-1", SUNDAY_NIGHT, content)])
+    write_table(tmp_path, "tagger_weights", [("bias", "O", 1), ("word=Zoé", "PERSON", 5), ("word=Ada", "PERSON", 5)])
+    assert rows_of(archives.crawl_to_article_counts(spark, str(tmp_path))) == [("a.test", "Zoé", "PERSON", 2)]
+
+    # Each reading of one crawl keeps a checkpoint of its own.
+    settings = archives.restore_crawl(spark, str(tmp_path))
+    assert rows_of(MentionCheckpoint(spark, settings).mentions().select("token")) == [("Ada",)]
+    assert MentionCheckpoint(spark, replace(settings, reading=NEWS)).log.committed() == []
+
+
+def test_reading_pages_as_news_finds_most_of_the_same_entities(spark, sample_dir):
+    plain = {row[:3] for row in crawl_counts(sample_dir)}
+    as_news = {row[:3] for row in rows_of(archives.crawl_to_article_counts(spark, sample_dir))}
+    assert len(plain & as_news) > 0.7 * len(plain | as_news)
+
+
+def test_phase_costs_count_each_task_once_although_its_stage_is_retried(spark, tmp_path):
+    def stage(no, **properties):
+        return {"Event": "SparkListenerStageSubmitted", "Stage Info": {"Stage ID": no}, "Properties": properties}
+
+    def task(stage_no, start, end, failed=False):
+        metrics = {"Disk Bytes Spilled": 1, "Shuffle Write Metrics": {"Shuffle Bytes Written": 10}}
+        info = {"Launch Time": start, "Finish Time": end, "Failed": failed}
+        ended = {"Event": "SparkListenerTaskEnd", "Stage ID": stage_no, "Task Info": info}
+        return ended if failed else ended | {"Task Metrics": metrics}
+
+    # A made-up event log, cut off in its last line.
+    tagging = stage(1, **{"spark.job.description": "tagging"})
+    events = [stage(0), task(0, 0, 500), tagging, task(1, 1000, 2000, True), tagging, task(1, 1500, 4500)]
+    (tmp_path / "events").write_text("".join(json.dumps(event) + "\n" for event in events) + '{"Event": "Spa')
+    assert rows_of(profiles.phase_costs(spark, str(tmp_path)).drop("started_at")) == [
+        (None, 0.5, 0.5, 0.5, 1, 0, 10, 1),
+        ("tagging", 3.5, 4.0, 3.0, 2, 1, 10, 1),
+    ]
+
+
 def test_restart_skips_finished_files_and_half_written_batches(spark, odd_dir, tmp_path):
     restored = archives.restore_crawl(spark, odd_dir, str(tmp_path))
     settings = replace(restored, checkpoint="checkpoint", files_per_batch=9, repartition_factor=3)

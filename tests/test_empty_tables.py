@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import assert_same_rows
-from webentities.cli import table_jobs
+from webentities.plans.catalog import table_jobs
 
 STAGES = "files input_files records responses pages tokens mentions counts ratings sites entities".split()
 REPORTS = {

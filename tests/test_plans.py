@@ -1,6 +1,7 @@
 """The shapes of physical plans that decide whether a job holds up on a large crawl."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,7 +52,8 @@ def test_a_key_with_a_third_of_the_rows_is_split_among_tasks(large):
     rows = large.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS load")
     joined = look_up(rows, rows.groupBy("key").count(), ["key"]).withColumn("task", F.spark_partition_id())
     assert "skew=true" in final_plan(joined)
-    assert max(size for _, _, size in rows_of(joined.where("key = 0").groupBy("key", "task").count())) < 30_000
+    shares = Counter(row.task for row in joined.collect() if row.key == 0)
+    assert shares.total() == 30_000 and max(shares.values()) <= 15_000
 
 
 def test_lines_with_one_count_are_shared_among_files(unmerged, tmp_path):

@@ -8,10 +8,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
+from webentities.session import side_by_side
 from webentities.sources.batches import UpsertTable
-from webentities.sources.filesystem import resolve
+from webentities.sources.filesystem import exists, resolve
 from webentities.sources.sinks import write_table
-from webentities.sources.workspace import shared_folder
+from webentities.sources.workspace import materialise, shared_folder, temporary_tables
 
 
 def cluster_session(settings, checkpoint_calls):
@@ -51,6 +52,17 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         shared_folder(cluster_session({}, []))
 
 
+def test_only_the_intermediate_tables_of_a_block_are_removed_at_its_end(spark, tmp_path):
+    earlier = materialise(ones(spark, 1), "earlier")
+    with temporary_tables(spark):
+        inner = materialise(earlier, "inner")
+        (in_thread,) = side_by_side(spark, lambda: materialise(inner, "in-thread"))
+        result = write_table(in_thread, str(tmp_path / "result"))
+    later = materialise(result, "later")
+    kept = [exists(spark, table.inputFiles()[0]) for table in (earlier, inner, in_thread, result, later)]
+    assert kept == [True, False, False, True, True]
+
+
 def test_a_sink_replaces_nothing(spark, tmp_path):
     (tmp_path / "kept").write_text("earlier")
     with pytest.raises(AnalysisException, match="already exists"):

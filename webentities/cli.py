@@ -1,36 +1,40 @@
 """Count the entities that web archives name on each site, and model which site names what."""
 
-import argparse
 import inspect
+import json
 import logging
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from webentities.operators.model import AlsSettings
-from webentities.plans import (
-    affinity,
-    archives,
-    counts,
-    crawl,
-    history,
-    pages,
-    ratings,
-    records,
-    saved_model,
-    tagging,
-    training,
-)
+from webentities.operators.reading import Reading
+from webentities.plans import crawl, history, profiles, tagging, training
+from webentities.plans.catalog import table_jobs
 from webentities.plans.crawl import CrawlSettings
 from webentities.session import build_session
 from webentities.sources.archives import audit_folder
-from webentities.sources.workspace import names_shared_folder
+from webentities.sources.models import load_model
+from webentities.sources.workspace import names_shared_folder, temporary_tables
 from webentities.streaming.crawl import CrawlCounts
+from webentities.streaming.job import StreamJob, watch_table
+from webentities.streaming.mentions import DailyEntityCounts, FirstSightings, PageAffinity, SiteCounts
+from webentities.streaming.records import ArticleTexts, FetchPairs
 
-_TABLE_JOB_MODULES = (archives, records, pages, tagging, training, counts, history, ratings, affinity, saved_model)
+# Each job of the stream command, with the table whose rows it takes.
+_STREAM_JOBS = {
+    "article_texts": (ArticleTexts, "archive_records"),
+    "fetch_pairs": (FetchPairs, "archive_records"),
+    "site_counts": (SiteCounts, "entity_mentions"),
+    "daily_entity_counts": (DailyEntityCounts, "entity_mentions"),
+    "first_sightings": (FirstSightings, "entity_mentions"),
+    "page_affinity": (PageAffinity, "entity_mentions"),
+}
 
-Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
+AddCommand = Callable[..., ArgumentParser]
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -38,84 +42,87 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("webentities").setLevel(logging.INFO)
-    result = options.command(build_session(), options)
-    if result is not None and options.save:
-        result.write.parquet(options.save)
-    elif result is not None:
-        result.show(truncate=60)
+    spark = build_session()
+    with temporary_tables(spark):
+        result = options.command(spark, options)
+        if result is not None and options.save:
+            result.write.save(options.save, options.format, header=True)
+        elif result is not None:
+            result.show(truncate=60)
 
 
-def table_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The jobs that take a data folder and return a DataFrame, by name."""
-
-    def is_job(function: object) -> bool:
-        signature = inspect.signature(function)
-        return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
-
-    return {
-        name: function
-        for module in _TABLE_JOB_MODULES
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_") and is_job(function)
-    }
-
-
-def _predict(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _predict(spark: SparkSession, options: Namespace) -> DataFrame:
     """Go from archives to saved counts, a model, its error and its saved predictions."""
     als = AlsSettings(options.rank, options.iterations, options.regularisation, options.seed)
     return crawl.model_crawl(spark, replace(_crawl_settings(spark, options), als=als))
 
 
-def _count(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _count(spark: SparkSession, options: Namespace) -> DataFrame:
     """Go from archives to entity counts per site, saved as sorted lines."""
     return crawl.count_crawl(spark, _crawl_settings(spark, options))
 
 
-def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _merge(spark: SparkSession, options: Namespace) -> DataFrame:
     """Add the archives that are new since the last merge to a stored table of counts."""
     return crawl.merge_new_files(spark, _crawl_settings(spark, options))
 
 
-def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _watch(spark: SparkSession, options: Namespace) -> DataFrame:
     """Keep a stored table of counts current as archives land."""
-    job = CrawlCounts(spark, _crawl_settings(spark, options))
-    if options.once:
-        job.catch_up()
-    else:
-        job.run()
-    return job.result()
+    return _follow(CrawlCounts(spark, _crawl_settings(spark, options)), options)
 
 
-def _profile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _profile(spark: SparkSession, options: Namespace) -> DataFrame:
     """Count the rows that leave each stage, from files to ratings."""
-    return crawl.profile_crawl(spark, _crawl_settings(spark, options))
+    return profiles.stage_sizes(spark, _crawl_settings(spark, options))
 
 
-def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _audit(spark: SparkSession, options: Namespace) -> DataFrame:
     """Say of each archive file whether it is sound, and how many records it holds."""
     settings = _crawl_settings(spark, options)
     return audit_folder(spark, settings.archive_folder, settings.file_prefix)
 
 
-def _history(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _history(spark: SparkSession, options: Namespace) -> DataFrame:
     """Merge the count lines of all finished runs into one history per site and entity."""
     return history.merge_saved_runs(spark, _crawl_settings(spark, options).prefix)
 
 
-def _tagger(spark: SparkSession, options: argparse.Namespace) -> None:
+def _costs(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show the time, tasks, shuffles and spills of each phase of a finished run."""
+    return profiles.phase_costs(spark, options.event_log)
+
+
+def _tagger(spark: SparkSession, options: Namespace) -> None:
     """Save a tagger for the crawl commands, from a data folder's weights or its labelled text."""
     make = training.train_and_save_tagger if options.train else tagging.publish_tagger
     make(spark, options.data_dir, options.folder)
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _run(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run one job on the Parquet tables of a data folder."""
-    job = table_jobs()[options.job]
-    writes = "output" in inspect.signature(job).parameters
-    return job(spark, options.data_dir, output=options.output) if writes else job(spark, options.data_dir)
+    job, parameters = table_jobs()[options.job], dict(options.set)
+    if "output" in inspect.signature(job).parameters:
+        parameters.setdefault("output", options.output)
+    return job(spark, options.data_dir, **parameters)
+
+
+def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run one job on the Parquet files of records or mentions that land in a folder."""
+    job, table = _STREAM_JOBS[options.job]
+    models = [load_model(spark, options.model)] if job is PageAffinity else []
+    return _follow(job(watch_table(spark, options.inbox, table), options.folder, *models), options)
+
+
+def _follow(job: StreamJob, options: Namespace) -> DataFrame:
+    if options.once:
+        job.catch_up()
+    else:
+        job.run()
+    return job.result()
 
 
-def _crawl_settings(spark: SparkSession, options: argparse.Namespace) -> CrawlSettings:
+def _crawl_settings(spark: SparkSession, options: Namespace) -> CrawlSettings:
     """The settings from the command line. A session without a checkpoint folder gets the crawl's."""
     has_folder = names_shared_folder(spark)
     settings = CrawlSettings(
@@ -125,52 +132,45 @@ def _crawl_settings(spark: SparkSession, options: argparse.Namespace) -> CrawlSe
         tagger=options.tagger,
         checkpoint=options.checkpoint or (None if has_folder else "checkpoint"),
         file_prefix=options.file_prefix,
+        reading=Reading(options.declared_encodings, options.article_only, options.treebank_tokens),
     )
     if not has_folder:
         spark.sparkContext.setCheckpointDir(settings.checkpoint_folder(spark))
     return settings
 
 
-def _crawl_arguments() -> argparse.ArgumentParser:
-    parser, defaults = argparse.ArgumentParser(add_help=False), CrawlSettings()
-    positionals = {
-        "prefix": "folder or URL that receives the results; relative paths below start from it",
-        "repartition_factor": "tagging tasks per gigabyte of archives",
-        "archives": "folder of archive files",
-        "tagger": "folder of a saved tagger",
-    }
-    for name, purpose in positionals.items():
-        default = getattr(defaults, name)
-        parser.add_argument(name, nargs="?", type=type(default), default=default, help=f"{purpose} ({default})")
-    parser.add_argument("checkpoint", nargs="?", help="folder for mentions (spark.checkpoint.dir, else checkpoint)")
-    parser.add_argument("--file-prefix", default=defaults.file_prefix, help="how input names start (%(default)s)")
-    return parser
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("webentities", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("webentities", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    saving = argparse.ArgumentParser(add_help=False)
-    saving.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing its first rows")
-    on_crawl = [_crawl_arguments(), saving]
 
-    def add(name: str, command: Command, **settings: object) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__, **settings)
+    def add(name: str, command: Command, *parents: ArgumentParser, **settings: object) -> ArgumentParser:
+        purpose = command.__doc__
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=parents, **settings)
         added.set_defaults(command=command)
         return added
 
-    predict = add("predict", _predict, parents=on_crawl)
+    _add_crawl_commands(add)
+    _add_table_commands(add)
+    return parser
+
+
+def _add_crawl_commands(add: AddCommand) -> None:
+    shared = (_crawl_arguments(), _result_arguments())
+    predict = add("predict", _predict, *shared)
     for name in ("rank", "iterations", "regularisation", "seed"):
         default = getattr(AlsSettings(), name)
         predict.add_argument(f"--{name}", type=type(default), default=default, help="of the model (%(default)s)")
-    add("count", _count, parents=on_crawl)
-    add("merge", _merge, parents=on_crawl)
-    watch = add("watch", _watch, parents=on_crawl)
-    watch.add_argument("--once", action="store_true", help="stop when all files that have landed are counted")
-    add("profile", _profile, parents=on_crawl)
-    add("audit", _audit, parents=on_crawl)
-    add("history", _history, parents=on_crawl)
+    add("count", _count, *shared)
+    add("merge", _merge, *shared)
+    add("watch", _watch, *shared, _stream_arguments())
+    add("profile", _profile, *shared)
+    add("audit", _audit, *shared)
+    add("history", _history, *shared)
+    costs = add("costs", _costs, _result_arguments())
+    costs.add_argument("event_log", help="the run's file or folder in spark.eventLog.dir")
 
+
+def _add_table_commands(add: AddCommand) -> None:
     tagger = add("tagger", _tagger)
     tagger.add_argument("data_dir", help="folder with tagger_weights, or with labeled_tokens and word_clusters")
     tagger.add_argument("folder", help="new folder for the tagger")
@@ -178,10 +178,57 @@ def _parser() -> argparse.ArgumentParser:
 
     jobs = table_jobs()
     listing = "\n".join(f"  {name:28} {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
-    run = add(
-        "run", _run, parents=[saving], epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
-    )
+    run = add("run", _run, _result_arguments(), epilog=f"jobs:\n{listing}", formatter_class=RawDescriptionHelpFormatter)
     run.add_argument("job", choices=jobs, metavar="job", help="one of the jobs below")
     run.add_argument("data_dir", help="folder of tables, each stored as <name>.parquet")
     run.add_argument("--output", metavar="FOLDER", help="where the job writes its own files (spark.checkpoint.dir)")
+    run.add_argument(
+        "--set", action="append", default=[], type=_parameter, metavar="NAME=VALUE", help="a parameter, such as k=20"
+    )
+
+    stream = add("stream", _stream, _result_arguments(), _stream_arguments())
+    stream.add_argument("job", choices=_STREAM_JOBS)
+    stream.add_argument("inbox", help="folder in which the files land")
+    stream.add_argument("folder", help="folder for the job's tables and checkpoints")
+    stream.add_argument("--model", default="model", help="folder of the saved model for page_affinity (%(default)s)")
+
+
+def _crawl_arguments() -> ArgumentParser:
+    parser, defaults = ArgumentParser(add_help=False), CrawlSettings()
+    positionals = {
+        "prefix": "folder or URL that receives the results; relative paths below start from it",
+        "repartition_factor": "tagging tasks per gigabyte of archives",
+        "archives": "folder of archive files",
+        "tagger": "folder of a saved tagger",
+    }
+    for name, purpose in positionals.items():
+        default = getattr(defaults, name)
+        parser.add_argument(name, nargs="?", type=type(default), default=default, help=f"{purpose} ({default})")
+    parser.add_argument("checkpoint", nargs="?", help="folder for mentions (spark.checkpoint.dir, else checkpoint)")
+    parser.add_argument("--file-prefix", default=defaults.file_prefix, help="how input names start (%(default)s)")
+    parser.add_argument("--declared-encodings", action="store_true", help="inflate and decode pages as they declare")
+    parser.add_argument("--article-only", action="store_true", help="leave out teasers and readers' comments")
+    parser.add_argument("--treebank-tokens", action="store_true", help="tokenise for a newswire tagger")
     return parser
+
+
+def _result_arguments() -> ArgumentParser:
+    parser = ArgumentParser(add_help=False)
+    parser.add_argument("--save", metavar="PATH", help="write the result instead of showing its first rows")
+    parser.add_argument("--format", choices=("parquet", "json", "csv"), default="parquet", help="of the saved result")
+    return parser
+
+
+def _stream_arguments() -> ArgumentParser:
+    parser = ArgumentParser(add_help=False)
+    parser.add_argument("--once", action="store_true", help="stop when all files that have landed are processed")
+    return parser
+
+
+def _parameter(assignment: str) -> tuple[str, object]:
+    """The name and the value in ``name=value``. A value that isn't JSON is a string."""
+    name, value = assignment.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value

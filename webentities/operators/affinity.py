@@ -109,9 +109,7 @@ def holdout_scores(ratings: DataFrame, settings: AlsSettings = AlsSettings()) ->
     return scored.select(*ratings.columns, F.col("prediction").isNull().alias("is_cold"), "prediction")
 
 
-def search_settings(
-    ratings: DataFrame, ranks: Sequence[int], regularisations: Sequence[float]
-) -> DataFrame:
+def search_settings(ratings: DataFrame, ranks: Sequence[int], regularisations: Sequence[float]) -> DataFrame:
     """Fit every combination of settings and report its training and held-out error.
 
     ``is_best`` marks the lowest held-out error; the simpler model wins a tie.

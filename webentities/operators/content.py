@@ -14,11 +14,11 @@ from webentities.functions.urls import url_host
 
 
 def with_blocks(pages: DataFrame) -> DataFrame:
-    """The pages that have ``html``, with their ``blocks`` in order.
+    """Add the ``blocks`` of each page's ``html``, in order.
 
     A block has the fields ``text``, ``n_words``, ``n_linked`` and ``is_content``.
     """
-    return pages.where(F.col("html").isNotNull()).withColumn("blocks", once(_judged_blocks()))
+    return pages.withColumn("blocks", once(_judged_blocks()))
 
 
 def block_rows(pages: DataFrame) -> DataFrame:
@@ -29,19 +29,13 @@ def block_rows(pages: DataFrame) -> DataFrame:
 
 
 def main_text(pages: DataFrame) -> DataFrame:
-    """Replace ``html`` by ``text``: the content blocks, one per line. Pages without HTML go."""
-    return pages.where(F.col("html").isNotNull()).withColumn("text", main_text_column()).drop("html")
-
-
-@reused
-def main_text_column() -> Column:
-    """:func:`main_text` as an expression on the column ``html``; null for null."""
-    return F.array_join(_content(_judged_blocks())["text"], "\n").alias("text")
+    """Replace ``html`` by ``text``: the content blocks, one per line. Null stays null."""
+    return pages.withColumn("text", _main_text()).drop("html")
 
 
 def boilerplate_share(pages: DataFrame) -> DataFrame:
     """Per site, its pages and words and how many of them boilerplate removal leaves."""
-    words = with_blocks(pages).select(
+    words = with_blocks(pages.where(F.col("html").isNotNull())).select(
         url_host("url").alias("host"),
         word_total(F.col("blocks")).alias("n_words"),
         word_total(_content(F.col("blocks"))).alias("n_content_words"),
@@ -65,6 +59,11 @@ def _content(blocks: Column) -> Column:
     return F.filter(blocks, lambda block: block["is_content"])
 
 
+@reused
+def _main_text() -> Column:
+    return F.array_join(_content(_judged_blocks())["text"], "\n")
+
+
 @reused
 def _judged_blocks() -> Column:
     return bind(text_blocks(F.col("html")), _with_verdicts)

@@ -15,8 +15,8 @@ keep the work down without losing a pair:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webentities.operators.counts import ENTITY
 from webentities.operators.balance import look_up, spread
+from webentities.operators.counts import ENTITY
 from webentities.operators.ranking import top_per_group
 from webentities.sources.workspace import materialise
 
@@ -99,9 +99,7 @@ def _count_meetings(tiles: DataFrame) -> DataFrame:
     return cells.where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.sum("copies").alias("n"))
 
 
-def _withheld_meetings(
-    met: DataFrame, withheld: DataFrame, in_long: DataFrame, min_shared: int
-) -> DataFrame:
+def _withheld_meetings(met: DataFrame, withheld: DataFrame, in_long: DataFrame, min_shared: int) -> DataFrame:
     """A row with ``n`` = 1 for each capture that a pair shares but didn't meet in."""
     lists = withheld.groupBy("id").agg(F.collect_list("capture_id").alias("captures"))
     for side in "ab":

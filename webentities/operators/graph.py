@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webentities.operators.counts import ENTITY, SITE, SITE_ENTITY
 from webentities.operators.balance import look_up
+from webentities.operators.counts import ENTITY, SITE, SITE_ENTITY
 from webentities.sources.workspace import materialise
 
 
@@ -57,9 +57,7 @@ def site_components(mentions: DataFrame) -> DataFrame:
     members = sites.join(roots, "high", "left").select(
         F.col("high").alias("host"), F.coalesce("low", "high").alias("component"), "n_own"
     )
-    sizes = members.groupBy("component").agg(
-        F.count("*").alias("n_sites"), F.sum("n_own").alias("n_entities")
-    )
+    sizes = members.groupBy("component").agg(F.count("*").alias("n_sites"), F.sum("n_own").alias("n_entities"))
     return look_up(members, sizes, ["component"]).select("host", "component", "n_sites", "n_entities")
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from webentities.functions.evaluation import once
 from webentities.functions.hashes import pair_hash, string_hash
-from webentities.operators.counts import ENTITY, SITE, SITE_ENTITY
 from webentities.operators.balance import look_up
+from webentities.operators.counts import ENTITY, SITE, SITE_ENTITY
 from webentities.operators.ranking import number_rows
 from webentities.session import side_by_side
 
@@ -68,9 +68,7 @@ class RatingIndex:
 
 def hash_collisions(mentions: DataFrame) -> DataFrame:
     """The sites that share a hash key with another site, and likewise the entities."""
-    sites = _hashed_sites(mentions).select(
-        F.lit("site").alias("side"), F.col("host").alias("name"), "hash_key"
-    )
+    sites = _hashed_sites(mentions).select(F.lit("site").alias("side"), F.col("host").alias("name"), "hash_key")
     entities = _hashed_entities(mentions).select(
         F.lit("entity").alias("side"), F.col("token").alias("name"), "label", "hash_key"
     )

@@ -2,29 +2,25 @@
 
 Both sides are tables of ``key``, a struct of names, and ``features``. Tasks multiply a block of
 queries with a block of items and keep only each query's best, so at most ``k`` rows per query
-and block are ever shuffled. Results have the columns ``query``, ``item``, ``score`` and, once
-merged, ``place``. Equal scores go to the item whose key sorts first.
+and block are ever shuffled. Results have the columns ``query``, ``item``, ``score`` and
+``place``. Equal scores go to the item whose key sorts first.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from webentities.functions.evaluation import once
-from webentities.functions.vectors import norm, to_matrix
+from webentities.functions.vectors import norm
 from webentities.operators.balance import look_up, spread
+from webentities.operators.products import TileSearch
 from webentities.operators.ranking import number_rows, top_per_group
 from webentities.sources.workspace import materialise
 
-# The number of scores that a task holds at a time: few enough to stay in the processor's cache.
-_SCORES_AT_ONCE = 1 << 17
-
 # Widens a bound by more than floating-point error can have narrowed it.
 _BOUND_SLACK = 1 + 1e-9
 
@@ -66,11 +62,11 @@ class Search:
         )
         first_visits = queries.join(skips.where(F.col("cell") == 0), "key", "left")
         found = self._against_broadcast(first_visits, blocks.where(F.col("cell") == 0))
-        if numbered.size > self.block_size:
-            found = materialise(found, "first-matches")
-            visits = self._later_visits(queries, found, blocks).join(skips, ["key", "cell"], "left")
-            found = found.unionByName(self.within_cells(materialise(visits, "visits"), blocks))
-        return self.merged(found)
+        if numbered.size <= self.block_size:
+            return found
+        found = materialise(found, "first-matches")
+        visits = self._later_visits(queries, found, blocks).join(skips, ["key", "cell"], "left")
+        return self.merged(found.unionByName(self.within_cells(materialise(visits, "visits"), blocks)))
 
     def within_cells(self, queries: DataFrame, items: DataFrame) -> DataFrame:
         """Candidates that include each query's best among the items of the same ``cell``.
@@ -91,9 +87,8 @@ class Search:
             return spread(renamed, "cell", "row", "column").groupBy("cell", "row", "column")
 
         tiles = tiled(queries, "row", "column").cogroup(tiled(items, "column", "row"))
-        return tiles.applyInArrow(
-            lambda left, right: self._best_in_tile(left, right), _result_schema(queries, items)
-        )
+        search = self._tile_search
+        return tiles.applyInArrow(lambda left, right: search.best(left, right), _result_schema(queries, items))
 
     def merged(self, candidates: DataFrame) -> DataFrame:
         """Each query's best ``k`` candidates with their ``place``."""
@@ -101,15 +96,15 @@ class Search:
         return top_per_group(candidates, ["query"], [score.desc(), "item"], self.k)
 
     def _against_broadcast(self, queries: DataFrame, one_block: DataFrame) -> DataFrame:
-        context = queries.sparkSession.sparkContext
+        context, search = queries.sparkSession.sparkContext, self._tile_search
         block = context.broadcast(one_block.select("key", "features", "item_no").toArrow())
 
-        def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def search_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from self._best_in_tile(pa.table(batch), block.value).to_batches()
+                yield from search.best(pa.table(batch), block.value).to_batches()
 
         # By a hash of the key: Spark would drop a shuffle by the key itself after a join on it.
-        return spread(queries, F.xxhash64("key")).mapInArrow(search, _result_schema(queries, one_block))
+        return spread(queries, F.xxhash64("key")).mapInArrow(search_all, _result_schema(queries, one_block))
 
     def _later_visits(self, queries: DataFrame, found: DataFrame, blocks: DataFrame) -> DataFrame:
         """A row for each query and each block after the first that may hold a better item."""
@@ -130,52 +125,9 @@ class Search:
         )
         return promising.select("key", "features", "cell")
 
-    def _best_in_tile(self, queries: pa.Table, items: pa.Table) -> pa.Table:
-        items = items.sort_by([(pc.field("key", name), "ascending") for name in items["key"].type.names])
-        left, right = (to_matrix(side["features"], self.rank) for side in (queries, items))
-        query_nos, item_nos = self._best_positions(left, right, *_skipped(queries, items))
-        # Summed again in a fixed order, so that a score doesn't depend on the shape of its tile.
-        scores = (left[query_nos] * right[item_nos]).cumsum(axis=1)[:, -1]
-        return pa.table(
-            {
-                "query": queries["key"].take(query_nos),
-                "item": items["key"].take(item_nos),
-                "score": scores + 0.0,
-            }
-        )
-
-    def _best_positions(
-        self, left: np.ndarray, right: np.ndarray, skip_rows: np.ndarray, skip_columns: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The row and column numbers of the ``k`` highest products in each row."""
-        best = np.full((len(left), min(self.k, len(right))), -1)
-        _, firsts, kinds = np.unique(right, axis=0, return_index=True, return_inverse=True)
-        copies = np.flatnonzero(firsts[kinds] != np.arange(len(right)))
-        step = max(8, _SCORES_AT_ONCE // max(1, len(right)))
-        for start in range(0, len(left), step):
-            scores = left[start : start + step] @ right.T
-            # Equal vectors must tie exactly, wherever the matrix product has placed them.
-            scores[:, copies] = scores[:, firsts[kinds[copies]]]
-            if self.decimals is not None:
-                scores = scores.round(self.decimals)
-            skipped = slice(*np.searchsorted(skip_rows, [start, start + step]))
-            scores[skip_rows[skipped] - start, skip_columns[skipped]] = -np.inf
-            rows = np.arange(len(scores))
-            for place in range(best.shape[1]):
-                columns = scores.argmax(axis=1)
-                best[start + rows, place] = np.where(scores[rows, columns] > -np.inf, columns, -1)
-                scores[rows, columns] = -np.inf
-        return np.nonzero(best >= 0)[0], best[best >= 0]
-
-
-def _skipped(queries: pa.Table, items: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The row and column numbers of the pairs that a tile leaves out, in row order."""
-    if "skip" not in queries.column_names:
-        return np.empty(0, int), np.empty(0, int)
-    lists = queries["skip"].combine_chunks()
-    columns = pc.index_in(pc.list_flatten(lists), items["item_no"])
-    rows = pc.list_parent_indices(lists).filter(columns.is_valid())
-    return rows.to_numpy(), columns.drop_null().to_numpy()
+    @property
+    def _tile_search(self) -> TileSearch:
+        return TileSearch(self.k, self.rank, self.decimals)
 
 
 def _result_schema(queries: DataFrame, items: DataFrame) -> StructType:
@@ -184,5 +136,6 @@ def _result_schema(queries: DataFrame, items: DataFrame) -> StructType:
             StructField("query", queries.schema["key"].dataType),
             StructField("item", items.schema["key"].dataType),
             StructField("score", DoubleType()),
+            StructField("place", IntegerType()),
         ]
     )

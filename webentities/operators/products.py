@@ -1,0 +1,75 @@
+"""The best dot products between one block of queries and one block of items, inside a task."""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from webentities.functions.vectors import to_matrix
+
+# The number of scores that a task holds at a time: few enough to stay in the processor's cache.
+_SCORES_AT_ONCE = 1 << 17
+
+
+@dataclass(frozen=True)
+class TileSearch:
+    """Keeps the ``k`` best items per query. With ``decimals``, scores that agree to that many places tie."""
+
+    k: int
+    rank: int
+    decimals: int | None
+
+    def best(self, queries: pa.Table, items: pa.Table) -> pa.Table:
+        """Rows of ``query``, ``item``, ``score`` and ``place`` for two tables of ``key`` and ``features``.
+
+        A query may list in ``skip`` the ``item_no`` of each item to leave out.
+        """
+        items = items.sort_by([(pc.field("key", name), "ascending") for name in items["key"].type.names])
+        left, right = (to_matrix(side["features"], self.rank) for side in (queries, items))
+        best = self._best_columns(left, right, *_skipped(queries, items))
+        query_nos, places = np.nonzero(best >= 0)
+        item_nos = best[query_nos, places]
+        # Summed again in a fixed order, so that a score doesn't depend on the shape of its tile.
+        scores = (left[query_nos] * right[item_nos]).cumsum(axis=1)[:, -1]
+        return pa.table(
+            {
+                "query": queries["key"].take(query_nos),
+                "item": items["key"].take(item_nos),
+                "score": scores + 0.0,
+                "place": pa.array(places + 1, pa.int32()),
+            }
+        )
+
+    def _best_columns(
+        self, left: np.ndarray, right: np.ndarray, skip_rows: np.ndarray, skip_columns: np.ndarray
+    ) -> np.ndarray:
+        """For each row, the columns of its highest products in falling order; -1 once none is left."""
+        best = np.full((len(left), min(self.k, len(right))), -1)
+        _, firsts, kinds = np.unique(right, axis=0, return_index=True, return_inverse=True)
+        copies = np.flatnonzero(firsts[kinds] != np.arange(len(right)))
+        step = max(8, _SCORES_AT_ONCE // max(1, len(right)))
+        for start in range(0, len(left), step):
+            scores = left[start : start + step] @ right.T
+            # Equal vectors must tie exactly, wherever the matrix product has placed them.
+            scores[:, copies] = scores[:, firsts[kinds[copies]]]
+            if self.decimals is not None:
+                scores = scores.round(self.decimals)
+            skipped = slice(*np.searchsorted(skip_rows, [start, start + step]))
+            scores[skip_rows[skipped] - start, skip_columns[skipped]] = -np.inf
+            rows = np.arange(len(scores))
+            for place in range(best.shape[1]):
+                columns = scores.argmax(axis=1)
+                best[start + rows, place] = np.where(scores[rows, columns] > -np.inf, columns, -1)
+                scores[rows, columns] = -np.inf
+        return best
+
+
+def _skipped(queries: pa.Table, items: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The row and column numbers of the pairs that a tile leaves out, in row order."""
+    if "skip" not in queries.column_names:
+        return np.empty(0, int), np.empty(0, int)
+    lists = queries["skip"].combine_chunks()
+    columns = pc.index_in(pc.list_flatten(lists), items["item_no"])
+    rows = pc.list_parent_indices(lists).filter(columns.is_valid())
+    return rows.to_numpy(), columns.drop_null().to_numpy()

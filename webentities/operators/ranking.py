@@ -21,9 +21,7 @@ class Numbered(NamedTuple):
     size: int
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0
-) -> Numbered:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0) -> Numbered:
     """Add the bigint column ``name``: each row's place in ``order``, counted from ``start``.
 
     The rows are sorted into ranges and numbered within each. Only the size of each range is
@@ -41,9 +39,7 @@ def number_rows(
     return Numbered(stored.withColumn(name, place), sum(sizes.values()))
 
 
-def top_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int
-) -> DataFrame:
+def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``place`` from 1.
 
     Spark turns the filter into a group limit before the shuffle, so each task sends at most

@@ -48,9 +48,7 @@ def triage(records: DataFrame) -> DataFrame:
     Only the payloads of HTML responses are recovered.
     """
     record_type = F.col("record_type")
-    parsed = _with_response_head(records.where(record_type.isNull() | (record_type == RESPONSE)))
-    with_html = parsed.withColumn("payload", once(F.when(_is_html(), _payload())))
-    return with_html.withColumn("reject_reason", _reject_reason())
+    return _triaged(records.where(record_type.isNull() | (record_type == RESPONSE)))
 
 
 def rejects(records: DataFrame) -> DataFrame:
@@ -59,29 +57,32 @@ def rejects(records: DataFrame) -> DataFrame:
     return rejected.select(*records.columns, F.col("reject_reason").alias("reason"))
 
 
-@reused
-def page_html() -> Column:
-    """The text of a triaged record: ISO-8859-1 if the header says so, else UTF-8. Null if rejected."""
-    text = charsets.decode_as(F.col("payload"), charsets.header_charset(F.col("content_type")))
-    return F.when(F.col("reject_reason").isNull(), text)
+def page_records(records: DataFrame) -> DataFrame:
+    """The triaged records that are HTML pages, of any status."""
+    responses = records.where((F.col("record_type") == RESPONSE) & F.col("target_uri").isNotNull())
+    return triage(responses).where(F.col("reject_reason").isNull())
 
 
-def html_pages(records: DataFrame) -> DataFrame:
-    """The responses that are HTML pages, of any status, with their ``url`` and ``html``."""
-    return _kept(records).withColumns({"url": F.col("target_uri"), "html": page_html()})
+def with_html(triaged: DataFrame) -> DataFrame:
+    """Add ``html``: the payload as ISO-8859-1 if the header says so, else as UTF-8. Null if rejected."""
+    return triaged.withColumn("html", _html())
 
 
-def html_pages_as_declared(records: DataFrame) -> DataFrame:
-    """Like :func:`html_pages`, but inflated and decoded as each page declares.
+def with_declared_html(triaged: DataFrame) -> DataFrame:
+    """Like :func:`with_html`, but inflated and decoded as each page declares.
 
     Also adds ``charset``. It and ``html`` are null for a page that doesn't inflate.
     """
-    encoding = http.first_header(F.col("http_headers"), "Content-Encoding")
-    pages = _kept(records).withColumn("payload", charsets.uncompressed(F.col("payload"), encoding))
-    data = F.col("payload")
+    data, encoding = F.col("payload"), http.first_header(F.col("http_headers"), "Content-Encoding")
+    inflated = triaged.withColumn("payload", charsets.uncompressed(_unless_rejected(data), encoding))
     charset = F.when(data.isNotNull(), charsets.declared_charset(data, F.col("content_type")))
     html = charsets.decode_as(charsets.without_byte_order_mark(data), F.col("charset"))
-    return pages.withColumn("charset", charset).withColumns({"url": F.col("target_uri"), "html": html})
+    return inflated.withColumn("charset", charset).withColumn("html", html)
+
+
+def html_pages(records: DataFrame) -> DataFrame:
+    """The responses that are HTML pages, with their ``url`` and ``html``."""
+    return with_html(page_records(records)).withColumn("url", F.col("target_uri"))
 
 
 def fetch_profile(records: DataFrame) -> DataFrame:
@@ -99,9 +100,25 @@ def fetch_profile(records: DataFrame) -> DataFrame:
     )
 
 
-def _kept(records: DataFrame) -> DataFrame:
-    responses = records.where((F.col("record_type") == RESPONSE) & F.col("target_uri").isNotNull())
-    return triage(responses).where(F.col("reject_reason").isNull())
+def content_profile(records: DataFrame) -> DataFrame:
+    """The records, their bytes and the pages among them, per ``record_type`` and a response's ``media_type``."""
+    is_response = F.col("record_type").eqNullSafe(RESPONSE)
+    media_type = F.regexp_substr("content_type", F.lit(r"\A[^; \t]+"))
+    kinds = _triaged(records).groupBy("record_type", F.when(is_response, media_type).alias("media_type"))
+    return kinds.agg(
+        F.count("*").alias("n_records"),
+        F.sum(F.zeroifnull(F.length("body"))).alias("n_bytes"),
+        F.count_if(is_response & F.col("reject_reason").isNull()).alias("n_pages"),
+    )
+
+
+def _triaged(records: DataFrame) -> DataFrame:
+    parsed = _with_response_head(records).withColumn("payload", once(F.when(_is_html(), _payload())))
+    return parsed.withColumn("reject_reason", _reject_reason())
+
+
+def _unless_rejected(value: Column) -> Column:
+    return F.when(F.col("reject_reason").isNull(), value)
 
 
 def _with_head(records: DataFrame, first_line: str) -> DataFrame:
@@ -134,6 +151,11 @@ def _payload() -> Column:
     return http.payload(http.after_head(F.col("body"), F.col("head")), F.col("http_headers"))
 
 
+@reused
+def _html() -> Column:
+    return _unless_rejected(charsets.decode_as(F.col("payload"), charsets.header_charset(F.col("content_type"))))
+
+
 @reused
 def _is_html() -> Column:
     return F.coalesce(F.col("content_type").startswith(HTML_TYPE), F.lit(False))

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from webentities.functions.evaluation import bind
 from webentities.functions.vectors import norm, squared_distance, to_matrix, to_vectors
-from webentities.operators.model import RANK
 from webentities.operators.counts import ENTITY, SITE
-from webentities.operators.balance import look_up
 from webentities.operators.matching import Search, keyed
+from webentities.operators.model import RANK
 from webentities.operators.ranking import top_per_group
 from webentities.sources.workspace import materialise
 
@@ -28,9 +27,7 @@ def nearest_entities(entities: DataFrame, k: int, rank: int = RANK) -> DataFrame
     """For each entity, exactly the ``k`` others of its label with the highest cosine."""
     cells = keyed(_directions(entities, rank), ENTITY).withColumn("cell", F.col("key.label"))
     nearest = _nearest_others(cells, cells, Search(k, rank, decimals=9))
-    return nearest.select(
-        "query.*", "place", F.col("item.token").alias("other_token"), "similarity"
-    )
+    return nearest.select("query.*", "place", F.col("item.token").alias("other_token"), "similarity")
 
 
 def nearest_sites(sites: DataFrame, k: int, probes: int = 12, rank: int = RANK) -> DataFrame:

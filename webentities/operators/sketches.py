@@ -55,12 +55,13 @@ def frequent_entities(mentions: DataFrame, share: float) -> DataFrame:
             F.count("*").alias("n"),
         )
     )
-    merged = partial.agg(
+    # Grouped by a constant, so that no mentions give no group: Spark fails to combine no sketches.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", "sketch", size).alias("sketch"),
         F.sum("n").alias("n_total"),
     )
     top = F.call_function("approx_top_k_estimate", "sketch", F.lit(math.ceil(2 / share)))
-    items = merged.where(F.col("n_total") > 0).select(F.inline(top), "n_total")
+    items = merged.select(F.inline(top), "n_total")
     label, token = (F.split("item", ":", 2)[part] for part in (0, 1))
     return items.where(F.col("count") >= 0.75 * share * F.col("n_total")).select(
         token.alias("token"),

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 _SENTENCES_PER_GROUP = 16
 
 
-def merge_spans(
-    mentions: DataFrame, page: Sequence[str] = ("capture_id", "host"), block_size: int = 4096
-) -> DataFrame:
+def merge_spans(mentions: DataFrame, page: Sequence[str] = ("capture_id", "host"), block_size: int = 4096) -> DataFrame:
     """One row per longest run of adjacent tokens with one label; repeated mentions count once.
 
     Columns: those that name the ``page``, then ``sent_no``, ``first_tok_no``, ``label``,

@@ -49,6 +49,11 @@ def gather_sentences(words: DataFrame, sentence: Sequence[str], **arrays: str) -
     return gathered.select(*sentence, *columns)
 
 
+def only_mentions(labelled: DataFrame) -> DataFrame:
+    """The token rows whose ``label`` makes them part of an entity."""
+    return labelled.where(F.col("label") != OUTSIDE)
+
+
 def find_mentions(texts: DataFrame, tagger: Tagger) -> DataFrame:
     """One row per token of ``text`` that the tagger takes for part of an entity."""
-    return tagger(split_sentences(texts)).where(F.col("label") != OUTSIDE)
+    return only_mentions(tagger(split_sentences(texts)))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webentities.operators import affinity, least_squares
-from webentities.operators.model import AlsSettings, squared_error
 from webentities.operators.counts import ENTITY, SITE, SITE_ENTITY, ratings_of, with_site
+from webentities.operators.model import AlsSettings, squared_error
 from webentities.operators.saved_counts import parse_count_lines
 from webentities.operators.suggestions import entities_for_sites, popularity_model, suggestion_quality
 from webentities.plans.outputs import RunOutput
@@ -68,9 +68,7 @@ def affinity_parameter_search(
     return affinity.search_settings(ratings, ranks, regularisations)
 
 
-def affinity_recommendations(
-    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 10
-) -> DataFrame:
+def affinity_recommendations(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 10) -> DataFrame:
     """Train and save the model, and suggest to each site entities that it doesn't mention yet."""
     ratings = _ratings(spark, data_dir)
     model = RunOutput.start(spark, output).save_model(affinity.fit(ratings))

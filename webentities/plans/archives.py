@@ -4,17 +4,23 @@ Each restores the files to a real folder first, and from there on is the job tha
 crawl folder: see :mod:`webentities.plans.crawl`.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from webentities.operators.reading import NEWS
+from webentities.operators.responses import content_profile
 from webentities.plans import crawl
 from webentities.plans.crawl import CrawlSettings, MentionCheckpoint
+from webentities.plans.profiles import stage_sizes
 from webentities.plans.tagging import publish_tagger
 from webentities.session import side_by_side
 from webentities.sources.archives import Archives, audit_folder, is_input, list_files, unpack_files
-from webentities.sources.filesystem import join
+from webentities.sources.filesystem import join, qualified
 from webentities.sources.sinks import write_table
 from webentities.sources.tables import load
+from webentities.sources.warc_source import WarcDataSource
 from webentities.sources.workspace import materialise, new_folder
 
 
@@ -39,6 +45,11 @@ def crawl_to_site_counts(spark: SparkSession, data_dir: str, output: str | None
     return crawl.count_crawl(spark, restore_crawl(spark, data_dir, output))
 
 
+def crawl_to_article_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Go from archives to counts per site, reading each page as news: its one article, in Treebank tokens."""
+    return crawl.count_crawl(spark, replace(restore_crawl(spark, data_dir, output), reading=NEWS))
+
+
 def crawl_to_mentions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run only the costly first stage: archives to checkpointed mentions with their origin."""
     return MentionCheckpoint(spark, restore_crawl(spark, data_dir, output)).mentions()
@@ -46,7 +57,7 @@ def crawl_to_mentions(spark: SparkSession, data_dir: str, output: str | None = N
 
 def crawl_stage_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count the rows that leave each stage of a run, to see where a crawl loses its content."""
-    return crawl.profile_crawl(spark, restore_crawl(spark, data_dir, output))
+    return stage_sizes(spark, restore_crawl(spark, data_dir, output))
 
 
 def archive_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,5 +82,13 @@ def archive_file_audit(spark: SparkSession, data_dir: str, output: str | None =
     return audit.drop("damage")
 
 
+def archive_content_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the archives hold, by record type and media type, and how much of it becomes pages."""
+    spark.dataSource.register(WarcDataSource)
+    reader = spark.read.format("warc").schema("record_type string, target_uri string, body binary")
+    folder = qualified(spark, _restore_archives(spark, data_dir))
+    return content_profile(reader.load(folder, minPartitions=spark.sparkContext.defaultParallelism))
+
+
 def _restore_archives(spark: SparkSession, data_dir: str) -> str:
     return unpack_files(load(spark, data_dir, "archive_files"), new_folder(spark, "archives"))

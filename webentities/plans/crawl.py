@@ -9,30 +9,26 @@ import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webentities.functions.urls import url_host
 from webentities.operators import responses
-from webentities.operators.model import AlsSettings
-from webentities.operators.content import main_text_column
-from webentities.operators.counts import ENTITY, SITE_ENTITY, site_counts, with_site
 from webentities.operators.balance import look_up
-from webentities.operators.tokens import OUTSIDE, Tagger, find_mentions, split_sentences
+from webentities.operators.counts import SITE_ENTITY, site_counts, with_site
+from webentities.operators.model import AlsSettings
+from webentities.operators.reading import Reading
+from webentities.operators.sequence_tagger import SequenceTagger
+from webentities.operators.tokens import only_mentions
 from webentities.plans.outputs import RunOutput, logger, phase
 from webentities.session import side_by_side
 from webentities.sources.archives import FILES_SCHEMA, INPUT_PREFIX, Archives, is_input, list_files
 from webentities.sources.batches import BatchLog, UpsertTable
 from webentities.sources.filesystem import child_names, join, resolve, write_text
 from webentities.sources.taggers import load_tagger, tagger_id
-from webentities.sources.workspace import materialise, shared_folder
+from webentities.sources.workspace import shared_folder
 
-MENTIONS_SCHEMA = (
-    "file_path string, record_no bigint, sent_no int, tok_no int, "
-    "host string, token string, label string"
-)
+MENTIONS_SCHEMA = "file_path string, record_no bigint, sent_no int, tok_no int, host string, token string, label string"
 
 _FULL_ARCHIVE_BYTES = 1 << 30
 
@@ -49,6 +45,7 @@ class CrawlSettings:
         checkpoint: Where mentions are kept; by default the session's ``spark.checkpoint.dir``.
         file_prefix: How the names of input files start.
         files_per_batch: How many files are checkpointed together, and so lost at most by a stop.
+        reading: How pages are decoded, stripped of boilerplate and split into tokens.
         als: The model's settings.
     """
 
@@ -59,6 +56,7 @@ class CrawlSettings:
     checkpoint: str | None = None
     file_prefix: str = INPUT_PREFIX
     files_per_batch: int = 20_000
+    reading: Reading = Reading()
     als: AlsSettings = AlsSettings()
 
     @property
@@ -80,19 +78,25 @@ class CrawlSettings:
         return resolve(self.prefix, self.checkpoint) if self.checkpoint else shared_folder(spark)
 
 
-def archive_mentions(archives: Archives, tagger: Tagger, repartition_factor: int) -> DataFrame:
+def archive_mentions(archives: Archives, tagger: SequenceTagger, settings: CrawlSettings) -> DataFrame:
     """The entity mentions in the articles of some archive files, each with its file and record."""
-    pages = responses.html_pages(archives.records(responses.RESPONSE, with_headers=False))
-    texts = pages.select("file_path", "record_no", url_host("url").alias("host"), main_text_column())
-    mentions = find_mentions(_evened_out(texts, archives, repartition_factor), tagger)
-    return mentions.select("file_path", "record_no", "sent_no", "tok_no", *SITE_ENTITY)
+    pages = responses.page_records(archives.records(responses.RESPONSE, with_headers=False))
+    return only_mentions(label_pages(settings.reading.with_text(pages), archives, tagger, settings))
+
+
+def label_pages(pages: DataFrame, archives: Archives, tagger: SequenceTagger, settings: CrawlSettings) -> DataFrame:
+    """Deal the ``text`` of the archives' pages out evenly, and label all its tokens."""
+    tasks = settings.repartition_factor * max(1, math.ceil(archives.total_bytes / _FULL_ARCHIVE_BYTES))
+    texts = pages.select("file_path", "record_no", "host", "text").repartition(tasks, "file_path", "record_no")
+    tokens = settings.reading.labelled_tokens(texts, tagger)
+    return tokens.select("file_path", "record_no", "sent_no", "tok_no", *SITE_ENTITY)
 
 
 class MentionCheckpoint:
     """The stored mentions of a crawl folder, with a ledger of the files that they cover.
 
-    A batch's mentions and its ledger rows commit together. Each pairing of an archive folder and
-    a tagger has its own checkpoint, so a retrained tagger starts afresh.
+    A batch's mentions and its ledger rows commit together. Each combination of archive folder,
+    tagger and reading has its own checkpoint, so a retrained tagger starts afresh.
     """
 
     def __init__(self, spark: SparkSession, settings: CrawlSettings):
@@ -100,7 +104,8 @@ class MentionCheckpoint:
         self._spark = spark
         self._settings = settings
         self.archives = Archives.of(settings.archive_folder, settings.input_files(spark))
-        self._folder = join(settings.checkpoint_folder(spark), f"crawl-{_digest(self.archives.folder, tagger)}")
+        name = f"crawl-{_digest(self.archives.folder, tagger, settings.reading)}"
+        self._folder = join(settings.checkpoint_folder(spark), name)
         self.log = BatchLog(spark, join(self._folder, "batches"))
 
     def tag_batches(self) -> Iterator[int]:
@@ -142,9 +147,9 @@ class MentionCheckpoint:
             write_text(spark, join(notes, str(run.epoch)))
         return run
 
-    def _tag(self, batch: Archives, tagger: Tagger) -> None:
+    def _tag(self, batch: Archives, tagger: SequenceTagger) -> None:
         with phase(self._spark, "tagging"), self.log.append("files") as folder:
-            mentions = archive_mentions(batch, tagger, self._settings.repartition_factor)
+            mentions = archive_mentions(batch, tagger, self._settings)
             side_by_side(
                 self._spark,
                 lambda: mentions.write.parquet(join(folder, "mentions")),
@@ -206,7 +211,7 @@ def merge_new_files(spark: SparkSession, settings: CrawlSettings, table: str = "
     archives = Archives.of(settings.archive_folder, new_files)
     if archives.n_files:
         tagger = load_tagger(spark, settings.tagger_folder)
-        mentions = archive_mentions(archives, tagger, settings.repartition_factor)
+        mentions = archive_mentions(archives, tagger, settings)
         per_file = mentions.groupBy("file_path", *SITE_ENTITY).agg(F.count("*").alias("n"))
         additions = look_up(per_file, new_files, ["file_path"]).select(
             *SITE_ENTITY,
@@ -219,58 +224,5 @@ def merge_new_files(spark: SparkSession, settings: CrawlSettings, table: str = "
     return counts.rows()
 
 
-def profile_crawl(spark: SparkSession, settings: CrawlSettings) -> DataFrame:
-    """Follow one run from files to ratings, and count the rows ``n`` that leave each ``stage``.
-
-    The archives are read and tagged once. The figures are counted from the stored result of each
-    phase; accumulators would count a task twice when it is run again.
-    """
-    tagger = load_tagger(spark, settings.tagger_folder)
-    with phase(spark, "listing"):
-        files = list_files(spark, settings.archive_folder, recursive=True)
-        archives = Archives.of(settings.archive_folder, files.where(is_input(settings.file_prefix)))
-    with phase(spark, "extracting"):
-        is_response = F.col("record_type") == responses.RESPONSE
-        # Without a type, triage rejects the other records instead of leaving them out.
-        records = archives.records(with_headers=False).withColumn(
-            "record_type", F.when(is_response, F.col("record_type"))
-        )
-        triaged = responses.triage(records).withColumn("html", responses.page_html())
-        host = url_host("target_uri").alias("host")
-        extracted = triaged.select("file_path", "record_no", "record_type", host, main_text_column())
-        extracted = materialise(extracted, "extracted")
-    with phase(spark, "tagging"):
-        texts = _evened_out(extracted.dropna(subset="text"), archives, settings.repartition_factor)
-        is_mention = F.col("label") != OUTSIDE
-        names = (F.when(is_mention, F.col(name)).alias(name) for name in SITE_ENTITY)
-        counted = materialise(site_counts(tagger(split_sentences(texts)).select(*names)), "counted")
-    with phase(spark, "counting"):
-        n, is_entity, is_rating = F.col("n"), F.col("label").isNotNull(), F.col("host").isNotNull()
-        figures = [
-            _stages(files, files=F.count("*"), input_files=F.count_if(is_input(settings.file_prefix))),
-            _stages(extracted, records=F.count("*"), responses=F.count("record_type"), pages=F.count("text")),
-            _stages(
-                counted,
-                tokens=F.sum(n),
-                mentions=F.sum(F.when(is_entity, n)),
-                counts=F.count_if(is_entity),
-                ratings=F.count_if(is_rating),
-                sites=F.count_distinct("host"),
-            ),
-            _stages(with_site(counted), entities=F.count_distinct(*ENTITY)),
-        ]
-        return materialise(reduce(DataFrame.unionByName, figures).fillna(0), "stages")
-
-
-def _stages(rows: DataFrame, /, **figures: Column) -> DataFrame:
-    wide = rows.agg(*(figure.alias(stage) for stage, figure in figures.items()))
-    return wide.unpivot([], list(figures), "stage", "n")
-
-
 def _digest(*parts: object) -> str:
     return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
-
-
-def _evened_out(texts: DataFrame, archives: Archives, repartition_factor: int) -> DataFrame:
-    full_archives = max(1, math.ceil(archives.total_bytes / _FULL_ARCHIVE_BYTES))
-    return texts.repartition(repartition_factor * full_archives, "file_path", "record_no")

@@ -18,6 +18,7 @@ from webentities.sources.sinks import free_epoch, is_complete, write_sorted_line
 from webentities.sources.workspace import materialise, new_folder
 
 MODEL_FOLDER = "model"
+JOB_DESCRIPTION = "spark.job.description"
 
 logger = logging.getLogger("webentities")
 
@@ -26,7 +27,7 @@ logger = logging.getLogger("webentities")
 def phase(spark: SparkSession, name: str) -> Iterator[None]:
     """Name the Spark jobs of a phase for the event log, and log the phase when it ends."""
     context, started = spark.sparkContext, time.monotonic()
-    outer = context.getLocalProperty("spark.job.description")
+    outer = context.getLocalProperty(JOB_DESCRIPTION)
     context.setJobDescription(name)
     try:
         yield

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
@@ -22,6 +23,10 @@ DEFAULTS = {
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Recording a Python call site for each column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One pass of an iterative job or one batch of a stream compiles more classes than Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams then share Python workers and compiled code with the session that starts them.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -39,5 +44,5 @@ def build_session(name: str = "webentities", settings: dict[str, str] | None = N
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at once, so that one's Spark jobs fill the cores another leaves idle."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_STEPS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -10,14 +10,14 @@ import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webentities.sources.filesystem import arrow_location, join, qualified
+from webentities.sources.filesystem import arrow_location, folder_listing, join, qualified
 from webentities.sources.pieces import Pieces, piece_records
 from webentities.sources.warc import DamagedArchive
 
@@ -25,12 +25,12 @@ INPUT_PREFIX = "CC"
 FILES_SCHEMA = "file_path string, size_bytes bigint, modified_at timestamp"
 
 # Small files are packed into tasks of this size, and large ones cut into pieces within these bounds.
-_TASK_BYTES = 128 << 20
+TASK_BYTES = 128 << 20
 _MIN_PIECE_BYTES = 1 << 20
 _MAX_PIECE_BYTES = 1 << 30
 
 _HEADERS = pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())]))
-_RECORDS = pa.schema(
+RECORDS = pa.schema(
     [
         ("file_path", pa.string()),
         ("record_no", pa.int64()),
@@ -57,15 +57,7 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> Dat
     Spark's file sources hide empty files and some names, which an audit has to see. As with
     them, the listing is taken once, so files that land later don't disturb a running job.
     """
-    filesystem, root = arrow_location(qualified(spark, folder))
-    entries = filesystem.get_file_info(pyarrow.fs.FileSelector(root, recursive=recursive))
-    files = [entry for entry in entries if entry.is_file]
-    listing = {
-        "file_path": pa.array([file.path[len(root) :].lstrip("/") for file in files], pa.string()),
-        "size_bytes": pa.array([file.size for file in files], pa.int64()),
-        "modified_at": pa.array([file.mtime for file in files], pa.timestamp("us", "UTC")),
-    }
-    return spark.createDataFrame(pa.table(listing))
+    return spark.createDataFrame(folder_listing(qualified(spark, folder), recursive))
 
 
 def is_input(prefix: str = INPUT_PREFIX, recursive: bool = False) -> Column:
@@ -95,9 +87,7 @@ class Archives:
         return cls(qualified(files.sparkSession, folder), files, *(figure or 0 for figure in figures.first()))
 
     @classmethod
-    def find(
-        cls, spark: SparkSession, folder: str, prefix: str = INPUT_PREFIX, recursive: bool = False
-    ) -> "Archives":
+    def find(cls, spark: SparkSession, folder: str, prefix: str = INPUT_PREFIX, recursive: bool = False) -> "Archives":
         """All input files of a folder."""
         listing = list_files(spark, folder, recursive)
         return cls.of(folder, listing.where(is_input(prefix, recursive)))
@@ -118,17 +108,14 @@ class Archives:
         Records stay in the task that reads them. The exception is an outsize file that can't be
         cut: its records are shuffled, or all later work on them would fall to one task.
         """
-        schema = _RECORDS if with_headers else _RECORDS.remove(_RECORDS.get_field_index("headers"))
-
-        def read(folder: str, piece: dict) -> Iterator[dict]:
-            return (row for row in _sound_rows(folder, piece) if record_type in (None, row["record_type"]))
-
+        schema = RECORDS if with_headers else RECORDS.remove(RECORDS.get_field_index("headers"))
+        read = partial(record_rows, record_type=record_type)
         regular, *outsize = self._pieces()
         records = regular.flat_map(read, schema)
         for pieces in outsize:
             spread = pieces.flat_map(read, schema)
             if not pieces.rows.where(self._is_outsize()).isEmpty():
-                tasks = max(self._cores, math.ceil(self.largest_bytes / _TASK_BYTES))
+                tasks = max(self._cores, math.ceil(self.largest_bytes / TASK_BYTES))
                 spread = spread.repartition(tasks, "file_path", "record_no")
             records = records.unionByName(spread)
         return records
@@ -153,7 +140,7 @@ class Archives:
 
     def _pieces(self) -> list[Pieces]:
         """The files of ordinary size and, if there are any, the pieces of the outsize ones."""
-        n_tasks = min(self.n_files, max(self._cores, math.ceil(self.total_bytes / _TASK_BYTES)))
+        n_tasks = min(self.n_files, max(self._cores, math.ceil(self.total_bytes / TASK_BYTES)))
         if self.largest_bytes <= 2 * self._fair_bytes:
             return [Pieces.whole(self.folder, self.files, n_tasks)]
         regular, outsize = (
@@ -214,10 +201,13 @@ def unpack_files(packed: DataFrame, folder: str) -> str:
     return folder
 
 
-def _sound_rows(folder: str, piece: dict) -> Iterator[dict]:
+def record_rows(folder: str, piece: dict, record_type: str | None = None) -> Iterator[dict]:
+    """Inside a task, a piece's records of one type or of all, up to any damage, as rows of ``RECORDS``."""
     try:
         for record_no, (headers, body) in enumerate(piece_records(folder, piece), piece["first_record_no"]):
             last = dict(headers)
+            if record_type not in (None, last.get("WARC-Type")):
+                continue
             yield {
                 "file_path": piece["file_path"],
                 "record_no": record_no,

@@ -6,7 +6,9 @@ have no Hadoop client, so they open the same URLs through Arrow.
 
 import re
 
+import pyarrow as pa
 import pyarrow.fs
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _URL = re.compile(r"(?P<scheme>[\w+.-]+):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
@@ -20,14 +22,19 @@ def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *(name.strip("/") for name in names)])
 
 
+def is_url(path: str) -> bool:
+    """Whether a path names its file system by a scheme."""
+    return _URL.fullmatch(path) is not None
+
+
 def resolve(prefix: str, path: str) -> str:
     """``path`` itself if it is absolute or a URL, else its place below ``prefix``."""
-    return path if path.startswith("/") or _URL.fullmatch(path) else join(prefix, path)
+    return path if path.startswith("/") or is_url(path) else join(prefix, path)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URL of a path, so that it means the same on every machine."""
-    filesystem, location = _hadoop(spark, path)
+    filesystem, location = hadoop_location(spark, path)
     return filesystem.makeQualified(location).toString()
 
 
@@ -41,15 +48,29 @@ def arrow_location(url: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return filesystem, root.rstrip("/") + path
 
 
+def folder_listing(url: str, recursive: bool) -> pa.Table:
+    """The files in a folder: ``file_path`` below it, ``size_bytes`` and ``modified_at``."""
+    filesystem, root = arrow_location(url)
+    entries = filesystem.get_file_info(pyarrow.fs.FileSelector(root, recursive=recursive))
+    files = [entry for entry in entries if entry.is_file]
+    return pa.table(
+        {
+            "file_path": pa.array([file.path[len(root) :].lstrip("/") for file in files], pa.string()),
+            "size_bytes": pa.array([file.size for file in files], pa.int64()),
+            "modified_at": pa.array([file.mtime for file in files], pa.timestamp("us", "UTC")),
+        }
+    )
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    filesystem, location = _hadoop(spark, path)
+    filesystem, location = hadoop_location(spark, path)
     return filesystem.exists(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder doesn't exist."""
-    filesystem, location = _hadoop(spark, folder)
+    filesystem, location = hadoop_location(spark, folder)
     if not filesystem.exists(location):
         return []
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
@@ -57,13 +78,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything below a folder."""
-    filesystem, location = _hadoop(spark, path)
+    filesystem, location = hadoop_location(spark, path)
     return filesystem.getContentSummary(location).getLength()
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file, such as a marker or a few settings. Fails if it exists."""
-    filesystem, location = _hadoop(spark, path)
+    filesystem, location = hadoop_location(spark, path)
     stream = filesystem.create(location, False)
     try:
         stream.write(text.encode())
@@ -73,7 +94,7 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
-    filesystem, location = _hadoop(spark, path)
+    filesystem, location = hadoop_location(spark, path)
     stream = filesystem.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -81,6 +102,7 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def _hadoop(spark: SparkSession, path: str):
+def hadoop_location(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path object for a path or URL."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

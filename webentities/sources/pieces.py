@@ -75,7 +75,7 @@ class Pieces(NamedTuple):
 
         def read_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pieces = (piece for batch in batches for piece in batch.to_pylist())
-            return _in_batches((row for piece in pieces for row in read(folder, piece)), schema)
+            return in_batches((row for piece in pieces for row in read(folder, piece)), schema)
 
         # Ranges give every task equally many pieces, and the hash mixes large ones with small ones.
         dealt = self.rows.repartitionByRange(max(1, self.n_tasks), F.xxhash64("file_path", "start"))
@@ -88,6 +88,19 @@ def piece_records(folder: str, piece: dict) -> Iterator[tuple[Headers, bytes]]:
         yield from _records_between(file, piece["start"], piece["start"] + piece["size_bytes"])
 
 
+def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows as Arrow batches that stay small however large the bodies among them."""
+    pending, size = [], 0
+    for row in rows:
+        pending.append(row)
+        size += len(row.get("body", b""))
+        if size >= _BATCH_BYTES or len(pending) >= _BATCH_ROWS:
+            yield pa.RecordBatch.from_pylist(pending, schema)
+            pending, size = [], 0
+    if pending:
+        yield pa.RecordBatch.from_pylist(pending, schema)
+
+
 def _try_range(folder: str, byte_range: dict) -> Iterator[dict]:
     """The piece that begins within a range of bytes, if any, and whether it reads soundly."""
     first, limit = byte_range["start"], byte_range["start"] + byte_range["size_bytes"]
@@ -118,15 +131,3 @@ def _records_between(file: pa.NativeFile, start: int, end: int) -> Iterator[tupl
 def _opened(folder: str, file_path: str) -> pa.NativeFile:
     filesystem, path = arrow_location(join(folder, file_path))
     return filesystem.open_input_file(path)
-
-
-def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    pending, size = [], 0
-    for row in rows:
-        pending.append(row)
-        size += len(row.get("body", b""))
-        if size >= _BATCH_BYTES or len(pending) >= _BATCH_ROWS:
-            yield pa.RecordBatch.from_pylist(pending, schema)
-            pending, size = [], 0
-    if pending:
-        yield pa.RecordBatch.from_pylist(pending, schema)

@@ -2,14 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from webentities.sources.filesystem import join
+from webentities.sources.filesystem import hadoop_location, join
 from webentities.sources.sinks import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
+
 
 def names_shared_folder(spark: SparkSession) -> bool:
     """Whether the session has ``spark.checkpoint.dir`` set."""
@@ -42,4 +47,23 @@ def materialise(rows: DataFrame, purpose: str, partition_by: str | None = None)
     This cuts the lineage, fixes non-deterministic columns, and gives the planner a true size
     on which to base its choice between broadcasting and shuffling the table.
     """
-    return write_table(rows, new_folder(rows.sparkSession, purpose), partition_by)
+    folder = new_folder(rows.sparkSession, purpose)
+    _temporary_folders.get([]).append(folder)
+    return write_table(rows, folder, partition_by)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the tables that :func:`materialise` has made within it, and nothing else.
+
+    DataFrames that were built inside the block must also be used up there.
+    """
+    made_here: list[str] = []
+    outer = _temporary_folders.set(made_here)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for folder in made_here:
+            filesystem, location = hadoop_location(spark, folder)
+            filesystem.delete(location, True)

@@ -10,6 +10,7 @@ from webentities.sources.archives import Archives, is_input
 from webentities.sources.batches import UpsertTable
 from webentities.sources.filesystem import qualified, resolve
 from webentities.sources.taggers import load_tagger
+from webentities.sources.workspace import temporary_tables
 from webentities.streaming.job import StreamJob
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -58,6 +59,7 @@ class CrawlCounts(StreamJob):
         return self._counts.rows()
 
     def _count(self, files: DataFrame, batch_id: int) -> None:
-        archives = Archives.of(self._settings.archive_folder, files)
-        mentions = archive_mentions(archives, self._tagger, self._settings.repartition_factor)
-        self._counts.upsert(f"batch-{batch_id}", site_counts(mentions))
+        with temporary_tables(self.spark):
+            archives = Archives.of(self._settings.archive_folder, files)
+            mentions = archive_mentions(archives, self._tagger, self._settings)
+            self._counts.upsert(f"batch-{batch_id}", site_counts(mentions))

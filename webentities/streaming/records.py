@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from webentities.functions import http
-from webentities.functions.urls import url_host
 from webentities.operators import responses
-from webentities.operators.content import main_text_column
+from webentities.operators.reading import Reading
 from webentities.streaming.job import StreamJob
 
 
@@ -39,12 +38,12 @@ class ArticleTexts(StreamJob):
     def _outcomes(self) -> DataFrame:
         kept = F.col("reject_reason").isNull()
         bulky = ("headers", "body")
-        outcomes = responses.triage(self.stream).withColumn("html", responses.page_html()).select(
+        outcomes = Reading().with_text(responses.triage(self.stream)).select(
             *(name for name in self.stream.columns if name not in bulky),
             *(F.when(~kept, F.col(name)).alias(name) for name in bulky),
             F.col("reject_reason").alias("reason"),
-            url_host("target_uri").alias("host"),
-            main_text_column(),
+            "host",
+            "text",
             F.when(kept, "text").otherwise("quarantine").alias("outcome"),
         )
         return _first_deliveries(outcomes, "record_id")

@@ -12,7 +12,8 @@ from webentities.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[*]",
+        # A failed task is tried once more, as on a cluster.
+        "spark.master": "local[*,2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",

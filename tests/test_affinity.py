@@ -8,8 +8,8 @@ import pytest
 
 from tests import brute_force
 from tests.support import assert_same_rows, final_plan, rows_of, saved_lines, table_rows
-from webentities.operators.affinity import fit
-from webentities.operators.model import AlsSettings
+from webentities.operators.affinity.als import fit
+from webentities.operators.affinity.model import AlsSettings
 from webentities.plans import affinity, history
 from webentities.sources.models import load_model
 

@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, final_plan, rows_of
-from webentities.operators import content, responses
 from webentities.operators.balance import look_up
-from webentities.operators.sequence_tagger import SequenceTagger
-from webentities.operators.tokens import find_mentions
+from webentities.operators.pages import content, responses
+from webentities.operators.tagging.sequence import SequenceTagger
+from webentities.operators.tagging.tokens import find_mentions
 from webentities.plans import counts, ratings, saved_model, tagging, training
+from webentities.plans.crawl import CrawlSettings, label_pages
+from webentities.sources.archives import Archives
 from webentities.sources.sinks import write_sorted_lines
 from webentities.sources.tables import load
 
@@ -56,6 +58,20 @@ def test_a_key_with_a_third_of_the_rows_is_split_among_tasks(large):
     assert shares.total() == 30_000 and max(shares.values()) <= 15_000
 
 
+def test_each_archive_feeds_a_few_tagging_tasks_and_a_giant_one_feeds_many(spark, odd_dir):
+    pages = spark.range(6000).selectExpr(
+        "concat('CC-', least(id % 6, 2)) AS file_path",
+        "if(id % 6 < 2, 3 * id, 1000 * id) AS record_no",
+        "'a.test' AS host",
+        "'Ada' AS text",
+    )
+    archives = Archives("archives", pages, n_files=3, total_bytes=5 << 30, largest_bytes=3 << 30, digest=0)
+    tagger = SequenceTagger(load(spark, odd_dir, "tagger_weights"))
+    tokens = label_pages(pages, archives, tagger, CrawlSettings(repartition_factor=4))
+    tasks = dict(rows_of(tokens.select("file_path", F.spark_partition_id()).distinct().groupBy("file_path").count()))
+    assert (tasks["CC-0"], tasks["CC-1"]) == (4, 4) and tasks["CC-2"] > 16
+
+
 def test_lines_with_one_count_are_shared_among_files(unmerged, tmp_path):
     ones = unmerged.range(8000).withColumn("n", F.lit(1) + (F.col("id") < 10).cast("int"))
     write_sorted_lines(ones, F.col("id").cast("string"), F.desc("n"), str(tmp_path / "lines"))

@@ -9,7 +9,7 @@ from tests import brute_force
 from tests.odd_tables import write_table
 from tests.support import assert_matches_sql, assert_same_rows, html_response, rows_of, table_rows
 from webentities.functions.urls import url_host
-from webentities.operators import responses
+from webentities.operators.pages import responses
 from webentities.plans import records, tagging_sql
 
 RECORD_SCHEMA = "record_type string, target_uri string, body binary"
@@ -125,3 +125,14 @@ def test_thousands_of_headers_and_chunks(spark):
     body = html_response("2\r\nab\r\n" * 5000 + "0\r\n\r\n", extra=headers)
     page = responses.html_pages(spark.createDataFrame([("response", "//a", body)], RECORD_SCHEMA))
     assert rows_of(page.select(F.size("http_headers"), "html")) == [(5002, "ab" * 5000)]
+
+
+def test_a_payload_in_a_great_many_chunks_is_read_whole(spark):
+    def chunked(n_chunks, ending):
+        content = "1\r\nx\r\n" * n_chunks + ending
+        return "response", "//a", html_response(content, extra="Transfer-Encoding: chunked\r\n")
+
+    sizes = (255, 256, 257, 200_000)
+    rows = [chunked(n_chunks, "0\r\n") for n_chunks in sizes] + [chunked(256, "0"), chunked(256, "")]
+    pages = responses.html_pages(spark.createDataFrame(rows, RECORD_SCHEMA))
+    assert_same_rows(pages.select("html"), [("x" * size,) for size in sizes])

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, saved_lines, table_rows
-from webentities.operators import similarity
+from webentities.operators.affinity import similarity
+from webentities.operators.affinity.matching import Search, keyed
 from webentities.operators.counts import ENTITY, SITE
-from webentities.operators.matching import Search, keyed
 from webentities.plans import saved_model
 from webentities.sources.tables import load
 

@@ -1,5 +1,6 @@
 """Tokenisers, the sequence tagger, and its training and evaluation."""
 
+import gzip
 import math
 import random
 from collections import Counter, defaultdict
@@ -14,13 +15,13 @@ from tests import brute_force
 from tests.brute_force import LABELS, ChainModel
 from tests.odd_tables import WORDS
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, table_rows
-from webentities.operators.rule_taggers import function_tagger, pattern_tagger
-from webentities.operators.sequence_tagger import SequenceTagger
-from webentities.operators.spans import merge_spans
-from webentities.operators.tagger_scores import label_words
-from webentities.operators.tagger_training import LabelledBatch, TrainingSettings, train_tagger
-from webentities.operators.tokens import find_mentions, split_sentences
-from webentities.operators.treebank import split_treebank_sentences
+from webentities.operators.tagging.rules import function_tagger, pattern_tagger
+from webentities.operators.tagging.scores import label_words
+from webentities.operators.tagging.sequence import SequenceTagger
+from webentities.operators.tagging.spans import merge_spans
+from webentities.operators.tagging.tokens import find_mentions, split_sentences
+from webentities.operators.tagging.training import LabelledBatch, TrainingSettings, train_tagger
+from webentities.operators.tagging.treebank import split_treebank_sentences
 from webentities.plans import counts, tagging, tagging_sql, training
 from webentities.sources.tables import load
 from webentities.sources.taggers import load_tagger
@@ -287,3 +288,17 @@ def test_pretrained_model_reads_treebank_tokens(spark, data_dir):
         if label != "O"
     ]
     assert_same_rows(tagging.pretrained_model_mentions(spark, data_dir), expected)
+
+
+def test_a_crfsuite_dump_tags_like_the_same_weights_in_a_table(spark, odd_dir, tmp_path):
+    lines = ["FILEHEADER = {", "  magic: lCRF", "}", "ATTRIBUTES = {", "      0: (0) a --> B: 1.0", "}"]
+    for row in table_rows(odd_dir, "tagger_weights"):
+        source = row["feature"].removeprefix("from=")
+        lines.append(f"  ({source != row['feature']:d}) {source} --> {row['label']}: {row['weight'] / 1000:f}")
+    (tmp_path / "model.txt.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    imported = tagging.pretrained_model_mentions(spark, odd_dir, str(tmp_path / "model.txt.gz"))
+    assert_same_rows(imported, rows_of(tagging.pretrained_model_mentions(spark, odd_dir)))
+
+    (tmp_path / "other.txt").write_text("not a model")
+    with pytest.raises(ValueError, match="no CRFsuite dump"):
+        tagging.pretrained_model_mentions(spark, odd_dir, str(tmp_path / "other.txt"))

@@ -1,7 +1,5 @@
 """Entity analytics for web archives, as Spark DataFrame jobs.
 
-The layers, from the bottom up:
-
 * ``functions``: column expressions for URLs, HTTP, HTML, tokens, hashes and vectors.
 * ``sources``: reading and writing archives, tables, text lines, taggers and models.
 * ``operators``: steps that take and return DataFrames.

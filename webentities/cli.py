@@ -9,7 +9,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from webentities.operators.model import AlsSettings
+from webentities.operators.affinity.model import AlsSettings
 from webentities.operators.reading import Reading
 from webentities.plans import crawl, history, profiles, tagging, training
 from webentities.plans.catalog import table_jobs
@@ -17,6 +17,7 @@ from webentities.plans.crawl import CrawlSettings
 from webentities.session import build_session
 from webentities.sources.archives import audit_folder
 from webentities.sources.models import load_model
+from webentities.sources.taggers import import_crfsuite_dump, save_tagger
 from webentities.sources.workspace import names_shared_folder, temporary_tables
 from webentities.streaming.crawl import CrawlCounts
 from webentities.streaming.job import StreamJob, watch_table
@@ -94,9 +95,13 @@ def _costs(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _tagger(spark: SparkSession, options: Namespace) -> None:
-    """Save a tagger for the crawl commands, from a data folder's weights or its labelled text."""
-    make = training.train_and_save_tagger if options.train else tagging.publish_tagger
-    make(spark, options.data_dir, options.folder)
+    """Save a tagger for the crawl commands: from a table of weights, labelled text or a CRFsuite model."""
+    if options.crfsuite:
+        save_tagger(import_crfsuite_dump(spark, options.source), options.folder)
+    elif options.train:
+        training.train_and_save_tagger(spark, options.source, options.folder)
+    else:
+        tagging.publish_tagger(spark, options.source, options.folder)
 
 
 def _run(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -172,9 +177,11 @@ def _add_crawl_commands(add: AddCommand) -> None:
 
 def _add_table_commands(add: AddCommand) -> None:
     tagger = add("tagger", _tagger)
-    tagger.add_argument("data_dir", help="folder with tagger_weights, or with labeled_tokens and word_clusters")
+    tagger.add_argument("source", help="data folder with tagger_weights, unless an option says otherwise")
     tagger.add_argument("folder", help="new folder for the tagger")
-    tagger.add_argument("--train", action="store_true", help="train on the labelled text")
+    origin = tagger.add_mutually_exclusive_group()
+    origin.add_argument("--train", action="store_true", help="train on the source's labeled_tokens and word_clusters")
+    origin.add_argument("--crfsuite", action="store_true", help="the source is a file written by crfsuite dump")
 
     jobs = table_jobs()
     listing = "\n".join(f"  {name:28} {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())

@@ -22,6 +22,7 @@ _HEADER_FIELD = r"(?<=\n)[^:\n]*+:[^\n]*+\n(?:[ \t][^\n]*+\n)*+"
 _LINE = r"([^\n]*?)\r?\n"
 _ENDS_IN_CHUNKED = r"(?i)(?:\A|,)[ \t]*chunked[ \t]*\z"
 _CHUNK_SIZE = r"(?s)\A0*([0-9A-Fa-f]{1,8})(?:;.*)?\z"
+_STRETCH_LINES = 512
 
 
 def message_head(message: Column, first_line: str) -> Column:
@@ -135,6 +136,17 @@ def _size_lines(lines: Column) -> Column:
         in_chunk = state(line_no, before["due"] - F.length(line) - 2, before["found"], F.lit(False))
         return F.when(before["closed"], before).when(before["due"] == 0, at_size).otherwise(in_chunk)
 
-    start = state(F.lit(0), F.lit(0).cast("long"), F.array().cast("array<int>"), F.lit(False))
-    ended_lines = F.slice(lines, 1, F.size(lines) - 1)
-    return F.aggregate(ended_lines, start, step, lambda end: F.when(end["closed"], end["found"]))
+    # Appending copies an array, so each stretch of lines fills a short one of its own.
+    def stretch(before: Column, first_line_no: Column) -> Column:
+        n_ended_lines = F.least(F.lit(_STRETCH_LINES), F.size(lines) - first_line_no)
+        return F.aggregate(
+            F.slice(lines, first_line_no, n_ended_lines),
+            state(before["line_no"], before["due"], none_found, before["closed"]),
+            step,
+            lambda after: after.withField("found", F.concat(before["found"], after["found"])),
+        )
+
+    none_found = F.array().cast("array<int>")
+    start = state(F.lit(0), F.lit(0).cast("long"), none_found, F.lit(False))
+    first_line_nos = F.sequence(F.lit(1), F.size(lines), F.lit(_STRETCH_LINES))
+    return F.aggregate(first_line_nos, start, stretch, lambda end: F.when(end["closed"], end["found"]))

@@ -14,10 +14,10 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webentities.operators import least_squares
+from webentities.operators.affinity import least_squares
+from webentities.operators.affinity.model import AffinityModel, AlsSettings, squared_error
 from webentities.operators.counts import SITE_ENTITY
 from webentities.operators.index import RatingIndex
-from webentities.operators.model import AffinityModel, AlsSettings, squared_error
 from webentities.session import side_by_side
 from webentities.sources.workspace import materialise, shared_folder
 
@@ -26,6 +26,9 @@ _IDS = ("host_id", "entity_id")
 # ALS gains nothing from splitting a block smaller than this.
 _MIN_BLOCK_RATINGS = 50_000
 
+# Each of its tasks keeps a buffer for every pair of blocks, which outgrows memory beyond this many.
+_MAX_BLOCKS = 1000
+
 
 @dataclass(frozen=True)
 class RatingMatrix:
@@ -45,14 +48,14 @@ class RatingMatrix:
         """Factorise the matrix and give the vectors their names back.
 
         Spark ML does that fastest, but it holds all ratings of a site or entity in one task. If
-        one has more than a task may hold, the same equations are summed by aggregates instead.
+        they don't fit into its blocks, the same equations are summed by aggregates instead.
         """
         if not self.size:
             sites = entities = self.cells.sparkSession.createDataFrame([], "id int, features array<double>")
-        elif self._has_more_than(settings.block_ratings):
-            sites, entities = self._fit_by_aggregates(settings)
-        else:
+        elif self._fits_into_blocks(settings.block_ratings):
             sites, entities = self._fit_in_blocks(settings)
+        else:
+            sites, entities = self._fit_by_aggregates(settings)
 
         def named(factors: DataFrame, index: DataFrame, id_name: str) -> DataFrame:
             vectors = factors.toDF(id_name, "features").withColumn("features", F.col("features").cast("array<double>"))
@@ -62,12 +65,14 @@ class RatingMatrix:
             named(sites, self.index.sites, "host_id"), named(entities, self.index.entities, "entity_id"), settings.rank
         )
 
-    def _has_more_than(self, n_ratings: int) -> bool:
-        """Whether any one site or entity has more ratings than this."""
-        if self.size <= n_ratings:
+    def _fits_into_blocks(self, block_ratings: int) -> bool:
+        """Whether few enough blocks hold the matrix, and one is enough for any site or entity."""
+        if self.size <= block_ratings:
+            return True
+        if self.size > block_ratings * _MAX_BLOCKS:
             return False
         ends = self.cells.select(F.posexplode(F.array(*_IDS)).alias("side", "id"))
-        return not ends.groupBy("side", "id").count().where(F.col("count") > n_ratings).isEmpty()
+        return ends.groupBy("side", "id").count().where(F.col("count") > block_ratings).isEmpty()
 
     def _fit_in_blocks(self, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
         spark = self.cells.sparkSession

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webentities.functions.vectors import to_matrix, to_vectors
+from webentities.operators.affinity.model import AffinityModel, AlsSettings
 from webentities.operators.balance import look_up
 from webentities.operators.counts import ENTITY, SITE
-from webentities.operators.model import AffinityModel, AlsSettings
 from webentities.sources.workspace import materialise
 
 

@@ -9,15 +9,16 @@ and block are ever shuffled. Results have the columns ``query``, ``item``, ``sco
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from webentities.functions.evaluation import once
 from webentities.functions.vectors import norm
+from webentities.operators.affinity.products import TileSearch
 from webentities.operators.balance import look_up, spread
-from webentities.operators.products import TileSearch
 from webentities.operators.ranking import number_rows, top_per_group
 from webentities.sources.workspace import materialise
 
@@ -65,8 +66,11 @@ class Search:
         if numbered.size <= self.block_size:
             return found
         found = materialise(found, "first-matches")
-        visits = self._later_visits(queries, found, blocks).join(skips, ["key", "cell"], "left")
-        return self.merged(found.unionByName(self.within_cells(materialise(visits, "visits"), blocks)))
+        visits = materialise(self._later_visits(queries, found, blocks), "visits")
+        if visits.isEmpty():
+            return found
+        later = self.within_cells(materialise(visits.join(skips, ["key", "cell"], "left"), "visits"), blocks)
+        return self.merged(found.unionByName(later))
 
     def within_cells(self, queries: DataFrame, items: DataFrame) -> DataFrame:
         """Candidates that include each query's best among the items of the same ``cell``.
@@ -109,21 +113,17 @@ class Search:
     def _later_visits(self, queries: DataFrame, found: DataFrame, blocks: DataFrame) -> DataFrame:
         """A row for each query and each block after the first that may hold a better item."""
         longest = blocks.where(F.col("cell") > 0).groupBy("cell").agg(F.max("length").alias("length"))
-        block_lengths = longest.select(F.collect_list(F.struct("cell", "length"))).scalar()
-        to_beat = found.groupBy(F.col("query").alias("key")).agg(
-            F.when(F.count("*") == self.k, F.min("score")).alias("to_beat")
-        )
+        block_lengths = np.sort(longest.toArrow()["length"])
 
-        def may_beat(block: Column) -> Column:
-            return F.coalesce(block["length"] * F.col("reach") >= F.col("to_beat"), F.lit(True))
+        def count_blocks(min_lengths: pa.Array) -> pa.Array:
+            return pa.array(len(block_lengths) - np.searchsorted(block_lengths, min_lengths))
 
-        bounded = queries.join(to_beat, "key", "left").withColumn(
-            "reach", once(norm(F.col("features"), self.rank) * _BOUND_SLACK)
-        )
-        promising = bounded.withColumn("blocks", block_lengths).withColumn(
-            "cell", F.explode(F.filter("blocks", may_beat)["cell"])
-        )
-        return promising.select("key", "features", "cell")
+        to_beat = found.where(F.col("place") == self.k).select(F.col("query").alias("key"), "score")
+        min_length = F.zeroifnull(F.try_divide("score", norm(F.col("features"), self.rank) * _BOUND_SLACK))
+        n_blocks = F.arrow_udf(count_blocks, "bigint")(min_length)
+        bounded = queries.join(to_beat, "key", "left").withColumn("n_blocks", once(n_blocks))
+        cells = F.when(F.col("n_blocks") > 0, F.sequence(F.lit(1), "n_blocks"))
+        return bounded.select("key", "features", F.explode(cells).alias("cell"))
 
     @property
     def _tile_search(self) -> TileSearch:

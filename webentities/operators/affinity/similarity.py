@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from webentities.functions.evaluation import bind
 from webentities.functions.vectors import norm, squared_distance, to_matrix, to_vectors
+from webentities.operators.affinity.matching import Search, keyed
+from webentities.operators.affinity.model import RANK
 from webentities.operators.counts import ENTITY, SITE
-from webentities.operators.matching import Search, keyed
-from webentities.operators.model import RANK
 from webentities.operators.ranking import top_per_group
 from webentities.sources.workspace import materialise
 

@@ -6,9 +6,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from webentities.operators.affinity.matching import Search, keyed
+from webentities.operators.affinity.model import AffinityModel
 from webentities.operators.counts import ENTITY, SITE, SITE_ENTITY, with_site
-from webentities.operators.matching import Search, keyed
-from webentities.operators.model import AffinityModel
 from webentities.session import side_by_side
 
 

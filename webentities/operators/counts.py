@@ -58,13 +58,9 @@ def first_mentions(mentions: DataFrame, known: DataFrame) -> DataFrame:
     """The mention that was loaded first, for each entity that is not yet ``known``.
 
     Among those loaded together, the first by ``capture_id``, ``sent_no`` and ``tok_no`` wins.
-    Spark sorts its input to compare whole rows, so plain timestamps narrow them down beforehand.
     """
-    first_loads = mentions.groupBy(*ENTITY).agg(F.min("loaded_at").alias("loaded_at"))
-    new = first_loads.join(known.select(*ENTITY), list(ENTITY), "left_anti")
-    candidates = look_up(mentions, new, new.columns, "left_semi")
-    first = F.min(F.struct("capture_id", "sent_no", "tok_no", "host")).alias("first")
-    return candidates.groupBy(*new.columns).agg(first).select(*new.columns, "first.*")
+    first = F.min(F.struct("loaded_at", "capture_id", "sent_no", "tok_no", "host")).alias("first")
+    return mentions.groupBy(*ENTITY).agg(first).join(known, list(ENTITY), "left_anti").select(*ENTITY, "first.*")
 
 
 def top_entities(ratings: DataFrame, k: int) -> DataFrame:

@@ -27,15 +27,17 @@ def dense_core(ratings: DataFrame, min_ratings: int) -> DataFrame:
     def among(rows: DataFrame, members: DataFrame) -> DataFrame:
         return look_up(rows, members, members.columns, "left_semi")
 
-    # The long tail of rare entities goes first and for good.
-    candidates = materialise(among(ratings, dense(ratings, ENTITY)), "ratings")
-    sites = materialise(dense(candidates, SITE), "sites")
-    n_sites = sites.count()
+    def dense_sites(entities: DataFrame) -> tuple[DataFrame, int]:
+        sites = materialise(dense(among(stored, entities), SITE), "sites")
+        return sites, sites.count()
+
+    stored = materialise(ratings, "ratings")
+    sites, n_sites = dense_sites(dense(stored, ENTITY))
     while True:
-        entities = dense(among(candidates, sites), ENTITY)
-        remaining = materialise(dense(among(candidates, entities), SITE), "sites")
-        if (n_remaining := remaining.count()) == n_sites:
-            return among(among(candidates, sites), entities).select(*ratings.columns)
+        entities = dense(among(stored, sites), ENTITY)
+        remaining, n_remaining = dense_sites(entities)
+        if n_remaining == n_sites:
+            return among(among(stored, sites), entities).select(*ratings.columns)
         sites, n_sites = remaining, n_remaining
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from webentities.functions.evaluation import bind, once
 from webentities.functions.html import page_title
-from webentities.operators.content import with_blocks, word_total
+from webentities.operators.pages.content import with_blocks, word_total
 
 # Openings of the short blocks that announce a comment section or a footer.
 END_MARKERS = (

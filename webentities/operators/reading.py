@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webentities.functions.urls import url_host
-from webentities.operators.articles import article_text
-from webentities.operators.content import main_text
-from webentities.operators.responses import with_declared_html, with_html
-from webentities.operators.sequence_tagger import SequenceTagger
-from webentities.operators.tokens import split_sentences, token_rows
-from webentities.operators.treebank import split_treebank_sentences
+from webentities.operators.pages.articles import article_text
+from webentities.operators.pages.content import main_text
+from webentities.operators.pages.responses import with_declared_html, with_html
+from webentities.operators.tagging.sequence import SequenceTagger
+from webentities.operators.tagging.tokens import split_sentences, token_rows
+from webentities.operators.tagging.treebank import split_treebank_sentences
 
 
 @dataclass(frozen=True)

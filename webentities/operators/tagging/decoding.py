@@ -17,8 +17,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from webentities.functions.tokens import SHAPE_CLASSES
-from webentities.operators.chains import Chains
-from webentities.operators.features import UNKNOWN_CLUSTER, Template
+from webentities.operators.tagging.chains import Chains
+from webentities.operators.tagging.features import UNKNOWN_CLUSTER, Template
 
 WEIGHT_SCALE = 1000
 OFFSETS = (-1, 0, +1)
@@ -110,7 +110,7 @@ def joined_scorer(n_labels: int) -> Scorer:
 
 
 def _view_of_words(words: pa.Array, view: str, size: int, lexicon: pa.Table | None) -> pa.Array:
-    """The Arrow counterpart of :func:`~webentities.operators.features.view_of_word`."""
+    """The Arrow counterpart of :func:`~webentities.operators.tagging.features.view_of_word`."""
     if view == "prefix":
         return pc.utf8_slice_codeunits(words, 0, size)
     if view == "suffix":

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webentities.operators.balance import look_up
-from webentities.operators.tokens import OUTSIDE, Tagger, token_rows
+from webentities.operators.tagging.tokens import OUTSIDE, Tagger, token_rows
 
 CURRENCY_SIGNS = ("$", "€", "£")
 PERCENT_SIGNS = ("%", "percent")

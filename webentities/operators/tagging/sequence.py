@@ -13,17 +13,20 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webentities.operators import features
 from webentities.operators.balance import look_up
-from webentities.operators.decoding import OFFSETS, Decoder, WeightTable, broadcast_scorer, joined_scorer
-from webentities.operators.features import BASIC_TEMPLATES, BIAS, TRANSITION, Template
-from webentities.operators.tokens import ENTITY_LABELS, OUTSIDE, gather_sentences, token_rows
+from webentities.operators.tagging import features
+from webentities.operators.tagging.decoding import OFFSETS, Decoder, WeightTable, broadcast_scorer, joined_scorer
+from webentities.operators.tagging.features import BASIC_TEMPLATES, BIAS, TRANSITION, Template
+from webentities.operators.tagging.tokens import ENTITY_LABELS, OUTSIDE, gather_sentences, token_rows
 from webentities.sources.workspace import materialise
 
+# Decoding costs the square of the number of labels; more than these point to a wrong column.
+MAX_LABELS = 100
+
 
 @dataclass(frozen=True)
 class SequenceTagger:
-    """A :data:`~webentities.operators.tokens.Tagger` defined by a table of weights.
+    """A :data:`~webentities.operators.tagging.tokens.Tagger` defined by a table of weights.
 
     Attributes:
         weights: ``feature``, ``label`` and ``weight``, an integer in thousandths.

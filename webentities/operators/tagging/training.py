@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from webentities.functions.vectors import to_vectors
 from webentities.operators.balance import shuffle_partitions
-from webentities.operators.chains import Chains
-from webentities.operators.decoding import WEIGHT_SCALE
-from webentities.operators.features import (
+from webentities.operators.tagging.chains import Chains
+from webentities.operators.tagging.decoding import WEIGHT_SCALE
+from webentities.operators.tagging.features import (
     RICH_TEMPLATES,
     SENTENCE,
     TRANSITION,
@@ -30,12 +30,9 @@ from webentities.operators.features import (
     training_examples,
     with_clusters,
 )
-from webentities.operators.sequence_tagger import SequenceTagger
+from webentities.operators.tagging.sequence import MAX_LABELS, SequenceTagger
 from webentities.sources.workspace import materialise
 
-# Decoding costs the square of the number of labels; more than these point to a wrong column.
-MAX_LABELS = 100
-
 
 @dataclass(frozen=True)
 class TrainingSettings:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webentities.operators import affinity, least_squares
+from webentities.operators.affinity import als, least_squares
+from webentities.operators.affinity.model import AlsSettings, squared_error
+from webentities.operators.affinity.suggestions import entities_for_sites, popularity_model, suggestion_quality
 from webentities.operators.counts import ENTITY, SITE, SITE_ENTITY, ratings_of, with_site
-from webentities.operators.model import AlsSettings, squared_error
 from webentities.operators.saved_counts import parse_count_lines
-from webentities.operators.suggestions import entities_for_sites, popularity_model, suggestion_quality
 from webentities.plans.outputs import RunOutput
 from webentities.sources.models import ENTITY_TABLE
 from webentities.sources.tables import load, load_spread
@@ -22,7 +22,7 @@ def mentions_to_predictions(spark: SparkSession, data_dir: str, output: str | No
 def affinity_model_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save the model, and return each vector as loaded back, with its ``n_ratings``."""
     ratings = _ratings(spark, data_dir)
-    model = RunOutput.start(spark, output).save_model(affinity.fit(ratings))
+    model = RunOutput.start(spark, output).save_model(als.fit(ratings))
 
     def side(name: str, vectors: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         sizes = ratings.groupBy(*keys).agg(F.count("*").alias("n_ratings"))
@@ -37,7 +37,7 @@ def saved_counts_retrain(spark: SparkSession, data_dir: str, output: str | None
     """Train and save the model from earlier runs' count lines alone, and report size and error."""
     counts = with_site(parse_count_lines(load_spread(spark, data_dir, "count_lines")))
     ratings = materialise(counts.groupBy(*SITE_ENTITY).agg(F.sum("n").alias("n")), "ratings")
-    model = RunOutput.start(spark, output).save_model(affinity.fit(ratings))
+    model = RunOutput.start(spark, output).save_model(als.fit(ratings))
     errors = model.score(ratings).agg(
         F.count("*").alias("n_ratings"),
         F.avg(F.col("n") ** 2).alias("mean_square"),
@@ -54,7 +54,7 @@ def saved_counts_retrain(spark: SparkSession, data_dir: str, output: str | None
 
 def affinity_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score ratings that the model was not trained on, since its training error flatters it."""
-    return affinity.holdout_scores(_ratings(spark, data_dir))
+    return als.holdout_scores(_ratings(spark, data_dir))
 
 
 def affinity_parameter_search(
@@ -65,13 +65,13 @@ def affinity_parameter_search(
 ) -> DataFrame:
     """Choose the model's rank and regularisation by their error on held-out ratings."""
     ratings = ratings_of(load(spark, data_dir, "entity_mentions"))
-    return affinity.search_settings(ratings, ranks, regularisations)
+    return als.search_settings(ratings, ranks, regularisations)
 
 
 def affinity_recommendations(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 10) -> DataFrame:
     """Train and save the model, and suggest to each site entities that it doesn't mention yet."""
     ratings = _ratings(spark, data_dir)
-    model = RunOutput.start(spark, output).save_model(affinity.fit(ratings))
+    model = RunOutput.start(spark, output).save_model(als.fit(ratings))
     return entities_for_sites(model, ratings, k)
 
 
@@ -80,8 +80,8 @@ def affinity_suggestion_quality(
 ) -> DataFrame:
     """Test the model's suggestions on held-out ratings, next to suggesting what is popular."""
     ratings = _ratings(spark, data_dir)
-    known, hidden = ratings.where(~affinity.is_held_out()), ratings.where(affinity.is_held_out())
-    trained = RunOutput.start(spark, output).save_model(affinity.fit(known))
+    known, hidden = ratings.where(~als.is_held_out()), ratings.where(als.is_held_out())
+    trained = RunOutput.start(spark, output).save_model(als.fit(known))
     return suggestion_quality({"affinity": trained, "popularity": popularity_model(known)}, known, hidden, k)
 
 

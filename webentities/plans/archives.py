@@ -9,8 +9,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from webentities.operators.pages.responses import content_profile
 from webentities.operators.reading import NEWS
-from webentities.operators.responses import content_profile
 from webentities.plans import crawl
 from webentities.plans.crawl import CrawlSettings, MentionCheckpoint
 from webentities.plans.profiles import stage_sizes

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from webentities.functions import lines
 from webentities.functions.urls import url_host
 from webentities.operators import counts, sketches
-from webentities.operators.content import main_text
 from webentities.operators.cooccurrence import cooccurring_entities
 from webentities.operators.counts import ratings_of
-from webentities.operators.sequence_tagger import SequenceTagger
-from webentities.operators.tokens import find_mentions
+from webentities.operators.pages.content import main_text
+from webentities.operators.tagging.sequence import SequenceTagger
+from webentities.operators.tagging.tokens import find_mentions
 from webentities.plans.outputs import RunOutput
 from webentities.sources.filesystem import join
 from webentities.sources.sinks import write_json_lines, write_sorted_lines, write_table

@@ -13,13 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webentities.operators import responses
+from webentities.operators.affinity.model import AlsSettings
 from webentities.operators.balance import look_up
 from webentities.operators.counts import SITE_ENTITY, site_counts, with_site
-from webentities.operators.model import AlsSettings
+from webentities.operators.pages import responses
 from webentities.operators.reading import Reading
-from webentities.operators.sequence_tagger import SequenceTagger
-from webentities.operators.tokens import only_mentions
+from webentities.operators.tagging.sequence import SequenceTagger
+from webentities.operators.tagging.tokens import only_mentions
 from webentities.plans.outputs import RunOutput, logger, phase
 from webentities.session import side_by_side
 from webentities.sources.archives import FILES_SCHEMA, INPUT_PREFIX, Archives, is_input, list_files
@@ -30,7 +30,9 @@ from webentities.sources.workspace import shared_folder
 
 MENTIONS_SCHEMA = "file_path string, record_no bigint, sent_no int, tok_no int, host string, token string, label string"
 
+# The usual size of an archive file.
 _FULL_ARCHIVE_BYTES = 1 << 30
+_FULL_ARCHIVE_RECORDS = 150_000
 
 
 @dataclass(frozen=True)
@@ -85,9 +87,16 @@ def archive_mentions(archives: Archives, tagger: SequenceTagger, settings: Crawl
 
 
 def label_pages(pages: DataFrame, archives: Archives, tagger: SequenceTagger, settings: CrawlSettings) -> DataFrame:
-    """Deal the ``text`` of the archives' pages out evenly, and label all its tokens."""
-    tasks = settings.repartition_factor * max(1, math.ceil(archives.total_bytes / _FULL_ARCHIVE_BYTES))
-    texts = pages.select("file_path", "record_no", "host", "text").repartition(tasks, "file_path", "record_no")
+    """Deal the ``text`` of the archives' pages out evenly, and label all its tokens.
+
+    A full archive's pages are shared by ``repartition_factor`` neighbouring tasks. Scattered over
+    all tasks, the pages of a large crawl would each be fetched as a shuffle block of their own.
+    """
+    factor, record_no = settings.repartition_factor, F.col("record_no")
+    tasks = factor * max(1, math.ceil(archives.total_bytes / _FULL_ARCHIVE_BYTES))
+    first_task = F.hash("file_path", F.floor(record_no / _FULL_ARCHIVE_RECORDS)).cast("bigint")
+    task = F.pmod(first_task + F.pmod(F.hash(record_no), factor), tasks).cast("int")
+    texts = pages.select("file_path", "record_no", "host", "text").repartitionById(tasks, task)
     tokens = settings.reading.labelled_tokens(texts, tagger)
     return tokens.select("file_path", "record_no", "sent_no", "tok_no", *SITE_ENTITY)
 

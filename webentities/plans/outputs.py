@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webentities.functions import lines
-from webentities.operators import affinity
-from webentities.operators.model import AffinityModel, AlsSettings, squared_error
+from webentities.operators.affinity import als
+from webentities.operators.affinity.model import AffinityModel, AlsSettings, squared_error
 from webentities.sources.filesystem import exists, join
 from webentities.sources.models import save_model
 from webentities.sources.sinks import free_epoch, is_complete, write_sorted_lines
@@ -93,7 +93,7 @@ class RunOutput:
         Returns the ratings with their ``prediction`` and the model's ``mse``, which is also logged.
         """
         with phase(self.spark, "training"):
-            model = self.save_model(affinity.fit(ratings, settings))
+            model = self.save_model(als.fit(ratings, settings))
         scored = self.save_predictions(model.score(ratings))
         (mse,) = scored.agg(F.avg(squared_error())).first()
         logger.info("Mean squared error: %s", mse)

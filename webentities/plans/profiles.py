@@ -5,9 +5,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webentities.operators import responses
 from webentities.operators.counts import ENTITY, SITE_ENTITY, site_counts, with_site
-from webentities.operators.tokens import OUTSIDE
+from webentities.operators.pages import responses
+from webentities.operators.tagging.tokens import OUTSIDE
 from webentities.plans.crawl import CrawlSettings, label_pages
 from webentities.plans.outputs import JOB_DESCRIPTION, phase
 from webentities.sources.archives import Archives, is_input, list_files

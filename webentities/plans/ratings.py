@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from webentities.functions.times import utc_week
 from webentities.operators import graph, index
+from webentities.operators.affinity.model import RANK
 from webentities.operators.counts import ENTITY, SITE, site_counts, with_site
-from webentities.operators.model import RANK
 from webentities.sources.batches import BatchLog
 from webentities.sources.filesystem import join
 from webentities.sources.tables import load

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webentities.operators import similarity, suggestions
+from webentities.operators.affinity import similarity, suggestions
+from webentities.operators.affinity.least_squares import fold_in_sites
 from webentities.operators.counts import ratings_of
-from webentities.operators.least_squares import fold_in_sites
 from webentities.plans.outputs import RunOutput
 from webentities.sources.models import ENTITY_TABLE, SITE_TABLE, load_model
 from webentities.sources.tables import load, table_path

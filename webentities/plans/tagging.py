@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from webentities.functions.urls import url_host
 from webentities.operators.counts import ENTITY
 from webentities.operators.reading import Reading
-from webentities.operators.rule_taggers import SentenceLabeller, function_tagger, gazetteer_tagger, pattern_tagger
-from webentities.operators.sequence_tagger import SequenceTagger
-from webentities.operators.spans import merge_spans, name_counts
-from webentities.operators.tokens import OUTSIDE, find_mentions, only_mentions, split_sentences, token_rows
-from webentities.operators.treebank import split_treebank_sentences
+from webentities.operators.tagging.rules import SentenceLabeller, function_tagger, gazetteer_tagger, pattern_tagger
+from webentities.operators.tagging.sequence import SequenceTagger
+from webentities.operators.tagging.spans import merge_spans, name_counts
+from webentities.operators.tagging.tokens import OUTSIDE, find_mentions, only_mentions, split_sentences, token_rows
+from webentities.operators.tagging.treebank import split_treebank_sentences
 from webentities.sources.tables import load, load_spread
-from webentities.sources.taggers import load_tagger, save_tagger
+from webentities.sources.taggers import import_crfsuite_dump, load_tagger, save_tagger
 from webentities.sources.workspace import new_folder
 
 
@@ -49,13 +49,16 @@ def model_label_confidence(spark: SparkSession, data_dir: str, tagger: str | Non
     return only_mentions(model.with_confidence(split_sentences(_texts(spark, data_dir))))
 
 
-def pretrained_model_mentions(spark: SparkSession, data_dir: str, tagger: str | None = None) -> DataFrame:
+def pretrained_model_mentions(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Find mentions with a model that was trained elsewhere on newswire text.
 
-    The model is loaded from its files and reads Treebank tokens, as it did in training. The
-    mentions keep each token as the page wrote it.
+    ``model_file`` is a CRFsuite dump; without one, the data folder's tagger stands in. The model
+    reads Treebank tokens, as it did in training. The mentions keep each token as the page wrote it.
     """
-    model = load_tagger(spark, tagger or publish_tagger(spark, data_dir))
+    if model_file:
+        model = import_crfsuite_dump(spark, model_file)
+    else:
+        model = load_tagger(spark, publish_tagger(spark, data_dir))
     texts = load_spread(spark, data_dir, "page_texts").select("text_id", url_host("url").alias("host"), "text")
     mentions = only_mentions(Reading(treebank_tokens=True).labelled_tokens(texts, model))
     return mentions.select("text_id", "sent_no", "tok_no", "host", *ENTITY)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webentities.operators import features
-from webentities.operators.sequence_tagger import SequenceTagger
-from webentities.operators.tagger_scores import label_scores, label_words, span_scores
-from webentities.operators.tagger_training import train_tagger
+from webentities.operators.tagging import features
+from webentities.operators.tagging.scores import label_scores, label_words, span_scores
+from webentities.operators.tagging.sequence import SequenceTagger
+from webentities.operators.tagging.training import train_tagger
 from webentities.sources.filesystem import join
 from webentities.sources.sinks import write_table
 from webentities.sources.tables import load

@@ -5,7 +5,7 @@ The tables have the names and columns that a data folder uses, so a saved model
 
 from pyspark.sql import SparkSession
 
-from webentities.operators.model import RANK, AffinityModel
+from webentities.operators.affinity.model import RANK, AffinityModel
 from webentities.session import side_by_side
 from webentities.sources.sinks import write_table
 from webentities.sources.tables import load, table_path

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from webentities.functions.times import utc_date
+from webentities.operators.affinity.model import AffinityModel
 from webentities.operators.counts import ENTITY, SITE_ENTITY, first_mentions
-from webentities.operators.model import AffinityModel
 from webentities.sources.batches import BatchLog, UpsertTable
 from webentities.sources.filesystem import join
 from webentities.streaming.job import StreamJob

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from webentities.functions import http
-from webentities.operators import responses
+from webentities.operators.pages import responses
 from webentities.operators.reading import Reading
 from webentities.streaming.job import StreamJob
 

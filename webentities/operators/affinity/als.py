@@ -29,6 +29,9 @@ _MIN_BLOCK_RATINGS = 50_000
 # Each of its tasks keeps a buffer for every pair of blocks, which outgrows memory beyond this many.
 _MAX_BLOCKS = 1000
 
+# Every task carries the lineage since the last checkpoint, and that of twenty iterations overflows a stack.
+_CHECKPOINT_ITERATIONS = 5
+
 
 @dataclass(frozen=True)
 class RatingMatrix:
@@ -89,6 +92,7 @@ class RatingMatrix:
             seed=settings.seed,
             numUserBlocks=blocks,
             numItemBlocks=blocks,
+            checkpointInterval=_CHECKPOINT_ITERATIONS,
         ).fit(self.cells)
         return fitted.userFactors, fitted.itemFactors
 

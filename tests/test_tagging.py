@@ -15,6 +15,7 @@ from tests import brute_force
 from tests.brute_force import LABELS, ChainModel
 from tests.odd_tables import WORDS
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, table_rows
+from webentities.operators.tagging.neighbours import with_neighbours
 from webentities.operators.tagging.rules import function_tagger, pattern_tagger
 from webentities.operators.tagging.scores import label_words
 from webentities.operators.tagging.sequence import SequenceTagger
@@ -168,6 +169,21 @@ def test_spans_are_joined_across_the_blocks_of_long_sentences(spark, data_dir, b
     assert_matches_sql(in_order, tagging_sql.ENTITY_SPANS, data_dir)
 
 
+@pytest.mark.parametrize("block_size", [1, 7, 40])
+def test_neighbours_are_found_across_the_blocks_of_long_sentences(spark, block_size):
+    dice = random.Random(8)
+    sentences = [sorted(dice.sample(range(-20, 200), size)) for size in (1, 3, 12, 150, 220)]
+    rows = [(1, sent_no, tok_no) for sent_no, tok_nos in enumerate(sentences) for tok_no in tok_nos]
+    words = spark.createDataFrame(rows, "doc_id bigint, sent_no int, tok_no int")
+    found = with_neighbours(words, {"before": ("tok_no", -3), "after": ("tok_no", 2)}, block_size)
+    expected = [
+        (1, sent_no, *places)
+        for sent_no, tok_nos in enumerate(sentences)
+        for places in zip(tok_nos, [None] * 3 + tok_nos, tok_nos[2:] + [None] * 2)
+    ]
+    assert_same_rows(found, expected)
+
+
 def test_trained_tagger_beats_memorising_words_on_held_out_text(spark, larger_dir, tmp_path):
     rows = rows_of(training.tagger_training(spark, larger_dir, str(tmp_path)))
     tokens, seen = table_rows(larger_dir, "labeled_tokens"), defaultdict(Counter)

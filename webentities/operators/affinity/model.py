@@ -46,6 +46,23 @@ class AffinityModel:
         """
         return self._with_vectors(rows, how).select(*rows.columns, _prediction(self.rank))
 
+    def capture_scores(self, mentions: DataFrame) -> DataFrame:
+        """Per ``capture_id`` and ``host``: ``n_mentions``, the ``n_scored`` ones, and their ``score_sum``.
+
+        A capture's entity vectors are added up first, so only one row per capture meets the sites.
+        """
+        entities = look_up(mentions, self.entities, ENTITY, "left")
+        captures = entities.groupBy("capture_id", *SITE).agg(
+            F.count("*").alias("n_mentions"),
+            F.count("features").alias("n_known"),
+            F.array(*(F.sum(F.col("features")[at]) for at in range(self.rank))).alias("entity_features"),
+        )
+        sites = self.sites.withColumnRenamed("features", "site_features")
+        n_scored = F.when(F.col("site_features").isNotNull(), F.col("n_known")).otherwise(0)
+        return look_up(captures, sites, SITE, "left").select(
+            "capture_id", *SITE, "n_mentions", n_scored.alias("n_scored"), _prediction(self.rank).alias("score_sum")
+        )
+
     def coverage(self, ratings: DataFrame) -> DataFrame:
         """Per label, and under a null label for all: the ratings it can score, and their error."""
         scored = self._with_vectors(ratings, "left").select("*", _prediction(self.rank))

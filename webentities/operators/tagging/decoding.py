@@ -110,7 +110,7 @@ def joined_scorer(n_labels: int) -> Scorer:
 
 
 def _view_of_words(words: pa.Array, view: str, size: int, lexicon: pa.Table | None) -> pa.Array:
-    """The Arrow counterpart of :func:`~webentities.operators.tagging.features.view_of_word`."""
+    """A :class:`Template`'s view of each word, in Arrow."""
     if view == "prefix":
         return pc.utf8_slice_codeunits(words, 0, size)
     if view == "suffix":

@@ -5,20 +5,20 @@ view of the token or of a direct neighbour. Two more stand apart: ``bias``, whic
 has, and ``from=``, the label of the token before.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webentities.functions.tokens import lexicon_form, prefixes, suffixes, word_shape
-from webentities.operators.balance import look_up, spread
+from webentities.operators.balance import look_up
 from webentities.operators.ranking import number_rows
+from webentities.operators.tagging.neighbours import SENTENCE, Shifts, with_neighbours
 from webentities.sources.workspace import materialise
 
 BIAS = "bias"
 TRANSITION = "from="
-SENTENCE = ("doc_id", "sent_no")
 
 LONGEST_AFFIX = 6
 CONTEXT_WORDS = 5
@@ -36,9 +36,23 @@ class Template(NamedTuple):
     view: str
     size: int = 0
 
-    def feature(self, value: Column) -> Column:
-        """The name of this family's feature for a value of its view."""
-        return F.concat(F.lit(f"{self.name}="), value)
+    @property
+    def source(self) -> str:
+        """The column that the view is taken of."""
+        return "cluster_no" if self.view == "cluster" else "word"
+
+    def feature(self, source: Column) -> Column:
+        """The feature for a value of the :attr:`source` column; null for null."""
+        return F.concat(F.lit(f"{self.name}="), self._viewed(source))
+
+    def _viewed(self, source: Column) -> Column:
+        if self.view == "shape":
+            return word_shape(source)
+        if self.view == "prefix":
+            return F.substring(source, 1, self.size)
+        if self.view == "suffix":
+            return F.substring(source, -self.size, self.size)
+        return source.cast("string")
 
 
 BASIC_TEMPLATES = (
@@ -63,20 +77,6 @@ RICH_TEMPLATES = (
 )
 
 
-def view_of_word(template: Template) -> Column:
-    """The template's view of the columns ``word`` and ``cluster_no``."""
-    word = F.col("word")
-    if template.view == "shape":
-        return word_shape(word)
-    if template.view == "cluster":
-        return F.col("cluster_no").cast("string")
-    if template.view == "prefix":
-        return F.substring(word, 1, template.size)
-    if template.view == "suffix":
-        return F.substring(word, -template.size, template.size)
-    return word
-
-
 def lowest_clusters(clusters: DataFrame) -> DataFrame:
     """A cluster lexicon with one ``cluster_no`` per ``word``."""
     return clusters.groupBy("word").agg(F.min("cluster_no").alias("cluster_no"))
@@ -94,11 +94,11 @@ def with_clusters(words: DataFrame, clusters: DataFrame | None) -> DataFrame:
 def context_features(words: DataFrame) -> DataFrame:
     """Describe each token of a labelled text by its neighbours, its ends and its shape."""
     word, distances = F.col("word"), range(1, CONTEXT_WORDS + 1)
-    left = {f"left{distance}": _shifted(word, -distance) for distance in reversed(distances)}
-    right = {f"right{distance}": _shifted(word, distance) for distance in distances}
+    left = {f"left{distance}": ("word", -distance) for distance in reversed(distances)}
+    right = {f"right{distance}": ("word", distance) for distance in distances}
     n_left, n_right = (sum(F.col(name).isNotNull().cast("int") for name in side) for side in (left, right))
     # The features are far larger than the word, so they are made after the window's shuffle.
-    return spread(words, *SENTENCE).withColumns(left | right).select(
+    return with_neighbours(words, left | right).select(
         *SENTENCE,
         "tok_no",
         F.col("left1").alias("prev_word"),
@@ -113,45 +113,30 @@ def context_features(words: DataFrame) -> DataFrame:
 
 def cluster_features(words: DataFrame, clusters: DataFrame) -> DataFrame:
     """The similarity class of each token of a labelled text, and those of its neighbours."""
-    cluster = F.col("cluster_no")
-    return with_clusters(words, clusters).select(
-        *SENTENCE,
-        "tok_no",
-        cluster,
-        _shifted(cluster, -1).alias("prev_cluster_no"),
-        _shifted(cluster, +1).alias("next_cluster_no"),
-    )
+    shifts = {"prev_cluster_no": ("cluster_no", -1), "next_cluster_no": ("cluster_no", +1)}
+    return with_neighbours(with_clusters(words, clusters).select(*SENTENCE, "tok_no", "cluster_no"), shifts)
 
 
-def training_examples(words: DataFrame, templates: Sequence[Template], sentence: Sequence[str] = SENTENCE) -> DataFrame:
+def training_examples(
+    words: DataFrame, templates: Sequence[Template], shift: Callable[[DataFrame, Shifts], DataFrame] = with_neighbours
+) -> DataFrame:
     """The tokens that have an ``answer``, with their ``previous_answer`` and their ``features``.
 
     Those are the bias and one per template, null where it needs a neighbour that the token lacks.
-    Tokens without an answer still serve as neighbours.
+    Tokens without an answer still serve as neighbours; ``shift`` is what finds them.
     """
-    views = {template: f"{template.view}{template.size}" for template in templates}
-    viewed = words.withColumns({name: view_of_word(template) for template, name in views.items()})
-    features = (template.feature(_shifted(F.col(name), template.offset, sentence)) for template, name in views.items())
-    examples = viewed.select(
-        *sentence,
-        "tok_no",
-        "answer",
-        _shifted(F.col("answer"), -1, sentence).alias("previous_answer"),
-        F.array(F.lit(BIAS), *features).alias("features"),
-    )
-    return examples.where(F.col("answer").isNotNull())
+    names = {template: f"{template.source}{template.offset:+}" for template in templates}
+    shifts = {name: (template.source, template.offset) for template, name in names.items()}
+    features = F.array(F.lit(BIAS), *(template.feature(F.col(name)) for template, name in names.items()))
+    answered = shift(words, shifts | {"previous_answer": ("answer", -1)}).where(F.col("answer").isNotNull())
+    return answered.select(*words.columns, "previous_answer", features.alias("features"))
 
 
 def feature_index(words: DataFrame, templates: Sequence[Template] = BASIC_TEMPLATES) -> DataFrame:
     """How often each ``feature`` occurs with each ``label``, and its ``feature_no`` in name order."""
-    examples = training_examples(spread(words, *SENTENCE), templates)
+    examples = training_examples(words, templates)
     features = F.array_append("features", F.concat(F.lit(TRANSITION), "previous_answer"))
     pairs = examples.select(F.explode_outer(features).alias("feature"), F.col("answer").alias("label")).dropna()
     counts = materialise(pairs.groupBy("feature", "label").agg(F.count("*").alias("n")), "features")
     numbers = number_rows(counts.select("feature").distinct(), ["feature"], "feature_no")
     return look_up(counts, numbers.rows, ["feature"])
-
-
-def _shifted(value: Column, offset: int, sentence: Sequence[str] = SENTENCE) -> Column:
-    """``value`` of the token ``offset`` places on in the same sentence."""
-    return F.lead(value, offset).over(Window.partitionBy(*sentence).orderBy("tok_no")) if offset else value

@@ -6,7 +6,7 @@ Labelled text has one row per token: ``doc_id``, ``sent_no``, ``tok_no``, ``word
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webentities.operators.tagging.features import SENTENCE
+from webentities.operators.tagging.neighbours import SENTENCE
 from webentities.operators.tagging.sequence import SequenceTagger
 from webentities.operators.tagging.spans import merge_spans
 from webentities.operators.tagging.tokens import OUTSIDE, gather_sentences

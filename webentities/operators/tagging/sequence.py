@@ -104,7 +104,7 @@ class SequenceTagger:
         roles = [
             F.struct(
                 F.lit(template.offset).alias("offset"),
-                template.feature(features.view_of_word(template)).alias("feature"),
+                template.feature(F.col(template.source)).alias("feature"),
             )
             for template in self.templates
         ]

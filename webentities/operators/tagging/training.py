@@ -11,6 +11,7 @@ Labelled text has one row per token: ``doc_id``, ``sent_no``, ``tok_no``, ``word
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,12 @@ from webentities.operators.tagging.chains import Chains
 from webentities.operators.tagging.decoding import WEIGHT_SCALE
 from webentities.operators.tagging.features import (
     RICH_TEMPLATES,
-    SENTENCE,
     TRANSITION,
     Template,
     training_examples,
     with_clusters,
 )
+from webentities.operators.tagging.neighbours import SENTENCE, shifted_within
 from webentities.operators.tagging.sequence import MAX_LABELS, SequenceTagger
 from webentities.sources.workspace import materialise
 
@@ -70,7 +71,7 @@ def train_tagger(
     shard = F.pmod(F.xxhash64(*SENTENCE, part), n_shards).cast("int")
     tasks = min(n_shards, shuffle_partitions(words))
     dealt = with_clusters(words, clusters).withColumn("shard", shard).repartitionById(tasks, "shard")
-    shards = training_examples(dealt, templates, sentence=("shard", *SENTENCE)).groupBy("shard")
+    shards = training_examples(dealt, templates, partial(shifted_within, group=("shard", *SENTENCE))).groupBy("shard")
     fitted = shards.applyInArrow(
         lambda examples: _fit_shard(examples, labels, settings), "feature string, n bigint, weights array<float>"
     )

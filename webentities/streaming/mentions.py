@@ -147,11 +147,4 @@ class PageAffinity(StreamJob):
         )
 
     def _upsert(self, mentions: DataFrame, batch_id: int) -> None:
-        rows = self._model.score(mentions, "left").select(
-            "capture_id",
-            "host",
-            F.lit(1).alias("n_mentions"),
-            F.col("prediction").isNotNull().cast("int").alias("n_scored"),
-            F.col("prediction").alias("score_sum"),
-        )
-        self._table().upsert(f"batch-{batch_id}", rows)
+        self._table().upsert(f"batch-{batch_id}", self._model.capture_scores(mentions))

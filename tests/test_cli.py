@@ -10,6 +10,7 @@ import pytest
 from tests import brute_force
 from tests.support import assert_same_rows, saved_lines, table_rows
 from webentities import cli
+from webentities.plans.catalog import table_jobs
 from webentities.sources.archives import unpack_files
 from webentities.sources.tables import load
 
@@ -68,6 +69,11 @@ def test_a_stream_job_takes_the_files_that_have_landed(spark, odd_dir, tmp_path)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/scores").groupBy().sum("n_mentions"), [(mentions.count(),)])
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(cli.__file__).parent.parent / "README.md").read_text()
+    assert [name for name in table_jobs() if f"* `{name}`: " not in readme] == []
+
+
 def test_a_failure_ends_the_process_with_an_error(tmp_path):
     command = [sys.executable, "-m", "webentities", "count", str(tmp_path)]
     root = str(Path(cli.__file__).parent.parent)

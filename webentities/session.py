@@ -41,6 +41,11 @@ def build_session(name: str = "webentities", settings: dict[str, str] | None = N
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks of a session run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at once, so that one's Spark jobs fill the cores another leaves idle."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_STEPS) as pool:

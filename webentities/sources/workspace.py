@@ -8,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from webentities.session import is_local
 from webentities.sources.filesystem import hadoop_location, join
 from webentities.sources.sinks import write_table
 
@@ -30,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context, named = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        if named is None and not context.master.startswith("local"):
+        if named is None and not is_local(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         context.setCheckpointDir(named or tempfile.mkdtemp(prefix="webentities-"))
     return named or context.getCheckpointDir()

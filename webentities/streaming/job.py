@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from webentities.session import is_local
 from webentities.sources.filesystem import join
 from webentities.sources.tables import SCHEMAS
 
@@ -49,7 +50,7 @@ class StreamJob(ABC):
 
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Start or resume the job. ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        with _state_on_disk(self.spark):
+        with _stream_defaults(self.spark):
             return [
                 writer.option("checkpointLocation", self.path("checkpoints", name))
                 .trigger(**(trigger or {"processingTime": "1 minute"}))
@@ -86,18 +87,20 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let the queries that start here keep their state in RocksDB, as it soon outgrows the heap.
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Lend the queries that start here the settings that the session hasn't chosen itself.
 
-    A query copies the session's settings as it starts. A session that has chosen a state store
-    of its own is left alone.
+    State goes to RocksDB, as it soon outgrows the heap. Spark never merges the partitions of that
+    state, so on a single machine there is one per core. A query copies the settings as it starts.
     """
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    borrowed = unset if _STATE_PROVIDER in unset else []
-    for key in borrowed:
-        spark.conf.set(key, _STATE_ON_DISK[key])
+    defaults = {} if spark.conf.get(_STATE_PROVIDER, None) else dict(_STATE_ON_DISK)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
-        for key in borrowed:
+        for key in unset:
             spark.conf.unset(key)

@@ -10,6 +10,8 @@ from itertools import groupby
 
 import numpy as np
 
+from webentities.operators.pages.articles import END_MARKERS
+
 SPACES = " \t\r\n\xa0"
 DIGITS = "0123456789"
 LABELS = ["DATE", "LOCATION", "MONEY", "O", "ORGANIZATION", "PERCENT", "PERSON", "TIME"]
@@ -224,6 +226,38 @@ def main_text(html):
     return "\n".join(block[0] for block, kept in zip(blocks, block_verdicts(blocks)) if kept)
 
 
+def article(html):
+    """A page's headline and article text, by going through its blocks in order."""
+    blocks, title = page_blocks(html), page_title(html)
+    verdicts, runs, n_seen = block_verdicts(blocks), [], 0
+    for no, (text, n_words, _) in enumerate(blocks):
+        if n_seen >= 60 and n_words < 15 and re.match("|".join(END_MARKERS), text, re.IGNORECASE):
+            break
+        if verdicts[no]:
+            n_seen += n_words
+            if not runs or no - runs[-1][-1] > 2:
+                runs.append([])
+            runs[-1].append(no)
+    if not runs:
+        return None, ""
+    run = max(runs, key=lambda nos: sum(blocks[no][1] for no in nos))
+
+    def letters(text):
+        return "".join(character for character in text.lower() if unicodedata.category(character)[0] in "LN")
+
+    parts = [part.strip(" ") for part in re.split(" [|»«·–—-] |: ", title)]
+    titles = {letters(title), letters(max(parts, key=lambda part: (len(part), part)))} - {""}
+    headline = max((no for no in range(run[0] + 1) if letters(blocks[no][0]) in titles), default=None)
+    kept = [no for no in range(run[0] if headline is None else headline, run[-1] + 1) if verdicts[no] or no == headline]
+    return None if headline is None else blocks[headline][0], "\n".join(blocks[no][0] for no in kept)
+
+
+def page_title(html):
+    visible = re.sub(r"(?s)<!--.*?(?:-->|\Z)", "<>", html)
+    title = re.search(f"(?i)<title(?=[{SPACES}/>])[^>]*>([^<]*)", visible)
+    return " ".join(re.findall(f"[^{SPACES}]+", decode_escapes(title[1]))) if title else ""
+
+
 def sentences(text):
     """A text's sentences as lists of tokens, character by character."""
 

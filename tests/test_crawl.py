@@ -14,10 +14,11 @@ import pytest
 from tests import brute_force
 from tests.odd_tables import SUNDAY_NIGHT, write_table
 from tests.support import assert_same_rows, html_response, rows_of, saved_lines, table_rows, warc_record
+from webentities.operators.counts import site_counts
 from webentities.operators.reading import NEWS
 from webentities.plans import archives, crawl, profiles
 from webentities.plans.crawl import CrawlSettings, MentionCheckpoint
-from webentities.plans.tagging import publish_tagger
+from webentities.plans.tagging import pretrained_model_mentions, publish_tagger
 
 
 @cache
@@ -106,10 +107,20 @@ def test_reading_pages_as_news_inflates_them_drops_comments_and_splits_contracti
     assert MentionCheckpoint(spark, replace(settings, reading=NEWS)).log.committed() == []
 
 
-def test_reading_pages_as_news_finds_most_of_the_same_entities(spark, sample_dir):
-    plain = {row[:3] for row in crawl_counts(sample_dir)}
-    as_news = {row[:3] for row in rows_of(archives.crawl_to_article_counts(spark, sample_dir))}
-    assert len(plain & as_news) > 0.7 * len(plain | as_news)
+def test_article_counts_are_those_of_tagging_each_pages_article(spark, data_dir, tmp_path):
+    texts = []
+    for file in table_rows(data_dir, "archive_files"):
+        records = brute_force.archive_records(file["content"])[0] if brute_force.is_input(file["file_path"]) else []
+        for headers, body in records:
+            uri = headers.get("WARC-Target-URI")
+            if headers.get("WARC-Type") == "response" and (page := brute_force.triage("response", uri, body)[1]):
+                _, html = brute_force.declared_html(*page[1:])
+                texts.append((len(texts), uri, None, brute_force.article(html or "")[1]))
+    write_table(tmp_path, "page_texts", texts)
+    write_table(tmp_path, "tagger_weights", [tuple(row.values()) for row in table_rows(data_dir, "tagger_weights")])
+    expected = rows_of(site_counts(pretrained_model_mentions(spark, str(tmp_path))))
+    assert expected
+    assert_same_rows(archives.crawl_to_article_counts(spark, data_dir), expected)
 
 
 def test_phase_costs_count_each_task_once_although_its_stage_is_retried(spark, tmp_path):

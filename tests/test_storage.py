@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows
 from webentities.session import side_by_side
 from webentities.sources.batches import UpsertTable
-from webentities.sources.filesystem import exists, resolve
+from webentities.sources.filesystem import child_names, exists, resolve
 from webentities.sources.sinks import write_table
 from webentities.sources.workspace import materialise, shared_folder, temporary_tables
 
@@ -88,3 +88,19 @@ def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
         table.upsert(f"batch-{no}", ones(spark, n_keys))
     assert [Path(batch, "snapshot").exists() for batch in table.committed()] == [True, False, False, False, True]
     assert_same_rows(table.rows().groupBy("n").count(), [(5, 1), (2, 4999), (1, 4000)])
+
+
+def test_many_small_batches_are_folded_in_at_last(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("webentities.sources.batches._MAX_CHANGES", 2)
+    table = totals(spark, tmp_path)
+    for no, n_keys in enumerate([5000, 1, 1, 1]):
+        table.upsert(f"batch-{no}", ones(spark, n_keys))
+    assert [Path(batch, "snapshot").exists() for batch in table.committed()] == [True, False, False, True]
+
+
+def test_child_names_come_back_as_they_are_written(spark, tmp_path):
+    assert child_names(spark, str(tmp_path)) == child_names(spark, str(tmp_path / "absent")) == []
+    names = ["_first", "a, b [1]", "é 100%"]
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert child_names(spark, str(tmp_path)) == names

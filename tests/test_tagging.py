@@ -203,7 +203,7 @@ def test_trained_tagger_beats_memorising_words_on_held_out_text(spark, larger_di
 
 
 def test_shards_mix_into_a_good_tagger_however_the_rows_lie(spark, larger_dir):
-    words, settings = load(spark, larger_dir, "labeled_tokens"), TrainingSettings(shard_tokens=3000, batch_tokens=300)
+    words, settings = load(spark, larger_dir, "labeled_tokens"), TrainingSettings(shard_tokens=3000)
     train, held_out = words.where("subset = 'train'"), words.where("subset = 'devtest'")
     tagger = train_tagger(train, None, settings)
     assert f1_score(rows_of(label_words(held_out, tagger).select("answer", "label"))) > 0.8

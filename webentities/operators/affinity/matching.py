@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
@@ -83,7 +83,7 @@ class Search:
 
         grids = materialise(n_parts(queries, "n_rows").join(n_parts(items, "n_columns"), "cell"), "grids")
 
-        def tiled(rows: DataFrame, own: str, other: str):
+        def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
             placed = look_up(rows, grids, ["cell"]).withColumn(own, F.pmod(F.xxhash64("key"), f"n_{own}s"))
             copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)))
             # Fresh names, as both sides may stem from one table.
@@ -100,6 +100,7 @@ class Search:
         return top_per_group(candidates, ["query"], [score.desc(), "item"], self.k)
 
     def _against_broadcast(self, queries: DataFrame, one_block: DataFrame) -> DataFrame:
+        """Each query's best in one block, which holds no more than ``block_size`` items."""
         context, search = queries.sparkSession.sparkContext, self._tile_search
         block = context.broadcast(one_block.select("key", "features", "item_no").toArrow())
 

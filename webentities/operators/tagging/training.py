@@ -42,16 +42,16 @@ class TrainingSettings:
     Attributes:
         templates: The features that describe a token.
         shard_tokens: About how many tokens a task fits together.
-        batch_tokens: About how many of them make one step of gradient ascent.
         epochs: How often a shard goes through its tokens.
+        steps_per_epoch: In how many steps of gradient ascent it does so.
         learning_rate: The most that a step can change a weight.
         min_weight: Smaller weights can hardly change a decision, and are left out of the tagger.
     """
 
     templates: Sequence[Template] = RICH_TEMPLATES
     shard_tokens: int = 16_000
-    batch_tokens: int = 1000
     epochs: int = 5
+    steps_per_epoch: int = 16
     learning_rate: float = 0.5
     min_weight: float = 0.05
 
@@ -66,12 +66,12 @@ def train_tagger(
     labels, n_shards = sorted(label_counts), math.ceil(sum(label_counts.values()) / settings.shard_tokens)
     templates = [one for one in settings.templates if clusters is not None or one.view != "cluster"]
 
-    # Only a sentence that would overfill a shard is shared among several.
-    part = F.floor(F.col("tok_no") / settings.shard_tokens)
-    shard = F.pmod(F.xxhash64(*SENTENCE, part), n_shards).cast("int")
-    tasks = min(n_shards, shuffle_partitions(words))
-    dealt = with_clusters(words, clusters).withColumn("shard", shard).repartitionById(tasks, "shard")
-    shards = training_examples(dealt, templates, partial(shifted_within, group=("shard", *SENTENCE))).groupBy("shard")
+    # Only a sentence that would overfill a shard has several parts.
+    parts = with_clusters(words, clusters).withColumn("part", F.floor(F.col("tok_no") / settings.shard_tokens))
+    shard = F.pmod(F.xxhash64(*SENTENCE, "part"), n_shards).cast("int")
+    dealt = parts.withColumn("shard", shard).repartitionById(min(n_shards, shuffle_partitions(words)), "shard")
+    within_parts = partial(shifted_within, group=("shard", *SENTENCE, "part"))
+    shards = training_examples(dealt, templates, within_parts).groupBy("shard")
     fitted = shards.applyInArrow(
         lambda examples: _fit_shard(examples, labels, settings), "feature string, n bigint, weights array<float>"
     )
@@ -104,7 +104,7 @@ def _fit_shard(examples: pa.Table, labels: Sequence[str], settings: TrainingSett
 
     # A missing answer ends a chain of labels just as the end of a sentence does.
     chain_nos = examples["previous_answer"].is_null().to_numpy().cumsum()
-    batch_nos = chain_nos % math.ceil(len(examples) / settings.batch_tokens)
+    batch_nos = chain_nos % settings.steps_per_epoch
     members = (batch_nos == no for no in np.unique(batch_nos))
     batches = [LabelledBatch(rows[at], answers[at], chain_nos[at], len(labels)) for at in members]
 

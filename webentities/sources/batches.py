@@ -17,6 +17,9 @@ _MARKER = "_COMMITTED"
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 
+# However small they are, more batches of changes than this make a table slow to open.
+_MAX_CHANGES = 200
+
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -75,7 +78,7 @@ class UpsertTable(BatchLog):
         current = self._current_parts()
         sizes = [stored_bytes(self.spark, path) for path in current]
         with self.append(name) as folder:
-            if current and sum(sizes[1:]) < sizes[0]:
+            if 0 < len(current) <= _MAX_CHANGES and sum(sizes[1:]) < sizes[0]:
                 self._merged(rows).write.parquet(join(folder, _CHANGES))
             else:
                 everything = self._read(current, self.schema).unionByName(rows)

@@ -4,6 +4,7 @@ Folders that Spark writes are inspected through Hadoop, exactly as Spark sees th
 have no Hadoop client, so they open the same URLs through Arrow.
 """
 
+import posixpath
 import re
 
 import pyarrow as pa
@@ -73,7 +74,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, location = hadoop_location(spark, folder)
     if not filesystem.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+    # Fetched as one string: a call into the JVM for each name would take seconds on a long log of batches.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(location))
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(posixpath.basename(path) for path in joined.split("\0") if path)
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,6 +14,9 @@ from webentities.sources.tables import SCHEMAS
 
 _POLL_SECONDS = 5
 
+# Starting a job changes the session's settings for a moment, so jobs start one at a time.
+_starting = Lock()
+
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
     _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -50,7 +54,7 @@ class StreamJob(ABC):
 
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Start or resume the job. ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        with _stream_defaults(self.spark):
+        with _starting, _stream_defaults(self.spark):
             return [
                 writer.option("checkpointLocation", self.path("checkpoints", name))
                 .trigger(**(trigger or {"processingTime": "1 minute"}))

@@ -56,10 +56,12 @@ class Search:
         numbered = number_rows(by_length, [F.desc("length"), "key"], "item_no")
         blocks = numbered.rows.withColumn("cell", F.floor(F.col("item_no") / self.block_size))
         # Grouped by block as well, a query's list is bounded however many items it has seen.
+        # Spark sorts the rows to collect them, which a leading number does faster than a struct.
         skips = (
             look_up(seen, blocks.select(F.col("key").alias("item"), "item_no", "cell"), ["item"])
-            .groupBy(F.col("query").alias("key"), "cell")
+            .groupBy(F.xxhash64("query"), F.col("query").alias("key"), "cell")
             .agg(F.collect_set("item_no").alias("skip"))
+            .select("key", "cell", "skip")
         )
         first_visits = queries.join(skips.where(F.col("cell") == 0), "key", "left")
         found = self._against_broadcast(first_visits, blocks.where(F.col("cell") == 0))

@@ -56,7 +56,6 @@ def _suggest(
     mentions: DataFrame,
     search: Search,
 ) -> DataFrame:
-    pairs = with_site(mentions).select(*SITE_ENTITY).distinct()
-    seen = pairs.select(F.struct(*receiver).alias("query"), F.struct(*candidate).alias("item"))
+    seen = with_site(mentions).select(F.struct(*receiver).alias("query"), F.struct(*candidate).alias("item"))
     best = search.best_unseen(keyed(receivers, receiver), keyed(candidates, candidate), seen)
     return best.select("query.*", "place", "item.*", F.col("score").alias("prediction"))

@@ -61,6 +61,10 @@ class CrawlSettings:
     reading: Reading = Reading()
     als: AlsSettings = AlsSettings()
 
+    def __post_init__(self) -> None:
+        if min(self.repartition_factor, self.files_per_batch) < 1:
+            raise ValueError("repartition_factor and files_per_batch must be at least 1.")
+
     @property
     def archive_folder(self) -> str:
         """The full path of the archives."""

@@ -1,6 +1,6 @@
 """Whole jobs.
 
-``crawl`` and ``history`` hold the jobs that work on folders of a live crawl. The functions of the
+``crawl``, ``profiles`` and ``history`` hold the jobs on the folders of a live crawl. Functions of the
 form ``job(spark, data_dir)`` run on the Parquet tables of a data folder and return a DataFrame.
 Those that also write something take ``output``, a new folder; without it they write below
 ``spark.checkpoint.dir``.

@@ -117,7 +117,8 @@ class Archives:
             if not pieces.rows.where(self._is_outsize()).isEmpty():
                 tasks = max(self._cores, math.ceil(self.largest_bytes / TASK_BYTES))
                 spread = spread.repartition(tasks, "file_path", "record_no")
-            records = records.unionByName(spread)
+            # The largest pieces go in front, so that their tasks start first.
+            records = spread.unionByName(records)
         return records
 
     def findings(self) -> DataFrame:

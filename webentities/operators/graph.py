@@ -53,7 +53,7 @@ def site_components(mentions: DataFrame) -> DataFrame:
     links = materialise(links, "site-links")
 
     is_own = F.col("high") == F.col("low")
-    roots = _roots(links.where(~is_own).select("high", "low"))
+    roots = component_roots(links.where(~is_own).select("high", "low"))
     # Every entity has one first site, where it shows as that site's link to itself.
     sites = links.groupBy("high").agg(F.sum(F.when(is_own, F.col("count")).otherwise(0)).alias("n_own"))
     members = sites.join(roots, "high", "left").select(
@@ -63,8 +63,8 @@ def site_components(mentions: DataFrame) -> DataFrame:
     return look_up(members, sizes, ["component"]).select("host", "component", "n_sites", "n_entities")
 
 
-def _roots(edges: DataFrame) -> DataFrame:
-    """Rewire edges from ``high`` to ``low`` until each leads to the lowest node of its component.
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Rewire distinct edges from ``high`` to ``low`` until each leads to the lowest node of its component.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
     in MapReduce and Beyond" (SoCC 2014). A chain of any length takes a logarithmic number of passes.

@@ -2,17 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from webentities.session import is_local
+from webentities.session import is_local, session_settings
 from webentities.sources.filesystem import hadoop_location, join
 from webentities.sources.sinks import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
 
@@ -48,9 +49,18 @@ def materialise(rows: DataFrame, purpose: str, partition_by: str | None = None)
     This cuts the lineage, fixes non-deterministic columns, and gives the planner a true size
     on which to base its choice between broadcasting and shuffling the table.
     """
-    folder = new_folder(rows.sparkSession, purpose)
-    _temporary_folders.get([]).append(folder)
-    return write_table(rows, folder, partition_by)
+    return write_table(rows, _temporary_folder(rows.sparkSession, purpose), partition_by)
+
+
+def materialise_steps(spark: SparkSession, steps: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Like :func:`materialise` for a result that takes many steps, of which nothing else stays.
+
+    Each step's shuffle files go as soon as it has written its table, and those tables go once the
+    result is written. The disk needed is thus that of the largest step, not of all together.
+    """
+    folder = _temporary_folder(spark, purpose)
+    with temporary_tables(spark), session_settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+        return write_table(steps(), folder)
 
 
 @contextmanager
@@ -68,3 +78,9 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
         for folder in made_here:
             filesystem, location = hadoop_location(spark, folder)
             filesystem.delete(location, True)
+
+
+def _temporary_folder(spark: SparkSession, purpose: str) -> str:
+    folder = new_folder(spark, purpose)
+    _temporary_folders.get([]).append(folder)
+    return folder

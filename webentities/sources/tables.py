@@ -1,8 +1,12 @@
 """The Parquet tables of a data folder, each stored as ``<name>.parquet``."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
-from webentities.sources.filesystem import join
+from webentities.sources.filesystem import join, stored_bytes
+
+_BYTES_PER_CORE = 32 << 20
 
 SCHEMAS = {
     "archive_files": "file_path string, modified_at timestamp, content binary",
@@ -42,12 +46,15 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows are costly to process, so that every core gets some.
+    """Read a table whose rows are costly to process, so that every core gets some."""
+    return over_all_cores(load(spark, data_dir, name))
+
 
-    Only a table too small to fill the cluster is shuffled; a large one is read as it lies.
-    """
-    table = load(spark, data_dir, name)
+def over_all_cores(table: DataFrame) -> DataFrame:
+    """Shuffle a stored table that is too small to fill the cluster; a large one is read as it lies."""
+    spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if len(table.inputFiles()) < cores and table.rdd.getNumPartitions() <= cores:
+    files = table.inputFiles()
+    if len(files) < cores and sum(stored_bytes(spark, unquote(file)) for file in files) < cores * _BYTES_PER_CORE:
         return table.repartition(cores)
     return table

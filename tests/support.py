@@ -56,6 +56,21 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_columns(result: DataFrame) -> list[list[str]]:
+    """The column names of each shuffle with which a DataFrame has just been run, without those of cached tables."""
+
+    def shuffles(node):
+        if node.nodeName() == "Exchange":
+            yield list(node.schema().fieldNames())
+        if node.nodeName().endswith("QueryStage"):
+            yield from shuffles(node.plan())
+        for no in range(node.children().size()):
+            yield from shuffles(node.children().apply(no))
+
+    result.collect()
+    return list(shuffles(result._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def warc_record(record_type: str | None, uri: str | None, body: bytes, extra: str = "") -> bytes:
     fields = {"WARC-Type": record_type, "WARC-Target-URI": uri, "Content-Length": len(body)}
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, final_plan, rows_of
+from tests.support import assert_same_rows, final_plan, rows_of, shuffled_columns
 from webentities.operators.balance import look_up
 from webentities.operators.pages import content, responses
 from webentities.operators.tagging.sequence import SequenceTagger
@@ -14,6 +14,7 @@ from webentities.operators.tagging.tokens import find_mentions
 from webentities.plans import counts, ratings, saved_model, tagging, training
 from webentities.plans.crawl import CrawlSettings, label_pages
 from webentities.sources.archives import Archives
+from webentities.sources.models import load_model
 from webentities.sources.sinks import write_sorted_lines
 from webentities.sources.tables import load
 
@@ -50,6 +51,15 @@ def test_work_on_neighbouring_tokens_shuffles_once(spark, sample_dir, job):
     assert final_plan(job(spark, sample_dir)).count("Exchange") == 1
 
 
+def test_totals_at_four_grains_scan_the_mentions_twice(spark, sample_dir):
+    assert final_plan(counts.site_label_totals(spark, sample_dir)).count("FileScan") == 2
+
+
+def test_page_scores_count_equal_mentions_before_any_join(large, odd_dir):
+    scores = load_model(large, odd_dir).capture_scores(load(large, odd_dir, "entity_mentions"))
+    assert all("count" in names for names in shuffled_columns(scores) if {"capture_id", "token"} <= set(names))
+
+
 def test_a_key_with_a_third_of_the_rows_is_split_among_tasks(large):
     rows = large.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS load")
     joined = look_up(rows, rows.groupBy("key").count(), ["key"]).withColumn("task", F.spark_partition_id())

@@ -54,13 +54,13 @@ def counts_by_source(sources: Mapping[str, DataFrame]) -> DataFrame:
     return mentions.groupBy(*SITE_ENTITY).agg(*shares, F.count("*").alias("n"))
 
 
-def first_mentions(mentions: DataFrame, known: DataFrame) -> DataFrame:
-    """The mention that was loaded first, for each entity that is not yet ``known``.
+def first_mentions(mentions: DataFrame) -> DataFrame:
+    """Per entity, the mention that was loaded ``first``, as a struct that sorts in loading order.
 
     Among those loaded together, the first by ``capture_id``, ``sent_no`` and ``tok_no`` wins.
     """
-    first = F.min(F.struct("loaded_at", "capture_id", "sent_no", "tok_no", "host")).alias("first")
-    return mentions.groupBy(*ENTITY).agg(first).join(known, list(ENTITY), "left_anti").select(*ENTITY, "first.*")
+    first = F.min(F.struct("loaded_at", "capture_id", "sent_no", "tok_no", "host"))
+    return mentions.groupBy(*ENTITY).agg(first.alias("first"))
 
 
 def top_entities(ratings: DataFrame, k: int) -> DataFrame:
@@ -88,27 +88,30 @@ def distinctive_entities(ratings: DataFrame, k: int) -> DataFrame:
 
 
 def label_totals(mentions: DataFrame) -> DataFrame:
-    """Mentions, entities and captures by site and label, with subtotals named in ``grain``."""
-    is_subtotal = F.col("label").isNull()
-    sites = _totals(mentions, SITE).withColumn("grain", F.when(is_subtotal, "site").otherwise("site_label"))
-    overall = _totals(mentions, ()).withColumn("grain", F.when(is_subtotal, "total").otherwise("label"))
-    both = sites.unionByName(overall, allowMissingColumns=True)
-    return both.select("grain", "host", "label", "n_mentions", "n_entities", "n_captures")
+    """Mentions, entities and captures by site and label, with subtotals named in ``grain``.
 
+    A rollup with two distinct counts would copy every mention six times. Here the mentions are reduced
+    once to each site's entities and once to its captures, and the overall grains start from those rows.
+    """
+    site_entities = site_counts(mentions)
+    site_captures = mentions.groupBy(*SITE, "capture_id").agg(F.collect_set("label").alias("labels"))
+    entities = site_entities.groupBy(*ENTITY).agg(F.sum("n").alias("n"))
+    capture_labels = site_captures.select("capture_id", F.explode_outer("labels").alias("label"))
+    captures = capture_labels.groupBy("capture_id").agg(F.collect_set("label").alias("labels"))
+
+    sites = _totals(site_entities, site_captures, SITE, "site_label", "site")
+    both = sites.unionByName(_totals(entities, captures, (), "label", "total"), allowMissingColumns=True)
+    return both.select("grain", "host", "label", "n_mentions", "n_entities", "n_captures")
 
-def _totals(mentions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The three counts per ``keys`` and label, and under a null label for all labels together.
 
-    A rollup with two distinct counts would copy every mention six times. Here each entity and
-    each capture is first reduced to one row, which then simply adds 1 to its labels.
-    """
-    entities = mentions.groupBy(*keys, *ENTITY).agg(
-        F.array("label").alias("labels"), F.count("*").alias("n_mentions"), F.lit(1).alias("n_entities")
-    )
-    captures = mentions.groupBy(*keys, "capture_id").agg(
-        F.collect_set("label").alias("labels"), F.lit(1).alias("n_captures")
-    )
+def _totals(entities: DataFrame, captures: DataFrame, keys: Sequence[str], grain: str, subtotal: str) -> DataFrame:
+    """The three counts per ``keys`` and label, and under a null label for all labels together."""
+    entities = entities.select(*keys, F.array("label").alias("labels"), F.col("n").alias("n_mentions"))
     rows = entities.unionByName(captures, allowMissingColumns=True)
     labelled = rows.withColumn("label", F.explode(F.array_append("labels", None)))
-    sums = (F.sum(name).alias(name) for name in ("n_mentions", "n_entities", "n_captures"))
-    return labelled.groupBy(*keys, "label").agg(*sums)
+    return labelled.groupBy(*keys, "label").agg(
+        F.when(F.col("label").isNull(), subtotal).otherwise(grain).alias("grain"),
+        F.sum("n_mentions").alias("n_mentions"),
+        F.count("n_mentions").alias("n_entities"),
+        F.count("capture_id").alias("n_captures"),
+    )

@@ -1,17 +1,17 @@
 """Parquet tables that grow batch by batch and survive a stop at any moment.
 
 Each batch is written to a fresh folder and counts only once its marker file exists. Nothing is
-renamed, replaced or removed, so the scheme also holds on object stores. One writer at a time.
+renamed or replaced, so the scheme also holds on object stores. One writer at a time.
 """
 
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from webentities.sources.filesystem import child_names, exists, join, stored_bytes, write_text
+from webentities.sources.filesystem import child_names, exists, hadoop_location, join, stored_bytes, write_text
 
 _MARKER = "_COMMITTED"
 _SNAPSHOT = "snapshot"
@@ -33,7 +33,7 @@ class BatchLog:
 
     def committed(self) -> list[str]:
         """The folders of all finished batches, oldest first."""
-        return [path for _, path in self._attempts() if self._is_committed(path)]
+        return [join(self.folder, name) for name in child_names(self.spark, self.folder, holding=_MARKER)]
 
     @contextmanager
     def append(self, name: str) -> Iterator[str]:
@@ -70,6 +70,7 @@ class UpsertTable(BatchLog):
     schema: str
     keys: Sequence[str]
     merge: Sequence[Column]
+    _written: list[str] = field(default_factory=list, init=False, compare=False)
 
     def upsert(self, name: str, rows: DataFrame, **side_parts: DataFrame) -> None:
         """Merge ``rows`` in, together with any side parts, unless batch ``name`` is in already."""
@@ -79,12 +80,13 @@ class UpsertTable(BatchLog):
         sizes = [stored_bytes(self.spark, path) for path in current]
         with self.append(name) as folder:
             if 0 < len(current) <= _MAX_CHANGES and sum(sizes[1:]) < sizes[0]:
-                self._merged(rows).write.parquet(join(folder, _CHANGES))
+                path = join(folder, _CHANGES)
             else:
-                everything = self._read(current, self.schema).unionByName(rows)
-                self._merged(everything).write.parquet(join(folder, _SNAPSHOT))
+                path, rows = join(folder, _SNAPSHOT), self._read(current, self.schema).unionByName(rows)
+            self._merged(rows).write.parquet(path)
             for part, side_rows in side_parts.items():
                 side_rows.write.parquet(join(folder, part))
+        self._written.append(path)
 
     def rows(self) -> DataFrame:
         """The table as of its last finished batch."""
@@ -92,6 +94,20 @@ class UpsertTable(BatchLog):
         stored = self._read(current, self.schema)
         return self._merged(stored) if len(current) > 1 else stored
 
+    def unmerged_rows(self) -> DataFrame:
+        """The rows from which :meth:`rows` are merged. A key may have several, but they take no shuffle."""
+        return self._read(self._current_parts(), self.schema)
+
+    def remove_superseded(self) -> None:
+        """Remove what this very object has written before its last snapshot but one.
+
+        That one stays for readers who are still at it. Side parts, and all that earlier runs wrote, stay too.
+        """
+        snapshots = [no for no, path in enumerate(self._written) if path.endswith(_SNAPSHOT)]
+        for _ in range(snapshots[-2] if len(snapshots) > 1 else 0):
+            filesystem, location = hadoop_location(self.spark, self._written.pop(0))
+            filesystem.delete(location, True)
+
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*self.merge)
 

@@ -2,16 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from webentities.operators.counts import SITE_ENTITY, site_counts
 from webentities.plans.crawl import CrawlSettings, archive_mentions
 from webentities.sources.archives import Archives, is_input
-from webentities.sources.batches import UpsertTable
 from webentities.sources.filesystem import qualified, resolve
 from webentities.sources.taggers import load_tagger
-from webentities.sources.workspace import temporary_tables
-from webentities.streaming.job import StreamJob
+from webentities.streaming.job import TableJob
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -37,29 +34,15 @@ def watch_archives(spark: SparkSession, settings: CrawlSettings) -> DataFrame:
     return files.select(file_path, F.col("length").alias("size_bytes")).where(is_input(settings.file_prefix))
 
 
-class CrawlCounts(StreamJob):
+class CrawlCounts(TableJob):
     """Keeps ``n`` per site and entity current, tagging each new archive file once."""
 
     def __init__(self, spark: SparkSession, settings: CrawlSettings, folder: str = "live-counts"):
-        super().__init__(watch_archives(spark, settings), resolve(settings.prefix, folder))
+        files, schema = watch_archives(spark, settings), "host string, token string, label string, n bigint"
+        super().__init__(files, resolve(settings.prefix, folder), "site-counts", schema, SITE_ENTITY, n=F.sum("n"))
         self._settings = settings
         self._tagger = load_tagger(spark, settings.tagger_folder)
-        self._counts = UpsertTable(
-            spark,
-            self.path("site-counts"),
-            schema="host string, token string, label string, n bigint",
-            keys=SITE_ENTITY,
-            merge=[F.sum("n").alias("n")],
-        )
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        return {"site-counts": self.stream.writeStream.foreachBatch(self._count)}
-
-    def result(self) -> DataFrame:
-        return self._counts.rows()
-
-    def _count(self, files: DataFrame, batch_id: int) -> None:
-        with temporary_tables(self.spark):
-            archives = Archives.of(self._settings.archive_folder, files)
-            mentions = archive_mentions(archives, self._tagger, self._settings)
-            self._counts.upsert(f"batch-{batch_id}", site_counts(mentions))
+    def take_in(self, batch: DataFrame, name: str) -> None:
+        archives = Archives.of(self._settings.archive_folder, batch)
+        self.table.upsert(name, site_counts(archive_mentions(archives, self._tagger, self._settings)))

@@ -1,16 +1,18 @@
 """What all streaming jobs share: their input, their folder and how they are started."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from webentities.session import is_local
+from webentities.sources.batches import UpsertTable
 from webentities.sources.filesystem import join
 from webentities.sources.tables import SCHEMAS
+from webentities.sources.workspace import temporary_tables
 
 _POLL_SECONDS = 5
 
@@ -21,15 +23,16 @@ _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
     _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # One store per task for a join's state instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
-def watch_table(spark: SparkSession, folder: str, name: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
-    """The Parquet files that land below a folder, as a stream with the named table's schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes).parquet(folder)
+def watch_table(spark: SparkSession, folder: str, name: str, max_batch_bytes: int | None = None) -> DataFrame:
+    """The Parquet files that land below a folder, as a stream with the named table's schema.
+
+    A batch is all that has landed, or ``max_batch_bytes`` of it. No job's result depends on that.
+    """
+    limit = {} if max_batch_bytes is None else {"maxBytesPerTrigger": max_batch_bytes}
+    return spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, **limit).parquet(folder)
 
 
 class StreamJob(ABC):
@@ -90,6 +93,33 @@ class StreamJob(ABC):
         return self.spark.read.schema(rows.schema).parquet(self.path(table))
 
 
+class TableJob(StreamJob):
+    """A job that merges each batch into one table. That table is all its state, so Spark can split hot keys."""
+
+    def __init__(self, stream: DataFrame, folder: str, name: str, schema: str, keys: Sequence[str], **merge: Column):
+        super().__init__(stream, folder)
+        self._name = name
+        aggregates = [aggregate.alias(column) for column, aggregate in merge.items()]
+        self.table = UpsertTable(self.spark, self.path(name), schema, keys, aggregates)
+
+    @abstractmethod
+    def take_in(self, batch: DataFrame, name: str) -> None:
+        """Upsert what a batch adds to the table, under the given name."""
+
+    def writers(self) -> dict[str, DataStreamWriter]:
+        return {self._name: self.stream.writeStream.foreachBatch(self._take_in_once)}
+
+    def result(self) -> DataFrame:
+        return self.table.rows()
+
+    def _take_in_once(self, batch: DataFrame, batch_id: int) -> None:
+        name = f"batch-{batch_id}"
+        if name not in self.table:
+            with temporary_tables(self.spark):
+                self.take_in(batch, name)
+            self.table.remove_superseded()
+
+
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Lend the queries that start here the settings that the session hasn't chosen itself.

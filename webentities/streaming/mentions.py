@@ -6,145 +6,90 @@ or entity weighs no more than a quiet one.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from webentities.functions.times import utc_date
 from webentities.operators.affinity.model import AffinityModel
 from webentities.operators.counts import ENTITY, SITE_ENTITY, first_mentions
-from webentities.sources.batches import BatchLog, UpsertTable
-from webentities.sources.filesystem import join
-from webentities.streaming.job import StreamJob
+from webentities.sources.workspace import materialise
+from webentities.streaming.job import TableJob
 
 
-class SiteCounts(StreamJob):
+class SiteCounts(TableJob):
     """Keeps each site and entity's ``n`` and ``last_fetched_at`` current in a stored table."""
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        return {"site-counts": self.stream.writeStream.foreachBatch(self._upsert)}
+    def __init__(self, mentions: DataFrame, folder: str):
+        schema = "host string, token string, label string, n bigint, last_fetched_at timestamp"
+        merge = {"n": F.sum("n"), "last_fetched_at": F.max("last_fetched_at")}
+        super().__init__(mentions, folder, "site-counts", schema, SITE_ENTITY, **merge)
 
-    def result(self) -> DataFrame:
-        return self._table().rows()
-
-    def _table(self) -> UpsertTable:
-        return UpsertTable(
-            self.spark,
-            self.path("site-counts"),
-            schema="host string, token string, label string, n bigint, last_fetched_at timestamp",
-            keys=SITE_ENTITY,
-            merge=[F.sum("n").alias("n"), F.max("last_fetched_at").alias("last_fetched_at")],
-        )
-
-    def _upsert(self, mentions: DataFrame, batch_id: int) -> None:
-        rows = mentions.select(*SITE_ENTITY, F.lit(1).alias("n"), F.col("fetched_at").alias("last_fetched_at"))
-        self._table().upsert(f"batch-{batch_id}", rows)
+    def take_in(self, batch: DataFrame, name: str) -> None:
+        rows = batch.select(*SITE_ENTITY, F.lit(1).alias("n"), F.col("fetched_at").alias("last_fetched_at"))
+        self.table.upsert(name, rows)
 
 
-class DailyEntityCounts(StreamJob):
-    """Counts each entity per UTC day of fetching, from mentions that arrive in loading order.
+class DailyEntityCounts(TableJob):
+    """Counts each entity per UTC day of fetching.
 
     A mention is on time if it was loaded within ``grace`` of being fetched; the others go to a
-    side table. That test looks at the row alone, so it doesn't depend on batch borders, and it
-    ensures that no counted row falls behind a watermark of the same delay. The watermark only
-    serves to drop the state of closed days. Totals are stored as they change, so the days that
-    are still open show in the table too.
+    side table, which commits together with the counts. That test looks at the row alone and needs
+    neither watermark nor state, so every row ends up in one of the two, in whatever batch it comes.
     """
 
     def __init__(self, mentions: DataFrame, folder: str, grace: timedelta = timedelta(hours=48)):
-        super().__init__(mentions, folder)
+        schema = "fetch_day date, token string, label string, n bigint"
+        super().__init__(mentions, folder, "daily-counts", schema, ["fetch_day", *ENTITY], n=F.sum("n"))
         self._grace = grace
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        totals = (
-            self.stream.where(self._on_time())
-            .withWatermark("fetched_at", f"{self._grace // timedelta(microseconds=1)} microseconds")
-            .groupBy(F.window("fetched_at", "1 day"), *ENTITY)
-            .agg(F.count("*").alias("n"))
-            .select(utc_date("window.start").alias("fetch_day"), *ENTITY, "n")
-        )
-        return {
-            "daily-counts": totals.writeStream.outputMode("update").foreachBatch(self._upsert),
-            "set-aside": self.appender(self.stream.where(~self._on_time()), "set-aside"),
-        }
-
-    def result(self) -> DataFrame:
-        return self._table().rows()
+    def take_in(self, batch: DataFrame, name: str) -> None:
+        delay = F.unix_micros("loaded_at") - F.unix_micros("fetched_at")
+        on_time = F.coalesce(delay.between(0, self._grace // timedelta(microseconds=1)), F.lit(False))
+        counted = batch.where(on_time).select(utc_date("fetched_at").alias("fetch_day"), *ENTITY, F.lit(1).alias("n"))
+        self.table.upsert(name, counted, set_aside=batch.where(~on_time))
 
     def set_aside(self) -> DataFrame:
         """The mentions that came too late, too early or without a time of fetching."""
-        return self.appended(self.stream, "set-aside")
+        return self.table.read("set_aside", self.stream.schema.toDDL())
 
-    def _on_time(self) -> Column:
-        delay = F.unix_micros("loaded_at") - F.unix_micros("fetched_at")
-        return F.coalesce(delay.between(0, self._grace // timedelta(microseconds=1)), F.lit(False))
-
-    def _table(self) -> UpsertTable:
-        return UpsertTable(
-            self.spark,
-            self.path("daily-counts"),
-            schema="fetch_day date, token string, label string, n bigint",
-            keys=["fetch_day", *ENTITY],
-            merge=[F.max("n").alias("n")],
-        )
-
-    def _upsert(self, totals: DataFrame, batch_id: int) -> None:
-        table, name = self._table(), f"batch-{batch_id}"
-        if name in table:
-            # The table has this batch, but the state only advances if the batch is computed.
-            totals.write.format("noop").mode("append").save()
-        else:
-            table.upsert(name, totals)
 
+class FirstSightings(TableJob):
+    """Appends each entity's very first mention to a table.
 
-class FirstSightings(StreamJob):
-    """Appends each entity's very first mention to a table, from mentions in loading order."""
+    Mentions in loading order give one row per entity, once. Should an earlier mention come in a later
+    batch after all, it is appended too and supersedes the first.
+    """
 
-    _SCHEMA = "token string, label string, loaded_at timestamp, capture_id bigint, host string"
+    def __init__(self, mentions: DataFrame, folder: str):
+        first = "struct<loaded_at: timestamp, capture_id: bigint, sent_no: int, tok_no: int, host: string>"
+        schema = f"token string, label string, first {first}"
+        super().__init__(mentions, folder, "sightings", schema, ENTITY, first=F.min("first"))
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        return {"sightings": self.stream.writeStream.foreachBatch(self._append)}
+    def take_in(self, batch: DataFrame, name: str) -> None:
+        # Once stored, a small batch is known to be small, and the table is scanned without a shuffle.
+        candidates = materialise(first_mentions(batch), "candidates")
+        known = self.table.unmerged_rows().withColumnRenamed("first", "known")
+        beaten = known.join(candidates, list(ENTITY)).where(F.col("known") <= F.col("first"))
+        self.table.upsert(name, candidates.join(beaten, list(ENTITY), "left_anti"))
 
     def result(self) -> DataFrame:
-        return self._log().read("sightings", self._SCHEMA)
-
-    def _log(self) -> BatchLog:
-        return BatchLog(self.spark, self.path("sightings"))
-
-    def _append(self, mentions: DataFrame, batch_id: int) -> None:
-        log, name = self._log(), f"batch-{batch_id}"
-        if name in log:
-            return
-        sightings = first_mentions(mentions, known=self.result()).select(*ENTITY, "loaded_at", "capture_id", "host")
-        with log.append(name) as folder:
-            sightings.write.parquet(join(folder, "sightings"))
+        return self.table.rows().select(*ENTITY, "first.loaded_at", "first.capture_id", "first.host")
 
 
-class PageAffinity(StreamJob):
+class PageAffinity(TableJob):
     """Keeps each capture's mean score under a fixed model; a low one is unusual for its site.
 
     The table holds sums, so a capture's mentions may arrive in any number of batches.
     """
 
     def __init__(self, mentions: DataFrame, folder: str, model: AffinityModel):
-        super().__init__(mentions, folder)
+        schema = "capture_id bigint, host string, n_mentions bigint, n_scored bigint, score_sum double"
+        sums = {name: F.sum(name) for name in ("n_mentions", "n_scored", "score_sum")}
+        super().__init__(mentions, folder, "page-scores", schema, ["capture_id", "host"], **sums)
         self._model = model
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        return {"page-scores": self.stream.writeStream.foreachBatch(self._upsert)}
+    def take_in(self, batch: DataFrame, name: str) -> None:
+        self.table.upsert(name, self._model.capture_scores(batch))
 
     def result(self) -> DataFrame:
-        mean_score = F.try_divide("score_sum", "n_scored")
-        return self._table().rows().withColumn("mean_score", mean_score).drop("score_sum")
-
-    def _table(self) -> UpsertTable:
-        return UpsertTable(
-            self.spark,
-            self.path("page-scores"),
-            schema="capture_id bigint, host string, n_mentions bigint, n_scored bigint, score_sum double",
-            keys=["capture_id", "host"],
-            merge=[F.sum(name).alias(name) for name in ("n_mentions", "n_scored", "score_sum")],
-        )
-
-    def _upsert(self, mentions: DataFrame, batch_id: int) -> None:
-        self._table().upsert(f"batch-{batch_id}", self._model.capture_scores(mentions))
+        return self.table.rows().withColumn("mean_score", F.try_divide("score_sum", "n_scored")).drop("score_sum")

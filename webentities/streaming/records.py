@@ -1,7 +1,7 @@
 """Jobs on a stream of archive records.
 
 A second delivery or a missing partner may come at any time, so these jobs set no watermark and
-keep a small state row per record.
+keep a small row per record.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from webentities.functions import http
+from webentities.operators.balance import look_up
 from webentities.operators.pages import responses
 from webentities.operators.reading import Reading
-from webentities.streaming.job import StreamJob
+from webentities.sources.workspace import materialise
+from webentities.streaming.job import StreamJob, TableJob
 
 
 class ArticleTexts(StreamJob):
@@ -52,45 +54,50 @@ class ArticleTexts(StreamJob):
         return self.appended(self._outcomes(), "articles").where(F.col("outcome") == outcome)
 
 
-class FetchPairs(StreamJob):
+class FetchPairs(TableJob):
     """Appends a row for each response and the request it answers, whichever comes first.
 
-    Only ids, the URL, the method and the status enter the join's state, never a body. Each
-    request is kept ``salts`` times, so that many responses to one request share as many tasks.
+    The table keeps ids, the URL, the method and the status of all records, never a body. Each batch's
+    new records are joined with it as ordinary tables, so any number of responses may share a request.
     """
 
-    def __init__(self, records: DataFrame, folder: str, salts: int = 4):
-        super().__init__(records, folder)
-        self._salts = salts
+    _DETAILS = "url string, method string, status int"
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        return {"pairs": self.appender(self._pairs(), "pairs")}
+    def __init__(self, records: DataFrame, folder: str):
+        schema = f"record_id bigint, is_request boolean, link string, {self._DETAILS}"
+        values = {name: F.any_value(name) for name in ("is_request", "link", "url", "method", "status")}
+        super().__init__(records, folder, "records", schema, ["record_id"], **values)
+
+    def take_in(self, batch: DataFrame, name: str) -> None:
+        # Once stored, a small batch is known to be small, and the table is scanned without a shuffle.
+        arrived, stored = materialise(self._linked(batch).distinct(), "arrived"), self.table.unmerged_rows()
+        repeated = stored.join(arrived, "record_id", "left_semi")
+        new = materialise(arrived.join(repeated, "record_id", "left_anti"), "new")
+        pairs = self._pairs(new, stored.unionByName(new)).unionByName(self._pairs(stored, new))
+        self.table.upsert(name, new, pairs=pairs)
 
     def result(self) -> DataFrame:
-        return self.appended(self._pairs(), "pairs")
-
-    def _pairs(self) -> DataFrame:
-        requests = self._side(
-            responses.REQUEST,
-            "WARC-Record-ID",
-            _first_line_part(http.REQUEST_LINE, 1).alias("method"),
-        ).withColumn("salt", F.explode(F.lit(list(range(self._salts)))))
-        answers = self._side(
-            responses.RESPONSE,
-            "WARC-Concurrent-To",
-            F.col("target_uri").alias("url"),
-            _first_line_part(http.STATUS_LINE, 2).cast("int").alias("status"),
-            F.pmod(F.hash("record_id"), self._salts).alias("salt"),
+        return self.table.read("pairs", f"response_id bigint, request_id bigint, {self._DETAILS}")
+
+    @staticmethod
+    def _linked(records: DataFrame) -> DataFrame:
+        is_request = F.col("record_type") == responses.REQUEST
+        link_header = F.when(is_request, "WARC-Record-ID").otherwise("WARC-Concurrent-To")
+        described = records.where(F.col("record_type").isin(responses.REQUEST, responses.RESPONSE)).select(
+            "record_id",
+            is_request.alias("is_request"),
+            F.get(F.filter("headers", lambda header: header["name"] == link_header), 0)["value"].alias("link"),
+            F.when(~is_request, F.col("target_uri")).alias("url"),
+            F.when(is_request, _first_line_part(http.REQUEST_LINE, 1)).alias("method"),
+            F.when(~is_request, _first_line_part(http.STATUS_LINE, 2).cast("int")).alias("status"),
         )
-        pairs = answers.join(requests, ["link", "salt"])
-        return pairs.select("response_id", "request_id", "url", "method", "status")
+        return described.dropna(subset="link")
 
-    def _side(self, record_type: str, link_header: str, *details: Column) -> DataFrame:
-        named = F.filter("headers", lambda header: header["name"] == link_header)
-        records = self.stream.where(F.col("record_type") == record_type).select(
-            F.col("record_id").alias(f"{record_type}_id"), F.get(named, 0)["value"].alias("link"), *details
-        )
-        return _first_deliveries(records.dropna(subset="link"), f"{record_type}_id")
+    @staticmethod
+    def _pairs(answering: DataFrame, asking: DataFrame) -> DataFrame:
+        answers = answering.where("NOT is_request").selectExpr("record_id AS response_id", "link", "url", "status")
+        requests = asking.where("is_request").selectExpr("record_id AS request_id", "link", "method")
+        return look_up(answers, requests, ["link"]).select("response_id", "request_id", "url", "method", "status")
 
 
 def _first_deliveries(rows: DataFrame, id_name: str) -> DataFrame:

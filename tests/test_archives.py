@@ -5,25 +5,32 @@ import hashlib
 import io
 import random
 import re
+import tracemalloc
+import zlib
 from collections import Counter, defaultdict
 from contextlib import suppress
+from itertools import accumulate
 
 import pytest
 
 from tests import brute_force
+from tests.odd_tables import SUNDAY_NIGHT, write_table
 from tests.support import assert_same_rows, final_plan, gzip_members, rows_of, table_rows, warc_record
 from webentities.plans import archives
-from webentities.sources.archives import Archives, list_files, unpack_files
-from webentities.sources.pieces import Pieces, piece_records
+from webentities.sources import warc
+from webentities.sources.archives import Archives, audit_folder, list_files, unpack_files, with_arrival_times
+from webentities.sources.pieces import Pieces, open_piece
+from webentities.sources.record_index import fetch_records, index_records
 from webentities.sources.tables import load
-from webentities.sources.warc import DamagedArchive, read_records
+from webentities.sources.task_folder import TaskFolder
+from webentities.sources.warc import Cursor, DamagedArchive
 from webentities.sources.warc_source import WarcDataSource
 
 
 def read_all(content):
     records = []
     try:
-        records.extend((dict(headers), body) for headers, body in read_records(io.BytesIO(content)))
+        records.extend((dict(record.headers), record.body) for record in Cursor(io.BytesIO(content)).records())
     except DamagedArchive:
         return records, True
     return records, False
@@ -64,7 +71,7 @@ def test_audit_stores_the_damaged_files(spark, data_dir, tmp_path):
         n_responses = sum(headers.get("WARC-Type") == "response" for headers, _ in records)
         expected.append((file["file_path"], status, len(records), n_responses))
     assert_same_rows(archives.archive_file_audit(spark, data_dir, str(tmp_path)), expected)
-    stored = spark.read.parquet(str(tmp_path / "damaged-files")).dropna().drop("damage")
+    stored = spark.read.parquet(str(tmp_path / "damaged-files")).dropna().drop("n_outsize", "damage")
     assert_same_rows(stored, [row for row in expected if row[1] == "damaged"])
 
 
@@ -90,7 +97,7 @@ def test_a_storage_error_is_not_taken_for_damage():
             raise OSError("connection reset")
 
     with pytest.raises(OSError):
-        list(read_records(Unreadable()))
+        list(Cursor(Unreadable(b"WARC/")).records())
 
 
 def test_prefix_recursion_and_record_type_can_be_chosen(spark, tmp_path):
@@ -113,6 +120,8 @@ def test_the_data_source_gives_the_records_that_the_jobs_read(spark, odd_dir, tm
     assert expected
     assert_same_rows(nested, expected)
     assert spark.read.format("warc").load(folder, pathGlobFilter="absent*").isEmpty()
+    everything = spark.read.format("warc").load(folder)
+    assert everything.where("file_path = 'CC-sound.warc.gz'").count() == 4 < everything.count()
 
 
 def test_content_profile(spark, data_dir):
@@ -121,7 +130,8 @@ def test_content_profile(spark, data_dir):
         for headers, body in brute_force.archive_records(file["content"])[0]:
             record_type, media_type = headers.get("WARC-Type"), None
             if record_type == "response" and (response := brute_force.parse_response(body)):
-                media_type = re.split("[; \t]", brute_force.first_header(response[1], "content-type") or "")[0] or None
+                media_type = re.split("[; \t]", brute_force.first_header(response[1], "content-type") or "")[0]
+                media_type = media_type.lower() or None
             html = brute_force.page_html(record_type, headers.get("WARC-Target-URI"), body)
             kinds[record_type, media_type].append((1, len(body), html is not None))
     expected = [(*kind, *map(sum, zip(*records))) for kind, records in kinds.items()]
@@ -147,7 +157,7 @@ def test_a_large_file_is_read_by_many_tasks_without_shuffling_records(spark, tmp
     rows = sorted(rows_of(records))
     assert [row[:2] for row in rows] == list(enumerate(bodies))
     assert max(Counter(row[2] for row in rows).values()) <= 3000 / min(4, spark.sparkContext.defaultParallelism / 2)
-    assert rows_of(found.findings()) == [("CC-large", 3000, 3000, None)]
+    assert rows_of(found.findings()) == [("CC-large", 3000, 3000, 0, None)]
 
 
 @pytest.mark.parametrize("piece_bytes", [700, 5000])
@@ -163,17 +173,128 @@ def test_pieces_hold_exactly_the_records_of_the_whole_file(spark, odd_dir, tmp_p
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
 
-    pieces = Pieces.whole(tmp_path.as_uri(), list_files(spark, str(tmp_path)), 1).cut(piece_bytes).rows.collect()
+    folder = TaskFolder.of(spark, str(tmp_path))
+    pieces = Pieces.whole(folder, list_files(spark, str(tmp_path)), 1).cut(piece_bytes).rows.collect()
     assert len(pieces) > len(contents)
     found = {name: [] for name in contents}
     for piece in sorted(pieces):
         assert piece.first_record_no == len(found[piece.file_path])
-        with suppress(DamagedArchive):
-            for headers, body in piece_records(tmp_path.as_uri(), piece.asDict()):
-                found[piece.file_path].append((dict(headers), body))
+        with suppress(DamagedArchive), open_piece(folder.connect(), piece.asDict()) as cursor:
+            for record in cursor.records():
+                found[piece.file_path].append((dict(record.headers), record.body))
     assert found == {name: brute_force.archive_records(content)[0] for name, content in contents.items()}
 
 
+def test_a_mounted_folder_is_read_with_its_shipped_times(spark, odd_dir, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./mounted", tmp_path.as_uri())
+    folder = unpack_files(load(spark, odd_dir, "archive_files"), "viewfs://store/mounted/crawl")
+    mounted, direct = (Archives.find(spark, path).records() for path in (folder, f"{tmp_path}/crawl"))
+    assert_same_rows(mounted, rows_of(direct))
+    listed = with_arrival_times(list_files(spark, folder, recursive=True), folder).select("file_path", "modified_at")
+    assert_same_rows(listed, [tuple(file.values())[:2] for file in table_rows(odd_dir, "archive_files")])
+
+
+def test_a_false_length_is_found_out_without_holding_the_rest_of_the_file():
+    # A made-up archive whose second record claims a length that it doesn't have.
+    lying = warc_record("response", "//a", b"", "Content-Length: 900000000\r\n")
+    content = gzip_members(warc_record("response", "//a", b"first"), lying) + gzip_members(bytes(10 << 20)) * 30
+    tracemalloc.start()
+    records, damaged = read_all(content)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert ([body for _, body in records], damaged) == ([b"first"], True) and peak < 60 << 20
+
+
+def test_a_record_that_fits_no_column_keeps_its_row_and_those_after_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "_TRUSTED_BYTES", 1000)
+    monkeypatch.setattr(warc, "MAX_VALUE_BYTES", 100_000)
+    bodies = [random.Random(size).randbytes(size) for size in (10, 100_001, 100_000, 20)]
+    records = [warc_record("response", "//a", body) for body in bodies]
+    write_table(tmp_path, "archive_files", [("CC-1", SUNDAY_NIGHT, gzip_members(*records))])
+    data_dir, digests = str(tmp_path), [hashlib.sha256(body).hexdigest() for body in bodies]
+
+    scan = archives.archive_scan(spark, data_dir, f"{tmp_path}/scan").select("record_no", "body_bytes", "body_sha256")
+    assert_same_rows(scan, zip(range(4), map(len, bodies), digests))
+    stored = spark.read.parquet(f"{tmp_path}/scan/records").select("record_no", "body")
+    assert_same_rows(stored, enumerate([bodies[0], None, *bodies[2:]]))
+    assert_same_rows(archives.archive_record_index(spark, data_dir).select("body_sha256"), zip(digests))
+    archives.archive_repack(spark, data_dir, f"{tmp_path}/new")
+    assert [gzip.decompress(path.read_bytes()) for path in tmp_path.glob("new/archives/*")] == [b"".join(records)]
+    assert rows_of(audit_folder(spark, f"{tmp_path}/new/archives").select("status", "n_outsize")) == [("ok", 1)]
+
+
+def members(content):
+    """The stored range and the plain bytes of each gzip member. A broken one reaches to the end."""
+    start = 0
+    while start < len(content):
+        inflater, plain, end = zlib.decompressobj(31), bytearray(), start
+        with suppress(zlib.error):
+            while end < len(content) and not inflater.eof:
+                plain += inflater.decompress(content[end : end + 1])
+                end += 1
+        end = end if inflater.eof else len(content)
+        yield start, end, bytes(plain)
+        start = end
+
+
+def raw_records(content):
+    plain = b"".join(member[2] for member in members(content)) if content[:2] == b"\x1f\x8b" else content
+    start = 0
+    for _, body in brute_force.archive_records(content)[0]:
+        end = plain.index(b"\r\n\r\n", start) + len(body) + 8
+        yield start, plain[start:end]
+        start = end
+
+
+def test_the_index_gives_the_shortest_range_of_each_record(spark, data_dir, tmp_path):
+    # A made-up archive whose members start and end inside records, with empty ones between them.
+    plain = b"".join(warc_record("response", f"//{no}", b"x" * 31) for no in range(9))
+    chopped = gzip_members(*(plain[at : at + size] for at in range(0, len(plain), 71) for size in (0, 71)))
+    files = {file["file_path"]: file["content"] for file in input_files(data_dir)} | {"CC-chopped": chopped}
+    write_table(tmp_path, "archive_files", [(path, SUNDAY_NIGHT, content) for path, content in files.items()])
+
+    expected = []
+    for path, content in files.items():
+        parts = list(members(content)) if content[:2] == b"\x1f\x8b" else []
+        firsts = list(accumulate((len(part[2]) for part in parts), initial=0))
+        records = zip(raw_records(content), brute_force.archive_records(content)[0])
+        for no, ((at, raw), (headers, body)) in enumerate(records):
+            used = [n for n in range(len(parts)) if max(firsts[n], at) < min(firsts[n + 1], at + len(raw))]
+            start, end = (parts[used[0]][0], parts[used[-1]][1]) if parts else (at, at + len(raw))
+            place = (start, end - start, at - firsts[used[0]] if parts else 0)
+            expected.append((path, no, headers.get("WARC-Target-URI"), *place, hashlib.sha256(body).hexdigest()))
+    assert_same_rows(archives.archive_record_index(spark, str(tmp_path)), expected)
+
+
+def test_a_record_is_fetched_from_its_range_alone(spark, tmp_path):
+    parts = [gzip_members(warc_record("response", "//a", body)) for body in (b"one", b"two", b"three")]
+    (tmp_path / "CC-1").write_bytes(b"".join(parts))
+    wanted = index_records(Archives.find(spark, str(tmp_path))).where("record_no = 1")
+    places = spark.createDataFrame(wanted.collect() * 2, wanted.schema)
+    (tmp_path / "CC-1").write_bytes(bytes(len(parts[0])) + parts[1])
+    assert rows_of(fetch_records(places, str(tmp_path)).select("body")) == [(b"two",)] * 2
+
+
+def test_repacking_keeps_every_record_in_sound_files_of_even_size(unmerged, data_dir, tmp_path):
+    target, rows = 20_000, defaultdict(list)
+    raw = {
+        (file["file_path"], no): record
+        for file in input_files(data_dir)
+        for no, (_, record) in enumerate(raw_records(file["content"]))
+    }
+    result = archives.archive_repack(unmerged, data_dir, str(tmp_path), target)
+    expected = [(*origin, len(record), hashlib.sha256(record).hexdigest()) for origin, record in raw.items()]
+    assert_same_rows(result.drop("new_file", "new_record_no"), expected)
+    for row in result.orderBy("new_record_no").collect():
+        assert row.new_record_no == len(rows[row.new_file])
+        rows[row.new_file].append(raw[row[:2]])
+    written = {path.name: [part[2] for part in members(path.read_bytes())] for path in tmp_path.glob("archives/CC*")}
+    assert written == rows and len(rows) <= 1 + sum(map(len, raw.values())) / target
+    assert all(sum(sorted(map(len, records))[:-1]) <= target for records in rows.values())
+    with pytest.raises(FileExistsError):
+        archives.archive_repack(unmerged, data_dir, str(tmp_path), target)
+
+
 def test_unpacking_refuses_paths_outside_the_folder(spark, tmp_path):
     packed = spark.sql("SELECT '../CC-out' AS file_path, now() AS modified_at, X'00' AS content")
     with pytest.raises(Exception, match="outside the crawl folder"):

@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.fs
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from webentities.session import side_by_side
 from webentities.sources.batches import UpsertTable
 from webentities.sources.filesystem import child_names, exists, resolve
 from webentities.sources.sinks import write_table
-from webentities.sources.workspace import materialise, shared_folder, temporary_tables
+from webentities.sources.task_folder import TaskFolder
+from webentities.sources.workspace import materialise, materialise_steps, shared_folder, temporary_tables
 
 
 def cluster_session(settings, checkpoint_calls):
@@ -63,6 +65,52 @@ def test_only_the_intermediate_tables_of_a_block_are_removed_at_its_end(spark, t
     assert kept == [True, False, False, True, True]
 
 
+def test_of_many_steps_only_the_result_stays(spark):
+    steps, before = [], spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+
+    def counted():
+        steps.append(materialise(ones(spark, 3).distinct(), "step"))
+        return steps[0].groupBy("n").count()
+
+    assert_same_rows(materialise_steps(spark, counted, "result"), [(1, 3)])
+    assert not exists(spark, steps[0].inputFiles()[0])
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == before
+
+
+def test_tasks_open_a_bucket_with_the_sessions_settings(spark, monkeypatch):
+    # The credentials are made up for the test.
+    session, opened = spark.newSession(), []
+    session.conf.set("fs.s3a.access.key", "general-key")
+    session.conf.set("fs.s3a.bucket.crawl.access.key", "bucket-key")
+    session.conf.set("fs.s3a.secret.key", "made-up-secret")
+    session.conf.set("fs.s3a.endpoint", "store.test")
+    monkeypatch.setattr(pyarrow.fs, "S3FileSystem", lambda **options: opened.append(options))
+    folder = TaskFolder.at_url(session, "s3a://crawl/2024")
+    assert folder.connect().root == "crawl/2024" and "secret" not in repr(folder)
+    wanted = {"access_key": "bucket-key", "secret_key": "made-up-secret", "endpoint_override": "store.test"}
+    assert wanted.items() <= opened[0].items()
+
+
+def test_tasks_open_hdfs_with_the_sessions_settings(spark, monkeypatch):
+    session, opened = spark.newSession(), []
+    session.conf.set("dfs.nameservices", "pair")
+    monkeypatch.setattr(pyarrow.fs, "HadoopFileSystem", lambda **options: opened.append(options))
+    assert TaskFolder.at_url(session, "hdfs://pair/crawl").connect().root == "/crawl"
+    assert (opened[0]["host"], opened[0]["extra_conf"]["dfs.nameservices"]) == ("pair", "pair")
+
+
+def test_a_table_removes_only_superseded_snapshots_that_it_wrote_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("webentities.sources.batches._MAX_CHANGES", 0)
+    totals(spark, tmp_path).upsert("earlier-run", ones(spark, 1))
+    table = totals(spark, tmp_path)
+    for no in range(3):
+        table.upsert(f"batch-{no}", ones(spark, 1), ledger=spark.range(1))
+        table.remove_superseded()
+    assert [Path(batch, "snapshot").exists() for batch in table.committed()] == [True, False, True, True]
+    assert Path(table.committed()[1], "ledger").exists()
+    assert_same_rows(table.rows(), [(0, 4)])
+
+
 def test_a_sink_replaces_nothing(spark, tmp_path):
     (tmp_path / "kept").write_text("earlier")
     with pytest.raises(AnalysisException, match="already exists"):
@@ -104,3 +152,6 @@ def test_child_names_come_back_as_they_are_written(spark, tmp_path):
     for name in names:
         (tmp_path / name).mkdir()
     assert child_names(spark, str(tmp_path)) == names
+    (tmp_path / names[1] / names[2] / "_MARK").mkdir(parents=True)
+    (tmp_path / names[1] / "unmarked").mkdir()
+    assert child_names(spark, str(tmp_path / names[1]), holding="_MARK") == [names[2]]

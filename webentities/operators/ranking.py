@@ -31,12 +31,19 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     positioned = rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
     stored = materialise(positioned, name)
     range_no = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(stored.groupBy(range_no).count().collect())
-    n_ranges = max(sizes, default=0) + 1
-    firsts = list(accumulate((sizes.get(no, 0) for no in range(n_ranges)), initial=start))
-    first = F.get(F.from_json(F.lit(json.dumps(firsts)), "array<bigint>"), range_no)
-    place = first + F.col(name).bitwiseAND(2**_ROW_BITS - 1)
-    return Numbered(stored.withColumn(name, place), sum(sizes.values()))
+    first, n_rows = _sum_before(stored, range_no, F.count("*"))
+    return Numbered(stored.withColumn(name, start + first + F.col(name).bitwiseAND(2**_ROW_BITS - 1)), n_rows)
+
+
+def running_offsets(rows: DataFrame, order: Sequence[str], size: str, name: str) -> DataFrame:
+    """Add the column ``name``: the sum of ``size`` over all rows that come earlier in ``order``.
+
+    As in :func:`number_rows`, sums run within stored ranges, and only each range's total is collected.
+    """
+    stored = materialise(rows.orderBy(*order).withColumn(name, F.spark_partition_id()), name)
+    first, _ = _sum_before(stored, F.col(name), F.sum(size))
+    so_far = Window.partitionBy(name).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return stored.withColumn(name, first + F.sum(size).over(so_far) - F.col(size))
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -47,3 +54,10 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= k)
+
+
+def _sum_before(rows: DataFrame, range_no: Column, total: Column) -> tuple[Column, int]:
+    """The ``total`` of all ranges before a row's own, and that of all ranges."""
+    totals = dict(rows.groupBy(range_no).agg(total).collect())
+    firsts = list(accumulate((totals.get(no, 0) for no in range(max(totals, default=0) + 1)), initial=0))
+    return F.get(F.from_json(F.lit(json.dumps(firsts)), "array<bigint>"), range_no), firsts[-1]

@@ -16,11 +16,11 @@ from webentities.plans.crawl import CrawlSettings, MentionCheckpoint
 from webentities.plans.profiles import stage_sizes
 from webentities.plans.tagging import publish_tagger
 from webentities.session import side_by_side
-from webentities.sources.archives import Archives, audit_folder, is_input, list_files, unpack_files
-from webentities.sources.filesystem import join, qualified
+from webentities.sources.archives import Archives, audit_folder, body_sha256, is_input, list_files, unpack_files
+from webentities.sources.filesystem import join
+from webentities.sources.record_index import RECORD, fetch_records, index_records, record_digests, repack
 from webentities.sources.sinks import write_table
 from webentities.sources.tables import load
-from webentities.sources.warc_source import WarcDataSource
 from webentities.sources.workspace import materialise, new_folder
 
 
@@ -70,8 +70,37 @@ def archive_scan(spark: SparkSession, data_dir: str, output: str | None = None)
     """Store every archive record as a table row, and return each with the digest of its body."""
     records = Archives.find(spark, _restore_archives(spark, data_dir)).records()
     stored = write_table(records, join(output or new_folder(spark, "scan"), "records"))
-    digests = {"body_bytes": F.length("body").cast("bigint"), "body_sha256": F.sha2("body", 256)}
-    return stored.withColumns(digests).drop("headers", "body")
+    return stored.withColumn("body_sha256", body_sha256()).drop("headers", "body", "outsize_sha256")
+
+
+def archive_record_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store where each record lies in its file, and fetch every record by that index to digest its body."""
+    folder = _restore_archives(spark, data_dir)
+    path = join(output or new_folder(spark, "index"), "record-index")
+    places = write_table(index_records(Archives.find(spark, folder)), path).drop("record_bytes")
+    return fetch_records(places, folder).select(*places.columns, body_sha256().alias("body_sha256"))
+
+
+def archive_repack(
+    spark: SparkSession, data_dir: str, output: str | None = None, target_bytes: int = 1 << 20
+) -> DataFrame:
+    """Repack tiny, huge, plain and damaged archives into sound ones of even size, and say where each record went."""
+    return repack_folder(spark, _restore_archives(spark, data_dir), output or new_folder(spark, "repack"), target_bytes)
+
+
+def repack_folder(spark: SparkSession, folder: str, output: str, target_bytes: int) -> DataFrame:
+    """Write a crawl folder's records to ``archives`` in ``output``, and their old and new places to ``moves``.
+
+    The old folder stays as it is. Returns the moves, with each record's size and digest as read back.
+    """
+    packed = join(output, "archives")
+    places = materialise(index_records(Archives.find(spark, folder)), "places")
+    moves = write_table(repack(places, folder, packed, target_bytes), join(output, "moves"))
+    if unsound := audit_folder(spark, packed).where(F.col("status") != "ok").first():
+        raise OSError(f"The repacked file {unsound.file_path} is {unsound.status}.")
+    new_place = ["new_file", "new_record_no"]
+    found = record_digests(Archives.find(spark, packed)).withColumnsRenamed(dict(zip(RECORD, new_place)))
+    return moves.join(found, new_place).select(*moves.columns, "record_bytes", "record_sha256")
 
 
 def archive_file_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -79,15 +108,12 @@ def archive_file_audit(spark: SparkSession, data_dir: str, output: str | None =
     audit = materialise(audit_folder(spark, _restore_archives(spark, data_dir)), "audit")
     damaged = audit.where(F.col("status") == "damaged")
     damaged.write.parquet(join(output or new_folder(spark, "audit"), "damaged-files"))
-    return audit.drop("damage")
+    return audit.drop("n_outsize", "damage")
 
 
 def archive_content_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the archives hold, by record type and media type, and how much of it becomes pages."""
-    spark.dataSource.register(WarcDataSource)
-    reader = spark.read.format("warc").schema("record_type string, target_uri string, body binary")
-    folder = qualified(spark, _restore_archives(spark, data_dir))
-    return content_profile(reader.load(folder, minPartitions=spark.sparkContext.defaultParallelism))
+    return content_profile(Archives.find(spark, _restore_archives(spark, data_dir)).records(with_headers=False))
 
 
 def _restore_archives(spark: SparkSession, data_dir: str) -> str:

@@ -22,7 +22,7 @@ from webentities.operators.tagging.sequence import SequenceTagger
 from webentities.operators.tagging.tokens import only_mentions
 from webentities.plans.outputs import RunOutput, logger, phase
 from webentities.session import side_by_side
-from webentities.sources.archives import FILES_SCHEMA, INPUT_PREFIX, Archives, is_input, list_files
+from webentities.sources.archives import FILES_SCHEMA, INPUT_PREFIX, Archives, is_input, list_files, with_arrival_times
 from webentities.sources.batches import BatchLog, UpsertTable
 from webentities.sources.filesystem import child_names, join, resolve, write_text
 from webentities.sources.taggers import load_tagger, tagger_id
@@ -117,7 +117,7 @@ class MentionCheckpoint:
         self._spark = spark
         self._settings = settings
         self.archives = Archives.of(settings.archive_folder, settings.input_files(spark))
-        name = f"crawl-{_digest(self.archives.folder, tagger, settings.reading)}"
+        name = f"crawl-{_digest(self.archives.folder.url, tagger, settings.reading)}"
         self._folder = join(settings.checkpoint_folder(spark), name)
         self.log = BatchLog(spark, join(self._folder, "batches"))
 
@@ -175,7 +175,8 @@ class MentionCheckpoint:
     def _unfinished(self) -> Archives:
         if not self.log.committed():
             return self.archives
-        return Archives.of(self.archives.folder, self.archives.files.join(self._ledger(), "file_path", "left_anti"))
+        untagged = self.archives.files.join(self._ledger(), "file_path", "left_anti")
+        return Archives.of(self._settings.archive_folder, untagged)
 
 
 def count_crawl(spark: SparkSession, settings: CrawlSettings) -> DataFrame:
@@ -223,8 +224,8 @@ def merge_new_files(spark: SparkSession, settings: CrawlSettings, table: str = "
     new_files = settings.input_files(spark).join(counts.read("files", FILES_SCHEMA), "file_path", "left_anti")
     archives = Archives.of(settings.archive_folder, new_files)
     if archives.n_files:
-        tagger = load_tagger(spark, settings.tagger_folder)
-        mentions = archive_mentions(archives, tagger, settings)
+        new_files = with_arrival_times(new_files, settings.archive_folder)
+        mentions = archive_mentions(archives, load_tagger(spark, settings.tagger_folder), settings)
         per_file = mentions.groupBy("file_path", *SITE_ENTITY).agg(F.count("*").alias("n"))
         additions = look_up(per_file, new_files, ["file_path"]).select(
             *SITE_ENTITY,

@@ -4,26 +4,28 @@ Files are rows, so choosing what to read is ordinary DataFrame work: a filter on
 anti-join with a ledger, or a micro-batch of a stream. Tasks then stream the chosen files.
 """
 
+import hashlib
 import math
-import os
-import posixpath
-import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webentities.sources.filesystem import arrow_location, folder_listing, join, qualified
-from webentities.sources.pieces import Pieces, piece_records
-from webentities.sources.warc import DamagedArchive
+from webentities.sources.filesystem import exists
+from webentities.sources.pieces import Pieces, open_piece
+from webentities.sources.task_folder import OpenFolder, TaskFolder
+from webentities.sources.warc import DamagedArchive, Record
 
 INPUT_PREFIX = "CC"
 FILES_SCHEMA = "file_path string, size_bytes bigint, modified_at timestamp"
 
+# What Hadoop adds to the name of a file that is still being uploaded.
+UPLOAD_SUFFIX = "._COPYING_"
+
 # Small files are packed into tasks of this size, and large ones cut into pieces within these bounds.
 TASK_BYTES = 128 << 20
 _MIN_PIECE_BYTES = 1 << 20
@@ -39,6 +41,8 @@ RECORDS = pa.schema(
         ("warc_date", pa.string()),
         ("headers", _HEADERS),
         ("body", pa.binary()),
+        ("body_bytes", pa.int64()),
+        ("outsize_sha256", pa.string()),
     ]
 )
 _FINDINGS = pa.schema(
@@ -46,6 +50,7 @@ _FINDINGS = pa.schema(
         ("file_path", pa.string()),
         ("n_records", pa.int64()),
         ("n_responses", pa.int64()),
+        ("n_outsize", pa.int64()),
         ("damage", pa.string()),
     ]
 )
@@ -57,12 +62,29 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> Dat
     Spark's file sources hide empty files and some names, which an audit has to see. As with
     them, the listing is taken once, so files that land later don't disturb a running job.
     """
-    return spark.createDataFrame(folder_listing(qualified(spark, folder), recursive))
+    return spark.createDataFrame(TaskFolder.of(spark, folder).connect().listing(recursive))
+
+
+def with_arrival_times(files: DataFrame, folder: str) -> DataFrame:
+    """A listing in which files from :func:`unpack_files` have the ``modified_at`` that they were shipped with.
+
+    Storage knows only when it received a file, so the shipped times are kept in a manifest beside the folder.
+    """
+    spark = files.sparkSession
+    if not exists(spark, _manifest(folder)):
+        return files
+    manifest = spark.read.schema("file_path string, shipped_at timestamp").parquet(_manifest(folder))
+    shipped = files.join(manifest.groupBy("file_path").agg(F.max("shipped_at").alias("shipped")), "file_path", "left")
+    return shipped.withColumn("modified_at", F.coalesce("shipped", "modified_at")).drop("shipped")
 
 
 def is_input(prefix: str = INPUT_PREFIX, recursive: bool = False) -> Column:
-    """Whether a listed file is one that a run reads: by its name, and not in a subfolder."""
-    named = F.substring_index("file_path", "/", -1).startswith(prefix)
+    """Whether a listed file is one that a run or a stream reads: by its name, and not in a subfolder.
+
+    An upload in progress is none, or its records would count again once it has its final name.
+    """
+    name = F.substring_index("file_path", "/", -1)
+    named = name.startswith(prefix) & ~name.endswith(UPLOAD_SUFFIX)
     return named if recursive else named & ~F.col("file_path").contains("/")
 
 
@@ -73,7 +95,7 @@ class Archives:
     ``digest`` depends on the names of the files, and so tells this choice from any other.
     """
 
-    folder: str
+    folder: TaskFolder
     files: DataFrame
     n_files: int
     total_bytes: int
@@ -84,7 +106,7 @@ class Archives:
     def of(cls, folder: str, files: DataFrame) -> "Archives":
         """The given rows of a folder's listing."""
         figures = files.selectExpr("count(*)", "sum(size_bytes)", "max(size_bytes)", "bit_xor(xxhash64(file_path))")
-        return cls(qualified(files.sparkSession, folder), files, *(figure or 0 for figure in figures.first()))
+        return cls(TaskFolder.of(files.sparkSession, folder), files, *(figure or 0 for figure in figures.first()))
 
     @classmethod
     def find(cls, spark: SparkSession, folder: str, prefix: str = INPUT_PREFIX, recursive: bool = False) -> "Archives":
@@ -102,8 +124,9 @@ class Archives:
         """One row per record, up to the first damage in each file.
 
         Columns: ``file_path``, ``record_no``, ``record_type``, ``target_uri``, ``warc_date``,
-        ``headers`` and ``body``. Records of other types than the one asked for, and headers that
-        aren't wanted, never leave the reader.
+        ``headers``, ``body`` and ``body_bytes``. A body of about 2 GiB or more fits no column: it is null,
+        and ``outsize_sha256`` holds its digest. Records of other types than the one asked for, and
+        headers that aren't wanted, never leave the reader.
 
         Records stay in the task that reads them. The exception is an outsize file that can't be
         cut: its records are shuffled, or all later work on them would fall to one task.
@@ -121,10 +144,14 @@ class Archives:
             records = spread.unionByName(records)
         return records
 
+    def flat_map(self, read: Callable[[OpenFolder, dict], Iterable[dict]], schema: pa.Schema) -> DataFrame:
+        """The rows that ``read`` gives for all pieces of the files; see :meth:`Pieces.flat_map`."""
+        return reduce(DataFrame.unionByName, (pieces.flat_map(read, schema) for pieces in self._pieces()))
+
     def findings(self) -> DataFrame:
-        """Per file: ``n_records``, ``n_responses`` and ``damage``, null if the file is sound."""
-        examined = reduce(DataFrame.unionByName, (pieces.flat_map(_examine, _FINDINGS) for pieces in self._pieces()))
-        sums = (F.sum(name).alias(name) for name in ("n_records", "n_responses"))
+        """Per file: ``n_records``, ``n_responses``, ``n_outsize`` bodies, and ``damage``, null if it is sound."""
+        examined = self.flat_map(_examine, _FINDINGS)
+        sums = (F.sum(name).alias(name) for name in ("n_records", "n_responses", "n_outsize"))
         return examined.groupBy("file_path").agg(*sums, F.max("damage").alias("damage"))
 
     @property
@@ -167,67 +194,79 @@ def audit_folder(spark: SparkSession, folder: str, prefix: str = INPUT_PREFIX) -
         .otherwise("ok")
     )
     audit = files.join(findings, "file_path", "left").withColumn("status", status).fillna(0)
-    return audit.select("file_path", "status", "n_records", "n_responses", "damage")
+    return audit.select("file_path", "status", "n_records", "n_responses", "n_outsize", "damage")
 
 
 def unpack_files(packed: DataFrame, folder: str) -> str:
     """Restore a crawl that was shipped as a table of ``file_path``, ``modified_at``, ``content``.
 
-    Tasks write the files beside ``folder`` and move them in when whole, so a repeated or lost
-    task leaves no partial file there. Returns the folder.
+    Returns the folder. The times go to a manifest; see :func:`with_arrival_times`.
     """
-    url = qualified(packed.sparkSession, folder)
+    target = TaskFolder.of(packed.sparkSession, folder)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = arrow_location(url)
+        opened = target.connect()
         for batch in batches:
-            for file in batch.to_pylist():
-                if ".." in file["file_path"].split("/"):
-                    raise ValueError(f"{file['file_path']} points outside the crawl folder")
-                draft = join(f"{root}.unpacking", uuid.uuid4().hex)
-                with filesystem.open_output_stream(draft, compression=None) as stream:
-                    stream.write(file["content"])
-                if isinstance(filesystem, pyarrow.fs.LocalFileSystem):
-                    os.utime(draft, ns=(file["micros"] * 1000,) * 2)
-                target = join(root, file["file_path"])
-                filesystem.create_dir(posixpath.dirname(target))
-                filesystem.move(draft, target)
-            yield batch.select(["file_path"])
-
-    storage, path = arrow_location(url)
-    storage.create_dir(path)
-    storage.create_dir(f"{path}.unpacking")
-    files = packed.select("file_path", F.unix_micros("modified_at").alias("micros"), "content")
-    files.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
+            for file_path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
+                if ".." in file_path.split("/"):
+                    raise ValueError(f"{file_path} points outside the crawl folder")
+                with opened.create(file_path) as stream:
+                    stream.write(content.as_buffer())
+            yield batch.drop_columns("content")
+
+    target.connect().prepare()
+    files = packed.select("file_path", F.col("modified_at").alias("shipped_at"), "content")
+    files.mapInArrow(write, files.drop("content").schema).write.parquet(_manifest(folder), mode="append")
     return folder
 
 
-def record_rows(folder: str, piece: dict, record_type: str | None = None) -> Iterator[dict]:
+def record_rows(folder: OpenFolder, piece: dict, record_type: str | None = None) -> Iterator[dict]:
     """Inside a task, a piece's records of one type or of all, up to any damage, as rows of ``RECORDS``."""
+    with suppress(DamagedArchive), open_piece(folder, piece) as cursor:
+        for record_no, record in enumerate(cursor.records(), piece["first_record_no"]):
+            last = dict(record.headers)
+            if record_type in (None, last.get("WARC-Type")):
+                yield {
+                    "file_path": piece["file_path"],
+                    "record_no": record_no,
+                    "record_type": last.get("WARC-Type"),
+                    "target_uri": last.get("WARC-Target-URI"),
+                    "warc_date": last.get("WARC-Date"),
+                    **record_content(record),
+                }
+
+
+def record_content(record: Record) -> dict:
+    """The columns of ``RECORDS`` that hold a record's headers and body."""
+    digest = sha256_of(record.body_chunks()) if record.outsize else None
+    return {"headers": record.headers, "body": record.body, "body_bytes": record.body_bytes, "outsize_sha256": digest}
+
+
+def body_sha256() -> Column:
+    """The hex digest of a record row's body, however long."""
+    return F.coalesce("outsize_sha256", F.sha2("body", 256))
+
+
+def sha256_of(chunks: Iterable[bytes]) -> str:
+    """The hex digest of bytes that come in pieces."""
+    digest = hashlib.sha256()
+    for chunk in chunks:
+        digest.update(chunk)
+    return digest.hexdigest()
+
+
+def _examine(folder: OpenFolder, piece: dict) -> Iterator[dict]:
+    finding = {"file_path": piece["file_path"], "n_records": 0, "n_responses": 0, "n_outsize": 0, "damage": None}
     try:
-        for record_no, (headers, body) in enumerate(piece_records(folder, piece), piece["first_record_no"]):
-            last = dict(headers)
-            if record_type not in (None, last.get("WARC-Type")):
-                continue
-            yield {
-                "file_path": piece["file_path"],
-                "record_no": record_no,
-                "record_type": last.get("WARC-Type"),
-                "target_uri": last.get("WARC-Target-URI"),
-                "warc_date": last.get("WARC-Date"),
-                "headers": headers,
-                "body": body,
-            }
-    except DamagedArchive:
-        return
-
-
-def _examine(folder: str, piece: dict) -> Iterator[dict]:
-    finding = {"file_path": piece["file_path"], "n_records": 0, "n_responses": 0, "damage": None}
-    try:
-        for headers, _ in piece_records(folder, piece):
-            finding["n_records"] += 1
-            finding["n_responses"] += dict(headers).get("WARC-Type") == "response"
+        with open_piece(folder, piece) as cursor:
+            for record in cursor.records():
+                finding["n_records"] += 1
+                finding["n_responses"] += dict(record.headers).get("WARC-Type") == "response"
+                finding["n_outsize"] += record.body is None
     except DamagedArchive as damage:
         finding["damage"] = str(damage)
     yield finding
+
+
+def _manifest(folder: str) -> str:
+    return f"{folder.rstrip('/')}.manifest"

@@ -1,21 +1,18 @@
 """Paths on shared storage, resolved by their URL scheme.
 
-Folders that Spark writes are inspected through Hadoop, exactly as Spark sees them. Python tasks
-have no Hadoop client, so they open the same URLs through Arrow.
+They are inspected through Hadoop, exactly as Spark sees them. Python tasks have no Hadoop client, and
+use :mod:`webentities.sources.task_folder`.
 """
 
 import posixpath
 import re
 
-import pyarrow as pa
-import pyarrow.fs
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-_URL = re.compile(r"(?P<scheme>[\w+.-]+):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
+URL = re.compile(r"(?P<scheme>[\w+.-]+):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
 
-# Hadoop's URL schemes that Arrow knows under another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
 
 
 def join(folder: str, *names: str) -> str:
@@ -25,7 +22,7 @@ def join(folder: str, *names: str) -> str:
 
 def is_url(path: str) -> bool:
     """Whether a path names its file system by a scheme."""
-    return _URL.fullmatch(path) is not None
+    return URL.fullmatch(path) is not None
 
 
 def resolve(prefix: str, path: str) -> str:
@@ -39,45 +36,30 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
-def arrow_location(url: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The Arrow file system and the path inside it for a URL from :func:`qualified`."""
-    scheme, authority, path = _URL.fullmatch(url).groups()
-    if scheme == "file":
-        return pyarrow.fs.LocalFileSystem(), path
-    root_url = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}/"
-    filesystem, root = pyarrow.fs.FileSystem.from_uri(root_url)
-    return filesystem, root.rstrip("/") + path
-
-
-def folder_listing(url: str, recursive: bool) -> pa.Table:
-    """The files in a folder: ``file_path`` below it, ``size_bytes`` and ``modified_at``."""
-    filesystem, root = arrow_location(url)
-    entries = filesystem.get_file_info(pyarrow.fs.FileSelector(root, recursive=recursive))
-    files = [entry for entry in entries if entry.is_file]
-    return pa.table(
-        {
-            "file_path": pa.array([file.path[len(root) :].lstrip("/") for file in files], pa.string()),
-            "size_bytes": pa.array([file.size for file in files], pa.int64()),
-            "modified_at": pa.array([file.mtime for file in files], pa.timestamp("us", "UTC")),
-        }
-    )
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     filesystem, location = hadoop_location(spark, path)
     return filesystem.exists(location)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if the folder doesn't exist."""
+def child_names(spark: SparkSession, folder: str, holding: str | None = None) -> list[str]:
+    """The sorted names directly inside a folder, or only of those ``holding`` a file of that name.
+
+    A folder that doesn't exist has none.
+    """
     filesystem, location = hadoop_location(spark, folder)
     if not filesystem.exists(location):
         return []
+    if holding is None:
+        entries = filesystem.listStatus(location)
+    else:
+        _, pattern = hadoop_location(spark, join(_GLOB_SIGN.sub(r"\\\g<0>", folder), "*", holding))
+        entries = filesystem.globStatus(pattern)
     # Fetched as one string: a call into the JVM for each name would take seconds on a long log of batches.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(location))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
     joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-    return sorted(posixpath.basename(path) for path in joined.split("\0") if path)
+    children = (posixpath.dirname(path) if holding else path for path in joined.split("\0") if path)
+    return sorted(map(posixpath.basename, children))
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:

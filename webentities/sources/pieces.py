@@ -9,6 +9,7 @@ exactly those of reading the file in one go.
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,11 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from webentities.sources.filesystem import arrow_location, join
-from webentities.sources.warc import DamagedArchive, Headers, next_record_start, read_records
+from webentities.sources.task_folder import OpenFolder, TaskFolder
+from webentities.sources.warc import Cursor, DamagedArchive, next_record_start
 from webentities.sources.workspace import materialise
 
-_BUFFER_BYTES = 4 << 20
 _BATCH_BYTES = 16 << 20
 _BATCH_ROWS = 10_000
 
@@ -38,12 +38,12 @@ _TRIALS = pa.schema(
 class Pieces(NamedTuple):
     """Pieces of the files in a folder, and the number of tasks that should share them."""
 
-    folder: str
+    folder: TaskFolder
     rows: DataFrame
     n_tasks: int
 
     @classmethod
-    def whole(cls, folder: str, files: DataFrame, n_tasks: int) -> "Pieces":
+    def whole(cls, folder: TaskFolder, files: DataFrame, n_tasks: int) -> "Pieces":
         """Each file of a listing as one piece."""
         rows = files.selectExpr("file_path", "0L AS start", "size_bytes", "0L AS first_record_no")
         return cls(folder, rows, n_tasks)
@@ -69,23 +69,24 @@ class Pieces(NamedTuple):
         )
         return Pieces(self.folder, materialise(chained.where("is_reached").drop("is_reached"), "pieces"), n_tasks)
 
-    def flat_map(self, read: Callable[[str, dict], Iterable[dict]], schema: pa.Schema) -> DataFrame:
+    def flat_map(self, read: Callable[[OpenFolder, dict], Iterable[dict]], schema: pa.Schema) -> DataFrame:
         """The rows that ``read(folder, piece)`` gives for each piece, streamed in small batches."""
         folder = self.folder
 
         def read_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pieces = (piece for batch in batches for piece in batch.to_pylist())
-            return in_batches((row for piece in pieces for row in read(folder, piece)), schema)
+            opened, pieces = folder.connect(), (piece for batch in batches for piece in batch.to_pylist())
+            return in_batches((row for piece in pieces for row in read(opened, piece)), schema)
 
         # Ranges give every task equally many pieces, and the hash mixes large ones with small ones.
         dealt = self.rows.repartitionByRange(max(1, self.n_tasks), F.xxhash64("file_path", "start"))
         return dealt.mapInArrow(read_all, from_arrow_schema(schema))
 
 
-def piece_records(folder: str, piece: dict) -> Iterator[tuple[Headers, bytes]]:
-    """Inside a task, the headers and body of each record of a piece; see :func:`read_records`."""
-    with _opened(folder, piece["file_path"]) as file:
-        yield from _records_between(file, piece["start"], piece["start"] + piece["size_bytes"])
+@contextmanager
+def open_piece(folder: OpenFolder, piece: dict) -> Iterator[Cursor]:
+    """Inside a task, a cursor at the start of a piece."""
+    with folder.open(piece["file_path"]) as file:
+        yield Cursor(file, piece["start"], piece["start"] + piece["size_bytes"])
 
 
 def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -93,7 +94,7 @@ def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBat
     pending, size = [], 0
     for row in rows:
         pending.append(row)
-        size += len(row.get("body", b""))
+        size += len(row.get("body") or b"")
         if size >= _BATCH_BYTES or len(pending) >= _BATCH_ROWS:
             yield pa.RecordBatch.from_pylist(pending, schema)
             pending, size = [], 0
@@ -101,10 +102,10 @@ def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_pylist(pending, schema)
 
 
-def _try_range(folder: str, byte_range: dict) -> Iterator[dict]:
+def _try_range(folder: OpenFolder, byte_range: dict) -> Iterator[dict]:
     """The piece that begins within a range of bytes, if any, and whether it reads soundly."""
     first, limit = byte_range["start"], byte_range["start"] + byte_range["size_bytes"]
-    with _opened(folder, byte_range["file_path"]) as file:
+    with folder.open(byte_range["file_path"]) as file:
         file_end = file.size()
         start = next_record_start(file, first, limit) if first else 0
         if start is None:
@@ -118,16 +119,6 @@ def _try_range(folder: str, byte_range: dict) -> Iterator[dict]:
 
 def _count_if_sound(file: pa.NativeFile, start: int, end: int) -> int | None:
     try:
-        return sum(1 for _ in _records_between(file, start, end))
+        return sum(1 for _ in Cursor(file, start, end).records())
     except DamagedArchive:
         return None
-
-
-def _records_between(file: pa.NativeFile, start: int, end: int) -> Iterator[tuple[Headers, bytes]]:
-    size = end - start
-    return read_records(pa.BufferedInputStream(file.get_stream(start, size), min(size + 1, _BUFFER_BYTES)))
-
-
-def _opened(folder: str, file_path: str) -> pa.NativeFile:
-    filesystem, path = arrow_location(join(folder, file_path))
-    return filesystem.open_input_file(path)

@@ -1,28 +1,34 @@
 """Framing of one WARC file (ISO 28500), as a stream: a task holds one record at a time."""
 
+import copy
+import io
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain
-from typing import BinaryIO
+from contextlib import suppress
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_WBITS = 16 + zlib.MAX_WBITS
-_READ_BYTES = 1 << 15
+_READ_BYTES = 1 << 14
+_BUFFER_BYTES = 4 << 20
 _SEARCH_BYTES = 1 << 20
 _RECORD_START = b"WARC/"
 _SEPARATOR = b"\r\n\r\n"
-_LENGTH = re.compile("0*([0-9]{1,10})")
+_LENGTH = re.compile("0*([0-9]{1,18})")
 
 # How a gzip member with deflated data begins, and how a record begins in a plain file.
 _MEMBER_START = re.compile(_GZIP_MAGIC + b"\x08")
 _PLAIN_START = re.compile(_RECORD_START + rb"[0-9]\.[0-9]\r\n")
 _LONGEST_START = len(b"WARC/1.0\r\n")
 
-# The largest value that a Spark or Arrow binary column can hold.
-_MAX_VALUE_BYTES = 2**31 - 16
+# What a Spark or Arrow binary column can hold, less room for the rest of a row and of its batch.
+MAX_VALUE_BYTES = 2**31 - 2**26
+
+# A longer body is only gathered once a look ahead has shown that its declared length is true.
+_TRUSTED_BYTES = 8 << 20
 
 Headers = list[tuple[str, str]]
 
@@ -31,24 +37,169 @@ class DamagedArchive(Exception):
     """The file goes on with something that is not a complete record."""
 
 
-def read_records(stream: BinaryIO) -> Iterator[tuple[Headers, bytes]]:
-    """Yield the headers and body of each record of a plain or gzip-compressed archive.
+class Record(NamedTuple):
+    """A record's ``head`` as written, up to its empty line, and its parsed headers and body.
+
+    The ``body`` is None if no column could hold it; ``outsize`` is then a cursor at its start.
+    """
+
+    head: bytes
+    headers: Headers
+    body: bytes | None
+    body_bytes: int
+    outsize: "Cursor | None"
+
+    @property
+    def n_bytes(self) -> int:
+        """Its length, with its two final line ends."""
+        return len(self.head) + self.body_bytes + len(_SEPARATOR)
+
+    def body_chunks(self) -> Iterator[bytes]:
+        """Its body, however long. The file must still be open."""
+        return self.outsize.fork().chunks(self.body_bytes) if self.outsize else iter([self.body])
 
-    Raises :class:`DamagedArchive` after the last sound record if anything else follows. Errors
-    of the storage itself pass through, so that Spark retries the task.
+    def chunks(self) -> Iterator[bytes]:
+        """All its bytes."""
+        yield self.head
+        yield from self.body_chunks()
+        yield _SEPARATOR
+
+
+class Cursor:
+    """A place in the plain bytes of a plain or gzip-compressed archive, or of a range of one.
+
+    Methods raise :class:`DamagedArchive` where the data ends or breaks too early. Errors of the
+    storage itself pass through, so that Spark retries the task.
     """
-    window = _Window(_plain_chunks(stream))
-    while window.fill(1):
-        if window.take(len(_RECORD_START)) != _RECORD_START:
+
+    def __init__(self, file: BinaryIO, start: int = 0, end: int | None = None):
+        self._file, self._offset, self._end = file, start, file.seek(0, io.SEEK_END) if end is None else end
+        self._stored = memoryview(b"")
+        self._is_gzip = self._next_stored()[: len(_GZIP_MAGIC)] == _GZIP_MAGIC
+        self._member, self._member_start, self._member_end, self._damage = None, start, None, None
+        # The plain bytes at hand, which are all of one member, and those of that member before them.
+        self._plain, self._at, self._n_before = b"", 0, 0
+
+    def records(self) -> Iterator[Record]:
+        """All records from here on. After the last sound one, raises if anything else follows."""
+        while self.has_more():
+            yield self.next_record()
+
+    def next_record(self) -> Record:
+        """The record that starts here."""
+        if self._take(len(_RECORD_START)) != _RECORD_START:
             raise DamagedArchive("no record starts here")
-        headers = _parse_headers(window.take_until(_SEPARATOR))
-        length = _LENGTH.fullmatch(dict(headers).get("Content-Length", ""))
-        if length is None:
+        head = _RECORD_START + self._take(self._head_length())
+        headers = _parse_headers(head)
+        declared = _LENGTH.fullmatch(dict(headers).get("Content-Length", ""))
+        if declared is None:
             raise DamagedArchive("record has no usable Content-Length")
-        body = window.take(int(length[1]))
-        if window.take(len(_SEPARATOR)) != _SEPARATOR:
+
+        length = int(declared[1])
+        if length <= _TRUSTED_BYTES:
+            body_start, body = None, self._take(length)
+        else:
+            body_start, body = self.fork(), None
+            self.skip(length)
+        if self._take(len(_SEPARATOR)) != _SEPARATOR:
             raise DamagedArchive("record doesn't end where its length says")
-        yield headers, body
+        if body_start and length <= MAX_VALUE_BYTES:
+            body_start, body = None, body_start._take(length)
+        return Record(head, headers, body, length, body_start)
+
+    def has_more(self) -> bool:
+        """Whether there is another plain byte."""
+        while self._at == len(self._plain):
+            if self._damage:
+                raise DamagedArchive(self._damage)
+            if not self._next_stored():
+                return False
+            self._advance()
+        return True
+
+    def entry_point(self) -> tuple[int, int]:
+        """For the next byte: the last offset in the file from which it can be read, and the plain bytes to skip."""
+        self.has_more()
+        n_passed = self._n_before + self._at
+        return (self._member_start, n_passed) if self._is_gzip else (self._member_start + n_passed, 0)
+
+    def exit_point(self) -> int:
+        """The offset in the file behind the last byte read, or behind its member. A broken one reaches to the end."""
+        if not self._is_gzip:
+            return self._member_start + self._n_before + self._at
+        if self._member_end is None:
+            ahead = self if self._member.eof else self.fork()
+            while not (ahead._member.eof or ahead._damage):
+                ahead._advance()
+            self._member_end = self._end if ahead._damage else ahead._offset
+        return self._member_end
+
+    def fork(self) -> "Cursor":
+        """A second cursor at the same place."""
+        twin = copy.copy(self)
+        if self._member and not self._member.eof:
+            twin._member = self._member.copy()
+        return twin
+
+    def chunks(self, size: int) -> Iterator[bytes]:
+        """The next ``size`` bytes, in pieces of bounded length."""
+        while size:
+            if not self.has_more():
+                raise DamagedArchive("file ends inside a record")
+            chunk = self._plain[self._at : self._at + size]
+            self._at, size = self._at + len(chunk), size - len(chunk)
+            yield chunk
+
+    def skip(self, size: int) -> None:
+        """Pass over ``size`` bytes without keeping them."""
+        for _ in self.chunks(size):
+            pass
+
+    def _take(self, size: int) -> bytes:
+        return b"".join(self.chunks(size))
+
+    def _head_length(self) -> int:
+        """The number of bytes up to the end of the next empty line."""
+        found = self._plain.find(_SEPARATOR, self._at)
+        if found >= 0:
+            return found + len(_SEPARATOR) - self._at
+        n_passed, tail = 0, b""
+        for chunk in self.fork().chunks(MAX_VALUE_BYTES):
+            searched = tail + chunk
+            if (found := searched.find(_SEPARATOR)) >= 0:
+                return n_passed - len(tail) + found + len(_SEPARATOR)
+            n_passed, tail = n_passed + len(chunk), searched[1 - len(_SEPARATOR) :]
+        raise DamagedArchive("record header doesn't end")
+
+    def _next_stored(self) -> memoryview:
+        if not self._stored and self._offset < self._end:
+            self._file.seek(self._offset)
+            self._stored = memoryview(self._file.read(min(_BUFFER_BYTES, self._end - self._offset)))
+        return self._stored[:_READ_BYTES]
+
+    def _advance(self) -> None:
+        """Replace the plain bytes at hand by those of the next stored ones."""
+        stored = self._next_stored()
+        self._n_before, self._at = self._n_before + len(self._plain), 0
+        self._plain = self._inflate(stored) if self._is_gzip else bytes(stored)
+        n_used = len(stored) - (len(self._member.unused_data) if self._is_gzip else 0)
+        self._stored, self._offset = self._stored[n_used:], self._offset + n_used
+        if self._is_gzip and not (self._damage or self._member.eof or self._next_stored()):
+            self._damage = "gzip data is cut off"
+
+    def _inflate(self, stored: memoryview) -> bytes:
+        if self._member is None or self._member.eof:
+            self._member, self._n_before = zlib.decompressobj(_GZIP_WBITS), 0
+            self._member_start, self._member_end = self._offset, None
+        before = self._member.copy()
+        with suppress(zlib.error):
+            return self._member.decompress(stored)
+        # zlib discards all output of a call that fails, so the bad chunk is fed again byte by byte.
+        self._member, self._damage, sound = before.copy(), "corrupt gzip data", bytearray()
+        with suppress(zlib.error):
+            for at in range(len(stored)):
+                sound += before.decompress(stored[at : at + 1])
+        return bytes(sound)
 
 
 def next_record_start(file: pa.NativeFile, first: int, limit: int) -> int | None:
@@ -76,76 +227,7 @@ def _inflates_to_record(data: bytes) -> bool:
 
 def _parse_headers(head: bytes) -> Headers:
     try:
-        lines = [line.decode().split(":", 1) for line in head.split(b"\r\n")[1:]]
+        lines = [line.decode().split(":", 1) for line in head.split(b"\r\n")[1:-2]]
         return [(name.strip(" \t"), value.strip(" \t")) for name, value in lines]
     except ValueError as error:
         raise DamagedArchive("malformed record header") from error
-
-
-class _Window:
-    """The unread bytes at the front of a stream of chunks."""
-
-    def __init__(self, chunks: Iterator[bytes]):
-        self._chunks = chunks
-        self._bytes = bytearray()
-
-    def fill(self, size: int) -> bool:
-        """Read on until ``size`` bytes are at hand; false if the stream ends first."""
-        while len(self._bytes) < size:
-            chunk = next(self._chunks, None)
-            if chunk is None:
-                return False
-            self._bytes += chunk
-        return True
-
-    def take(self, size: int) -> bytes:
-        self._require(size)
-        taken = bytes(memoryview(self._bytes)[:size])
-        del self._bytes[:size]
-        return taken
-
-    def take_until(self, separator: bytes) -> bytes:
-        searched = 0
-        while (end := self._bytes.find(separator, searched)) < 0:
-            searched = max(0, len(self._bytes) - len(separator))
-            self._require(len(self._bytes) + 1)
-        return self.take(end + len(separator))[:end]
-
-    def _require(self, size: int) -> None:
-        if size > _MAX_VALUE_BYTES:
-            raise DamagedArchive("record is longer than a column value can be")
-        if not self.fill(size):
-            raise DamagedArchive("file ends inside a record")
-
-
-def _plain_chunks(stream: BinaryIO) -> Iterator[bytes]:
-    start = stream.read(len(_GZIP_MAGIC))
-    chunks = chain([start], iter(lambda: stream.read(_READ_BYTES), b""))
-    return _inflate_members(chunks) if start == _GZIP_MAGIC else chunks
-
-
-def _inflate_members(chunks: Iterator[bytes]) -> Iterator[bytes]:
-    member = None
-    for chunk in chunks:
-        while chunk:
-            member = member or zlib.decompressobj(_GZIP_WBITS)
-            before = member.copy()
-            try:
-                yield member.decompress(chunk)
-            except zlib.error as error:
-                yield from _inflate_up_to_damage(before, chunk)
-                raise DamagedArchive("corrupt gzip data") from error
-            chunk = member.unused_data
-            if member.eof:
-                member = None
-    if member is not None:
-        raise DamagedArchive("gzip data is cut off")
-
-
-def _inflate_up_to_damage(member, chunk: bytes) -> Iterator[bytes]:
-    """zlib discards all output of a call that fails, so feed the bad chunk byte by byte."""
-    try:
-        for at in range(len(chunk)):
-            yield member.decompress(chunk[at : at + 1])
-    except zlib.error:
-        return

@@ -16,9 +16,10 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from webentities.sources.archives import INPUT_PREFIX, RECORDS, TASK_BYTES, record_rows
-from webentities.sources.filesystem import folder_listing, is_url
+from webentities.sources.archives import INPUT_PREFIX, RECORDS, TASK_BYTES, UPLOAD_SUFFIX, record_rows
+from webentities.sources.filesystem import is_url
 from webentities.sources.pieces import in_batches
+from webentities.sources.task_folder import TaskFolder
 
 
 class WarcDataSource(DataSource):
@@ -29,8 +30,10 @@ class WarcDataSource(DataSource):
         recursiveFileLookup: Whether to look into subfolders, by default not.
         recordType: The one type of record to read, by default all.
         minPartitions: Over how many tasks to share a small folder, by default 8.
+        fs.*, dfs.*: Hadoop's settings for the storage, such as ``TaskFolder.of(spark, path).settings``.
 
-    A schema of only some of the columns keeps the others from leaving the reader.
+    A schema of only some of the columns keeps the others from leaving the reader. The record type is an
+    option and no pushed filter, because Spark 4.1 keeps such a filter for later queries on the same DataFrame.
     """
 
     @classmethod
@@ -47,22 +50,24 @@ class WarcDataSource(DataSource):
 class _WarcReader(DataSourceReader):
     def __init__(self, options: Mapping[str, str], schema: pa.Schema):
         path = options["path"]
-        self._folder = path if is_url(path) else f"file:{posixpath.abspath(path)}"
+        self._folder = TaskFolder(path if is_url(path) else f"file:{posixpath.abspath(path)}", dict(options))
         self._options = options
         self._schema = schema
 
     def partitions(self) -> list[InputPartition]:
         """Deal the files out in turn, largest first, so that all tasks get about equally many bytes."""
         recursive = self._options.get("recursiveFileLookup", "false").lower() == "true"
-        pattern = self._options.get("pathGlobFilter", f"{INPUT_PREFIX}*")
-        listing = folder_listing(self._folder, recursive).sort_by([("size_bytes", "descending")]).to_pylist()
-        files = [file for file in listing if fnmatchcase(posixpath.basename(file["file_path"]), pattern)]
+        listing = self._folder.connect().listing(recursive).sort_by([("size_bytes", "descending")])
+        files = [file for file in listing.to_pylist() if self._is_chosen(file["file_path"])]
         by_size = sum(file["size_bytes"] for file in files) // TASK_BYTES
         n_tasks = max(1, min(len(files), max(by_size, int(self._options.get("minPartitions", 8)))))
         return [InputPartition(files[no::n_tasks]) for no in range(n_tasks)]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        record_type = self._options.get("recordType")
+        folder, record_type = self._folder.connect(), self._options.get("recordType")
         pieces = (file | {"start": 0, "first_record_no": 0} for file in partition.value)
-        rows = (row for piece in pieces for row in record_rows(self._folder, piece, record_type))
-        return in_batches(rows, self._schema)
+        return in_batches((row for piece in pieces for row in record_rows(folder, piece, record_type)), self._schema)
+
+    def _is_chosen(self, file_path: str) -> bool:
+        is_named = fnmatchcase(posixpath.basename(file_path), self._options.get("pathGlobFilter", f"{INPUT_PREFIX}*"))
+        return is_named and not file_path.endswith(UPLOAD_SUFFIX)

@@ -1,13 +1,16 @@
 """HTTP parsing, page decoding, rejects and hosts."""
 
+import gzip
 import hashlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.odd_tables import write_table
 from tests.support import assert_matches_sql, assert_same_rows, html_response, rows_of, table_rows
+from webentities.functions import charsets
 from webentities.functions.urls import url_host
 from webentities.operators.pages import responses
 from webentities.plans import records, tagging_sql
@@ -136,3 +139,26 @@ def test_a_payload_in_a_great_many_chunks_is_read_whole(spark):
     rows = [chunked(n_chunks, "0\r\n") for n_chunks in sizes] + [chunked(256, "0"), chunked(256, "")]
     pages = responses.html_pages(spark.createDataFrame(rows, RECORD_SCHEMA))
     assert_same_rows(pages.select("html"), [("x" * size,) for size in sizes])
+
+
+def test_highly_compressed_pages_come_whole_in_batches_of_bounded_bytes():
+    pages = pa.array([gzip.compress(bytes([no]) * (3 << 20)) if no % 5 else None for no in range(40)])
+    batches = list(charsets.inflate_batches(iter([pages])))
+    assert max(batch.nbytes for batch in batches) < 12 << 20
+    found = [page and (len(page["data"]), page["data"][-1]) for batch in batches for page in batch.to_pylist()]
+    assert found == [(3 << 20, no) if no % 5 else None for no in range(40)]
+
+
+def test_a_page_that_no_column_holds_is_quarantined_and_not_cut(spark, monkeypatch):
+    # Made-up pages; the last one is corrupted on purpose.
+    monkeypatch.setattr(charsets, "MAX_PAGE_BYTES", 5 << 20)
+    payloads = [gzip.compress(b"x" * size) for size in [5 << 20] * 4 + [6 << 20]] + [gzip.compress(b"x")[:-9]]
+    bodies = (html_response(payload, extra="Content-Encoding: gzip\r\n") for payload in payloads)
+    records = spark.createDataFrame(
+        [(no, "response", "//a", body) for no, body in enumerate(bodies)],
+        "no int, record_type string, target_uri string, body binary",
+    )
+    pages = responses.with_declared_html(responses.page_records(records)).selectExpr("no", "length(html)")
+    assert_same_rows(pages, enumerate([5 << 20] * 4 + [None] * 2))
+    rejects = responses.rejects(records, declared_encodings=True)
+    assert_same_rows(rejects.select("no", "reason"), [(4, "too_large"), (5, "bad_compression")])

@@ -51,9 +51,13 @@ def triage(records: DataFrame) -> DataFrame:
     return _triaged(records.where(record_type.isNull() | (record_type == RESPONSE)))
 
 
-def rejects(records: DataFrame) -> DataFrame:
-    """The records that are dropped on the way to a page, unchanged, with the ``reason``."""
-    rejected = triage(records).where(F.col("reject_reason").isNotNull())
+def rejects(records: DataFrame, declared_encodings: bool = False) -> DataFrame:
+    """The records that are dropped on the way to a page, unchanged, with the ``reason``.
+
+    With ``declared_encodings`` these include the pages that don't inflate, or to more than a column holds.
+    """
+    triaged = _with_inflated_payload(triage(records)) if declared_encodings else triage(records)
+    rejected = triaged.where(F.col("reject_reason").isNotNull())
     return rejected.select(*records.columns, F.col("reject_reason").alias("reason"))
 
 
@@ -71,13 +75,12 @@ def with_html(triaged: DataFrame) -> DataFrame:
 def with_declared_html(triaged: DataFrame) -> DataFrame:
     """Like :func:`with_html`, but inflated and decoded as each page declares.
 
-    Also adds ``charset``. It and ``html`` are null for a page that doesn't inflate.
+    Also adds ``charset``. It and ``html`` are null for a page that doesn't inflate, which gets a ``reject_reason``.
     """
-    data, encoding = F.col("payload"), http.first_header(F.col("http_headers"), "Content-Encoding")
-    inflated = triaged.withColumn("payload", charsets.uncompressed(_unless_rejected(data), encoding))
+    data = F.col("payload")
     charset = F.when(data.isNotNull(), charsets.declared_charset(data, F.col("content_type")))
     html = charsets.decode_as(charsets.without_byte_order_mark(data), F.col("charset"))
-    return inflated.withColumn("charset", charset).withColumn("html", html)
+    return _with_inflated_payload(triaged).withColumn("charset", charset).withColumn("html", html)
 
 
 def html_pages(records: DataFrame) -> DataFrame:
@@ -103,7 +106,7 @@ def fetch_profile(records: DataFrame) -> DataFrame:
 def content_profile(records: DataFrame) -> DataFrame:
     """The records, their bytes and the pages among them, per ``record_type`` and a response's ``media_type``."""
     is_response = F.col("record_type").eqNullSafe(RESPONSE)
-    media_type = F.regexp_substr("content_type", F.lit(r"\A[^; \t]+"))
+    media_type = F.lower(F.regexp_substr("content_type", F.lit(r"\A[^; \t]+")))
     kinds = _triaged(records).groupBy("record_type", F.when(is_response, media_type).alias("media_type"))
     return kinds.agg(
         F.count("*").alias("n_records"),
@@ -117,6 +120,16 @@ def _triaged(records: DataFrame) -> DataFrame:
     return parsed.withColumn("reject_reason", _reject_reason())
 
 
+def _with_inflated_payload(triaged: DataFrame) -> DataFrame:
+    data, plain = _unless_rejected(F.col("payload")), F.col("inflated")
+    encoding = http.first_header(F.col("http_headers"), "Content-Encoding")
+    outcome = {
+        "payload": F.when(plain.isNull(), data).otherwise(plain["data"]),
+        "reject_reason": F.coalesce("reject_reason", plain["problem"]),
+    }
+    return triaged.withColumn("inflated", once(charsets.inflated(data, encoding))).withColumns(outcome).drop("inflated")
+
+
 def _unless_rejected(value: Column) -> Column:
     return F.when(F.col("reject_reason").isNull(), value)
 

@@ -32,6 +32,8 @@ _COLUMNS = {
     "html_pages": "page_id url fetched_at html",
     "pages": "page_id url html",
     "page_texts": "text_id url fetched_at text",
+    "news_texts": "text_id url fetched_at text",
+    "text_rules": "kind entry replacement",
     "documents": "doc_id text source",
     "labeled_tokens": "doc_id subset sent_no tok_no word answer",
     "entity_mentions": "capture_id host fetched_at loaded_at sent_no tok_no token label",
@@ -84,6 +86,13 @@ _CONTENTS = [
     *(b"3\r\nabcd\r\n0\r\n\r\n", b"3\r\nab\r\n0\r\n\r\n", b"3\nabc\n0\n\n", b"3\r\nabc\r\n", b"f" * 20 + b"\r\n0\r\n"),
     *(gzip.compress("<p>Zoé".encode(), mtime=0), gzip.compress(b"cut off", mtime=0)[:-9], gzip.compress(b"", mtime=0)),
 ]
+_NEWS = ['"Lovell said grey," in May.', "“Lovel said gray,” in May.", "St. The a.m. The ... said [x]. O’Neill"]
+_TEXT_RULES = [
+    *(("title", "St.", None), ("abbreviation", "St.", None), ("abbreviation", "...", None), ("opener", "The", None)),
+    *(("abbreviation", "a.", None), ("abbreviation", "a.m.", None), ("abbreviation", "[x].", None)),
+    *(("spelling", "Lovell", "Lovel"), ("spelling", "O'Neill", "O'Neil"), ("spelling", "O'Neil", "ONeil")),
+    *(("spelling", "grey", None), ("spelling", "grey", "gray"), ("spelling", "grey", "gris"), ("spelling", "in", None)),
+]
 _STATUS_LINES = [*[b"HTTP/1.1 200 OK"] * 9, b"HTTP/1.0 404", b"HTTP/1.1 301  Moved \xe9\r", b"HTTP/1.1 20 OK", b""]
 _REQUEST_LINES = [b"GET /a%20b HTTP/1.1", b"POST / HTTP/1.0", b"PUT /\xe9\t HTTP/1.1", b"get / HTTP/1.1", b"GET /"]
 
@@ -115,6 +124,8 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
         "html_pages": [(no, dice.choice(URLS), None, html) for no, html in enumerate(pages)],
         "pages": [(no, dice.choice(URLS), html) for no, html in enumerate(pages[:40])],
         "page_texts": [(no, dice.choice(URLS), None, text) for no, text in enumerate(texts)],
+        "news_texts": [(no, dice.choice(URLS), None, text) for no, text in enumerate(_NEWS + texts[:20])],
+        "text_rules": _TEXT_RULES * 2,
         "documents": [(no, text, dice.choice(HOSTS)) for no, text in enumerate(texts)],
         "labeled_tokens": _labeled_tokens(dice),
         "entity_mentions": _mentions(dice, hosts, entities),

@@ -1,11 +1,12 @@
 """Tokenisers, the sequence tagger, and its training and evaluation."""
 
-import gzip
+import json
 import math
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
 from itertools import groupby, pairwise, product
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -15,6 +16,8 @@ from tests import brute_force
 from tests.brute_force import LABELS, ChainModel
 from tests.odd_tables import WORDS
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, table_rows
+from webentities.operators.reading import Reading
+from webentities.operators.tagging.features import CONTEXT_TEMPLATES, RICH_TEMPLATES, Template
 from webentities.operators.tagging.neighbours import with_neighbours
 from webentities.operators.tagging.rules import function_tagger, pattern_tagger
 from webentities.operators.tagging.scores import label_words
@@ -66,6 +69,24 @@ def test_a_model_too_large_to_broadcast_gives_the_same_labels(spark, odd_dir):
     assert_same_rows(tagger(sentences), labelled_texts(odd_dir))
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [1, 100])
+def test_both_ways_of_tagging_know_new_letters_and_far_neighbours(spark, max_broadcast_rows):
+    weights = [("bias", "O", 1), ("shape=X", "PERSON", 5), ("far=on", "DATE", 5)]
+    tagger = SequenceTagger(
+        spark.createDataFrame(weights, "feature string, label string, weight int"),
+        templates=[Template("shape", 0, "shape"), Template("far", -2, "word")],
+        max_broadcast_rows=max_broadcast_rows,
+    )
+    sentences = spark.createDataFrame([(["\ua7c0", "on", "a", "day", "on"],), (["b", "c"],)], "tokens array<string>")
+    assert_same_rows(tagger(sentences).where("label != 'O'"), [(0, "\ua7c0", "PERSON"), (3, "day", "DATE")])
+
+
+@pytest.mark.parametrize("fields", [("far", -6, "word"), ("odd", 0, "unknown")])
+def test_a_template_that_no_tagger_could_use_is_refused(fields):
+    with pytest.raises(ValueError):
+        Template(*fields)
+
+
 def test_confidence(spark, data_dir):
     model, expected = ChainModel(table_rows(data_dir, "tagger_weights")), []
     for text in table_rows(data_dir, "page_texts"):
@@ -222,6 +243,67 @@ def test_a_sentence_longer_than_a_shard_is_learned_to_its_end(spark):
     assert tagger.weights.where("feature LIKE 'word=%'").count() == 2 * 100
 
 
+def test_neighbours_and_the_previous_label_survive_the_border_of_a_shard(spark):
+    words = spark.range(104).selectExpr(
+        "0L AS doc_id", "0 AS sent_no", "int(id) AS tok_no", "concat('w', id) word", "if(id < 100, 'O', 'DATE') answer"
+    )
+    tagger = train_tagger(words.where("tok_no IN (99, 100)"), None, TrainingSettings(shard_tokens=100, min_weight=0))
+    weights = {(feature, label): weight for feature, label, weight in tagger.weights.collect()}
+    assert min(weights["prev=w99", "DATE"], weights["next=w100", "O"], weights["from=O", "DATE"]) > 0
+
+
+def test_five_words_of_context_do_not_lower_the_held_out_score(spark, larger_dir):
+    words, clusters = (load(spark, larger_dir, name) for name in ("labeled_tokens", "word_clusters"))
+
+    def score(templates):
+        tagger = train_tagger(words.where("subset = 'train'"), clusters, TrainingSettings(templates))
+        return f1_score(rows_of(label_words(words.where("subset = 'devtest'"), tagger).select("answer", "label")))
+
+    assert score(CONTEXT_TEMPLATES) >= score(RICH_TEMPLATES)
+
+
+def test_a_cue_five_words_away_is_learned(spark):
+    rows = [
+        (no, 0, tok_no, word, label if tok_no == 5 else "O")
+        for no, (cue, label) in enumerate([("visit", "LOCATION"), ("greet", "PERSON")] * 40)
+        for tok_no, word in enumerate([cue, *"abcd", "Jordan"])
+    ]
+    words = spark.createDataFrame(rows, "doc_id bigint, sent_no int, tok_no int, word string, answer string")
+    tagger = train_tagger(words, None, TrainingSettings(CONTEXT_TEMPLATES))
+    assert label_words(words, tagger).where("label != answer").isEmpty()
+
+
+def test_raw_text_is_tagged_much_as_the_stored_model_would(spark, larger_dir):
+    rows = rows_of(training.train_and_tag_texts(spark, larger_dir))
+    model = ChainModel(table_rows(larger_dir, "tagger_weights"))
+    assert_same_rows(tagging.treebank_tokens(spark, larger_dir).drop("original"), [row[:5] for row in rows])
+    respelled = {rule["entry"]: rule["replacement"] for rule in table_rows(larger_dir, "text_rules")}
+    trained = [row["word"] for row in table_rows(larger_dir, "labeled_tokens") if row["subset"] == "train"]
+    known, pairs = {respelled.get(word) or word for word in trained}, defaultdict(list)
+    for (source, *_), sentence in groupby(sorted(rows), lambda row: row[:3]):
+        tokens, labels = zip(*(row[4:] for row in sentence))
+        for token, *pair in zip(tokens, model.best_labels(tokens), labels):
+            pairs[source].append(pair)
+            pairs[source, token in known].append(pair)
+    assert f1_score(pairs["page_texts"]) >= 0.8 and f1_score(pairs["news_texts"]) >= 0.65
+    assert f1_score(pairs["page_texts", False]) >= 0.6
+
+
+def test_a_saved_tagger_brings_its_tokeniser_and_spellings(spark, odd_dir, tmp_path):
+    rows = training.train_and_tag_texts(spark, odd_dir, str(tmp_path)).where("source = 'news_texts' AND text_id < 3")
+    british, american, dotted = ([row[2:] for row in rows] for _, rows in groupby(sorted(rows_of(rows)), itemgetter(1)))
+    assert british == american
+    assert [row[2] for row in british] == "`` Lovel said gray , '' in May .".split()
+    assert [row[::2] for row in dotted] == [
+        *((0, token) for token in ("St.", "The", "a.m.")),
+        *((1, token) for token in ("The", "...", "said", "[x].", "O'Neil")),
+    ]
+    tagger = load_tagger(spark, str(tmp_path / "tagger"))
+    assert json.loads((tmp_path / "tagger/tagger.json").read_text())["tokeniser"] == "treebank"
+    assert {row.feature for row in tagger.weights.where("feature LIKE 'word=O%Neil'").collect()} == {"word=ONeil"}
+    assert Reading().labelled_tokens(as_texts(spark, "St. The"), tagger).count() == 2
+
+
 def test_training_copes_with_odd_rows(spark, odd_dir):
     labels = [row.label for row in training.tagger_training(spark, odd_dir).collect()]
     assert len(labels) == sum(row["subset"] == "devtest" for row in table_rows(odd_dir, "labeled_tokens"))
@@ -276,6 +358,9 @@ def test_a_users_model_must_label_every_token(spark):
         ("Labour organised four colourful centres", ["Labor organized four colorful centers"]),
         ("AT&T paid $1,200.50 -- a 3rd", ["AT&T paid $ 1,200.50 -- a 3rd"]),
         ("See http://a.example/x?y=1, or ask jo@b.example.", ["See http://a.example/x?y=1 , or ask jo@b.example ."]),
+        ("He joined Acme Inc. The firm grew.", ["He joined Acme Inc.", "The firm grew ."]),
+        ('Ask "Acme Inc." "It is J. A. Ode."', ["Ask `` Acme Inc. ''", "`` It is J. A. Ode . ''"]),
+        ("It is No. 5. No. Mr. The said so.", ["It is No. 5 .", "No .", "Mr. The said so ."]),
         ("Wait... what?! No\n\n next", ["Wait ... what ?!", "No", "next"]),
     ],
 )
@@ -285,36 +370,10 @@ def test_treebank_examples(spark, text, sentences):
 
 def test_treebank_originals_spell_the_whole_text(spark, data_dir):
     spelled = defaultdict(str)
-    for text_id, _, _, token, original in sorted(rows_of(tagging.treebank_tokens(spark, data_dir))):
+    for source, text_id, _, _, token, original in sorted(rows_of(tagging.treebank_tokens(spark, data_dir))):
         assert token
-        spelled[text_id] += original
-    for text in table_rows(data_dir, "page_texts"):
-        assert spelled[text["text_id"]] == "".join(c for c in text["text"] or "" if c not in brute_force.SPACES)
-
-
-def test_pretrained_model_reads_treebank_tokens(spark, data_dir):
-    model, sentences = ChainModel(table_rows(data_dir, "tagger_weights")), defaultdict(list)
-    hosts = {text["text_id"]: brute_force.url_host(text["url"]) for text in table_rows(data_dir, "page_texts")}
-    for row in sorted(rows_of(tagging.treebank_tokens(spark, data_dir))):
-        sentences[row[:2]].append(row)
-    expected = [
-        (*row[:3], hosts[row[0]], row[4], label)
-        for rows in sentences.values()
-        for row, label in zip(rows, model.best_labels([row[3] for row in rows]))
-        if label != "O"
-    ]
-    assert_same_rows(tagging.pretrained_model_mentions(spark, data_dir), expected)
-
-
-def test_a_crfsuite_dump_tags_like_the_same_weights_in_a_table(spark, odd_dir, tmp_path):
-    lines = ["FILEHEADER = {", "  magic: lCRF", "}", "ATTRIBUTES = {", "      0: (0) a --> B: 1.0", "}"]
-    for row in table_rows(odd_dir, "tagger_weights"):
-        source = row["feature"].removeprefix("from=")
-        lines.append(f"  ({source != row['feature']:d}) {source} --> {row['label']}: {row['weight'] / 1000:f}")
-    (tmp_path / "model.txt.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
-    imported = tagging.pretrained_model_mentions(spark, odd_dir, str(tmp_path / "model.txt.gz"))
-    assert_same_rows(imported, rows_of(tagging.pretrained_model_mentions(spark, odd_dir)))
-
-    (tmp_path / "other.txt").write_text("not a model")
-    with pytest.raises(ValueError, match="no CRFsuite dump"):
-        tagging.pretrained_model_mentions(spark, odd_dir, str(tmp_path / "other.txt"))
+        spelled[source, text_id] += original
+    for source in ("page_texts", "news_texts"):
+        for text in table_rows(data_dir, source):
+            visible = "".join(c for c in text["text"] or "" if c not in brute_force.SPACES)
+            assert spelled[source, text["text_id"]] == visible

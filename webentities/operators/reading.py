@@ -11,7 +11,7 @@ from webentities.operators.pages.content import main_text
 from webentities.operators.pages.responses import with_declared_html, with_html
 from webentities.operators.tagging.sequence import SequenceTagger
 from webentities.operators.tagging.tokens import split_sentences, token_rows
-from webentities.operators.tagging.treebank import split_treebank_sentences
+from webentities.operators.tagging.treebank import TextRules, split_treebank_sentences
 
 
 @dataclass(frozen=True)
@@ -21,7 +21,8 @@ class Reading:
     Attributes:
         declared_encodings: Inflate and decode each page as it declares, not by its Content-Type alone.
         article_only: Keep the one article of a page, without teasers and comments.
-        treebank_tokens: Show the tagger Penn Treebank tokens. Results keep each token as written.
+        treebank_tokens: Show the tagger Penn Treebank tokens even if it doesn't ask for them itself.
+            Results keep each token as written.
     """
 
     declared_encodings: bool = False
@@ -36,9 +37,10 @@ class Reading:
 
     def labelled_tokens(self, texts: DataFrame, tagger: SequenceTagger) -> DataFrame:
         """Replace ``text`` by one row per token, with ``sent_no``, ``tok_no``, ``token`` and ``label``."""
-        if not self.treebank_tokens:
+        if not (self.treebank_tokens or tagger.treebank):
             return tagger(split_sentences(texts))
-        as_written = tagger.with_labels(split_treebank_sentences(texts)).withColumn("tokens", F.col("originals"))
+        sentences = split_treebank_sentences(texts, tagger.treebank or TextRules())
+        as_written = tagger.with_labels(sentences).withColumn("tokens", F.col("originals"))
         return token_rows(as_written, label=F.col("labels")).drop("labels", "originals")
 
 

@@ -18,8 +18,8 @@ class Chains:
     def __init__(self, lengths: np.ndarray):
         sentence = np.repeat(np.arange(len(lengths)), lengths)
         position = np.arange(len(sentence)) - (np.cumsum(lengths) - lengths)[sentence]
-        self.is_first = position == 0
-        self.is_last = position == lengths[sentence] - 1
+        self.n_before, self.n_after = position, lengths[sentence] - 1 - position
+        self.is_first, self.is_last = self.n_before == 0, self.n_after == 0
 
         widths = np.bincount(position, minlength=1)
         starts = np.cumsum(widths) - widths

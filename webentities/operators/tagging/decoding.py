@@ -1,10 +1,9 @@
 """Labelling one Arrow batch of sentences, inside a task.
 
 Every feature depends on one word alone, so weights are summed per distinct word rather than per
-token. A word gets three rows of scores: for the token after it, for itself and for the one before.
+token. A word gets one row of scores for each offset at which the templates look at it.
 """
 
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -16,14 +15,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from webentities.functions.tokens import SHAPE_CLASSES
 from webentities.operators.tagging.chains import Chains
-from webentities.operators.tagging.features import UNKNOWN_CLUSTER, Template
+from webentities.operators.tagging.features import UNKNOWN_CLUSTER, Template, lexicon_forms
 
 WEIGHT_SCALE = 1000
-OFFSETS = (-1, 0, +1)
-
-_RUN = re.compile(r"(.)\1+", re.DOTALL)
 
 Scorer = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 """From the flat values of a batch to scores by offset, word and label, and each token's word number."""
@@ -54,6 +49,7 @@ class Decoder:
     """What a task needs to label its sentences."""
 
     labels: Sequence[str]
+    offsets: Sequence[int]
     score: Scorer
     bias: np.ndarray
     transitions: np.ndarray
@@ -70,68 +66,63 @@ class Decoder:
     def _decode(self, batch: pa.Array, confidences: bool) -> pa.Array:
         lengths = batch.value_lengths().fill_null(0).to_numpy()
         chains = Chains(lengths)
-        scores = _token_scores(chains, *self.score(batch.flatten())) + self.bias
+        scores = _token_scores(chains, self.offsets, *self.score(batch.flatten())) + self.bias
         best = chains.best_labels(scores, self.transitions)
         fields = {"labels": pa.array(self.labels).take(best)}
         if confidences:
             marginals = chains.marginals(scores / WEIGHT_SCALE, self.transitions / WEIGHT_SCALE)
-            fields["confidences"] = pa.array(marginals[np.arange(len(best)), best])
+            reported_alike = np.equal.outer(self.labels, self.labels)[best]
+            fields["confidences"] = pa.array((marginals * reported_alike).sum(axis=1))
         offsets = pa.array(np.append(0, np.cumsum(lengths)), pa.int32())
         lists = [pa.ListArray.from_arrays(offsets, values) for values in fields.values()]
         return pa.StructArray.from_arrays(lists, list(fields))
 
 
+def offsets_of(templates: Sequence[Template]) -> list[int]:
+    """The offsets that templates look at, in order."""
+    return sorted({template.offset for template in templates})
+
+
 def broadcast_scorer(model: Broadcast, templates: Sequence[Template]) -> Scorer:
     """Score tokens by a broadcast of the two parts of a :class:`WeightTable` and the lexicon, if any."""
 
     def score(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         names, matrix, lexicon = model.value
         words = tokens.dictionary_encode()
-        totals = np.zeros((len(OFFSETS), len(words.dictionary), matrix.shape[1]))
-        views = {(template.view, template.size) for template in templates}
-        values = {view: _view_of_words(words.dictionary, *view, lexicon) for view in views}
-        named = [pc.binary_join_element_wise(name, values[view, size], "=") for name, _, view, size in templates]
+        offsets, sources = offsets_of(templates), {"word": words.dictionary}
+        if any(template.view == "cluster" for template in templates):
+            sources["cluster_no"] = _cluster_nos(words.dictionary, lexicon)
+        totals = np.zeros((len(offsets), len(words.dictionary), matrix.shape[1]))
+        named = [template.features(sources[template.source]) for template in templates]
         weights = WeightTable(names, matrix).rows_for(pa.concat_arrays(named))
         for template, share in zip(templates, np.split(weights, len(templates))):
-            totals[OFFSETS.index(template.offset)] += share
+            totals[offsets.index(template.offset)] += share
         return totals, words.indices.to_numpy()
 
     return score
 
 
-def joined_scorer(n_labels: int) -> Scorer:
+def joined_scorer(n_offsets: int, n_labels: int) -> Scorer:
     """Read the scores that a join has put beside each token."""
 
     def score(word_scores: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        by_token = word_scores.flatten().to_numpy().reshape(-1, len(OFFSETS), n_labels)
+        by_token = word_scores.flatten().to_numpy().reshape(-1, n_offsets, n_labels)
         return by_token.swapaxes(0, 1).astype(float), np.arange(len(by_token))
 
     return score
 
 
-def _view_of_words(words: pa.Array, view: str, size: int, lexicon: pa.Table | None) -> pa.Array:
-    """A :class:`Template`'s view of each word, in Arrow."""
-    if view == "prefix":
-        return pc.utf8_slice_codeunits(words, 0, size)
-    if view == "suffix":
-        return pc.utf8_slice_codeunits(words, -size)
-    if view == "shape":
-        for characters, symbol in SHAPE_CLASSES.items():
-            words = pc.replace_substring_regex(words, characters, symbol)
-        outlines = words.dictionary_encode()
-        shapes = [_RUN.sub(r"\1", outline) for outline in outlines.dictionary.to_pylist()]
-        return pa.array(shapes, pa.string()).take(outlines.indices)
-    if view == "cluster":
-        lowered = pa.array([word.lower() for word in words.to_pylist()], pa.string())
-        entry_nos = pc.index_in(pc.replace_substring_regex(lowered, "[0-8]", "9"), lexicon["word"])
-        clusters = lexicon["cluster_no"].combine_chunks().take(entry_nos)
-        return clusters.fill_null(UNKNOWN_CLUSTER).cast(pa.string())
-    return words
-
-
-def _token_scores(chains: Chains, word_scores: np.ndarray, word_nos: np.ndarray) -> np.ndarray:
-    """Each token's own scores plus what its neighbours in the sentence give it."""
-    as_previous, own, as_next = np.pad(word_scores, ((0, 0), (0, 1), (0, 0)))
-    previous = np.where(chains.is_first, -1, np.roll(word_nos, +1))
-    following = np.where(chains.is_last, -1, np.roll(word_nos, -1))
-    return own.take(word_nos, 0) + as_previous.take(previous, 0) + as_next.take(following, 0)
+def _cluster_nos(words: pa.Array, lexicon: pa.Table | None) -> pa.Array:
+    if lexicon is None:
+        return pa.repeat(UNKNOWN_CLUSTER, len(words))
+    entry_nos = pc.index_in(lexicon_forms(words), lexicon["word"])
+    return lexicon["cluster_no"].combine_chunks().take(entry_nos).fill_null(UNKNOWN_CLUSTER)
+
+
+def _token_scores(chains: Chains, offsets: Sequence[int], word_scores: np.ndarray, word_nos: np.ndarray) -> np.ndarray:
+    """Each token's own scores plus what the words near it in the sentence give it."""
+    totals = 0
+    for offset, scores in zip(offsets, np.pad(word_scores, ((0, 0), (0, 1), (0, 0)))):
+        is_inside = (-chains.n_before <= offset) & (offset <= chains.n_after)
+        totals += scores.take(np.where(is_inside, np.roll(word_nos, -offset), -1), 0)
+    return totals

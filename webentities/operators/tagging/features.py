@@ -1,20 +1,26 @@
 """The features by which a sequence tagger knows a token.
 
 A feature is a string such as ``word=Paris`` or ``next=said``. Each comes from a template: one
-view of the token or of a direct neighbour. Two more stand apart: ``bias``, which every token
+view of the token or of a word nearby. Two more stand apart: ``bias``, which every token
 has, and ``from=``, the label of the token before.
+
+Views are defined once, on Arrow arrays. Training and both ways of tagging call that one definition, so
+they agree on every character, whatever Unicode version the JVM knows.
 """
 
+import re
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webentities.functions.tokens import lexicon_form, prefixes, suffixes, word_shape
+from webentities.functions.tokens import SHAPE_CLASSES, lexicon_form, prefixes, suffixes, word_shape
 from webentities.operators.balance import look_up
 from webentities.operators.ranking import number_rows
-from webentities.operators.tagging.neighbours import SENTENCE, Shifts, with_neighbours
+from webentities.operators.tagging.neighbours import SENTENCE, with_neighbours
 from webentities.sources.workspace import materialise
 
 BIAS = "bias"
@@ -24,11 +30,44 @@ LONGEST_AFFIX = 6
 CONTEXT_WORDS = 5
 UNKNOWN_CLUSTER = 0
 
+_RUN = re.compile(r"(.)\1+", re.DOTALL)
+
+
+def lexicon_forms(words: pa.Array) -> pa.Array:
+    """Words as a cluster lexicon lists them: in lower case, with every digit written as 9."""
+    return pc.replace_substring_regex(_each(words, str.lower), "[0-8]", "9")
+
+
+def _each(words: pa.Array, view: Callable[[str], object]) -> pa.Array:
+    distinct = words.dictionary_encode()
+    return pa.array([str(view(word)) for word in distinct.dictionary.to_pylist()], pa.string()).take(distinct.indices)
+
+
+def _shapes(words: pa.Array) -> pa.Array:
+    for characters, symbol in SHAPE_CLASSES.items():
+        words = pc.replace_substring_regex(words, characters, symbol)
+    return _each(words, lambda outline: _RUN.sub(r"\1", outline))
+
+
+# Each view takes words, or for ``cluster`` their cluster numbers, and a template's size.
+VIEWS: dict[str, Callable[[pa.Array, int], pa.Array]] = {
+    "word": lambda words, _: words,
+    "cluster": lambda cluster_nos, _: cluster_nos.cast(pa.string()),
+    "shape": lambda words, _: _shapes(words),
+    "prefix": lambda words, size: pc.utf8_slice_codeunits(words, 0, size),
+    "suffix": lambda words, size: pc.utf8_slice_codeunits(words, -size),
+    "lower": lambda words, _: _each(words, str.lower),
+    "is_title": lambda words, _: _each(words, str.istitle),
+    "is_upper": lambda words, _: _each(words, str.isupper),
+    "is_digit": lambda words, _: _each(words, str.isdigit),
+}
+
 
-class Template(NamedTuple):
-    """A family of features: ``name=`` plus a view of the word ``offset`` places away.
+@dataclass(frozen=True)
+class Template:
+    """A family of features: ``name=`` plus one of the :data:`VIEWS` of the word ``offset`` places away.
 
-    The views are ``word``, ``shape``, ``cluster``, and ``prefix`` and ``suffix`` of ``size``.
+    Templates of one name share their weights, and so see a word wherever it stands among their offsets.
     """
 
     name: str
@@ -36,23 +75,23 @@ class Template(NamedTuple):
     view: str
     size: int = 0
 
+    def __post_init__(self) -> None:
+        if self.view not in VIEWS or abs(self.offset) > CONTEXT_WORDS:
+            raise ValueError(f"{self} needs a view out of {sorted(VIEWS)} and an offset within {CONTEXT_WORDS} words.")
+
     @property
     def source(self) -> str:
         """The column that the view is taken of."""
         return "cluster_no" if self.view == "cluster" else "word"
 
-    def feature(self, source: Column) -> Column:
-        """The feature for a value of the :attr:`source` column; null for null."""
-        return F.concat(F.lit(f"{self.name}="), self._viewed(source))
+    @property
+    def shifted_source(self) -> str:
+        """The column of :func:`training_examples` that holds the source at this offset."""
+        return f"{self.source}{self.offset:+}"
 
-    def _viewed(self, source: Column) -> Column:
-        if self.view == "shape":
-            return word_shape(source)
-        if self.view == "prefix":
-            return F.substring(source, 1, self.size)
-        if self.view == "suffix":
-            return F.substring(source, -self.size, self.size)
-        return source.cast("string")
+    def features(self, sources: pa.Array) -> pa.Array:
+        """The feature for each value of the :attr:`source` column; null for null."""
+        return pc.binary_join_element_wise(self.name, VIEWS[self.view](sources, self.size), "=")
 
 
 BASIC_TEMPLATES = (
@@ -75,6 +114,11 @@ RICH_TEMPLATES = (
     *(Template(f"prefix{size}", 0, "prefix", size) for size in range(1, LONGEST_AFFIX + 1)),
     *(Template(f"suffix{size}", 0, "suffix", size) for size in range(1, LONGEST_AFFIX + 1)),
 )
+CONTEXT_TEMPLATES = (
+    *RICH_TEMPLATES,
+    *(Template("left", -distance, "word") for distance in range(1, CONTEXT_WORDS + 1)),
+    *(Template("right", distance, "word") for distance in range(1, CONTEXT_WORDS + 1)),
+)
 
 
 def lowest_clusters(clusters: DataFrame) -> DataFrame:
@@ -83,14 +127,28 @@ def lowest_clusters(clusters: DataFrame) -> DataFrame:
 
 
 def with_clusters(words: DataFrame, clusters: DataFrame | None) -> DataFrame:
-    """Add each ``word``'s ``cluster_no``, if there is a lexicon."""
+    """Add the ``cluster_no`` that a tagger finds for each ``word``. Without a lexicon all are unknown."""
     if clusters is None:
-        return words
+        return words.withColumn("cluster_no", F.lit(UNKNOWN_CLUSTER))
+    return _looked_up(words, F.arrow_udf(lexicon_forms, "string")("word"), clusters)
+
+
+def _looked_up(words: DataFrame, entry: Column, clusters: DataFrame) -> DataFrame:
     lexicon = lowest_clusters(clusters).withColumnRenamed("word", "entry")
-    found = look_up(words.withColumn("entry", lexicon_form(F.col("word"))), lexicon, ["entry"], "left")
+    found = look_up(words.withColumn("entry", entry), lexicon, ["entry"], "left")
     return found.fillna({"cluster_no": UNKNOWN_CLUSTER}).drop("entry")
 
 
+def feature_column(template: Template, source: str) -> Column:
+    """A template's feature for the values of the column ``source``."""
+
+    def features(sources: pa.Array) -> pa.Array:
+        distinct = sources.dictionary_encode()
+        return template.features(distinct.dictionary).take(distinct.indices)
+
+    return F.arrow_udf(features, "string")(source)
+
+
 def context_features(words: DataFrame) -> DataFrame:
     """Describe each token of a labelled text by its neighbours, its ends and its shape."""
     word, distances = F.col("word"), range(1, CONTEXT_WORDS + 1)
@@ -114,28 +172,26 @@ def context_features(words: DataFrame) -> DataFrame:
 def cluster_features(words: DataFrame, clusters: DataFrame) -> DataFrame:
     """The similarity class of each token of a labelled text, and those of its neighbours."""
     shifts = {"prev_cluster_no": ("cluster_no", -1), "next_cluster_no": ("cluster_no", +1)}
-    return with_neighbours(with_clusters(words, clusters).select(*SENTENCE, "tok_no", "cluster_no"), shifts)
+    classed = _looked_up(words, lexicon_form(F.col("word")), clusters)
+    return with_neighbours(classed.select(*SENTENCE, "tok_no", "cluster_no"), shifts)
 
 
-def training_examples(
-    words: DataFrame, templates: Sequence[Template], shift: Callable[[DataFrame, Shifts], DataFrame] = with_neighbours
-) -> DataFrame:
-    """The tokens that have an ``answer``, with their ``previous_answer`` and their ``features``.
+def training_examples(words: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    """The tokens that have an ``answer``, with their ``previous_answer`` and each template's shifted source.
 
-    Those are the bias and one per template, null where it needs a neighbour that the token lacks.
-    Tokens without an answer still serve as neighbours; ``shift`` is what finds them.
+    Those are null beyond the ends of the sentence. Tokens without an answer still serve as neighbours.
     """
-    names = {template: f"{template.source}{template.offset:+}" for template in templates}
-    shifts = {name: (template.source, template.offset) for template, name in names.items()}
-    features = F.array(F.lit(BIAS), *(template.feature(F.col(name)) for template, name in names.items()))
-    answered = shift(words, shifts | {"previous_answer": ("answer", -1)}).where(F.col("answer").isNotNull())
-    return answered.select(*words.columns, "previous_answer", features.alias("features"))
+    shifts = {template.shifted_source: (template.source, template.offset) for template in templates}
+    shifts["previous_answer"] = ("answer", -1)
+    answered = with_neighbours(words, shifts).where(F.col("answer").isNotNull())
+    return answered.select(*SENTENCE, "tok_no", "answer", *shifts)
 
 
 def feature_index(words: DataFrame, templates: Sequence[Template] = BASIC_TEMPLATES) -> DataFrame:
     """How often each ``feature`` occurs with each ``label``, and its ``feature_no`` in name order."""
     examples = training_examples(words, templates)
-    features = F.array_append("features", F.concat(F.lit(TRANSITION), "previous_answer"))
+    viewed = (feature_column(template, template.shifted_source) for template in templates)
+    features = F.array(F.lit(BIAS), *viewed, F.concat(F.lit(TRANSITION), "previous_answer"))
     pairs = examples.select(F.explode_outer(features).alias("feature"), F.col("answer").alias("label")).dropna()
     counts = materialise(pairs.groupBy("feature", "label").agg(F.count("*").alias("n")), "features")
     numbers = number_rows(counts.select("feature").distinct(), ["feature"], "feature_no")

@@ -4,7 +4,7 @@ A model of checked size is broadcast, and tagging needs no shuffle. A larger one
 Spark joins it to the vocabulary and the vocabulary to the tokens. Both give the same labels.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from webentities.operators.balance import look_up
 from webentities.operators.tagging import features
-from webentities.operators.tagging.decoding import OFFSETS, Decoder, WeightTable, broadcast_scorer, joined_scorer
+from webentities.operators.tagging.decoding import Decoder, WeightTable, broadcast_scorer, joined_scorer, offsets_of
 from webentities.operators.tagging.features import BASIC_TEMPLATES, BIAS, TRANSITION, Template
 from webentities.operators.tagging.tokens import ENTITY_LABELS, OUTSIDE, gather_sentences, token_rows
+from webentities.operators.tagging.treebank import TextRules
 from webentities.sources.workspace import materialise
 
 # Decoding costs the square of the number of labels; more than these point to a wrong column.
@@ -33,6 +34,8 @@ class SequenceTagger:
         labels: The labels to choose from. Ties go to the alphabetically first.
         templates: The features that the weights belong to.
         clusters: The lexicon of ``word`` and ``cluster_no``, if the templates use one.
+        classes: What labels are reported as, if not themselves: ``B-PER`` as ``PERSON``, say.
+        treebank: The rules of the Treebank tokeniser that the tagger expects, if it does.
         max_broadcast_rows: The size up to which weights and lexicon are each broadcast.
     """
 
@@ -40,6 +43,8 @@ class SequenceTagger:
     labels: Sequence[str] = (OUTSIDE, *ENTITY_LABELS)
     templates: Sequence[Template] = BASIC_TEMPLATES
     clusters: DataFrame | None = None
+    classes: Mapping[str, str] | None = None
+    treebank: TextRules | None = None
     max_broadcast_rows: int = 1_000_000
 
     def __call__(self, sentences: DataFrame) -> DataFrame:
@@ -82,16 +87,17 @@ class SequenceTagger:
 
     @cached_property
     def _decoder(self) -> Decoder:
-        labels = self._label_order
+        labels, offsets = self._label_order, offsets_of(self.templates)
         transitions = [TRANSITION + label for label in labels]
         if self._broadcast is None:
             shared = self._usable_weights.where(F.col("feature").isin(BIAS, *transitions))
-            table, score = WeightTable.of(shared.toArrow(), labels), joined_scorer(len(labels))
+            table, score = WeightTable.of(shared.toArrow(), labels), joined_scorer(len(offsets), len(labels))
         else:
             names, matrix, _ = self._broadcast.value
             table, score = WeightTable(names, matrix), broadcast_scorer(self._broadcast, self.templates)
         bias = table.rows_for(pa.array([BIAS]))
-        return Decoder(labels, score, bias, table.rows_for(pa.array(transitions)))
+        reported = [(self.classes or {}).get(label, label) for label in labels]
+        return Decoder(reported, offsets, score, bias, table.rows_for(pa.array(transitions)))
 
     def _with_word_scores(self, sentences: DataFrame) -> DataFrame:
         """Add ``word_scores`` by joins: for each token, its word's scores by offset and label."""
@@ -104,14 +110,14 @@ class SequenceTagger:
         roles = [
             F.struct(
                 F.lit(template.offset).alias("offset"),
-                template.feature(F.col(template.source)).alias("feature"),
+                features.feature_column(template, template.source).alias("feature"),
             )
             for template in self.templates
         ]
         weighted = look_up(vocabulary.select("word", F.inline(F.array(*roles))), weights, ["feature"], "left")
         totals = [
             F.sum(F.when((F.col("offset") == offset) & (F.col("label") == label), F.col("weight")).otherwise(0))
-            for offset in OFFSETS
+            for offset in offsets_of(self.templates)
             for label in labels
         ]
         word_scores = weighted.groupBy("word").agg(F.array(*totals).alias("scores"))

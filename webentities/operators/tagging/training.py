@@ -2,16 +2,17 @@
 
 The sentences are dealt into shards of bounded size, and each shard fits weights of its own. An
 aggregate then averages every feature's weights over the shards that saw it (Mann et al., "Efficient
-Large-Scale Distributed Training of Conditional Maximum Entropy Models", NIPS 2009). The text is
-shuffled once and the model stays a table, so neither has to fit into any one machine.
+Large-Scale Distributed Training of Conditional Maximum Entropy Models", NIPS 2009). The text and
+the model stay tables, so neither has to fit into any one machine. Tokens learn their neighbours and
+the answer before them first, so a sentence that is shared among shards loses no feature at the cuts.
 
 Labelled text has one row per token: ``doc_id``, ``sent_no``, ``tok_no``, ``word`` and ``answer``.
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +25,16 @@ from webentities.operators.balance import shuffle_partitions
 from webentities.operators.tagging.chains import Chains
 from webentities.operators.tagging.decoding import WEIGHT_SCALE
 from webentities.operators.tagging.features import (
+    BIAS,
     RICH_TEMPLATES,
     TRANSITION,
     Template,
     training_examples,
     with_clusters,
 )
-from webentities.operators.tagging.neighbours import SENTENCE, shifted_within
+from webentities.operators.tagging.neighbours import SENTENCE
 from webentities.operators.tagging.sequence import MAX_LABELS, SequenceTagger
+from webentities.operators.tagging.treebank import TextRules
 from webentities.sources.workspace import materialise
 
 
@@ -41,6 +44,7 @@ class TrainingSettings:
 
     Attributes:
         templates: The features that describe a token.
+        treebank: Rules by which the words are respelled, as the tagger's text then will be.
         shard_tokens: About how many tokens a task fits together.
         epochs: How often a shard goes through its tokens.
         steps_per_epoch: In how many steps of gradient ascent it does so.
@@ -49,6 +53,7 @@ class TrainingSettings:
     """
 
     templates: Sequence[Template] = RICH_TEMPLATES
+    treebank: TextRules | None = None
     shard_tokens: int = 16_000
     epochs: int = 5
     steps_per_epoch: int = 16
@@ -66,17 +71,19 @@ def train_tagger(
     labels, n_shards = sorted(label_counts), math.ceil(sum(label_counts.values()) / settings.shard_tokens)
     templates = [one for one in settings.templates if clusters is not None or one.view != "cluster"]
 
+    if settings.treebank:
+        words = words.withColumn("word", settings.treebank.respelled(F.col("word")))
+    examples = training_examples(with_clusters(words, clusters), templates)
+
     # Only a sentence that would overfill a shard has several parts.
-    parts = with_clusters(words, clusters).withColumn("part", F.floor(F.col("tok_no") / settings.shard_tokens))
+    parts = examples.withColumn("part", F.floor(F.col("tok_no") / settings.shard_tokens))
     shard = F.pmod(F.xxhash64(*SENTENCE, "part"), n_shards).cast("int")
     dealt = parts.withColumn("shard", shard).repartitionById(min(n_shards, shuffle_partitions(words)), "shard")
-    within_parts = partial(shifted_within, group=("shard", *SENTENCE, "part"))
-    shards = training_examples(dealt, templates, within_parts).groupBy("shard")
-    fitted = shards.applyInArrow(
-        lambda examples: _fit_shard(examples, labels, settings), "feature string, n bigint, weights array<float>"
+    fitted = dealt.groupBy("shard").applyInArrow(
+        lambda rows: _fit_shard(rows, labels, templates, settings), "feature string, n bigint, weights array<float>"
     )
     weights = materialise(_mixed(fitted, labels, settings.min_weight), "tagger-weights")
-    return SequenceTagger(weights, labels, templates, clusters)
+    return SequenceTagger(weights, labels, templates, clusters, treebank=settings.treebank)
 
 
 def _mixed(fitted: DataFrame, labels: Sequence[str], min_weight: float) -> DataFrame:
@@ -89,35 +96,57 @@ def _mixed(fitted: DataFrame, labels: Sequence[str], min_weight: float) -> DataF
     return weights.where(F.abs("mean") >= min_weight).select("feature", "label", scaled.alias("weight"))
 
 
-def _fit_shard(examples: pa.Table, labels: Sequence[str], settings: TrainingSettings) -> pa.Table:
+def _fit_shard(
+    examples: pa.Table, labels: Sequence[str], templates: Sequence[Template], settings: TrainingSettings
+) -> pa.Table:
     """Raise the likelihood of a shard's answers with AdaGrad (Duchi, Hazan and Singer, JMLR 2011).
 
     The weights have a row for each transition, then one of zeros for absent features, then one
     for each feature that the shard has.
     """
     examples = examples.sort_by([(name, "ascending") for name in (*SENTENCE, "tok_no")])
-    features = pc.list_flatten(examples["features"]).combine_chunks().dictionary_encode()
+    features = _features(examples, templates)
     names = pa.concat_arrays([pa.array([*(TRANSITION + label for label in labels), None]), features.dictionary])
     absent = len(labels)
-    rows = absent + 1 + features.indices.fill_null(-1).to_numpy().reshape(len(examples), -1)
-    answers = pc.index_in(examples["answer"], pa.array(labels)).to_numpy()
+    answers, previous = (
+        pc.index_in(examples[name], pa.array(labels)).fill_null(absent).to_numpy()
+        for name in ("answer", "previous_answer")
+    )
 
-    # A missing answer ends a chain of labels just as the end of a sentence does.
-    chain_nos = examples["previous_answer"].is_null().to_numpy().cumsum()
+    # A missing answer ends a chain of labels just as the end of a sentence does. Where a part begins,
+    # the answer before it is known, and its transition counts as one more feature of the first token.
+    parts = np.column_stack([examples[name] for name in (*SENTENCE, "part")])
+    opens_chain = (previous == absent) | np.append(True, (parts[1:] != parts[:-1]).any(axis=1))
+    own_rows = absent + 1 + features.indices.fill_null(-1).to_numpy().reshape(-1, len(examples))
+    rows, chain_nos = np.column_stack([*own_rows, np.where(opens_chain, previous, absent)]), opens_chain.cumsum()
     batch_nos = chain_nos % settings.steps_per_epoch
     members = (batch_nos == no for no in np.unique(batch_nos))
     batches = [LabelledBatch(rows[at], answers[at], chain_nos[at], len(labels)) for at in members]
 
     weights, squares = np.zeros((len(names), len(labels))), np.ones((len(names), len(labels)))
+    rates = settings.learning_rate / _n_sharing(names, templates)[:, None]
     for batch in batches * settings.epochs:
         gradient = batch.gradient(weights)
         squares[batch.rows] += gradient**2
-        weights[batch.rows] += settings.learning_rate * gradient / np.sqrt(squares[batch.rows])
+        weights[batch.rows] += rates[batch.rows] * gradient / np.sqrt(squares[batch.rows])
         weights[absent] = 0
     n = np.bincount(np.append(answers, rows), minlength=len(names))
     return pa.table({"feature": names, "n": n, "weights": to_vectors(weights.astype(np.float32))}).drop_null()
 
 
+def _features(examples: pa.Table, templates: Sequence[Template]) -> pa.DictionaryArray:
+    """The bias of all examples, and then their features template by template."""
+    sources = (examples[template.shifted_source].combine_chunks().dictionary_encode() for template in templates)
+    viewed = (template.features(source.dictionary).take(source.indices) for template, source in zip(templates, sources))
+    return pa.concat_arrays([pa.repeat(BIAS, len(examples)), *viewed]).dictionary_encode()
+
+
+def _n_sharing(features: pa.Array, templates: Sequence[Template]) -> np.ndarray:
+    """How many templates share each feature's name. They share its steps too, so that a bag of words counts once."""
+    sizes = Counter(template.name for template in templates)
+    return np.array([sizes[str(feature).partition("=")[0]] or 1 for feature in features.to_pylist()])
+
+
 class LabelledBatch:
     """Chains of tokens with known labels. ``rows`` are the rows of the weights that they depend on.
 
@@ -127,8 +156,8 @@ class LabelledBatch:
     def __init__(self, token_rows: np.ndarray, answers: np.ndarray, chain_nos: np.ndarray, n_labels: int):
         self._chains = Chains(np.unique_counts(chain_nos).counts)
         self._token_rows = token_rows
-        feature_rows, self._places = np.unique_inverse(token_rows)
-        self.rows = np.append(np.arange(n_labels), feature_rows)
+        self.rows = np.union1d(np.arange(n_labels), token_rows)
+        self._places = np.searchsorted(self.rows, token_rows)
         self._labels = np.eye(n_labels)[answers]
         self._moves = self._labels[~self._chains.is_last].T @ self._labels[~self._chains.is_first]
 
@@ -136,5 +165,6 @@ class LabelledBatch:
         """The slope of the log-likelihood in ``weights[rows]``: what is observed less what is expected."""
         labels, moves = self._chains.expectations(weights[self._token_rows].sum(axis=1), weights[: len(self._moves)])
         errors = np.repeat((self._labels - labels).T, self._places.shape[1], axis=1)
-        by_feature = np.stack([np.bincount(self._places.ravel(), of_label) for of_label in errors], axis=1)
-        return np.vstack([self._moves - moves, by_feature])
+        slope = np.stack([np.bincount(self._places.ravel(), of_label, len(self.rows)) for of_label in errors], axis=1)
+        slope[: len(moves)] += self._moves - moves
+        return slope

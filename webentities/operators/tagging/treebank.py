@@ -1,22 +1,35 @@
 """Tokens in the conventions of the Penn Treebank, on which newswire taggers are trained.
 
-Compared with the plain tokeniser, abbreviations keep their full stop and end no sentence,
-contractions split in two, web and mail addresses stay whole, and quotes, brackets, dashes and
-British spellings are rewritten.
+Compared with the plain tokeniser, abbreviations keep their full stop and end a sentence only before
+a word that often opens one, contractions split in two, web and mail addresses stay whole, and quotes,
+brackets, dashes and British spellings are rewritten.
 """
 
+import json
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webentities.functions.tokens import NUMBER, SPACE
 
-# Titles, company forms, months and Latin short forms that are written with a full stop.
-ABBREVIATIONS = (
-    "Mr Mrs Ms Dr Prof Sr Jr St Mt Gen Col Lt Sgt Capt Gov Sen Rep Rev Hon "
-    "Inc Corp Co Ltd Bros Dept Univ Ave Blvd Rd "
-    "Jan Feb Mar Apr Jun Jul Aug Sep Sept Oct Nov Dec "
-    "vs etc cf approx"
-).split()
+# Abbreviations that lead on to a name or an example.
+TITLES = tuple("Mr. Mrs. Ms. Dr. Prof. St. Mt. Gen. Col. Lt. Sgt. Capt. Gov. Sen. Rep. Rev. Hon. vs. cf. e.g.".split())
+
+# Company forms, months and other short forms that may end a sentence.
+ABBREVIATIONS = tuple(
+    "Sr. Jr. Inc. Corp. Co. Ltd. Bros. Dept. Univ. Ave. Blvd. Rd. Ph.D. etc. approx. "
+    "Jan. Feb. Mar. Apr. Jun. Jul. Aug. Sep. Sept. Oct. Nov. Dec.".split()
+)
+
+# Words that often start a sentence and are seldom part of a name.
+OPENERS = tuple("A An At But He However I If In It On She That The Then There These They This We When You".split())
+
+# Rules become part of the plan, so a table of them must be this small.
+MAX_RULES = 50_000
 
 # How the Treebank writes brackets, quotes, dashes and ellipses.
 PUNCTUATION = {
@@ -55,63 +68,118 @@ _SHORTEST_BRITISH = len("grey")
 _LETTER = r"[\p{L}\p{M}0-9]"
 _CLITIC = rf"(?i:n['’]t|['’](?:s|m|d|re|ve|ll))(?!{_LETTER})"
 _WORD_PART = rf"(?:(?!{_CLITIC}){_LETTER})++"
-_KEEPS_STOP = rf"(?=\p{{L}}++\.)(?:(?:{'|'.join(ABBREVIATIONS)})\.|(?:\p{{L}}\.){{2,}}+|\p{{Lu}}\.)"
 _ADDRESS_PART = rf"""[^{SPACE}<>"”()\[\]{{}}.,;:!?]"""
 _WEB_ADDRESS = rf"(?:https?://|www\.)(?:[.,;:!?]*+{_ADDRESS_PART}++)++"
 _MAIL_ADDRESS = r"\w[\w.+-]{0,63}+@[\w-]++(?:\.[\w-]++)++"
 _FUSED_START = rf"(?i:can(?=not(?!{_LETTER}))|(?:gon|wan)(?=na(?!{_LETTER})))"
 
-# Tried in this order. A plain word before a space comes first only because most tokens are one.
-_TOKEN_FORMS = (
-    rf"(?!{_FUSED_START})\p{{L}}++(?= )",
-    _WEB_ADDRESS,
-    _MAIL_ADDRESS,
-    _KEEPS_STOP,
-    rf"(?<={_LETTER}){_CLITIC}",
-    _FUSED_START,
-    r"\p{Lu}++&\p{Lu}++",
-    rf"(?:{NUMBER}|\p{{L}})(?:{_WORD_PART}|(?!{_CLITIC})['’-]{_WORD_PART})*+",
-    r"\.{3,}+|-{2,}+|[!?]++",
-    f"[^{SPACE}]",
-)
-_TOKEN = f"(?=[^{SPACE}])(?:{'|'.join(_TOKEN_FORMS)})"
+_INITIALS = r"(?:\p{L}\.){2,}+|\p{Lu}\."
+_NUMBER_SIGN = r"Nos?\.(?=[ \xa0]?[0-9])"
 
 _CLOSERS = r"""["'”’»)\]}]*+"""
 _STOP = rf"[.!?]++{_CLOSERS}"
 _GOES_ON = rf"(?=[^{SPACE}]|[ \t\xa0]++\p{{Ll}})"
-_SENTENCE = (
-    rf"(?=[^{SPACE}])(?:{_KEEPS_STOP}|{_LETTER}++|[^\n.!?]|{_STOP}{_GOES_ON})*+(?:{_STOP})?"
-)
 _AT_OPENING = rf"(?<![^{SPACE}(\[{{“])"
 
 
-def split_treebank_sentences(texts: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class TextRules:
+    """The word lists of the tokeniser. Abbreviations are written with their dots, and initials are always known.
+
+    Attributes:
+        titles: Abbreviations that never end a sentence. This wins if an entry is in both lists.
+        abbreviations: Those that end one if an opener follows.
+        openers: Words that often start a sentence.
+        spellings: Words and what replaces each, once. Without a list, built-in patterns respell British words.
+    """
+
+    titles: Sequence[str] = TITLES
+    abbreviations: Sequence[str] = ABBREVIATIONS
+    openers: Sequence[str] = OPENERS
+    spellings: Mapping[str, str] | None = None
+
+    @classmethod
+    def of(cls, table: DataFrame) -> "TextRules":
+        """From rows of ``kind``, ``entry`` and ``replacement``. Of rival replacements, the first in order wins."""
+        rows = table.groupBy("kind", "entry").agg(F.min("replacement")).orderBy("entry").take(MAX_RULES + 1)
+        if len(rows) > MAX_RULES:
+            raise ValueError(f"A tokeniser takes at most {MAX_RULES} rules.")
+        lists = ([row.entry for row in rows if row.kind == kind] for kind in ("title", "abbreviation", "opener"))
+        return cls(*lists, {entry: other for kind, entry, other in rows if kind == "spelling" and other})
+
+    def respelled(self, token: Column) -> Column:
+        """A token as the Treebank writes it."""
+        plain = F.replace(token, F.lit("’"), F.lit("'"))
+        if self.spellings is None:
+            american = _by_patterns(plain)
+        else:
+            # A map is searched entry by entry, so one pattern turns most tokens away first.
+            american = F.when(plain.rlike(rf"\A{_any_of(self.spellings)}\z"), _constant_map(self.spellings)[plain])
+        return F.coalesce(F.when(F.length(token) == 1, _constant_map(PUNCTUATION)[token]), american, plain)
+
+    def sentences(self, text: Column) -> Column:
+        """The sentences of a text."""
+        opener = rf"""[ \t\xa0]++["'“‘«(\[]*+{_any_of(self.openers)}(?!\.|{_LETTER})"""
+        ending = rf"(?!{_any_of(self.titles)})(?>{self._keeps_stop}){_CLOSERS}(?={opener})"
+        inner = rf"(?!{ending})(?:{self._keeps_stop}|{_LETTER}++|[^\n.!?]|{_STOP}{_GOES_ON})"
+        plain_word = rf"{_LETTER}*+ "
+        return F.regexp_extract_all(text, F.lit(rf"(?=[^{SPACE}])(?:{plain_word}|{inner})*+(?:{ending}|{_STOP})?"), 0)
+
+    def tokens(self, sentence: Column) -> Column:
+        """The tokens of a sentence, as written."""
+        # Tried in this order. A plain word before a space comes first only because most tokens are one.
+        forms = (
+            rf"(?!{_FUSED_START})\p{{L}}++(?= )",
+            _WEB_ADDRESS,
+            _MAIL_ADDRESS,
+            self._keeps_stop,
+            rf"(?<={_LETTER}){_CLITIC}",
+            _FUSED_START,
+            r"\p{Lu}++&\p{Lu}++",
+            rf"(?:{NUMBER}|\p{{L}})(?:{_WORD_PART}|(?!{_CLITIC})['’-]{_WORD_PART})*+",
+            r"\.{3,}+|-{2,}+|[!?]++",
+            f"[^{SPACE}]",
+        )
+        return F.regexp_extract_all(sentence, F.lit(f"(?=[^{SPACE}])(?:{'|'.join(forms)})"), 0)
+
+    @property
+    def _keeps_stop(self) -> str:
+        listed = (entry for entry in (*self.titles, *self.abbreviations) if not re.fullmatch(r"([A-Z]\.)+", entry))
+        return f"{_any_of(listed)}|{_NUMBER_SIGN}|{_INITIALS}"
+
+
+def split_treebank_sentences(texts: DataFrame, rules: TextRules = TextRules()) -> DataFrame:
     """Replace ``text`` by one row per sentence.
 
     Adds ``sent_no``, the rewritten ``tokens``, and ``originals``: the same tokens as written.
     """
-    found = F.regexp_extract_all("text", F.lit(_SENTENCE), 0)
-    rows = texts.select("*", F.posexplode(found).alias("sent_no", "sentence"))
-    sentences = rows.withColumn("originals", _split(F.col("sentence")))
+    rows = texts.select("*", F.posexplode(rules.sentences(F.col("text"))).alias("sent_no", "sentence"))
+    sentences = rows.withColumn("originals", rules.tokens(F.col("sentence")))
     # Only the space before it tells that a straight quote opens, so that is settled before splitting.
     directed = F.regexp_replace("sentence", f'{_AT_OPENING}"', "“")
     directed = F.regexp_replace(directed, f"{_AT_OPENING}'", "‘")
     has_opening = F.col("sentence").rlike(f"[\"'](?<={_AT_OPENING}.)")
-    tokens = F.transform(F.when(has_opening, _split(directed)).otherwise(F.col("originals")), _rewritten)
+    tokens = F.transform(F.when(has_opening, rules.tokens(directed)).otherwise(F.col("originals")), rules.respelled)
     return sentences.withColumn("tokens", tokens).drop("text", "sentence")
 
 
-def _split(sentence: Column) -> Column:
-    return F.regexp_extract_all(sentence, F.lit(_TOKEN), 0)
-
-
-def _rewritten(token: Column) -> Column:
-    punctuation = F.create_map(*(F.lit(part) for pair in PUNCTUATION.items() for part in pair))
+def _by_patterns(token: Column) -> Column:
+    """The American spelling of a British word; null for any other."""
     american = token
     for british, replacement in AMERICAN_SPELLINGS.items():
         american = F.regexp_replace(american, rf"\A{british}\z", replacement)
-    size = F.length(token)
-    is_british = (size >= _SHORTEST_BRITISH) & token.rlike(rf"\A(?:{'|'.join(AMERICAN_SPELLINGS)})\z")
-    return F.coalesce(
-        F.when(size == 1, punctuation[token]).when(is_british, american), F.replace(token, F.lit("’"), F.lit("'"))
-    )
+    is_british = (F.length(token) >= _SHORTEST_BRITISH) & token.rlike(rf"\A(?:{'|'.join(AMERICAN_SPELLINGS)})\z")
+    return F.when(is_british, american)
+
+
+def _any_of(entries: Iterable[str]) -> str:
+    """A pattern for the longest of the entries. They are nested by their common starts, so a miss shows at once."""
+    rests = defaultdict(list)
+    for entry in sorted(entries, reverse=True):
+        rests[entry[:1]].append(entry[1:])
+    branches = [re.escape(first) + _any_of(rest) if first else "" for first, rest in rests.items()]
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches or ['(?!)'])})"
+
+
+def _constant_map(values: Mapping[str, str]) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), "map<string, string>")

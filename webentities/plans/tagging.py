@@ -1,7 +1,7 @@
 """Jobs that split text into tokens and tag the entities among them."""
 
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from webentities.functions.urls import url_host
 from webentities.operators.counts import ENTITY
 from webentities.operators.reading import Reading
+from webentities.operators.tagging.features import Template
 from webentities.operators.tagging.rules import SentenceLabeller, function_tagger, gazetteer_tagger, pattern_tagger
 from webentities.operators.tagging.sequence import SequenceTagger
 from webentities.operators.tagging.spans import merge_spans, name_counts
 from webentities.operators.tagging.tokens import OUTSIDE, find_mentions, only_mentions, split_sentences, token_rows
-from webentities.operators.tagging.treebank import split_treebank_sentences
+from webentities.operators.tagging.treebank import TextRules, split_treebank_sentences
+from webentities.sources.crfsuite import import_crfsuite_dump
 from webentities.sources.tables import load, load_spread
-from webentities.sources.taggers import import_crfsuite_dump, load_tagger, save_tagger
+from webentities.sources.taggers import load_tagger, save_tagger
 from webentities.sources.workspace import new_folder
 
 
@@ -32,8 +34,8 @@ def text_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def treebank_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each page text as a newswire tagger expects it, keeping each token's ``original``."""
-    sentences = split_treebank_sentences(_texts(spark, data_dir))
+    """Split page and news texts by the ``text_rules`` as a newswire tagger expects, keeping each ``original``."""
+    sentences = split_treebank_sentences(all_texts(spark, data_dir), TextRules.of(load(spark, data_dir, "text_rules")))
     return token_rows(sentences, original=F.col("originals")).drop("originals")
 
 
@@ -49,18 +51,21 @@ def model_label_confidence(spark: SparkSession, data_dir: str, tagger: str | Non
     return only_mentions(model.with_confidence(split_sentences(_texts(spark, data_dir))))
 
 
-def pretrained_model_mentions(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+def pretrained_model_mentions(
+    spark: SparkSession,
+    data_dir: str,
+    model_file: str,
+    families: Mapping[str, Template] | None = None,
+    classes: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Find mentions with a model that was trained elsewhere on newswire text.
 
-    ``model_file`` is a CRFsuite dump; without one, the data folder's tagger stands in. The model
-    reads Treebank tokens, as it did in training. The mentions keep each token as the page wrote it.
+    ``model_file`` is a CRFsuite dump; see :func:`~webentities.sources.crfsuite.import_crfsuite_dump`. The
+    model reads Treebank tokens, as it did in training. The mentions keep each token as the page wrote it.
     """
-    if model_file:
-        model = import_crfsuite_dump(spark, model_file)
-    else:
-        model = load_tagger(spark, publish_tagger(spark, data_dir))
+    model = import_crfsuite_dump(spark, model_file, families, classes)
     texts = load_spread(spark, data_dir, "page_texts").select("text_id", url_host("url").alias("host"), "text")
-    mentions = only_mentions(Reading(treebank_tokens=True).labelled_tokens(texts, model))
+    mentions = only_mentions(Reading().labelled_tokens(texts, model))
     return mentions.select("text_id", "sent_no", "tok_no", "host", *ENTITY)
 
 
@@ -105,5 +110,14 @@ def site_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_counts(load(spark, data_dir, "entity_mentions"))
 
 
+def all_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``page_texts`` and ``news_texts`` of a data folder, with the table's name as ``source``."""
+    pages, news = (
+        load_spread(spark, folder, name).select(F.lit(name).alias("source"), "text_id", "text")
+        for name in ("page_texts", "news_texts")
+    )
+    return pages.unionByName(news)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_spread(spark, data_dir, "page_texts").select("text_id", "text")

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from webentities.operators.tagging import features
 from webentities.operators.tagging.scores import label_scores, label_words, span_scores
 from webentities.operators.tagging.sequence import SequenceTagger
-from webentities.operators.tagging.training import train_tagger
+from webentities.operators.tagging.training import TrainingSettings, train_tagger
+from webentities.operators.tagging.treebank import TextRules, split_treebank_sentences
+from webentities.plans.tagging import all_texts
 from webentities.sources.filesystem import join
 from webentities.sources.sinks import write_table
 from webentities.sources.tables import load
@@ -30,9 +32,23 @@ def tagger_feature_index(spark: SparkSession, data_dir: str, output: str | None
     return write_table(features.feature_index(_words(spark, data_dir, "train")), path)
 
 
-def train_and_save_tagger(spark: SparkSession, data_dir: str, folder: str) -> str:
-    """Train a tagger on the ``train`` subset, save it to a new folder and return that."""
-    return save_tagger(train_tagger(_words(spark, data_dir, "train"), load(spark, data_dir, "word_clusters")), folder)
+def train_and_save_tagger(spark: SparkSession, data_dir: str, folder: str, for_news: bool = False) -> str:
+    """Train a tagger on the ``train`` subset, save it to a new folder and return that.
+
+    A tagger ``for_news`` sees five words on either side, and reads Treebank tokens by the ``text_rules``.
+    """
+    settings = TrainingSettings()
+    if for_news:
+        settings = TrainingSettings(features.CONTEXT_TEMPLATES, TextRules.of(load(spark, data_dir, "text_rules")))
+    tagger = train_tagger(_words(spark, data_dir, "train"), load(spark, data_dir, "word_clusters"), settings)
+    return save_tagger(tagger, folder)
+
+
+def train_and_tag_texts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Train and save a tagger with five-word context, then tokenise and label raw text by that folder alone."""
+    folder = join(output or new_folder(spark, "training"), "tagger")
+    tagger = load_tagger(spark, train_and_save_tagger(spark, data_dir, folder, for_news=True))
+    return tagger(split_treebank_sentences(all_texts(spark, data_dir), tagger.treebank).drop("originals"))
 
 
 def tagger_training(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

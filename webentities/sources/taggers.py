@@ -1,18 +1,18 @@
 """Sequence taggers on shared storage.
 
 A tagger is a folder. It holds the weights and any cluster lexicon as gzip-compressed JSON lines,
-which tools outside Spark can produce too, and a small description of its labels and features.
+which tools outside Spark can produce too, and a small description of its labels, features and tokeniser.
 """
 
 import json
 import uuid
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from webentities.operators.tagging.decoding import WEIGHT_SCALE
-from webentities.operators.tagging.features import TRANSITION, Template
-from webentities.operators.tagging.sequence import MAX_LABELS, SequenceTagger
+from webentities.operators.tagging.features import Template
+from webentities.operators.tagging.sequence import SequenceTagger
+from webentities.operators.tagging.treebank import TextRules
 from webentities.sources.filesystem import exists, join, read_text, write_text
 from webentities.sources.tables import SCHEMAS
 
@@ -20,10 +20,6 @@ _DESCRIPTION = "tagger.json"
 _WEIGHTS = "tagger_weights"
 _CLUSTERS = "word_clusters"
 
-# A weight in a CRFsuite dump: its kind, the attribute or previous label, the label and the value.
-_CRFSUITE_WEIGHT = r"(?s)\A *\(([01])\) (.+) --> (\S+): (-?[0-9]+\.[0-9]+)\z"
-_CRFSUITE_TRANSITION = "1"
-
 
 def save_tagger(tagger: SequenceTagger, folder: str) -> str:
     """Write a tagger to a new folder and return the folder.
@@ -36,8 +32,11 @@ def save_tagger(tagger: SequenceTagger, folder: str) -> str:
     description = {
         "id": uuid.uuid4().hex,
         "labels": list(tagger.labels),
-        "templates": [template._asdict() for template in tagger.templates],
+        "templates": [asdict(template) for template in tagger.templates],
         "has_clusters": tagger.clusters is not None,
+        "classes": tagger.classes,
+        "tokeniser": "treebank" if tagger.treebank else "plain",
+        "text_rules": tagger.treebank and asdict(tagger.treebank),
     }
     write_text(tagger.weights.sparkSession, join(folder, _DESCRIPTION), json.dumps(description))
     return folder
@@ -55,29 +54,11 @@ def load_tagger(spark: SparkSession, folder: str) -> SequenceTagger:
         labels=description["labels"],
         templates=[Template(**template) for template in description["templates"]],
         clusters=table(_CLUSTERS) if description["has_clusters"] else None,
+        classes=description.get("classes"),
+        treebank=TextRules(**description["text_rules"]) if description.get("tokeniser") == "treebank" else None,
     )
 
 
-def import_crfsuite_dump(spark: SparkSession, path: str) -> SequenceTagger:
-    """Read a model that was trained with CRFsuite, from the plain or compressed output of ``crfsuite dump``.
-
-    Its attributes must be named like the basic features, such as ``word=Paris`` and ``bias``.
-    """
-    if not exists(spark, path):
-        raise FileNotFoundError(f"There is no tagger at {path}.")
-    lines = spark.read.text(path).where(F.col("value").rlike(_CRFSUITE_WEIGHT))
-    kind, source, label, weight = (F.regexp_extract("value", _CRFSUITE_WEIGHT, no) for no in range(1, 5))
-    weights = lines.select(
-        F.when(kind == _CRFSUITE_TRANSITION, F.concat(F.lit(TRANSITION), source)).otherwise(source).alias("feature"),
-        label.alias("label"),
-        F.rint(weight.cast("double") * WEIGHT_SCALE).cast("int").alias("weight"),
-    )
-    labels = sorted(row.label for row in weights.select("label").distinct().take(MAX_LABELS + 1))
-    if not 0 < len(labels) <= MAX_LABELS:
-        raise ValueError(f"{path} is no CRFsuite dump with weights for 1 to {MAX_LABELS} labels.")
-    return SequenceTagger(weights, labels)
-
-
 def tagger_id(spark: SparkSession, folder: str) -> str:
     """What tells the tagger in a folder from any other that is or was saved there."""
     return _description(spark, folder)["id"]

@@ -2,14 +2,17 @@
 
 import hashlib
 from collections import Counter, defaultdict
+from contextlib import closing
 
 import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, final_plan, rows_of, saved_lines, table_rows
+from tests.support import assert_same_rows, final_plan, rows_of, saved_lines, shuffled_columns, table_rows
+from webentities.operators.affinity import least_squares
 from webentities.operators.affinity.als import fit
 from webentities.operators.affinity.model import AlsSettings
+from webentities.operators.counts import ENTITY, SITE
 from webentities.plans import affinity, history
 from webentities.sources.models import load_model
 
@@ -53,13 +56,36 @@ def test_fitted_vectors_are_close_to_the_optimum(spark, data_dir):
     assert brute_force.loss(ratings, *brute_force.alternate(ratings, entities, 1)) > 0.99 * loss
 
 
-def test_a_site_too_large_for_one_task_is_fitted_as_well(spark, odd_dir):
+def rating_table(spark, ratings):
+    rows = [(host, *entity, n) for (host, entity), n in ratings.items()]
+    return spark.createDataFrame(rows, "host string, token string, label string, n bigint")
+
+
+def test_the_size_of_a_site_brings_advice_and_no_other_solver(spark, odd_dir, caplog):
+    model = fit(rating_table(spark, rated(odd_dir)), AlsSettings(iterations=1, rank=2, block_ratings=90))
+    assert "userFactors" in final_plan(model.sites)
+    assert "'split' would suit" in caplog.text
+
+
+def test_splitting_hot_keys_changes_no_vector_and_a_step_shuffles_no_ratings(spark, odd_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    ratings, entities = rated(odd_dir), load_model(session, odd_dir).entities
+    fixed = defaultdict(lambda: np.zeros(10), {(row.token, row.label): row.features for row in entities.collect()})
+    side = least_squares.Side(rating_table(session, ratings), SITE, ENTITY, AlsSettings(block_ratings=100))
+    with closing(side):
+        solved = side.solved(entities)
+        found = [(row.host, *row.features) for row in solved.collect()]
+        assert_same_rows(found, [(host, *vector) for host, vector in brute_force.solve_side(ratings, 0, fixed).items()])
+        shuffled = shuffled_columns(solved)
+        assert any("sums" in columns or "sum" in columns for columns in shuffled)
+        assert not any("n" in columns for columns in shuffled)
+
+
+def test_a_site_too_large_for_one_task_is_fitted_by_the_split_solver(spark, odd_dir):
     ratings = rated(odd_dir)
     largest = max(Counter(host for host, _ in ratings).values())
-    rows = [(host, *entity, n) for (host, entity), n in ratings.items()]
-    table = spark.createDataFrame(rows, "host string, token string, label string, n bigint")
-    model = fit(table, AlsSettings(iterations=8, block_ratings=largest - 1))
-    assert "userFactors" not in final_plan(model.sites)
+    model = fit(rating_table(spark, ratings), AlsSettings(iterations=8, solver="split", block_ratings=largest - 1))
     sites = {row.host: np.array(row.features) for row in model.sites.collect()}
     entities = {(row.token, row.label): np.array(row.features) for row in model.entities.collect()}
     optimum = brute_force.loss(ratings, *brute_force.fit(ratings))
@@ -90,6 +116,8 @@ def test_parameter_search(spark, sample_dir):
     known = {node for pair in train for node in pair}
     assert sorted(trial[:2] for trial in trials) == [(5, 0.1), (5, 1.0), (10, 0.1), (10, 1.0)]
     assert [trial for trial in trials if trial.is_best] == [min(trials, key=lambda trial: trial.test_mse)]
+    errors = {trial[:2]: trial.train_mse for trial in trials}
+    assert all(errors[rank, 0.1] < errors[rank, 1.0] for rank in (5, 10))
     for trial in trials:
         assert (trial.n_train, trial.n_test) == (len(train), sum(set(pair) <= known for pair in test))
         independent = brute_force.fit(train, trial.model_rank, trial.regularisation)
@@ -110,6 +138,19 @@ def test_recommendations_are_the_trained_models_best(spark, data_dir, tmp_path):
         assert [scores.pop((row.token, row.label)) for row in suggested[host]] == best
 
 
+def test_suggested_entities_are_rated_above_average(spark, larger_dir):
+    ratings, by_entity = rated(larger_dir), defaultdict(list)
+    for (_, entity), n in ratings.items():
+        by_entity[entity].append(n)
+    suggested = affinity.affinity_recommendations(spark, larger_dir).collect()
+    assert np.mean([np.mean(by_entity[row.token, row.label]) for row in suggested]) > np.mean(list(ratings.values()))
+
+
+def test_implicit_ratings_suggest_better_than_explicit_ones(spark, larger_dir):
+    hits = {row.model: row.n_hits for row in affinity.affinity_suggestion_quality(spark, larger_dir).collect()}
+    assert hits["implicit"] > max(10 * hits["affinity"], 0.8 * hits["popularity"]), hits
+
+
 def test_suggestion_quality(spark, data_dir, tmp_path):
     result = affinity.affinity_suggestion_quality(spark, data_dir, str(tmp_path))
     known, hidden = split(rated(data_dir))
@@ -125,7 +166,8 @@ def test_suggestion_quality(spark, data_dir, tmp_path):
         return name, len(suggested), hits, len(hidden), hits / len(suggested), hits / len(hidden)
 
     by_model = judged("affinity", lambda host, entity: sites[host] @ entities[entity])
-    assert_same_rows(result, [by_model, judged("popularity", lambda _, entity: reach[entity])])
+    by_reach = judged("popularity", lambda _, entity: reach[entity])
+    assert_same_rows(result.where("model != 'implicit'"), [by_model, by_reach])
 
 
 def test_warm_start_is_exact(spark, data_dir, tmp_path):

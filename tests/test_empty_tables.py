@@ -10,18 +10,25 @@ REPORTS = {
     "crawl_stage_metrics": [(stage, 0) for stage in STAGES],
     "saved_counts_retrain": [(0, 0, 0, None, None)],
     "saved_model_errors": [(None, 0, 0, 0, 0, None)],
-    "affinity_suggestion_quality": [(model, 0, 0, 0, None, None) for model in ("affinity", "popularity")],
+    "affinity_suggestion_quality": [(name, 0, 0, 0, None, None) for name in ("affinity", "implicit", "popularity")],
     "affinity_parameter_search": [
         (rank, penalty, 0, 0, None, None, (rank, penalty) == (5, 1.0)) for rank in (5, 10) for penalty in (0.1, 1.0)
     ],
 }
+TRAINING = ["tagger_training", "train_and_tag_texts"]
 
 
-@pytest.mark.parametrize("name", sorted(table_jobs().keys() - {"tagger_training"}))
+@pytest.mark.parametrize("name", sorted(table_jobs().keys() - {*TRAINING, "pretrained_model_mentions"}))
 def test_job_on_empty_tables(spark, empty_dir, name):
     assert_same_rows(table_jobs()[name](spark, empty_dir), REPORTS.get(name, []))
 
 
-def test_training_a_tagger_on_nothing_says_so(spark, empty_dir):
+def test_an_imported_model_finds_nothing_in_no_text(spark, empty_dir, tmp_path):
+    (tmp_path / "model.txt").write_text("  (0) w[0]=Ada --> B-PER: 1.0")
+    assert table_jobs()["pretrained_model_mentions"](spark, empty_dir, str(tmp_path / "model.txt")).isEmpty()
+
+
+@pytest.mark.parametrize("name", TRAINING)
+def test_training_a_tagger_on_nothing_says_so(spark, empty_dir, name):
     with pytest.raises(ValueError, match="Training needs tokens"):
-        table_jobs()["tagger_training"](spark, empty_dir)
+        table_jobs()[name](spark, empty_dir)

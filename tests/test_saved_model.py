@@ -69,7 +69,7 @@ def test_sites_for_entities(spark, data_dir):
 
 
 @pytest.mark.parametrize("block_size", [7, 40])
-def test_search_stays_exact_when_items_exceed_the_broadcast_block(spark, odd_dir, block_size):
+def test_search_stays_exact_when_items_exceed_the_broadcast_block(spark, odd_dir, block_size, visitors):
     mentions = load(spark, odd_dir, "entity_mentions")
     seen = mentions.select(F.struct(*SITE).alias("query"), F.struct(*ENTITY).alias("item"))
     queries = keyed(load(spark, odd_dir, "site_factors"), SITE)
@@ -77,6 +77,7 @@ def test_search_stays_exact_when_items_exceed_the_broadcast_block(spark, odd_dir
     best = Search(k=10, rank=10, block_size=block_size).best_unseen(queries, items, seen)
     expected = best_matches(vectors(odd_dir, "site_factors"), vectors(odd_dir, "entity_factors"), mentioned(odd_dir))
     assert_same_rows(best.select("query.*", "place", "item.*", "score"), expected)
+    assert all(any(row.features) for rows in visitors for row in rows)
 
 
 def test_new_sites_are_folded_in_beside_the_old(spark, data_dir, tmp_path):
@@ -91,9 +92,9 @@ def test_new_sites_are_folded_in_beside_the_old(spark, data_dir, tmp_path):
     assert all((written[site] == vector).all() for site, vector in sites.items())
 
 
-def test_similar_entities(spark, data_dir):
+def nearest_by_all_pairs(entities):
     by_label, expected = defaultdict(dict), []
-    for (token, label), vector in sorted(vectors(data_dir, "entity_factors").items()):
+    for (token, label), vector in sorted(entities.items()):
         if vector.any():
             by_label[label][token] = vector
     for label, members in by_label.items():
@@ -102,7 +103,36 @@ def test_similar_entities(spark, data_dir):
         for row, cosines in enumerate(matrix @ matrix.T / np.outer(lengths, lengths)):
             order = [at for at in np.argsort(-cosines.round(9), kind="stable")[:6] if at != row][:5]
             expected += [(tokens[row], label, place, tokens[at], cosines[at]) for place, at in enumerate(order, 1)]
+    return expected
+
+
+@pytest.fixture
+def visitors(monkeypatch):
+    """The query rows of each search within cells."""
+    seen, within_cells = [], Search.within_cells
+
+    def recording(search, queries, items):
+        seen.append(queries.collect())
+        return within_cells(search, queries, items)
+
+    monkeypatch.setattr(Search, "within_cells", recording)
+    return seen
+
+
+def test_similar_entities(spark, data_dir):
+    expected = nearest_by_all_pairs(vectors(data_dir, "entity_factors"))
     assert_same_rows(saved_model.similar_entities(spark, data_dir), expected)
+    assert_same_rows(similarity.nearest_entities(load(spark, data_dir, "entity_factors"), 5, cell_size=20), expected)
+
+
+def test_similar_entities_skip_most_cells_and_stay_exact(spark, visitors):
+    generator = np.random.default_rng(2)
+    matrix = np.repeat(generator.normal(size=(30, 10)), 100, axis=0) + generator.normal(0, 0.2, (3000, 10))
+    tokens = [f"e{no:04d}" for no in range(3000)]
+    entities = spark.createDataFrame(pa.table({"token": tokens, "label": ["X"] * 3000, "features": matrix.tolist()}))
+    expected = nearest_by_all_pairs({(token, "X"): row for token, row in zip(tokens, matrix)})
+    assert_same_rows(similarity.nearest_entities(entities, 5, cell_size=50), expected)
+    assert sum(map(len, visitors)) < 0.15 * 3000 * 60
 
 
 def test_similar_sites(spark, data_dir):

@@ -4,6 +4,7 @@ Ratings are rows of ``host``, ``token``, ``label`` and ``n``. They are read seve
 they should come from a stored table.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -48,17 +49,15 @@ class RatingMatrix:
         return cls(index, index.encode(ratings), size)
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> AffinityModel:
-        """Factorise the matrix and give the vectors their names back.
-
-        Spark ML does that fastest, but it holds all ratings of a site or entity in one task. If
-        they don't fit into its blocks, the same equations are summed by aggregates instead.
-        """
+        """Factorise the matrix with the solver that the settings name, and give the vectors their names back."""
         if not self.size:
             sites = entities = self.cells.sparkSession.createDataFrame([], "id int, features array<double>")
-        elif self._fits_into_blocks(settings.block_ratings):
-            sites, entities = self._fit_in_blocks(settings)
+        elif settings.solver == "split":
+            sites, entities = self._fit_with_split_keys(settings)
         else:
-            sites, entities = self._fit_by_aggregates(settings)
+            if not self._fits_into_blocks(settings.block_ratings):
+                logging.getLogger("webentities").warning("The solver 'split' would suit ratings of this size better.")
+            sites, entities = self._fit_in_blocks(settings)
 
         def named(factors: DataFrame, index: DataFrame, id_name: str) -> DataFrame:
             vectors = factors.toDF(id_name, "features").withColumn("features", F.col("features").cast("array<double>"))
@@ -96,10 +95,10 @@ class RatingMatrix:
         ).fit(self.cells)
         return fitted.userFactors, fitted.itemFactors
 
-    def _fit_by_aggregates(self, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
+    def _fit_with_split_keys(self, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
         draws = (F.xxhash64("entity_id", F.lit(settings.seed), F.lit(at)) / 2.0**63 for at in range(settings.rank))
         start = self.index.entities.select("entity_id", F.array(*draws).alias("features"))
-        return least_squares.alternate(self.cells, ["host_id"], ["entity_id"], start, settings)
+        return least_squares.alternate(materialise(self.cells, "cells"), ["host_id"], ["entity_id"], start, settings)
 
 
 def fit(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> AffinityModel:

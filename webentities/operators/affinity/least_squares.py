@@ -1,46 +1,135 @@
-"""Alternating least squares as joins and aggregates.
+"""Alternating least squares that starts from given vectors and splits hot keys.
 
-Spark ML's ALS always starts from random vectors, and gathers each site's ratings in one task.
-These steps start from given vectors. They sum each vector's normal equations with an ordinary
-aggregate, so a site of any size is shared among tasks. Only the small linear systems are solved
-in Python.
+Spark ML's ALS always starts from random vectors, and gathers each site's ratings in one task. Here the
+ratings are laid out in blocks once per side, a large site or entity over several. Each step then sends
+only vectors to the blocks that need them, and only the partial sums of the split keys any further.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
+from contextlib import closing
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webentities.functions.vectors import to_matrix, to_vectors
 from webentities.operators.affinity.model import AffinityModel, AlsSettings
-from webentities.operators.balance import look_up
+from webentities.operators.balance import look_up, shuffle_partitions
 from webentities.operators.counts import ENTITY, SITE
+from webentities.session import side_by_side
 from webentities.sources.workspace import materialise
 
+# A key is split into parts of this share of a block, so that blocks come out even.
+_PARTS_PER_BLOCK = 4
 
-def solve_vectors(rated: DataFrame, keys: Sequence[str], settings: AlsSettings) -> DataFrame:
-    """For each key, ``n_ratings`` and the ``features`` that best explain its ratings.
+# Smaller blocks only add tasks.
+_MIN_BLOCK_RATINGS = 50_000
 
-    Each row of ``rated`` has a rating ``n`` and the fixed ``features`` of the other side.
-    """
-    rank, regularisation = settings.rank, settings.regularisation
-    rows, columns = np.triu_indices(rank)
-    unpacked = rated.selectExpr(*keys, "double(n) AS n", *(f"get(features, {at}) AS x{at}" for at in range(rank)))
-    terms = [f"x{row} * x{column}" for row, column in zip(rows, columns)] + [f"x{row} * n" for row in range(rank)]
-    sums = F.expr(f"array({', '.join(f'sum({term})' for term in terms)})")
-
-    def solve(summed: pa.Array, n_ratings: pa.Array) -> pa.Array:
-        products, targets = np.hsplit(to_matrix(summed, len(terms)), [len(rows)])
-        gram = np.empty((len(products), rank, rank))
+_SOLUTION = "features array<double>, n_ratings bigint"
+
+
+@dataclass(frozen=True)
+class NormalEquations:
+    """A key's sums: its products of two features, of a feature with ``n``, and last its number of ratings."""
+
+    rank: int
+    regularisation: float
+
+    @property
+    def n_sums(self) -> int:
+        """How many numbers that is."""
+        return self.rank * (self.rank + 3) // 2 + 1
+
+    def sums(self, vectors: np.ndarray, n: np.ndarray, key_nos: np.ndarray) -> np.ndarray:
+        """The sums of each key, from each rating's fixed vector, value and key."""
+        columns = np.ascontiguousarray(vectors.T)
+        factors = [(columns[row], columns[column]) for row, column in zip(*np.triu_indices(self.rank))]
+        factors += [(column, n) for column in columns]
+        return np.column_stack([*(np.bincount(key_nos, one * other) for one, other in factors), np.bincount(key_nos)])
+
+    def solve(self, sums: np.ndarray) -> pa.Array:
+        """The vector that best explains each key's ratings."""
+        products, targets, n_ratings = np.hsplit(sums, [-self.rank - 1, -1])
+        gram, (rows, columns) = np.empty((len(sums), self.rank, self.rank)), np.triu_indices(self.rank)
         gram[:, rows, columns] = gram[:, columns, rows] = products
-        gram += regularisation * n_ratings.to_numpy()[:, None, None] * np.eye(rank)
+        gram += self.regularisation * n_ratings[:, :, None] * np.eye(self.rank)
         return to_vectors(np.linalg.solve(gram, targets[:, :, None])[:, :, 0])
 
-    equations = unpacked.groupBy(*keys).agg(sums.alias("sums"), F.count("*").alias("n_ratings"))
-    features = F.arrow_udf(solve, "array<double>")("sums", "n_ratings")
-    return equations.select(*keys, features.alias("features"), "n_ratings")
+
+class Side:
+    """Ratings laid out to solve the vectors of the ``own`` keys from those of the ``other`` ones.
+
+    The blocks are cached until :meth:`close`. A lost one is made again from ``ratings``, a stored table.
+    """
+
+    def __init__(self, ratings: DataFrame, own: Sequence[str], other: Sequence[str], settings: AlsSettings):
+        self._own, self._other = list(own), list(other)
+        self._equations = NormalEquations(settings.rank, settings.regularisation)
+        size, cores = ratings.count(), ratings.sparkSession.sparkContext.defaultParallelism
+        self._n_blocks = max(1, min(cores, size // _MIN_BLOCK_RATINGS), math.ceil(size / settings.block_ratings))
+
+        n_parts = F.ceil(F.count("*") * _PARTS_PER_BLOCK / settings.block_ratings)
+        hot = ratings.groupBy(*own).agg(n_parts.alias("n_parts")).where(F.col("n_parts") > 1)
+        if hot.isEmpty():
+            self._whole, self._split = self._laid_out(ratings, 1), ()
+        else:
+            self._whole = self._laid_out(look_up(ratings, hot, own, "left_anti"), 1)
+            self._split = self._laid_out(look_up(ratings, hot, own), F.col("n_parts"))
+
+    def solved(self, vectors: DataFrame) -> DataFrame:
+        """Each own key's ``features`` and ``n_ratings``. Other keys that ``vectors`` lacks count as zeros."""
+        equations, own = self._equations, self._own
+
+        def solution(sums: np.ndarray) -> dict[str, pa.Array]:
+            return {"features": equations.solve(sums), "n_ratings": sums[:, -1].astype(np.int64)}
+
+        def solve_added(sums: pa.Array) -> pa.Array:
+            return pa.record_batch(solution(to_matrix(sums, equations.n_sums))).to_struct_array()
+
+        solved = self._per_key(*self._whole, vectors, solution, _SOLUTION)
+        if not self._split:
+            return solved
+        parts = self._per_key(*self._split, vectors, lambda sums: {"sums": to_vectors(sums)}, "sums array<double>")
+        added = F.expr(f"array({', '.join(f'sum(sums[{at}])' for at in range(equations.n_sums))})")
+        hot = parts.groupBy(*own).agg(F.arrow_udf(solve_added, _SOLUTION)(added).alias("solution"))
+        return solved.unionByName(hot.select(*own, "solution.*"))
+
+    def close(self) -> None:
+        """Release the cached blocks."""
+        for table in (*self._whole, *self._split):
+            table.unpersist()
+
+    def _laid_out(self, ratings: DataFrame, n_parts: Column | int) -> tuple[DataFrame, DataFrame]:
+        """The ratings by ``block``, and the routes: the ``slot`` in which each block expects each vector."""
+        part = F.pmod(F.xxhash64(*self._other), n_parts)
+        dealt = ratings.withColumn("block", (F.pmod(F.xxhash64(*self._own), self._n_blocks) + part) % self._n_blocks)
+        block = Window.partitionBy("block")
+        key_no, slot = (F.dense_rank().over(block.orderBy(*keys)) - 1 for keys in (self._own, self._other))
+        dealt = dealt.repartition(min(self._n_blocks, shuffle_partitions(ratings)), "block")
+        blocks = dealt.select("block", *self._own, *self._other, "n", key_no.alias("key_no"), slot.alias("slot"))
+        return blocks.persist(), blocks.select(*self._other, "block", "slot").distinct().persist()
+
+    def _per_key(
+        self, blocks: DataFrame, routes: DataFrame, vectors: DataFrame, use: Callable[[np.ndarray], dict], schema: str
+    ) -> DataFrame:
+        """For each key of each block, the columns that ``use`` makes of its sums."""
+        equations, own = self._equations, self._own
+
+        def sum_block(ratings: pa.Table, routed: pa.Table) -> pa.Table:
+            key_nos, slots, n = (ratings[name].to_numpy() for name in ("key_no", "slot", "n"))
+            fixed = np.zeros((slots.max() + 1, equations.rank))
+            fixed[routed["slot"].to_numpy()] = to_matrix(routed["features"], equations.rank)
+            keys = ratings.select(own).take(np.unique(key_nos, return_index=True)[1])
+            return pa.table(dict(zip(own, keys.columns)) | use(equations.sums(fixed[slots], n, key_nos)))
+
+        # Fresh names, as both sides stem from one table.
+        routed = routes.join(vectors, self._other).select("block", "slot", "features").toDF("block", "slot", "features")
+        both = blocks.drop(*self._other).groupBy("block").cogroup(routed.groupBy("block"))
+        return both.applyInArrow(sum_block, f"{blocks.select(*own).schema.toNullable().toDDL()}, {schema}")
 
 
 def fold_in_sites(
@@ -49,7 +138,9 @@ def fold_in_sites(
     """Vectors for the sites that a model lacks, from their ratings of the entities it has."""
     unseen = look_up(ratings, model.sites.select(*SITE), SITE, "left_anti")
     settings = AlsSettings(rank=model.rank, regularisation=regularisation)
-    return solve_vectors(look_up(unseen, model.entities, ENTITY), SITE, settings)
+    usable = materialise(look_up(unseen, model.entities.select(*ENTITY), ENTITY, "left_semi"), "ratings")
+    with closing(Side(usable, SITE, ENTITY, settings)) as sites:
+        return materialise(sites.solved(model.entities), "vectors")
 
 
 def refresh(ratings: DataFrame, entity_vectors: DataFrame, settings: AlsSettings) -> AffinityModel:
@@ -67,15 +158,12 @@ def alternate(
     """
     if settings.iterations < 1:
         raise ValueError("It takes at least one iteration to give the sites vectors.")
-
-    def solved(rated: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return materialise(solve_vectors(rated, keys, settings).drop("n_ratings"), "vectors")
-
-    # Most entities have a few ratings. Lying together, they add up to one row before the shuffle.
-    ratings = materialise(ratings.orderBy(*entity, *site), "ratings")
-    or_zeros = F.coalesce("features", F.array_repeat(F.lit(0.0), settings.rank))
+    by_site, by_entity = side_by_side(
+        ratings.sparkSession, *(partial(Side, ratings, *keys, settings) for keys in ((site, entity), (entity, site)))
+    )
     entities = start
-    for _ in range(settings.iterations):
-        sites = solved(look_up(ratings, entities, entity, "left").withColumn("features", or_zeros), site)
-        entities = solved(look_up(ratings, sites, site), entity)
+    with closing(by_site), closing(by_entity):
+        for _ in range(settings.iterations):
+            sites = materialise(by_site.solved(entities).drop("n_ratings"), "vectors")
+            entities = materialise(by_entity.solved(sites).drop("n_ratings"), "vectors")
     return sites, entities

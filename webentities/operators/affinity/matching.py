@@ -8,6 +8,7 @@ and block are ever shuffled. Results have the columns ``query``, ``item``, ``sco
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +51,7 @@ class Search:
         Items are cut into blocks by falling length. The first block is broadcast and gives each
         query a score to beat. No dot product exceeds the product of the lengths, so a query then
         visits only the later blocks that could still beat it, usually none (Teflioudi, Gemulla
-        and Mykytiuk, "LEMP", SIGMOD 2015).
+        and Mykytiuk, "LEMP", SIGMOD 2015). A query of zeros ties with every item, and visits none.
         """
         by_length = items.withColumn("length", norm(F.col("features"), self.rank))
         numbered = number_rows(by_length, [F.desc("length"), "key"], "item_no")
@@ -67,12 +68,14 @@ class Search:
         found = self._against_broadcast(first_visits, blocks.where(F.col("cell") == 0))
         if numbered.size <= self.block_size:
             return found
-        found = materialise(found, "first-matches")
-        visits = materialise(self._later_visits(queries, found, blocks), "visits")
-        if visits.isEmpty():
-            return found
-        later = self.within_cells(materialise(visits.join(skips, ["key", "cell"], "left"), "visits"), blocks)
-        return self.merged(found.unionByName(later))
+        is_zero = F.forall("features", lambda feature: feature == 0)
+        found, zeros = materialise(found, "first-matches"), queries.where(is_zero)
+        visits = materialise(self._later_visits(queries.where(~is_zero), found, blocks), "visits")
+        more = [] if zeros.isEmpty() else [self._first_unseen(zeros, items, seen)]
+        if not visits.isEmpty():
+            more.append(self.within_cells(materialise(visits.join(skips, ["key", "cell"], "left"), "visits"), blocks))
+        found = found.join(zeros.select(F.col("key").alias("query")), "query", "left_anti")
+        return self.merged(reduce(DataFrame.unionByName, more, found)) if more else found
 
     def within_cells(self, queries: DataFrame, items: DataFrame) -> DataFrame:
         """Candidates that include each query's best among the items of the same ``cell``.
@@ -113,6 +116,21 @@ class Search:
         # By a hash of the key: Spark would drop a shuffle by the key itself after a join on it.
         return spread(queries, F.xxhash64("key")).mapInArrow(search_all, _result_schema(queries, one_block))
 
+    def _first_unseen(self, queries: DataFrame, items: DataFrame, seen: DataFrame) -> DataFrame:
+        """Candidates for queries that score 0 throughout: the first ``k`` items by key, and one more per seen pair."""
+        in_order = number_rows(items.select(F.col("key").alias("item")), ["item"], "item_no").rows
+        names = queries.select(F.col("key").alias("query"))
+        seen = materialise(look_up(seen, names, ["query"], "left_semi").distinct(), "seen")
+        last_no = self.k - 1 + F.zeroifnull("count")
+        # In two steps, so that no array grows with what a query has seen.
+        runs = names.join(seen.groupBy("query").count(), "query", "left").select(
+            "query", last_no.alias("last_no"), F.explode(F.sequence(F.lit(0), last_no, F.lit(self.block_size)))
+        )
+        item_nos = F.sequence("col", F.least(F.col("col") + self.block_size - 1, "last_no"))
+        offered = look_up(runs.select("query", F.explode(item_nos).alias("item_no")), in_order, ["item_no"])
+        unseen = offered.join(seen, ["query", "item"], "left_anti")
+        return unseen.select("query", "item", F.lit(0.0).alias("score"), F.lit(0).alias("place"))
+
     def _later_visits(self, queries: DataFrame, found: DataFrame, blocks: DataFrame) -> DataFrame:
         """A row for each query and each block after the first that may hold a better item."""
         longest = blocks.where(F.col("cell") > 0).groupBy("cell").agg(F.max("length").alias("length"))

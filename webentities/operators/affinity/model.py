@@ -14,21 +14,33 @@ from webentities.operators.balance import look_up
 from webentities.operators.counts import ENTITY, SITE
 
 RANK = 10
+SOLVERS = ("spark-ml", "split")
 
 
 @dataclass(frozen=True)
 class AlsSettings:
-    """Settings of alternating least squares for explicit ratings.
-
-    Each vector's penalty is ``regularisation`` times its number of ratings. ``block_ratings``
-    doesn't change what is fitted: it is how many ratings one task may hold in memory.
+    """Settings of alternating least squares. None of them is ever chosen by the size of the data.
+
+    Attributes:
+        regularisation: Times its number of ratings, each vector's penalty.
+        solver: ``spark-ml`` is fastest, but holds all ratings of a site or entity in one task. ``split``
+            shares them among tasks and works in double precision. The two start from different vectors.
+        implicit: Fit whether a site names an entity at all, with its count as the confidence (Hu, Koren and
+            Volinsky, ICDM 2008). That predicts no counts but suggests far better. For ``spark-ml`` only.
+        block_ratings: How many ratings one task should hold. It doesn't change what is fitted.
     """
 
     rank: int = RANK
     iterations: int = 20
     regularisation: float = 1.0
     seed: int = 42
-    block_ratings: int = 5_000_000
+    solver: str = SOLVERS[0]
+    implicit: bool = False
+    block_ratings: int = 2_000_000
+
+    def __post_init__(self) -> None:
+        if self.solver not in SOLVERS or (self.implicit and self.solver != "spark-ml"):
+            raise ValueError(f"The solver must be one of {SOLVERS}, and spark-ml for implicit ratings.")
 
 
 @dataclass(frozen=True)
@@ -49,13 +61,15 @@ class AffinityModel:
     def capture_scores(self, mentions: DataFrame) -> DataFrame:
         """Per ``capture_id`` and ``host``: ``n_mentions``, the ``n_scored`` ones, and their ``score_sum``.
 
-        A capture's entity vectors are added up first, so only one row per capture meets the sites.
+        Equal mentions are counted before they meet the entities, and a capture's entity vectors are
+        added up before they meet the sites.
         """
-        entities = look_up(mentions, self.entities, ENTITY, "left")
+        n = F.col("count")
+        entities = look_up(mentions.groupBy("capture_id", *SITE, *ENTITY).count(), self.entities, ENTITY, "left")
         captures = entities.groupBy("capture_id", *SITE).agg(
-            F.count("*").alias("n_mentions"),
-            F.count("features").alias("n_known"),
-            F.array(*(F.sum(F.col("features")[at]) for at in range(self.rank))).alias("entity_features"),
+            F.sum(n).alias("n_mentions"),
+            F.sum(F.when(F.col("features").isNotNull(), n).otherwise(0)).alias("n_known"),
+            F.array(*(F.sum(n * F.col("features")[at]) for at in range(self.rank))).alias("entity_features"),
         )
         sites = self.sites.withColumnRenamed("features", "site_features")
         n_scored = F.when(F.col("site_features").isNotNull(), F.col("n_known")).otherwise(0)

@@ -1,6 +1,7 @@
 """Which entities and which sites a model finds alike."""
 
 import math
+from collections.abc import Callable
 from dataclasses import replace
 
 import numpy as np
@@ -22,11 +23,32 @@ from webentities.sources.workspace import materialise
 _MAX_PIVOTS = 1 << 15
 _ROWS_AT_ONCE = 256
 
+# Widens the cosine to beat by more than its rounding, so that ties are searched for too.
+_COSINE_SLACK = 1e-8
 
-def nearest_entities(entities: DataFrame, k: int, rank: int = RANK) -> DataFrame:
-    """For each entity, exactly the ``k`` others of its label with the highest cosine."""
-    cells = keyed(_directions(entities, rank), ENTITY).withColumn("cell", F.col("key.label"))
-    nearest = _nearest_others(cells, cells, Search(k, rank, decimals=9))
+# Covers the rounding with which vectors are filed.
+_PLANE_SLACK = 1e-5
+
+
+def nearest_entities(entities: DataFrame, k: int, rank: int = RANK, cell_size: int = 2048) -> DataFrame:
+    """For each entity, exactly the ``k`` others of its label with the highest cosine.
+
+    Entities are filed under their nearest pivot, about ``cell_size`` to each. An entity's own cell gives it
+    an angle to beat, and it then searches only the cells whose border lies within that angle.
+    """
+    directions, search = keyed(_directions(entities, rank), ENTITY), Search(k, rank, decimals=9)
+    distinct = _without_surplus_copies(directions, ["key.label"], k)
+    pivots = _Pivots(distinct, math.ceil(distinct.count() / cell_size), rank)
+
+    def filed(rows: DataFrame, pivot: Column) -> DataFrame:
+        cell = F.struct("key.label", "pivot").alias("cell")
+        return materialise(rows.withColumn("pivot", pivot).select("key", "features", cell), "cells")
+
+    items = filed(distinct, pivots.nearest(1))
+    nearest = materialise(_nearest_others(filed(directions, pivots.nearest(1)), items, search), "first-matches")
+    to_beat = nearest.where(F.col("place") == k).select(F.col("query").alias("key"), "score")
+    visits = filed(directions.join(to_beat, "key", "left"), pivots.within_reach(F.col("score")))
+    nearest = search.merged(nearest.unionByName(_nearest_others(visits, items, search)))
     return nearest.select("query.*", "place", F.col("item.token").alias("other_token"), "similarity")
 
 
@@ -38,24 +60,10 @@ def nearest_sites(sites: DataFrame, k: int, probes: int = 12, rank: int = RANK)
     95% of the true neighbours even among ten-dimensional vectors that form no groups at all.
     """
     directions = keyed(_directions(sites, rank), SITE)
-    # Among equal vectors any k + 1 answer every search as well as all of them would.
-    distinct = materialise(top_per_group(directions, ["features"], ["key"], k + 1), "directions")
-    n_pivots = min(_MAX_PIVOTS, math.isqrt(distinct.count()))
-    chosen = distinct.where(F.col("place") == 1).orderBy(F.xxhash64("key")).limit(n_pivots)
-    context = sites.sparkSession.sparkContext
-    pivots = context.broadcast(to_matrix(chosen.select("features").toArrow()["features"], rank))
-
-    def cells(count: int) -> Column:
-        def nearest_pivots(batch: pa.Array) -> pa.Array:
-            vectors, wanted = to_matrix(batch, rank), min(count, len(pivots.value))
-            slices = np.array_split(vectors, math.ceil(len(vectors) / _ROWS_AT_ONCE))
-            nearest = [(-part @ pivots.value.T).argpartition(wanted - 1)[:, :wanted].copy() for part in slices]
-            return to_vectors(np.concatenate(nearest))
-
-        return F.explode_outer(F.arrow_udf(nearest_pivots, "array<bigint>")("features"))
-
-    queries = materialise(directions.withColumn("cell", cells(probes)), "probes")
-    items = materialise(distinct.drop("place").withColumn("cell", cells(1)), "cells")
+    distinct = _without_surplus_copies(directions, [], k)
+    pivots = _Pivots(distinct, math.isqrt(distinct.count()), rank)
+    queries = materialise(directions.withColumn("cell", pivots.nearest(probes)), "probes")
+    items = materialise(distinct.drop("place").withColumn("cell", pivots.nearest(1)), "cells")
     nearest = _nearest_others(queries, items, Search(k, rank))
     return nearest.select("query.*", "place", F.col("item.host").alias("other_host"), "similarity")
 
@@ -75,6 +83,67 @@ def cluster_sites(sites: DataFrame, k: int, seed: int = 42, rank: int = RANK) ->
     return assigned.join(F.broadcast(means), "cluster_no").select("host", "cluster_no", distance)
 
 
+class _Pivots:
+    """A bounded, broadcast choice among some directions. Its methods give a row for each pivot number they find."""
+
+    def __init__(self, distinct: DataFrame, count: int, rank: int):
+        chosen = distinct.where(F.col("place") == 1).orderBy(F.xxhash64("key")).limit(min(count, _MAX_PIVOTS))
+        matrix = to_matrix(chosen.select("features").toArrow()["features"], rank)
+        self._matrix, self._rank = distinct.sparkSession.sparkContext.broadcast(matrix), rank
+
+    def nearest(self, count: int) -> Column:
+        """The pivots that are nearest to a row's ``features``."""
+
+        def choose(cosines: np.ndarray, _: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+            if count == 1:
+                return np.arange(len(pivots)) == _own_pivots(cosines)
+            return cosines >= -np.partition(-cosines, wanted := min(count, len(pivots)) - 1)[:, [wanted]]
+
+        return self._chosen(choose, F.lit(0.0))
+
+    def within_reach(self, cosine: Column) -> Column:
+        """The other pivots whose cells may hold a direction with this ``cosine`` or more; all if it is null.
+
+        Any such direction lies beyond the plane halfway between that pivot and the row's own.
+        """
+
+        def choose(cosines: np.ndarray, to_beat: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+            own = _own_pivots(cosines)
+            sine = np.sqrt(1 - np.clip(to_beat - _COSINE_SLACK, 0, 1) ** 2)
+            apart = np.sqrt(np.maximum(2 - 2 * pivots[own[:, 0]] @ pivots.T, 0))
+            is_near = np.take_along_axis(cosines, own, 1) - cosines <= sine[:, None] * apart + _PLANE_SLACK
+            return is_near & (np.arange(len(pivots)) != own)
+
+        return self._chosen(choose, F.zeroifnull(cosine))
+
+    def _chosen(self, choose: Callable[..., np.ndarray], value: Column) -> Column:
+        pivots, rank = self._matrix, self._rank
+
+        def pivot_nos(features: pa.Array, values: pa.Array) -> pa.Array:
+            vectors, found = _on_grid(to_matrix(features, rank)), []
+            for start in range(0, len(vectors), _ROWS_AT_ONCE):
+                rows = slice(start, start + _ROWS_AT_ONCE)
+                cosines = vectors[rows] @ _on_grid(pivots.value).T
+                found.extend(map(np.flatnonzero, choose(cosines, values[rows].to_numpy(), pivots.value)))
+            return pa.array(found, pa.list_(pa.int64()))
+
+        return F.explode(F.arrow_udf(pivot_nos, "array<bigint>")("features", value))
+
+
+def _own_pivots(cosines: np.ndarray) -> np.ndarray:
+    return cosines.argmax(axis=1, keepdims=True)
+
+
+def _on_grid(vectors: np.ndarray) -> np.ndarray:
+    """Round so that sums of products are exact: every task then files a vector under the same pivot."""
+    return np.rint(vectors * 2**24) / 2**24
+
+
+def _without_surplus_copies(directions: DataFrame, group: list[str], k: int) -> DataFrame:
+    """Among equal vectors, the first ``k`` + 1 answer every search as well as all of them would."""
+    return materialise(top_per_group(directions, [*group, "features"], ["key"], k + 1), "directions")
+
+
 def _directions(vectors: DataFrame, rank: int) -> DataFrame:
     """The vectors scaled to length 1, without those that are all zeros."""
     features = F.col("features")

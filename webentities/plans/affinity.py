@@ -13,6 +13,9 @@ from webentities.sources.models import ENTITY_TABLE
 from webentities.sources.tables import load, load_spread
 from webentities.sources.workspace import materialise
 
+# Implicit ratings are 0 or 1, so the penalty that suits counts would shrink every vector to nothing.
+IMPLICIT = AlsSettings(implicit=True, regularisation=0.1)
+
 
 def mentions_to_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train on the stored mentions, report the training error and save the predictions."""
@@ -78,11 +81,16 @@ def affinity_recommendations(spark: SparkSession, data_dir: str, output: str | N
 def affinity_suggestion_quality(
     spark: SparkSession, data_dir: str, output: str | None = None, k: int = 10
 ) -> DataFrame:
-    """Test the model's suggestions on held-out ratings, next to suggesting what is popular."""
+    """Test the model's suggestions on held-out ratings, next to an implicit model's and to what is popular."""
     ratings = _ratings(spark, data_dir)
     known, hidden = ratings.where(~als.is_held_out()), ratings.where(als.is_held_out())
-    trained = RunOutput.start(spark, output).save_model(als.fit(known))
-    return suggestion_quality({"affinity": trained, "popularity": popularity_model(known)}, known, hidden, k)
+    matrix = als.RatingMatrix.of(known)
+    models = {
+        "affinity": RunOutput.start(spark, output).save_model(matrix.fit()),
+        "implicit": matrix.fit(IMPLICIT),
+        "popularity": popularity_model(known),
+    }
+    return suggestion_quality(models, known, hidden, k)
 
 
 def affinity_warm_start(

@@ -9,7 +9,7 @@ from webentities.operators.counts import ratings_of
 from webentities.plans.outputs import RunOutput
 from webentities.sources.models import ENTITY_TABLE, SITE_TABLE, load_model
 from webentities.sources.tables import load, table_path
-from webentities.sources.workspace import materialise, new_folder
+from webentities.sources.workspace import new_folder
 
 
 def saved_model_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -40,7 +40,7 @@ def fold_in_new_sites(spark: SparkSession, data_dir: str, output: str | None = N
     Writes the site table with the new vectors added, and returns those, one row per feature.
     """
     model = load_model(spark, data_dir)
-    new_sites = materialise(fold_in_sites(ratings_of(_mentions(spark, data_dir)), model), "new-sites")
+    new_sites = fold_in_sites(ratings_of(_mentions(spark, data_dir)), model)
     all_sites = model.sites.unionByName(new_sites.drop("n_ratings"))
     all_sites.write.parquet(table_path(output or new_folder(spark, "model"), SITE_TABLE))
     features = F.posexplode("features").alias("feature_no", "feature_value")

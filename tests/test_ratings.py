@@ -87,6 +87,15 @@ def test_trimming_follows_a_cascade_to_its_end(spark):
     assert_same_rows(graph.dense_core(spark.createDataFrame(square + tail, RATING_SCHEMA), 2), square)
 
 
+def test_trimming_reads_fewer_ratings_as_they_die(spark, monkeypatch):
+    sizes, without = [], graph._Degrees.without
+    monkeypatch.setattr(graph._Degrees, "without", lambda *given: sizes.append(given[1].count()) or without(*given))
+    square = [(host, token, "X", 1) for host in "ab" for token in ("0", "y")]
+    tail = [("tail", "0", "X", 1), *(("tail", f"rare{no}", "X", 1) for no in range(100))]
+    assert_same_rows(graph.dense_core(spark.createDataFrame(square + tail, RATING_SCHEMA), 2), square)
+    assert sizes == [105, 5]
+
+
 def test_components(spark, data_dir):
     neighbours = defaultdict(set)
     for host, entity in rated(data_dir):

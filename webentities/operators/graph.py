@@ -5,40 +5,65 @@ shared folder, so plans stay short and a lost executor costs one pass at most.
 """
 
 from collections.abc import Sequence
+from copy import copy
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from webentities.operators.balance import look_up
 from webentities.operators.counts import ENTITY, SITE, SITE_ENTITY
 from webentities.sources.workspace import materialise
 
+_MAX_BROADCAST_NODES = 100_000
+
 
 def dense_core(ratings: DataFrame, min_ratings: int) -> DataFrame:
     """The largest set of ratings in which every site and entity has at least ``min_ratings``.
 
-    The sites that remain decide which entities do, and those decide on the sites again. A pass
-    therefore stores only a list of sites, never the ratings.
+    Sites and entities are peeled off in turn. Each keeps its degree, from which a pass subtracts only the
+    ratings of the nodes that have just gone. Whenever half of the stored ratings are dead, the living ones
+    are stored anew, so a pass never reads more than twice what is left.
     """
-
-    def dense(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return rows.groupBy(*keys).count().where(F.col("count") >= min_ratings).select(*keys)
-
-    def among(rows: DataFrame, members: DataFrame) -> DataFrame:
-        return look_up(rows, members, members.columns, "left_semi")
-
-    def dense_sites(entities: DataFrame) -> tuple[DataFrame, int]:
-        sites = materialise(dense(among(stored, entities), SITE), "sites")
-        return sites, sites.count()
-
     stored = materialise(ratings, "ratings")
-    sites, n_sites = dense_sites(dense(stored, ENTITY))
-    while True:
-        entities = dense(among(stored, sites), ENTITY)
-        remaining, n_remaining = dense_sites(entities)
-        if n_remaining == n_sites:
-            return among(among(stored, sites), entities).select(*ratings.columns)
-        sites, n_sites = remaining, n_remaining
+    leaving, staying = (_Degrees(stored.groupBy(*keys).count(), keys, min_ratings) for keys in (ENTITY, SITE))
+    n_stored = leaving.n_ratings
+    while leaving.n_sparse or staying.n_sparse:
+        leaving, staying = staying.without(stored, leaving), leaving.dense_part()
+        if 2 * leaving.n_ratings <= n_stored:
+            stored, n_stored = materialise(leaving.own(staying.own(stored)), "ratings"), leaving.n_ratings
+    return leaving.own(staying.own(stored)).select(*ratings.columns)
+
+
+class _Degrees:
+    """The remaining nodes of one side, each with the ``count`` of its ratings by the other side's."""
+
+    def __init__(self, counts: DataFrame, keys: Sequence[str], min_ratings: int):
+        self._keys, self._min_ratings, seen = list(keys), min_ratings, Observation()
+        self._is_sparse = F.col("count") < min_ratings
+        figures = F.count_if(self._is_sparse).alias("n_sparse"), F.zeroifnull(F.sum("count")).alias("n_ratings")
+        self._counts = materialise(counts.observe(seen, *figures), "degrees")
+        self.n_sparse, self.n_ratings = seen.get["n_sparse"], seen.get["n_ratings"]
+
+    def own(self, ratings: DataFrame) -> DataFrame:
+        """The ratings of these nodes."""
+        return look_up(ratings, self._counts.select(*self._keys), self._keys, "left_semi")
+
+    def without(self, ratings: DataFrame, others: "_Degrees") -> "_Degrees":
+        """The degrees once the sparse ones among ``others`` have gone."""
+        sparse = others._counts.where(others._is_sparse).select(*others._keys)
+        # Spark would judge the few sparse nodes by the size of the table that they are filtered from.
+        sparse = F.broadcast(sparse) if others.n_sparse <= _MAX_BROADCAST_NODES else sparse
+        lost = look_up(ratings, sparse, others._keys, "left_semi").select(*self._keys, F.lit(-1).alias("count"))
+        # A node that has gone before has only losses, and gets no degree.
+        degree = F.when(F.max("count") >= 0, F.sum("count")).alias("count")
+        counts = self._counts.unionByName(lost).groupBy(*self._keys).agg(degree)
+        return _Degrees(counts.dropna(subset="count"), self._keys, self._min_ratings)
+
+    def dense_part(self) -> "_Degrees":
+        """These nodes without the sparse ones."""
+        dense = copy(self)
+        dense._counts, dense.n_sparse = self._counts.where(~self._is_sparse), 0
+        return dense
 
 
 def site_components(mentions: DataFrame) -> DataFrame:

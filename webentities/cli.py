@@ -9,15 +9,17 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from webentities.operators.affinity.model import AlsSettings
+from webentities.operators.affinity.model import SOLVERS, AlsSettings
 from webentities.operators.reading import Reading
-from webentities.plans import crawl, history, profiles, tagging, training
+from webentities.plans import archives, crawl, history, profiles, tagging, training
 from webentities.plans.catalog import table_jobs
 from webentities.plans.crawl import CrawlSettings
 from webentities.session import build_session
-from webentities.sources.archives import audit_folder
+from webentities.sources.archives import Archives, audit_folder
+from webentities.sources.crfsuite import import_crfsuite_dump
 from webentities.sources.models import load_model
-from webentities.sources.taggers import import_crfsuite_dump, save_tagger
+from webentities.sources.record_index import index_records
+from webentities.sources.taggers import save_tagger
 from webentities.sources.workspace import names_shared_folder, temporary_tables
 from webentities.streaming.crawl import CrawlCounts
 from webentities.streaming.job import StreamJob, watch_table
@@ -54,7 +56,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _predict(spark: SparkSession, options: Namespace) -> DataFrame:
     """Go from archives to saved counts, a model, its error and its saved predictions."""
-    als = AlsSettings(options.rank, options.iterations, options.regularisation, options.seed)
+    als = AlsSettings(options.rank, options.iterations, options.regularisation, options.seed, options.solver)
     return crawl.model_crawl(spark, replace(_crawl_settings(spark, options), als=als))
 
 
@@ -84,6 +86,17 @@ def _audit(spark: SparkSession, options: Namespace) -> DataFrame:
     return audit_folder(spark, settings.archive_folder, settings.file_prefix)
 
 
+def _index(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Say where each record lies in its archive file, so that it can be read without a scan."""
+    settings = _crawl_settings(spark, options)
+    return index_records(Archives.find(spark, settings.archive_folder, settings.file_prefix))
+
+
+def _repack(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Copy all sound records of a folder of archives into new archives of even size."""
+    return archives.repack_folder(spark, options.archives, options.output, options.target_bytes)
+
+
 def _history(spark: SparkSession, options: Namespace) -> DataFrame:
     """Merge the count lines of all finished runs into one history per site and entity."""
     return history.merge_saved_runs(spark, _crawl_settings(spark, options).prefix)
@@ -99,7 +112,7 @@ def _tagger(spark: SparkSession, options: Namespace) -> None:
     if options.crfsuite:
         save_tagger(import_crfsuite_dump(spark, options.source), options.folder)
     elif options.train:
-        training.train_and_save_tagger(spark, options.source, options.folder)
+        training.train_and_save_tagger(spark, options.source, options.folder, options.for_news)
     else:
         tagging.publish_tagger(spark, options.source, options.folder)
 
@@ -116,7 +129,8 @@ def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run one job on the Parquet files of records or mentions that land in a folder."""
     job, table = _STREAM_JOBS[options.job]
     models = [load_model(spark, options.model)] if job is PageAffinity else []
-    return _follow(job(watch_table(spark, options.inbox, table), options.folder, *models), options)
+    stream = watch_table(spark, options.inbox, table, options.max_batch_bytes)
+    return _follow(job(stream, options.folder, *models), options)
 
 
 def _follow(job: StreamJob, options: Namespace) -> DataFrame:
@@ -165,12 +179,18 @@ def _add_crawl_commands(add: AddCommand) -> None:
     for name in ("rank", "iterations", "regularisation", "seed"):
         default = getattr(AlsSettings(), name)
         predict.add_argument(f"--{name}", type=type(default), default=default, help="of the model (%(default)s)")
+    predict.add_argument("--solver", choices=SOLVERS, default=SOLVERS[0], help="split suits very large sites")
     add("count", _count, *shared)
     add("merge", _merge, *shared)
     add("watch", _watch, *shared, _stream_arguments())
     add("profile", _profile, *shared)
     add("audit", _audit, *shared)
     add("history", _history, *shared)
+    add("index", _index, *shared)
+    repack = add("repack", _repack, _result_arguments())
+    repack.add_argument("archives", help="folder of archive files")
+    repack.add_argument("output", help="folder that receives the new archives and the table of moves")
+    repack.add_argument("--target-bytes", type=int, default=1 << 30, help="plain bytes per new file (%(default)s)")
     costs = add("costs", _costs, _result_arguments())
     costs.add_argument("event_log", help="the run's file or folder in spark.eventLog.dir")
 
@@ -182,6 +202,7 @@ def _add_table_commands(add: AddCommand) -> None:
     origin = tagger.add_mutually_exclusive_group()
     origin.add_argument("--train", action="store_true", help="train on the source's labeled_tokens and word_clusters")
     origin.add_argument("--crfsuite", action="store_true", help="the source is a file written by crfsuite dump")
+    tagger.add_argument("--for-news", action="store_true", help="train with five-word context and the text_rules")
 
     jobs = table_jobs()
     listing = "\n".join(f"  {name:28} {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
@@ -197,6 +218,7 @@ def _add_table_commands(add: AddCommand) -> None:
     stream.add_argument("job", choices=_STREAM_JOBS)
     stream.add_argument("inbox", help="folder in which the files land")
     stream.add_argument("folder", help="folder for the job's tables and checkpoints")
+    stream.add_argument("--max-batch-bytes", type=int, help="cut what has landed into batches of this size")
     stream.add_argument("--model", default="model", help="folder of the saved model for page_affinity (%(default)s)")
 
 

@@ -226,12 +226,13 @@ def main_text(html):
     return "\n".join(block[0] for block, kept in zip(blocks, block_verdicts(blocks)) if kept)
 
 
-def article(html):
+def article(html, markers=()):
     """A page's headline and article text, by going through its blocks in order."""
     blocks, title = page_blocks(html), page_title(html)
     verdicts, runs, n_seen = block_verdicts(blocks), [], 0
     for no, (text, n_words, _) in enumerate(blocks):
-        if n_seen >= 60 and n_words < 15 and re.match("|".join(END_MARKERS), text, re.IGNORECASE):
+        is_marker = re.match("|".join([*END_MARKERS, *map(re.escape, markers)]), text, re.IGNORECASE)
+        if n_seen >= 60 and n_words < 15 and is_marker:
             break
         if verdicts[no]:
             n_seen += n_words

@@ -32,6 +32,7 @@ _COLUMNS = {
     "html_pages": "page_id url fetched_at html",
     "pages": "page_id url html",
     "page_texts": "text_id url fetched_at text",
+    "news_pages": "page_id url fetched_at html",
     "news_texts": "text_id url fetched_at text",
     "text_rules": "kind entry replacement",
     "documents": "doc_id text source",
@@ -87,7 +88,9 @@ _CONTENTS = [
     *(gzip.compress("<p>Zoé".encode(), mtime=0), gzip.compress(b"cut off", mtime=0)[:-9], gzip.compress(b"", mtime=0)),
 ]
 _NEWS = ['"Lovell said grey," in May.', "“Lovel said gray,” in May.", "St. The a.m. The ... said [x]. O’Neill"]
+_NEWS_PAGE = f"<p>{'story ' * 70}<h3>Your (Views)...</h3><p>{'opinion ' * 90}"
 _TEXT_RULES = [
+    ("end_marker", "your (views)", None),
     *(("title", "St.", None), ("abbreviation", "St.", None), ("abbreviation", "...", None), ("opener", "The", None)),
     *(("abbreviation", "a.", None), ("abbreviation", "a.m.", None), ("abbreviation", "[x].", None)),
     *(("spelling", "Lovell", "Lovel"), ("spelling", "O'Neill", "O'Neil"), ("spelling", "O'Neil", "ONeil")),
@@ -124,6 +127,7 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
         "html_pages": [(no, dice.choice(URLS), None, html) for no, html in enumerate(pages)],
         "pages": [(no, dice.choice(URLS), html) for no, html in enumerate(pages[:40])],
         "page_texts": [(no, dice.choice(URLS), None, text) for no, text in enumerate(texts)],
+        "news_pages": [(no, None, None, html) for no, html in enumerate([_NEWS_PAGE, *pages[:40]])],
         "news_texts": [(no, dice.choice(URLS), None, text) for no, text in enumerate(_NEWS + texts[:20])],
         "text_rules": _TEXT_RULES * 2,
         "documents": [(no, text, dice.choice(HOSTS)) for no, text in enumerate(texts)],

@@ -9,6 +9,8 @@ Four more rules narrow that down, all within the page's own row:
 4. If a block before it repeats the page's title, the article starts at that headline.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,17 +32,20 @@ _MARKER_MAX_WORDS = 14
 _TITLE_SEPARATOR = " [|»«·–—-] |: "
 
 
-def article_text(pages: DataFrame, min_words: int = 60, max_gap: int = 1) -> DataFrame:
+def article_text(
+    pages: DataFrame, min_words: int = 60, max_gap: int = 1, end_markers: Sequence[str] = END_MARKERS
+) -> DataFrame:
     """Replace ``html`` by the page's ``title``, its ``headline`` block, if any, and its ``text``.
 
     ``min_words`` is the content that must precede an end marker. ``max_gap`` is the number of
     other blocks, such as captions or adverts, that may interrupt a run; they are left out.
+    ``end_markers`` are patterns for the start of a block, in which case is ignored.
     """
     blocks, content, run = F.col("blocks"), F.col("content_nos"), F.col("run")
     located = (
         with_blocks(pages)
         .withColumn("title", page_title(F.col("html")))
-        .withColumn("content_nos", once(_content_before_end(blocks, min_words)))
+        .withColumn("content_nos", once(_content_before_end(blocks, min_words, end_markers)))
         .withColumn("run", once(_largest_run(blocks, content, max_gap)))
         .withColumn("headline_no", once(_headline_no(blocks, F.col("title"), run["first_no"])))
     )
@@ -58,9 +63,9 @@ def article_text(pages: DataFrame, min_words: int = 60, max_gap: int = 1) -> Dat
     )
 
 
-def _content_before_end(blocks: Column, min_words: int) -> Column:
+def _content_before_end(blocks: Column, min_words: int, end_markers: Sequence[str]) -> Column:
     """The numbers of the content blocks that lie before the article's end marker."""
-    marker = f"(?i)\\A(?:{'|'.join(END_MARKERS)})"
+    marker = f"(?i)\\A(?:{'|'.join(end_markers) or '(?!)'})"
 
     def state(n_blocks: Column, n_words: Column, ended: Column) -> Column:
         return F.struct(n_blocks.alias("n_blocks"), n_words.alias("n_words"), ended.alias("ended"))

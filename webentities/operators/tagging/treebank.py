@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from webentities.functions.tokens import NUMBER, SPACE
@@ -82,6 +82,14 @@ _GOES_ON = rf"(?=[^{SPACE}]|[ \t\xa0]++\p{{Ll}})"
 _AT_OPENING = rf"(?<![^{SPACE}(\[{{“])"
 
 
+def rule_rows(table: DataFrame) -> list[Row]:
+    """Each ``kind`` and ``entry`` of a table once, in order. Of rival values for ``replacement``, the lowest wins."""
+    rows = table.groupBy("kind", "entry").agg(F.min("replacement")).orderBy("entry").take(MAX_RULES + 1)
+    if len(rows) > MAX_RULES:
+        raise ValueError(f"A table of text rules may hold at most {MAX_RULES}.")
+    return rows
+
+
 @dataclass(frozen=True)
 class TextRules:
     """The word lists of the tokeniser. Abbreviations are written with their dots, and initials are always known.
@@ -100,10 +108,8 @@ class TextRules:
 
     @classmethod
     def of(cls, table: DataFrame) -> "TextRules":
-        """From rows of ``kind``, ``entry`` and ``replacement``. Of rival replacements, the first in order wins."""
-        rows = table.groupBy("kind", "entry").agg(F.min("replacement")).orderBy("entry").take(MAX_RULES + 1)
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"A tokeniser takes at most {MAX_RULES} rules.")
+        """The rules in a table; see :func:`rule_rows`."""
+        rows = rule_rows(table)
         lists = ([row.entry for row in rows if row.kind == kind] for kind in ("title", "abbreviation", "opener"))
         return cls(*lists, {entry: other for kind, entry, other in rows if kind == "spelling" and other})
 

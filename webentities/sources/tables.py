@@ -18,6 +18,7 @@ SCHEMAS = {
     "html_pages": "page_id bigint, url string, fetched_at timestamp, html string",
     "pages": "page_id bigint, url string, html string",
     "page_texts": "text_id bigint, url string, fetched_at timestamp, text string",
+    "news_pages": "page_id bigint, url string, fetched_at timestamp, html string",
     "news_texts": "text_id bigint, url string, fetched_at timestamp, text string",
     "text_rules": "kind string, entry string, replacement string",
     "documents": "doc_id bigint, text string, source string",

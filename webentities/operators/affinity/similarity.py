@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webentities.functions.evaluation import bind
-from webentities.functions.vectors import norm, squared_distance, to_matrix, to_vectors
+from webentities.functions.vectors import norm, squared_distance, to_matrix
 from webentities.operators.affinity.matching import Search, keyed
 from webentities.operators.affinity.model import RANK
 from webentities.operators.counts import ENTITY, SITE

@@ -11,7 +11,7 @@ holds a third of the table takes linear work. Only bundles that straddle the thr
 
 import math
 from collections.abc import Iterator
-from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webentities.llm.lattice import LatticeTables
+from webentities.llm.support.arrays import run_starts
 from webentities.llm.support.frames import components, map_slices, one_per_id
 from webentities.operators.balance import look_up, spread
 from webentities.sources.workspace import materialise, materialise_steps
@@ -32,6 +33,7 @@ _BUNDLE_EXTRA_BLOCKS = 2
 # Angles are trusted to this many radians.
 _ANGLE_ERROR = 1e-6
 
+_TILE = ("cell", "low", "high")
 _FINDINGS = "bundle bigint, other bigint, n_links bigint, is_sure boolean"
 
 
@@ -83,8 +85,7 @@ def _is_usable(embedding: Column) -> Column:
 
 def _bundled(vectors: DataFrame, tables: LatticeTables, threshold: float) -> DataFrame:
     """Each vector with its ``bundle``, named after the leader, and its ``angle`` to that leader."""
-    fine = replace(tables, n_tables=1, n_blocks=tables.n_blocks + _BUNDLE_EXTRA_BLOCKS, n_probes=0)
-    placed = vectors.withColumn("cell", _visited_cells(F.col("embedding"), fine)[0])
+    placed = vectors.withColumn("cell", _visited_cells(F.col("embedding"), tables.finer(_BUNDLE_EXTRA_BLOCKS))[0])
     leaders = placed.groupBy("cell").agg(
         F.min("vec_id").alias("leader_id"), F.min_by("embedding", "vec_id").alias("leader")
     )
@@ -114,24 +115,37 @@ def _compared(leaders: DataFrame, sizes: DataFrame, tables: LatticeTables, thres
         F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("facing"),
     )
     tiles = tiles.withColumns({"low": F.least("part", "facing"), "high": F.greatest("part", "facing")}).drop("facing")
-    filled = spread(look_up(tiles, leaders.join(sizes, "bundle"), ["bundle"]), "cell", "low", "high")
+    filled = spread(look_up(tiles, leaders.join(sizes, "bundle"), ["bundle"]), *_TILE)
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile.combine_chunks().to_batches()[0], tables, threshold)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (found for tile in _tiles(batches) if (found := _compare_tile(tile, tables, threshold)))
 
-    return filled.groupBy("cell", "low", "high").applyInArrow(compare, _FINDINGS)
+    return filled.sortWithinPartitions(*_TILE).mapInArrow(compare, _FINDINGS)
 
 
-def _compare_tile(tile: pa.RecordBatch, tables: LatticeTables, threshold: float) -> pa.Table:
+def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tiles in sorted batches. Most are tiny, and a call from Spark for each would cost more than it does."""
+    unfinished = []
+    for batch in batches:
+        batch = pa.concat_batches([*unfinished, batch])
+        starts = np.flatnonzero(run_starts(*(batch[name].to_numpy() for name in _TILE)))
+        yield from (batch[start:end] for start, end in pairwise(starts))
+        unfinished = [batch[starts[-1] :]]
+    yield from unfinished
+
+
+def _compare_tile(tile: pa.RecordBatch, tables: LatticeTables, threshold: float) -> pa.RecordBatch | None:
     """Per bundle its sure links in this tile and a bundle they lead to; then each pair that stays in doubt."""
     ids, sizes, radii, parts = (tile[name].to_numpy() for name in ("bundle", "size", "radius", "part"))
-    cell, low, high = (tile[name][0].as_py() for name in ("cell", "low", "high"))
+    cell, low, high = (tile[name][0].as_py() for name in _TILE)
     vectors, widest = _matrix(tile["embedding"]), math.acos(threshold)
     units, left, right = _units(vectors), np.flatnonzero(parts == low), np.flatnonzero(parts == high)
 
     near = units[left] @ units[right].T >= math.cos(widest + 2 * radii.max() + _ANGLE_ERROR)
     rows, columns = np.nonzero(near)
     pairs = np.stack([left[rows], right[columns]])[:, (rows < columns) | (low != high)]
+    if not pairs.size:
+        return None
     pairs = pairs[:, _first_meetings(units, pairs, tables) == cell]
 
     cosines = np.concatenate([_cosines(*vectors[some]) for some in np.array_split(pairs, 1 + pairs.size // 8192, 1)])
@@ -141,7 +155,7 @@ def _compare_tile(tile: pa.RecordBatch, tables: LatticeTables, threshold: float)
 
     n_links = np.bincount(linked.ravel(), sizes[linked[::-1].ravel()], len(ids)).astype(np.int64)
     found = np.flatnonzero(n_links)
-    return pa.table(
+    return pa.record_batch(
         {
             "bundle": ids[np.append(found, doubted[0])],
             "other": ids[np.append(_roots(linked, len(ids))[found], doubted[1])],

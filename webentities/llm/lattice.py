@@ -11,14 +11,14 @@ from itertools import product
 
 import numpy as np
 
-# Projections are scaled so that unrelated vectors share a block's lattice point about once in 40 times.
-_SCALE = 0.38
-_POINTS_PER_BLOCK = 40
+# A block is scaled so that unrelated vectors share its lattice point at least once in this many times.
+_MAX_POINTS_PER_BLOCK = 40
 
 # Comparing a cell's vectors is one matrix product, so a few hundred cost less than more tables would.
-_VECTORS_PER_CELL = 512
+_VECTORS_PER_CELL = 256
 
-_TRIALS = 4000
+_TRIALS = 8000
+_BISECTIONS = 10
 
 
 def _shortest_vectors() -> np.ndarray:
@@ -51,25 +51,29 @@ def _nearest_with_even_sum(points: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LatticeTables:
-    """``n_tables`` hash tables of ``n_blocks`` blocks each, in which a vector visits ``n_probes`` more cells."""
+    """``n_tables`` hash tables of ``n_blocks`` blocks each, in which a vector visits ``n_probes`` more cells.
+
+    ``scale`` is the spread of a projected coordinate. The larger it is, the finer are the cells.
+    """
 
     n_tables: int
     n_blocks: int
     n_probes: int
+    scale: float
     seed: int = 0
 
     @classmethod
     def for_corpus(cls, n_vectors: int, cosine: float, recall: float, seed: int = 0) -> "LatticeTables":
-        """Enough blocks to keep cells small, and enough tables to reach ``recall`` for pairs at just ``cosine``.
+        """Cells fine enough to stay small, and enough tables to reach ``recall`` for pairs at just ``cosine``.
 
         Closer pairs meet more surely still. A pair's chance in one table depends only on its angle, so it
         is found by simulation, without looking at any data.
         """
-        n_blocks = max(1, math.ceil(math.log(max(n_vectors, 1) / _VECTORS_PER_CELL, _POINTS_PER_BLOCK)))
-        table = cls(1, n_blocks, n_blocks + 1, seed)
+        random, n_cells = np.random.default_rng(seed), max(n_vectors / _VECTORS_PER_CELL, _MAX_POINTS_PER_BLOCK)
+        n_blocks = math.ceil(math.log(n_cells, _MAX_POINTS_PER_BLOCK))
+        table = cls(1, n_blocks, n_blocks + 1, _scale_for(n_cells ** (1 / n_blocks), random), seed)
 
-        random = np.random.default_rng(seed)
-        along, across = random.normal(0, _SCALE, (2, _TRIALS, n_blocks, 8))
+        along, across = random.normal(0, table.scale, (2, _TRIALS, n_blocks, 8))
         shifts = random.uniform(0, 2, along.shape)
         turned = cosine * along + math.sqrt(1 - cosine**2) * across
         ones, others = (table._cells(points + shifts, 0) for points in (along, turned))
@@ -77,10 +81,15 @@ class LatticeTables:
         chance = (n_met + 1) / (_TRIALS + 2)
         return replace(table, n_tables=max(2, math.ceil(math.log(1 - recall, 1 - chance))))
 
+    def finer(self, n_more_blocks: int) -> "LatticeTables":
+        """One table without probes, whose cells are so much finer that unrelated vectors seldom share one."""
+        scale = _scale_for(_MAX_POINTS_PER_BLOCK, np.random.default_rng(self.seed))
+        return LatticeTables(1, self.n_blocks + n_more_blocks, 0, scale, self.seed)
+
     def cells(self, units: np.ndarray, table: int) -> np.ndarray:
         """The 64-bit names of the cells that each unit vector visits in one table, its own first."""
         random = np.random.default_rng([self.seed, table, self.n_blocks, units.shape[1]])
-        projection = _on_grid(random.normal(0, _SCALE, (units.shape[1], 8 * self.n_blocks)))
+        projection = _on_grid(random.normal(0, self.scale, (units.shape[1], 8 * self.n_blocks)))
         points = _on_grid(units) @ projection + _on_grid(random.uniform(0, 2, 8 * self.n_blocks))
         return self._cells(points.reshape(len(units), self.n_blocks, 8), random.integers(2**63))
 
@@ -95,6 +104,17 @@ class LatticeTables:
         return np.column_stack([names, names[:, None] + step_names[nearest_steps]])
 
 
+def _scale_for(n_points: float, random: np.random.Generator) -> float:
+    """The scale at which unrelated vectors share a block's lattice point once in ``n_points`` times."""
+    pairs, shifts = random.normal(size=(2, _TRIALS, 8)), random.uniform(0, 2, (_TRIALS, 8))
+    low, high = 0.0, 1.0
+    for _ in range(_BISECTIONS):
+        scale = (low + high) / 2
+        ones, others = nearest_points(scale * pairs + shifts)
+        low, high = (scale, high) if (ones == others).all(axis=1).mean() * n_points > 1 else (low, scale)
+    return high
+
+
 def _on_grid(values: np.ndarray) -> np.ndarray:
     """Round so coarsely that sums of products are exact: every task then finds the same cells for a vector."""
     return np.rint(values * 2**18) / 2**18

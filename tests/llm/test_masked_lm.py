@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashes, words
 from tests.support import assert_same_rows, rows_of
 from webentities.llm import jobs, masked_lm
-from webentities.llm.masked_lm import MaskedModel, Training
+from webentities.llm.masked_lm import MaskedModel
 from webentities.llm.window_network import WindowNetwork
 
 

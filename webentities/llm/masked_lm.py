@@ -30,7 +30,7 @@ _MIN_WORD_SHARE = 1e-6
 _RARE = 0
 
 _BLANKS = list(b"\t\n\v\f\r ")
-_SCORED_AT_ONCE = 16_384
+_SCORED_AT_ONCE = 65_536
 _WEIGHTS_PER_ROW = 2048
 
 # Batches grow within a task: many small steps early on, and few cheap ones on a large partition.

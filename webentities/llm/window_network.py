@@ -1,8 +1,8 @@
 """A small network that predicts a hidden token from the tokens on both sides of it.
 
-The embeddings of the window feed one tanh layer. The output is factored into a softmax over classes
-of tokens and one inside the right class (Goodman, "Classes for Fast Maximum Entropy Training", 2001),
-so a probability is exact at the cost of a few hundred logits and not of the whole vocabulary.
+The embeddings of the window feed one softsign layer. The output is factored into three softmaxes: over
+groups of classes, the classes in the right group, and the tokens in the right class (Goodman, "Classes for
+Fast Maximum Entropy Training", 2001). A probability is thus exact at the cost of about fifty logits.
 """
 
 from collections.abc import Iterator
@@ -14,7 +14,7 @@ from webentities.llm.support.arrays import offsets, run_starts
 
 _EMBEDDING = 16
 _HIDDEN = 31
-_CLASSES = 64
+_BRANCHES = 12
 
 
 class WindowNetwork:
@@ -28,14 +28,22 @@ class WindowNetwork:
         self._counts = counts
         # Classes of equal root frequency keep the class of a frequent token small.
         mass = np.cumsum(np.sqrt(counts))
-        opens_class = run_starts(np.ceil(mass * _CLASSES / mass[-1]))
-        self._classes = (np.cumsum(opens_class) - 1).astype(np.uint8)
-        self._borders = np.append(np.flatnonzero(opens_class), len(counts))
-        self._n_classes = len(self._borders) - 1
+        self._classes = (np.cumsum(run_starts(np.ceil(mass * _BRANCHES**2 / mass[-1]))) - 1).astype(np.uint8)
+        # Each token's node on every level of the tree below the root. A node's number is its row of outputs.
+        self._nodes, n_nodes = [], 0
+        for nodes in (self._classes // _BRANCHES, self._classes, np.arange(len(counts))):
+            self._nodes.append(nodes.astype(np.int64) + n_nodes)
+            n_nodes = self._nodes[-1][-1] + 1
+        self._branchings = [
+            (level, self._classes[first], self._classes[end - 1] + 1, slice(nodes[first], nodes[end - 1] + 1))
+            for level, (parents, nodes) in enumerate(pairwise([np.zeros(len(counts)), *self._nodes]))
+            for first, end in pairwise([*np.flatnonzero(run_starts(parents)), len(counts)])
+            if nodes[first] < nodes[end - 1]
+        ]
         self._shapes = [
             (len(counts) + 1, _EMBEDDING),
-            (2 * radius * _EMBEDDING, _HIDDEN),
-            (self._n_classes + len(counts), _HIDDEN + 1),
+            (2 * radius * _EMBEDDING, _HIDDEN + 1),
+            (n_nodes, _HIDDEN + 1),
         ]
 
     def initial_weights(self, seed: int) -> np.ndarray:
@@ -45,19 +53,19 @@ class WindowNetwork:
         random = np.random.default_rng(seed)
         embeddings[:] = random.normal(0, 0.1, embeddings.shape)
         mixer[:] = random.normal(0, len(mixer) ** -0.5, mixer.shape)
-        outputs[:, -1] = np.log(np.concatenate([np.bincount(self._classes, self._counts), self._counts]))
+        outputs[:, -1] = np.log(sum(np.bincount(nodes, self._counts, len(outputs)) for nodes in self._nodes))
         return weights
 
     def log_probabilities(self, weights: np.ndarray, windows: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The log-probability of each token, given its window."""
         order = np.argsort(self._classes[tokens], kind="stable")
         _, hidden = self._hidden(weights, windows[order])
-        outputs, result = self._layers(weights)[2], np.zeros(len(tokens))
+        outputs, sums = self._layers(weights)[2], np.zeros(len(tokens), weights.dtype)
         for rows, choices, right in self._softmaxes(tokens[order]):
             logits = _logits(outputs[choices], hidden[rows])
             chosen = logits[right, np.arange(len(right))]
-            result[order[rows]] += chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
-        return result
+            sums[rows] += chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+        return np.bincount(order, sums, len(tokens))
 
     def gradient(self, weights: np.ndarray, windows: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The gradient of the tokens' summed negative log-probability."""
@@ -72,7 +80,7 @@ class WindowNetwork:
             by_outputs[choices] = errors @ hidden[rows]
             by_hidden[rows] += errors.T @ outputs[choices]
 
-        by_sums = (by_hidden * (1 - hidden**2))[:, :-1]
+        by_sums = by_hidden * (1 - np.abs(hidden)) ** 2
         by_mixer[:] = inputs.T @ by_sums
         cells = windows[order].reshape(-1, 1) * _EMBEDDING + np.arange(_EMBEDDING)
         np.add.at(by_embeddings.reshape(-1), cells.ravel(), (by_sums @ mixer.T).ravel())
@@ -86,18 +94,19 @@ class WindowNetwork:
         """The joined embeddings of each window, and its hidden units followed by a 1 for the biases."""
         embeddings, mixer, _ = self._layers(weights)
         inputs = embeddings.take(windows, axis=0).reshape(len(windows), len(mixer))
-        hidden = np.ones((len(windows), _HIDDEN + 1), weights.dtype)
-        hidden[:, :-1] = np.tanh(inputs @ mixer)
+        hidden = inputs @ mixer
+        hidden /= np.abs(hidden) + 1
+        hidden[:, -1] = 1
         return inputs, hidden
 
     def _softmaxes(self, tokens: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
         """For tokens sorted by class: the tokens that each softmax concerns, its outputs, and the right ones."""
-        classes = self._classes[tokens]
-        yield slice(None), slice(self._n_classes), classes
-        for (start, end), (first, last) in zip(pairwise(offsets(np.bincount(classes))), pairwise(self._borders)):
-            if start < end and last - first > 1:
-                choices = slice(self._n_classes + first, self._n_classes + last)
-                yield slice(start, end), choices, tokens[start:end] - first
+        starts = offsets(np.bincount(self._classes[tokens], minlength=self._classes[-1] + 1))
+        paths = [nodes[tokens] for nodes in self._nodes]
+        for level, first_class, end_class, choices in self._branchings:
+            rows = slice(starts[first_class], starts[end_class])
+            if rows.start < rows.stop:
+                yield rows, choices, paths[level][rows] - choices.start
 
 
 def _logits(outputs: np.ndarray, hidden: np.ndarray) -> np.ndarray:

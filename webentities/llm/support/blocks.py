@@ -57,9 +57,12 @@ class Blocks:
             for number, note in enumerate([self.addressed(self.copies.select("doc_id")), *notes])
         ]
         stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tagged)
+        # One row per block. Spark's Arrow writer takes quadratic time over a run of rows with null lists.
+        gathered = (F.collect_list(name).alias(name) for name in stacked.drop("block").columns)
+        stacked = spread(stacked, "block").groupBy("block").agg(*gathered)
 
         def unpack(documents: pa.Table, stack: pa.Table) -> pa.Table:
-            columns = (column.combine_chunks().drop_null() for column in stack.drop_columns("block").columns)
+            columns = (column.combine_chunks().flatten() for column in stack.drop_columns("block").columns)
             copies, *own_notes = map(pa.RecordBatch.from_struct_array, columns)
             documents = documents.append_column("is_copy", pc.is_in(documents["doc_id"], copies["doc_id"]))
             (block,) = documents.sort_by("doc_id").combine_chunks().to_batches()

@@ -4,7 +4,7 @@ import gzip
 import json
 import logging
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import replace
 from functools import cache
 from pathlib import Path
@@ -14,11 +14,11 @@ import pytest
 from tests import brute_force
 from tests.odd_tables import SUNDAY_NIGHT, write_table
 from tests.support import assert_same_rows, html_response, rows_of, saved_lines, table_rows, warc_record
-from webentities.operators.counts import site_counts
+from tests.test_crfsuite import stored_model_mentions
 from webentities.operators.reading import NEWS
 from webentities.plans import archives, crawl, profiles
 from webentities.plans.crawl import CrawlSettings, MentionCheckpoint
-from webentities.plans.tagging import pretrained_model_mentions, publish_tagger
+from webentities.plans.tagging import publish_tagger
 
 
 @cache
@@ -118,7 +118,8 @@ def test_article_counts_are_those_of_tagging_each_pages_article(spark, data_dir,
                 texts.append((len(texts), uri, None, brute_force.article(html or "")[1]))
     write_table(tmp_path, "page_texts", texts)
     write_table(tmp_path, "tagger_weights", [tuple(row.values()) for row in table_rows(data_dir, "tagger_weights")])
-    expected = rows_of(site_counts(pretrained_model_mentions(spark, str(tmp_path))))
+    counts = Counter(mention[3:] for mention in stored_model_mentions(spark, str(tmp_path)))
+    expected = [(*key, n) for key, n in counts.items()]
     assert expected
     assert_same_rows(archives.crawl_to_article_counts(spark, data_dir), expected)
 

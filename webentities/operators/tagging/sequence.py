@@ -31,7 +31,7 @@ class SequenceTagger:
 
     Attributes:
         weights: ``feature``, ``label`` and ``weight``, an integer in thousandths.
-        labels: The labels to choose from. Ties go to the alphabetically first.
+        labels: The labels to choose from. Ties go to the one that is reported as the alphabetically first.
         templates: The features that the weights belong to.
         clusters: The lexicon of ``word`` and ``cluster_no``, if the templates use one.
         classes: What labels are reported as, if not themselves: ``B-PER`` as ``PERSON``, say.
@@ -67,7 +67,10 @@ class SequenceTagger:
 
     @property
     def _label_order(self) -> list[str]:
-        return sorted(self.labels)
+        return sorted(self.labels, key=lambda label: (self._reported(label), label))
+
+    def _reported(self, label: str) -> str:
+        return (self.classes or {}).get(label, label)
 
     @property
     def _usable_weights(self) -> DataFrame:
@@ -96,7 +99,7 @@ class SequenceTagger:
             names, matrix, _ = self._broadcast.value
             table, score = WeightTable(names, matrix), broadcast_scorer(self._broadcast, self.templates)
         bias = table.rows_for(pa.array([BIAS]))
-        reported = [(self.classes or {}).get(label, label) for label in labels]
+        reported = list(map(self._reported, labels))
         return Decoder(reported, offsets, score, bias, table.rows_for(pa.array(transitions)))
 
     def _with_word_scores(self, sentences: DataFrame) -> DataFrame:

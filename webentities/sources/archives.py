@@ -118,7 +118,7 @@ class Archives:
         """The files that come first by name."""
         if self.n_files <= n_files:
             return self
-        return Archives.of(self.folder, self.files.orderBy("file_path").limit(n_files))
+        return Archives.of(self.folder.url, self.files.orderBy("file_path").limit(n_files))
 
     def records(self, record_type: str | None = None, with_headers: bool = True) -> DataFrame:
         """One row per record, up to the first damage in each file.

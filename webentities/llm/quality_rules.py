@@ -13,7 +13,8 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webentities.llm.support.frames import let, with_fields
+from webentities.functions.evaluation import bind
+from webentities.llm.support.frames import with_fields
 from webentities.llm.support.words import WORD, words_of
 
 SAMPLE_ROWS = 1000
@@ -61,27 +62,36 @@ class Step:
 
 
 def _repeated_words(doc: Text) -> Column:
-    """The words in windows that the text holds twice or more. Sorting brings equal windows together."""
-    n_windows = F.greatest(F.size(doc.words) - REPEAT_WINDOW + 1, F.lit(0))
-    shifted = F.arrays_zip(*(F.slice(doc.words, n + 1, n_windows).alias(f"w{n}") for n in range(REPEAT_WINDOW)))
-    windows = F.transform(shifted, lambda window: F.concat_ws(" ", *(window[f"w{n}"] for n in range(REPEAT_WINDOW))))
+    """The words in windows that the text holds twice or more.
 
-    def repeated_starts(ranked: Column) -> Column:
-        def has_twin(entry: Column, n: Column) -> Column:
-            return (F.get(ranked, n - 1).window == entry.window) | (F.get(ranked, n + 1).window == entry.window)
+    Sorting numbers, each a window's hash above its start, finds the few suspects. Their words then decide.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [F.get(doc.words, start + step) for step in range(REPEAT_WINDOW)]
 
-        return F.sort_array(F.filter(ranked, has_twin).start)
+    def spelled(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         new_words = F.transform(starts, lambda start, n: F.least(start - F.get(starts, n - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(new_words, F.lit(0), lambda total, n: total + n)
 
-    def count(windows: Column) -> Column:
-        ranked = F.sort_array(F.transform(windows, lambda words, n: F.struct(words.alias("window"), n.alias("start"))))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(let(ranked, repeated_starts), covered))
+    last_start = F.size(doc.words) - REPEAT_WINDOW
+    codes = F.transform(F.sequence(F.lit(0), last_start), lambda n: F.shiftleft(F.xxhash64(*window(n)), 32) + n)
+    suspects = _with_twins(codes, lambda code: F.shiftright(code, 32))
+    windows = F.transform(suspects, lambda code: spelled(code.bitwiseAND(2**31 - 1).cast("int")))
+    starts = F.sort_array(_with_twins(windows, lambda entry: entry.words).start)
+    return F.when(last_start > 0, bind(starts, covered)).otherwise(0)
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their key with another. They must sort by that key first."""
+
+    def beside_a_twin(ranked: Column) -> Column:
+        return F.filter(ranked, lambda entry, n: key(entry).isin(key(F.get(ranked, n - 1)), key(F.get(ranked, n + 1))))
 
-    return let(windows, count)
+    return bind(F.sort_array(entries), beside_a_twin)
 
 
 MEASURES: dict[str, Callable[[Text], Column]] = {
@@ -89,7 +99,7 @@ MEASURES: dict[str, Callable[[Text], Column]] = {
     "word_chars": lambda doc: F.length(F.concat_ws("", doc.words)),
     "n_symbols": lambda doc: doc.count("[#*$%&|<>]"),
     "n_lines": lambda doc: F.size(doc.lines()),
-    "n_dup_lines": lambda doc: let(doc.lines(), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
+    "n_dup_lines": lambda doc: bind(doc.lines(), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
     "n_repeat_words": _repeated_words,
 }
 
@@ -192,6 +202,6 @@ def _on_text(report: Sequence[str], body: Callable[[Text], Column]) -> Column:
 
     def with_words(words: Column) -> Column:
         measured = F.struct(*(Text(text, words, {})[name].alias(name) for name in names))
-        return let(measured, lambda known: body(Text(text, words, {name: known[name] for name in names})))
+        return bind(measured, lambda known: body(Text(text, words, {name: known[name] for name in names})))
 
-    return let(words_of(text), with_words)
+    return bind(words_of(text), with_words)

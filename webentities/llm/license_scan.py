@@ -16,8 +16,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from webentities.functions.evaluation import bind
 from webentities.llm.license_rules import SIGNATURES, Signature
-from webentities.llm.support.frames import let, one_per_id, with_fields
+from webentities.llm.support.frames import one_per_id, with_fields
 
 # Digits, small letters and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -85,7 +86,7 @@ def _matches(documents: DataFrame, signatures: Sequence[Signature], phrases: Map
     def scan(words: Column) -> Column:
         return F.struct(F.size(words).cast("bigint").alias("n_words"), rules.hits(words).alias("hits"))
 
-    scanned = with_fields(texts, let(F.regexp_extract_all(lowered, F.lit(WORD), 0), scan))
+    scanned = with_fields(texts, bind(F.regexp_extract_all(lowered, F.lit(WORD), 0), scan))
     hits = scanned.select("doc_id", "n_words", F.posexplode_outer("hits")).select("doc_id", "n_words", "pos", "col.*")
     so_far = Window.partitionBy("doc_id", "rule").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     start = F.sum(F.col("skipped") + F.col("taken")).over(so_far) - F.col("taken")
@@ -118,10 +119,10 @@ class _RuleTable:
         spaced = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
 
         def try_rules(chosen: Column) -> Column:
-            found = let(spaced, lambda text: F.transform(chosen, lambda rule: self._hits_of(rule, text)))
+            found = bind(spaced, lambda text: F.transform(chosen, lambda rule: self._hits_of(rule, text)))
             return F.when(F.size(chosen) > 0, F.flatten(found))
 
-        return let(numbers, try_rules)
+        return bind(numbers, try_rules)
 
     def _hits_of(self, rule: Column, text: Column) -> Column:
         """Spark's regular expressions give no positions, but the pieces between the matches do."""

@@ -88,7 +88,7 @@ def mix(documents: DataFrame, targets: Sequence[Target | Tempered], budget: floa
     cells, tokens = (column.to_numpy() for column in supply.columns)
     rates = rake(tokens, np.unravel_index(cells, shape), weights, budget * tokens.sum())
 
-    key, rate = unused_name(), unused_name()
+    key, rate = unused_name(documents, "cell"), unused_name(documents, "rate")
     rate_table = F.broadcast(documents.sparkSession.createDataFrame(pa.table({key: cells, rate: rates})))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), F.lit(seed), "doc_id"), 11) / 2.0**53
     rated = documents.join(rate_table, cell == F.col(key), "left")

@@ -48,7 +48,7 @@ def assign_shards(rows: DataFrame, n_shards: int, key: Column, tiebreak: Column,
     with temporary_tables(rows.sparkSession):
         ranges = _fit_ranges(materialise(places, "shard-keys"), n_shards)
 
-    found = unused_name()
+    found = unused_name(rows, "range")
     rows = rows.withColumn(found, ranges.locate(key, tiebreak, n_shards))
     in_range = Window.partitionBy(F.col(found).range).orderBy(key, tiebreak)
     slot = F.col(found).first_slot + F.row_number().over(in_range) - 1

@@ -64,7 +64,7 @@ def remove_repeats(
     documents = one_per_id(documents, "doc_id", "text").withColumn("doc_id", F.col("doc_id").cast("bigint"))
     names = documents.columns
     plain = documents.toDF(*(name if name in ("doc_id", "text") else f"other_{n}" for n, name in enumerate(names)))
-    blocks = Blocks(plain, block_bytes)
+    blocks, passed = Blocks(plain, block_bytes), plain.columns
 
     def candidates(block: pa.RecordBatch, shared: pa.RecordBatch) -> pa.Table:
         block = originals(block)
@@ -80,7 +80,6 @@ def remove_repeats(
         columns = {name: block[name] for name in passed} | {"text": pa.nulls(len(block), pa.string()), "cut": result}
         return pa.table(columns)
 
-    passed = plain.columns
     shared_anchors = blocks.repeated_keys(lambda texts: _AnchoredTexts(texts, anchoring).anchor_hashes)
     first_places = (
         blocks.apply(candidates, _WINDOWS, shared_anchors)
@@ -89,7 +88,7 @@ def remove_repeats(
         .select("doc_id", "start")
     )
     schema = f"{plain.schema.toNullable().toDDL()}, cut {_CUT}"
-    result = unused_name()
+    result = unused_name(documents, "cut")
     rows = blocks.apply(cut, schema, shared_anchors, blocks.addressed(first_places)).toDF(*names, result)
     return with_fields(rows, F.col(result)).drop(result)
 

@@ -1,41 +1,34 @@
 """DataFrame helpers that make the operators indifferent to repeated ids and to the names of extra columns."""
 
-import uuid
 from collections.abc import Callable, Collection, Iterator
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from webentities.functions.evaluation import once
 from webentities.llm.support.arrays import slices
 from webentities.operators.graph import component_roots
 from webentities.sources.workspace import materialise
 
 
-def unused_name() -> str:
-    """A column name that no table has."""
-    return f"_{uuid.uuid4().hex}"
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once per row however often and wherever the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A column name that ``rows`` doesn't have."""
+    taken = {name.lower() for name in rows.columns}
+    return next(name for number in count() if (name := f"{stem}_{number}") not in taken)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a struct as columns, in place of any columns of the same names.
-
-    The struct passes through a generator, so that the optimiser doesn't compute it anew for each
-    field or filter that uses it.
-    """
-    name = unused_name()
-    rows = rows.withColumn(name, F.explode(F.array(struct)))
+    """Add the fields of a struct as columns, in place of any columns of the same names. It is computed once."""
+    name = unused_name(rows, "fields")
+    rows = rows.withColumn(name, once(struct))
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
 def with_others_hidden(rows: DataFrame, used: Collection[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The columns of ``rows`` after a step that knows only the ``used`` ones by name, and so replaces no other."""
-    aliases = [name if name in used else unused_name() for name in rows.columns]
+    aliases = [name if name in used else unused_name(rows, f"other_{n}") for n, name in enumerate(rows.columns)]
     return step(rows.toDF(*aliases)).select(*aliases).toDF(*rows.columns)
 
 
@@ -47,7 +40,7 @@ def one_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     rows = rows.where(F.col(key).isNotNull())
     if rows.groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") > 1).isEmpty():
         return rows
-    place = unused_name()
+    place = unused_name(rows, "place")
     rivals = Window.partitionBy(key).orderBy(F.col(content).asc_nulls_last(), F.to_json(F.struct("*")))
     return rows.withColumn(place, F.row_number().over(rivals)).where(F.col(place) == 1).drop(place)
 

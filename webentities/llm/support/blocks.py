@@ -5,6 +5,7 @@ each n-gram would be many times the size of the texts, so blocks exchange them a
 passes of one query read the same shuffle of the texts.
 """
 
+import math
 from collections.abc import Callable
 from functools import reduce
 
@@ -20,6 +21,11 @@ from webentities.sources.workspace import materialise
 
 BLOCK_BYTES = 3 << 20
 
+# Each block sends a parcel to each bucket. From about 150 GB of text on, blocks grow with the square root
+# of the corpus, so that a parcel still stands for this much text. A task needs some thirty times a block.
+_TEXT_BYTES_PER_PARCEL = 64
+_MAX_BLOCK_BYTES = 32 << 20
+
 _PARCELS = "block int, bucket int, cells array<int>, counts array<int>"
 _MAX_COUNT = 2**31 - 1
 
@@ -40,6 +46,7 @@ class Blocks:
 
         # Even a document without text takes some room.
         n_bytes = digests.agg(F.sum(F.coalesce("size", F.lit(0)).cast("bigint") + 64)).first()[0] or 0
+        block_bytes = max(block_bytes, min(math.isqrt(_TEXT_BYTES_PER_PARCEL * n_bytes), _MAX_BLOCK_BYTES))
         self.count = max(shuffle_partitions(documents), -(-n_bytes // block_bytes))
         self._documents = spread(self.addressed(documents), "block")
 

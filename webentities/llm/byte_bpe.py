@@ -11,6 +11,7 @@ import re
 from dataclasses import dataclass
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,9 @@ _WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000
 # Every task holds the vocabulary; this is room for about a million tokens.
 MAX_FILE_BYTES = 32 << 20
 
-_REMEMBERED_MERGES = 1 << 17
+# A task remembers the ids of this many misses of up to this length, in about 130 MB.
+_REMEMBERED_MERGES = 1 << 19
+_REMEMBERED_BYTES = 64
 
 # The bytes that can begin a white space character in UTF-8.
 _MAY_BE_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -120,6 +123,8 @@ class _Encoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
+        self._byte_ids = [ranks[bytes([byte])] for byte in range(256)]
+        self._byte_pair_ranks = [[ranks.get(bytes([one, other])) for other in range(256)] for one in range(256)]
         self._split = re.compile(_spelled_out(SPLIT_PATTERN)).findall
         self._merged = lru_cache(_REMEMBERED_MERGES)(self._merge)
         tokens = pa.array(ranks.keys(), pa.binary())
@@ -150,29 +155,40 @@ class _Encoder:
         is_whole = pc.equal(self._tokens.take(slots), pieces).to_numpy(False)
         hits, misses = np.flatnonzero(is_whole), np.flatnonzero(~is_whole)
         found = pa.ListArray.from_arrays(np.arange(len(hits) + 1), self._ids[slots[hits]])
-        merged = pa.array(map(self._merged, pieces.take(misses).to_numpy(False)), found.type)
+        missed = pieces.take(misses).to_numpy(False)
+        merged = [self._merged(piece) if len(piece) <= _REMEMBERED_BYTES else self._merge(piece) for piece in missed]
+        merged = pa.array(merged, found.type)
         return pa.concat_arrays([found, merged]).take(np.argsort(np.concatenate([hits, misses])))
 
     def _merge(self, piece: bytes) -> tuple[int, ...]:
         """The ids of a pre-token that is no token.
 
-        A part of the list is known by its first byte. A pair stays in the heap when one of its parts is
-        merged elsewhere, and is skipped when it comes up.
+        A part of the list is known by its first byte, and a heap entry is one number: the rank of a part's
+        pair with the next, then that part. An entry whose pair has changed since is skipped when it comes up.
         """
         rank_of, size = self._ranks.get, len(piece)
-        following, preceding = list(range(1, size + 2)), list(range(-1, size))
-        heap = [(rank, n, n + 1, n + 2) for n in range(size - 1) if (rank := rank_of(piece[n : n + 2])) is not None]
+        ids = [self._byte_ids[byte] for byte in piece]
+        following, preceding = list(range(1, size + 1)), list(range(-1, size))
+        pair_ranks = [self._byte_pair_ranks[one][other] for one, other in pairwise(piece)] + [None]
+        heap = [rank * size + start for start, rank in enumerate(pair_ranks) if rank is not None]
         heapify(heap)
         while heap:
-            _, start, middle, end = heappop(heap)
-            if following[start] != middle or following[middle] != end:
+            rank, start = divmod(heappop(heap), size)
+            if pair_ranks[start] != rank:
                 continue
-            following[start], following[middle], preceding[end] = end, None, start
-            if start and (rank := rank_of(piece[preceding[start] : end])) is not None:
-                heappush(heap, (rank, preceding[start], start, end))
-            if end < size and (rank := rank_of(piece[start : following[end]])) is not None:
-                heappush(heap, (rank, start, end, following[end]))
-        return tuple([rank_of(piece[start:end]) for start, end in enumerate(following[:size]) if end])
+            middle, before = following[start], preceding[start]
+            end = following[start] = following[middle]
+            ids[start], preceding[end] = rank, start
+            ids[middle] = pair_ranks[middle] = pair_ranks[start] = None
+            if start:
+                pair_ranks[before] = rank = rank_of(piece[before:end])
+                if rank is not None:
+                    heappush(heap, rank * size + before)
+            if end < size:
+                pair_ranks[start] = rank = rank_of(piece[start : following[end]])
+                if rank is not None:
+                    heappush(heap, rank * size + start)
+        return tuple([token_id for token_id in ids if token_id is not None])
 
 
 class _Decoder:

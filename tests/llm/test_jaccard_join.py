@@ -12,10 +12,16 @@ from tests.llm.corpora import ODD_TEXTS, ascii_lower, assert_matches_sql, docume
 from tests.llm.graphs import lowest_reachable
 from tests.support import assert_same_rows
 from webentities.llm import jaccard_join, jobs, jobs_sql
-from webentities.llm.jaccard_join import Likeness, drop_near_duplicates, near_duplicate_groups, shares_at_least
+from webentities.llm.jaccard_join import (
+    Likeness,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    shares_at_least,
+    similar_pairs,
+)
 
 
-def all_pairs_groups(texts, likeness):
+def sets_and_links(texts, likeness):
     def shingles(text):
         starts = range(max(len(text) - likeness.shingle_words + 1, bool(text)))
         return {tuple(text[start : start + likeness.shingle_words]) for start in starts}
@@ -26,6 +32,11 @@ def all_pairs_groups(texts, likeness):
         for one, other in combinations(range(len(sets)), 2)
         if sets[one] and 100 * len(sets[one] & sets[other]) >= likeness.percent * len(sets[one] | sets[other])
     ]
+    return sets, links
+
+
+def all_pairs_groups(texts, likeness):
+    sets, links = sets_and_links(texts, likeness)
     return list(zip(range(len(sets)), map(len, sets), lowest_reachable(len(sets), links)))
 
 
@@ -52,13 +63,21 @@ def test_drifting_families_around_the_threshold(spark, likeness):
     assert_same_rows(result, all_pairs_groups(texts, likeness))
 
 
-def test_sets_in_which_every_shingle_is_common(spark):
+def test_sets_in_which_every_shingle_is_common_on_shelves_of_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_LARGE_GROUP", 2)
+    monkeypatch.setattr(jaccard_join, "_PART_POSTINGS", 5)
     texts, likeness = [" ".join(prose(seed, 6 + seed % 9, 30)) for seed in range(400)], Likeness(1, 60)
     expected = all_pairs_groups(texts, likeness)
     assert 50 < len({row[2] for row in expected}) < 390
     assert_same_rows(near_duplicate_groups(documents(spark, texts), likeness), expected)
 
 
+def test_every_link_between_different_texts_can_be_listed(spark):
+    texts = list(dict.fromkeys(" ".join(edited(prose(seed % 5, 90), seed % 4, seed)) for seed in range(200)))
+    expected = [(other, one, False) for one, other in sets_and_links(texts, Likeness())[1]]
+    assert_same_rows(similar_pairs(documents(spark, [*texts, texts[3]])), [*expected, (len(texts), 3, True)])
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     texts = [prose(0, 104), prose(0, 79), prose(1, 104), prose(1, 78)]
     result = near_duplicate_groups(documents(spark, map(" ".join, texts)))

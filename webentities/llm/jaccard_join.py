@@ -32,9 +32,12 @@ _STEPS_PER_DOUBLING = 32
 
 _SUFFIX_FILTER_DEPTH = 2
 _PARITY_WORDS = 16
+_LARGE_GROUP = 32
+_PART_POSTINGS = 1024
 
 _SETS = "doc_id bigint, size bigint, shared array<bigint>, parity array<bigint>"
 _PAIR = ["doc_id", "other_id"]
+_SHELF = ["shingle", "is_large", "shelf"]
 _AS_OTHER = {"doc_id": "other_id", "size": "other_size", "reach": "other_reach"}
 
 
@@ -64,12 +67,11 @@ def near_duplicate_groups(
     whole, and a pair exactly at the threshold links. Rows without an id are left out, and of rows that
     share one, the one whose text sorts first counts. Other columns are ignored.
     """
-    texts = one_per_id(documents.select(F.col("doc_id").cast("bigint"), "text"), "doc_id", "text")
 
     def steps() -> DataFrame:
-        blocks = Blocks(texts, block_bytes)
-        sets = materialise(_rare_first_sets(blocks, likeness), "shingle-sets")
-        groups = _PrefixJoin(sets.where(F.size("shared") > 0), likeness).components()
+        blocks = _blocks_of(documents, block_bytes)
+        sets = _rare_first_sets(blocks, likeness)
+        groups = _PrefixJoin(sets, likeness).components()
         distinct = sets.join(groups, "doc_id", "left").select(
             "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
         )
@@ -87,6 +89,25 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
     return documents.join(followers, documents["doc_id"] == followers["doc_id"], "left_anti")
 
 
+def similar_pairs(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """The links behind :func:`near_duplicate_groups`, for inspecting them: ``doc_id`` and a smaller ``other_id``.
+
+    A text's first document stands for its copies, each of which has one row that ``is_copy``. Between
+    different texts every link is listed, so a large group of near copies gives very many.
+    """
+
+    def steps() -> DataFrame:
+        blocks = _blocks_of(documents, BLOCK_BYTES)
+        links = _PrefixJoin(_rare_first_sets(blocks, likeness), likeness).links()
+        return links.withColumn("is_copy", F.lit(False)).union(blocks.copies.withColumn("is_copy", F.lit(True)))
+
+    return materialise_steps(documents.sparkSession, steps, "similar-pairs")
+
+
+def _blocks_of(documents: DataFrame, block_bytes: int) -> Blocks:
+    return Blocks(one_per_id(documents.select(F.col("doc_id").cast("bigint"), "text"), "doc_id", "text"), block_bytes)
+
+
 def _rare_first_sets(blocks: Blocks, likeness: Likeness) -> DataFrame:
     """Per distinct text, the ``size`` of its set and the shingles ``shared`` with other texts, rarest first.
 
@@ -110,7 +131,7 @@ def _rare_first_sets(blocks: Blocks, likeness: Likeness) -> DataFrame:
         return pa.table({"doc_id": block["doc_id"], "size": sizes, "shared": shared, "parity": parity})
 
     repeated_shingles = blocks.repeated_keys(lambda texts: _shingles(texts, likeness.shingle_words)[1])
-    return blocks.apply(order, _SETS, repeated_shingles)
+    return materialise(blocks.apply(order, _SETS, repeated_shingles), "shingle-sets")
 
 
 def _shingles(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -136,6 +157,7 @@ class _PrefixJoin:
     """
 
     def __init__(self, sets: DataFrame, likeness: Likeness):
+        sets = sets.where(F.size("shared") > 0)
         self.sets, self.likeness = sets, likeness
         percent, size = likeness.percent, F.col("size")
         n_prefix = F.size("shared") - F.ceil(size * percent / 100) + 1
@@ -160,6 +182,11 @@ class _PrefixJoin:
         bridges = self._verified(self._pairs_across(early).join(known, _PAIR, "left_anti")).where("linked")
         return components(early.union(bridges.select(*_PAIR)), "doc_id")
 
+    def links(self) -> DataFrame:
+        """Every pair of sets that link."""
+        no_groups = self.sets.select("doc_id", F.col("doc_id").alias("component_id")).limit(0)
+        return self._verified(self._pairs_across(no_groups)).where("linked").select(*_PAIR)
+
     def _pairs_with_leaders(self) -> DataFrame:
         """At most two pairs per set: with the leaders of its rarest and its commonest promising shingle.
 
@@ -181,29 +208,46 @@ class _PrefixJoin:
         """Every pair from different ``groups`` that passes the prefix, length and positional filters.
 
         The smaller set of a pair must reach its own size, which leaves it a shorter prefix to index.
-        A posting meets a group's postings only if it passes the filters against their best bounds.
+        Under each shingle, every large group has a shelf of its own and all small ones share one. A
+        posting visits a shelf only if it passes the filters against the shelf's best bounds, and never
+        its own group's. Long shelves are cut into parts, for separate tasks.
         """
-        postings = look_up(self.postings.drop("depth"), groups, ["doc_id"], "left")
-        postings = postings.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-        is_indexed = F.col("reach") >= F.col("size")
-        is_open = (F.min("component_id") != F.max("component_id")) & F.bool_or(is_indexed)
-        open_shingles = postings.groupBy("shingle").agg(is_open.alias("is_open")).where("is_open").select("shingle")
-        postings = materialise(look_up(postings, open_shingles, ["shingle"], "left_semi"), "open-postings")
-
-        indexed = postings.where(is_indexed).withColumnsRenamed(_AS_OTHER | {"component_id": "other_component"})
-        bounds = indexed.groupBy("shingle", "other_component").agg(
-            F.min("other_size").alias("least_size"), F.max("other_reach").alias("most_reach")
+        postings = materialise(self._open_postings(groups), "open-postings")
+        indexed = postings.where(F.col("reach") >= F.col("size"))
+        shelves = indexed.groupBy(*_SHELF).agg(
+            F.min("size").alias("least_size"),
+            F.max("reach").alias("most_reach"),
+            F.ceil(F.count("*") / _PART_POSTINGS).alias("n_parts"),
         )
-        probes = look_up(postings, bounds, ["shingle"]).where(
-            (F.col("component_id") != F.col("other_component"))
+        visits = look_up(postings.drop("is_large", "shelf"), shelves, ["shingle"]).where(
+            ~(F.col("is_large") & (F.col("shelf") == F.col("component_id")))
             & (F.col("least_size") <= F.least("size", "reach"))
             & (F.col("size") <= F.col("most_reach"))
         )
-        probes = self._with_parity(probes.drop("least_size", "most_reach"))
-        met = look_up(self._with_other_parity(indexed), probes, ["shingle", "other_component"])
-        met = met.where((F.col("other_size") <= F.col("size")) & self._may_link() & self._parities_agree())
+        columns = [*_SHELF, *_AS_OTHER, "component_id"]
+        probes = visits.select(*columns, F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part"))
+        shelved = look_up(indexed, shelves, _SHELF).select(*columns, F.pmod(F.hash("doc_id"), "n_parts").alias("part"))
+        shelved = shelved.withColumnsRenamed(_AS_OTHER | {"component_id": "other_component"})
+
+        met = look_up(self._with_parity(probes), self._with_other_parity(shelved), [*_SHELF, "part"])
+        is_new = (F.col("component_id") != F.col("other_component")) & (F.col("other_size") <= F.col("size"))
+        met = met.where(is_new & self._may_link() & self._parities_agree())
         return met.select(F.greatest(*_PAIR).alias("doc_id"), F.least(*_PAIR).alias("other_id")).distinct()
 
+    def _open_postings(self, groups: DataFrame) -> DataFrame:
+        """The postings of the shingles under which different groups could still link, each with its shelf."""
+        large = groups.groupBy("component_id").count().where(F.col("count") >= _LARGE_GROUP)
+        members = self.sets.select("doc_id").join(groups, "doc_id", "left")
+        members = members.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        is_large = F.col("count").isNotNull()
+        shelving = {"is_large": is_large, "shelf": F.when(is_large, F.col("component_id")).otherwise(0)}
+        members = look_up(members, large, ["component_id"], "left").withColumns(shelving).drop("count")
+
+        postings = look_up(self.postings.drop("depth"), members, ["doc_id"])
+        is_open = (F.min("component_id") != F.max("component_id")) & F.bool_or(F.col("reach") >= F.col("size"))
+        open_shingles = postings.groupBy("shingle").agg(is_open.alias("is_open")).where("is_open").select("shingle")
+        return look_up(postings, open_shingles, ["shingle"], "left_semi")
+
     def _with_parity(self, rows: DataFrame) -> DataFrame:
         return look_up(rows, self.parities, ["doc_id"])
 

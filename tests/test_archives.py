@@ -24,7 +24,7 @@ from webentities.sources.record_index import fetch_records, index_records
 from webentities.sources.tables import load
 from webentities.sources.task_folder import TaskFolder
 from webentities.sources.warc import Cursor, DamagedArchive
-from webentities.sources.warc_source import WarcDataSource
+from webentities.sources.warc_source import WarcDataSource, read_warc
 
 
 def read_all(content):
@@ -119,7 +119,7 @@ def test_the_data_source_gives_the_records_that_the_jobs_read(spark, odd_dir, tm
     expected = rows_of(Archives.find(spark, folder, "CC-in", recursive=True).records("response").select(nested.columns))
     assert expected
     assert_same_rows(nested, expected)
-    assert spark.read.format("warc").load(folder, pathGlobFilter="absent*").isEmpty()
+    assert read_warc(spark, folder, pathGlobFilter="absent*").isEmpty()
     everything = spark.read.format("warc").load(folder)
     assert everything.where("file_path = 'CC-sound.warc.gz'").count() == 4 < everything.count()
 
@@ -159,6 +159,11 @@ def test_a_large_file_is_read_by_many_tasks_without_shuffling_records(spark, tmp
     assert max(Counter(row[2] for row in rows).values()) <= 3000 / min(4, spark.sparkContext.defaultParallelism / 2)
     assert rows_of(found.findings()) == [("CC-large", 3000, 3000, 0, None)]
 
+    by_source = read_warc(spark, str(tmp_path), "record_no bigint, body binary")
+    rows = sorted(rows_of(by_source.selectExpr("*", "spark_partition_id()")))
+    assert [row[:2] for row in rows] == list(enumerate(bodies))
+    assert max(Counter(row[2] for row in rows).values()) <= 3000 / min(4, spark.sparkContext.defaultParallelism / 2)
+
 
 @pytest.mark.parametrize("piece_bytes", [700, 5000])
 def test_pieces_hold_exactly_the_records_of_the_whole_file(spark, odd_dir, tmp_path, piece_bytes):

@@ -124,6 +124,18 @@ def test_article_counts_are_those_of_tagging_each_pages_article(spark, data_dir,
     assert_same_rows(archives.crawl_to_article_counts(spark, data_dir), expected)
 
 
+def test_a_whole_run_works_on_a_mounted_file_system(spark, odd_dir, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.cluster.link./crawls", tmp_path.as_uri())
+    settings = archives.restore_crawl(spark, odd_dir, "viewfs://cluster/crawls/march")
+    files = table_rows(odd_dir, "archive_files")
+    counts = brute_force.crawl_counts(files, table_rows(odd_dir, "tagger_weights"))
+    assert_same_rows(crawl.count_crawl(spark, settings), counts)
+    assert len(saved_lines(tmp_path / "march", "count-per-site")) == len(counts)
+    merged = rows_of(crawl.merge_new_files(spark, settings))
+    assert_same_rows([row[:4] for row in merged], counts)
+    assert {row[-1] for row in merged} <= {file["modified_at"] for file in files}
+
+
 def test_phase_costs_count_each_task_once_although_its_stage_is_retried(spark, tmp_path):
     def stage(no, **properties):
         return {"Event": "SparkListenerStageSubmitted", "Stage Info": {"Stage ID": no}, "Properties": properties}

@@ -21,6 +21,7 @@ from webentities.sources.filesystem import join
 from webentities.sources.record_index import RECORD, fetch_records, index_records, record_digests, repack
 from webentities.sources.sinks import write_table
 from webentities.sources.tables import load
+from webentities.sources.warc_source import read_warc
 from webentities.sources.workspace import materialise, new_folder
 
 
@@ -113,7 +114,8 @@ def archive_file_audit(spark: SparkSession, data_dir: str, output: str | None =
 
 def archive_content_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the archives hold, by record type and media type, and how much of it becomes pages."""
-    return content_profile(Archives.find(spark, _restore_archives(spark, data_dir)).records(with_headers=False))
+    folder = _restore_archives(spark, data_dir)
+    return content_profile(read_warc(spark, folder, "record_type string, target_uri string, body binary"))
 
 
 def _restore_archives(spark: SparkSession, data_dir: str) -> str:

@@ -148,6 +148,10 @@ class Archives:
         """The rows that ``read`` gives for all pieces of the files; see :meth:`Pieces.flat_map`."""
         return reduce(DataFrame.unionByName, (pieces.flat_map(read, schema) for pieces in self._pieces()))
 
+    def outsize_pieces(self) -> list[dict]:
+        """The pieces of the files that are too large for one task: about one per core, or per gigabyte."""
+        return [piece.asDict() for pieces in self._pieces()[1:] for piece in pieces.rows.collect()]
+
     def findings(self) -> DataFrame:
         """Per file: ``n_records``, ``n_responses``, ``n_outsize`` bodies, and ``damage``, null if it is sound."""
         examined = self.flat_map(_examine, _FINDINGS)

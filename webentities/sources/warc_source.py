@@ -1,26 +1,40 @@
 """Web archives as a Spark data source, for notebooks and SQL::
 
-    spark.dataSource.register(WarcDataSource)
-    spark.read.format("warc").option("recordType", "response").load("hdfs://name-node/crawl")
+    read_warc(spark, "hdfs://name-node/crawl", recordType="response").createTempView("responses")
 
-It reads each file in one task. Jobs that pick their files, or need large ones cut, use
-:class:`~webentities.sources.archives.Archives`, which gives the same rows.
+Jobs that pick their files by a join use :class:`~webentities.sources.archives.Archives`, which gives the same rows.
 """
 
+import json
 import posixpath
 from collections.abc import Iterator, Mapping
 from fnmatch import fnmatchcase
 
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from webentities.sources.archives import INPUT_PREFIX, RECORDS, TASK_BYTES, UPLOAD_SUFFIX, record_rows
+from webentities.sources.archives import INPUT_PREFIX, RECORDS, TASK_BYTES, UPLOAD_SUFFIX, Archives, record_rows
 from webentities.sources.filesystem import is_url
 from webentities.sources.pieces import in_batches
 from webentities.sources.task_folder import TaskFolder
 
+_FROM_THE_START = {"start": 0, "first_record_no": 0}
+
+
+def read_warc(spark: SparkSession, path: str, schema: str | None = None, **options: str | bool) -> DataFrame:
+    """``spark.read.format("warc")`` with what a data source can't find out itself.
+
+    That is the session's storage settings, and where large files can be cut, which takes a Spark job.
+    """
+    spark.dataSource.register(WarcDataSource)
+    folder = TaskFolder.of(spark, path)
+    pieces = Archives.of(path, spark.createDataFrame(_chosen_files(folder, options))).outsize_pieces()
+    known = {"minPartitions": spark.sparkContext.defaultParallelism, "pieces": json.dumps(pieces), **folder.settings}
+    return spark.read.load(folder.url, "warc", schema, **known | options)
+
 
 class WarcDataSource(DataSource):
     """The records of the archives in a folder. A path without a URL scheme is a local or mounted one.
@@ -30,7 +44,8 @@ class WarcDataSource(DataSource):
         recursiveFileLookup: Whether to look into subfolders, by default not.
         recordType: The one type of record to read, by default all.
         minPartitions: Over how many tasks to share a small folder, by default 8.
-        fs.*, dfs.*: Hadoop's settings for the storage, such as ``TaskFolder.of(spark, path).settings``.
+        fs.*, dfs.*: Hadoop's settings for the storage, as :func:`read_warc` passes them.
+        pieces: Where large files are cut, likewise. Any other file is read by one task.
 
     A schema of only some of the columns keeps the others from leaving the reader. The record type is an
     option and no pushed filter, because Spark 4.1 keeps such a filter for later queries on the same DataFrame.
@@ -55,19 +70,23 @@ class _WarcReader(DataSourceReader):
         self._schema = schema
 
     def partitions(self) -> list[InputPartition]:
-        """Deal the files out in turn, largest first, so that all tasks get about equally many bytes."""
-        recursive = self._options.get("recursiveFileLookup", "false").lower() == "true"
-        listing = self._folder.connect().listing(recursive).sort_by([("size_bytes", "descending")])
-        files = [file for file in listing.to_pylist() if self._is_chosen(file["file_path"])]
-        by_size = sum(file["size_bytes"] for file in files) // TASK_BYTES
-        n_tasks = max(1, min(len(files), max(by_size, int(self._options.get("minPartitions", 8)))))
-        return [InputPartition(files[no::n_tasks]) for no in range(n_tasks)]
+        """Deal the pieces out in turn, largest first, so that all tasks get about equally many bytes."""
+        pieces, files = json.loads(self._options.get("pieces", "[]")), _chosen_files(self._folder, self._options)
+        cut = {piece["file_path"] for piece in pieces}
+        pieces += [file | _FROM_THE_START for file in files.to_pylist() if file["file_path"] not in cut]
+        pieces.sort(key=lambda piece: -piece["size_bytes"])
+        by_size = sum(piece["size_bytes"] for piece in pieces) // TASK_BYTES
+        n_tasks = max(1, min(len(pieces), max(by_size, int(self._options.get("minPartitions", 8)))))
+        return [InputPartition(pieces[no::n_tasks]) for no in range(n_tasks)]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         folder, record_type = self._folder.connect(), self._options.get("recordType")
-        pieces = (file | {"start": 0, "first_record_no": 0} for file in partition.value)
-        return in_batches((row for piece in pieces for row in record_rows(folder, piece, record_type)), self._schema)
+        rows = (row for piece in partition.value for row in record_rows(folder, piece, record_type))
+        return in_batches(rows, self._schema)
+
 
-    def _is_chosen(self, file_path: str) -> bool:
-        is_named = fnmatchcase(posixpath.basename(file_path), self._options.get("pathGlobFilter", f"{INPUT_PREFIX}*"))
-        return is_named and not file_path.endswith(UPLOAD_SUFFIX)
+def _chosen_files(folder: TaskFolder, options: Mapping[str, str | bool]) -> pa.Table:
+    listing = folder.connect().listing(str(options.get("recursiveFileLookup")).lower() == "true")
+    pattern, paths = options.get("pathGlobFilter", f"{INPUT_PREFIX}*"), listing["file_path"].to_pylist()
+    chosen = [fnmatchcase(posixpath.basename(path), pattern) and not path.endswith(UPLOAD_SUFFIX) for path in paths]
+    return listing.filter(pa.array(chosen, pa.bool_()))

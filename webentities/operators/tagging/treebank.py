@@ -180,8 +180,10 @@ def _by_patterns(token: Column) -> Column:
 
 def _any_of(entries: Iterable[str]) -> str:
     """A pattern for the longest of the entries. They are nested by their common starts, so a miss shows at once."""
-    rests = defaultdict(list)
-    for entry in sorted(entries, reverse=True):
+    entries, rests = sorted(set(entries), reverse=True), defaultdict(list)
+    if len(entries) == 1:
+        return re.escape(entries[0])
+    for entry in entries:
         rests[entry[:1]].append(entry[1:])
     branches = [re.escape(first) + _any_of(rest) if first else "" for first, rest in rests.items()]
     return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches or ['(?!)'])})"

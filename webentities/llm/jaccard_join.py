@@ -34,6 +34,7 @@ _SUFFIX_FILTER_DEPTH = 2
 _PARITY_WORDS = 16
 _LARGE_GROUP = 32
 _PART_POSTINGS = 1024
+_MAX_BROADCAST_IDS = 2_000_000
 
 _SETS = "doc_id bigint, size bigint, shared array<bigint>, parity array<bigint>"
 _PAIR = ["doc_id", "other_id"]
@@ -83,9 +84,14 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The document with the smallest id of each of the :func:`near_duplicate_groups`, with all its columns."""
+    """The document with the smallest id of each of the :func:`near_duplicate_groups`, with all its columns.
+
+    The ids to drop are broadcast while they are counted to be few; beyond that the documents are shuffled.
+    """
     documents = one_per_id(documents, "doc_id", "text")
     followers = near_duplicate_groups(documents, likeness).where(F.col("doc_id") != F.col("component_id"))
+    if followers.count() <= _MAX_BROADCAST_IDS:
+        followers = F.broadcast(followers)
     return documents.join(followers, documents["doc_id"] == followers["doc_id"], "left_anti")
 
 

@@ -8,8 +8,8 @@ lowest rank, so that even a pre-token of megabytes takes n log n steps.
 import base64
 import os
 import re
+from array import array
 from dataclasses import dataclass
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -33,9 +33,9 @@ _WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000
 # Every task holds the vocabulary; this is room for about a million tokens.
 MAX_FILE_BYTES = 32 << 20
 
-# A task remembers the ids of this many misses of up to this length, in about 130 MB.
-_REMEMBERED_MERGES = 1 << 19
-_REMEMBERED_BYTES = 64
+# A task remembers the ids of misses, and forgets them all once they take this much memory.
+_MEMO_BYTES = 64 << 20
+_MEMO_ENTRY_OVERHEAD = 130
 
 # The bytes that can begin a white space character in UTF-8.
 _MAY_BE_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -126,7 +126,8 @@ class _Encoder:
         self._byte_ids = [ranks[bytes([byte])] for byte in range(256)]
         self._byte_pair_ranks = [[ranks.get(bytes([one, other])) for other in range(256)] for one in range(256)]
         self._split = re.compile(_spelled_out(SPLIT_PATTERN)).findall
-        self._merged = lru_cache(_REMEMBERED_MERGES)(self._merge)
+        self._memo: dict[bytes, bytes] = {}
+        self._memo_bytes = 0
         tokens = pa.array(ranks.keys(), pa.binary())
         self._index = PerfectHash(hash_values(tokens))
         by_slot = np.argsort(self._index.slots(hash_values(tokens)))
@@ -155,12 +156,19 @@ class _Encoder:
         is_whole = pc.equal(self._tokens.take(slots), pieces).to_numpy(False)
         hits, misses = np.flatnonzero(is_whole), np.flatnonzero(~is_whole)
         found = pa.ListArray.from_arrays(np.arange(len(hits) + 1), self._ids[slots[hits]])
-        missed = pieces.take(misses).to_numpy(False)
-        merged = [self._merged(piece) if len(piece) <= _REMEMBERED_BYTES else self._merge(piece) for piece in missed]
-        merged = pa.array(merged, found.type)
+        packed = [self._memo.get(piece) or self._learn(piece) for piece in pieces.take(misses).to_numpy(False)]
+        data, borders = flat_bytes(pa.array(packed, pa.binary()))
+        merged = pa.ListArray.from_arrays(borders // 4, data.view(np.int32))
         return pa.concat_arrays([found, merged]).take(np.argsort(np.concatenate([hits, misses])))
 
-    def _merge(self, piece: bytes) -> tuple[int, ...]:
+    def _learn(self, piece: bytes) -> bytes:
+        if self._memo_bytes > _MEMO_BYTES:
+            self._memo, self._memo_bytes = {}, 0
+        packed = self._memo[piece] = array("i", self._merge(piece)).tobytes()
+        self._memo_bytes += len(piece) + len(packed) + _MEMO_ENTRY_OVERHEAD
+        return packed
+
+    def _merge(self, piece: bytes) -> list[int]:
         """The ids of a pre-token that is no token.
 
         A part of the list is known by its first byte, and a heap entry is one number: the rank of a part's
@@ -188,7 +196,7 @@ class _Encoder:
                 pair_ranks[start] = rank = rank_of(piece[start : following[end]])
                 if rank is not None:
                     heappush(heap, rank * size + start)
-        return tuple([token_id for token_id in ids if token_id is not None])
+        return [token_id for token_id in ids if token_id is not None]
 
 
 class _Decoder:

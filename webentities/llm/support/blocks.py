@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webentities.llm.support.arrays import run_starts
+from webentities.llm.support.frames import use_small_batches
 from webentities.operators.balance import look_up, shuffle_partitions, spread
 from webentities.sources.workspace import materialise
 
@@ -37,6 +38,7 @@ class Blocks:
     """
 
     def __init__(self, documents: DataFrame, block_bytes: int = BLOCK_BYTES):
+        use_small_batches(documents.sparkSession)
         digest, size = F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").alias("size")
         digests = materialise(documents.select("doc_id", digest, size), "digests")
         groups = digests.groupBy("digest").agg(F.min("doc_id").alias("original_id"), F.count("*").alias("n"))

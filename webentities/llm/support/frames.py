@@ -4,7 +4,7 @@ from collections.abc import Callable, Collection, Iterator
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from webentities.functions.evaluation import once
@@ -12,6 +12,9 @@ from webentities.llm.support.arrays import slices
 from webentities.operators.graph import component_roots
 from webentities.sources.workspace import materialise
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
+
 
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A column name that ``rows`` doesn't have."""
@@ -45,6 +48,16 @@ def one_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     return rows.withColumn(place, F.row_number().over(rivals)).where(F.col(place) == 1).drop(place)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Give a session that hasn't chosen a size for its Arrow batches a small one.
+
+    Batches of texts would reach Spark's 64 MB, and each task keeps several such buffers outside the heap.
+    The setting has to stay, since a DataFrame runs after the operator has returned it.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def map_slices(values: Column, start: Callable[[], Callable[[pa.Array], pa.Array]], return_type: str) -> Column:
     """Apply an Arrow function to a column in slices of bounded size. ``start`` makes it, once per task."""
 
@@ -53,6 +66,7 @@ def map_slices(values: Column, start: Callable[[], Callable[[pa.Array], pa.Array
         for batch in batches:
             yield from map(function, slices(batch))
 
+    use_small_batches(SparkSession.active())
     # The optimiser would copy a deterministic call into every filter and column that uses its result.
     return F.arrow_udf(apply, return_type).asNondeterministic()(values)
 

@@ -88,6 +88,7 @@ class RatingMatrix:
             rank=settings.rank,
             maxIter=settings.iterations,
             regParam=settings.regularisation,
+            implicitPrefs=settings.implicit,
             seed=settings.seed,
             numUserBlocks=blocks,
             numItemBlocks=blocks,

@@ -13,7 +13,7 @@ from webentities.sources.models import ENTITY_TABLE
 from webentities.sources.tables import load, load_spread
 from webentities.sources.workspace import materialise
 
-# Implicit ratings are 0 or 1, so the penalty that suits counts would shrink every vector to nothing.
+# Implicit ratings are 0 or 1, so they get a lighter penalty than counts.
 IMPLICIT = AlsSettings(implicit=True, regularisation=0.1)
 
 

@@ -8,8 +8,9 @@ import pytest
 
 from tests.llm.corpora import with_clashes, words
 from tests.support import assert_same_rows, final_plan, rows_of
-from webentities.llm import jobs
-from webentities.llm.mixing import Target, Tempered, mix, rake
+from webentities.llm import jobs, mixing
+from webentities.llm.mixing import Target, Tempered, mix
+from webentities.llm.raking import rake
 
 COLUMNS = "doc_id bigint, source string, lang string, topic int, n_tokens bigint"
 
@@ -24,6 +25,17 @@ def skewed(spark):
     return spark.createDataFrame(rows, COLUMNS)
 
 
+@pytest.fixture(scope="module")
+def long_tailed(spark):
+    """A third of the documents in one source, and the others in some thousands that each lean to a language."""
+    chance, rows = random.Random(1), []
+    for doc_id in range(30_000):
+        site = int(4000 ** chance.random()) if doc_id % 3 else 0
+        lang = chance.choices(["en", "de", "fr"], [[6, 1, 1], [2, 3, 1]][site % 2])[0]
+        rows.append((doc_id, f"site{site}", lang, chance.randrange(3 + (lang == "en")), chance.randrange(1, 200)))
+    return spark.createDataFrame(rows, COLUMNS)
+
+
 def shares(rows, column, weight="probability"):
     totals = Counter()
     for row in rows:
@@ -50,8 +62,10 @@ def test_all_marginals_meet_their_targets_at_once(skewed):
 
 
 def test_raking_keeps_the_odds_ratios_of_the_cells():
-    rates = rake(np.array([40.0, 10, 20, 30]), [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])], [np.ones(2)] * 2, 20)
+    tokens, levels = np.array([40.0, 10, 20, 30]), [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]
+    rates = rake(tokens, levels, np.full((2, 2), 10.0), np.full(4, 0.2))
     assert rates[0] * rates[3] == pytest.approx(rates[1] * rates[2])
+    assert np.allclose([np.bincount(axis, tokens * rates) for axis in levels], 10)
 
 
 def test_a_short_source_is_taken_whole_and_an_unnamed_one_not_at_all(skewed):
@@ -62,9 +76,34 @@ def test_a_short_source_is_taken_whole_and_an_unnamed_one_not_at_all(skewed):
     assert shares(rows, "lang")["en"] == pytest.approx(2 / 3)
 
 
-def test_small_values_are_tempered_as_one(skewed):
-    rows = mix(skewed, [Tempered("source", exponent=0, n_levels=1)], 0.5).collect()
-    assert shares(rows, "source")["web"] == pytest.approx(0.5)
+def test_each_of_thousands_of_sources_meets_a_target_of_its_own(long_tailed):
+    targets = [Target("lang", {"en": 2, "de": 1, "fr": 1}), Tempered("source")]
+    rows = mix(long_tailed, targets, 0.2).collect()
+    supply, drawn = Counter(), Counter()
+    for row in rows:
+        supply[row.source] += row.n_tokens
+        drawn[row.source] += row.n_tokens * row.probability
+    per_weight = drawn["site0"] / supply["site0"] ** 0.7
+    goals = {source: min(n_tokens, per_weight * n_tokens**0.7) for source, n_tokens in supply.items()}
+    assert 1200 < sum(goals[source] < supply[source] for source in supply) < len(supply) - 100
+    assert drawn == pytest.approx(goals, rel=1e-3)
+    assert drawn.total() == pytest.approx(0.2 * supply.total(), rel=1e-5)
+    assert shares(rows, "lang") == pytest.approx({"en": 0.5, "de": 0.25, "fr": 0.25}, abs=1e-4)
+
+
+def test_pooling_and_broadcasting_change_no_probability(skewed, monkeypatch):
+    def probabilities(**settings):
+        return dict(rows_of(mix(skewed, jobs.MIXTURE, 0.6, **settings).select("doc_id", "probability")))
+
+    unpooled = probabilities()
+    monkeypatch.setattr(mixing, "_MAX_BROADCAST_CELLS", 0)
+    assert probabilities(pooled_cells=30) == pytest.approx(unpooled, abs=1e-4)
+
+
+@pytest.mark.parametrize("budget", [0.0, 1.0])
+def test_a_budget_of_nothing_or_everything(skewed, budget):
+    mixed = mix(skewed, jobs.MIXTURE, budget)
+    assert_same_rows(mixed.select("probability", "selected").distinct(), [(budget, bool(budget))])
 
 
 def test_the_draw_follows_the_seed_and_not_the_partitions(skewed):

@@ -1,28 +1,23 @@
 """Sampling a corpus so that its tokens meet target weights by source, language and topic at once.
 
-Targets name only the marginals. Iterative proportional fitting (Deming and Stephan, 1940) rakes the
-token totals of the cells between them until all marginals agree, which gives each cell its sampling
-probability. The corpus is read twice and never shuffled: once for the totals, once to sample.
+Targets name only the marginals. Iterative proportional fitting rakes the token totals of the cells
+between them until all marginals agree, which gives each cell its sampling probability. The corpus is
+read twice: once for the totals, once to sample. It is shuffled only if the cells are too many to broadcast.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from webentities.llm.raking import POOLED_CELLS, calibrate
 from webentities.llm.support.frames import unused_name
-from webentities.sources.workspace import materialise
+from webentities.operators.balance import look_up
+from webentities.sources.workspace import materialise, materialise_steps
 
-# The cells are raked in one process and broadcast. Their number follows from the targets, not from the corpus.
-MAX_CELLS = 2_000_000
-
-_MAX_SWEEPS = 2000
-_TOLERANCE = 1e-9
-_MAX_FACTOR = 1e30
+_MAX_BROADCAST_CELLS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -38,90 +33,69 @@ class Target:
             raise ValueError(f"The weights for {self.column} must be finite and not negative.")
 
     def level(self) -> Column:
-        """The place of a row's value among the weights, from 1; 0 for the rest."""
+        """The place of a row's value among the weights, from 1; 0 for the rest, and null if it weighs nothing."""
         values = F.lit([str(value) for value in self.weights]).cast("array<string>")
-        return F.coalesce(F.array_position(values, F.col(self.column).cast("string")), F.lit(0))
+        place = F.coalesce(F.array_position(values, F.col(self.column).cast("string")), F.lit(0))
+        return F.when(self.weight(place, F.lit(None)) > 0, place)
+
+    def weight(self, level: Column, n_tokens: Column) -> Column:
+        """The weight of a level, whatever its tokens."""
+        return F.lit([float(weight) for weight in (self.rest, *self.weights.values())])[level]
 
 
 @dataclass(frozen=True)
 class Tempered:
-    """A target that evens a column out: each value weighs its tokens to the power ``exponent``.
+    """A target that evens a column out: each value, null too, weighs its tokens to the power ``exponent``.
 
-    The ``n_levels`` largest values get weights of their own, and all others are weighed as one.
+    The column may have any number of values, such as the hosts of a crawl.
     """
 
     column: str
     exponent: float = 0.7
-    n_levels: int = 100
 
-    def resolved(self, totals: DataFrame) -> Target:
-        """The weights for a corpus with these token totals."""
-        supply = totals.groupBy(F.col(self.column).cast("string").alias("value")).agg(F.sum("n_tokens").alias("n"))
-        named = supply.where(F.col("value").isNotNull()).orderBy(F.desc("n"), "value").take(self.n_levels)
-        n_rest = (supply.agg(F.sum("n")).first()[0] or 0) - sum(n for _, n in named)
-        return Target(self.column, {value: n**self.exponent for value, n in named}, n_rest**self.exponent)
+    def level(self) -> Column:
+        """A 64-bit hash of a row's value."""
+        return F.xxhash64(F.col(self.column).cast("string"))
+
+    def weight(self, level: Column, n_tokens: Column) -> Column:
+        """The weight of any level with that many tokens."""
+        return F.pow(n_tokens, float(self.exponent))
 
 
-def mix(documents: DataFrame, targets: Sequence[Target | Tempered], budget: float, seed: int = 0) -> DataFrame:
+def mix(
+    documents: DataFrame,
+    targets: Sequence[Target | Tempered],
+    budget: float,
+    seed: int = 0,
+    pooled_cells: int = POOLED_CELLS,
+) -> DataFrame:
     """Add each document's calibrated ``probability``, and whether it is ``selected``.
 
     The selection holds the share ``budget`` of all ``n_tokens`` in expectation. No document is taken
     twice: a value with too few tokens for its target is taken whole, and the others share what is left
-    by their weights. Where targets contradict each other, later ones prevail.
+    by their weights. Where targets contradict each other beyond that, later ones prevail.
 
-    A null or negative ``n_tokens`` counts as 0. The draw is a hash of ``doc_id`` and ``seed``, so it survives
-    retries, and rows with the same id, or with none, fare alike within a cell. Texts play no part. Other
-    columns pass through, unless they have the name of a new one.
+    A null or negative ``n_tokens`` counts as 0, and an empty table stays empty. The draw is a hash of
+    ``doc_id`` and ``seed``, so it survives retries, and rows with the same id, or with none, fare alike within
+    a cell. Texts play no part. Other columns pass through, unless they have the name of a new one.
     """
     if not 0 <= budget <= 1:
         raise ValueError("The budget is a share of the corpus's tokens, from 0 to 1.")
-    n_tokens = F.sum(F.greatest("n_tokens", F.lit(0))).alias("n_tokens")
-    totals = materialise(documents.groupBy(*(target.column for target in targets)).agg(n_tokens), "token-totals")
-    targets = [target.resolved(totals) if isinstance(target, Tempered) else target for target in targets]
-    weights = [np.array([target.rest, *target.weights.values()], float) for target in targets]
-    shape = [len(levels) for levels in weights]
-    if math.prod(shape) > MAX_CELLS:
-        raise ValueError(f"The targets span more than {MAX_CELLS} cells.")
-
-    cell = sum(target.level() * math.prod(shape[axis + 1 :]) for axis, target in enumerate(targets))
-    supply = totals.groupBy(cell.alias("cell")).agg(F.sum("n_tokens").cast("double")).orderBy("cell").toArrow()
-    cells, tokens = (column.to_numpy() for column in supply.columns)
-    rates = rake(tokens, np.unravel_index(cells, shape), weights, budget * tokens.sum())
-
-    key, rate = unused_name(documents, "cell"), unused_name(documents, "rate")
-    rate_table = F.broadcast(documents.sparkSession.createDataFrame(pa.table({key: cells, rate: rates})))
+    if not targets:
+        raise ValueError("A mixture needs a target.")
+    levels = F.array(*(target.level() for target in targets))
+
+    def steps() -> DataFrame:
+        tokens = F.sum(F.greatest("n_tokens", F.lit(0))).cast("double").alias("tokens")
+        cells = materialise(documents.groupBy(levels.alias("levels")).agg(tokens), "token-totals")
+        n_tokens = cells.agg(F.sum("tokens")).first()[0] or 0.0
+        wanted = cells.where(F.forall("levels", F.isnotnull))
+        return calibrate(wanted, [target.weight for target in targets], budget * n_tokens, pooled_cells)
+
+    key, rate = unused_name(documents, "levels"), unused_name(documents, "rate")
+    rates = materialise_steps(documents.sparkSession, steps, "mixing-rates").toDF(key, rate)
+    if rates.count() <= _MAX_BROADCAST_CELLS:
+        rates = F.broadcast(rates)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), F.lit(seed), "doc_id"), 11) / 2.0**53
-    rated = documents.join(rate_table, cell == F.col(key), "left")
-    return rated.withColumns({"probability": F.col(rate), "selected": draw < F.col(rate)}).drop(key, rate)
-
-
-def rake(tokens: np.ndarray, levels: Sequence[np.ndarray], weights: Sequence[np.ndarray], budget: float) -> np.ndarray:
-    """Each cell's rate: the product of one factor for each of its ``levels``, but at most 1.
-
-    Axis by axis, every level's factor is scaled by the ratio of the tokens it should get to those it gets.
-    """
-    wanted = np.all([axis_weights[axis] > 0 for axis, axis_weights in zip(levels, weights)], axis=0)
-    tokens = tokens * wanted
-    goals = [_goals(np.bincount(axis, tokens, len(shares)), shares, budget) for axis, shares in zip(levels, weights)]
-    factors = wanted * budget / max(tokens.sum(), 1)
-    for _ in range(_MAX_SWEEPS):
-        before = np.minimum(factors, 1)
-        for axis, goal in zip(levels, goals):
-            got = np.bincount(axis, tokens * np.minimum(factors, 1), len(goal))
-            factors = np.minimum(factors * np.divide(goal, got, np.ones(len(goal)), where=got > 0)[axis], _MAX_FACTOR)
-        if np.allclose(np.minimum(factors, 1), before, rtol=_TOLERANCE, atol=0):
-            break
-    return np.minimum(factors, 1)
-
-
-def _goals(supply: np.ndarray, weights: np.ndarray, budget: float) -> np.ndarray:
-    """Share a budget out by weight. A level with too little supply gets a goal so high that all of it is taken."""
-    goals, is_open = np.zeros(len(supply)), supply > 0
-    while is_open.any():
-        goals[is_open] = budget * weights[is_open] / weights[is_open].sum()
-        exhausted = is_open & (goals >= supply * (1 - _TOLERANCE))
-        if not exhausted.any():
-            break
-        goals[exhausted] = _MAX_FACTOR * supply[exhausted]
-        is_open, budget = is_open & ~exhausted, budget - supply[exhausted].sum()
-    return goals
+    rated, probability = look_up(documents.withColumn(key, levels), rates, [key], "left"), F.zeroifnull(rate)
+    return rated.withColumns({"probability": probability, "selected": draw < probability}).drop(key, rate)

@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, prose, words
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, final_plan
 from webentities.llm.support.arrays import slices
 from webentities.llm.support.blocks import Blocks, key_counts, originals
 from webentities.llm.support.hashing import PerfectHash, hash_values
@@ -49,14 +49,24 @@ def test_the_perfect_hash_is_minimal(n_keys):
     assert sorted(slots[:n_keys]) == list(range(n_keys)) and set(slots) == set(range(n_keys))
 
 
-def test_every_block_learns_the_corpus_counts_of_its_keys(spark):
+@pytest.mark.parametrize(("block_bytes", "is_relayed"), [(4000, False), (1000, True), (200, True)])
+def test_every_block_learns_the_corpus_counts_of_its_keys(spark, block_bytes, is_relayed):
     def counted(block, repeated):
         found = Words(originals(block)["text"])
         return pa.table({"key": found.hashes().view(np.int64), "n": key_counts(repeated, found.hashes())})
 
     texts = [" ".join(["hot", *prose(seed, 30, 2000)]) for seed in range(100)]
-    blocks = Blocks(documents(spark, texts + texts[:3]), block_bytes=1000)
+    blocks = Blocks(documents(spark, texts + texts[:3]), block_bytes)
+    assert (blocks.relay_span > 1) == is_relayed
     counts = Counter(Words(pa.array(texts)).hashes().view(np.int64).tolist())
     result = blocks.apply(counted, "key bigint, n int", blocks.repeated_keys(lambda texts: Words(texts).hashes()))
     assert_same_rows(result.distinct(), counts.items())
     assert_same_rows(blocks.copies, [(100, 0), (101, 1), (102, 2)])
+
+
+def test_relays_keep_the_parcels_of_many_blocks_few_and_hash_each_block_once(spark):
+    blocks = Blocks(documents(spark, [" ".join(prose(seed, 100, 2000)) for seed in range(200)]), block_bytes=1000)
+    repeated = blocks.repeated_keys(lambda texts: Words(texts).hashes())
+    assert blocks.count > 100
+    assert len(repeated.collect()) < 1.5 * blocks.count**1.5
+    assert final_plan(repeated).count("unpack(") == 1

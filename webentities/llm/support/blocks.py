@@ -12,7 +12,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from webentities.llm.support.arrays import run_starts
@@ -22,12 +22,15 @@ from webentities.sources.workspace import materialise
 
 BLOCK_BYTES = 3 << 20
 
-# Each block sends a parcel to each bucket. From about 150 GB of text on, blocks grow with the square root
-# of the corpus, so that a parcel still stands for this much text. A task needs some thirty times a block.
+# Each block sends a parcel to each bucket while a parcel stands for this much text, which is up to about
+# 150 GB. Beyond that parcels go through relays, which keep them that full up to petabytes. The counts are the same.
 _TEXT_BYTES_PER_PARCEL = 64
-_MAX_BLOCK_BYTES = 32 << 20
 
 _PARCELS = "block int, bucket int, cells array<int>, counts array<int>"
+
+# A parcel for a stretch of buckets also says how many ``steps`` after the first each cell's bucket lies.
+_WIDE_PARCELS = f"{_PARCELS}, steps array<int>"
+_RELAY = ("team", "stretch")
 _MAX_COUNT = 2**31 - 1
 
 
@@ -48,8 +51,8 @@ class Blocks:
 
         # Even a document without text takes some room.
         n_bytes = digests.agg(F.sum(F.coalesce("size", F.lit(0)).cast("bigint") + 64)).first()[0] or 0
-        block_bytes = max(block_bytes, min(math.isqrt(_TEXT_BYTES_PER_PARCEL * n_bytes), _MAX_BLOCK_BYTES))
         self.count = max(shuffle_partitions(documents), -(-n_bytes // block_bytes))
+        self.relay_span = 1 if block_bytes >= _TEXT_BYTES_PER_PARCEL * self.count else math.isqrt(self.count)
         self._documents = spread(self.addressed(documents), "block")
 
     def addressed(self, rows: DataFrame) -> DataFrame:
@@ -87,20 +90,17 @@ class Blocks:
         as small as a block, and about one key in 10,000 is overcounted because it shares its cell. A
         block sends each cell once with its count, however hot the key is.
         """
-        n_buckets = self.count
+        n_buckets, span = self.count, self.relay_span
 
         def count_in_block(block: pa.RecordBatch) -> pa.Table:
             cells, counts = np.unique(_cells(keys_of(originals(block)["text"]), n_buckets), return_counts=True)
-            return _parcels(np.full(len(cells), block["block"][0].as_py()), cells, counts)
-
-        def sum_in_bucket(parcels: pa.Table) -> pa.Table:
-            blocks, (cells, counts) = _per_cell(parcels, "block"), _contents(parcels)
-            kinds = pc.dictionary_encode(cells).indices.to_numpy()
-            totals = np.bincount(kinds, counts)[kinds]
-            return _parcels(*(column[totals > 1] for column in (blocks, cells, totals)))
+            return _parcels(np.full(len(cells), block["block"][0].as_py()), cells, counts, span)
 
-        parcels = spread(self.apply(count_in_block, _PARCELS), "bucket")
-        return parcels.groupBy("bucket").applyInArrow(sum_in_bucket, _PARCELS).withColumn("n_buckets", F.lit(n_buckets))
+        if span == 1:
+            repeated = _summed(self.apply(count_in_block, _PARCELS))
+        else:
+            repeated = _summed_through_relays(self.apply(count_in_block, _WIDE_PARCELS), span)
+        return repeated.withColumn("n_buckets", F.lit(n_buckets))
 
 
 def originals(block: pa.RecordBatch) -> pa.RecordBatch:
@@ -112,9 +112,7 @@ def key_counts(repeated: pa.RecordBatch, keys: np.ndarray) -> np.ndarray:
     """How often a block's ``keys`` occur in the corpus: never too few, and the same in every block."""
     if not repeated.num_rows:
         return np.ones(len(keys), np.int32)
-    cells, counts = _contents(repeated)
-    places = pc.index_in(_cells(keys, repeated["n_buckets"][0].as_py()), pa.array(cells))
-    return pc.take(counts, places).fill_null(1).to_numpy()
+    return _totals(repeated, _cells(keys, repeated["n_buckets"][0].as_py()))
 
 
 def _cells(keys: np.ndarray, n_buckets: int) -> np.ndarray:
@@ -122,24 +120,70 @@ def _cells(keys: np.ndarray, n_buckets: int) -> np.ndarray:
     return (keys >> 32) * n_buckets >> 32 << 32 | keys & 0xFFFFFFFF
 
 
-def _parcels(blocks: np.ndarray, cells: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """One row for each run of cells that share a block and a bucket."""
-    starts = np.flatnonzero(run_starts(blocks, cells >> 32))
+def _summed(parcels: DataFrame) -> DataFrame:
+    """Each parcel as it goes back to its sender: with only the cells that repeat, and their totals."""
+
+    def sum_in_bucket(received: pa.Table) -> pa.Table:
+        blocks, (cells, counts) = _per_cell(received, "block"), _contents(received)
+        kinds = pc.dictionary_encode(cells).indices.to_numpy()
+        totals = np.bincount(kinds, counts)[kinds]
+        return _parcels(*(column[totals > 1] for column in (blocks, cells, totals)))
+
+    return spread(parcels, "bucket").groupBy("bucket").applyInArrow(sum_in_bucket, _PARCELS)
+
+
+def _summed_through_relays(parcels: DataFrame, span: int) -> DataFrame:
+    """:func:`_summed` in two hops, for parcels that each cover a stretch of ``span`` buckets.
+
+    A relay serves one stretch for a team of ``span`` blocks, so it too is as small as a block. It adds up
+    the team's counts, asks the buckets in the team's name, and hands their answers on.
+    """
+
+    def ask(received: pa.Table) -> pa.Table:
+        cells, counts = _contents(received)
+        distinct, kinds = np.unique(cells, return_inverse=True)
+        return _parcels(np.full(len(distinct), received["team"][0].as_py()), distinct, np.bincount(kinds, counts))
+
+    def hand_on(received: pa.Table, answered: pa.Table) -> pa.Table:
+        blocks, (cells, _) = _per_cell(received, "block"), _contents(received)
+        totals = _totals(answered, cells)
+        return _parcels(*(column[totals > 1] for column in (blocks, cells, totals)), span)
+
+    def at_relays(rows: DataFrame, team: Column) -> GroupedData:
+        addresses = {"team": team.cast("int"), "stretch": (F.col("bucket") / span).cast("int")}
+        return spread(rows.withColumns(addresses), *_RELAY).groupBy(*_RELAY)
+
+    relays = at_relays(parcels, F.col("block") / span)
+    answers = at_relays(_summed(relays.applyInArrow(ask, _PARCELS)), F.col("block"))
+    return relays.cogroup(answers).applyInArrow(hand_on, _WIDE_PARCELS)
+
+
+def _totals(repeated: pa.Table | pa.RecordBatch, cells: np.ndarray) -> np.ndarray:
+    """The count that the parcels give for each of the cells, or 1."""
+    known, counts = _contents(repeated)
+    return pc.take(counts, pc.index_in(cells, pa.array(known))).fill_null(1).to_numpy()
+
+
+def _parcels(blocks: np.ndarray, cells: np.ndarray, counts: np.ndarray, span: int = 1) -> pa.Table:
+    """One row for each run of cells that share a block and a stretch of ``span`` buckets."""
+    buckets = (cells >> 32).astype(np.int32)
+    firsts = buckets // span * span
+    starts = np.flatnonzero(run_starts(blocks, firsts))
     borders = np.append(starts, len(cells))
-    return pa.table(
-        {
-            "block": blocks[starts].astype(np.int32),
-            "bucket": (cells[starts] >> 32).astype(np.int32),
-            "cells": pa.ListArray.from_arrays(borders, cells.astype(np.int32)),
-            "counts": pa.ListArray.from_arrays(borders, np.minimum(counts, _MAX_COUNT).astype(np.int32)),
-        }
-    )
+    contents = {"cells": cells, "counts": np.minimum(counts, _MAX_COUNT)}
+    if span > 1:
+        contents["steps"] = buckets - firsts
+    packed = {name: pa.ListArray.from_arrays(borders, values.astype(np.int32)) for name, values in contents.items()}
+    return pa.table({"block": blocks[starts].astype(np.int32), "bucket": firsts[starts], **packed})
 
 
 def _contents(parcels: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The cells in the parcels, each with its bucket, and their counts."""
     cells, counts = (pc.list_flatten(parcels[name]).to_numpy() for name in ("cells", "counts"))
-    return _per_cell(parcels, "bucket").astype(np.uint64) << 32 | cells.view(np.uint32), counts
+    buckets = _per_cell(parcels, "bucket")
+    if "steps" in parcels.column_names:
+        buckets += pc.list_flatten(parcels["steps"]).to_numpy()
+    return buckets.astype(np.uint64) << 32 | cells.view(np.uint32), counts
 
 
 def _per_cell(parcels: pa.Table | pa.RecordBatch, column: str) -> np.ndarray:

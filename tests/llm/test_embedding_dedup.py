@@ -88,6 +88,23 @@ def test_a_huge_group_of_near_copies_enters_the_tables_as_a_few_leaders(spark, m
     assert n_leaders[0] < 100
 
 
+def test_two_large_groups_that_straddle_the_threshold_are_counted_in_bounded_tiles(spark, monkeypatch):
+    largest_tiles, map_tiles = [], embedding_dedup._map_tiles
+
+    def measuring(rows, *others):
+        largest_tiles.append(max(row["count"] for row in rows.groupBy("cell", "low", "high").count().collect()))
+        return map_tiles(rows, *others)
+
+    monkeypatch.setattr(embedding_dedup, "_map_tiles", measuring)
+    chance = np.random.default_rng(5)
+    centre = units(chance.normal(size=(1, 64)))
+    vectors = turned(np.repeat(np.vstack([centre, turned(centre, 0.901, chance)]), 2000, axis=0), 0.999, chance)
+    n_links = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
+    result = near_duplicate_vectors(frame(spark, list(vectors)), recall=1 - 1e-9, tile_side=256)
+    assert_same_rows(result, [(n, int(n_links[n]), 0, n == 0) for n in range(len(vectors))])
+    assert 2500 < n_links.mean() < 3500 and max(largest_tiles) < 3 * 256
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0, math.inf], [1.0]]
     vectors = [*odd, [1e300, 1e300], [1e-300, 1e-300], [1.0, 1.0], [1.0, 1.0], [1.0, 1.0], [3, 1, 0], [3, 0, 1]]

@@ -6,11 +6,12 @@ per linked vector, never its pairs.
 
 Copies and very close vectors are first bundled around a leader, which alone goes through the tables.
 The triangle inequality then settles all links within and between bundles at once, so a group that
-holds a third of the table takes linear work. Only bundles that straddle the threshold are opened.
+holds a third of the table takes linear work. Only bundles that straddle the threshold are opened,
+and their members are compared in tiles too.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -35,6 +36,7 @@ _ANGLE_ERROR = 1e-6
 
 _TILE = ("cell", "low", "high")
 _FINDINGS = "bundle bigint, other bigint, n_links bigint, is_sure boolean"
+_MEMBER_LINKS = "kind bigint, other bigint, n_links bigint"
 
 
 def near_duplicate_vectors(
@@ -60,7 +62,8 @@ def near_duplicate_vectors(
         leaders = members.where(F.col("vec_id") == F.col("bundle")).select("bundle", "embedding")
         findings = materialise(_compared(leaders, sizes, tables, threshold, tile_side), "findings")
         sure = findings.where("is_sure")
-        opened = materialise(_opened(findings.where(~F.col("is_sure")), members, threshold), "opened")
+        doubted = findings.where(~F.col("is_sure")).select("bundle", "other")
+        opened = materialise(_opened(doubted, members, threshold, tile_side), "opened")
 
         inner_links = sizes.select("bundle", (F.col("size") - 1).alias("n_links"))
         shared = inner_links.union(sure.select("bundle", "n_links")).groupBy("bundle").agg(F.sum("n_links").alias("n"))
@@ -115,12 +118,15 @@ def _compared(leaders: DataFrame, sizes: DataFrame, tables: LatticeTables, thres
         F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("facing"),
     )
     tiles = tiles.withColumns({"low": F.least("part", "facing"), "high": F.greatest("part", "facing")}).drop("facing")
-    filled = spread(look_up(tiles, leaders.join(sizes, "bundle"), ["bundle"]), *_TILE)
+    filled = look_up(tiles, leaders.join(sizes, "bundle"), ["bundle"])
+    return _map_tiles(filled, lambda tile: _compare_tile(tile, tables, threshold), _FINDINGS)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (found for tile in _tiles(batches) if (found := _compare_tile(tile, tables, threshold)))
 
-    return filled.sortWithinPartitions(*_TILE).mapInArrow(compare, _FINDINGS)
+def _map_tiles(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return filter(None, map(function, _tiles(batches)))
+
+    return spread(rows, *_TILE).sortWithinPartitions(*_TILE).mapInArrow(apply, schema)
 
 
 def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +141,7 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare_tile(tile: pa.RecordBatch, tables: LatticeTables, threshold: float) -> pa.RecordBatch | None:
-    """Per bundle its sure links in this tile and a bundle they lead to; then each pair that stays in doubt."""
+    """Per bundle its sure links in this tile and a bundle they lead to; then each pair in doubt, the larger first."""
     ids, sizes, radii, parts = (tile[name].to_numpy() for name in ("bundle", "size", "radius", "part"))
     cell, low, high = (tile[name][0].as_py() for name in _TILE)
     vectors, widest = _matrix(tile["embedding"]), math.acos(threshold)
@@ -148,10 +154,11 @@ def _compare_tile(tile: pa.RecordBatch, tables: LatticeTables, threshold: float)
         return None
     pairs = pairs[:, _first_meetings(units, pairs, tables) == cell]
 
-    cosines = np.concatenate([_cosines(*vectors[some]) for some in np.array_split(pairs, 1 + pairs.size // 8192, 1)])
+    cosines = _pair_cosines(vectors, pairs)
     slack, angles = radii[pairs].sum(axis=0), np.arccos(np.minimum(cosines, 1))
     is_sure = np.where(slack == 0, cosines >= threshold, angles + slack <= widest)
     linked, doubted = pairs[:, is_sure], pairs[:, ~is_sure & (slack > 0) & (angles - slack <= widest)]
+    doubted = np.where(sizes[doubted[0]] >= sizes[doubted[1]], doubted, doubted[::-1])
 
     n_links = np.bincount(linked.ravel(), sizes[linked[::-1].ravel()], len(ids)).astype(np.int64)
     found = np.flatnonzero(n_links)
@@ -190,14 +197,50 @@ def _roots(pairs: np.ndarray, n_nodes: int) -> np.ndarray:
     return roots
 
 
-def _opened(doubted: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
-    """Per member of two bundles in doubt, its links into the other. Copies are compared once."""
-    kinds = members.groupBy("bundle", "embedding").agg(F.count("*").alias("n_copies"))
-    both_ways = doubted.select("bundle", "other").union(doubted.select("other", "bundle"))
-    facing = look_up(members.drop("angle"), both_ways, ["bundle"])
-    pairs = look_up(kinds.toDF("other", "other_embedding", "n_copies"), facing, ["other"])
-    linked = pairs.where(_cosine("embedding", "other_embedding") >= threshold)
-    return linked.groupBy("vec_id", "bundle", "other").agg(F.sum("n_copies").alias("n_links"))
+def _opened(doubted: DataFrame, members: DataFrame, threshold: float, side: int) -> DataFrame:
+    """Per member of the bundles in doubt, its ``n_links`` across them, and an ``other`` bundle that it is joined to.
+
+    The larger bundle of a pair is the host, and the members of all its partners are its guests. Each part
+    of the host meets each part of the guests in a tile. Equal vectors are one kind, and are compared once.
+    """
+    involved = doubted.select(F.explode(F.array("bundle", "other")).alias("bundle")).distinct()
+    members = look_up(members, involved, ["bundle"], "left_semi")
+    kinds = members.groupBy("bundle", "embedding").agg(F.min("vec_id").alias("kind"), F.count("*").alias("size"))
+    kinds = materialise(kinds, "kinds")
+
+    seats = doubted.toDF("cell", "bundle").union(doubted.select("bundle", F.col("bundle").alias("own")).distinct())
+    seated, is_host = look_up(kinds, seats, ["bundle"]), F.col("bundle") == F.col("cell")
+    crowds = seated.groupBy("cell").agg(
+        F.ceil(F.count_if(is_host) / side).alias("n_low"), F.ceil(F.count_if(~is_host) / side).alias("n_high")
+    )
+    tiles = look_up(seated, crowds, ["cell"])
+    for name, is_own in (("low", is_host), ("high", ~is_host)):
+        n_parts = F.col(f"n_{name}")
+        own_part, all_parts = F.array(F.pmod(F.xxhash64("kind"), n_parts)), F.sequence(F.lit(0), n_parts - 1)
+        tiles = tiles.withColumn(name, F.explode(F.when(is_own, own_part).otherwise(all_parts)))
+
+    found = _map_tiles(tiles, lambda tile: _compare_members(tile, threshold), _MEMBER_LINKS)
+    found = found.groupBy("kind", "other").agg(F.sum("n_links").alias("n_links"))
+    totals = found.groupBy("kind").agg(F.sum("n_links").alias("n_links")).join(kinds, "kind")
+    counted = look_up(members, totals, ["bundle", "embedding"]).withColumn("other", F.col("bundle"))
+    joined = found.join(kinds, "kind").select("kind", "bundle", "other", F.lit(0))
+    return counted.select("vec_id", "bundle", "other", "n_links").union(joined)
+
+
+def _compare_members(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
+    """Per kind that has any, its links between the tile's hosts and guests."""
+    kinds, bundles, cells, sizes = (tile[name].to_numpy() for name in ("kind", "bundle", "cell", "size"))
+    hosts, guests = np.flatnonzero(bundles == cells), np.flatnonzero(bundles != cells)
+    vectors = _matrix(tile["embedding"])
+    cosines = _units(vectors[hosts]) @ _units(vectors[guests]).T
+
+    # A matrix product rounds in its own way, so pairs at the very threshold are judged like all others.
+    rows, columns = np.nonzero(np.abs(cosines - threshold) <= _ANGLE_ERROR)
+    cosines[rows, columns] = _pair_cosines(vectors, np.stack([hosts[rows], guests[columns]]))
+
+    linked, n_links = cosines >= threshold, np.zeros(len(kinds), np.int64)
+    n_links[hosts], n_links[guests] = linked @ sizes[guests], sizes[hosts] @ linked
+    return pa.record_batch({"kind": kinds, "other": cells, "n_links": n_links}).filter(n_links > 0)
 
 
 def _visited_cells(embedding: Column, tables: LatticeTables) -> Column:
@@ -237,5 +280,9 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt(np.square(vectors).sum(axis=1, keepdims=True))
 
 
+def _pair_cosines(vectors: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    return np.concatenate([_cosines(*vectors[some]) for some in np.array_split(pairs, 1 + pairs.size // 8192, 1)])
+
+
 def _cosines(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (ones * others).sum(axis=1) / np.sqrt(np.square(ones).sum(axis=1) * np.square(others).sum(axis=1))

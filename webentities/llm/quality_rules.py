@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import chain
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from webentities.llm.support.words import WORD, words_of
 SAMPLE_ROWS = 1000
 REPEAT_WINDOW = 5
 
+# The control characters that are no white space. Java looks listed characters up at once, but tries ranges in turn.
+_CONTROL = "[" + "".join(rf"\x{code:02X}" for code in [*range(0x09), *range(0x0E, 0x20)]) + "]"
+
 
 @dataclass(frozen=True)
 class Text:
@@ -35,9 +39,13 @@ class Text:
     def __getitem__(self, measure: str) -> Column:
         return self.known[measure] if measure in self.known else MEASURES[measure](self).cast("bigint")
 
-    def count(self, pattern: str) -> Column:
-        """The matches of a regular expression in the text."""
-        return F.regexp_count(self.text, F.lit(pattern))
+    def count(self, pattern: str, *clues: str) -> Column:
+        """The matches of a regular expression in the text.
+
+        If every match holds one of some ``clues``, a plain search for those spares most texts the expression.
+        """
+        matches = F.regexp_count(self.text, F.lit(pattern))
+        return F.when(reduce(or_, map(self.text.contains, clues)), matches).otherwise(0) if clues else matches
 
     def lines(self) -> Column:
         """The lines that hold a word."""
@@ -64,25 +72,30 @@ class Step:
 def _repeated_words(doc: Text) -> Column:
     """The words in windows that the text holds twice or more.
 
-    Sorting numbers, each a window's hash above its start, finds the few suspects. Their words then decide.
+    In most texts no two windows hash alike. In the others, sorting numbers, each a window's hash above its
+    start, finds the suspects. Their words then decide.
     """
 
     def window(start: Column) -> list[Column]:
         return [F.get(doc.words, start + step) for step in range(REPEAT_WINDOW)]
 
     def spelled(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+        return F.struct(F.array_join(F.array(*window(start)), " ").alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         new_words = F.transform(starts, lambda start, n: F.least(start - F.get(starts, n - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(new_words, F.lit(0), lambda total, n: total + n)
 
+    def repeated(hashes: Column) -> Column:
+        codes = F.transform(hashes, lambda code, start: F.shiftleft(code, 32) + start)
+        suspects = _with_twins(codes, lambda code: F.shiftright(code, 32))
+        windows = F.transform(suspects, lambda code: spelled(code.bitwiseAND(2**31 - 1).cast("int")))
+        starts = F.sort_array(_with_twins(windows, lambda entry: entry.words).start)
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), bind(starts, covered)).otherwise(0)
+
     last_start = F.size(doc.words) - REPEAT_WINDOW
-    codes = F.transform(F.sequence(F.lit(0), last_start), lambda n: F.shiftleft(F.xxhash64(*window(n)), 32) + n)
-    suspects = _with_twins(codes, lambda code: F.shiftright(code, 32))
-    windows = F.transform(suspects, lambda code: spelled(code.bitwiseAND(2**31 - 1).cast("int")))
-    starts = F.sort_array(_with_twins(windows, lambda entry: entry.words).start)
-    return F.when(last_start > 0, bind(starts, covered)).otherwise(0)
+    window_hashes = F.transform(F.sequence(F.lit(0), last_start), lambda start: F.xxhash64(*window(start)))
+    return F.when(last_start > 0, bind(window_hashes, repeated)).otherwise(0)
 
 
 def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
@@ -94,9 +107,23 @@ def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
     return bind(F.sort_array(entries), beside_a_twin)
 
 
+def _odd_word_length(doc: Text) -> Column:
+    return bind(F.try_divide(doc["word_chars"], doc["n_words"]), lambda mean: ~mean.between(2, 15))
+
+
+def _mostly_bullets(doc: Text) -> Column:
+    bullets = doc.count(r"(?m)^ *[-*•] ", "- ", "* ", "• ")
+    return bind(10 * bullets, lambda tenfold: (tenfold > 9 * 5) & (tenfold > 9 * doc["n_lines"]))
+
+
+def _often_cut_off(doc: Text) -> Column:
+    ellipses = doc.count(r"(?m)(?:\.\.\.|…)$", "...", "…")
+    return bind(3 * ellipses, lambda threefold: (threefold > 6) & (threefold > doc["n_lines"]))
+
+
 MEASURES: dict[str, Callable[[Text], Column]] = {
     "n_words": lambda doc: F.size(doc.words),
-    "word_chars": lambda doc: F.length(F.concat_ws("", doc.words)),
+    "word_chars": lambda doc: F.length(F.array_join(doc.words, "")),
     "n_symbols": lambda doc: doc.count("[#*$%&|<>]"),
     "n_lines": lambda doc: F.size(doc.lines()),
     "n_dup_lines": lambda doc: bind(doc.lines(), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
@@ -110,15 +137,15 @@ REPETITIVE = Rule("repetitive", lambda doc: 100 * doc["n_repeat_words"] > 20 * d
 RULES = (
     TOO_SHORT,
     REPETITIVE,
-    Rule("odd_word_length", lambda doc: ~F.try_divide(doc["word_chars"], doc["n_words"]).between(2, 15)),
+    Rule("odd_word_length", _odd_word_length),
     Rule("symbols", lambda doc: 4 * doc["n_symbols"] > doc["n_words"]),
     Rule("duplicate_lines", lambda doc: 2 * doc["n_dup_lines"] > doc["n_lines"]),
     Rule("shouting", lambda doc: 2 * doc.count(r"\p{Lu}{3,}") > doc["n_words"]),
     Rule("exclamations", lambda doc: 4 * doc.count("[!?]{2,}") > doc["n_words"]),
     Rule("numbers", lambda doc: 2 * doc.count(r"[0-9]\S*") > doc["n_words"]),
-    Rule("bullet_lines", lambda doc: 10 * doc.count(r"(?m)^ *[-*•] ") > 9 * F.greatest(doc["n_lines"], F.lit(5))),
-    Rule("cut_off_lines", lambda doc: 3 * doc.count(r"(?m)(?:\.\.\.|…)$") > F.greatest(doc["n_lines"], F.lit(6))),
-    Rule("broken_encoding", lambda doc: 10 * doc.count(r"[\x00-\x08\x0E-\x1F�]") > doc["n_words"]),
+    Rule("bullet_lines", _mostly_bullets),
+    Rule("cut_off_lines", _often_cut_off),
+    Rule("broken_encoding", lambda doc: 10 * (doc.count(_CONTROL) + doc.count("�", "�")) > doc["n_words"]),
     Rule("placeholder", lambda doc: doc.text.rlike("(?i)lorem ipsum dolor")),
 )
 

@@ -1,5 +1,7 @@
 """Paths, the shared folder, and tables that grow batch by batch."""
 
+import atexit
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -54,6 +56,19 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         shared_folder(cluster_session({}, []))
 
 
+def test_a_local_process_removes_the_folder_that_it_made_but_not_one_that_was_named(monkeypatch, tmp_path):
+    at_exit, folders = [], []
+    monkeypatch.setattr(atexit, "register", lambda *call, **options: at_exit.append(partial(*call, **options)))
+    for settings in ({}, {"spark.checkpoint.dir": str(tmp_path)}):
+        session = cluster_session(settings, folders)
+        session.sparkContext.master = "local[2]"
+        shared_folder(session)
+    assert [Path(folder).exists() for folder in folders] == [True, True]
+    for step in at_exit:
+        step()
+    assert [Path(folder).exists() for folder in folders] == [False, True]
+
+
 def test_only_the_intermediate_tables_of_a_block_are_removed_at_its_end(spark, tmp_path):
     earlier = materialise(ones(spark, 1), "earlier")
     with temporary_tables(spark):

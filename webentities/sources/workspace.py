@@ -1,5 +1,7 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -26,15 +28,15 @@ def names_shared_folder(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
 
-    A local session that names none gets a temporary folder. A cluster must name one, because
-    no machine's own disk can be read by the others. Either way the Spark context is left with
-    a checkpoint folder, which iterative Spark ML algorithms need.
+    A local session that names none gets a temporary folder, which lasts as long as the process. A
+    cluster must name one, because no machine's own disk can be read by the others. Either way the
+    Spark context is left with a checkpoint folder, which iterative Spark ML algorithms need.
     """
     context, named = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
         if named is None and not is_local(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="webentities-"))
+        context.setCheckpointDir(named or _folder_until_exit())
     return named or context.getCheckpointDir()
 
 
@@ -84,3 +86,9 @@ def _temporary_folder(spark: SparkSession, purpose: str) -> str:
     folder = new_folder(spark, purpose)
     _temporary_folders.get([]).append(folder)
     return folder
+
+
+def _folder_until_exit() -> str:
+    folder = tempfile.mkdtemp(prefix="webentities-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashes, words
 from tests.support import assert_same_rows, rows_of
 from webentities.llm import jobs, masked_lm
-from webentities.llm.masked_lm import MaskedModel
+from webentities.llm.masked_lm import MaskedModel, Training
 from webentities.llm.window_network import WindowNetwork
 
 
@@ -69,6 +69,32 @@ def test_rare_words_are_scored_by_their_spelling(spark, model):
     assert likely < longer < foreign
 
 
+def test_words_beyond_the_head_are_scored_by_their_counts(spark):
+    common = " ".join(f"w{number}" for number in range(Training().n_words))
+    model = masked_lm.fit(documents(spark, [common] * 7 + ["stream"] * 6 + ["tseram"] * 2 + ["retsam"]))
+    often, twice, once, never = perplexities(spark, model, ["stream", "tseram", "retsam", "aertsm"])
+    assert twice / often == pytest.approx(3, rel=1e-4)
+    assert twice < once == pytest.approx(never, rel=1e-4)
+
+
+def test_an_untrained_model_gives_every_repeated_word_its_share_of_the_corpus(spark):
+    counts = {f"w{number}": 2 + number % 7 for number in range(300)}
+    corpus = documents(spark, [" ".join([word] * n) for word, n in counts.items()])
+    model = masked_lm.fit(corpus, Training(n_words=10, epochs=0))
+    texts, total = [chained(seed) for seed in range(20)], model.tokens.counts.sum()
+    expected = [math.exp(np.mean([math.log(total / counts[word]) for word in text.split()])) for text in texts]
+    assert model.vocabulary.count() == 300 and total == sum(counts.values()) + len(model.tokens.classes) + 1
+    assert perplexities(spark, model, texts) == pytest.approx(expected, rel=1e-4)
+
+
+def test_words_beyond_the_head_serve_as_context_and_are_saved(spark, tmp_path):
+    fitted = masked_lm.fit(documents(spark, map(chained, range(1000))).repartition(2), Training(n_words=0))
+    fitted.save(spark, str(tmp_path / "model"))
+    texts = [chained(5000), " ".join(random.Random(0).sample(chained(5000).split(), 200))]
+    ordered, shuffled = perplexities(spark, MaskedModel.load(spark, str(tmp_path / "model")), texts)
+    assert ordered < 100 and 200 < shuffled
+
+
 def test_a_text_scores_the_same_among_any_others_and_after_saving(spark, model, tmp_path):
     model.save(spark, str(tmp_path / "model"))
     texts = [*ODD_TEXTS, chained(1), chained(1)]

@@ -4,6 +4,11 @@ Each word in turn is hidden and predicted from its neighbours on both sides, and
 log-probabilities are summed. The model comes from the whole corpus: exact counts of all its words and
 bytes give the vocabulary and the starting weights, and every epoch passes over every document. Tasks
 train copies of the network on their own partitions, and an aggregate averages them.
+
+The vocabulary is every word seen twice or more, in a table of any size. The commonest words, its head,
+have a token of their own in the network. Any other word has the token of its class, given by its length
+and last byte, and the probability P(class | context) * count(word) / count(class). Only words outside
+the vocabulary are spelled: they share the rest of their class's count by the frequencies of their bytes.
 """
 
 from collections.abc import Iterator
@@ -12,22 +17,29 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from webentities.llm.support.arrays import slices
-from webentities.llm.support.frames import map_slices, with_fields
+from webentities.llm.support.arrays import lists, slices
+from webentities.llm.support.frames import unused_name, use_small_batches
 from webentities.llm.support.words import Words
 from webentities.llm.window_network import WindowNetwork
-from webentities.sources.workspace import materialise, temporary_tables
+from webentities.operators.balance import look_up
+from webentities.sources.filesystem import join
+from webentities.sources.workspace import materialise, materialise_steps
+
+# A word that is seen this often is in the vocabulary, however large the corpus.
+_MIN_WORD_COUNT = 2
 
-# A word needs this share of the corpus to be ranked for the vocabulary, so at most a million are.
-_MIN_WORD_SHARE = 1e-6
+# Words of this many bytes or more are classed by their last byte alone.
+_LONG_WORD = 16
 
-# The token of all words outside the vocabulary, which are then spelled out byte by byte.
-_RARE = 0
+# The token of the classes that the corpus has no word in.
+_UNSEEN = 0
 
 _BLANKS = list(b"\t\n\v\f\r ")
 _SCORED_AT_ONCE = 65_536
@@ -36,10 +48,27 @@ _WEIGHTS_PER_ROW = 2048
 # Batches grow within a task: many small steps early on, and few cheap ones on a large partition.
 _FIRST_BATCH, _LARGEST_BATCH = 128, 8192
 
+# A row is a text, or one of the distinct words beyond the head in a block of texts, which name it by its place.
+_DRAFT = pa.schema(
+    {
+        "block": pa.int64(),
+        "digest": pa.binary(),
+        "n_tokens": pa.int64(),
+        "log_likelihood": pa.float64(),
+        "places": pa.list_(pa.int32()),
+        "place": pa.int32(),
+        "key": pa.int64(),
+        "spelled": pa.float32(),
+    }
+)
+
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. In each epoch a fresh share ``mask_rate`` of every text's words is predicted."""
+    """How a model is fitted. In each epoch a fresh share ``mask_rate`` of every text's words is predicted.
+
+    ``n_words`` is the size of the head. It doesn't limit the vocabulary.
+    """
 
     n_words: int = 16_384
     radius: int = 2
@@ -50,68 +79,143 @@ class Training:
 
 
 @dataclass(frozen=True, eq=False)
-class MaskedModel:
-    """A vocabulary of word hashes with its ``counts``, the counts of bytes, and the network's weights.
+class TokenModel:
+    """The part of a model that every task holds: the ``counts`` of tokens and of bytes, and the network's weights.
 
-    Token 0 stands for the rare words, and ``byte_counts`` spells them; a space ends a word.
+    After token 0 come the word hashes in ``head``, and then the ``classes``. Of each token's count,
+    ``spelled_counts`` is left for words outside the vocabulary. In ``byte_counts`` a space ends a word.
     """
 
-    vocabulary: np.ndarray
+    head: np.ndarray
+    classes: np.ndarray
     counts: np.ndarray
+    spelled_counts: np.ndarray
     byte_counts: np.ndarray
     radius: int
     weights: np.ndarray
 
+
+@dataclass(frozen=True, eq=False)
+class MaskedModel:
+    """A model of ``tokens``, and the ``vocabulary``: a table of each word's hash, ``key``, and its count ``n``."""
+
+    tokens: TokenModel
+    vocabulary: DataFrame
+
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as a Parquet table of one row."""
-        spark.createDataFrame(pa.table({name: [value] for name, value in vars(self).items()})).write.parquet(path)
+        """Write the model as two Parquet tables in a folder."""
+        row = pa.table({name: [value] for name, value in vars(self.tokens).items()})
+        spark.createDataFrame(row).write.parquet(join(path, "tokens"))
+        self.vocabulary.write.parquet(join(path, "vocabulary"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "MaskedModel":
         """Read what :meth:`save` has written."""
-        return cls(**spark.read.parquet(path).toArrow().to_pandas().iloc[0])
-
-    def scores(self, texts: pa.Array) -> pa.StructArray:
-        """The number of words in each text, and the sum of their conditional log-probabilities."""
-        tokens, network = _Tokens(texts, self), WindowNetwork(self.counts, self.radius)
-        scores = np.where(tokens.ids == _RARE, self._spelling_scores(tokens.words), 0.0)
-        for start in range(0, len(scores), _SCORED_AT_ONCE):
-            batch = slice(start, start + _SCORED_AT_ONCE)
-            scores[batch] += network.log_probabilities(self.weights, tokens.windows(batch), tokens.ids[batch])
-        sums = pa.array(np.bincount(tokens.rows, scores, len(texts)), pa.float64())
-        return pa.StructArray.from_arrays([tokens.words.counts, sums], ["n_tokens", "log_likelihood"])
-
-    def _spelling_scores(self, words: Words) -> np.ndarray:
-        """The log-probability of each word's bytes and of its end."""
-        by_byte = np.log((self.byte_counts + 1) / (self.byte_counts + 1).sum())
-        ending, by_byte[_BLANKS] = by_byte[ord(" ")], 0
-        return np.add.reduceat(by_byte[words.data], words.starts) + ending
+        row = spark.read.parquet(join(path, "tokens")).toArrow().to_pandas().iloc[0]
+        return cls(TokenModel(**row), spark.read.parquet(join(path, "vocabulary")))
 
 
 def fit(documents: DataFrame, training: Training = Training()) -> MaskedModel:
     """Train on every ``text``. The same partitions and settings give the same model, an empty table a blank one."""
     texts = documents.select("text")
-    with temporary_tables(texts.sparkSession):
-        vocabulary, counts, byte_counts = _corpus_counts(texts, training.n_words)
-    weights = WindowNetwork(counts, training.radius).initial_weights(training.seed)
-    model = MaskedModel(vocabulary, counts, byte_counts, training.radius, weights)
+    use_small_batches(texts.sparkSession)
+    totals = materialise_steps(texts.sparkSession, lambda: _corpus_counts(texts), "word-counts")
+    vocabulary = totals.where(F.col("class").isNotNull() & (F.col("n") >= _MIN_WORD_COUNT))
+    model = _untrained(totals, vocabulary, training)
     for epoch in range(training.epochs):
         model = _trained_once(model, texts, training, epoch)
-    return model
+    return MaskedModel(model, vocabulary.select("key", "n"))
 
 
 def score(documents: DataFrame, model: MaskedModel) -> DataFrame:
     """Add each text's ``n_tokens``, their summed ``log_likelihood``, and the ``log_perplexity`` per token.
 
     Every word of a text of any length is scored. A null or blank text has no tokens, the sum 0 and
-    a null perplexity. Each row is scored on its own, repeated or not, and nothing is shuffled. Other
-    columns pass through, unless they have the name of a new one.
+    a null perplexity. Scores find their rows by a digest of the text, so rows may repeat and need no id.
+    Other columns pass through, unless they have the name of a new one.
     """
-    scores = map_slices(F.col("text"), lambda: model.scores, "n_tokens bigint, log_likelihood double")
-    return with_fields(documents, scores).withColumn("log_perplexity", -F.try_divide("log_likelihood", "n_tokens"))
+    spark, digest = documents.sparkSession, F.unhex(F.sha2(F.ifnull("text", F.lit("")), 256))
+    use_small_batches(spark)
+    texts = documents.select("text", digest.alias("digest"))
+    scores = materialise_steps(spark, lambda: _text_scores(texts, model.tokens, model.vocabulary), "text-scores")
+
+    key, found = unused_name(documents, "digest"), unused_name(documents, "score")
+    scored = look_up(documents.withColumn(key, digest), scores.toDF(key, found), [key], "left")
+    scored = scored.withColumns({name: F.col(found)[name] for name in ("n_tokens", "log_likelihood")}).drop(key, found)
+    return scored.withColumn("log_perplexity", -F.try_divide("log_likelihood", "n_tokens"))
+
 
+def _text_scores(texts: DataFrame, model: TokenModel, vocabulary: DataFrame) -> DataFrame:
+    """Each ``digest`` with its ``score``. A block of texts asks the vocabulary once for each word beyond the head."""
 
-def _trained_once(model: MaskedModel, texts: DataFrame, training: Training, epoch: int) -> MaskedModel:
+    def draft(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
+            yield from _drafted(batch, block, model)
+
+    drafts = materialise(texts.mapInArrow(draft, from_arrow_schema(_DRAFT)), "drafts")
+    words = drafts.where(F.col("key").isNotNull()).select(F.col("block").alias("asker"), "place", "key", "spelled")
+    log_count = F.coalesce(F.log("n").cast("float"), "spelled").alias("log_count")
+    counted = look_up(words, vocabulary, ["key"], "left").select("asker", "place", log_count)
+    blocks = drafts.where(F.col("key").isNull()).drop("place", "key", "spelled").groupBy("block")
+    scores = blocks.cogroup(counted.groupBy("asker")).applyInArrow(
+        _completed, "digest binary, n_tokens bigint, log_likelihood double"
+    )
+    return scores.groupBy("digest").agg(F.max(F.struct("n_tokens", "log_likelihood")).alias("score"))
+
+
+def _drafted(batch: pa.RecordBatch, block: int, model: TokenModel) -> Iterator[pa.RecordBatch]:
+    """The scores of texts but for the counts of their words beyond the head, and then those words.
+
+    ``spelled`` stands in for the logarithm of a word's count if the vocabulary doesn't have it.
+    """
+
+    def draft_rows(n_rows: int, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+        nulls = {field.name: pa.nulls(n_rows, field.type) for field in _DRAFT}
+        return pa.record_batch(nulls | columns | {"block": np.full(n_rows, block)}, _DRAFT)
+
+    network = WindowNetwork(model.counts, model.radius)
+    parts = [_token_scores(texts, model, network) for texts in slices(batch["text"])]
+    n_tokens, sums, n_classed, hashes, spelled = map(np.concatenate, zip(*parts))
+    keys, places, examples = _distinct(hashes)
+    places = lists(places, np.repeat(np.arange(len(batch)), n_classed), len(batch))
+    yield draft_rows(len(batch), digest=batch["digest"], n_tokens=n_tokens, log_likelihood=sums, places=places)
+    yield draft_rows(len(keys), place=np.arange(len(keys), dtype=np.int32), key=keys, spelled=spelled[examples])
+
+
+def _token_scores(texts: pa.Array, model: TokenModel, network: WindowNetwork) -> tuple[np.ndarray, ...]:
+    """Per text its number of words, its score so far and its number of classed words; their hashes and spellings."""
+    tokens = _Tokens(texts, model)
+    classed = np.flatnonzero(~tokens.in_head)
+    scores = np.where(tokens.in_head, 0.0, -np.log(model.counts)[tokens.ids])
+    for start in range(0, len(scores), _SCORED_AT_ONCE):
+        batch = slice(start, start + _SCORED_AT_ONCE)
+        scores[batch] += network.log_probabilities(model.weights, tokens.windows(batch), tokens.ids[batch])
+    spelled = np.log(model.spelled_counts[tokens.ids[classed]]) + _spelling_scores(tokens, model)[classed]
+    sums, n_classed = np.bincount(tokens.rows, scores, len(texts)), np.bincount(tokens.rows[classed], None, len(texts))
+    return tokens.words.counts, sums, n_classed, tokens.hashes[classed], spelled.astype(np.float32)
+
+
+def _spelling_scores(tokens: "_Tokens", model: TokenModel) -> np.ndarray:
+    """The log-probability of each word's bytes and of its end, given its class where its token is one."""
+    by_byte = np.log((model.byte_counts + 1) / (model.byte_counts + 1).sum())
+    ending, going_on = by_byte[ord(" ")], np.logaddexp.reduce(np.delete(by_byte, _BLANKS))
+    by_byte[_BLANKS] = 0
+    n_before, last = np.divmod(model.classes, 256)
+    by_class = n_before * going_on + by_byte[last] + np.where(n_before + 1 < _LONG_WORD, ending, 0)
+    by_token = np.append(np.zeros(1 + len(model.head)), by_class)
+    return np.add.reduceat(by_byte[tokens.words.data], tokens.words.starts) + ending - by_token[tokens.ids]
+
+
+def _completed(texts: pa.Table, words: pa.Table) -> pa.Table:
+    """The drafted scores of a block, with the counts of its words."""
+    log_counts, places = np.empty(len(words)), texts["places"].combine_chunks()
+    log_counts[words["place"].to_numpy()] = words["log_count"].to_numpy()
+    added = np.bincount(places.value_parent_indices(), log_counts[places.flatten().to_numpy()], len(texts))
+    sums = texts["log_likelihood"].to_numpy() + added
+    return pa.table({"digest": texts["digest"], "n_tokens": texts["n_tokens"], "log_likelihood": sums})
+
+
+def _trained_once(model: TokenModel, texts: DataFrame, training: Training, epoch: int) -> TokenModel:
     """The mean of the copies that the tasks train by AdaGrad, weighted by the words each has predicted."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +237,7 @@ def _trained_once(model: MaskedModel, texts: DataFrame, training: Training, epoc
 
 
 def _masked_batches(
-    model: MaskedModel, batches: Iterator[pa.RecordBatch], training: Training, epoch: int
+    model: TokenModel, batches: Iterator[pa.RecordBatch], training: Training, epoch: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Windows with their hidden tokens. The draw is seeded by the texts, so a retried task repeats it."""
     size = _FIRST_BATCH
@@ -149,11 +253,15 @@ def _masked_batches(
 class _Tokens:
     """The words of some texts as a model's tokens. Edge tokens between the texts keep windows inside one."""
 
-    def __init__(self, texts: pa.Array, model: MaskedModel):
+    def __init__(self, texts: pa.Array, model: TokenModel):
         self.words = Words(texts)
         self.rows = np.repeat(np.arange(len(texts)), self.words.counts)
-        places = pc.index_in(self.words.hashes().view(np.int64), pa.array(model.vocabulary))
-        self.ids = places.fill_null(-1).to_numpy() + 1
+        self.hashes = self.words.hashes().view(np.int64)
+        places = pc.index_in(self.hashes, pa.array(model.head)).fill_null(-1).to_numpy()
+        by_class = np.full(256 * _LONG_WORD, _UNSEEN)
+        by_class[model.classes] = np.arange(1 + len(model.head), len(model.counts))
+        self.in_head = places >= 0
+        self.ids = np.where(self.in_head, places + 1, by_class[_classes(self.words)])
 
         self._places = np.arange(len(self.ids)) + (self.rows + 1) * model.radius
         self._padded = np.full(len(self.ids) + (len(texts) + 1) * model.radius, len(model.counts))
@@ -165,29 +273,54 @@ class _Tokens:
         return self._padded[self._places[chosen, None] + self._steps]
 
 
-def _corpus_counts(texts: DataFrame, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The commonest words, the counts of the tokens that they make, and the counts of all bytes."""
+def _classes(words: Words) -> np.ndarray:
+    """The class of each word. It follows from the word itself, so training needs no join."""
+    return (np.minimum(words.ends - words.starts, _LONG_WORD) - 1) * 256 + words.data[words.ends - 1]
+
+
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes, the place of each hash among them, and one occurrence of each distinct one."""
+    encoded = pc.dictionary_encode(hashes)
+    places, examples = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
+    examples[places] = np.arange(len(places))
+    return encoded.dictionary.to_numpy(), places, examples
+
+
+def _corpus_counts(texts: DataFrame) -> DataFrame:
+    """The count ``n`` of every ``key``: the hash of a word with its ``class``, or a byte without one."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, byte_counts = [], np.zeros(256, np.int64)
+            hashes, classes, byte_counts = [], [], np.zeros(256, np.int64)
             for words in map(Words, slices(batch["text"])):
                 hashes.append(words.hashes().view(np.int64))
+                classes.append(_classes(words).astype(np.int16))
                 byte_counts += np.bincount(words.data, minlength=256)
-            keys, counts = pc.value_counts(pa.chunked_array(hashes)).flatten()
-            yield pa.record_batch({"is_word": np.ones(len(keys), bool), "key": keys, "n": counts})
-            yield pa.record_batch({"is_word": np.zeros(256, bool), "key": np.arange(256), "n": byte_counts})
-
-    counted = texts.mapInArrow(count, "is_word boolean, key bigint, n bigint")
-    totals = materialise(counted.groupBy("is_word", "key").agg(F.sum("n").alias("n")), "word-counts")
-    words = totals.where("is_word")
-    n_tokens = words.agg(F.sum("n")).first()[0] or 0
-    frequent = words.where(F.col("n") >= max(2, n_tokens * _MIN_WORD_SHARE))
-    top = frequent.orderBy(F.desc("n"), "key").limit(n_words).toArrow()
-    counts = top["n"].to_numpy()
+            keys, places, examples = _distinct(np.concatenate(hashes))
+            yield pa.record_batch({"class": np.concatenate(classes)[examples], "key": keys, "n": np.bincount(places)})
+            yield pa.record_batch({"class": pa.nulls(256, pa.int16()), "key": np.arange(256), "n": byte_counts})
+
+    counted = texts.mapInArrow(count, "class smallint, key bigint, n bigint")
+    return counted.groupBy("class", "key").agg(F.sum("n").alias("n"))
+
+
+def _untrained(totals: DataFrame, vocabulary: DataFrame, training: Training) -> TokenModel:
+    """The tokens and their counts, with weights that predict by those alone."""
+    head = vocabulary.orderBy(F.desc("n"), "key").limit(training.n_words).toArrow()
+    spelled = F.sum(F.when(F.col("n") < _MIN_WORD_COUNT, F.col("n")).otherwise(0))
+    class_counts, spelled_counts = np.zeros((2, 256 * _LONG_WORD), np.int64)
+    for number, *sums in totals.where(F.col("class").isNotNull()).groupBy("class").agg(F.sum("n"), spelled).collect():
+        class_counts[number], spelled_counts[number] = sums
 
     byte_counts = np.zeros(256, np.int64)
-    for row in totals.where(~F.col("is_word") & ~F.col("key").isin(_BLANKS)).collect():
+    for row in totals.where(F.col("class").isNull() & ~F.col("key").isin(_BLANKS)).collect():
         byte_counts[row.key] = row.n
-    byte_counts[ord(" ")] = n_tokens
-    return top["key"].to_numpy(), np.append(n_tokens - counts.sum() + 1, counts), byte_counts
+    byte_counts[ord(" ")] = class_counts.sum()
+
+    np.subtract.at(class_counts, head["class"].to_numpy(), head["n"].to_numpy())
+    classes = np.argsort(-class_counts, kind="stable")[: np.count_nonzero(class_counts)]
+    # One more in each class leaves room for words that the corpus doesn't have.
+    counts = np.concatenate([[1], head["n"].to_numpy(), class_counts[classes] + 1])
+    spelled_counts = np.concatenate([[1], np.zeros(len(head), np.int64), spelled_counts[classes] + 1])
+    weights = WindowNetwork(counts, training.radius).initial_weights(training.seed)
+    return TokenModel(head["key"].to_numpy(), classes, counts, spelled_counts, byte_counts, training.radius, weights)

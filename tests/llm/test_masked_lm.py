@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashes, words
@@ -52,6 +53,13 @@ def test_the_gradient_matches_finite_differences(network):
         assert network.gradient(weights, *examples) @ step == pytest.approx((behind - ahead) / 2, rel=1e-4)
 
 
+def test_the_gradient_of_a_large_batch_is_the_sum_over_its_parts(network):
+    (network, weights), chance = network, np.random.default_rng(2)
+    windows, tokens = chance.integers(301, size=(1500, 4)), chance.integers(300, size=1500)
+    parts = [network.gradient(weights, *part) for part in zip(np.split(windows, 30), np.split(tokens, 30))]
+    assert network.gradient(weights.astype(np.float32), windows, tokens) == pytest.approx(sum(parts), abs=1e-3)
+
+
 def test_held_out_text_beats_the_same_words_shuffled(spark, model):
     texts = [chained(seed) for seed in range(5000, 5030)]
     shuffled = [" ".join(random.Random(0).sample(text.split(), 200)) for text in texts]
@@ -59,6 +67,18 @@ def test_held_out_text_beats_the_same_words_shuffled(spark, model):
     assert min(perplexities(spark, model, shuffled)) > 200
 
 
+@pytest.mark.parametrize("training", [Training(), Training(epochs=1), Training(epochs=3)])
+def test_every_word_is_a_training_target_however_each_epoch_is_batched(model, training):
+    texts, seen = [*map(chained, range(20)), "w1", "w1 w8 w57", "", None], []
+    for epoch in range(training.epochs):
+        batches = pa.table({"text": random.Random(epoch).sample(texts, len(texts))}).to_batches(5 + epoch)
+        for windows, ids in masked_lm._masked_batches(model.tokens, batches, training, epoch):
+            seen += np.column_stack([windows, ids]).tolist()
+    tokens = masked_lm._Tokens(pa.array(texts), model.tokens)
+    assert len(seen) == 20 * 200 + 4
+    assert sorted(seen) == sorted(np.column_stack([tokens.windows(slice(None)), tokens.ids]).tolist())
+
+
 def test_both_sides_of_a_word_count(spark, model):
     right, wrong_before, wrong_after = perplexities(spark, model, ["w1 w8 w57", "w2 w8 w57", "w1 w8 w58"])
     assert right < min(wrong_before, wrong_after)

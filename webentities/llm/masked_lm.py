@@ -43,6 +43,7 @@ _UNSEEN = 0
 
 _BLANKS = list(b"\t\n\v\f\r ")
 _SCORED_AT_ONCE = 65_536
+_UPDATED_AT_ONCE = 32_768
 _WEIGHTS_PER_ROW = 2048
 
 # Batches grow within a task: many small steps early on, and few cheap ones on a large partition.
@@ -65,7 +66,7 @@ _DRAFT = pa.schema(
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. In each epoch a fresh share ``mask_rate`` of every text's words is predicted.
+    """How a model is fitted. The words of every text are dealt among the ``epochs``, so each is predicted once.
 
     ``n_words`` is the size of the head. It doesn't limit the vocabulary.
     """
@@ -73,7 +74,6 @@ class Training:
     n_words: int = 16_384
     radius: int = 2
     epochs: int = 2
-    mask_rate: float = 0.1
     learning_rate: float = 0.1
     seed: int = 0
 
@@ -223,8 +223,10 @@ def _trained_once(model: TokenModel, texts: DataFrame, training: Training, epoch
         squares, n_seen = np.ones_like(weights), 0
         for windows, ids in _masked_batches(model, batches, training, epoch):
             gradient = network.gradient(weights, windows, ids)
-            squares += gradient * gradient
-            weights -= training.learning_rate * gradient / np.sqrt(squares)
+            for start in range(0, len(weights), _UPDATED_AT_ONCE):
+                some = slice(start, start + _UPDATED_AT_ONCE)
+                squares[some] += gradient[some] * gradient[some]
+                weights[some] -= training.learning_rate * gradient[some] / np.sqrt(squares[some])
             n_seen += len(ids)
         if n_seen:
             parts = np.array_split(weights, -(-len(weights) // _WEIGHTS_PER_ROW))
@@ -239,12 +241,17 @@ def _trained_once(model: TokenModel, texts: DataFrame, training: Training, epoch
 def _masked_batches(
     model: TokenModel, batches: Iterator[pa.RecordBatch], training: Training, epoch: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Windows with their hidden tokens. The draw is seeded by the texts, so a retried task repeats it."""
+    """Windows with their hidden tokens. Their order is seeded by the texts, so a retried task repeats it.
+
+    A word's epoch depends on its own text alone, so none is missed if the rows are batched anew between epochs.
+    """
     size = _FIRST_BATCH
     for texts in (part for batch in batches for part in slices(batch["text"])):
         tokens = _Tokens(texts, model)
         random = np.random.default_rng([training.seed, epoch, tokens.ids.sum()])
-        masked = random.permutation(np.flatnonzero(random.random(len(tokens.ids)) < training.mask_rate))
+        firsts = tokens.words.firsts[tokens.rows]
+        turns = (np.arange(len(firsts)) - firsts + tokens.ids[firsts]) % training.epochs
+        masked = random.permutation(np.flatnonzero(turns == epoch))
         while len(masked):
             yield tokens.windows(masked[:size]), tokens.ids[masked[:size]]
             masked, size = masked[size:], min(size + size // 16, _LARGEST_BATCH)
@@ -270,7 +277,8 @@ class _Tokens:
 
     def windows(self, chosen: np.ndarray | slice) -> np.ndarray:
         """The tokens on both sides of each chosen one, without itself."""
-        return self._padded[self._places[chosen, None] + self._steps]
+        places = self._places[chosen]
+        return np.column_stack([self._padded.take(places + step) for step in self._steps])
 
 
 def _classes(words: Words) -> np.ndarray:

@@ -16,6 +16,9 @@ _EMBEDDING = 16
 _HIDDEN = 31
 _BRANCHES = 12
 
+# So many windows have their inputs and hidden units within the processor's cache.
+_WINDOWS_AT_ONCE = 512
+
 
 class WindowNetwork:
     """The layout of the network for tokens with the given ``counts``, sorted by frequency.
@@ -45,6 +48,7 @@ class WindowNetwork:
             (2 * radius * _EMBEDDING, _HIDDEN + 1),
             (n_nodes, _HIDDEN + 1),
         ]
+        self._pairs = np.arange((len(counts) + 1) * _EMBEDDING // 2).reshape(len(counts) + 1, -1)
 
     def initial_weights(self, seed: int) -> np.ndarray:
         """Weights that predict each token by its frequency alone, so that training only has to add context."""
@@ -59,58 +63,71 @@ class WindowNetwork:
     def log_probabilities(self, weights: np.ndarray, windows: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The log-probability of each token, given its window."""
         order = np.argsort(self._classes[tokens], kind="stable")
-        _, hidden = self._hidden(weights, windows[order])
+        hidden = self._hidden(weights, windows.take(order, axis=0))
         outputs, sums = self._layers(weights)[2], np.zeros(len(tokens), weights.dtype)
         for rows, choices, right in self._softmaxes(tokens[order]):
             logits = _logits(outputs[choices], hidden[rows])
-            chosen = logits[right, np.arange(len(right))]
+            chosen = logits.take(right)
             sums[rows] += chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
         return np.bincount(order, sums, len(tokens))
 
     def gradient(self, weights: np.ndarray, windows: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The gradient of the tokens' summed negative log-probability."""
+        # An unpickled array has its own copy of its dtype, with which ``np.add.at`` is many times slower.
+        weights = weights.view(weights.dtype.type)
         order = np.argsort(self._classes[tokens], kind="stable")
-        inputs, hidden = self._hidden(weights, windows[order])
+        windows = windows.take(order, axis=0)
+        hidden = self._hidden(weights, windows)
         gradient, by_hidden = np.zeros_like(weights), np.zeros_like(hidden)
-        (_, mixer, outputs), (by_embeddings, by_mixer, by_outputs) = self._layers(weights), self._layers(gradient)
+        embeddings, mixer, outputs = self._layers(weights)
+        by_embeddings, by_mixer, by_outputs = self._layers(gradient)
         for rows, choices, right in self._softmaxes(tokens[order]):
-            errors = np.exp(_logits(outputs[choices], hidden[rows]))
-            errors /= errors.sum(axis=0)
-            errors[right, np.arange(len(right))] -= 1
-            by_outputs[choices] = errors @ hidden[rows]
-            by_hidden[rows] += errors.T @ outputs[choices]
-
-        by_sums = by_hidden * (1 - np.abs(hidden)) ** 2
-        by_mixer[:] = inputs.T @ by_sums
-        cells = windows[order].reshape(-1, 1) * _EMBEDDING + np.arange(_EMBEDDING)
-        np.add.at(by_embeddings.reshape(-1), cells.ravel(), (by_sums @ mixer.T).ravel())
+            own_outputs, own_hidden = outputs[choices], hidden[rows]
+            errors = _logits(own_outputs, own_hidden)
+            errors /= np.exp(errors, out=errors).sum(axis=0)
+            errors.reshape(-1)[right] -= 1
+            np.dot(errors, own_hidden, out=by_outputs[choices])
+            by_hidden[rows] += errors.T.dot(own_outputs)
+
+        # Scattering costs the same for a complex number as for a real one, so it takes two weights at a time.
+        pair = np.result_type(weights, np.complex64)
+        by_pairs = by_embeddings.view(pair).reshape(-1)
+        for rows in _parts(len(windows)):
+            by_sums = by_hidden[rows] * (1 - np.abs(hidden[rows])) ** 2
+            by_mixer += embeddings.take(windows[rows], axis=0).reshape(-1, len(mixer)).T @ by_sums
+            np.add.at(by_pairs, self._pairs.take(windows[rows], axis=0).ravel(), (by_sums @ mixer.T).view(pair).ravel())
         return gradient
 
     def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
         borders = offsets([rows * columns for rows, columns in self._shapes])
         return [weights[start:end].reshape(shape) for (start, end), shape in zip(pairwise(borders), self._shapes)]
 
-    def _hidden(self, weights: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The joined embeddings of each window, and its hidden units followed by a 1 for the biases."""
+    def _hidden(self, weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """The hidden units of each window, followed by a 1 for the biases."""
         embeddings, mixer, _ = self._layers(weights)
-        inputs = embeddings.take(windows, axis=0).reshape(len(windows), len(mixer))
-        hidden = inputs @ mixer
-        hidden /= np.abs(hidden) + 1
-        hidden[:, -1] = 1
-        return inputs, hidden
+        hidden = np.empty((len(windows), _HIDDEN + 1), weights.dtype)
+        for rows in _parts(len(windows)):
+            sums = embeddings.take(windows[rows], axis=0).reshape(-1, len(mixer)) @ mixer
+            np.divide(sums, np.abs(sums) + 1, out=hidden[rows])
+            hidden[rows, -1] = 1
+        return hidden
 
     def _softmaxes(self, tokens: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
-        """For tokens sorted by class: the tokens that each softmax concerns, its outputs, and the right ones."""
-        starts = offsets(np.bincount(self._classes[tokens], minlength=self._classes[-1] + 1))
+        """For tokens sorted by class: each softmax's tokens, its outputs, and the flat places of the right logits."""
+        starts = offsets(np.bincount(self._classes[tokens], minlength=self._classes[-1] + 1)).tolist()
         paths = [nodes[tokens] for nodes in self._nodes]
         for level, first_class, end_class, choices in self._branchings:
             rows = slice(starts[first_class], starts[end_class])
-            if rows.start < rows.stop:
-                yield rows, choices, paths[level][rows] - choices.start
+            if n := rows.stop - rows.start:
+                yield rows, choices, paths[level][rows] * n + np.arange(-choices.start * n, (1 - choices.start) * n)
+
+
+def _parts(n_windows: int) -> Iterator[slice]:
+    return (slice(start, start + _WINDOWS_AT_ONCE) for start in range(0, n_windows, _WINDOWS_AT_ONCE))
 
 
 def _logits(outputs: np.ndarray, hidden: np.ndarray) -> np.ndarray:
     """One column per token, shifted so that its largest is 0."""
-    logits = outputs @ hidden.T
+    logits = outputs.dot(hidden.T)
     logits -= logits.max(axis=0)
     return logits

@@ -105,6 +105,24 @@ def test_two_large_groups_that_straddle_the_threshold_are_counted_in_bounded_til
     assert 2500 < n_links.mean() < 3500 and max(largest_tiles) < 3 * 256
 
 
+def test_bundles_that_link_only_at_their_edges_are_found_with_the_default_recall(spark):
+    chance, widest, n_groups = np.random.default_rng(6), math.acos(0.9), 2000
+    along = units(chance.normal(size=(20_000, 64)))
+    across = turned(along, 0.0, chance)
+    # Two leaders at a cosine of 0.79, and between them a member of each, just within the linking angle of the other.
+    angles = widest * np.array([0, 1.479, 0.24, 1.239])
+    groups = np.stack([math.cos(angle) * along + math.sin(angle) * across for angle in angles])
+    fine = LatticeTables.for_corpus(4 * n_groups, 0.9, 0.99).finer(embedding_dedup._BUNDLE_EXTRA_BLOCKS)
+    cells = np.stack([fine.cells(vectors, 0)[:, 0] for vectors in groups])
+    bundled = groups[:, (cells[:2] == cells[2:]).all(axis=0)][:, :n_groups]
+
+    result = near_duplicate_vectors(frame(spark, list(bundled.reshape(4 * n_groups, 64)))).orderBy("vec_id").toArrow()
+    n_links, components = (result[name].to_numpy().reshape(4, n_groups) for name in ("n_links", "component_id"))
+    is_joined = components[0] == components[1]
+    assert is_joined.mean() >= 0.99
+    assert (n_links[:2] == 1).all() and (n_links[2:] == 1 + is_joined).all()
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0, math.inf], [1.0]]
     vectors = [*odd, [1e300, 1e300], [1e-300, 1e-300], [1.0, 1.0], [1.0, 1.0], [1.0, 1.0], [3, 1, 0], [3, 0, 1]]

@@ -7,7 +7,8 @@ per linked vector, never its pairs.
 Copies and very close vectors are first bundled around a leader, which alone goes through the tables.
 The triangle inequality then settles all links within and between bundles at once, so a group that
 holds a third of the table takes linear work. Only bundles that straddle the threshold are opened,
-and their members are compared in tiles too.
+and their members are compared in tiles too. Leaders may lie farther apart than their linked members,
+so the tables are sized for the linking angle plus twice the largest radius of a bundle.
 """
 
 import math
@@ -56,11 +57,13 @@ def near_duplicate_vectors(
     vectors = one_per_id(embeddings.select(F.col("vec_id").cast("bigint"), "embedding"), "vec_id", "embedding")
 
     def steps() -> DataFrame:
-        tables = LatticeTables.for_corpus(vectors.count(), threshold, recall, seed)
+        n_vectors = vectors.count()
+        tables = LatticeTables.for_corpus(n_vectors, threshold, recall, seed)
         members = materialise(_bundled(vectors.where(_is_usable(F.col("embedding"))), tables, threshold), "members")
         sizes = members.groupBy("bundle").agg(F.count("*").alias("size"), F.max("angle").alias("radius"))
         leaders = members.where(F.col("vec_id") == F.col("bundle")).select("bundle", "embedding")
-        findings = materialise(_compared(leaders, sizes, tables, threshold, tile_side), "findings")
+        search = LatticeTables.for_corpus(n_vectors, _leader_cosine(members, threshold), recall, seed)
+        findings = materialise(_compared(leaders, sizes, search, threshold, tile_side), "findings")
         sure = findings.where("is_sure")
         doubted = findings.where(~F.col("is_sure")).select("bundle", "other")
         opened = materialise(_opened(doubted, members, threshold, tile_side), "opened")
@@ -105,6 +108,12 @@ def _bundled(vectors: DataFrame, tables: LatticeTables, threshold: float) -> Dat
     )
 
 
+def _leader_cosine(members: DataFrame, threshold: float) -> float:
+    """The lowest cosine that the leaders of two linked vectors can have."""
+    radius = members.agg(F.max("angle")).first()[0]
+    return math.cos(math.acos(threshold) + 2 * radius) if radius else threshold
+
+
 def _compared(leaders: DataFrame, sizes: DataFrame, tables: LatticeTables, threshold: float, side: int) -> DataFrame:
     """What the tiles of all cells with two or more visitors find. Vectors join in only after the tiling."""
     visits = leaders.select("bundle", _visited_cells(F.col("embedding"), tables).alias("cells"))

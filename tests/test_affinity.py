@@ -82,6 +82,15 @@ def test_splitting_hot_keys_changes_no_vector_and_a_step_shuffles_no_ratings(spa
         assert not any("n" in columns for columns in shuffled)
 
 
+def test_no_task_gets_more_than_a_block_of_ratings_however_few_shuffle_partitions_there_are(spark):
+    ratings = spark.range(24_000).selectExpr("id div 5 AS site", "id % 101 AS entity", "1 AS n")
+    vectors = spark.range(101).selectExpr("id AS entity", "array(1d, double(id)) AS features")
+    with closing(least_squares.Side(ratings, ["site"], ["entity"], AlsSettings(rank=2, block_ratings=1500))) as side:
+        solved = side.solved(vectors).selectExpr("spark_partition_id() AS task", "n_ratings")
+        sizes = [size for _, size in solved.groupBy("task").sum("n_ratings").collect()]
+    assert sum(sizes) == 24_000 and max(sizes) < 1.25 * 1500
+
+
 def test_a_site_too_large_for_one_task_is_fitted_by_the_split_solver(spark, odd_dir):
     ratings = rated(odd_dir)
     largest = max(Counter(host for host, _ in ratings).values())

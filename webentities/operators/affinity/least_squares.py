@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from webentities.functions.vectors import to_matrix, to_vectors
 from webentities.operators.affinity.model import AffinityModel, AlsSettings
-from webentities.operators.balance import look_up, shuffle_partitions
+from webentities.operators.balance import look_up
 from webentities.operators.counts import ENTITY, SITE
 from webentities.session import side_by_side
 from webentities.sources.workspace import materialise
@@ -109,10 +109,14 @@ class Side:
         dealt = ratings.withColumn("block", (F.pmod(F.xxhash64(*self._own), self._n_blocks) + part) % self._n_blocks)
         block = Window.partitionBy("block")
         key_no, slot = (F.dense_rank().over(block.orderBy(*keys)) - 1 for keys in (self._own, self._other))
-        dealt = dealt.repartition(min(self._n_blocks, shuffle_partitions(ratings)), "block")
+        dealt = self._by_block(dealt.withColumn("block", F.col("block").cast("int")))
         blocks = dealt.select("block", *self._own, *self._other, "n", key_no.alias("key_no"), slot.alias("slot"))
         return blocks.persist(), blocks.select(*self._other, "block", "slot").distinct().persist()
 
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        """One task per block. A hash would give some tasks several, and all the more as the ratings grow."""
+        return rows.repartitionById(self._n_blocks, "block")
+
     def _per_key(
         self, blocks: DataFrame, routes: DataFrame, vectors: DataFrame, use: Callable[[np.ndarray], dict], schema: str
     ) -> DataFrame:
@@ -128,7 +132,7 @@ class Side:
 
         # Fresh names, as both sides stem from one table.
         routed = routes.join(vectors, self._other).select("block", "slot", "features").toDF("block", "slot", "features")
-        both = blocks.drop(*self._other).groupBy("block").cogroup(routed.groupBy("block"))
+        both = blocks.drop(*self._other).groupBy("block").cogroup(self._by_block(routed).groupBy("block"))
         return both.applyInArrow(sum_block, f"{blocks.select(*own).schema.toNullable().toDDL()}, {schema}")
 
 

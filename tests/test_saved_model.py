@@ -11,6 +11,7 @@ from tests import brute_force
 from tests.support import assert_same_rows, rows_of, saved_lines, table_rows
 from webentities.operators.affinity import similarity
 from webentities.operators.affinity.matching import Search, keyed
+from webentities.operators.affinity.products import TileSearch
 from webentities.operators.counts import ENTITY, SITE
 from webentities.plans import saved_model
 from webentities.sources.tables import load
@@ -80,6 +81,30 @@ def test_search_stays_exact_when_items_exceed_the_broadcast_block(spark, odd_dir
     assert all(any(row.features) for rows in visitors for row in rows)
 
 
+@pytest.mark.parametrize("rank", [1, 10])
+def test_a_tile_spares_most_products_with_short_items_and_stays_exact(monkeypatch, rank):
+    generator, n_products, best_columns = np.random.default_rng(5), [], TileSearch._best_columns
+    # Whole numbers, so that many scores tie exactly.
+    left = generator.integers(-3, 4, (200, rank)).astype(float)
+    right = (generator.normal(size=(3000, rank)) * generator.pareto(1.5, (3000, 1))).round()
+    longest = np.argsort(-np.linalg.norm(right, axis=1))
+    left[0], skips = 0, [longest[:n].tolist() for n in [0, 125, 2000, 2995, 3000, *generator.integers(20, size=195)]]
+
+    def counting(search, queries, items, *skipped):
+        n_products.append(len(queries) * len(items))
+        return best_columns(search, queries, items, *skipped)
+
+    def table(matrix, **columns):
+        return pa.table({"key": [{"no": no} for no in range(len(matrix))], "features": matrix.tolist(), **columns})
+
+    monkeypatch.setattr(TileSearch, "_best_columns", counting)
+    best = TileSearch(10, rank, None).best(table(left, skip=skips), table(right, item_no=range(3000)))
+    seen = {((query,), (item,)) for query, items in enumerate(skips) for item in items}
+    expected = best_matches(*({(no,): row for no, row in enumerate(side)} for side in (left, right)), seen)
+    assert_same_rows(rows_of(best.flatten().select(["query.no", "place", "item.no", "score"])), expected)
+    assert sum(n_products) < 0.4 * 200 * 3000
+
+
 def test_new_sites_are_folded_in_beside_the_old(spark, data_dir, tmp_path):
     sites, entities = vectors(data_dir, "site_factors"), vectors(data_dir, "entity_factors")
     ratings = brute_force.ratings(table_rows(data_dir, "entity_mentions"))

@@ -18,14 +18,11 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from webentities.functions.evaluation import once
 from webentities.functions.vectors import norm
-from webentities.operators.affinity.products import TileSearch
+from webentities.operators.affinity.products import BOUND_SLACK, TileSearch
 from webentities.operators.balance import look_up, spread
 from webentities.operators.ranking import number_rows, top_per_group
 from webentities.sources.workspace import materialise
 
-# Widens a bound by more than floating-point error can have narrowed it.
-_BOUND_SLACK = 1 + 1e-9
-
 
 def keyed(vectors: DataFrame, names: Sequence[str]) -> DataFrame:
     """A table of vectors in the form that this module takes."""
@@ -56,16 +53,11 @@ class Search:
         by_length = items.withColumn("length", norm(F.col("features"), self.rank))
         numbered = number_rows(by_length, [F.desc("length"), "key"], "item_no")
         blocks = numbered.rows.withColumn("cell", F.floor(F.col("item_no") / self.block_size))
-        # Grouped by block as well, a query's list is bounded however many items it has seen.
-        # Spark sorts the rows to collect them, which a leading number does faster than a struct.
-        skips = (
-            look_up(seen, blocks.select(F.col("key").alias("item"), "item_no", "cell"), ["item"])
-            .groupBy(F.xxhash64("query"), F.col("query").alias("key"), "cell")
-            .agg(F.collect_set("item_no").alias("skip"))
-            .select("key", "cell", "skip")
-        )
-        first_visits = queries.join(skips.where(F.col("cell") == 0), "key", "left")
-        found = self._against_broadcast(first_visits, blocks.where(F.col("cell") == 0))
+        first_block = blocks.where(F.col("cell") == 0)
+        if numbered.size > self.block_size:
+            # On its own it has a size that the planner knows, and may be joined without shuffling all seen pairs.
+            first_block = materialise(first_block, "first-block")
+        found = self._against_broadcast(queries.join(_skips(seen, first_block), "key", "left"), first_block)
         if numbered.size <= self.block_size:
             return found
         is_zero = F.forall("features", lambda feature: feature == 0)
@@ -73,6 +65,8 @@ class Search:
         visits = materialise(self._later_visits(queries.where(~is_zero), found, blocks), "visits")
         more = [] if zeros.isEmpty() else [self._first_unseen(zeros, items, seen)]
         if not visits.isEmpty():
+            visitors = visits.select(F.col("key").alias("query"))
+            skips = _skips(look_up(seen, visitors, ["query"], "left_semi"), blocks.where(F.col("cell") > 0))
             more.append(self.within_cells(materialise(visits.join(skips, ["key", "cell"], "left"), "visits"), blocks))
         found = found.join(zeros.select(F.col("key").alias("query")), "query", "left_anti")
         return self.merged(reduce(DataFrame.unionByName, more, found)) if more else found
@@ -140,7 +134,7 @@ class Search:
             return pa.array(len(block_lengths) - np.searchsorted(block_lengths, min_lengths))
 
         to_beat = found.where(F.col("place") == self.k).select(F.col("query").alias("key"), "score")
-        min_length = F.zeroifnull(F.try_divide("score", norm(F.col("features"), self.rank) * _BOUND_SLACK))
+        min_length = F.zeroifnull(F.try_divide("score", norm(F.col("features"), self.rank) * BOUND_SLACK))
         n_blocks = F.arrow_udf(count_blocks, "bigint")(min_length)
         bounded = queries.join(to_beat, "key", "left").withColumn("n_blocks", once(n_blocks))
         cells = F.when(F.col("n_blocks") > 0, F.sequence(F.lit(1), "n_blocks"))
@@ -151,6 +145,18 @@ class Search:
         return TileSearch(self.k, self.rank, self.decimals)
 
 
+def _skips(seen: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Per query ``key`` and ``cell``, the numbers of the items to ``skip``."""
+    # Grouped by block as well, a query's list is bounded however many items it has seen.
+    # Spark sorts the rows to collect them, which a leading number does faster than a struct.
+    return (
+        look_up(seen, blocks.select(F.col("key").alias("item"), "item_no", "cell"), ["item"])
+        .groupBy(F.xxhash64("query"), F.col("query").alias("key"), "cell")
+        .agg(F.collect_set("item_no").alias("skip"))
+        .select("key", "cell", "skip")
+    )
+
+
 def _result_schema(queries: DataFrame, items: DataFrame) -> StructType:
     return StructType(
         [

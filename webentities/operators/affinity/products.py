@@ -11,6 +11,12 @@ from webentities.functions.vectors import to_matrix
 # The number of scores that a task holds at a time: few enough to stay in the processor's cache.
 _SCORES_AT_ONCE = 1 << 17
 
+# The numbers of longest items that a query tries before it meets them all.
+_SHORTLISTS = (128, 1024, 8192)
+
+# Widens a bound by more than floating-point error can have narrowed it.
+BOUND_SLACK = 1 + 1e-9
+
 
 @dataclass(frozen=True)
 class TileSearch:
@@ -27,7 +33,7 @@ class TileSearch:
         """
         items = items.sort_by([(pc.field("key", name), "ascending") for name in items["key"].type.names])
         left, right = (to_matrix(side["features"], self.rank) for side in (queries, items))
-        best = self._best_columns(left, right, *_skipped(queries, items))
+        best = self._longest_first(left, right, *_skipped(queries, items))
         query_nos, places = np.nonzero(best >= 0)
         item_nos = best[query_nos, places]
         # Summed again in a fixed order, so that a score doesn't depend on the shape of its tile.
@@ -41,6 +47,32 @@ class TileSearch:
             }
         )
 
+    def _longest_first(
+        self, left: np.ndarray, right: np.ndarray, skip_rows: np.ndarray, skip_columns: np.ndarray
+    ) -> np.ndarray:
+        """Like :meth:`_best_columns`, but a row stops at the first shortlist of long items that no other can beat."""
+        best, is_open = np.full((len(left), min(self.k, len(right))), -1), np.ones(len(left), bool)
+        reach, lengths = np.hypot.reduce(np.abs(left), axis=1) * BOUND_SLACK, np.hypot.reduce(np.abs(right), axis=1)
+        order, tie = np.argsort(-lengths), 0 if self.decimals is None else 10.0**-self.decimals
+
+        def search_among(n_items: int) -> None:
+            listed = np.zeros(len(right), bool)
+            listed[order[:n_items]] = True
+            kept = is_open[skip_rows] & listed[skip_columns]
+            skips = np.cumsum(is_open)[skip_rows[kept]] - 1, np.cumsum(listed)[skip_columns[kept]] - 1
+            found = self._best_columns(left[is_open], right[listed], *skips)
+            best[is_open] = np.append(np.flatnonzero(listed), -1)[found]
+
+        for size in _SHORTLISTS:
+            if 0 < self.k <= size < len(right) and lengths[order[size]] * BOUND_SLACK < lengths[order[self.k - 1]]:
+                search_among(size)
+                worst = (left * right[best[:, -1]]).sum(axis=1)
+                is_open &= ~((best[:, -1] >= 0) & (worst > reach * lengths[order[size]] + tie))
+                if not is_open.any():
+                    return best
+        search_among(len(right))
+        return best
+
     def _best_columns(
         self, left: np.ndarray, right: np.ndarray, skip_rows: np.ndarray, skip_columns: np.ndarray
     ) -> np.ndarray:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webentities.operators.affinity import als, least_squares
-from webentities.operators.affinity.model import AlsSettings, squared_error
+from webentities.operators.affinity.model import AffinityModel, AlsSettings, squared_error
 from webentities.operators.affinity.suggestions import entities_for_sites, popularity_model, suggestion_quality
 from webentities.operators.counts import ENTITY, SITE, SITE_ENTITY, ratings_of, with_site
 from webentities.operators.saved_counts import parse_count_lines
 from webentities.plans.outputs import RunOutput
+from webentities.session import side_by_side
 from webentities.sources.models import ENTITY_TABLE
 from webentities.sources.tables import load, load_spread
 from webentities.sources.workspace import materialise
@@ -83,14 +84,20 @@ def affinity_suggestion_quality(
 ) -> DataFrame:
     """Test the model's suggestions on held-out ratings, next to an implicit model's and to what is popular."""
     ratings = _ratings(spark, data_dir)
-    known, hidden = ratings.where(~als.is_held_out()), ratings.where(als.is_held_out())
+    known, hidden = side_by_side(
+        spark,
+        lambda: materialise(ratings.where(~als.is_held_out()), "known"),
+        lambda: materialise(ratings.where(als.is_held_out()), "hidden"),
+    )
     matrix = als.RatingMatrix.of(known)
-    models = {
-        "affinity": RunOutput.start(spark, output).save_model(matrix.fit()),
-        "implicit": matrix.fit(IMPLICIT),
-        "popularity": popularity_model(known),
-    }
-    return suggestion_quality(models, known, hidden, k)
+    run = RunOutput.start(spark, output)
+    explicit, implicit, popularity = side_by_side(
+        spark,
+        lambda: run.save_model(matrix.fit()),
+        lambda: _stored(matrix.fit(IMPLICIT)),
+        lambda: _stored(popularity_model(known)),
+    )
+    return suggestion_quality({"affinity": explicit, "implicit": implicit, "popularity": popularity}, known, hidden, k)
 
 
 def affinity_warm_start(
@@ -109,5 +116,10 @@ def affinity_warm_start(
     return scored.withColumn("prediction", prediction)
 
 
+def _stored(model: AffinityModel) -> AffinityModel:
+    """The model with its vectors computed once, since a search reads them several times."""
+    return AffinityModel(materialise(model.sites, "vectors"), materialise(model.entities, "vectors"), model.rank)
+
+
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialise(ratings_of(load(spark, data_dir, "entity_mentions")), "ratings")

@@ -5,11 +5,12 @@ from collections import Counter, defaultdict
 from contextlib import closing
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests import brute_force
 from tests.support import assert_same_rows, final_plan, rows_of, saved_lines, shuffled_columns, table_rows
-from webentities.operators.affinity import least_squares
+from webentities.operators.affinity import als, least_squares, residuals
 from webentities.operators.affinity.als import fit
 from webentities.operators.affinity.model import AlsSettings
 from webentities.operators.counts import ENTITY, SITE
@@ -133,6 +134,36 @@ def test_parameter_search(spark, sample_dir):
         assert trial.train_mse == pytest.approx(brute_force.mean_squared_error(train, *independent), rel=0.25)
 
 
+def test_the_fits_of_a_search_share_the_cores_instead_of_each_sending_vectors_to_all(spark, monkeypatch):
+    n_blocks, solver = [], als.ALS
+
+    def recording(**settings):
+        n_blocks.append(settings["numUserBlocks"])
+        return solver(**settings | {"maxIter": 1})
+
+    monkeypatch.setattr(als, "ALS", recording)
+    monkeypatch.setattr(als, "_MIN_BLOCK_RATINGS", 1)
+    ratings = spark.range(600).selectExpr("string(id % 30) AS host", "string(id % 41) AS token", "'X' label", "1L AS n")
+    assert als.search_settings(ratings, (1, 2), (0.1, 1)).count() == 4
+    assert n_blocks == [-(-spark.sparkContext.defaultParallelism // 4)] * 4
+
+
+def test_the_errors_of_several_models_are_exact_and_no_rating_travels_with_a_vector(spark):
+    generator = np.random.default_rng(0)
+    hosts, entities, n = generator.integers(20, size=(3, 300))
+    cells = spark.createDataFrame(pa.table({"host_id": hosts, "entity_id": entities, "n": n, "odd": n % 2}))
+    models, expected = [], []
+    for no, rank in enumerate((2, 3)):
+        sides = generator.normal(size=(2, 20, rank))
+        tables = (spark.createDataFrame(pa.table({"id": range(20), "features": side.tolist()})) for side in sides)
+        models.append(residuals.Factors(*tables, rank))
+        errors = (n - (sides[0][hosts] * sides[1][entities]).sum(axis=1)) ** 2
+        expected += [(no, odd, int(sum(n % 2 == odd)), errors[n % 2 == odd].mean()) for odd in (0, 1)]
+    result = residuals.mean_squared_errors(cells, models, "odd", tile_ratings=40)
+    assert_same_rows(result, expected)
+    assert not any({"n", "features"} <= set(columns) for columns in shuffled_columns(result))
+
+
 def test_recommendations_are_the_trained_models_best(spark, data_dir, tmp_path):
     suggested, ratings = defaultdict(list), rated(data_dir)
     for row in sorted(affinity.affinity_recommendations(spark, data_dir, str(tmp_path)).collect()):

@@ -7,8 +7,8 @@ they should come from a stored table.
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
+from dataclasses import dataclass, replace
+from functools import partial
 from itertools import product
 
 from pyspark.ml.recommendation import ALS
@@ -16,17 +16,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webentities.operators.affinity import least_squares
-from webentities.operators.affinity.model import AffinityModel, AlsSettings, squared_error
+from webentities.operators.affinity.model import AffinityModel, AlsSettings
+from webentities.operators.affinity.residuals import IDS, Factors, mean_squared_errors
 from webentities.operators.counts import SITE_ENTITY
 from webentities.operators.index import RatingIndex
-from webentities.session import side_by_side
+from webentities.session import MAX_CONCURRENT_STEPS, side_by_side
 from webentities.sources.workspace import materialise, shared_folder
 
-_IDS = ("host_id", "entity_id")
-
 # ALS gains nothing from splitting a block smaller than this.
 _MIN_BLOCK_RATINGS = 50_000
 
+# It packs a rating into 8 bytes, so a task holds this many in the room of one row. Blocks should be no
+# smaller than need be, since each iteration sends every vector to all blocks that rate it.
+_PACKING = 8
+
 # Each of its tasks keeps a buffer for every pair of blocks, which outgrows memory beyond this many.
 _MAX_BLOCKS = 1000
 
@@ -49,38 +52,43 @@ class RatingMatrix:
         return cls(index, index.encode(ratings), size)
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> AffinityModel:
-        """Factorise the matrix with the solver that the settings name, and give the vectors their names back."""
-        if not self.size:
-            sites = entities = self.cells.sparkSession.createDataFrame([], "id int, features array<double>")
-        elif settings.solver == "split":
-            sites, entities = self._fit_with_split_keys(settings)
-        else:
-            if not self._fits_into_blocks(settings.block_ratings):
-                logging.getLogger("webentities").warning("The solver 'split' would suit ratings of this size better.")
-            sites, entities = self._fit_in_blocks(settings)
+        """Factorise the matrix, and give the vectors their names back."""
+        sites, entities, rank = self.factorise(settings)
 
         def named(factors: DataFrame, index: DataFrame, id_name: str) -> DataFrame:
             vectors = factors.toDF(id_name, "features").withColumn("features", F.col("features").cast("array<double>"))
             return index.join(vectors, id_name).drop(id_name)
 
         return AffinityModel(
-            named(sites, self.index.sites, "host_id"), named(entities, self.index.entities, "entity_id"), settings.rank
+            named(sites, self.index.sites, "host_id"), named(entities, self.index.entities, "entity_id"), rank
         )
 
+    def factorise(self, settings: AlsSettings, n_concurrent: int = 1) -> Factors:
+        """The vectors by id, from the solver that the settings name. ``n_concurrent`` fits share the cores."""
+        if not self.size:
+            sites = entities = self.cells.sparkSession.createDataFrame([], "id int, features array<double>")
+        elif settings.solver == "split":
+            sites, entities = self._fit_with_split_keys(settings)
+        else:
+            if not self._fits_into_blocks(settings.block_ratings):
+                logging.getLogger("webentities").warning("The solver 'split' would suit ratings of this size better.")
+            sites, entities = self._fit_in_blocks(settings, n_concurrent)
+        return Factors(sites, entities, settings.rank)
+
     def _fits_into_blocks(self, block_ratings: int) -> bool:
         """Whether few enough blocks hold the matrix, and one is enough for any site or entity."""
         if self.size <= block_ratings:
             return True
-        if self.size > block_ratings * _MAX_BLOCKS:
+        if self.size > block_ratings * _PACKING * _MAX_BLOCKS:
             return False
-        ends = self.cells.select(F.posexplode(F.array(*_IDS)).alias("side", "id"))
+        ends = self.cells.select(F.posexplode(F.array(*IDS)).alias("side", "id"))
         return ends.groupBy("side", "id").count().where(F.col("count") > block_ratings).isEmpty()
 
-    def _fit_in_blocks(self, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
+    def _fit_in_blocks(self, settings: AlsSettings, n_concurrent: int) -> tuple[DataFrame, DataFrame]:
         spark = self.cells.sparkSession
         shared_folder(spark)
-        worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(self.size / _MIN_BLOCK_RATINGS))
-        blocks = max(worthwhile, math.ceil(self.size / settings.block_ratings))
+        worthwhile = min(spark.sparkContext.defaultParallelism, self.size / _MIN_BLOCK_RATINGS) / n_concurrent
+        blocks = math.ceil(max(worthwhile, self.size / (settings.block_ratings * _PACKING)))
         fitted = ALS(
             userCol="host_id",
             itemCol="entity_id",
@@ -126,20 +134,22 @@ def search_settings(ratings: DataFrame, ranks: Sequence[int], regularisations: S
     split = materialise(ratings.withColumn("held_out", is_held_out()), "split")
     held_out = F.col("held_out")
     matrix = RatingMatrix.of(split.where(~held_out))
-
-    def trial(rank: int, regularisation: float) -> DataFrame:
-        model = matrix.fit(AlsSettings(rank=rank, regularisation=regularisation))
-        return model.score(split).agg(
-            F.lit(rank).alias("model_rank"),
-            F.lit(float(regularisation)).alias("regularisation"),
-            F.count_if(~held_out).alias("n_train"),
-            F.count_if(held_out).alias("n_test"),
-            F.avg(F.when(~held_out, squared_error())).alias("train_mse"),
-            F.avg(F.when(held_out, squared_error())).alias("test_mse"),
-        )
-
-    grid = [partial(trial, *settings) for settings in product(ranks, regularisations)]
-    trials = materialise(reduce(DataFrame.unionByName, side_by_side(split.sparkSession, *grid)), "trials")
+    # Encoded once for all fits. The held-out ratings that no model can score go here.
+    cells = materialise(matrix.index.encode(split), "cells")
+    matrix, grid = replace(matrix, cells=cells.where(~held_out)), list(product(ranks, map(float, regularisations)))
+
+    n_concurrent = min(len(grid), MAX_CONCURRENT_STEPS)
+    fits = (partial(matrix.factorise, AlsSettings(rank, regularisation=weight), n_concurrent) for rank, weight in grid)
+    errors = mean_squared_errors(cells, side_by_side(split.sparkSession, *fits), "held_out")
+    numbered = F.array(*(F.struct(*map(F.lit, (no, *pair))) for no, pair in enumerate(grid)))
+    settings = split.sparkSession.range(1).select(F.inline(numbered)).toDF("model_no", "model_rank", "regularisation")
+    trials = settings.join(errors, "model_no", "left").groupBy(*settings.columns).agg(
+        F.sum(F.when(~held_out, F.col("n_ratings")).otherwise(0)).alias("n_train"),
+        F.sum(F.when(held_out, F.col("n_ratings")).otherwise(0)).alias("n_test"),
+        F.max(F.when(~held_out, F.col("mse"))).alias("train_mse"),
+        F.max(F.when(held_out, F.col("mse"))).alias("test_mse"),
+    )
+    trials = materialise(trials.drop("model_no"), "trials")
     test_mse = F.coalesce("test_mse", F.lit(math.inf))
     merit = F.array(test_mse, F.col("model_rank"), -F.col("regularisation"))
     return trials.withColumn("is_best", merit == trials.select(F.min(merit)).scalar())

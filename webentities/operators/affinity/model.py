@@ -27,7 +27,8 @@ class AlsSettings:
             shares them among tasks and works in double precision. The two start from different vectors.
         implicit: Fit whether a site names an entity at all, with its count as the confidence (Hu, Koren and
             Volinsky, ICDM 2008). That predicts no counts but suggests far better. For ``spark-ml`` only.
-        block_ratings: How many ratings one task should hold. It doesn't change what is fitted.
+        block_ratings: How many ratings one task should hold as rows; ``spark-ml`` packs them and takes up to
+            eight times as many. It doesn't change what is fitted.
     """
 
     rank: int = RANK

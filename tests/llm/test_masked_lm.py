@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashes, words
 from tests.support import assert_same_rows, rows_of
-from webentities.llm import jobs, masked_lm
+from webentities.llm import jobs, masked_lm, window_network
 from webentities.llm.masked_lm import MaskedModel, Training
 from webentities.llm.window_network import WindowNetwork
 
@@ -60,6 +60,34 @@ def test_the_gradient_of_a_large_batch_is_the_sum_over_its_parts(network):
     assert network.gradient(weights.astype(np.float32), windows, tokens) == pytest.approx(sum(parts), abs=1e-3)
 
 
+@pytest.mark.parametrize("bias, shifts", [(0, {False}), (150, {False, True}), (-150, {False, True})])
+def test_logits_are_shifted_only_if_they_would_overflow_or_vanish(network, monkeypatch, bias, shifts):
+    (network, weights), chance = network, np.random.default_rng(3)
+    examples = chance.integers(301, size=(2000, 4)), np.append(chance.integers(300, size=800), [299] * 1200)
+    scores, gradient = network.log_probabilities(weights, *examples), network.gradient(weights, *examples)
+    calls, logits, moved = [], window_network._logits, weights.astype(np.float32)
+    monkeypatch.setattr(window_network, "_logits", lambda *arguments: calls.append(arguments) or logits(*arguments))
+    network._layers(moved)[2][:, -1] += bias
+    assert network.log_probabilities(moved, *examples) == pytest.approx(scores, abs=1e-3)
+    assert network.gradient(moved, *examples) == pytest.approx(gradient, rel=1e-3, abs=1e-2)
+    assert {shifted for _, _, shifted in calls} == shifts
+    assert max(len(hidden) for _, hidden, _ in calls) <= window_network._WINDOWS_AT_ONCE
+
+
+def test_a_class_that_fills_several_parts_gets_the_gradient_of_all_of_them(network):
+    (network, weights), chance = network, np.random.default_rng(4)
+    windows, tokens = chance.integers(301, size=(3000, 4)), chance.choice([0, 280, 298, 299], 3000)
+    parts = [network.gradient(weights, *part) for part in zip(np.split(windows, 30), np.split(tokens, 30))]
+    assert network.gradient(weights, windows, tokens) == pytest.approx(sum(parts), abs=1e-8)
+
+
+def test_words_whose_hashes_end_alike_keep_their_own_places_in_the_head():
+    head = np.array([5, 5 + 2**40, -3, 5 - 2**50, 9])
+    hashes = np.array([*head[::-1], 5 + 2**41, 9 + 2**41, 0, 7])
+    assert masked_lm._places_in(head, hashes).tolist() == [4, 3, 2, 1, 0, -1, -1, -1, -1]
+    assert masked_lm._places_in(head[:0], hashes).tolist() == [-1] * 9
+
+
 def test_held_out_text_beats_the_same_words_shuffled(spark, model):
     texts = [chained(seed) for seed in range(5000, 5030)]
     shuffled = [" ".join(random.Random(0).sample(text.split(), 200)) for text in texts]

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from webentities.llm.support.arrays import lists, slices
+from webentities.llm.support.arrays import lists, offsets, slices
 from webentities.llm.support.frames import unused_name, use_small_batches
 from webentities.llm.support.words import Words
 from webentities.llm.window_network import WindowNetwork
@@ -42,10 +42,14 @@ _LONG_WORD = 16
 _UNSEEN = 0
 
 _BLANKS = list(b"\t\n\v\f\r ")
+_HEAD_SLOTS = 1 << 17
 _SCORED_AT_ONCE = 65_536
 _UPDATED_AT_ONCE = 32_768
 _WEIGHTS_PER_ROW = 2048
 
+# So many bytes of text are split and hashed within the processor's cache.
+_SPLIT_AT_ONCE = 1 << 18
+
 # Batches grow within a task: many small steps early on, and few cheap ones on a large partition.
 _FIRST_BATCH, _LARGEST_BATCH = 128, 8192
 
@@ -192,7 +196,7 @@ def _token_scores(texts: pa.Array, model: TokenModel, network: WindowNetwork) ->
         scores[batch] += network.log_probabilities(model.weights, tokens.windows(batch), tokens.ids[batch])
     spelled = np.log(model.spelled_counts[tokens.ids[classed]]) + _spelling_scores(tokens, model)[classed]
     sums, n_classed = np.bincount(tokens.rows, scores, len(texts)), np.bincount(tokens.rows[classed], None, len(texts))
-    return tokens.words.counts, sums, n_classed, tokens.hashes[classed], spelled.astype(np.float32)
+    return tokens.counts, sums, n_classed, tokens.hashes[classed], spelled.astype(np.float32)
 
 
 def _spelling_scores(tokens: "_Tokens", model: TokenModel) -> np.ndarray:
@@ -203,7 +207,8 @@ def _spelling_scores(tokens: "_Tokens", model: TokenModel) -> np.ndarray:
     n_before, last = np.divmod(model.classes, 256)
     by_class = n_before * going_on + by_byte[last] + np.where(n_before + 1 < _LONG_WORD, ending, 0)
     by_token = np.append(np.zeros(1 + len(model.head)), by_class)
-    return np.add.reduceat(by_byte[tokens.words.data], tokens.words.starts) + ending - by_token[tokens.ids]
+    sums = [np.add.reduceat(by_byte[words.data], words.starts) for words in tokens.parts]
+    return np.concatenate(sums) + ending - by_token[tokens.ids]
 
 
 def _completed(texts: pa.Table, words: pa.Table) -> pa.Table:
@@ -225,8 +230,7 @@ def _trained_once(model: TokenModel, texts: DataFrame, training: Training, epoch
             gradient = network.gradient(weights, windows, ids)
             for start in range(0, len(weights), _UPDATED_AT_ONCE):
                 some = slice(start, start + _UPDATED_AT_ONCE)
-                squares[some] += gradient[some] * gradient[some]
-                weights[some] -= training.learning_rate * gradient[some] / np.sqrt(squares[some])
+                _descend(weights[some], squares[some], gradient[some], training.learning_rate)
             n_seen += len(ids)
         if n_seen:
             parts = np.array_split(weights, -(-len(weights) // _WEIGHTS_PER_ROW))
@@ -238,6 +242,15 @@ def _trained_once(model: TokenModel, texts: DataFrame, training: Training, epoch
     return replace(model, weights=pc.list_flatten(parts).to_numpy()) if len(parts) else model
 
 
+def _descend(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, learning_rate: float) -> None:
+    """One step of AdaGrad, in place. It uses up the gradient."""
+    scratch = np.square(gradient)
+    squares += scratch
+    gradient *= learning_rate
+    gradient /= np.sqrt(squares, scratch)
+    weights -= gradient
+
+
 def _masked_batches(
     model: TokenModel, batches: Iterator[pa.RecordBatch], training: Training, epoch: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -249,9 +262,8 @@ def _masked_batches(
     for texts in (part for batch in batches for part in slices(batch["text"])):
         tokens = _Tokens(texts, model)
         random = np.random.default_rng([training.seed, epoch, tokens.ids.sum()])
-        firsts = tokens.words.firsts[tokens.rows]
-        turns = (np.arange(len(firsts)) - firsts + tokens.ids[firsts]) % training.epochs
-        masked = random.permutation(np.flatnonzero(turns == epoch))
+        masked = tokens.dealt_to(epoch, training.epochs)
+        random.shuffle(masked)
         while len(masked):
             yield tokens.windows(masked[:size]), tokens.ids[masked[:size]]
             masked, size = masked[size:], min(size + size // 16, _LARGEST_BATCH)
@@ -261,24 +273,50 @@ class _Tokens:
     """The words of some texts as a model's tokens. Edge tokens between the texts keep windows inside one."""
 
     def __init__(self, texts: pa.Array, model: TokenModel):
-        self.words = Words(texts)
-        self.rows = np.repeat(np.arange(len(texts)), self.words.counts)
-        self.hashes = self.words.hashes().view(np.int64)
-        places = pc.index_in(self.hashes, pa.array(model.head)).fill_null(-1).to_numpy()
+        self.parts, hashes, classes = zip(*_split(texts))
+        self.counts, self.hashes = np.concatenate([words.counts for words in self.parts]), np.concatenate(hashes)
+        self.rows = np.repeat(np.arange(len(texts)), self.counts)
+        places = _places_in(model.head, self.hashes)
         by_class = np.full(256 * _LONG_WORD, _UNSEEN)
         by_class[model.classes] = np.arange(1 + len(model.head), len(model.counts))
         self.in_head = places >= 0
-        self.ids = np.where(self.in_head, places + 1, by_class[_classes(self.words)])
+        self.ids = np.where(self.in_head, places + 1, by_class.take(np.concatenate(classes)))
 
         self._places = np.arange(len(self.ids)) + (self.rows + 1) * model.radius
-        self._padded = np.full(len(self.ids) + (len(texts) + 1) * model.radius, len(model.counts))
+        self._padded = np.full(len(self.ids) + (len(texts) + 1) * model.radius, len(model.counts), np.int32)
         self._padded[self._places] = self.ids
         self._steps = np.delete(np.arange(-model.radius, model.radius + 1), model.radius)
 
     def windows(self, chosen: np.ndarray | slice) -> np.ndarray:
         """The tokens on both sides of each chosen one, without itself."""
         places = self._places[chosen]
-        return np.column_stack([self._padded.take(places + step) for step in self._steps])
+        return np.stack([self._padded.take(places + step) for step in self._steps], axis=1, dtype=np.int64)
+
+    def dealt_to(self, turn: int, n_turns: int) -> np.ndarray:
+        """The words that one turn gets if each text deals its own in rotation, starting as its first token says."""
+        counts = self.counts[self.counts > 0]
+        firsts = offsets(counts)[:-1]
+        skipped = (turn - self.ids[firsts]) % n_turns
+        shares = (counts - skipped + n_turns - 1) // n_turns
+        return np.arange(shares.sum()) * n_turns + np.repeat(firsts + skipped - offsets(shares)[:-1] * n_turns, shares)
+
+
+def _places_in(head: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The place of each hash in the head, or -1. Its low bits mostly leave one candidate, which spares a search."""
+    slots, by_slot = head & (_HEAD_SLOTS - 1), np.full(_HEAD_SLOTS, len(head), np.int32)
+    np.minimum.at(by_slot, slots, np.arange(len(head), dtype=np.int32))
+    has_rivals = np.bincount(by_slot[slots], minlength=len(head) + 1) > 1
+    candidates = by_slot.take(hashes & (_HEAD_SLOTS - 1)).astype(np.int64)
+    is_found = (np.append(head, 0).take(candidates) == hashes) & (candidates < len(head))
+    places, unsure = (candidates + 1) * is_found - 1, np.flatnonzero(has_rivals.take(candidates) & ~is_found)
+    places[unsure] = pc.index_in(hashes[unsure], pa.array(head)).fill_null(-1).to_numpy()
+    return places
+
+
+def _split(texts: pa.Array) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
+    """For a few texts at a time: their words, and the hash and the class of each."""
+    for words in map(Words, slices(texts, _SPLIT_AT_ONCE)):
+        yield words, words.hashes().view(np.int64), _classes(words).astype(np.int16)
 
 
 def _classes(words: Words) -> np.ndarray:
@@ -300,9 +338,9 @@ def _corpus_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, classes, byte_counts = [], [], np.zeros(256, np.int64)
-            for words in map(Words, slices(batch["text"])):
-                hashes.append(words.hashes().view(np.int64))
-                classes.append(_classes(words).astype(np.int16))
+            for words, own_hashes, own_classes in _split(batch["text"]):
+                hashes.append(own_hashes)
+                classes.append(own_classes)
                 byte_counts += np.bincount(words.data, minlength=256)
             keys, places, examples = _distinct(np.concatenate(hashes))
             yield pa.record_batch({"class": np.concatenate(classes)[examples], "key": keys, "n": np.bincount(places)})

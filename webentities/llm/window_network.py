@@ -5,7 +5,7 @@ groups of classes, the classes in the right group, and the tokens in the right c
 Fast Maximum Entropy Training", 2001). A probability is thus exact at the cost of about fifty logits.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -16,8 +16,15 @@ _EMBEDDING = 16
 _HIDDEN = 31
 _BRANCHES = 12
 
-# So many windows have their inputs and hidden units within the processor's cache.
-_WINDOWS_AT_ONCE = 512
+# So many windows have their inputs and hidden units within the processor's cache, and their matrix
+# products stay below a million multiplications, up to which OpenBLAS doesn't copy the operands.
+_WINDOWS_AT_ONCE = 480
+
+# A sum of exponentials between these has neither overflowed nor lost precision.
+_SAFE_TOTALS = 1e-20, 1e30
+
+# A softmax: its level, its rows within a part, its outputs, and the places of the right logits in memory.
+_Softmax = tuple[int, slice, slice, np.ndarray]
 
 
 class WindowNetwork:
@@ -37,12 +44,15 @@ class WindowNetwork:
         for nodes in (self._classes // _BRANCHES, self._classes, np.arange(len(counts))):
             self._nodes.append(nodes.astype(np.int64) + n_nodes)
             n_nodes = self._nodes[-1][-1] + 1
-        self._branchings = [
-            (level, self._classes[first], self._classes[end - 1] + 1, slice(nodes[first], nodes[end - 1] + 1))
-            for level, (parents, nodes) in enumerate(pairwise([np.zeros(len(counts)), *self._nodes]))
-            for first, end in pairwise([*np.flatnonzero(run_starts(parents)), len(counts)])
-            if nodes[first] < nodes[end - 1]
-        ]
+        # For every level and class: the first of the outputs among which its softmax chooses, and their number.
+        self._first_choices, self._n_choices = np.zeros((2, 3, int(self._classes[-1]) + 1), np.int64)
+        for level, (parents, nodes) in enumerate(pairwise([np.zeros(len(counts)), *self._nodes])):
+            for first, end in pairwise([*np.flatnonzero(run_starts(parents)), len(counts)]):
+                classes = slice(self._classes[first], self._classes[end - 1] + 1)
+                self._first_choices[level, classes] = nodes[first]
+                self._n_choices[level, classes] = nodes[end - 1] + 1 - nodes[first]
+        ends = self._first_choices + self._n_choices
+        self._choices = [list(map(slice, *level)) for level in zip(self._first_choices.tolist(), ends.tolist())]
         self._shapes = [
             (len(counts) + 1, _EMBEDDING),
             (2 * radius * _EMBEDDING, _HIDDEN + 1),
@@ -63,71 +73,130 @@ class WindowNetwork:
     def log_probabilities(self, weights: np.ndarray, windows: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The log-probability of each token, given its window."""
         order = np.argsort(self._classes[tokens], kind="stable")
-        hidden = self._hidden(weights, windows.take(order, axis=0))
-        outputs, sums = self._layers(weights)[2], np.zeros(len(tokens), weights.dtype)
-        for rows, choices, right in self._softmaxes(tokens[order]):
-            logits = _logits(outputs[choices], hidden[rows])
-            chosen = logits.take(right)
-            sums[rows] += chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
-        return np.bincount(order, sums, len(tokens))
+        scores = _without_overflow(self._sorted_scores, weights, windows.take(order, axis=0), tokens[order])
+        return np.bincount(order, scores, len(tokens))
 
     def gradient(self, weights: np.ndarray, windows: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The gradient of the tokens' summed negative log-probability."""
-        # An unpickled array has its own copy of its dtype, with which ``np.add.at`` is many times slower.
-        weights = weights.view(weights.dtype.type)
         order = np.argsort(self._classes[tokens], kind="stable")
-        windows = windows.take(order, axis=0)
-        hidden = self._hidden(weights, windows)
-        gradient, by_hidden = np.zeros_like(weights), np.zeros_like(hidden)
+        return _without_overflow(self._sorted_gradient, weights, windows.take(order, axis=0), tokens[order])
+
+    def _sorted_scores(
+        self, weights: np.ndarray, windows: np.ndarray, tokens: np.ndarray, totals: np.ndarray, shifted: bool
+    ) -> np.ndarray:
+        embeddings, mixer, outputs = self._layers(weights)
+        chosen, ones = np.zeros_like(totals), np.ones(len(outputs), weights.dtype)
+        for part, softmaxes in self._parts(tokens):
+            _, hidden, _ = _forward(embeddings, mixer, windows[part])
+            own_chosen, own_totals = chosen[:, part], totals[:, part]
+            for level, rows, choices, right in softmaxes:
+                logits, flat = _logits(outputs[choices], hidden[rows], shifted)
+                own_chosen[level, rows] = flat[right]
+                np.exp(flat, flat)
+                ones[choices].dot(logits, own_totals[level, rows])
+        return (chosen - np.log(totals)).sum(axis=0)
+
+    def _sorted_gradient(
+        self, weights: np.ndarray, windows: np.ndarray, tokens: np.ndarray, totals: np.ndarray, shifted: bool
+    ) -> np.ndarray:
         embeddings, mixer, outputs = self._layers(weights)
+        gradient, ones = np.zeros(len(weights), weights.dtype), np.ones(len(outputs), weights.dtype)
         by_embeddings, by_mixer, by_outputs = self._layers(gradient)
-        for rows, choices, right in self._softmaxes(tokens[order]):
-            own_outputs, own_hidden = outputs[choices], hidden[rows]
-            errors = _logits(own_outputs, own_hidden)
-            errors /= np.exp(errors, out=errors).sum(axis=0)
-            errors.reshape(-1)[right] -= 1
-            np.dot(errors, own_hidden, out=by_outputs[choices])
-            by_hidden[rows] += errors.T.dot(own_outputs)
-
         # Scattering costs the same for a complex number as for a real one, so it takes two weights at a time.
         pair = np.result_type(weights, np.complex64)
         by_pairs = by_embeddings.view(pair).reshape(-1)
-        for rows in _parts(len(windows)):
-            by_sums = by_hidden[rows] * (1 - np.abs(hidden[rows])) ** 2
-            by_mixer += embeddings.take(windows[rows], axis=0).reshape(-1, len(mixer)).T @ by_sums
-            np.add.at(by_pairs, self._pairs.take(windows[rows], axis=0).ravel(), (by_sums @ mixer.T).view(pair).ravel())
+        # The last hidden unit is constant, so no error passes through it.
+        unmixer = mixer.T.copy()
+        unmixer[-1] = 0
+        for part, softmaxes in self._parts(tokens):
+            inputs, hidden, scales = _forward(embeddings, mixer, windows[part])
+            by_hidden, own_totals = np.zeros(hidden.shape, hidden.dtype), totals[:, part]
+            for level, rows, choices, right in softmaxes:
+                own_outputs, own_hidden = outputs[choices], hidden[rows]
+                errors, flat = _logits(own_outputs, own_hidden, shifted)
+                np.exp(flat, flat)
+                errors /= ones[choices].dot(errors, own_totals[level, rows])
+                flat[right] -= 1
+                # Only a softmax that starts with the part can add to the rows or outputs of an earlier one.
+                if rows.start:
+                    errors.dot(own_hidden, by_outputs[choices])
+                    errors.T.dot(own_outputs, by_hidden[rows])
+                else:
+                    by_outputs[choices] += errors.dot(own_hidden)
+                    by_hidden[rows] += errors.T.dot(own_outputs)
+            by_hidden *= np.square(scales, scales)
+            by_mixer += inputs.T @ by_hidden
+            places = self._pairs.take(windows[part], axis=0)
+            np.add.at(by_pairs, places.ravel(), (by_hidden @ unmixer).view(pair).ravel())
+        by_mixer[:, -1] = 0
         return gradient
 
     def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
         borders = offsets([rows * columns for rows, columns in self._shapes])
         return [weights[start:end].reshape(shape) for (start, end), shape in zip(pairwise(borders), self._shapes)]
 
-    def _hidden(self, weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        """The hidden units of each window, followed by a 1 for the biases."""
-        embeddings, mixer, _ = self._layers(weights)
-        hidden = np.empty((len(windows), _HIDDEN + 1), weights.dtype)
-        for rows in _parts(len(windows)):
-            sums = embeddings.take(windows[rows], axis=0).reshape(-1, len(mixer)) @ mixer
-            np.divide(sums, np.abs(sums) + 1, out=hidden[rows])
-            hidden[rows, -1] = 1
-        return hidden
-
-    def _softmaxes(self, tokens: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
-        """For tokens sorted by class: each softmax's tokens, its outputs, and the flat places of the right logits."""
-        starts = offsets(np.bincount(self._classes[tokens], minlength=self._classes[-1] + 1)).tolist()
-        paths = [nodes[tokens] for nodes in self._nodes]
-        for level, first_class, end_class, choices in self._branchings:
-            rows = slice(starts[first_class], starts[end_class])
-            if n := rows.stop - rows.start:
-                yield rows, choices, paths[level][rows] * n + np.arange(-choices.start * n, (1 - choices.start) * n)
-
-
-def _parts(n_windows: int) -> Iterator[slice]:
-    return (slice(start, start + _WINDOWS_AT_ONCE) for start in range(0, n_windows, _WINDOWS_AT_ONCE))
-
-
-def _logits(outputs: np.ndarray, hidden: np.ndarray) -> np.ndarray:
-    """One column per token, shifted so that its largest is 0."""
-    logits = outputs.dot(hidden.T)
-    logits -= logits.max(axis=0)
-    return logits
+    def _parts(self, tokens: np.ndarray) -> Iterator[tuple[slice, list[_Softmax]]]:
+        """Cut tokens that are sorted by class into parts within one group, each with its softmaxes."""
+        classes = self._classes[tokens]
+        class_starts = np.searchsorted(classes, np.arange(self._n_choices.shape[1], dtype=classes.dtype))
+        groups = pairwise([*class_starts[::_BRANCHES].tolist(), len(tokens)])
+        cuts = np.array([cut for group in groups for cut in range(*group, _WINDOWS_AT_ONCE)] + [len(tokens)])
+        # A run is what one part has of one class.
+        starts = np.union1d(class_starts, cuts)
+        sizes, run_classes, part_nos = np.diff(starts), classes[starts[:-1]], cuts[1:].searchsorted(starts[1:])
+        part_starts, part_sizes = cuts[part_nos], np.diff(cuts)[part_nos]
+
+        # The steps between neighbouring logits, for every level and run, as :func:`_logits` lays them out.
+        firsts, n_rows = np.array([part_starts, part_starts, starts[:-1]]), np.array([part_sizes, part_sizes, sizes])
+        n_choices = self._n_choices[:, run_classes]
+        per_choice, per_row = np.where(n_rows >= n_choices, n_rows, 1), np.where(n_rows >= n_choices, 1, n_choices)
+        origins, rows = self._first_choices[:, run_classes] * per_choice + firsts * per_row, np.arange(len(tokens))
+        right = [
+            nodes.take(tokens) * choice_steps.repeat(sizes) + rows * row_steps.repeat(sizes) - origin.repeat(sizes)
+            for nodes, choice_steps, row_steps, origin in zip(self._nodes, per_choice, per_row, origins)
+        ]
+
+        runs, choices = list(zip(run_classes.tolist(), pairwise(starts.tolist()))), self._choices
+        for (first, end), own in zip(pairwise(cuts.tolist()), pairwise(starts.searchsorted(cuts).tolist())):
+            lowest = [
+                (2, slice(start - first, stop - first), choices[2][no], right[2][start:stop])
+                for no, (start, stop) in runs[slice(*own)]
+            ]
+            any_class, _ = runs[own[0]]
+            upper = [(level, slice(None), choices[level][any_class], right[level][first:end]) for level in (1, 0)]
+            yield slice(first, end), lowest + upper
+
+
+def _without_overflow(
+    step: Callable[..., np.ndarray], weights: np.ndarray, windows: np.ndarray, tokens: np.ndarray
+) -> np.ndarray:
+    """Run a step on plain logits, and again on shifted ones only if the totals of its softmaxes call for it."""
+    # An unpickled array has its own copy of its dtype, with which ``np.add.at`` is many times slower.
+    weights = weights.view(weights.dtype.type)
+    totals = np.empty((3, len(tokens)), weights.dtype)
+    with np.errstate(all="ignore"):
+        result = step(weights, windows, tokens, totals, shifted=False)
+    is_safe = ((_SAFE_TOTALS[0] < totals) & (totals < _SAFE_TOTALS[1])).all()
+    return result if is_safe else step(weights, windows, tokens, totals, shifted=True)
+
+
+def _forward(embeddings: np.ndarray, mixer: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each window's inputs, its hidden units followed by a 1 for the biases, and the roots of their slopes."""
+    inputs = embeddings.take(windows, axis=0).reshape(-1, len(mixer))
+    hidden = inputs @ mixer
+    scales = np.abs(hidden)
+    scales += 1
+    hidden *= np.divide(1, scales, scales)
+    hidden[:, -1] = 1
+    return inputs, hidden, scales
+
+
+def _logits(outputs: np.ndarray, hidden: np.ndarray, shifted: bool) -> tuple[np.ndarray, np.ndarray]:
+    """One column per token, and a flat view of them. If ``shifted``, the largest of each column is 0.
+
+    The longer side runs along the memory, since NumPy is slow over short runs.
+    """
+    logits = outputs.dot(hidden.T) if len(hidden) >= len(outputs) else hidden.dot(outputs.T).T
+    if shifted:
+        logits -= logits.max(axis=0)
+    return logits, logits.ravel("K")

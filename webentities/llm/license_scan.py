license_scan: prepare and search each text in fewer, cheaper passes

Symptom: license_scan took 457 CPU seconds per GB on 0.51 GB of documents (JVM 451, Python 0, GC 6).
Evidence: The stage that reads the texts used 225 JVM CPU seconds, nearly all of the job. It lower-cased letter by letter with translate, took out every word by a regex match, hashed all words into a set, and searched the text twice for each candidate rule.
Fix: One regex evens out only the gaps that are not a single space, and a plain split gives the words for the keyword lookup. Patterns ignore ASCII case themselves, and positions are worked out only for rules that match. Results are the same.
Effect: at 0.6 GB of input CPU 411 -> 315 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 113 -> 113 MB; at 6 GB of input CPU 2872 -> 1188 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 6.07 GB, longest task 66 -> 27 s, peak JVM execution memory of a task 159 -> 159 MB; with hot keys, at 0.6 GB of input CPU 273 -> 245 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 113 -> 113 MB.

@@ -23,6 +23,10 @@ from webentities.llm.support.frames import one_per_id, with_fields
 # Digits, small letters and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+_SEPARATOR = r"[\P{Alnum}&&\p{ASCII}]"
+# What stands between two words, unless it is a single space already.
+_UNEVEN_GAP = f"{_SEPARATOR}(?:{_SEPARATOR}+|(?<! ))"
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PHRASE_CONFIDENCE = 0.5
 
@@ -81,12 +85,17 @@ def _matches(documents: DataFrame, signatures: Sequence[Signature], phrases: Map
     """Each match of each rule, from word ``start`` up to ``end``, with the rule's fields."""
     rules = _RuleTable(signatures, phrases)
     texts = one_per_id(documents.select("doc_id", "text"), "doc_id", "text")
-    lowered = F.translate(F.coalesce("text", F.lit("")), _UPPER, _LOWER)
+    padded = F.concat(F.lit(" "), F.coalesce("text", F.lit("")), F.lit(" "))
+
+    def scan(spaced: Column) -> Column:
+        def report(words: Column) -> Column:
+            # The spaces at both ends leave two empty pieces.
+            n_words = F.size(words).cast("bigint") - 2
+            return F.struct(n_words.alias("n_words"), rules.hits(spaced, words).alias("hits"))
 
-    def scan(words: Column) -> Column:
-        return F.struct(F.size(words).cast("bigint").alias("n_words"), rules.hits(words).alias("hits"))
+        return bind(F.split(F.lower(spaced), " "), report)
 
-    scanned = with_fields(texts, bind(F.regexp_extract_all(lowered, F.lit(WORD), 0), scan))
+    scanned = with_fields(texts, bind(F.regexp_replace(padded, _UNEVEN_GAP, " "), scan))
     hits = scanned.select("doc_id", "n_words", F.posexplode_outer("hits")).select("doc_id", "n_words", "pos", "col.*")
     so_far = Window.partitionBy("doc_id", "rule").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     start = F.sum(F.col("skipped") + F.col("taken")).over(so_far) - F.col("taken")
@@ -104,25 +113,24 @@ class _RuleTable:
         gated = defaultdict(list)
         for number, rule in enumerate(rules):
             for keyword in rule["keywords"]:
-                gated[keyword].append(number)
+                gated[keyword.lower()].append(number)
 
         fields = "label: string, priority: int, confidence: double, is_base: boolean, length: int"
         self.fields = _constant(rules, f"array<struct<{fields}>>")
-        self._patterns = _constant([rule["pattern"] for rule in rules], "array<string>")
-        self._keywords = _constant(list(gated), "array<string>")
+        # Unlike lower(), the flag ignores the case of ASCII letters only.
+        self._patterns = _constant(["(?i)" + rule["pattern"] for rule in rules], "array<string>")
+        self._keywords = list(gated)
         self._gated = _constant(gated, "map<string, array<int>>")
 
-    def hits(self, words: Column) -> Column:
-        """The matches in a text, rule by rule: the words ``skipped`` since the last one, and those ``taken``."""
-        present = F.array_intersect(self._keywords, words)
-        numbers = F.array_distinct(F.flatten(F.transform(present, lambda keyword: self._gated[keyword])))
-        spaced = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+    def hits(self, spaced: Column, words: Column) -> Column:
+        """The matches in a text, rule by rule: the words ``skipped`` since the last one, and those ``taken``.
 
-        def try_rules(chosen: Column) -> Column:
-            found = bind(spaced, lambda text: F.transform(chosen, lambda rule: self._hits_of(rule, text)))
-            return F.when(F.size(chosen) > 0, F.flatten(found))
-
-        return bind(numbers, try_rules)
+        ``spaced`` has a single space around each word. Its lower-cased ``words`` only select the rules to try.
+        """
+        present = F.array_distinct(F.filter(words, lambda word: word.isin(self._keywords)))
+        numbers = F.array_distinct(F.flatten(F.transform(present, lambda keyword: self._gated[keyword])))
+        matching = F.filter(numbers, lambda rule: F.regexp_like(spaced, self._patterns[rule]))
+        return F.flatten(F.transform(matching, lambda rule: self._hits_of(rule, spaced)))
 
     def _hits_of(self, rule: Column, text: Column) -> Column:
         """Spark's regular expressions give no positions, but the pieces between the matches do."""

@@ -10,6 +10,7 @@ from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, saved_lines, table_rows
 from webentities.operators import sketches
 from webentities.operators.cooccurrence import cooccurring_entities
+from webentities.operators.counts import label_totals
 from webentities.operators.saved_counts import invalid_count_lines, latest_changes, parse_count_lines
 from webentities.plans import counts, counts_sql, history, history_sql
 from webentities.sources.tables import load
@@ -104,6 +105,29 @@ def test_reach_of_an_entity_on_very_many_sites(spark):
     assert (reach.approx_sites, reach.approx_captures) == pytest.approx((50_000, 300_000), rel=0.05)
 
 
+def test_label_totals_with_nulls_repeats_and_a_capture_on_several_sites(spark):
+    rows = [(1, "a", "a", "X"), (1, "a", "a", "X"), (1, "b", "a", "X"), (1, None, "a", "Y")]
+    rows += [(2, None, None, "X"), (2, "", "", "X"), (None, "b", None, "Y")]
+    mentions = spark.createDataFrame(rows, "capture_id bigint, host string, token string, label string")
+    expected = [
+        ("site_label", "a", "X", 2, 1, 1),
+        ("site_label", "b", "X", 1, 1, 1),
+        ("site_label", "b", "Y", 1, 1, 0),
+        ("site_label", "", "X", 1, 1, 1),
+        ("site_label", None, "X", 1, 1, 1),
+        ("site_label", None, "Y", 1, 1, 1),
+        ("site", "a", None, 2, 1, 1),
+        ("site", "b", None, 2, 2, 1),
+        ("site", "", None, 1, 1, 1),
+        ("site", None, None, 2, 2, 2),
+        ("label", None, "X", 5, 3, 2),
+        ("label", None, "Y", 2, 2, 1),
+        ("total", None, None, 7, 5, 2),
+    ]
+    assert_same_rows(label_totals(mentions), expected)
+    assert label_totals(mentions.where("capture_id = 3")).isEmpty()
+
+
 def assert_frequent(result, truth):
     total = sum(truth.values())
     reported = {(token, label): estimate for token, label, estimate, n_total in result if n_total == total}

@@ -55,6 +55,11 @@ def test_totals_at_four_grains_scan_the_mentions_twice(spark, sample_dir):
     assert final_plan(counts.site_label_totals(spark, sample_dir)).count("FileScan") == 2
 
 
+def test_totals_at_four_grains_read_the_shuffled_site_counts_once(spark, sample_dir):
+    plan = final_plan(counts.site_label_totals(spark, sample_dir))
+    assert len(re.findall(r"Exchange hashpartitioning\(host#\d+, token#", plan)) == 1
+
+
 def test_page_scores_count_equal_mentions_before_any_join(large, odd_dir):
     scores = load_model(large, odd_dir).capture_scores(load(large, odd_dir, "entity_mentions"))
     assert all("count" in names for names in shuffled_columns(scores) if {"capture_id", "token"} <= set(names))

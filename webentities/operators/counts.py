@@ -5,7 +5,7 @@ count combines within each task before it shuffles, so a site or entity that hol
 the mentions costs no more than any other.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -93,25 +93,42 @@ def label_totals(mentions: DataFrame) -> DataFrame:
     A rollup with two distinct counts would copy every mention six times. Here the mentions are reduced
     once to each site's entities and once to its captures, and the overall grains start from those rows.
     """
-    site_entities = site_counts(mentions)
     site_captures = mentions.groupBy(*SITE, "capture_id").agg(F.collect_set("label").alias("labels"))
-    entities = site_entities.groupBy(*ENTITY).agg(F.sum("n").alias("n"))
     capture_labels = site_captures.select("capture_id", F.explode_outer("labels").alias("label"))
-    captures = capture_labels.groupBy("capture_id").agg(F.collect_set("label").alias("labels"))
+    all_captures = capture_labels.groupBy("capture_id").agg(F.collect_set("label").alias("labels"))
+    captures = site_captures.withColumn("per_site", F.lit(True)).unionByName(
+        all_captures.withColumn("per_site", F.lit(False)), allowMissingColumns=True
+    )
+    totals = _totals(_entity_sums(site_counts(mentions)), captures)
+    return totals.select("grain", "host", "label", "n_mentions", "n_entities", "n_captures")
+
+
+def _entity_sums(site_entities: DataFrame) -> DataFrame:
+    """``n_mentions`` and ``n_entities``: a row for each site and label (``per_site``), and one for each entity.
 
-    sites = _totals(site_entities, site_captures, SITE, "site_label", "site")
-    both = sites.unionByName(_totals(entities, captures, (), "label", "total"), allowMissingColumns=True)
-    return both.select("grain", "host", "label", "n_mentions", "n_entities", "n_captures")
+    The site counts are the largest shuffle by far. Two aggregates would each fetch and merge it.
+    """
+    keyed = site_entities.select(F.posexplode(F.array("host", "token")).alias("key_no", "key"), "label", "n")
+    sums = keyed.groupBy("key_no", "key", "label").agg(F.sum("n").alias("n_mentions"), F.count("*").alias("n_rows"))
+    per_site = F.col("key_no") == 0
+    return sums.select(
+        per_site.alias("per_site"),
+        F.when(per_site, F.col("key")).alias("host"),
+        "label",
+        "n_mentions",
+        F.when(per_site, F.col("n_rows")).otherwise(1).alias("n_entities"),
+    )
 
 
-def _totals(entities: DataFrame, captures: DataFrame, keys: Sequence[str], grain: str, subtotal: str) -> DataFrame:
-    """The three counts per ``keys`` and label, and under a null label for all labels together."""
-    entities = entities.select(*keys, F.array("label").alias("labels"), F.col("n").alias("n_mentions"))
-    rows = entities.unionByName(captures, allowMissingColumns=True)
+def _totals(entities: DataFrame, captures: DataFrame) -> DataFrame:
+    """The three counts per site and overall, for each label and under a null label for all labels together."""
+    rows = entities.withColumn("labels", F.array("label")).unionByName(captures, allowMissingColumns=True)
     labelled = rows.withColumn("label", F.explode(F.array_append("labels", None)))
-    return labelled.groupBy(*keys, "label").agg(
-        F.when(F.col("label").isNull(), subtotal).otherwise(grain).alias("grain"),
+    per_site, per_label = F.col("per_site"), F.col("label").isNotNull()
+    grain = F.when(per_site & per_label, "site_label").when(per_site, "site").when(per_label, "label")
+    return labelled.groupBy("per_site", *SITE, "label").agg(
+        grain.otherwise("total").alias("grain"),
         F.sum("n_mentions").alias("n_mentions"),
-        F.count("n_mentions").alias("n_entities"),
+        F.sum("n_entities").alias("n_entities"),
         F.count("capture_id").alias("n_captures"),
     )

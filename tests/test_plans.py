@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, final_plan, rows_of, shuffled_columns
 from webentities.operators.balance import look_up
 from webentities.operators.pages import content, responses
+from webentities.operators.tagging import spans
 from webentities.operators.tagging.sequence import SequenceTagger
 from webentities.operators.tagging.tokens import find_mentions
 from webentities.plans import counts, ratings, saved_model, tagging, training
@@ -51,6 +52,20 @@ def test_work_on_neighbouring_tokens_shuffles_once(spark, sample_dir, job):
     assert final_plan(job(spark, sample_dir)).count("Exchange") == 1
 
 
+def test_spans_are_gathered_only_after_the_shuffle(spark, sample_dir):
+    after, before = final_plan(tagging.entity_spans(spark, sample_dir)).split("Exchange")
+    assert "Aggregate" in after and not re.search("Aggregate|Sort", before)
+
+
+@pytest.mark.parametrize("n_mentions", [20_000, 60_000])
+def test_more_mentions_make_more_span_tasks_not_larger_ones_even_on_one_page(spark, monkeypatch, n_mentions):
+    monkeypatch.setattr(spans, "_MENTIONS_PER_TASK", 2000)
+    rows = [(1, "a.test", sent_no, 0, "Ada", "PERSON") for sent_no in range(n_mentions)]
+    mentions = spark.createDataFrame(rows, ["capture_id", "host", "sent_no", "tok_no", "token", "label"])
+    shares = Counter(rows_of(spans.merge_spans(mentions).select(F.spark_partition_id())))
+    assert shares.total() == n_mentions and max(shares.values()) <= 3000
+
+
 def test_totals_at_four_grains_scan_the_mentions_twice(spark, sample_dir):
     assert final_plan(counts.site_label_totals(spark, sample_dir)).count("FileScan") == 2
 

@@ -190,6 +190,24 @@ def test_spans_are_joined_across_the_blocks_of_long_sentences(spark, data_dir, b
     assert_matches_sql(in_order, tagging_sql.ENTITY_SPANS, data_dir)
 
 
+def test_spans_of_repeated_mentions_and_of_nulls_in_every_column(spark):
+    rows = [(1, None, 0, 0, "Ada", "X"), (1, None, 0, 1, "King", "X"), (1, "a", 0, 2, "", "X")]
+    rows += [(None, "a", 0, 0, None, "X"), (None, "a", 0, 1, "y", "X"), (2, "a", 0, None, "x", "X")]
+    rows += [(3, "a", 0, 0, "x", None), (3, "a", 0, 1, "y", None), (4, "a", None, 0, "x", "X")]
+    schema = "capture_id bigint, host string, sent_no int, tok_no int, token string, label string"
+    expected = [
+        (1, None, 0, 0, "X", 2, "Ada King"),
+        (1, "a", 0, 2, "X", 1, ""),
+        (None, "a", 0, 0, "X", 2, "y"),
+        (2, "a", 0, None, "X", None, "x"),
+        (3, "a", 0, 0, None, 1, "x"),
+        (3, "a", 0, 1, None, 1, "y"),
+        (4, "a", None, 0, "X", 1, "x"),
+    ]
+    assert_same_rows(merge_spans(spark.createDataFrame(rows * 3, schema)), expected)
+    assert merge_spans(spark.createDataFrame([], schema)).isEmpty()
+
+
 @pytest.mark.parametrize("block_size", [1, 7, 40])
 def test_neighbours_are_found_across_the_blocks_of_long_sentences(spark, block_size):
     dice = random.Random(8)

entity_spans: gather mentions after the shuffle, in tasks of bounded size

Symptom: entity_spans spills to disk once an input split holds a few million mentions.
Evidence: The scan stage ran collect_set before the shuffle, for which Spark sorts the whole split, and the number of tasks after the shuffle did not follow the data. On 0.03 GB, 8 tasks sorted 5.3 million rows and shuffled 183 MB.
Fix: Mentions are counted, shuffled to one task per 300,000 and only then gathered. Where very long sentences need a second pass, the first is stored so that it is not sorted twice. Results are the same.
Effect: at 1 GB of input CPU 467 -> 448 s, shuffle 1.84 -> 1.64 GB, spill 1.49 -> 0.00 GB, read 0.27 -> 0.30 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1722 -> 1844 s, shuffle 11.01 -> 9.86 GB, spill 7.29 -> 0.00 GB, read 1.60 -> 1.82 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 0 -> 772 MB; with hot keys, at 1 GB of input CPU 496 -> 487 s, shuffle 1.99 -> 1.74 GB, spill 1.61 -> 0.00 GB, read 0.29 -> 0.33 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from webentities.sources.workspace import materialise
+
 # Sentences hold few mentions, so several are gathered together.
 _SENTENCES_PER_GROUP = 16
+# A task sorts its mentions to gather them, at some 300 bytes each.
+_MENTIONS_PER_TASK = 300_000
 
 
 def merge_spans(mentions: DataFrame, page: Sequence[str] = ("capture_id", "host"), block_size: int = 4096) -> DataFrame:
@@ -15,17 +19,21 @@ def merge_spans(mentions: DataFrame, page: Sequence[str] = ("capture_id", "host"
     Columns: those that name the ``page``, then ``sent_no``, ``first_tok_no``, ``label``,
     ``n_tokens`` and ``span_text``.
 
-    Mentions are gathered in groups of bounded size, which drops repeats before the one shuffle.
-    A sentence of more than ``block_size`` tokens falls into several groups. Only then does a
-    second pass join the spans that touch a border.
+    Mentions are shuffled once, to as many tasks as their number calls for, and gathered there in
+    groups of bounded size. A sentence of more than ``block_size`` tokens falls into several groups.
+    Only then are the spans stored, for a second pass to join those that touch a border.
     """
     tokens = mentions.withColumns({"first_tok_no": F.col("tok_no"), "n_tokens": F.lit(1), "span_text": F.col("token")})
     start, end = F.col("first_tok_no"), F.col("first_tok_no") + F.col("n_tokens")
-    spans = _joined(tokens, page, F.floor(F.col("sent_no") / _SENTENCES_PER_GROUP), F.floor(start / block_size))
-    if tokens.where(~start.between(0, block_size - 1)).isEmpty():
+    n_mentions, n_outside = tokens.select(F.count("*"), F.count_if(~start.between(0, block_size - 1))).first()
+    n_tasks = max(mentions.sparkSession.sparkContext.defaultParallelism, -(-n_mentions // _MENTIONS_PER_TASK))
+    group = F.floor(F.col("sent_no") / _SENTENCES_PER_GROUP), F.floor(start / block_size)
+    spans = _joined(tokens, n_tasks, page, *group)
+    if not n_outside:
         return spans
+    spans = materialise(spans, "block-spans")
     at_border = (start % block_size == 0) | (end % block_size == 0)
-    return spans.where(~at_border).unionByName(_joined(spans.where(at_border), page, F.col("sent_no")))
+    return spans.where(~at_border).unionByName(_joined(spans.where(at_border), n_tasks, page, F.col("sent_no")))
 
 
 def name_counts(mentions: DataFrame) -> DataFrame:
@@ -34,10 +42,14 @@ def name_counts(mentions: DataFrame) -> DataFrame:
     return names.agg(F.count("*").alias("n"))
 
 
-def _joined(pieces: DataFrame, page: Sequence[str], *group: Column) -> DataFrame:
-    """Join the pieces in a ``group`` of a page that have one label and follow each other directly."""
+def _joined(pieces: DataFrame, n_tasks: int, page: Sequence[str], *group: Column) -> DataFrame:
+    """Join the pieces in a ``group`` of a page that have one label and follow each other directly.
+
+    The shuffle comes first. To gather pieces before it, Spark would sort each input split whole, however large.
+    """
     piece = F.struct("sent_no", "first_tok_no", "label", "n_tokens", "span_text")
-    groups = pieces.groupBy(*page, *group).agg(F.sort_array(F.collect_set(piece)).alias("pieces"))
+    dealt = pieces.repartition(n_tasks, *page, *group)
+    groups = dealt.groupBy(*page, *group).agg(F.sort_array(F.collect_set(piece)).alias("pieces"))
     ordered = F.col("pieces")
 
     def is_border(at: Column) -> Column:
